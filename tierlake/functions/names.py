@@ -1,0 +1,38 @@
+"""Column names: quoting them for generated expressions and resolving hand-typed key lists."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def quoted(name: str) -> str:
+    """The name as a SQL identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def quoted_all(names: Iterable[str]) -> list[str]:
+    """Each name as a SQL identifier, ready for ``selectExpr``."""
+    return [quoted(name) for name in names]
+
+
+def struct_sql(names: Iterable[str]) -> str:
+    """SQL for a struct of the named columns. Structs compare field by field, nulls lowest."""
+    return f"struct({', '.join(quoted_all(names))})"
+
+
+def all_present(names: Iterable[str]) -> Column:
+    """True where none of the named columns is null."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in quoted_all(names)))
+
+
+def resolve_keys(key_list: str, columns: Sequence[str]) -> list[str]:
+    """The columns that a comma-separated list names, ignoring spaces and case."""
+    by_folded_name = {column.lower(): column for column in columns}
+    wanted = list(dict.fromkeys(key_list.replace(" ", "").lower().split(",")))
+    unknown = [name for name in wanted if name not in by_folded_name]
+    if unknown:
+        raise ValueError(f"key columns {unknown} are not among {list(columns)}")
+    return [by_folded_name[name] for name in wanted]

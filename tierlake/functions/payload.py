@@ -1,0 +1,93 @@
+"""Strict parsing of JSON message bodies."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tierlake.functions.names import quoted
+
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+")'
+
+
+def utf8_text(name: str) -> Column:
+    """Bytes as text; null if they are not valid UTF-8."""
+    return F.expr(f"try_validate_utf8(string({quoted(name)}))")
+
+
+def _whole_value(text: Column, type_sql: str) -> Column:
+    # from_json stops after the first value and ignores what follows. Parsing the text as the first of
+    # exactly two list items makes trailing junk an error.
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{type_sql}>", _STANDARD_JSON)
+    return F.transform(F.array(items), lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))[0]
+
+
+def json_object(name: str, fields: str) -> Column:
+    """A binary body as a struct of the declared ``fields``; null unless it is one whole UTF-8 JSON object.
+
+    Declare a field as ``variant`` to keep the kind of its value, and read it with ``json_int`` or
+    ``json_string``. A ``string`` field takes any value, and gives other kinds as compact JSON text.
+    """
+    return _whole_value(utf8_text(name), f"struct<{fields}>")
+
+
+def _of_kind(struct: str, field: str, kind: str, type_name: str) -> Column:
+    value = f"{quoted(struct)}.{quoted(field)}"
+    return F.expr(f"if(schema_of_variant({value}) = '{kind}', try_variant_get({value}, '$', '{type_name}'), NULL)")
+
+
+def json_int(struct: str, field: str) -> Column:
+    """A variant field as an int; null unless it is a JSON integer that fits 32 bits."""
+    return _of_kind(struct, field, "BIGINT", "int")
+
+
+def json_string(struct: str, field: str) -> Column:
+    """A variant field as text; null unless it is a JSON string."""
+    return _of_kind(struct, field, "STRING", "string")
+
+
+def json_missing(struct: str, field: str) -> Column:
+    """True where a variant field is absent or JSON null."""
+    value = f"{quoted(struct)}.{quoted(field)}"
+    return F.expr(f"{value} IS NULL OR is_variant_null({value})")
+
+
+def _value_kind(marked: Column) -> Column:
+    return (
+        F.when(marked.isNull(), "null")
+        .when(marked.startswith("s"), "string")
+        .when(marked.rlike(r"\A-?[0-9]+\z"), "integer")
+        .when(marked.startswith("{"), "object")
+        .when(marked.startswith("["), "array")
+        .when(marked.isin("true", "false"), "boolean")
+        .otherwise("fraction")
+    )
+
+
+def _last_of_each_key(members: Column) -> Column:
+    keys, values = F.reverse(F.map_keys(members)), F.reverse(F.map_values(members))
+    distinct_keys = F.array_distinct(F.map_keys(members))
+    last_entries = F.transform(
+        distinct_keys,
+        lambda key: F.struct(
+            key.alias("key"), F.element_at(values, F.array_position(keys, key).cast("int")).alias("value")
+        ),
+    )
+    return F.when(F.size(distinct_keys) == F.size(members), F.map_entries(members)).otherwise(last_entries)
+
+
+def json_member_kinds(name: str) -> Column:
+    """The top-level keys of a binary JSON object as an array of (field_name, value_kind).
+
+    A repeated key counts once, with its last value. Null unless the body is one whole JSON object.
+    """
+    # Every JSON string gets the prefix "s", so that "7" and 7 still differ once both are read as text.
+    marked = F.regexp_replace(utf8_text(name), _STRING_TOKEN, '"s$1')
+    entries = F.transform(F.array(_whole_value(marked, "map<string,string>")), _last_of_each_key)[0]
+    return F.transform(
+        entries,
+        lambda entry: F.struct(
+            F.substr(entry["key"], F.lit(2)).alias("field_name"), _value_kind(entry["value"]).alias("value_kind")
+        ),
+    )
