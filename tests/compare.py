@@ -49,3 +49,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert len(surplus) == len(lacking), f"{len(surplus)} surplus: {surplus[:3]}; {len(lacking)} lacking: {lacking[:3]}"
     for got, wanted in zip(surplus, lacking, strict=True):
         assert all(map(_close, got, wanted)), f"got {got}, wanted {wanted}"
+
+
+def nulls_lowest(row: tuple) -> list[tuple]:
+    """A sort key that compares rows column by column, as Spark compares structs."""
+    return [(value is not None, value) for value in row]

@@ -48,7 +48,8 @@ class Picture:
         elif usage == "DISPLAY" and re.fullmatch(r"[XA9]+", symbols):
             return cls("text", len(symbols))
         elif usage == "DISPLAY" and re.fullmatch(r"[-+$*Z9,]+(\.[9Z]+)?[-+]?", symbols):
-            digits = len(re.sub(r"[,.]", "", symbols))
+            # A sign or currency symbol takes one place; only its repeats stand for digits.
+            digits = len(re.sub(r"[,.]", "", symbols)) - len(set(symbols) & set("+-$"))
             scale = len(symbols.partition(".")[2].rstrip("+-"))
             return cls("edited", len(symbols), digits, scale, "-" in symbols or "+" in symbols)
         raise ValueError(f"unsupported picture {clause!r}")

@@ -23,6 +23,8 @@ PERIOD_COLUMNS = [START, END, "is_current"]
 
 # Source systems mark an open version with this end date, or a later one.
 OPEN_END = "2999-01-01"
+# The start of a version whose source gives none.
+UNKNOWN_START = "1900-01-01"
 
 
 def versioned_schema(business: StructType) -> StructType:
@@ -74,27 +76,25 @@ def next_versions(
     ).unionByName(stored.where("NOT is_current"), allowMissingColumns=True)
 
 
+def with_source_period(rows: DataFrame, start: str, end: str) -> DataFrame:
+    """Rows that are versions already, given the period that their own start and end columns state."""
+    return rows.selectExpr(
+        "*",
+        f"CAST(coalesce({quoted(start)}, DATE '{UNKNOWN_START}') AS timestamp_ntz) AS {START}",
+        f"CAST(if({quoted(end)} < DATE '{OPEN_END}', {quoted(end)}, NULL) AS timestamp_ntz) AS {END}",
+    ).selectExpr("*", f"{END} IS NULL AS is_current")
+
+
 def next_source_dated_versions(
-    stored: DataFrame,
-    incoming: DataFrame,
-    keys: Sequence[str],
-    load_time: datetime,
-    expire_absent: bool,
-    period: tuple[str, str],
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], load_time: datetime, expire_absent: bool
 ) -> DataFrame:
-    """Like ``next_versions``, for a source whose rows are versions already, dated by the ``period`` columns.
+    """Like ``next_versions``, for a load that went through ``with_source_period``.
 
     ``keys`` identify one version. A version that comes again is corrected in place and keeps its
     ``version_sid``. One that the source no longer holds stays, because the curated layer is where the
     history is kept; with ``expire_absent`` it is closed at the load time if it was still open.
     """
-    start, end = quoted_all(period)
-    dated = incoming.selectExpr(
-        "*",
-        f"CAST({start} AS timestamp_ntz) AS {START}",
-        f"CAST(if({end} < DATE '{OPEN_END}', {end}, NULL) AS timestamp_ntz) AS {END}",
-    ).selectExpr("*", f"{END} IS NULL AS is_current")
-    merged = upsert(stored, dated, keys)
+    merged = upsert(stored, incoming, keys)
     if not expire_absent:
         return merged
     vanished = F.expr(f"{CHANGE} IS NULL AND is_current")

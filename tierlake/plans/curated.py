@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tierlake.functions.names import all_present, quoted_all, resolve_keys
 from tierlake.operators.casting import cast_by_mapping
@@ -15,10 +15,12 @@ from tierlake.operators.dedupe import greatest_per_key
 from tierlake.operators.loads import LOAD_TIME, load_at, load_times
 from tierlake.operators.versions import (
     PERIOD_COLUMNS,
+    START,
     VERSION_SID,
     next_source_dated_versions,
     next_versions,
     versioned_schema,
+    with_source_period,
 )
 from tierlake.plans.calendar import translate_date_keys, with_calendar_keys
 from tierlake.plans.control import Selection, table_loads
@@ -68,19 +70,20 @@ class CuratedTable:
         """
         if has_load(self.table, load_time):
             return past_counts(self.table, load_time)
-        keys = list(dict.fromkeys([*self.keys, *(self.source_period or ())[:1]]))
-        keyed = load.drop(LOAD_TIME).where(all_present(keys))
-        renames = {name: f"source_{name}" for name in keyed.columns if name.lower() in _OWN_COLUMNS}
-        latest = greatest_per_key(keyed, keys).selectExpr(*quoted_all(self.columns or keyed.columns))
-        incoming = self._fit(latest.withColumnsRenamed(renames))
-        keys = [renames.get(name, name) for name in keys]
-
+        renames = {name: f"source_{name}" for name in load.columns if name.lower() in _OWN_COLUMNS}
+        keys = [renames.get(name, name) for name in self.keys]
+        keyed = load.drop(LOAD_TIME).withColumnsRenamed(renames).where(all_present(keys))
+        business = self._fit(keyed.selectExpr(*quoted_all(self.columns)).schema if self.columns else keyed.schema)
         touched = self.table.partitions_matching(keyed, keys if self.incremental else [])
-        arguments = (self.table.read(touched), incoming, keys, load_time, not self.incremental)
+
+        merge, period = next_versions, []
         if self.source_period:
-            merged = next_source_dated_versions(*arguments, self.source_period)
-        else:
-            merged = next_versions(*arguments)
+            keyed, keys = with_source_period(keyed, *self.source_period), [*keys, START]
+            merge, period = next_source_dated_versions, [self.table.schema[name] for name in PERIOD_COLUMNS]
+        wanted = StructType([*business, *period])
+        unwanted = [name for name in keyed.columns if name.lower() not in map(str.lower, wanted.names)]
+        incoming = conform(greatest_per_key(keyed, keys).drop(*unwanted), wanted)
+        merged = merge(self.table.read(touched), incoming, keys, load_time, not self.incremental)
         return write_changes(self.table, touched, merged, load_time)
 
     def catch_up(self, raw: DataFrame, target: LogTarget, log: RunLog, times: Iterable[datetime] | None = None) -> None:
@@ -88,11 +91,11 @@ class CuratedTable:
         times = load_times(raw) if times is None else times
         apply_unlogged(times, lambda load_time: self.apply(load_at(raw, load_time), load_time), target, log)
 
-    def _fit(self, incoming: DataFrame) -> DataFrame:
-        """Bring the table and the load to the same business columns, and the table to its wanted layout."""
-        create_or_widen(self.table, versioned_schema(incoming.schema), self.partition_by)
+    def _fit(self, loaded: StructType) -> list[StructField]:
+        """Give the table the load's new columns and its wanted layout, and return its business columns."""
+        create_or_widen(self.table, versioned_schema(loaded), self.partition_by)
         repair_layout(self.table, self.partition_by)
-        return conform(incoming, StructType([column for column in self.table.schema if column.name not in _OWN_COLUMNS]))
+        return [column for column in self.table.schema if column.name not in _OWN_COLUMNS]
 
 
 @dataclass(frozen=True)

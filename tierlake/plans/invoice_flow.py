@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from tierlake.operators.loads import LOAD_TIME, load_at
 from tierlake.operators.versions import END, START, VERSION_SID
 from tierlake.plans.calendar import translate_date_keys
 from tierlake.plans.curated import CuratedTable
-from tierlake.plans.loading import apply_unlogged, has_load, load_notes
+from tierlake.plans.loading import apply_in_order, has_load, load_notes, log_or_raise, past_counts
 from tierlake.plans.raw import land
 from tierlake.plans.run_log import Counts, LogTarget, RunLog
 from tierlake.plans.semantic import merge_by_flag
@@ -42,8 +42,10 @@ class InvoiceFlow:
         """Take one extract through all layers. After a stop, run it again: finished layers are skipped."""
         if has_load(self.totals, load_time):
             return
-        apply_unlogged([load_time], lambda time: land(self.tables["raw"], extract, time), self._targets["raw"], self._log)
-        apply_unlogged([load_time], self._curate, self._targets["curated"], self._log)
+        outcomes = apply_in_order([load_time], partial(self._land, extract), self._targets["raw"])
+        if outcomes[0].succeeded:
+            outcomes += apply_in_order([load_time], self._curate, self._targets["curated"])
+        log_or_raise(outcomes, self._log)
 
         # Only the versions that this load opened or closed can change the later layers.
         opened, closed = (F.col(name) == time_literal(load_time) for name in (START, END))
@@ -57,6 +59,10 @@ class InvoiceFlow:
         totals = reduce(DataFrame.union, map(self._layer_totals, LAYERS))
         self.totals.append(totals.withColumn(LOAD_TIME, time_literal(load_time)), notes)
 
+    def _land(self, extract: DataFrame, load_time: datetime) -> Counts:
+        raw = self.tables["raw"]
+        return past_counts(raw, load_time) if has_load(raw, load_time) else land(raw, extract, load_time)
+
     def _curate(self, load_time: datetime) -> Counts:
         lines = translate_date_keys(load_at(self.tables["raw"].read(), load_time), self._dates)
         return CuratedTable(self.tables["curated"], INVOICE_KEY, incremental=True, partition_by=_BY_DAY).apply(lines, load_time)

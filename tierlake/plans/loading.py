@@ -52,9 +52,9 @@ def repair_layout(table: StoredTable, partition_by: Sequence[str]) -> bool:
     return True
 
 
-def load_notes(load_time: datetime) -> dict[str, str]:
-    """The note by which a table remembers the newest load that it holds."""
-    return {"load": load_time.isoformat()}
+def load_notes(load_time: datetime, counts: Counts | None = None) -> dict:
+    """The notes by which a table remembers the last load that it took."""
+    return {"load": load_time.isoformat(), "counts": counts and asdict(counts)}
 
 
 def has_load(table: StoredTable, load_time: datetime) -> bool:
@@ -90,7 +90,7 @@ def write_changes(table: StoredTable, partitions: Collection[Partition], rows: D
 
     def notes() -> dict:
         figures = dict(observation.get)
-        return {**load_notes(load_time), "counts": {kind: figures.pop(kind) for kind in kinds}, **figures}
+        return load_notes(load_time, Counts(**{kind: figures.pop(kind) for kind in kinds})) | figures
 
     table.rewrite(partitions, rows, notes, finish)
     return Counts(**table.notes["counts"])
@@ -117,12 +117,17 @@ def apply_in_order(times: Iterable[datetime], apply: Callable[[datetime], Counts
     return outcomes
 
 
+def log_or_raise(outcomes: Sequence[Outcome], log: RunLog) -> None:
+    """Log the outcomes, and then raise if one is a failure."""
+    log.record(outcomes)
+    for outcome in outcomes:
+        if not outcome.succeeded:
+            raise RuntimeError(f"the load of {outcome.load_time} into {outcome.target.table_name} failed: {outcome.error}")
+
+
 def apply_unlogged(times: Iterable[datetime], apply: Callable[[datetime], Counts], target: LogTarget, log: RunLog) -> None:
     """Apply the loads that the log does not show as successful, log each, and raise if one failed."""
-    outcomes = apply_in_order(set(times) - log.loaded(target), apply, target)
-    log.record(outcomes)
-    if outcomes and not outcomes[-1].succeeded:
-        raise RuntimeError(f"the load of {outcomes[-1].load_time} into {target.table_name} failed: {outcomes[-1].error}")
+    log_or_raise(apply_in_order(set(times) - log.loaded(target), apply, target), log)
 
 
 def side_by_side(spark: SparkSession, work: Sequence[Row], job: Callable[[Row], Result]) -> Iterator[dict[int, Result]]:

@@ -13,9 +13,17 @@ from tierlake.functions.times import time_literal
 from tierlake.operators.dedupe import greatest_per_key
 from tierlake.operators.loads import LOAD_TIME, load_at, load_times
 from tierlake.plans.control import Selection, pending_loads
-from tierlake.plans.loading import apply_in_order, apply_unlogged, create_or_widen, log_target, run_and_log, upsert_load
+from tierlake.plans.loading import (
+    apply_in_order,
+    create_or_widen,
+    load_notes,
+    log_or_raise,
+    log_target,
+    run_and_log,
+    upsert_load,
+)
 from tierlake.plans.run_log import Counts, LogTarget, Outcome, RunLog
-from tierlake.sources.table import Lakehouse, StoredTable
+from tierlake.sources.table import Lakehouse, Partition, StoredTable
 
 
 def layer_table_name(row: Row, layer: str) -> str:
@@ -25,6 +33,10 @@ def layer_table_name(row: Row, layer: str) -> str:
     return f"{row.stored_name}_{layer}"
 
 
+def _load_partition(load_time: datetime) -> Partition:
+    return (str(load_time).rstrip("0") if load_time.microsecond else str(load_time),)
+
+
 def land(table: StoredTable, extract: DataFrame, run_time: datetime) -> Counts:
     """Add every row of an extract to a raw table as the load of ``run_time``.
 
@@ -34,9 +46,9 @@ def land(table: StoredTable, extract: DataFrame, run_time: datetime) -> Counts:
     stamped = extract.withColumn(LOAD_TIME, time_literal(run_time))
     create_or_widen(table, stamped.schema, [LOAD_TIME])
     landed = Observation()
-    partition = str(run_time).rstrip("0") if run_time.microsecond else str(run_time)
-    table.replace_partition((partition,), stamped.observe(landed, F.expr("count(*) AS rows")))
-    return Counts(new=landed.get["rows"])
+    counted = stamped.observe(landed, F.expr("count(*) AS new"))
+    table.replace_partition(_load_partition(run_time), counted, lambda: load_notes(run_time, Counts(**landed.get)))
+    return Counts(**landed.get)
 
 
 def run_raw_layer(
@@ -81,10 +93,13 @@ def merge_extracts(
     Partition the table by a part of the key, and a load rewrites only the partitions that it touches.
     """
     create_or_widen(table, extracts.schema, partition_by)
+    create_or_widen(rejects, extracts.schema, [LOAD_TIME])
+    pending, keyed = set(load_times(extracts)) - log.loaded(target), all_present(keys)
+    if pending:
+        is_pending = F.col(LOAD_TIME).isin([time_literal(load_time) for load_time in pending])
+        rejects.rewrite(set(map(_load_partition, pending)), extracts.where(is_pending & ~keyed))
 
     def apply(load_time: datetime) -> Counts:
-        load, keyed = load_at(extracts, load_time), all_present(keys)
-        land(rejects, load.where(~keyed), load_time)
-        return upsert_load(table, greatest_per_key(load.where(keyed), keys), keys, load_time)
+        return upsert_load(table, greatest_per_key(load_at(extracts, load_time).where(keyed), keys), keys, load_time)
 
-    apply_unlogged(load_times(extracts), apply, target, log)
+    log_or_raise(apply_in_order(pending, apply, target), log)

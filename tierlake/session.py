@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Parquet is written in the proleptic Gregorian calendar, so dates before 1900 keep their value.
 PROLEPTIC_WRITES = {

@@ -3,10 +3,29 @@
 from __future__ import annotations
 
 import re
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from tierlake.session import is_single_machine, scoped_settings
+
+# Spark lists more folders than this with a job of one task each.
+_LISTING_JOB_THRESHOLD = 32
+_listing_lock = threading.Lock()
+
+
+@contextmanager
+def direct_listing(spark: SparkSession, folders: int) -> Iterator[None]:
+    """Have Spark list this many folders without a job if it runs on one machine, where a job only costs time."""
+    if folders <= _LISTING_JOB_THRESHOLD or not is_single_machine(spark):
+        yield
+        return
+    with _listing_lock, scoped_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": str(folders)}):
+        yield
+
 
 def escape_glob(path: str) -> str:
     """The path with wildcard characters made literal."""

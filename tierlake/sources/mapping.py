@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tierlake.functions.mainframe import Picture
 from tierlake.sources.table import StoredTable
 
 MAPPING_SCHEMA = (
@@ -78,3 +79,10 @@ def fields_by_file(mapping: DataFrame, file_names: Collection[str]) -> dict[str,
     for file_name, *field in rows.where("trim(vsam_field_name) != '' AND col_order IS NOT NULL").distinct().collect():
         fields.setdefault(file_name, []).append(Field(*field))
     return {name: sorted(found, key=lambda field: (field.order, str(field))) for name, found in fields.items()}
+
+
+def read_fixed_records(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFrame:
+    """Mainframe files with these fields as one binary ``record`` per row. Spark splits them at record boundaries."""
+    length = sum(Picture.of(field.picture or "").width for field in fields)
+    records = spark.sparkContext.binaryRecords(path, length)
+    return spark.createDataFrame(records, "binary", verifySchema=False).toDF("record")

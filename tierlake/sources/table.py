@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tierlake.functions.names import quoted, quoted_all
-from tierlake.sources.files import Folder, escape_glob
+from tierlake.sources.files import Folder, direct_listing, escape_glob
 from tierlake.sources.local_rows import local_rows
 
 Partition = tuple[str | None, ...]
@@ -119,7 +119,8 @@ class StoredTable:
         if not folders:
             return local_rows(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        rows = reader.parquet(*[escape_glob(f"{self.path}/data/{name}") for name in folders])
+        with direct_listing(self.spark, len(folders)):
+            rows = reader.parquet(*[escape_glob(f"{self.path}/data/{name}") for name in folders])
         return rows.selectExpr(*quoted_all(schema.names))
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:

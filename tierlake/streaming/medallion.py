@@ -53,7 +53,9 @@ def summarise_gold(store: StreamStore, readings: DataFrame) -> StreamingQuery:
         .groupBy(F.window("event_time", f"{WINDOW.seconds} seconds"))
         .agg(F.expr("count(*) AS readings"), *[F.expr(f"avg({name}) AS {name}") for name in MEASURES])
     )
-    return store.append(_with_bounds(windows, "window", "window"), *GOLD)
+    # Tasks send one row per window and few windows are open, but every state partition costs files in every batch.
+    few_partitions = {SHUFFLE_PARTITIONS: str(max(2, store.state_partitions // 8))}
+    return store.append(_with_bounds(windows, "window", "window"), *GOLD, few_partitions)
 
 
 def run_medallion(store: StreamStore, messages: DataFrame) -> list[StreamingQuery]:

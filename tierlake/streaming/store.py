@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tierlake.functions.names import quoted
-from tierlake.session import is_single_machine, scoped_settings
+from tierlake.session import SHUFFLE_PARTITIONS, is_single_machine, scoped_settings
 from tierlake.sources.table import StoredTable
 
 _PLAIN_CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -29,6 +29,11 @@ class StreamStore:
     prefix: str = ""
     live: bool = False
 
+    @property
+    def state_partitions(self) -> int:
+        """The number of partitions in which a new stream keeps its state, unless it asks for another."""
+        return int(self._single_machine_defaults().get(SHUFFLE_PARTITIONS) or self.spark.conf.get(SHUFFLE_PARTITIONS))
+
     def table_name(self, layer: str, name: str) -> str:
         return f"{quoted(self.prefix + layer)}.{quoted(name)}"
 
@@ -67,12 +72,17 @@ class StreamStore:
         return query
 
     def _single_machine_defaults(self) -> dict[str, str]:
-        """Spark's 200 state stores, and a checkpoint writer that forks for every local file, are slow on one machine."""
+        """What to use on one machine where the session has no setting of its own.
+
+        Spark's defaults are 200 state stores, and checkpoint files that on a local disk, which keeps
+        checksums anyway, each start several helper processes.
+        """
         if not is_single_machine(self.spark):
             return {}
         defaults = {
-            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
+            SHUFFLE_PARTITIONS: str(self.spark.sparkContext.defaultParallelism),
             "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_CHECKPOINT_FILES,
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         }
         return {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
 
