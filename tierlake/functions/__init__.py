@@ -1 +1 @@
-"""Column expressions. Each takes column names and returns a Column that Spark evaluates in the JVM."""
+"""Column expressions, built from Spark's own functions so that they run in the JVM."""

@@ -1,75 +1,71 @@
-"""Calendar keys (yyyymmdd) and the mainframe's ordinal dates (yyyyddd)."""
+"""Calendar keys (yyyymmdd) and the mainframe's ordinal dates (yyyyddd).
+
+Everything here is arithmetic on dates. Spark's date parser and formatter are several times slower, and
+their results depend on the session's time zone and parser policy.
+"""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tierlake.functions.names import quoted
+from tierlake.functions.columns import ColumnOrName, as_column
 
 # The days that the warehouse calendar covers, and the keys that stand for any other date.
-FIRST_CALENDAR_DAY = "1997-01-01"
-LAST_CALENDAR_DAY = "2049-12-31"
+FIRST_CALENDAR_DAY = date(1997, 1, 1)
+LAST_CALENDAR_DAY = date(2049, 12, 31)
 FAR_FUTURE_KEY = 29990101
 UNKNOWN_DATE_KEY = 19000101
 
 
-def _key_sql(date: str) -> str:
-    return f"(year({date}) * 10000 + month({date}) * 100 + day({date}))"
+def date_key(day: ColumnOrName) -> Column:
+    """A date as the number yyyymmdd."""
+    return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
-def date_key(name: str) -> Column:
-    """A date as the number yyyymmdd."""
-    return F.expr(_key_sql(quoted(name)))
+def date_key_text(day: ColumnOrName) -> Column:
+    """A date as eight digits of text, yyyymmdd."""
+    return F.replace(as_column(day).cast("string"), F.lit("-"))
 
 
-def key_date(name: str) -> Column:
+def key_date(key: ColumnOrName) -> Column:
     """The date that a yyyymmdd key stands for; null for the unknown date."""
-    key = f"nullif({quoted(name)}, {UNKNOWN_DATE_KEY})"
-    return F.expr(f"make_date(int({key} div 10000), int({key} div 100 % 100), {key} % 100)")
+    key = as_column(key)
+    day = F.make_date((key / 10_000).cast("int"), (key / 100).cast("int") % 100, key % 100)
+    return F.when(key != UNKNOWN_DATE_KEY, day)
 
 
-def in_calendar(name: str) -> Column:
+def in_calendar(day: ColumnOrName) -> Column:
     """True for dates that the warehouse calendar covers."""
-    return F.expr(_in_calendar_sql(quoted(name)))
-
+    return as_column(day).between(FIRST_CALENDAR_DAY, LAST_CALENDAR_DAY)
 
-def _in_calendar_sql(date: str) -> str:
-    return f"({date} >= DATE '{FIRST_CALENDAR_DAY}' AND {date} <= DATE '{LAST_CALENDAR_DAY}')"
 
+def _rolled_date(ordinal: Column, first_day: int = 1) -> Column:
+    """January 1 of the ordinal's year plus its days, which may run into another year."""
+    year = F.when(ordinal.between(1000, 9_999_999), (ordinal / 1000).cast("int"))
+    return F.date_add(F.make_date(year, F.lit(1), F.lit(1)), (ordinal % 1000 - first_day).cast("int"))
 
-def _rolled_date_sql(ordinal: str, first_day: int = 1) -> str:
-    new_year = f"make_date(int({ordinal} div 1000), 1, 1)"
-    date = f"date_add({new_year}, int({ordinal} % 1000) - {first_day})"
-    return f"if({ordinal} >= 1000 AND {ordinal} <= 9999999, {date}, NULL)"
 
-
-def ordinal_date_key(name: str, default: int, day_late: bool = False) -> Column:
+def ordinal_date_key(ordinal: ColumnOrName, default: int, day_late: bool = False) -> Column:
     """A yyyyddd number as a yyyymmdd key, or ``default`` if it is not a day of the warehouse calendar.
 
     Surplus days roll over into the next year. With ``day_late`` day 1 is January 2, which matches the
     keys of facts that were written by adding the whole day number to January 1.
     """
-    date = _rolled_date_sql(quoted(name), first_day=0 if day_late else 1)
-    return F.expr(f"if({_in_calendar_sql(date)}, {_key_sql(date)}, {int(default)})")
-
-
-def _exact_date_sql(ordinal: str) -> str:
-    date = _rolled_date_sql(ordinal)
-    return f"if(year({date}) = {ordinal} div 1000, {date}, NULL)"
+    day = _rolled_date(as_column(ordinal), first_day=0 if day_late else 1)
+    return F.when(in_calendar(day), date_key(day)).otherwise(default)
 
 
-def ordinal_date(name: str) -> Column:
+def ordinal_date(ordinal: ColumnOrName) -> Column:
     """A yyyyddd number as a date; null unless that day exists in that year."""
-    return F.expr(_exact_date_sql(quoted(name)))
+    ordinal = as_column(ordinal)
+    day = _rolled_date(ordinal)
+    return F.when(F.dayofyear(day) == ordinal % 1000, day)
 
 
-def ordinal_number(name: str) -> Column:
+def ordinal_number(text: ColumnOrName) -> Column:
     """Padded text as a yyyyddd number; null unless it is exactly seven digits."""
-    text = f"trim({quoted(name)})"
-    return F.expr(rf"int(if({text} RLIKE r'\A[0-9]{{7}}\z', {text}, NULL))")
-
-
-def date_key_text(name: str) -> Column:
-    """A date as eight digits of text, yyyymmdd."""
-    return F.expr(f"replace(string({quoted(name)}), '-')")
+    digits = F.trim(text)
+    return F.when(digits.rlike(r"\A[0-9]{7}\z"), digits).cast("int")

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tierlake.functions.names import quoted
+from tierlake.functions.text import matching
 
 # COBOL usage clauses, by the way they store a number.
 _PACKED_USAGES = {"COMP-3", "COMPUTATIONAL-3", "PACKED-DECIMAL"}
 _BINARY_USAGES = {"COMP", "COMP-4", "COMP-5", "COMPUTATIONAL", "BINARY"}
 
+# The sign half-bytes that mean minus; A, C, E and F mean plus.
+_MINUS_SIGNS = ["B", "D", "b", "d"]
+
 _PICTURE_CLAUSE = re.compile(
     r"PIC(?:TURE)?\s+(?:IS\s+)?(?P<symbols>\S+?)"
     r"(?:\s+(?:USAGE\s+(?:IS\s+)?)?(?P<usage>(?!VALUE)[\w-]+))?(?:\s+VALUE\s.*)?\.?"
@@ -54,6 +58,11 @@ class Picture:
             return cls("edited", len(symbols), digits, scale, "-" in symbols or "+" in symbols)
         raise ValueError(f"unsupported picture {clause!r}")
 
+    @property
+    def holds_characters(self) -> bool:
+        """Whether the bytes are characters of the code page, as opposed to half-bytes with a meaning each."""
+        return self.encoding in ("text", "edited")
+
     @property
     def type_name(self) -> str:
         """The narrowest Spark type that holds every value of the picture."""
@@ -64,60 +73,46 @@ class Picture:
         return "int" if self.digits <= 9 else "bigint"
 
 
-def _text_literal_sql(text: str) -> str:
-    return f"string(X'{text.encode().hex()}')"
-
-
-def _ebcdic_sql(field: str, code_page: str) -> str:
-    # Spark decodes only a few character sets, so bytes are read as Latin-1 and then mapped one to one.
-    every_byte = bytes(range(1, 256))
-    latin, ebcdic = (_text_literal_sql(every_byte.decode(codec)) for codec in ("latin-1", code_page))
-    return f"btrim(translate(decode({field}, 'ISO-8859-1'), {latin}, {ebcdic}), string(X'2000'))"
-
-
-def _number_sql(is_negative: str, digits: str, picture: Picture) -> str:
-    exponent = f"E-{picture.scale}" if picture.scale else ""
-    return f"try_cast(concat(if({is_negative}, '-', ''), {digits}, '{exponent}') AS {picture.type_name})"
+def _number(is_negative: Column, digits: Column, implied_decimals: int, picture: Picture) -> Column:
+    sign = F.when(is_negative, "-").otherwise("")
+    exponent = F.lit(f"E-{implied_decimals}" if implied_decimals else "")
+    return F.concat(sign, digits, exponent).try_cast(picture.type_name)
 
 
-def _packed_sql(nibbles: str, picture: Picture) -> str:
+def packed_number(nibbles: Column, picture: Picture) -> Column:
+    """A packed decimal from its hexadecimal form: one half-byte per digit and a last one for the sign."""
     count = picture.width * 2 - 1
-    digits = rf"if({nibbles} RLIKE r'\A[0-9]{{{count}}}[A-Fa-f]\z', left({nibbles}, {count}), NULL)"
-    return _number_sql(f"substr({nibbles}, -1) IN ('B', 'D', 'b', 'd')", digits, picture)
+    digits = F.substring(matching(nibbles, f"[0-9]{{{count}}}[A-Fa-f]"), 1, count)
+    return _number(F.substring(nibbles, -1, 1).isin(_MINUS_SIGNS), digits, picture.scale, picture)
 
 
-def _zoned_sql(nibbles: str, picture: Picture) -> str:
-    digits = rf"if({nibbles} RLIKE r'\A(F[0-9])*[A-F][0-9]\z', translate({nibbles}, 'ABCDEF', ''), NULL)"
-    return _number_sql(f"substr({nibbles}, -2, 1) IN ('B', 'D')", digits, picture)
+def zoned_number(nibbles: Column, picture: Picture) -> Column:
+    """A zoned decimal from its hexadecimal form: one byte per digit, the last with the sign as its upper half."""
+    count = picture.width - 1
+    leading = F.substring(matching(nibbles, f"(?:F[0-9]){{{count}}}[A-F][0-9]"), 1, 2 * count)
+    digits = F.concat(F.replace(leading, F.lit("F")), F.substring(nibbles, -1, 1))
+    return _number(F.substring(nibbles, -2, 1).isin(_MINUS_SIGNS), digits, picture.scale, picture)
 
 
-def _binary_sql(nibbles: str, picture: Picture) -> str:
-    unsigned = f"CAST(conv({nibbles}, 16, 10) AS decimal(20,0))"
-    modulus = 256**picture.width
-    is_negative = f"{unsigned} >= {modulus // 2}BD" if picture.signed else "false"
-    return _number_sql(is_negative, f"string(if({is_negative}, {modulus}BD - {unsigned}, {unsigned}))", picture)
+def binary_number(nibbles: Column, picture: Picture) -> Column:
+    """A big-endian integer from its hexadecimal form, in two's complement if the picture has a sign."""
+    unsigned = F.conv(nibbles, 16, 10).cast("decimal(20,0)")
+    modulus = Decimal(256**picture.width)
+    is_negative = unsigned >= modulus / 2 if picture.signed else F.lit(False)
+    digits = F.when(is_negative, modulus - unsigned).otherwise(unsigned).cast("string")
+    return _number(is_negative, digits, picture.scale, picture)
 
 
-def _edited_sql(text: str, picture: Picture) -> str:
-    bare = f"translate({text}, '$*, ', '')"
-    amount = r"([0-9]+|[0-9]*\.[0-9]+)"
-    digits = rf"if({bare} RLIKE r'\A([+-]?{amount}|{amount}[+-])\z', btrim({bare}, '+-'), NULL)"
-    return f"try_cast(concat(if(contains({bare}, '-'), '-', ''), {digits}) AS {picture.type_name})"
+def edited_number(text: Column, picture: Picture) -> Column:
+    """A number from its printed form, which may have a sign at either end, commas and currency symbols."""
+    amount = r"(?:[0-9]+|[0-9]*\.[0-9]+)"
+    signed = matching(F.regexp_replace(text, r"[$*, ]", ""), f"[+-]?{amount}|{amount}[+-]")
+    return _number(text.contains("-"), F.btrim(signed, F.lit("+-")), 0, picture)
 
 
-def decoded_field_sql(record: str, offset: int, picture: Picture, code_page: str = "cp037") -> str:
-    """SQL for the field at a byte offset of a binary record; null if it is blank, cut off or malformed."""
-    field = f"substr({quoted(record)}, {offset + 1}, {picture.width})"
+def field_value(content: Column, picture: Picture) -> Column:
+    """A field's typed value, from its characters if it holds any and otherwise from its hexadecimal form."""
     if picture.encoding == "text":
-        value = f"nullif({_ebcdic_sql(field, code_page)}, '')"
-    elif picture.encoding == "edited":
-        value = _edited_sql(_ebcdic_sql(field, code_page), picture)
-    else:
-        from_nibbles = {"zoned": _zoned_sql, "packed": _packed_sql, "binary": _binary_sql}[picture.encoding]
-        value = from_nibbles(f"hex({field})", picture)
-    return f"if(length({quoted(record)}) >= {offset + picture.width}, {value}, NULL)"
-
-
-def packed_hex(name: str, picture: Picture) -> Column:
-    """A packed decimal that was delivered as padded hexadecimal text; null if it is malformed."""
-    return F.expr(_packed_sql(f"trim({quoted(name)})", picture))
+        return F.nullif(F.trim(F.replace(content, F.lit("\0"), F.lit(" "))), F.lit(""))
+    numbers = {"zoned": zoned_number, "packed": packed_number, "binary": binary_number, "edited": edited_number}
+    return numbers[picture.encoding](content, picture)

@@ -1,4 +1,4 @@
-"""Strict casts of padded text fields. A value that does not fit gives null and never an error."""
+"""Strict readings of text that comes from outside. A value that does not fit gives null and never an error."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tierlake.functions.names import quoted
+from tierlake.functions.columns import ColumnOrName, as_column
 
 # Per family of Spark types, the text that may be cast to it. Spark's own casts accept much more
 # (exponents, tabs, a bare point), which would let damaged fields through as plausible numbers.
@@ -18,17 +18,22 @@ _ACCEPTED_TEXT = {
 }
 
 
-def typed_text_sql(name: str, type_name: str) -> str:
-    """SQL that trims spaces from a text column and casts it; blank text gives null."""
-    text = f"trim({quoted(name)})"
+def utf8_text(content: ColumnOrName) -> Column:
+    """Bytes as text; null if they are not valid UTF-8."""
+    return F.try_validate_utf8(as_column(content).cast("string"))
+
+
+def matching(text: Column, pattern: str) -> Column:
+    """The text if all of it matches a regular expression, and otherwise null."""
+    return F.when(text.rlike(rf"\A(?:{pattern})\z"), text)
+
+
+def typed_text(text: ColumnOrName, type_name: str) -> Column:
+    """Text trimmed of spaces and cast; blank, malformed and overflowing values give null."""
+    trimmed = F.trim(text)
     if type_name == "string":
-        return f"if({text} = '', NULL, {text})"
+        return F.nullif(trimmed, F.lit(""))
     for type_pattern, accepted in _ACCEPTED_TEXT.items():
         if re.fullmatch(type_pattern, type_name):
-            return rf"try_cast(if({text} RLIKE r'\A{accepted}\z', {text}, NULL) AS {type_name})"
-    raise ValueError(f"field {name!r} has the unsupported type {type_name!r}")
-
-
-def typed_text(name: str, type_name: str) -> Column:
-    """A text column trimmed of spaces and cast; blank, malformed and overflowing values give null."""
-    return F.expr(typed_text_sql(name, type_name))
+            return matching(trimmed, accepted).try_cast(type_name)
+    raise ValueError(f"unsupported field type {type_name!r}")

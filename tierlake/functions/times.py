@@ -11,53 +11,45 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tierlake.functions.names import quoted
+from tierlake.functions.columns import ColumnOrName, as_column
 
 RUN_TIME_ZONE = "America/Chicago"
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_EPOCH = datetime(1970, 1, 1)
+_MICROSECOND = timedelta(microseconds=1)
 
 
-def _micros_sql(wall_clock: str) -> str:
-    return f"(({wall_clock} - {_EPOCH}) div INTERVAL 1 MICROSECOND)"
-
-
-def _wall_clock_sql(micros: str) -> str:
-    return f"({_EPOCH} + INTERVAL 1 MICROSECOND * {micros})"
-
-
-def _floor_sql(wall_clock: str, span: timedelta) -> str:
-    micros = _micros_sql(wall_clock)
-    return _wall_clock_sql(f"({micros} - pmod({micros}, {span // timedelta(microseconds=1)}L))")
-
-
-def time_literal(moment: datetime | None) -> Column:
+def time_literal(moment: datetime) -> Column:
     """A naive datetime as a zoneless timestamp; ``F.lit`` would read it in the machine's zone."""
-    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
+    return F.to_timestamp_ntz(F.lit(moment.isoformat()))
 
 
-def epoch_micros(name: str) -> Column:
+def epoch_micros(time: ColumnOrName) -> Column:
     """Microseconds from 1970-01-01 00:00 to a zoneless timestamp."""
-    return F.expr(_micros_sql(quoted(name)))
+    return F.call_function("div", as_column(time) - time_literal(_EPOCH), F.lit(_MICROSECOND))
+
+
+def _from_epoch_micros(micros: Column) -> Column:
+    return time_literal(_EPOCH) + F.lit(_MICROSECOND) * micros
 
 
-def floor_time(name: str, span: timedelta) -> Column:
+def floor_time(time: ColumnOrName, span: timedelta) -> Column:
     """The start of the clock-aligned span that holds a zoneless timestamp."""
-    return F.expr(_floor_sql(quoted(name), span))
+    micros = epoch_micros(time)
+    return _from_epoch_micros(micros - F.pmod(micros, F.lit(span // _MICROSECOND)))
 
 
-def utc_instant(name: str) -> Column:
+def utc_instant(time: ColumnOrName) -> Column:
     """A zoneless UTC timestamp as an instant, which is what watermarks need."""
-    return F.timestamp_micros(epoch_micros(name))
+    return F.timestamp_micros(epoch_micros(time))
 
 
-def utc_wall_clock(*path: str) -> Column:
-    """An instant, given by a column name and any nested field names, as a zoneless UTC timestamp."""
-    return F.expr(_wall_clock_sql(f"unix_micros({'.'.join(map(quoted, path))})"))
+def utc_wall_clock(instant: ColumnOrName) -> Column:
+    """An instant as a zoneless UTC timestamp."""
+    return _from_epoch_micros(F.unix_micros(instant))
 
 
-def run_hour(name: str, zone: str = RUN_TIME_ZONE) -> Column:
+def run_hour(utc_time: ColumnOrName, zone: str = RUN_TIME_ZONE) -> Column:
     """The hour that stamps a load: a zoneless UTC time on the wall clock of ``zone``, to the nearest hour."""
-    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), F.col(quoted(name)))
-    shifted = local + F.expr("INTERVAL 30 MINUTES")
-    return shifted.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(shifted))
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time)
+    return floor_time(local + timedelta(minutes=30), timedelta(hours=1))

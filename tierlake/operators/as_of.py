@@ -2,30 +2,64 @@
 
 A join on the key with a range condition compares every moment of a key with every version of it.
 Taking the last version that started is not enough either, because versions overlap: that one may have
-ended while an older one is still open. Instead the time axis is halved again and again. Each version
-spans exactly one widest cut, so it covers the *end* of the block before that cut and the *beginning*
-of the block after it. Within such a block, walking towards the cut, versions only ever come into
-force, so the winner at each moment is a running maximum. A version makes two rows, and a moment one
-row per block size that its key uses.
+ended while an older one is still open.
+
+Instead the time axis is halved again and again; the blocks of *level* n are 2**n ticks long. Each
+version spans exactly one widest cut, so it covers the end of the block before that cut and the
+beginning of the block after it::
+
+    block 2k    |    block 2k+1
+        [-------|----)              version
+    ----------> | <----------       order of the walk
+
+Walking through such a block towards the cut, versions only ever come into force, so the winner at each
+moment is a running maximum. A version makes two rows, and a moment one per level that its key uses.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierlake.functions.names import all_present, quoted, quoted_all, struct_sql
 from tierlake.functions.times import epoch_micros
 from tierlake.operators.joins import lookup_join
 from tierlake.operators.versions import END, START
 
 # Ticks are microseconds, moved so that every timestamp is positive and below the last tick.
-_FIRST_TICK_OFFSET = 1 << 60
+_EPOCH_TICK = 1 << 60
 _LAST_TICK = (1 << 62) - 1
 
 
+def _tick(time: str) -> Column:
+    return epoch_micros(time) + _EPOCH_TICK
+
+
+def _version_ends(versions: DataFrame, keys: Sequence[str], ranked: Sequence[str]) -> DataFrame:
+    """Each version at its first and at its last tick, with the level of the widest cut between the two."""
+    first, last = F.col("_first"), F.col("_last")
+    spans = versions.withColumns({"_first": _tick(START), "_last": F.coalesce(_tick(END) - 1, F.lit(_LAST_TICK))})
+    return spans.where(first <= last).select(
+        *keys,
+        (F.length(F.bin(first.bitwiseXOR(last))) - 1).alias("_level"),
+        F.explode(F.array(first, last)).alias("_tick"),
+        F.struct(*ranked).alias("_version"),
+    )
+
+
+def _winners(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``_best`` version at each point that is a moment, as opposed to the end of a version."""
+    is_moment, tick = F.isnull("_version"), F.col("_tick")
+    levels = F.when(is_moment, F.collect_set("_level").over(Window.partitionBy(*keys))).otherwise(F.array("_level"))
+    placed = points.withColumn("_level", levels).withColumn("_level", F.explode("_level"))
+
+    block = F.call_function("shiftright", tick, "_level")
+    towards_the_cut = Window.partitionBy(*keys, "_level", block).orderBy(F.when(block % 2 == 0, tick).otherwise(-tick))
+    walked = placed.withColumn("_best", F.max("_version").over(towards_the_cut))
+    return walked.where(is_moment & F.isnotnull("_best")).groupBy(*keys, tick).agg(F.max("_best").alias("_best"))
+
+
 def as_of_join(
     events: DataFrame, versions: DataFrame, keys: Sequence[str], moment: str, sid: str, values: Sequence[str]
 ) -> DataFrame:
@@ -34,39 +68,13 @@ def as_of_join(
     Of several versions in force, the latest start wins, then the greatest ``sid``. Both sides are reduced
     to their distinct times before any key's rows meet, so a heavy key costs no more than its load hours.
     """
-    key_list = ", ".join(quoted_all(keys))
-    ticked = events.withColumn("_tick", epoch_micros(moment) + _FIRST_TICK_OFFSET)
-    spans = versions.withColumns(
-        {
-            "_first": epoch_micros(START) + _FIRST_TICK_OFFSET,
-            "_last": F.coalesce(epoch_micros(END) + (_FIRST_TICK_OFFSET - 1), F.lit(_LAST_TICK)),
-        }
-    )
-    ends = spans.where("_first <= _last").selectExpr(
-        *quoted_all(keys),
-        "length(bin(_first ^ _last)) - 1 AS _level",
-        "explode(array(_first, _last)) AS _tick",
-        f"{struct_sql([START, sid, *values])} AS _version",
-    )
+    ticked = events.withColumn("_tick", _tick(moment))
     points = (
-        ends.unionByName(ticked.selectExpr(*quoted_all(keys), "_tick"), allowMissingColumns=True)
-        .where(all_present([*keys, "_tick"]))
-        .groupBy(*quoted_all(keys), "_level", "_tick")
-        .agg(F.expr("max(_version) AS _version"))
-    )
-    placed = points.selectExpr("*", f"collect_set(_level) OVER (PARTITION BY {key_list}) AS _levels").selectExpr(
-        *quoted_all(keys), "_tick", "_version", "explode(if(_version IS NULL, _levels, array(_level))) AS _level"
-    )
-    block = "shiftright(_tick, _level)"
-    towards_the_cut = f"if({block} % 2 = 0, _tick, -_tick)"
-    winners = (
-        placed.selectExpr(
-            "*", f"max(_version) OVER (PARTITION BY {key_list}, _level, {block} ORDER BY {towards_the_cut}) AS _best"
-        )
-        .where("_version IS NULL AND _best IS NOT NULL")
-        .groupBy(*quoted_all(keys), "_tick")
-        .agg(F.expr("max(_best) AS _best"))
-    )
-    return lookup_join(ticked, winners, [*keys, "_tick"]).selectExpr(
-        *quoted_all(events.columns), *[f"_best.{quoted(name)}" for name in [sid, *values]]
+        _version_ends(versions, keys, [START, sid, *values])
+        .unionByName(ticked.select(*keys, "_tick"), allowMissingColumns=True)
+        .dropna(subset=[*keys, "_tick"])
+        .groupBy(*keys, "_level", "_tick")
+        .agg(F.max("_version").alias("_version"))
     )
+    found = lookup_join(ticked, _winners(points, keys), [*keys, "_tick"])
+    return found.select(*events.columns, *[f"_best.{name}" for name in (sid, *values)])

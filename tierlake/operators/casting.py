@@ -4,18 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.functions.mainframe import Picture, decoded_field_sql
-from tierlake.functions.names import quoted
-from tierlake.functions.text import typed_text_sql
-from tierlake.sources.local_rows import local_rows
+from tierlake.functions.mainframe import field_value
+from tierlake.functions.text import typed_text
+from tierlake.session import planning_settings
 from tierlake.sources.mapping import Field
 
 # The types in which the warehouse stores mainframe fields.
 WAREHOUSE_TYPES = ("string", "int", "bigint", "decimal(9,2)")
 
+# Spark refuses all but a few character sets, EBCDIC among them, unless this is set while a plan is built.
+ANY_CHARACTER_SET = {"spark.sql.legacy.javaCharsets": "true"}
+
+_REPORT_TYPE = """array<struct<vsam_field_name: string, spark_data_type: string, field_status: string,
+                               blank_values: bigint, good_values: bigint, bad_values: bigint>>"""
+
 
 def _in_order(fields: Iterable[Field]) -> list[Field]:
     return sorted(fields, key=lambda field: field.order)
@@ -31,44 +36,41 @@ def cast_by_mapping(rows: DataFrame, fields: Iterable[Field]) -> DataFrame:
     for field in _in_order(fields):
         if field.name in rows.columns:
             types.setdefault(field.name, (field.type_name or "string").strip().lower())
-    casts = (f"{typed_text_sql(name, type_name)} AS {quoted(name)}" for name, type_name in types.items())
-    return rows.selectExpr(*[next(casts) if name in types else quoted(name) for name in rows.columns])
+    casts = (typed_text(name, type_name).alias(name) for name, type_name in types.items())
+    return rows.select(*[next(casts) if name in types else name for name in rows.columns])
 
 
 def cast_report(
     rows: DataFrame, casts: Iterable[tuple[str, str]], supported: Collection[str] = WAREHOUSE_TYPES
 ) -> DataFrame:
     """Per pair of field name and type, its ``field_status`` and its blank, good and bad values, from one pass."""
-    listed, counters = [], []
-    for name, type_name in casts:
-        status = "absent" if name not in rows.columns else "checked" if type_name in supported else "unsupported"
-        listed.append((name, type_name, status, len(counters) if status == "checked" else None))
-        if status == "checked":
-            filled, good = (f"count({typed_text_sql(name, wanted)})" for wanted in ("string", type_name))
-            counters.append(f"struct(count(*) - {filled} AS blank, {good} AS good, {filled} - {good} AS bad)")
-    report = local_rows(
-        rows.sparkSession, listed, "vsam_field_name string, spark_data_type string, field_status string, position int"
-    )
-    counts = rows.groupBy().agg(
-        F.expr(f"CAST(array({', '.join(counters)}) AS array<struct<blank: bigint, good: bigint, bad: bigint>>)")
-    )
-    return report.withColumn("counts", F.get(counts.scalar(), "position")).selectExpr(
-        "* EXCEPT (position, counts)", *[f"counts.{kind} AS {kind}_values" for kind in ("blank", "good", "bad")]
-    )
-
-
-def decode_records(rows: DataFrame, record: str, fields: Sequence[Field], code_page: str = "cp037") -> DataFrame:
+
+    def line(name: str, type_name: str) -> Column:
+        if name in rows.columns and type_name in supported:
+            filled, good = (F.count(typed_text(name, wanted)) for wanted in ("string", type_name))
+            findings = ["checked", F.count("*") - filled, good, filled - good]
+        else:
+            findings = ["unsupported" if name in rows.columns else "absent", None, None, None]
+        return F.struct(*map(F.lit, [name, type_name, *findings]))
+
+    lines = F.array(*[line(name, type_name) for name, type_name in casts]).cast(_REPORT_TYPE)
+    return rows.agg(lines.alias("lines")).select(F.inline("lines"))
+
+
+def decode_records(rows: DataFrame, record: str, fields: Sequence[Field], code_page: str = "IBM037") -> DataFrame:
     """Replace a column of fixed-length binary records by its fields, typed by their COBOL pictures.
 
     Fields lie side by side in mapping order. Fillers take up their bytes but are not returned. A field
     that is blank, malformed or cut off gives null, and leaves the other fields of its record alone.
     """
-    decoded, offset = [], 0
+    contents, values, end = {}, {}, 0
     for field in _in_order(fields):
-        if field.picture is None:
-            raise ValueError(f"field {field.name!r} has no picture, so later fields cannot be located")
-        picture = Picture.of(field.picture)
+        picture = field.storage
+        start, end = end, end + picture.width
         if not field.name.lower().endswith("filler"):
-            decoded.append(f"{decoded_field_sql(record, offset, picture, code_page)} AS {quoted(field.name)}")
-        offset += picture.width
-    return rows.selectExpr(*[quoted(name) for name in rows.columns if name != record], *decoded)
+            stored = F.when(F.length(record) >= end, F.substring(record, start + 1, picture.width))
+            contents[field.name] = F.decode(stored, code_page) if picture.holds_characters else F.hex(stored)
+            values[field.name] = field_value(F.col(field.name), picture)
+    with planning_settings(rows.sparkSession, ANY_CHARACTER_SET):
+        sliced = rows.withColumns(contents)
+    return sliced.withColumns(values).drop(record)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.functions.names import all_present, quoted, quoted_all, struct_sql
+from tierlake.functions.columns import all_present
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], first_by: Sequence[str] = ()) -> DataFrame:
@@ -16,18 +16,20 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], first_by: Sequence[st
     Null keys group together. The order is total, so the choice never depends on how rows are laid out.
     Each task reduces its own rows before the shuffle, so a heavy key costs one row per task.
     """
-    ranked = list(dict.fromkeys([*first_by, *(name for name in rows.columns if name not in keys)]))
+    ranked = [name for name in dict.fromkeys([*first_by, *rows.columns]) if name not in keys]
     if not ranked:
         return rows.distinct()
-    winners = rows.groupBy(*quoted_all(keys)).agg(F.expr(f"max({struct_sql(ranked)}) AS _winner"))
-    return winners.selectExpr(*[quoted(name) if name in keys else f"_winner.{quoted(name)}" for name in rows.columns])
+    winners = rows.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_winner"))
+    return winners.select(*[name if name in keys else f"_winner.{name}" for name in rows.columns])
 
 
 def key_problems(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that hold a null or come more than once, with their rows, distinct rows and ``problem``."""
-    copies = rows.groupBy(*quoted_all(rows.columns)).agg(F.expr("count(*) AS _copies"))
-    groups = copies.groupBy(*quoted_all(keys)).agg(F.expr("sum(_copies) AS row_count"), F.expr("count(*) AS variants"))
-    problem = F.when(~all_present(keys), "null_key").otherwise(
-        F.expr("CASE WHEN variants > 1 THEN 'conflict' WHEN row_count > 1 THEN 'repeat' END")
+    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    groups = copies.groupBy(*keys).agg(F.sum("_copies").alias("row_count"), F.count("*").alias("variants"))
+    problem = (
+        F.when(~all_present(keys), "null_key")
+        .when(F.col("variants") > 1, "conflict")
+        .when(F.col("row_count") > 1, "repeat")
     )
-    return groups.withColumn("problem", problem).where("problem IS NOT NULL")
+    return groups.withColumn("problem", problem).dropna(subset="problem")

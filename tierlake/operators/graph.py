@@ -9,9 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tierlake.functions.columns import or_zero
 from tierlake.operators.joins import lookup_join
 from tierlake.session import materialize
 
@@ -19,45 +20,48 @@ from tierlake.session import materialize
 _JUMPS_PER_PASS = 3
 
 
-def _store_counting(rows: DataFrame, condition: str, label: str) -> tuple[DataFrame, int]:
+def _store_counting(rows: DataFrame, condition: Column, label: str) -> tuple[DataFrame, int]:
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.expr(f"count_if({condition}) AS matches")), label)
+    stored = materialize(rows.observe(observation, F.count_if(condition).alias("matches")), label)
     return stored, observation.get["matches"]
 
 
+def _jump(pointers: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Move each pointer on along the stored pointers. One whose target has none has ``arrived``."""
+    onward = pointers.select(*scope, F.col("node").alias("target"), F.struct("target", "hops", "arrived").alias("next"))
+    step = [
+        F.coalesce("next.target", "target").alias("target"),
+        (F.col("hops") + or_zero("next.hops")).alias("hops"),
+        F.coalesce("next.arrived", F.lit(True)).alias("arrived"),
+    ]
+    for _ in range(_JUMPS_PER_PASS):
+        pointers = pointers.join(onward, [*scope, "target"], "left").select(*scope, "node", *step)
+    return pointers
+
+
 def follow_links(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """For links with one target per node, where each chain ends: (scope, node, target, hops).
 
     ``target`` is the first node on the way that has no link. It and ``hops`` are null if the walk enters
     a loop.
     """
-    pointers = materialize(links.selectExpr(*scope, "node", "target", "1L AS hops", "false AS arrived"), "chains")
+    arrived = F.col("arrived")
+    pointers = materialize(links.withColumns({"hops": F.lit(1).cast("bigint"), "arrived": F.lit(False)}), "chains")
     unfinished = None
-    while True:
-        onward = pointers.selectExpr(*scope, "node AS target", "struct(target, hops, arrived) AS onward")
-        for _ in range(_JUMPS_PER_PASS):
-            pointers = pointers.join(onward, [*scope, "target"], "left").selectExpr(
-                *scope,
-                "node",
-                "coalesce(onward.target, target) AS target",
-                "hops + coalesce(onward.hops, 0) AS hops",
-                "coalesce(onward.arrived, true) AS arrived",
-            )
+    while unfinished != 0:
         before = unfinished
-        pointers, unfinished = _store_counting(pointers, "NOT arrived", "chains")
+        pointers, unfinished = _store_counting(_jump(pointers, scope), ~arrived, "chains")
         # A chain that ends has a node at every distance from its end, so if a longer reach brings no
         # node home, only loops are left.
-        if unfinished in (0, before):
-            return pointers.selectExpr(
-                *scope, "node", "if(arrived, target, NULL) AS target", "if(arrived, hops, NULL) AS hops"
-            )
+        if unfinished == before:
+            break
+    return pointers.select(*scope, "node", *[F.when(arrived, F.col(name)).alias(name) for name in ("target", "hops")])
 
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Replace the nodes in ``column`` by their ``component`` in ``names``, where they have one."""
-    lookup = names.selectExpr(*scope, f"node AS {column}", "component AS _new_name")
-    joined = lookup_join(rows, lookup, [*scope, column])
-    return joined.selectExpr(f"* EXCEPT ({column}, _new_name)", f"coalesce(_new_name, {column}) AS {column}")
+    joined = lookup_join(rows, names.toDF(*scope, column, "_new_name"), [*scope, column])
+    return joined.withColumn(column, F.coalesce("_new_name", column)).select(*rows.columns)
 
 
 def connected_components(links: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -68,24 +72,24 @@ def connected_components(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     disappear, and the graph shrinks by a constant factor per pass. The choice is an aggregate and the
     renaming a join that Spark can split, so a node with very many links is no burden on any one task.
     """
+    ordered_ends = [F.least("node", "target").alias("node"), F.greatest("node", "target").alias("target")]
     merges: list[DataFrame] = []
-    for seed in count():
-        ordered = links.where("node != target").selectExpr(
-            *scope, "least(node, target) AS node", "greatest(node, target) AS target"
-        )
-        links, remaining = _store_counting(ordered.distinct(), "true", "components")
+    for seed in map(F.lit, count()):
+        between_nodes = links.where("node != target").select(*scope, *ordered_ends).distinct()
+        links, remaining = _store_counting(between_nodes, F.lit(True), "components")
         if not remaining:
             break
-        least_hash = f"if(xxhash64({seed}, node) < xxhash64({seed}, target), node, target)"
-        merge = (
-            links.selectExpr(*scope, f"{least_hash} AS offer", "explode(array(node, target)) AS node")
-            .groupBy(*scope, "node")
-            .agg(F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS component"))
+        node_is_least = F.xxhash64(seed, "node") < F.xxhash64(seed, "target")
+        offers = links.select(
+            *scope,
+            F.when(node_is_least, F.col("node")).otherwise(F.col("target")).alias("offer"),
+            F.explode(F.array("node", "target")).alias("node"),
         )
+        merge = offers.groupBy(*scope, "node").agg(F.min_by("offer", F.xxhash64(seed, "offer")).alias("component"))
         merges.append(merge)
         links = _renamed(_renamed(links, "node", merge, scope), "target", merge, scope)
 
-    labels = links.selectExpr(*scope, "node", "target AS component")
+    labels = links.withColumnRenamed("target", "component")
     for merge in reversed(merges):
         labels = _renamed(merge, "component", labels, scope)
     return labels

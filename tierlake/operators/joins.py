@@ -11,8 +11,9 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.functions.names import quoted, quoted_all
 from tierlake.operators.sketches import heavy_keys
+from tierlake.session import shuffle_partitions
+from tierlake.sources.small_lists import collect_bounded
 
 SALT = "salt"
 
@@ -24,17 +25,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     reuse the aggregation's partitioning for the lookup, and so leave a heavy key to a single task.
     Passing the keys through ``greatest(key, key)`` changes no value but gives the lookup its own shuffle.
     """
-    columns = [
-        f"greatest({quoted(name)}, {quoted(name)}) AS {quoted(name)}" if name in keys else quoted(name)
-        for name in lookup.columns
-    ]
-    return rows.join(lookup.selectExpr(*columns), list(keys), how)
+    return rows.join(lookup.withColumns({key: F.greatest(key, key) for key in keys}), list(keys), how)
 
 
 def absent_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key ``other`` lacks, repeats included. A key with a null is always absent."""
-    known = other.selectExpr(*quoted_all(keys)).distinct()
-    return lookup_join(rows, known, keys, "left_anti").selectExpr(*quoted_all(rows.columns))
+    return lookup_join(rows, other.select(*keys).distinct(), keys, "left_anti").select(*rows.columns)
 
 
 def salted_join(fact: DataFrame, dimension: DataFrame, key: str, salts: int) -> DataFrame:
@@ -44,8 +40,9 @@ def salted_join(fact: DataFrame, dimension: DataFrame, key: str, salts: int) ->
     """
     if salts < 1:
         raise ValueError("salts must be at least 1")
-    salted = fact.selectExpr("*", f"int(pmod(xxhash64(*), {salts})) AS {SALT}")
-    return salted.join(dimension.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS {SALT}"), [key, SALT])
+    salted = fact.withColumn(SALT, F.pmod(F.xxhash64("*"), F.lit(salts)).cast("int"))
+    copies = dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copies, [key, SALT])
 
 
 def heavy_key_join(
@@ -63,9 +60,10 @@ def heavy_key_join(
     copies of one row are spread too, and a task that is run again repeats its choices.
     """
     if heavy_values is None:
-        heavy_values = [row.key_value for row in heavy_keys(fact, [key]).collect()]
-    salts = salts or 4 * int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = F.when(F.col(quoted(key)).isin(list(heavy_values)), salts).otherwise(1)
-    salted = fact.withColumn("_salt", F.pmod(F.expr("hash(*, spark_partition_id())"), ways))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.join(copies, [key, "_salt"]).drop("_salt")
+        heavy_values = [row.key_value for row in collect_bounded(heavy_keys(fact, [key]), "heavy keys")]
+    salts = salts or 4 * shuffle_partitions(fact.sparkSession)
+    is_heavy = F.col(key).isin(list(heavy_values))
+    row_salt = F.when(is_heavy, F.pmod(F.hash("*", F.spark_partition_id()), F.lit(salts))).otherwise(0)
+    every_salt = F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0))
+    copies = dimension.withColumn("_salt", F.explode(every_salt))
+    return fact.dropna(subset=key).withColumn("_salt", row_salt).join(copies, [key, "_salt"]).drop("_salt")

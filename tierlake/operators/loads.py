@@ -8,28 +8,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.functions.times import time_literal
+from tierlake.sources.small_lists import collect_bounded
 
 LOAD_TIME = "last_loaded_ts"
 
-# Over a century of hourly runs. A column with more values than this does not hold run hours.
-MAX_LOADS = 1_000_000
-
 
 def load_times(rows: DataFrame) -> list[datetime]:
     """The times of a table's loads, oldest first."""
-    found = rows.select(LOAD_TIME).dropna().distinct().limit(MAX_LOADS + 1).collect()
-    if len(found) > MAX_LOADS:
-        raise ValueError(f"{LOAD_TIME} has over {MAX_LOADS} values")
-    return sorted(row[0] for row in found)
+    times = rows.select(LOAD_TIME).dropna().distinct()
+    return sorted(row[LOAD_TIME] for row in collect_bounded(times, "load times"))
 
 
 def load_at(rows: DataFrame, load_time: datetime) -> DataFrame:
+    """The rows of one load."""
     return rows.where(F.col(LOAD_TIME) == time_literal(load_time))
 
 
+def loads_after(rows: DataFrame, load_time: datetime | None) -> DataFrame:
+    """The rows of the loads that follow one, or of all loads if there is none to follow."""
+    return rows if load_time is None else rows.where(F.col(LOAD_TIME) > time_literal(load_time))
+
+
 def newest_load(rows: DataFrame) -> DataFrame:
+    """The rows of the latest load."""
     return rows.where(F.col(LOAD_TIME) == rows.select(F.max(LOAD_TIME)).scalar())
 
 
 def oldest_load(rows: DataFrame) -> DataFrame:
+    """The rows of the earliest load."""
     return rows.where(F.col(LOAD_TIME) == rows.select(F.min(LOAD_TIME)).scalar())

@@ -8,55 +8,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierlake.functions.names import all_present, quoted, quoted_all, struct_sql
+from tierlake.functions.columns import all_present
 from tierlake.operators.dedupe import greatest_per_key
 from tierlake.operators.joins import absent_from, lookup_join
 
+# Working columns: what a merge does with a key, and that key's values on each side as a struct.
 CHANGE = "_change"
+STORED = "_stored"
+OFFERED = "_offered"
 
 
-def upsert(target: DataFrame, incoming: DataFrame, keys: Sequence[str], stamps: Collection[str] = ()) -> DataFrame:
-    """``target`` overwritten by ``incoming``, nulls included, and with new keys added. Both hold one row per key.
+def compare_by_key(
+    target: DataFrame, incoming: DataFrame, keys: Sequence[str], stamps: Collection[str] = ()
+) -> DataFrame:
+    """One row per key of either side, both of which hold one row per key.
 
-    Columns that ``incoming`` lacks keep their stored value. The extra column ``_change`` is 'new',
-    'updated', 'unchanged' (equal but for ``stamps``), or null for a stored key that did not come.
+    The other columns of ``incoming`` come packed as ``STORED`` and ``OFFERED``, null on a side that lacks
+    the key. ``CHANGE`` is 'new', 'updated', 'unchanged' (equal but for ``stamps``, null equalling null),
+    or null for a stored key that did not come.
     """
     values = [name for name in incoming.columns if name not in keys]
-    others = [name for name in target.columns if name not in values]
-    stored = target.selectExpr(*quoted_all(others), f"{struct_sql(values)} AS _stored")
-    offered = incoming.selectExpr(*quoted_all(keys), f"{struct_sql(values)} AS _offered")
-    same = " AND ".join(f"_stored.{quoted(name)} <=> _offered.{quoted(name)}" for name in values if name not in stamps)
-    merged = stored.join(offered, list(keys), "full").selectExpr(
-        *quoted_all(others),
-        "coalesce(_offered, _stored) AS _row",
-        f"""CASE WHEN _offered IS NULL THEN NULL WHEN _stored IS NULL THEN 'new'
-                 WHEN {same or "true"} THEN 'unchanged' ELSE 'updated' END AS {CHANGE}""",
+    packed = F.struct(*values)
+    sides = target.withColumn(STORED, packed).drop(*values).join(
+        incoming.select(*keys, packed.alias(OFFERED)), list(keys), "full"
     )
-    columns = [f"_row.{quoted(name)}" if name in values else quoted(name) for name in target.columns]
-    return merged.selectExpr(*columns, CHANGE)
+    ignored = [name for name in values if name in stamps]
+    stored, offered = (F.col(side).dropFields(*ignored) if ignored else F.col(side) for side in (STORED, OFFERED))
+    change = F.when(F.isnull(STORED), "new").when(stored == offered, "unchanged").when(F.isnotnull(OFFERED), "updated")
+    return sides.withColumn(CHANGE, change)
+
+
+def upsert(target: DataFrame, incoming: DataFrame, keys: Sequence[str], stamps: Collection[str] = ()) -> DataFrame:
+    """``target`` overwritten by ``incoming``, nulls included, with new keys added and each key's ``CHANGE``.
+
+    Columns that ``incoming`` lacks keep their stored value. See ``compare_by_key`` for the rest.
+    """
+    merged = compare_by_key(target, incoming, keys, stamps).withColumn("_row", F.coalesce(OFFERED, STORED))
+    return merged.select("*", "_row.*").select(*target.columns, CHANGE)
 
 
 def classify_by_flag(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The source, reduced to its greatest row per key, with what each row does to the target in ``_change``.
+    """The source, reduced to its greatest row per key, with what each row does to the target in ``CHANGE``.
 
     A row is 'inserted' if no target row has its key, 'updated' if one with its key has the opposite
     ``is_current``, and otherwise 'unchanged'. Rows with a null in the key are not reduced.
     """
-    keyed = all_present(keys)
-    stored_flags = target.groupBy(*quoted_all(keys)).agg(
-        F.expr("count_if(is_current) AS _current"), F.expr("count_if(NOT is_current) AS _closed")
+    keyed, is_current = all_present(keys), F.col("is_current")
+    stored_flags = target.groupBy(*keys).agg(
+        F.count_if(is_current).alias("_current"), F.count_if(~is_current).alias("_closed")
     )
-    classified = (
-        greatest_per_key(source.where(keyed), keys)
-        .join(stored_flags, list(keys), "left")
-        .selectExpr(
-            *quoted_all(source.columns),
-            f"""CASE WHEN _current IS NULL THEN 'inserted'
-                     WHEN (is_current AND _closed > 0) OR (NOT is_current AND _current > 0) THEN 'updated'
-                     ELSE 'unchanged' END AS {CHANGE}""",
-        )
-    )
-    return classified.union(source.where(~keyed).selectExpr("*", f"'inserted' AS {CHANGE}"))
+    opposite_rows = F.when(is_current, F.col("_closed")).when(~is_current, F.col("_current"))
+    change = F.when(F.isnull("_current"), "inserted").when(opposite_rows > 0, "updated").otherwise("unchanged")
+    matched = greatest_per_key(source.where(keyed), keys).join(stored_flags, list(keys), "left")
+    unkeyed = source.where(~keyed).withColumn(CHANGE, F.lit("inserted"))
+    return unkeyed.unionByName(matched.withColumn(CHANGE, change).drop("_current", "_closed"))
 
 
 def replace_flipped(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,13 +70,11 @@ def replace_flipped(target: DataFrame, updates: DataFrame, keys: Sequence[str])
     ``updates`` holds at most one row per key and flag. Target rows that share a key stay separate rows.
     """
     taken = [name for name in updates.columns if name not in keys]
-    lookup = updates.selectExpr(*quoted_all(keys), "NOT is_current AS _flag", f"{struct_sql(taken)} AS _update")
-    return lookup_join(target.selectExpr("*", "is_current AS _flag"), lookup, [*keys, "_flag"]).selectExpr(
-        *[
-            f"if(_update IS NULL, {column}, _update.{column}) AS {column}" if name in taken else column
-            for name, column in zip(target.columns, quoted_all(target.columns), strict=True)
-        ]
-    )
+    packed, is_current = F.struct(*taken), F.col("is_current")
+    lookup = updates.select(*keys, (~is_current).alias("_flag"), packed.alias(OFFERED))
+    matched = lookup_join(target.withColumn("_flag", is_current), lookup, [*keys, "_flag"])
+    merged = matched.withColumn("_row", F.coalesce(OFFERED, packed))
+    return merged.select(*[f"_row.{name}" if name in taken else name for name in target.columns])
 
 
 def close_and_insert(
@@ -83,7 +86,7 @@ def close_and_insert(
     the opposite flag; of several, the latest end wins. Set ``sid_is_reused`` if the source gives new
     versions an old ``sid``: they are then told apart by ``start``, where otherwise they are ignored.
     """
-    closings = greatest_per_key(staged.select(*quoted_all([sid, start, end]), "is_current"), [sid, start, "is_current"])
+    closings = staged.groupBy(sid, start, "is_current").agg(F.max(end).alias(end))
     additions = absent_from(staged, target, [sid, start] if sid_is_reused else [sid])
     return replace_flipped(target, closings, [sid, start]).unionByName(additions)
 

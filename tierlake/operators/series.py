@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierlake.functions.names import quoted, quoted_all, struct_sql
 from tierlake.functions.times import floor_time
 from tierlake.operators.joins import lookup_join
 
@@ -19,15 +18,18 @@ def exponential_smoothing(rows: DataFrame, keys: Sequence[str], day: str, value:
     ``rows`` holds one non-null value per key and day, so the calendar bounds the length of a series.
     ``forecast`` is the previous level, and null on a key's first day.
     """
-    series = rows.groupBy(*quoted_all(keys)).agg(F.expr(f"sort_array(collect_list({struct_sql([day, value])})) AS _days"))
-    level = f"coalesce({weight}D * x + {1 - weight}D * try_element_at(levels, -1), x)"
-    levels = f"aggregate(_days.{quoted(value)}, CAST(array() AS array<double>), (levels, x) -> array_append(levels, {level}))"
-    return (
-        series.selectExpr("*", f"{levels} AS _levels")
-        .selectExpr(*quoted_all(keys), "_levels", "posexplode(_days) AS (_position, _day)")
-        .selectExpr(
-            *quoted_all(keys), "_day.*", "_levels[_position] AS smoothed", "get(_levels, _position - 1) AS forecast"
-        )
+
+    def extend(levels: Column, observed: Column) -> Column:
+        previous = F.try_element_at(levels, F.lit(-1))
+        return F.array_append(levels, F.coalesce(weight * observed + (1 - weight) * previous, observed))
+
+    series = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(day, value))).alias("_days"))
+    levelled = series.withColumn("_levels", F.aggregate(f"_days.{value}", F.array().cast("array<double>"), extend))
+    return levelled.select(*keys, "_levels", F.posexplode("_days").alias("_position", "_day")).select(
+        *keys,
+        "_day.*",
+        F.get("_levels", "_position").alias("smoothed"),
+        F.get("_levels", F.col("_position") - 1).alias("forecast"),
     )
 
 
@@ -37,15 +39,13 @@ def greatest_before(rows: DataFrame, time: str, value: str, result: str) -> Data
     The running maximum is taken within each minute in parallel. Only one row per minute of the calendar
     is scanned in overall order, to carry the maximum from one minute to the next.
     """
-    peaks = (
-        rows.groupBy(quoted(time))
-        .agg(F.max(quoted(value)).alias("_peak"))
-        .withColumn("_minute", floor_time(time, timedelta(minutes=1)))
-    )
     earlier = (Window.unboundedPreceding, -1)
-    carried = peaks.groupBy("_minute").agg(
-        F.max(F.max("_peak")).over(Window.orderBy("_minute").rowsBetween(*earlier)).alias("_carried")
+    earlier_minutes = Window.orderBy("_minute").rowsBetween(*earlier)
+    earlier_in_minute = Window.partitionBy("_minute").orderBy(time).rowsBetween(*earlier)
+
+    peaks = rows.groupBy(time).agg(F.max(value).alias("_peak"), floor_time(time, timedelta(minutes=1)).alias("_minute"))
+    carried = peaks.groupBy("_minute").agg(F.max(F.max("_peak")).over(earlier_minutes).alias("_carried"))
+    fronts = peaks.join(carried, "_minute").select(
+        time, F.greatest(F.max("_peak").over(earlier_in_minute), "_carried").alias(result)
     )
-    within = F.max("_peak").over(Window.partitionBy("_minute").orderBy(quoted(time)).rowsBetween(*earlier))
-    fronts = peaks.join(carried, "_minute").select(quoted(time), F.greatest(within, "_carried").alias(result))
     return lookup_join(rows, fronts, [time])

@@ -3,88 +3,83 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierlake.functions.names import quoted
-
 # Sketches of the scanning tasks are first merged in this many groups, so no task merges them all.
 _MERGE_GROUPS = 512
-_MERGE_GROUP_SQL = f"spark_partition_id() % {_MERGE_GROUPS} AS _merge_group"
 
 # 2^14 registers give a standard error of 0.8%.
 _HLL_PRECISION = 14
 
 
-def _one_row_per_name(rows: DataFrame, label: str, names: Sequence[str]) -> DataFrame:
-    """Turn one struct column per name into one row per name, holding that struct's fields."""
-    others = [quoted(name) for name in rows.columns if name not in names]
-    long = rows.unpivot(others, [quoted(name) for name in names], label, "_figures")
-    return long.selectExpr(*others, quoted(label), "_figures.*")
+def _sketch_columns(
+    rows: DataFrame, groups: Sequence[str], columns: Sequence[str], sketch: Callable[[str], Column]
+) -> DataFrame:
+    """Per group and ``key_column``, its ``filled_rows`` and its ``sketch``, all from one pass."""
+    figures = [
+        F.struct(F.count(name).alias("filled_rows"), sketch(name).alias("sketch")).alias(name) for name in columns
+    ]
+    per_column = rows.groupBy(*groups).agg(*figures).unpivot(list(groups), list(columns), "key_column", "_figures")
+    return per_column.select(*groups, "key_column", "_figures.*")
+
+
+def _sketch_in_two_steps(
+    rows: DataFrame,
+    groups: Sequence[str],
+    columns: Sequence[str],
+    sketch: Callable[[str], Column],
+    merge: Callable[[str], Column],
+) -> DataFrame:
+    """Like ``_sketch_columns``, for few groups that every task contributes to."""
+    spread = rows.select(*groups, *columns, (F.spark_partition_id() % _MERGE_GROUPS).alias("_merge_group"))
+    return (
+        _sketch_columns(spread, [*groups, "_merge_group"], columns, sketch)
+        .groupBy(*groups, "key_column")
+        .agg(F.sum("filled_rows").alias("filled_rows"), merge("sketch").alias("sketch"))
+    )
 
 
 def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
     """The frequent values of some columns of one type, from one pass: (key_column, key_value, approx_rows).
 
     Every value with ``share`` of a column's non-null rows is returned and none with less than half of
-    that. Counts are off by less than a quarter of ``share``.
+    that. Counts are off by less than a quarter of ``share``, in whatever order the rows come.
     """
-    tracked, returned = math.ceil(15 / share), math.ceil(2 / share)
-    partial = rows.selectExpr(*map(quoted, columns), _MERGE_GROUP_SQL).groupBy("_merge_group").agg(
-        *[
-            F.expr(f"struct(count({name}) AS filled, approx_top_k_accumulate({name}, {tracked}) AS sketch) AS {name}")
-            for name in map(quoted, columns)
-        ]
-    )
-    merged = _one_row_per_name(partial, "key_column", columns).groupBy("key_column").agg(
-        F.expr("sum(filled) AS filled"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
-    )
-    return (
-        merged.selectExpr("key_column", "filled", f"inline(approx_top_k_estimate(sketch, {returned}))")
-        .where(f"item IS NOT NULL AND count >= {0.75 * share}D * filled")
-        .selectExpr("key_column", "item AS key_value", "count AS approx_rows")
+    tracked, returned = F.lit(math.ceil(15 / share)), F.lit(math.ceil(2 / share))
+    sketches = _sketch_in_two_steps(
+        rows,
+        [],
+        columns,
+        lambda name: F.call_function("approx_top_k_accumulate", name, tracked),
+        lambda name: F.call_function("approx_top_k_combine", name, tracked),
     )
+    estimates = sketches.select("*", F.inline(F.call_function("approx_top_k_estimate", "sketch", returned)))
+    heavy = estimates.where(F.isnotnull("item") & (F.col("count") >= 0.75 * share * F.col("filled_rows")))
+    return heavy.select("key_column", F.col("item").alias("key_value"), F.col("count").alias("approx_rows"))
 
 
 def running_distinct(rows: DataFrame, period: str, columns: Sequence[str]) -> DataFrame:
-    """Per period and key_column: the non-null rows, and the distinct values in it and up to it."""
-    partial = (
-        rows.selectExpr(*map(quoted, [period, *columns]), _MERGE_GROUP_SQL)
-        .groupBy(quoted(period), "_merge_group")
-        .agg(
-            *[
-                F.expr(f"struct(count({name}) AS filled, hll_sketch_agg({name}, {_HLL_PRECISION}) AS sketch) AS {name}")
-                for name in map(quoted, columns)
-            ]
-        )
+    """Per period and ``key_column``: the non-null rows, and the distinct values in it and up to it."""
+    sketches = _sketch_in_two_steps(
+        rows, [period], columns, lambda name: F.hll_sketch_agg(name, _HLL_PRECISION), F.hll_union_agg
     )
-    merged = _one_row_per_name(partial, "key_column", columns).groupBy(quoted(period), "key_column").agg(
-        F.expr("sum(filled) AS filled_rows"), F.expr("hll_union_agg(sketch) AS sketch")
-    )
-    so_far = Window.partitionBy("key_column").orderBy(quoted(period))
-    return merged.withColumns(
-        {
-            "approx_in_load": F.hll_sketch_estimate("sketch"),
-            "approx_so_far": F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)),
-        }
-    ).drop("sketch")
+    so_far = F.hll_union_agg("sketch").over(Window.partitionBy("key_column").orderBy(period))
+    estimates = {"approx_in_load": F.hll_sketch_estimate("sketch"), "approx_so_far": F.hll_sketch_estimate(so_far)}
+    return sketches.withColumns(estimates).drop("sketch")
 
 
 def quantiles(
     rows: DataFrame, group: str, measures: Sequence[str], levels: Mapping[str, float], accuracy: int = 1000
 ) -> DataFrame:
-    """Per group and measure_name with a value: value_count and one column per level, to ``1 / accuracy`` in rank."""
-    wanted = f"array({', '.join(f'{level}D' for level in levels.values())})"
-    wide = rows.groupBy(quoted(group)).agg(
-        *[
-            F.expr(f"struct(count({name}) AS value_count, percentile_approx({name}, {wanted}, {accuracy}) AS q) AS {name}")
-            for name in map(quoted, measures)
-        ]
-    )
-    return (
-        _one_row_per_name(wide, "measure_name", measures)
-        .where("value_count > 0")
-        .selectExpr("* EXCEPT (q)", *[f"q[{position}] AS {quoted(name)}" for position, name in enumerate(levels)])
+    """Per group and measure with a value: ``value_count`` and one column per level, to ``1 / accuracy`` in rank."""
+    wanted = list(levels.values())
+    estimates = _sketch_columns(rows, [group], measures, lambda name: F.percentile_approx(name, wanted, accuracy))
+    return estimates.where(F.col("filled_rows") > 0).select(
+        group,
+        F.col("key_column").alias("measure_name"),
+        F.col("filled_rows").alias("value_count"),
+        *[F.col("sketch")[position].alias(name) for position, name in enumerate(levels)],
     )

@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierlake.functions.names import all_present, quoted, quoted_all, struct_sql
+from tierlake.functions.columns import all_present, is_true
 from tierlake.functions.times import time_literal
 from tierlake.operators.dedupe import greatest_per_key
-from tierlake.operators.loads import LOAD_TIME, load_times
-from tierlake.operators.merge import CHANGE, upsert
-from tierlake.sources.local_rows import local_rows
+from tierlake.operators.merge import CHANGE, OFFERED, STORED, compare_by_key, upsert
 
 VERSION_SID = "version_sid"
 START = "effective_start_date"
@@ -22,9 +20,9 @@ END = "effective_end_date"
 PERIOD_COLUMNS = [START, END, "is_current"]
 
 # Source systems mark an open version with this end date, or a later one.
-OPEN_END = "2999-01-01"
+OPEN_END = datetime(2999, 1, 1)
 # The start of a version whose source gives none.
-UNKNOWN_START = "1900-01-01"
+UNKNOWN_START = datetime(1900, 1, 1)
 
 
 def versioned_schema(business: StructType) -> StructType:
@@ -40,49 +38,38 @@ def next_versions(
 
     A key without an open version opens one. A row that differs from the open version, null equalling
     null, closes it and opens another. With ``expire_absent``, open versions that the load lacks are
-    closed. New versions have no ``version_sid`` yet. One row per affected key has ``_change`` set to
+    closed. New versions have no ``version_sid`` yet. One row per affected key has ``CHANGE`` set to
     'new', 'updated', 'unchanged' or 'expired'. Closed versions bypass the join.
     """
-    tracked = [name for name in incoming.columns if name not in keys]
-    current = stored.where("is_current").selectExpr(
-        *quoted_all(keys), VERSION_SID, START, f"{struct_sql(tracked)} AS _stored"
+    compared = compare_by_key(stored.where("is_current").drop(END, "is_current"), incoming, keys)
+    if expire_absent:
+        compared = compared.fillna({CHANGE: "expired"})
+
+    # An updated key gives two rows, its stored version and the one that it opens. Any other gives one.
+    change, opens, now = F.col(CHANGE), F.col("_opens"), time_literal(load_time)
+    is_update = change == "updated"
+    row_opens = F.when(is_update, F.lit([False, True])).otherwise(F.array(F.isnull(STORED)))
+    end = F.when(~opens & change.isin("updated", "expired"), now)
+    versions = compared.withColumn("_opens", F.explode(row_opens)).select(
+        F.when(~opens, F.col(VERSION_SID)).alias(VERSION_SID),
+        *keys,
+        F.when(opens, F.col(OFFERED)).otherwise(F.col(STORED)).alias("_values"),
+        F.when(opens, now).otherwise(F.col(START)).alias(START),
+        end.alias(END),
+        end.isNull().alias("is_current"),
+        F.when(opens | ~is_update, change).alias(CHANGE),
     )
-    offered = incoming.selectExpr(*quoted_all(keys), f"{struct_sql(tracked)} AS _offered")
-    compared = current.join(offered, list(keys), "full").withColumns(
-        {
-            "_now": time_literal(load_time),
-            CHANGE: F.expr(
-                f"""CASE WHEN _offered IS NULL THEN {"'expired'" if expire_absent else "NULL"}
-                         WHEN _stored IS NULL THEN 'new'
-                         WHEN _stored <=> _offered THEN 'unchanged' ELSE 'updated' END"""
-            ),
-        }
-    )
-    versions = compared.selectExpr(
-        "*", f"explode(if({CHANGE} <=> 'updated', array(false, true), array({CHANGE} <=> 'new'))) AS _opens"
-    ).selectExpr(
-        "*",
-        "if(_opens, _offered, _stored) AS _values",
-        f"if(NOT _opens AND {CHANGE} IN ('updated', 'expired'), _now, NULL) AS {END}",
-    )
-    return versions.selectExpr(
-        f"if(_opens, NULL, {VERSION_SID}) AS {VERSION_SID}",
-        *quoted_all(keys),
-        "_values.*",
-        f"if(_opens, _now, {START}) AS {START}",
-        END,
-        f"{END} IS NULL AS is_current",
-        f"if({CHANGE} = 'updated' AND NOT _opens, NULL, {CHANGE}) AS {CHANGE}",
-    ).unionByName(stored.where("NOT is_current"), allowMissingColumns=True)
+    unpacked = versions.select(VERSION_SID, *keys, "_values.*", *PERIOD_COLUMNS, CHANGE)
+    return unpacked.unionByName(stored.where("NOT is_current"), allowMissingColumns=True)
 
 
 def with_source_period(rows: DataFrame, start: str, end: str) -> DataFrame:
     """Rows that are versions already, given the period that their own start and end columns state."""
-    return rows.selectExpr(
-        "*",
-        f"CAST(coalesce({quoted(start)}, DATE '{UNKNOWN_START}') AS timestamp_ntz) AS {START}",
-        f"CAST(if({quoted(end)} < DATE '{OPEN_END}', {quoted(end)}, NULL) AS timestamp_ntz) AS {END}",
-    ).selectExpr("*", f"{END} IS NULL AS is_current")
+    own_start, own_end = (F.col(name).cast("timestamp_ntz") for name in (start, end))
+    real_end = F.when(own_end < time_literal(OPEN_END), own_end)
+    return rows.withColumns(
+        {START: F.coalesce(own_start, time_literal(UNKNOWN_START)), END: real_end, "is_current": real_end.isNull()}
+    )
 
 
 def next_source_dated_versions(
@@ -97,7 +84,7 @@ def next_source_dated_versions(
     merged = upsert(stored, incoming, keys)
     if not expire_absent:
         return merged
-    vanished = F.expr(f"{CHANGE} IS NULL AND is_current")
+    vanished = F.isnull(CHANGE) & F.col("is_current")
     return merged.withColumns(
         {
             END: F.when(vanished, F.greatest(START, time_literal(load_time))).otherwise(F.col(END)),
@@ -107,19 +94,24 @@ def next_source_dated_versions(
     )
 
 
+def changed_by_load(versions: DataFrame, load_time: Column) -> DataFrame:
+    """The versions that one load opened or closed."""
+    return versions.where((F.col(START) == load_time) | (F.col(END) == load_time))
+
+
 def daily_snapshots(versions: DataFrame, keys: Sequence[str], sid: str, first_day: date, last_day: date) -> DataFrame:
     """Per ``snapshot_date`` and key, the version in force at midnight; the latest start, then ``sid``, wins.
 
-    A version is repeated only for the days that it covers.
+    A version is repeated only for the days that it covers, and each task keeps its best per key and day.
     """
-    last_instant_before = "date({} - INTERVAL 1 MICROSECOND)".format
-    spans = versions.where(all_present(keys)).selectExpr(
-        "*",
-        f"greatest(date_add({last_instant_before(START)}, 1), DATE '{first_day.isoformat()}') AS _first",
-        f"least({last_instant_before(END)}, DATE '{last_day.isoformat()}') AS _last",
-    )
-    days = spans.where("_first <= _last").selectExpr(
-        "explode(sequence(_first, _last)) AS snapshot_date", *quoted_all(versions.columns)
+
+    def last_midnight_before(name: str) -> Column:
+        return (F.col(name) - timedelta(microseconds=1)).cast("date")
+
+    first = F.greatest(F.date_add(last_midnight_before(START), 1), F.lit(first_day))
+    last = F.least(last_midnight_before(END), F.lit(last_day))
+    days = versions.where(all_present(keys) & (first <= last)).select(
+        F.explode(F.sequence(first, last)).alias("snapshot_date"), "*"
     )
     return greatest_per_key(days.drop(END), [*keys, "snapshot_date"], [START, sid]).drop(START)
 
@@ -127,71 +119,36 @@ def daily_snapshots(versions: DataFrame, keys: Sequence[str], sid: str, first_da
 def integrity_faults(versions: DataFrame, keys: Sequence[str], sid: str) -> DataFrame:
     """The keys whose versions, in order of start and ``sid``, overlap, leave gaps, run backwards or are current twice.
 
-    Versions that share a start are counted together first. All but the last of them are followed by
-    that same start, so the ordered pass sees one row per key and load hour however many versions there are.
+    Versions that share a start are counted together first. All but the last of them are followed by that
+    same start, so the ordered pass sees one row per key and load hour however many versions there are.
     """
+    start, end, last_end, next_start = (F.col(name) for name in (START, END, "_last_end", "_next_start"))
+
+    def ends_after(ending: Column, moment: Column) -> Column:
+        return moment.isNotNull() & ~is_true(ending <= moment)
+
     starts = (
         versions.where(all_present(keys))
-        .groupBy(*quoted_all(keys), START)
+        .groupBy(*keys, START)
         .agg(
-            F.expr("count(*) AS _versions"),
-            F.expr("count_if(is_current) AS _current"),
-            F.expr(f"count_if({END} IS NULL OR {END} > {START}) AS _lasting"),
-            F.expr(f"count_if({END} < {START}) AS _inverted"),
-            F.expr(f"max_by({END}, {quoted(sid)}) AS _last_end"),
+            F.count("*").alias("_versions"),
+            F.count_if("is_current").alias("_current"),
+            F.count_if(ends_after(end, start)).alias("_lasting"),
+            F.count_if(end < start).alias("_inverted"),
+            F.max_by(end, sid).alias("_last_end"),
         )
-        .withColumn("_next", F.lead(START).over(Window.partitionBy(*quoted_all(keys)).orderBy(START)))
-    )
-    overlaps = (
-        f"sum(_lasting) - count_if(_last_end IS NULL OR _last_end > {START})"
-        " + count_if(_next IS NOT NULL AND (_last_end IS NULL OR _last_end > _next))"
+        .withColumn("_next_start", F.lead(start).over(Window.partitionBy(*keys).orderBy(start)))
     )
+    overlaps_at_same_start = F.sum("_lasting") - F.count_if(ends_after(last_end, start))
+    gaps_at_same_start = F.sum("_inverted") - F.count_if(last_end < start)
     return (
-        starts.groupBy(*quoted_all(keys))
+        starts.groupBy(*keys)
         .agg(
-            F.expr("sum(_versions) AS version_count"),
-            F.expr("sum(_current) AS current_versions"),
-            F.expr(f"{overlaps} AS overlap_count"),
-            F.expr(f"sum(_inverted) - count_if(_last_end < {START}) + count_if(_last_end < _next) AS gap_count"),
-            F.expr("sum(_inverted) AS inverted_count"),
+            F.sum("_versions").alias("version_count"),
+            F.sum("_current").alias("current_versions"),
+            (overlaps_at_same_start + F.count_if(ends_after(last_end, next_start))).alias("overlap_count"),
+            (gaps_at_same_start + F.count_if(last_end < next_start)).alias("gap_count"),
+            F.sum("_inverted").alias("inverted_count"),
         )
         .where("current_versions > 1 OR overlap_count + gap_count + inverted_count > 0")
     )
-
-
-def change_feed(extracts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What each full extract changed against the one before: ``change_type`` and ``changed_columns`` per key."""
-    times = load_times(extracts)
-    neighbours = local_rows(
-        extracts.sparkSession,
-        zip(times, [None, *times], [*times[1:], None], strict=False),
-        f"{LOAD_TIME} timestamp_ntz, _previous_load timestamp_ntz, _next_load timestamp_ntz",
-    )
-    tracked = [name for name in extracts.columns if name not in (*keys, LOAD_TIME)]
-    over_loads = f"OVER (PARTITION BY {', '.join(quoted_all(keys))} ORDER BY {LOAD_TIME})"
-    compared = (
-        greatest_per_key(extracts, [*keys, LOAD_TIME])
-        .selectExpr(
-            "*",
-            f"lag({struct_sql([LOAD_TIME, *tracked])}) {over_loads} AS _before",
-            f"lead({LOAD_TIME}) {over_loads} AS _seen_next",
-        )
-        .join(neighbours, LOAD_TIME)
-    )
-    differing = F.concat_ws(",", *[F.when(F.expr(f"NOT {quoted(n)} <=> _before.{quoted(n)}"), n) for n in tracked])
-    events = f"""inline(array(
-        struct({LOAD_TIME} AS _at,
-               CASE WHEN NOT _before.{LOAD_TIME} <=> _previous_load THEN 'insert'
-                    WHEN _previous_load IS NOT NULL AND _differing != '' THEN 'update' END AS change_type),
-        struct(_next_load AS _at, if(_seen_next <=> _next_load, NULL, 'delete') AS change_type)))"""
-    return (
-        compared.withColumn("_differing", differing)
-        .selectExpr(*quoted_all(keys), "_differing", events)
-        .where("change_type IS NOT NULL")
-        .selectExpr(
-            f"_at AS {LOAD_TIME}",
-            *quoted_all(keys),
-            "change_type",
-            "if(change_type = 'update', _differing, NULL) AS changed_columns",
-        )
-    )

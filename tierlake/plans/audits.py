@@ -5,40 +5,46 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierlake.functions.columns import or_zero
 from tierlake.operators.joins import absent_from
 from tierlake.operators.loads import LOAD_TIME
 
 _TABLE = ["layer", "schema_name", "table_name"]
 
 
+def _labelled_union(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+    return reduce(DataFrame.union, [rows.withColumn(label, F.lit(name)) for name, rows in frames.items()])
+
+
 def log_health(log: DataFrame) -> DataFrame:
     """Per table of each layer: its runs, those that failed for good, its last success and the records changed.
 
     A run is a source and a run hour, and succeeded if any of its attempts did. Sources are summed per
     hour before a table's rows meet, so a table with many sources is still one row per hour.
     """
-    changed = "coalesce(new_records, 0L) + coalesce(updated_records, 0L)"
+    hour, failed = F.col(LOAD_TIME), F.col("failed")
+    changed = or_zero("new_records").cast("bigint") + or_zero("updated_records")
     runs = (
         log.dropna(subset=[LOAD_TIME, "is_successful_flag"])
-        .groupBy(*_TABLE, LOAD_TIME, "source_name")
-        .agg(F.expr(f"max({changed}) FILTER (WHERE is_successful_flag) AS changed"))
+        .groupBy(*_TABLE, hour, "source_name")
+        .agg(F.max(F.when(F.col("is_successful_flag"), changed)).alias("changed"))
     )
-    hours = runs.groupBy(*_TABLE, LOAD_TIME).agg(
-        F.expr("count(*) AS runs"), F.expr("count_if(changed IS NULL) AS failed"), F.expr("sum(changed) AS changed")
+    hours = runs.groupBy(*_TABLE, hour).agg(
+        F.count("*").alias("runs"), F.count_if(F.isnull("changed")).alias("failed"), F.sum("changed").alias("changed")
     )
-    last_success = f"max(if(failed < runs, {LOAD_TIME}, NULL)) OVER (PARTITION BY {', '.join(_TABLE)})"
+    last_success = F.max(F.when(failed < F.col("runs"), hour)).over(Window.partitionBy(*_TABLE))
     return (
-        hours.selectExpr("*", f"{last_success} AS last_success")
+        hours.withColumn("last_success", last_success)
         .groupBy(*_TABLE)
         .agg(
-            F.expr("sum(runs) AS runs"),
-            F.expr("sum(failed) AS failed_runs"),
-            F.expr("max(last_success) AS last_success_ts"),
-            F.expr(f"sum(if({LOAD_TIME} <= last_success, 0, failed)) AS failures_since"),
-            F.expr("coalesce(sum(changed), 0) AS changed_records"),
+            F.sum("runs").alias("runs"),
+            F.sum(failed).alias("failed_runs"),
+            F.max("last_success").alias("last_success_ts"),
+            F.sum(F.when(hour <= F.col("last_success"), 0).otherwise(failed)).alias("failures_since"),
+            or_zero(F.sum("changed")).alias("changed_records"),
         )
     )
 
@@ -48,17 +54,20 @@ def log_coverage(raw_tables: Mapping[str, DataFrame], log: DataFrame) -> DataFra
 
     The status is 'succeeded', 'failed' or 'unlogged'. A logged load that never landed has no rows.
     """
-    landed = reduce(
-        DataFrame.union, [rows.select(F.lit(name).alias("table_name"), LOAD_TIME) for name, rows in raw_tables.items()]
-    )
+    load = ["table_name", LOAD_TIME]
+    landed = _labelled_union({name: rows.select(LOAD_TIME) for name, rows in raw_tables.items()}, "table_name")
     logged = (
-        log.where(f"layer = 'raw' AND {LOAD_TIME} IS NOT NULL")
-        .where(F.col("table_name").isin(*raw_tables))
-        .groupBy("table_name", LOAD_TIME)
-        .agg(F.expr("if(bool_or(is_successful_flag), 'succeeded', 'failed') AS log_status"))
+        log.where((F.col("layer") == "raw") & F.col("table_name").isin(*raw_tables) & F.isnotnull(LOAD_TIME))
+        .groupBy(*load)
+        .agg(F.when(F.bool_or("is_successful_flag"), "succeeded").otherwise("failed").alias("log_status"))
     )
-    counted = landed.groupBy("table_name", LOAD_TIME).agg(F.expr("count(*) AS row_count"))
-    return counted.join(logged, ["table_name", LOAD_TIME], "full").fillna({"row_count": 0, "log_status": "unlogged"})
+    counted = landed.groupBy(*load).agg(F.count("*").alias("row_count"))
+    return counted.join(logged, load, "full").fillna({"row_count": 0, "log_status": "unlogged"})
+
+
+def control_totals(rows: DataFrame, keys: list[str], amount: str) -> DataFrame:
+    """The rows and the sum of an amount per key."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("row_count"), F.sum(amount).alias(amount))
 
 
 def orphan_keys(fact: DataFrame, known_keys: Mapping[str, DataFrame], amount: str) -> DataFrame:
@@ -67,18 +76,6 @@ def orphan_keys(fact: DataFrame, known_keys: Mapping[str, DataFrame], amount: st
     ``known_keys`` gives each key column's dimension as a single column. The fact is read once and summed
     per value before any join. Null is never known.
     """
-    known = reduce(
-        DataFrame.union,
-        [keys.toDF("key_value").withColumn("key_column", F.lit(name)) for name, keys in known_keys.items()],
-    )
-    used = (
-        fact.unpivot([amount], list(known_keys), "key_column", "key_value")
-        .groupBy("key_column", "key_value")
-        .agg(F.expr("count(*) AS row_count"), F.sum(amount).alias(amount))
-    )
-    return absent_from(used, known, ["key_value", "key_column"])
-
-
-def partition_totals(rows: DataFrame, key: str, amount: str) -> DataFrame:
-    """Control totals: the rows and the sum of an amount per value of a column."""
-    return rows.groupBy(key).agg(F.expr("count(*) AS row_count"), F.sum(amount).alias(amount))
+    known = _labelled_union(known_keys, "key_column").toDF("key_value", "key_column")
+    uses = fact.unpivot([amount], list(known_keys), "key_column", "key_value")
+    return absent_from(control_totals(uses, ["key_column", "key_value"], amount), known, known.columns)

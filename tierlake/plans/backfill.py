@@ -4,13 +4,20 @@ from __future__ import annotations
 
 import math
 from collections.abc import Collection
+from itertools import batched, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.functions.columns import or_zero
 from tierlake.sources.table import StoredTable
 
 
+def finished_slices(target: StoredTable) -> list[str]:
+    """The values, as text, whose slices the target holds completely."""
+    return list(target.notes.get("finished", []))
+
+
 def pending_slices(source: DataFrame, target: StoredTable, key: str, already_loaded: Collection = ()) -> list[str]:
     """The non-null values of ``key``, as text, that are neither recorded as finished nor in ``already_loaded``.
 
@@ -18,7 +25,7 @@ def pending_slices(source: DataFrame, target: StoredTable, key: str, already_loa
     """
     if target.create_if_absent(source.schema, [key]).partition_by != [key]:
         raise ValueError(f"{target.path} must be partitioned by {key}")
-    done = {None, *target.notes.get("finished", []), *map(str, already_loaded)}
+    done = {None, *finished_slices(target), *map(str, already_loaded)}
     return sorted(value for (value,) in target.partitions_of(source) if value not in done)
 
 
@@ -34,16 +41,14 @@ def copy_slices(
 
     A step's rows and the record of its slices become visible together, so after a stop at any moment a
     slice is either whole and recorded or absent. More steps lose less work to a stop; each reads only its
-    own slices if the source is partitioned by ``key``. ``stop_after`` ends the run after that many steps.
+    own slices if the source is partitioned by ``key``. ``stop_after`` ends the run after that many steps,
+    to fit a long copy into several maintenance windows.
     """
     pending = pending_slices(source, target, key, already_loaded)
-    key_type = source.schema[key].dataType
-    copied: list[str] = []
-    per_step = max(1, math.ceil(len(pending) / steps))
-    for start in range(0, len(pending), per_step)[:stop_after]:
-        values = pending[start : start + per_step]
+    key_type, copied = source.schema[key].dataType, []
+    for values in islice(batched(pending, max(1, math.ceil(len(pending) / steps))), stop_after):
         rows = source.where(F.col(key).isin([F.lit(value).cast(key_type) for value in values]))
-        target.append(rows, {"finished": [*target.notes.get("finished", []), *values]})
+        target.append(rows, {"finished": [*finished_slices(target), *values]})
         copied += values
     return copied
 
@@ -52,13 +57,11 @@ def reconcile(source: DataFrame, target: DataFrame, key: str, amount: str) -> Da
     """Per slice of the source: the rows on each side, the ``gap`` in the amount and a ``copy_status``."""
 
     def totals(rows: DataFrame, side: str) -> DataFrame:
-        summed = F.sum(amount).alias(f"{side}_amount")
-        return rows.dropna(subset=[key]).groupBy(key).agg(F.expr(f"count(*) AS {side}_rows"), summed)
-
-    sides = totals(source, "source").join(totals(target, "target"), key, "left").fillna(0, ["target_rows"])
-    gap_type = sides.schema["source_amount"].dataType.simpleString()
-    return sides.selectExpr(
-        "* EXCEPT (source_amount, target_amount)",
-        f"CAST(coalesce(source_amount, 0) - coalesce(target_amount, 0) AS {gap_type}) AS gap",
-        "CASE target_rows WHEN 0 THEN 'pending' WHEN source_rows THEN 'complete' ELSE 'partial' END AS copy_status",
-    )
+        slices = rows.where(F.isnotnull(key)).groupBy(key)
+        return slices.agg(F.count("*").alias(f"{side}_rows"), F.sum(amount).alias(f"{side}_amount"))
+
+    sides = totals(source, "source").join(totals(target, "target"), key, "left").fillna({"target_rows": 0})
+    gap = (or_zero("source_amount") - or_zero("target_amount")).cast(sides.schema["source_amount"].dataType)
+    copied = F.col("target_rows")
+    status = F.when(copied == 0, "pending").when(copied == F.col("source_rows"), "complete").otherwise("partial")
+    return sides.select(key, "source_rows", "target_rows", gap.alias("gap"), status.alias("copy_status"))

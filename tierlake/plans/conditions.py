@@ -11,26 +11,25 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.times import time_literal
 from tierlake.session import materialize
-from tierlake.streaming.readings import MEASURES, parse_readings
+from tierlake.streaming.readings import MEASURES, MESSAGE_KEY, parse_readings
 
 # Per measure, the lowest and highest value that the model tells apart, and the step between them.
-GRID = {"temperature": (-30, 50, 2), "humidity": (0, 100, 2), "wind_speed": (0, 60, 2), "precipitation": (0, 8, 1)}
+GRID = {"temperature": (-30, 50, 2), "humidity": (0, 100, 2), "wind_speed": (0, 60, 2), "precipitation": (0, 10, 1)}
 
 # The model chooses among this many of the commonest labels; rarer ones are misspellings and strays.
 CLASSES = 32
 
+_CELL = [f"_{name}_cell" for name in GRID]
+_DEPTH = 6
 # With this many bins the tree looks at every grid cell when it picks thresholds, instead of at a sample.
 _BINS = 8192
-_DEPTH = 6
 
 
 def _on_grid(readings: DataFrame) -> DataFrame:
-    return readings.withColumns(
-        {
-            f"_{name}": F.expr(f"(least(greatest({name}, {low}), {high}) - {low}) div {step}")
-            for name, (low, high, step) in GRID.items()
-        }
-    )
+    cells = [
+        F.floor(F.least(F.greatest(name, F.lit(low)), F.lit(high)) / step) for name, (low, high, step) in GRID.items()
+    ]
+    return readings.withColumns(dict(zip(_CELL, cells, strict=True)))
 
 
 def predict_labels(training: DataFrame, readings: DataFrame, label: str) -> DataFrame:
@@ -40,33 +39,32 @@ def predict_labels(training: DataFrame, readings: DataFrame, label: str) -> Data
     cells. So the data is read once, the fit does not grow with it, absurd values land on the edge of the
     grid, and the model does not depend on how the rows are partitioned.
     """
-    cell = [f"_{name}" for name in GRID]
-    cells = materialize(_on_grid(training.dropna(subset=[label])).groupBy(*cell, label).count(), "label_cells")
-    commonest = cells.groupBy(label).agg(F.sum("count").alias("rows")).orderBy(F.desc("rows"), label).limit(CLASSES)
-    classes = [row[label] for row in commonest.collect()]
+    cells = materialize(_on_grid(training.dropna(subset=label)).groupBy(*_CELL, label).count(), "label_cells")
+    by_frequency = cells.groupBy(label).agg(F.sum("count").alias("rows")).orderBy(F.desc("rows"), label)
+    classes = [row[label] for row in by_frequency.take(CLASSES)]
     if len(classes) < 2:
         return readings.withColumn("predicted_label", F.lit(classes[0] if classes else None).cast("string"))
 
-    features = VectorAssembler(inputCols=cell, outputCol="features")
     class_number = (F.array_position(F.lit(classes), F.col(label)) - 1).cast("double")
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
-    examples = cells.select(*cell, "count", class_number.alias("class", metadata=nominal)).where("class >= 0")
-    tree = DecisionTreeClassifier(
-        labelCol="class", weightCol="count", maxDepth=_DEPTH, maxBins=_BINS, rawPredictionCol="", probabilityCol="", seed=0
-    )
-    predicted = tree.fit(features.transform(examples)).transform(features.transform(_on_grid(readings)))
-    return predicted.select(*readings.columns, F.get(F.lit(classes), F.col("prediction").cast("int")).alias("predicted_label"))
+    examples = cells.select(*_CELL, "count", class_number.alias("class", metadata=nominal)).where("class >= 0")
+    features = VectorAssembler(inputCols=_CELL, outputCol="features")
+    tree = DecisionTreeClassifier(labelCol="class", weightCol="count", maxDepth=_DEPTH, maxBins=_BINS, seed=0)
+    model = tree.fit(features.transform(examples)).setRawPredictionCol("").setProbabilityCol("")
+
+    predicted = model.transform(features.transform(_on_grid(readings)))
+    predicted_label = F.get(F.lit(classes), F.col("prediction").cast("int"))
+    return predicted.select(*readings.columns, predicted_label.alias("predicted_label"))
+
+
+def _complete_readings(messages: DataFrame) -> DataFrame:
+    sent_label = F.nullif(F.lower(F.trim("conditions")), F.lit(""))
+    readings = parse_readings(messages, MESSAGE_KEY).dropna(subset=MEASURES)
+    return readings.select(*MESSAGE_KEY, *MEASURES, sent_label.alias("sent_label")).distinct()
 
 
 def backtest_conditions(messages: DataFrame, train_before: datetime) -> DataFrame:
-    """Learn from the complete readings before a time, and give later ones their ``sent_label`` and ``predicted_label``."""
-    identity = ["partition_id", "sequence_number"]
-    readings = (
-        parse_readings(messages, identity)
-        .selectExpr(*identity, *MEASURES, "reading_time", "nullif(lower(trim(conditions)), '') AS sent_label")
-        .distinct()
-    )
-    complete = materialize(readings, "labelled_readings").dropna(subset=MEASURES)
-    is_training = F.col("reading_time") < time_literal(train_before)
-    predicted = predict_labels(complete.where(is_training), complete.where(~is_training), "sent_label")
-    return predicted.select(*identity, "sent_label", "predicted_label")
+    """Learn from the complete readings before a time; give later ones their ``sent_label`` and ``predicted_label``."""
+    is_training = F.col("enqueued_time") < time_literal(train_before)
+    training, later = (_complete_readings(messages.where(part)) for part in (is_training, ~is_training))
+    return predict_labels(training, later, "sent_label").drop(*MEASURES)

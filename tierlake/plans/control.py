@@ -7,11 +7,15 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tierlake.functions.columns import is_true
 from tierlake.operators.loads import load_at
 from tierlake.plans.run_log import successes
+from tierlake.sources.small_lists import collect_bounded
+
+CONTROL_TABLE = "load_control"
 
 _LOADABLE = """is_enabled AND source_layer = 'OnPrem' AND merge_flag = 0
                AND source_table IS NOT NULL AND primary_key IS NOT NULL"""
@@ -35,7 +39,10 @@ class Selection:
             raise ValueError("name a topic or a control id")
 
     def narrow(self, control: DataFrame) -> DataFrame:
-        wanted = {
+        """The selected rows of the control table."""
+        if self.control_id is not None:
+            return control.where(F.col("control_id") == self.control_id)
+        filters = {
             "topic": self.topic,
             "target_workspace_name": self.workspace,
             "source_type": self.source_type,
@@ -43,20 +50,20 @@ class Selection:
             "source_schema": self.source_schemas,
             "source_table": self.source_tables,
         }
-        for name, values in (wanted if self.control_id is None else {"control_id": [self.control_id]}).items():
-            if values is not None:
-                control = control.where(F.col(name).isin([values] if isinstance(values, str) else list(values)))
+        for name, wanted in filters.items():
+            if wanted is not None:
+                control = control.where(F.col(name).isin([wanted] if isinstance(wanted, str) else list(wanted)))
         return control
 
 
-def _with_stored_name(control: DataFrame, name_sql: str) -> DataFrame:
+def _with_stored_name(control: DataFrame, name: Column) -> DataFrame:
     # Should several rows name one target, the first keeps the name and the others get their id added,
     # so that two sources are never mixed in one table.
-    first = f"min(control_id) OVER (PARTITION BY {name_sql})"
+    is_first = F.col("control_id") == F.min("control_id").over(Window.partitionBy(name))
     return control.withColumns(
         {
-            "primary_key": F.expr("replace(primary_key, ' ')"),
-            "stored_name": F.expr(f"if(control_id = {first}, {name_sql}, concat({name_sql}, '_', control_id))"),
+            "primary_key": F.replace("primary_key", F.lit(" ")),
+            "stored_name": F.when(is_first, name).otherwise(F.concat(name, F.lit("_"), "control_id")),
         }
     )
 
@@ -67,32 +74,45 @@ def table_loads(control: DataFrame, selection: Selection) -> DataFrame:
     ``is_incremental`` loads hold changes only. ``is_edw`` tables come from a warehouse and bring their
     own start and end dates. ``stored_name`` is the stem of the raw and the curated table's name.
     """
-    loadable = _with_stored_name(control.where(_LOADABLE), "concat(target_schema, '_', target_table)")
-    return selection.narrow(loadable).selectExpr(
-        "*",
-        "(contains(target_schema, 'edw') AND contains(lower(load_by_date_column_name), 'start_dt')) <=> true AS is_edw",
-        "trim(load_type) <=> 'Incremental' AS is_incremental",
-    )
+    loadable = _with_stored_name(control.where(_LOADABLE), F.concat("target_schema", F.lit("_"), "target_table"))
+    is_edw = F.col("target_schema").contains("edw") & F.lower("load_by_date_column_name").contains("start_dt")
+    is_incremental = F.trim("load_type") == "Incremental"
+    return selection.narrow(loadable).withColumns({"is_edw": is_true(is_edw), "is_incremental": is_true(is_incremental)})
 
 
-def pending_loads(control: DataFrame, selection: Selection, log: DataFrame, layer: str, run_time: datetime) -> DataFrame:
+def pending_loads(
+    control: DataFrame, selection: Selection, log: DataFrame, layer: str, run_time: datetime
+) -> DataFrame:
     """The selected loads whose target has not succeeded in this layer at this run time."""
-    done = load_at(successes(log, layer), run_time).selectExpr("schema_name AS target_schema", "table_name AS target_table")
-    return table_loads(control, selection).join(done.distinct(), ["target_schema", "target_table"], "left_anti")
+    target = ["target_schema", "target_table"]
+    done = load_at(successes(log, layer), run_time).select("schema_name", "table_name").distinct()
+    return table_loads(control, selection).join(done.toDF(*target), target, "left_anti")
 
 
 def in_run_order(loads: DataFrame) -> DataFrame:
     """Number the loads by workspace, schema and table. The list is hand-kept, so one task can order it."""
-    order = "target_workspace_name, target_schema, target_table, control_id"
-    return loads.selectExpr("*", f"row_number() OVER (ORDER BY {order}) AS run_order")
+    order = Window.orderBy("target_workspace_name", "target_schema", "target_table", "control_id")
+    return loads.withColumn("run_order", F.row_number().over(order))
 
 
 def semantic_merges(control: DataFrame, target_table: str | None = None) -> DataFrame:
     """The merges from curated into semantic tables: all of them, or those of one target."""
-    merges = _with_stored_name(control.where(_MERGEABLE), "target_table")
+    merges = _with_stored_name(control.where(_MERGEABLE), F.col("target_table"))
     return merges if target_table is None else merges.where(F.col("target_table") == target_table)
 
 
+def work_rows(work_list: DataFrame) -> list[Row]:
+    """A work list as rows, each of which stands for a Spark job."""
+    return collect_bounded(work_list.drop("field_mapping"), "control rows")
+
+
+def layer_table_name(row: Row, layer: str) -> str:
+    """The name of a control row's raw, curated or semantic table."""
+    if row.stored_name is None:
+        raise ValueError("the control row does not name its target")
+    return row.stored_name if layer == "semantic" else f"{row.stored_name}_{layer}"
+
+
 def promote(control: DataFrame, workspace: str, lakehouse: str) -> DataFrame:
     """The control table for another environment: every row points at that workspace and lakehouse."""
     return control.withColumns(
@@ -114,6 +134,6 @@ def add_from_template(control: DataFrame, new_tables: Sequence[NewTable]) -> Dat
         return control
     template = control.orderBy(F.desc("control_id")).limit(1)
     copies = template.select("*", F.posexplode(F.lit([list(table) for table in new_tables])).alias("_number", "_new"))
-    changes = {name: F.col("_new")[position] for position, name in enumerate(NewTable._fields)}
-    added = copies.withColumns({"control_id": F.expr("control_id + _number + 1"), **changes})
+    own_values = {name: F.col("_new")[position] for position, name in enumerate(NewTable._fields)}
+    added = copies.withColumns({"control_id": F.col("control_id") + F.col("_number") + 1, **own_values})
     return control.unionByName(added.drop("_number", "_new"))

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from tierlake.functions.names import all_present, quoted_all, resolve_keys
+from tierlake.functions.columns import all_present, resolve_keys
 from tierlake.operators.casting import cast_by_mapping
 from tierlake.operators.dedupe import greatest_per_key
-from tierlake.operators.loads import LOAD_TIME, load_at, load_times
+from tierlake.operators.loads import LOAD_TIME, load_at, load_times, loads_after
 from tierlake.operators.versions import (
     PERIOD_COLUMNS,
     START,
@@ -23,36 +23,32 @@ from tierlake.operators.versions import (
     with_source_period,
 )
 from tierlake.plans.calendar import translate_date_keys, with_calendar_keys
-from tierlake.plans.control import Selection, table_loads
-from tierlake.plans.loading import (
-    apply_in_order,
-    apply_unlogged,
-    create_or_widen,
-    has_load,
-    log_target,
-    past_counts,
-    repair_layout,
-    run_and_log,
-    write_changes,
-)
-from tierlake.plans.raw import layer_table_name
-from tierlake.plans.run_log import Counts, LogTarget, Outcome, RunLog, error_text, loaded_times
-from tierlake.sources.mapping import fields_by_file
-from tierlake.sources.table import Lakehouse, StoredTable, conform
-
-MAPPING_TABLE = "field_mapping"
+from tierlake.plans.control import Selection, layer_table_name, table_loads, work_rows
+from tierlake.plans.loading import create_or_widen, has_load, past_counts, repair_layout, write_changes
+from tierlake.plans.run_log import Counts, LogTarget, Outcome, RunLog, last_loaded
+from tierlake.plans.runs import apply_in_order, failure, log_or_raise, log_target, run_and_log
+from tierlake.sources.mapping import MAPPING_TABLE, Field, fields_by_file, store_mapping_once
+from tierlake.sources.table import Lakehouse, StoredTable
 
 _OWN_COLUMNS = (VERSION_SID, *PERIOD_COLUMNS)
 
 
+def _curated_name(name: str) -> str:
+    return f"source_{name}" if name.lower() in _OWN_COLUMNS else name
+
+
 @dataclass(frozen=True)
 class CuratedTable:
     """A versioned table and the way in which it takes loads.
 
-    A load that is not ``incremental`` is a full snapshot, and keys that it lacks expire. ``columns`` are
-    the business columns kept, by default all but the load time. ``source_period`` names the start and
-    end column of a source that dates its own versions. A source column that shares its name with one of
-    the table's own, such as ``is_current``, is kept with the prefix ``source_``.
+    Attributes:
+        keys: the business key. Rows with a null in it are set aside; of the others the greatest counts.
+        incremental: whether a load holds changes only. Otherwise it is a snapshot, and keys it lacks expire.
+        partition_by: if this is a part of the key, an incremental load rewrites only its own partitions.
+        columns: the business columns kept, by default all but the load time. One that is named like a
+            column of the table's own, such as ``is_current``, is kept with the prefix ``source_``.
+        condition: a SQL condition for the rows of a load that count.
+        source_period: the start and end column of a source that dates its own versions.
     """
 
     table: StoredTable
@@ -60,42 +56,45 @@ class CuratedTable:
     incremental: bool
     partition_by: Sequence[str] = ()
     columns: Sequence[str] | None = None
+    condition: str = "true"
     source_period: tuple[str, str] | None = None
 
-    def apply(self, load: DataFrame, load_time: datetime) -> Counts:
-        """Take one load, unless the table has it already.
+    def catch_up(self, raw: DataFrame, target: LogTarget, log: RunLog) -> None:
+        """Take and log each load that follows the last one logged as successful, oldest first."""
+        log_or_raise(self.apply_unlogged(raw, target, log.read()), log)
 
-        Rows with a null in the key are set aside, and of the others the greatest per key counts. If the
-        table is partitioned by a part of the key, an incremental load rewrites only its own partitions.
-        """
+    def apply_unlogged(self, raw: DataFrame, target: LogTarget, logged: DataFrame) -> list[Outcome]:
+        """Like ``catch_up``, but the outcomes are returned for the caller to log."""
+        self._fit(raw)
+        pending = load_times(loads_after(raw, last_loaded(logged, target)))
+        return apply_in_order(pending, lambda load_time: self.apply(load_at(raw, load_time), load_time), target)
+
+    def apply(self, load: DataFrame, load_time: datetime) -> Counts:
+        """Take one load, unless the table has it already."""
         if has_load(self.table, load_time):
             return past_counts(self.table, load_time)
-        renames = {name: f"source_{name}" for name in load.columns if name.lower() in _OWN_COLUMNS}
-        keys = [renames.get(name, name) for name in self.keys]
-        keyed = load.drop(LOAD_TIME).withColumnsRenamed(renames).where(all_present(keys))
-        business = self._fit(keyed.selectExpr(*quoted_all(self.columns)).schema if self.columns else keyed.schema)
-        touched = self.table.partitions_matching(keyed, keys if self.incremental else [])
+        self._fit(load)
+        rows = load.where(self.condition).where(all_present(self.keys)).toDF(*map(_curated_name, load.columns))
+        keys = [_curated_name(key) for key in self.keys]
+        touched = self.table.partitions_matching(rows, keys) if self.incremental else self.table.partitions
 
-        merge, period = next_versions, []
+        merge, not_from_source = next_versions, _OWN_COLUMNS
         if self.source_period:
-            keyed, keys = with_source_period(keyed, *self.source_period), [*keys, START]
-            merge, period = next_source_dated_versions, [self.table.schema[name] for name in PERIOD_COLUMNS]
-        wanted = StructType([*business, *period])
-        unwanted = [name for name in keyed.columns if name.lower() not in map(str.lower, wanted.names)]
-        incoming = conform(greatest_per_key(keyed, keys).drop(*unwanted), wanted)
-        merged = merge(self.table.read(touched), incoming, keys, load_time, not self.incremental)
+            rows, keys = with_source_period(rows, *map(_curated_name, self.source_period)), [*keys, START]
+            merge, not_from_source = next_source_dated_versions, (VERSION_SID,)
+        from_source = StructType([column for column in self.table.schema if column.name not in not_from_source])
+        incoming = greatest_per_key(rows, keys).to(from_source)
+        merged = merge(self.table.read(touched), incoming, keys, load_time, expire_absent=not self.incremental)
         return write_changes(self.table, touched, merged, load_time)
 
-    def catch_up(self, raw: DataFrame, target: LogTarget, log: RunLog, times: Iterable[datetime] | None = None) -> None:
-        """Take and log each load that is not logged as successful, oldest first. ``times`` default to all of ``raw``."""
-        times = load_times(raw) if times is None else times
-        apply_unlogged(times, lambda load_time: self.apply(load_at(raw, load_time), load_time), target, log)
-
-    def _fit(self, loaded: StructType) -> list[StructField]:
-        """Give the table the load's new columns and its wanted layout, and return its business columns."""
-        create_or_widen(self.table, versioned_schema(loaded), self.partition_by)
+    def _fit(self, raw: DataFrame) -> None:
+        """Create the table, or give it the source's new columns and its wanted layout."""
+        kept = self.columns or [name for name in raw.columns if name != LOAD_TIME or name in self.keys]
+        business = StructType()
+        for name in kept:
+            business.add(_curated_name(name), raw.schema[name].dataType)
+        create_or_widen(self.table, versioned_schema(business), self.partition_by)
         repair_layout(self.table, self.partition_by)
-        return [column for column in self.table.schema if column.name not in _OWN_COLUMNS]
 
 
 @dataclass(frozen=True)
@@ -120,16 +119,22 @@ def source_period_of(start_column: str, columns: Sequence[str]) -> tuple[str, st
     return start, end
 
 
+def mapped_file_name(row: Row) -> str:
+    """The name under which the field mapping lists a control row's fields."""
+    return f"{row.target_schema}_{row.target_table}"
+
+
 @dataclass(frozen=True)
 class CuratedLayer:
     """The run that turns the raw tables of a control table into curated ones.
 
-    ``rules`` are looked up by source table. ``read_raw`` gives a control row's raw table, by default from
-    the lakehouse. Without ``honour_source_dates``, warehouse tables are versioned by load time like any other.
+    Attributes:
+        rules: the transformation and layout of the source tables that have one, by name.
+        read_raw: gives a control row's raw table, by default the one that the raw run landed.
+        honour_source_dates: whether warehouse tables keep their own periods, or are versioned by load time.
     """
 
     lake: Lakehouse
-    log: RunLog
     source_name: str
     rules: Mapping[str, TableRule]
     read_raw: Callable[[Row], DataFrame] | None = None
@@ -144,37 +149,35 @@ class CuratedLayer:
         fields for it. A table that fails stops no other, and ``RunFailed`` is raised at the end. A failure
         that precedes any load is logged at ``run_time``.
         """
-        mapping = self.lake.table(MAPPING_TABLE)
-        if not mapping.exists:
-            mapping.replace(first_mapping)
-        work = table_loads(control, selection).drop("field_mapping").collect()
-        fields = fields_by_file(mapping.read(), {f"{row.target_schema}_{row.target_table}" for row in work})
-        logged = self.log.read()
+        log, mapping = RunLog(self.lake), self.lake.table(MAPPING_TABLE)
+        store_mapping_once(mapping, first_mapping)
+        work, logged = work_rows(table_loads(control, selection)), log.read()
+        fields = fields_by_file(mapping.read(), set(map(mapped_file_name, work)))
 
         def load_row(row: Row) -> list[Outcome]:
             target = log_target(row, "curated", self.source_name)
             try:
-                raw = cast_by_mapping(self._raw(row), fields.get(f"{row.target_schema}_{row.target_table}", []))
-                rows, curated = self._prepare(row, raw)
-                pending = set(load_times(rows)) - loaded_times(logged, target)
+                rows = self._transformed(row, fields.get(mapped_file_name(row), []))
+                return self._curated_table(row, rows.columns).apply_unlogged(rows, target, logged)
             except Exception as error:
-                return [Outcome(target, run_time, error=error_text(error))]
-            return apply_in_order(pending, lambda load_time: curated.apply(load_at(rows, load_time), load_time), target)
+                return [failure(target, run_time, error)]
+
+        return run_and_log(work, load_row, log)
 
-        return run_and_log(work, load_row, self.log)
+    def _rule(self, row: Row) -> TableRule:
+        return self.rules.get(row.source_table, TableRule())
 
-    def _raw(self, row: Row) -> DataFrame:
-        return self.read_raw(row) if self.read_raw else self.lake.table(layer_table_name(row, "raw")).read()
+    def _transformed(self, row: Row, fields: Sequence[Field]) -> DataFrame:
+        raw = self.read_raw(row) if self.read_raw else self.lake.table(layer_table_name(row, "raw")).read()
+        typed, transform = cast_by_mapping(raw, fields), self._rule(row).transform
+        return transform(typed) if transform else typed
 
-    def _prepare(self, row: Row, raw: DataFrame) -> tuple[DataFrame, CuratedTable]:
-        table = self.lake.table(layer_table_name(row, "curated"))
-        rule = self.rules.get(row.source_table, TableRule())
-        rows = rule.transform(raw) if rule.transform else raw
+    def _curated_table(self, row: Row, columns: Sequence[str]) -> CuratedTable:
         dated = row.is_edw and self.honour_source_dates
-        return rows, CuratedTable(
-            table,
-            resolve_keys(row.primary_key, rows.columns),
+        return CuratedTable(
+            self.lake.table(layer_table_name(row, "curated")),
+            resolve_keys(row.primary_key, columns),
             row.is_incremental,
-            rule.partition_by,
-            source_period=source_period_of(row.load_by_date_column_name, rows.columns) if dated else None,
+            self._rule(row).partition_by,
+            source_period=source_period_of(row.load_by_date_column_name, columns) if dated else None,
         )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.functions.times import epoch_micros, floor_time
@@ -17,18 +17,18 @@ from tierlake.streaming.readings import MEASURE_COLUMNS, parse_readings
 
 def partition_offsets(messages: DataFrame) -> DataFrame:
     """Per topic partition: its first and end offset, redelivered and missing messages, and the reader's worst lag."""
-    return (
-        messages.groupBy("sequence_number", "partition_id", "topic")
-        .agg(F.expr("count(*) AS deliveries"), F.max(epoch_micros("fetched_time") - epoch_micros("enqueued_time")).alias("lag"))
-        .groupBy("topic", "partition_id")
-        .agg(
-            F.expr("min(sequence_number) AS first_offset"),
-            F.expr("max(sequence_number) + 1 AS end_offset"),
-            F.expr("count(*) AS messages"),
-            F.expr("sum(deliveries) - count(*) AS redelivered"),
-            F.expr("max(sequence_number) + 1 - min(sequence_number) - count(*) AS missing"),
-            F.expr("max(lag) AS max_lag_us"),
-        )
+    lag = epoch_micros("fetched_time") - epoch_micros("enqueued_time")
+    records = messages.groupBy("sequence_number", "partition_id", "topic").agg(
+        F.count("*").alias("deliveries"), F.max(lag).alias("lag")
+    )
+    first, end, distinct = F.min("sequence_number"), F.max("sequence_number") + 1, F.count("*")
+    return records.groupBy("topic", "partition_id").agg(
+        first.alias("first_offset"),
+        end.alias("end_offset"),
+        distinct.alias("messages"),
+        (F.sum("deliveries") - distinct).alias("redelivered"),
+        (end - first - distinct).alias("missing"),
+        F.max("lag").alias("max_lag_us"),
     )
 
 
@@ -37,19 +37,23 @@ def lateness(messages: DataFrame, delays_in_minutes: Sequence[int]) -> DataFrame
 
     A message is measured against its front: the newest event time among all messages fetched before it.
     """
+
+    def figures(delay: int) -> Column:
+        watermark = F.col("front") - timedelta(minutes=delay)
+        return F.struct(
+            F.lit(delay).alias("delay_minutes"),
+            F.count("*").alias("messages"),
+            F.count_if(F.col("enqueued_time") < watermark).alias("late_messages"),
+            F.count_if(F.col("window_end") <= watermark).alias("lost_messages"),
+        )
+
     times = messages.select("partition_id", "enqueued_time", "fetched_time")
-    fronted = greatest_before(times, "fetched_time", "enqueued_time", "front")
-    per_delay = [
-        f"""struct({delay} AS delay_minutes, count(*) AS messages,
-                   count_if(enqueued_time < front - INTERVAL {delay} MINUTES) AS late_messages,
-                   count_if(window_end <= front - INTERVAL {delay} MINUTES) AS lost_messages)"""
-        for delay in map(int, delays_in_minutes)
-    ]
     return (
-        fronted.withColumn("window_end", floor_time("enqueued_time", WINDOW) + F.lit(WINDOW))
+        greatest_before(times, "fetched_time", "enqueued_time", "front")
+        .withColumn("window_end", floor_time("enqueued_time", WINDOW) + WINDOW)
         .groupBy("partition_id")
-        .agg(F.expr(f"array({', '.join(per_delay)}) AS per_delay"))
-        .selectExpr("partition_id", "inline(per_delay)")
+        .agg(F.array(*map(figures, delays_in_minutes)).alias("per_delay"))
+        .select("partition_id", F.inline("per_delay"))
     )
 
 

@@ -6,58 +6,59 @@ from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.functions.columns import or_zero
 from tierlake.operators.joins import lookup_join
 from tierlake.plans.purchasing import deliveries
 from tierlake.session import materialize
 
 # The demand model corrects the mean of the past weeks by how far these figures lie from that mean.
-_DEMAND_FEATURES = ("_median", "_last_week", "_last_four", "_last_eight")
+DEMAND_FEATURES = ("median", "last_week", "last_four", "last_eight")
 _RIDGE = 1.0
 
 MAX_LEAD_DAYS = 365
 
 
-def _with_demand_features(rows: DataFrame, weeks: Sequence[str]) -> DataFrame:
-    def mean(values: str) -> str:
-        return f"coalesce(try_divide(aggregate({values}, 0D, (total, x) -> total + x), size({values})), 0D)"
+def _mean(values: Column) -> Column:
+    return or_zero(F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.size(values)))
+
 
-    middle = "(get(_sorted, int((size(_sorted) - 1) div 2)) + double(get(_sorted, int(size(_sorted) div 2)))) / 2"
+def _with_demand_features(rows: DataFrame, weeks: Sequence[str]) -> DataFrame:
+    """Add ``_known``, the weeks that are not null, their ``_mean`` and the ``_features``."""
+    known, ranked, mean = F.col("_known"), F.col("_ranked"), F.col("_mean")
+    middle = [F.get(ranked, ((F.size(ranked) - back) / 2).cast("int")) for back in (0, 1)]
+    levels = [or_zero((middle[0] + middle[1]) / 2), *[_mean(F.slice(known, 1, length)) for length in (1, 4, 8)]]
+    features = [(level - mean).alias(name) for name, level in zip(DEMAND_FEATURES, levels, strict=True)]
     return (
-        rows.selectExpr("*", f"array_compact(array({', '.join(weeks)})) AS _weeks")
-        .selectExpr("*", "sort_array(_weeks) AS _sorted", f"{mean('_weeks')} AS _mean")
-        .selectExpr(
-            "*",
-            f"coalesce({middle}, 0D) - _mean AS _median",
-            "coalesce(get(_weeks, 0), 0D) - _mean AS _last_week",
-            f"{mean('slice(_weeks, 1, 4)')} - _mean AS _last_four",
-            f"{mean('slice(_weeks, 1, 8)')} - _mean AS _last_eight",
-        )
+        rows.withColumn("_known", F.array_compact(F.array(*weeks).cast("array<double>")))
+        .withColumns({"_ranked": F.sort_array(known), "_mean": _mean(known)})
+        .withColumn("_features", F.struct(*features))
     )
 
 
 def fit_demand(rows: DataFrame, weeks: Sequence[str]) -> dict[str, float]:
-    """One set of weights for all items, learnt by predicting the first of ``weeks`` from the older ones.
+    """One weight per feature for all items, learnt by predicting the first of ``weeks`` from the older ones.
 
     This is ridge regression on errors relative to each item's level, so that fast sellers do not decide
     alone. A single pass sums the normal equations; only those few numbers leave the cluster.
     """
-    examples = _with_demand_features(rows.dropna(subset=[weeks[0]]), weeks[1:]).where("size(_weeks) > 0")
-    weight, error = "1 / pow(1 + abs(_mean), 2)", f"({weeks[0]} - _mean)"
-    sums = examples.selectExpr(
-        *[f"coalesce(sum({weight} * {a} * {b}), 0D)" for a in _DEMAND_FEATURES for b in (*_DEMAND_FEATURES, error)]
-    )
-    equations = np.array(sums.first()).reshape(len(_DEMAND_FEATURES), -1)
-    weights = np.linalg.solve(equations[:, :-1] + _RIDGE * np.eye(len(_DEMAND_FEATURES)), equations[:, -1])
-    return dict(zip(_DEMAND_FEATURES, weights.tolist(), strict=True))
+    examples = _with_demand_features(rows.dropna(subset=weeks[0]).dropna("all", subset=weeks[1:]), weeks[1:])
+    level = 1 + F.abs("_mean")
+    features = [F.col(f"_features.{name}") / level for name in DEMAND_FEATURES]
+    error = (F.col(weeks[0]) - F.col("_mean")) / level
+    sums = examples.agg(*[or_zero(F.sum(left * right)) for left in features for right in (*features, error)]).first()
+    equations = np.array(sums).reshape(len(features), -1)
+    weights = np.linalg.solve(equations[:, :-1] + _RIDGE * np.eye(len(features)), equations[:, -1])
+    return dict(zip(DEMAND_FEATURES, weights.tolist(), strict=True))
 
 
 def forecast_demand(rows: DataFrame, weeks: Sequence[str]) -> DataFrame:
     """Add ``forecast``: the movement of the week after ``weeks``, which name columns from newest to oldest."""
-    corrections = " + ".join(f"{weight!r}D * {feature}" for feature, weight in fit_demand(rows, weeks).items())
-    return _with_demand_features(rows, weeks).selectExpr(*rows.columns, f"greatest(_mean + {corrections}, 0D) AS forecast")
+    corrections = [weight * F.col(f"_features.{name}") for name, weight in fit_demand(rows, weeks).items()]
+    forecast = F.greatest(sum(corrections, F.col("_mean")), F.lit(0.0))
+    return _with_demand_features(rows, weeks).select(*rows.columns, forecast.alias("forecast"))
 
 
 def predict_lead_days(training: DataFrame, orders: DataFrame) -> DataFrame:
@@ -67,23 +68,24 @@ def predict_lead_days(training: DataFrame, orders: DataFrame) -> DataFrame:
     Medians minimise the absolute error and shrug off freak deliveries. An unseen vendor gets its
     ``promised_days`` plus the usual slip, and failing that the overall median.
     """
-    usual, slip = training.selectExpr("coalesce(median(lead_days), 0D)", "coalesce(median(lead_days - promised_days), 0D)").first()
-    vendors = training.groupBy("vndr_sid").agg(F.expr("median(lead_days) AS _vendor_days"))
+    lead, promised = F.col("lead_days"), F.col("promised_days")
+    usual_days, usual_slip = training.agg(or_zero(F.median(lead)), or_zero(F.median(lead - promised))).first()
+    vendors = training.groupBy("vndr_sid").agg(F.median(lead).alias("_vendor_days"))
     divisions = (
         lookup_join(training, vendors, ["vndr_sid"], "inner")
         .groupBy("div_sid")
-        .agg(F.expr("median(lead_days - _vendor_days) AS _division_days"))
+        .agg(F.median(lead - F.col("_vendor_days")).alias("_division_days"))
     )
-    promised = f"if(promised_days BETWEEN 0 AND {MAX_LEAD_DAYS}, promised_days + {slip!r}D, NULL)"
-    days = f"coalesce(_vendor_days, {promised}, {usual!r}D) + coalesce(_division_days, 0D)"
+    as_promised = F.when(promised.between(0, MAX_LEAD_DAYS), promised + usual_slip)
+    days = F.coalesce("_vendor_days", as_promised, F.lit(usual_days)) + or_zero("_division_days")
     known = lookup_join(lookup_join(orders, vendors, ["vndr_sid"]), divisions, ["div_sid"])
-    return known.selectExpr(*orders.columns, f"greatest({days}, 0D) AS predicted_days")
+    return known.select(*orders.columns, F.greatest(days, F.lit(0.0)).alias("predicted_days"))
 
 
 def backtest_lead_days(po_lines: DataFrame, po_headers: DataFrame, train_before: date) -> DataFrame:
-    """Learn from the received lines ordered before a day; give the later ones ``actual_days`` and ``predicted_days``."""
+    """Learn from the received lines ordered before a day; give later ones ``actual_days`` and ``predicted_days``."""
     identity = ["po_nbr", "po_line_nbr", "div_sid", "vndr_sid"]
-    usable = deliveries(po_lines, po_headers, identity).where(f"lead_days BETWEEN 0 AND {MAX_LEAD_DAYS}")
+    usable = deliveries(po_lines, po_headers, identity).where(F.col("lead_days").between(0, MAX_LEAD_DAYS))
     examples, is_training = materialize(usable, "deliveries"), F.col("ordered_on") < train_before
     predicted = predict_lead_days(examples.where(is_training), examples.where(~is_training))
-    return predicted.selectExpr(*identity, "lead_days AS actual_days", "predicted_days")
+    return predicted.select(*identity, F.col("lead_days").alias("actual_days"), "predicted_days")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.functions.columns import computed_once
 from tierlake.functions.dates import date_key_text, in_calendar, ordinal_date, ordinal_number
-from tierlake.functions.mainframe import Picture, packed_hex
+from tierlake.functions.mainframe import Picture, packed_number
 from tierlake.operators.casting import cast_by_mapping
 from tierlake.operators.dedupe import greatest_per_key
 from tierlake.operators.joins import lookup_join
@@ -17,7 +18,7 @@ from tierlake.sources.schemas import HISTORY_FIELD_TYPES, HISTORY_KEY
 
 HISTORY_FIELDS = fields_of_types(HISTORY_FIELD_TYPES)
 HISTORY_MEASURES = [name for name in HISTORY_FIELD_TYPES if name not in (*HISTORY_KEY, "history_cost_comp3")]
-UNIT_COST_PICTURE = "PIC S9(7)V99 COMP-3"
+UNIT_COST_PICTURE = Picture.of("PIC S9(7)V99 COMP-3")
 
 _DATE = "history_date_yyddd"
 _ITEM = ["history_item_number", "history_div"]
@@ -29,13 +30,13 @@ def typed_history(history: DataFrame) -> DataFrame:
 
 
 def with_unit_cost(history: DataFrame) -> DataFrame:
-    """Add ``unit_cost``, the amount in the packed cost field."""
-    return history.withColumn("unit_cost", packed_hex("history_cost_comp3", Picture.of(UNIT_COST_PICTURE)))
+    """Add ``unit_cost``, the amount in the packed cost field, which comes as padded hexadecimal text."""
+    return history.withColumn("unit_cost", packed_number(F.trim("history_cost_comp3"), UNIT_COST_PICTURE))
 
 
 def _with_calendar_date_text(history: DataFrame) -> DataFrame:
-    dated = history.withColumn("_ordinal", ordinal_number(_DATE)).withColumn("_day", ordinal_date("_ordinal"))
-    return dated.drop(_DATE).withColumn(_DATE, date_key_text("_day")).drop("_ordinal", "_day")
+    dated = history.withColumn("_ordinal", computed_once(ordinal_number(_DATE))).drop(_DATE)
+    return dated.withColumn(_DATE, date_key_text(ordinal_date("_ordinal"))).drop("_ordinal")
 
 
 def weekly_fact(history: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def weekly_fact(history: DataFrame) -> DataFrame:
 
 
 def _current_divisions(codes: DataFrame) -> DataFrame:
-    return codes.where("is_current AND cls_typ = 'DIV'").selectExpr("cls_id AS history_div", "div_part").distinct()
+    return codes.where("is_current AND cls_typ = 'DIV'").select(F.col("cls_id").alias("history_div"), "div_part")
 
 
 def item_keys(codes: DataFrame, items: DataFrame) -> DataFrame:
@@ -55,42 +56,51 @@ def item_keys(codes: DataFrame, items: DataFrame) -> DataFrame:
     per_division = (
         items.where("is_current")
         .groupBy("item_num", "div_part")
-        .agg(F.expr("min(item_sid) AS least_sid"), F.expr("max(item_sid) AS greatest_sid"))
+        .agg(F.min("item_sid").alias("least_sid"), F.max("item_sid").alias("greatest_sid"))
     )
+    greatest = F.max("greatest_sid")
     return (
-        lookup_join(per_division, _current_divisions(codes), ["div_part"], "inner")
+        lookup_join(per_division, _current_divisions(codes).distinct(), ["div_part"], "inner")
         .groupBy(F.col("item_num").alias("history_item_number"), "history_div")
-        .agg(F.expr("max(greatest_sid) AS item_sid"), F.expr("min(least_sid) < max(greatest_sid) AS is_ambiguous"))
+        .agg(greatest.alias("item_sid"), (F.min("least_sid") < greatest).alias("is_ambiguous"))
     )
 
 
 def look_up_items(history: DataFrame, codes: DataFrame, items: DataFrame) -> DataFrame:
     """Each raw record's ``item_sid`` and a ``lookup_status`` that says why it has none, or several."""
-    known_divisions = _current_divisions(codes).selectExpr("history_div", "true AS has_division").distinct()
+    divisions = _current_divisions(codes).select("history_div", F.lit(True).alias("has_division")).distinct()
     records = typed_history(history.select("record_sid", LOAD_TIME, *_ITEM))
-    matched = lookup_join(lookup_join(records, known_divisions, ["history_div"]), item_keys(codes, items), _ITEM)
-    status = """CASE WHEN has_division IS NULL THEN 'no_division'
-                     WHEN history_item_number IS NULL THEN 'bad_number'
-                     WHEN item_sid IS NULL THEN 'no_item'
-                     WHEN is_ambiguous THEN 'ambiguous' ELSE 'found' END"""
-    return matched.selectExpr("record_sid", LOAD_TIME, "item_sid", f"{status} AS lookup_status")
+    matched = lookup_join(lookup_join(records, divisions, ["history_div"]), item_keys(codes, items), _ITEM)
+    status = (
+        F.when(F.isnull("has_division"), "no_division")
+        .when(F.isnull("history_item_number"), "bad_number")
+        .when(F.isnull("item_sid"), "no_item")
+        .when(F.col("is_ambiguous"), "ambiguous")
+        .otherwise("found")
+    )
+    return matched.select("record_sid", LOAD_TIME, "item_sid", status.alias("lookup_status"))
+
 
+def keyed_history(history: DataFrame, keys: DataFrame) -> DataFrame:
+    """Raw history typed, dated and given its ``history_item_sid`` from ``item_keys``.
 
-def stage_history(history: DataFrame, keys: DataFrame) -> DataFrame:
-    """Raw history typed, dated and given its ``history_item_sid`` from ``item_keys``; the rest is set aside."""
+    Records without an item key, a record type or a real date are set aside.
+    """
     fields = [field for field in HISTORY_FIELDS if field.name != _DATE]
     typed = cast_by_mapping(_with_calendar_date_text(history), fields).dropna(subset=["history_record_type", _DATE])
-    return lookup_join(typed, keys.selectExpr(*_ITEM, "item_sid AS history_item_sid"), _ITEM, "inner")
+    return lookup_join(typed, keys.select(*_ITEM, F.col("item_sid").alias("history_item_sid")), _ITEM, "inner")
 
 
 def smoothed_demand(history: DataFrame, weight: float = 0.25) -> DataFrame:
     """Each item's weekly ``movement`` as last restated, with its exponentially ``smoothed`` level and ``forecast``."""
-    needed = ["record_sid", LOAD_TIME, *HISTORY_KEY, "history_movement_qty"]
     weeks = (
-        typed_history(history.selectExpr(*needed))
-        .withColumn("week_end", ordinal_date(_DATE))
+        typed_history(history.select("record_sid", LOAD_TIME, *HISTORY_KEY, "history_movement_qty"))
         .where("history_record_type = 'W' AND history_div IS NOT NULL AND history_item_number IS NOT NULL")
-        .selectExpr(*_ITEM, "week_end", LOAD_TIME, "record_sid", "history_movement_qty AS movement")
+        .withColumn("_ordinal", computed_once(_DATE))
+        .withColumn("week_end", ordinal_date("_ordinal"))
+        .where(in_calendar("week_end"))
+        .select(*_ITEM, "week_end", LOAD_TIME, "record_sid", F.col("history_movement_qty").alias("movement"))
     )
-    restated = greatest_per_key(weeks.where(in_calendar("week_end")), [*_ITEM, "week_end"])
-    return exponential_smoothing(restated.where("movement IS NOT NULL"), _ITEM, "week_end", "movement", weight)
+    restated = greatest_per_key(weeks, [*_ITEM, "week_end"], [LOAD_TIME, "record_sid"]).dropna(subset="movement")
+    smoothed = exponential_smoothing(restated, _ITEM, "week_end", "movement", weight)
+    return smoothed.select("history_div", "history_item_number", "week_end", "movement", "smoothed", "forecast")

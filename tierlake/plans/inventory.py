@@ -1,55 +1,51 @@
-"""Stock: snapshots of the item master, weeks of cover, and the links between items."""
+"""Stock: snapshots of the item master, its weekly figures and weeks of cover."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.functions.dates import UNKNOWN_DATE_KEY
-from tierlake.functions.names import all_present
+from tierlake.functions.columns import all_present, mean_of, or_zero
+from tierlake.functions.dates import UNKNOWN_DATE_KEY, date_key
+from tierlake.functions.times import time_literal
 from tierlake.operators.as_of import as_of_join
 from tierlake.operators.dedupe import greatest_per_key
-from tierlake.operators.graph import connected_components, follow_links
-from tierlake.operators.joins import lookup_join
-from tierlake.operators.versions import END, PERIOD_COLUMNS, START, daily_snapshots
+from tierlake.operators.versions import END, PERIOD_COLUMNS, START, changed_by_load, daily_snapshots
 from tierlake.plans.purchasing import outstanding_fact
-from tierlake.session import materialize
-from tierlake.sources.schemas import STOCK_KEY, WEEKLY_MEASURES, WEEKS_KEPT
+from tierlake.sources.schemas import STOCK_KEY, WEEKLY_MEASURES, weekly_columns
 from tierlake.sources.table import StoredTable
 
 # Versions that start on or after this day are placeholders and belong to no load.
-PLACEHOLDER_START = "2400-01-01"
+PLACEHOLDER_START = datetime(2400, 1, 1)
 
 ALLOCATION_COLUMNS = ["distr_qty_type_1", "distr_qty_amount_1", "distr_qty_type_2", "distr_qty_amount_2"]
-DAILY_STOCK_COLUMNS = ["master_sid", "vendor_nbr", "total_boh", "total_due_in_cases", "avg_wkly_mvmnt", "temp_out_of_stock_fl"]
-LINK_COLUMNS = ["repl_itm", "itemnofull", "itemnounit"]
+DAILY_STOCK_COLUMNS = ["vendor_nbr", "total_boh", "total_due_in_cases", "avg_wkly_mvmnt", "temp_out_of_stock_fl"]
 
 
 def stock_snapshot(master: DataFrame, allocations: DataFrame) -> DataFrame:
     """Every version of the item master, the current ones beside each current allocation of their item.
 
-    Versions that are not current have no allocation. They are most of a long history and bypass the join.
+    Versions that are not current, or lack a key, have no allocation. They are most of a long history and
+    bypass the join.
     """
-    set_aside = allocations.where("is_current").selectExpr("div_id", "item_number AS record_key", *ALLOCATION_COLUMNS)
-    current = master.where("is_current").join(set_aside, STOCK_KEY, "left")
-    snapshot = current.unionByName(master.where("NOT is_current <=> true"), allowMissingColumns=True)
-    stock_columns = [name for name in master.columns if name not in ("master_sid", *PERIOD_COLUMNS)]
-    return snapshot.selectExpr(*stock_columns, *ALLOCATION_COLUMNS)
+    set_aside = allocations.where("is_current").withColumnRenamed("item_number", "record_key")
+    can_match = all_present([*STOCK_KEY, "is_current"]) & F.col("is_current")
+    matched = master.where(can_match).join(set_aside.select(*STOCK_KEY, *ALLOCATION_COLUMNS), STOCK_KEY, "left")
+    return master.where(~can_match).unionByName(matched, allowMissingColumns=True).drop("master_sid", *PERIOD_COLUMNS)
 
 
 def hourly_stock_snapshot(master: DataFrame, allocations: DataFrame) -> DataFrame:
     """The ``stock_snapshot`` of the versions that the newest load opened or closed, with its time as ``load_ts``."""
-    newest = master.where(f"{START} < TIMESTAMP_NTZ '{PLACEHOLDER_START}'").select(F.max(START)).scalar()
-    changed = master.where((F.col(START) == newest) | (F.col(END) == newest))
-    return stock_snapshot(changed, allocations).withColumn("load_ts", newest)
+    newest = master.where(F.col(START) < time_literal(PLACEHOLDER_START)).select(F.max(START)).scalar()
+    return stock_snapshot(changed_by_load(master, newest), allocations).withColumn("load_ts", newest)
 
 
 def backfill_daily_stock(snapshots: StoredTable, master: DataFrame, first_day: date, last_day: date) -> None:
     """Store each item's stock as it stood at midnight of each day, replacing these days and no others."""
-    versions = master.selectExpr("div_id", "record_key", *DAILY_STOCK_COLUMNS, START, END)
+    versions = master.select("div_id", "record_key", "master_sid", *DAILY_STOCK_COLUMNS, START, END)
     rows = daily_snapshots(versions, STOCK_KEY, "master_sid", first_day, last_day)
     days = {((first_day + timedelta(offset)).isoformat(),) for offset in range((last_day - first_day).days + 1)}
     snapshots.create_if_absent(rows.schema, ["snapshot_date"]).rewrite(days, rows)
@@ -57,111 +53,58 @@ def backfill_daily_stock(snapshots: StoredTable, master: DataFrame, first_day: d
 
 def stock_when_recorded(po_lines: DataFrame, master: DataFrame) -> DataFrame:
     """Each version of a purchase order line with the stock that its item had when the version began."""
-    lines = po_lines.selectExpr("po_line_sid", "div_id", "item_number AS record_key", f"{START} AS as_of").distinct()
-    found = as_of_join(lines, master, STOCK_KEY, "as_of", "master_sid", ["total_boh", "avg_wkly_mvmnt"])
+    lines = po_lines.select(
+        "po_line_sid", "div_id", F.col("item_number").alias("record_key"), F.col(START).alias("as_of")
+    )
+    found = as_of_join(lines.distinct(), master, STOCK_KEY, "as_of", "master_sid", ["total_boh", "avg_wkly_mvmnt"])
     return found.withColumnRenamed("record_key", "item_number")
 
 
 def weeks_long(master: DataFrame, average_over: int = 4) -> DataFrame:
-    """One row per current version and week, with the mean movement of that week and the ones before it."""
-    series = [
-        f"array({', '.join(f'week_{measure}_{week}' for week in range(1, WEEKS_KEPT + 1))}) AS all_{measure}"
-        for measure in WEEKLY_MEASURES
-    ]
-    recent = [f"get(all_movement, weeks_ago + {step - 1})" for step in range(average_over)]
-    total = " + ".join(f"coalesce({week}, 0L)" for week in recent)
-    known = " + ".join(f"int({week} IS NOT NULL)" for week in recent)
+    """One row per current version and week, with the mean movement of that week and the ones before it.
+
+    All weeks of a version lie in one row, so the moving average needs no window and no shuffle.
+    """
+    identity, position = ["master_sid", "div_id", "record_key"], F.col("_position")
+    series = [F.array(*weekly_columns(measure)).alias(measure) for measure in WEEKLY_MEASURES]
+    recent_movement = [F.get("movement", position + step) for step in range(average_over)]
     return (
         master.where("is_current")
-        .selectExpr("master_sid", "div_id", "record_key", *series)
-        .selectExpr("*", f"explode(sequence(1, {WEEKS_KEPT})) AS weeks_ago")
-        .selectExpr(
-            "master_sid",
-            "div_id",
-            "record_key",
-            "weeks_ago",
-            *[f"all_{measure}[weeks_ago - 1] AS {measure}" for measure in WEEKLY_MEASURES],
-            f"try_divide({total}, {known}) AS movement_avg{average_over}",
+        .select(*identity, *series)
+        .withColumn("_position", F.explode(F.sequence(F.lit(0), F.size("movement") - 1)))
+        .select(
+            *identity,
+            (position + 1).alias("weeks_ago"),
+            *[F.get(measure, position).alias(measure) for measure in WEEKLY_MEASURES],
+            mean_of(recent_movement).alias(f"movement_avg{average_over}"),
         )
     )
 
 
 def current_items(master: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per division and item: its current version, or of several the one with the greatest ``master_sid``."""
-    versions = master.where("is_current").where(all_present(STOCK_KEY))
-    return greatest_per_key(versions.selectExpr("div_id", "record_key", "master_sid", *columns), STOCK_KEY).drop("master_sid")
+    versions = master.where(F.col("is_current") & all_present(STOCK_KEY))
+    return versions.groupBy("div_id", "record_key").agg(*[F.max_by(name, "master_sid").alias(name) for name in columns])
 
 
 def weeks_of_cover(master: DataFrame, po_lines: DataFrame, po_headers: DataFrame, today: date) -> DataFrame:
     """Per item, the cases on order and overdue, and how many weeks stock and orders together will last."""
     needed = ["div_id", "item_number", "total_cases_prchsd", "total_cases_rcvd", "delivery_due_yyddd"]
-    open_cases = "greatest(coalesce(total_cases_prchsd, 0L) - coalesce(total_cases_rcvd, 0L), 0L)"
-    is_overdue = f"delivery_due_yyddd < {today:%Y%m%d} AND delivery_due_yyddd != {UNKNOWN_DATE_KEY}"
+    open_cases = F.greatest(or_zero("total_cases_prchsd").cast("bigint") - or_zero("total_cases_rcvd"), F.lit(0))
+    due, demand = F.col("delivery_due_yyddd"), F.col("avg_wkly_mvmnt").cast("double")
+    is_overdue = (due < date_key(F.lit(today))) & (due != UNKNOWN_DATE_KEY)
     on_order = (
         outstanding_fact(po_lines, po_headers, needed)
-        .groupBy(F.col("item_number").alias("record_key"), "div_id")
+        .groupBy("div_id", F.col("item_number").alias("record_key"))
         .agg(
-            F.expr("count(*) AS open_lines"),
-            F.expr(f"sum({open_cases}) AS open_cases"),
-            F.expr(f"sum({open_cases}) FILTER (WHERE {is_overdue}) AS overdue_cases"),
+            F.count("*").alias("open_lines"),
+            F.sum(open_cases).alias("open_cases"),
+            F.sum(F.when(is_overdue, open_cases)).alias("overdue_cases"),
         )
     )
     return (
         current_items(master, ["total_boh", "avg_wkly_mvmnt"])
-        .join(on_order, STOCK_KEY, "left")
+        .join(on_order, ["div_id", "record_key"], "left")
         .fillna(0, ["open_lines", "open_cases", "overdue_cases"])
-        .selectExpr(
-            "div_id",
-            "* EXCEPT (div_id)",
-            "if(avg_wkly_mvmnt > 0, (total_boh + open_cases) / double(avg_wkly_mvmnt), NULL) AS weeks_of_cover",
-        )
-    )
-
-
-def _links(items: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The links that the columns make between items of a division. Null, 0 and unknown numbers make none."""
-    named = items.selectExpr("div_id", "record_key AS node", f"explode(array({', '.join(columns)})) AS target")
-    return named.where("target != 0").join(items.selectExpr("div_id", "record_key AS target"), ["div_id", "target"], "left_semi")
-
-
-def replacement_chains(master: DataFrame) -> DataFrame:
-    """Per item, the ``final_item`` to which its replacements lead, the ``hops`` to it and a ``chain_status``.
-
-    The status is 'resolved', 'dangling' if the final item names a replacement that is not stocked, or 'loop'.
-    """
-    items = materialize(current_items(master, ["repl_itm"]), "items")
-    final_items = items.selectExpr("div_id", "record_key AS target", "repl_itm AS final_repl_itm")
-    walks = (
-        follow_links(_links(items, ["repl_itm"]), ["div_id"])
-        .join(final_items, ["div_id", "target"], "left")
-        .selectExpr("div_id", "node AS record_key", "struct(target, hops, final_repl_itm) AS walk")
-    )
-    standing_still = "struct(record_key AS target, 0L AS hops, repl_itm AS final_repl_itm)"
-    return (
-        items.join(walks, STOCK_KEY, "left")
-        .withColumn("walk", F.expr(f"coalesce(walk, {standing_still})"))
-        .selectExpr(
-            "div_id",
-            "record_key",
-            "walk.target AS final_item",
-            "int(walk.hops) AS hops",
-            """CASE WHEN walk.target IS NULL THEN 'loop'
-                    WHEN walk.final_repl_itm != 0 THEN 'dangling' ELSE 'resolved' END AS chain_status""",
-        )
-    )
-
-
-def families(master: DataFrame) -> DataFrame:
-    """Per item, the least item number, the size and the stock of all items linked to it in any way."""
-    items = materialize(current_items(master, ["total_boh", *LINK_COLUMNS]), "items")
-    labels = connected_components(_links(items, LINK_COLUMNS), ["div_id"]).withColumnRenamed("node", "record_key")
-    members = items.join(labels, STOCK_KEY, "left").selectExpr(
-        "div_id", "record_key", "total_boh", "coalesce(component, record_key) AS component"
-    )
-    members = materialize(members, "families")
-    totals = members.groupBy("component", "div_id").agg(
-        F.expr("min(record_key) AS family_key"),
-        F.expr("count(*) AS family_size"),
-        F.expr("coalesce(sum(total_boh), 0) AS family_boh"),
+        .withColumn("weeks_of_cover", F.when(demand > 0, (F.col("total_boh") + F.col("open_cases")) / demand))
     )
-    return lookup_join(members, totals, ["component", "div_id"], "inner").drop("component", "total_boh")

@@ -11,12 +11,13 @@ from pyspark.sql.types import StructType
 
 from tierlake.functions.times import time_literal
 from tierlake.operators.loads import LOAD_TIME, load_at
-from tierlake.operators.versions import END, START, VERSION_SID
+from tierlake.operators.versions import START, VERSION_SID, changed_by_load
 from tierlake.plans.calendar import translate_date_keys
 from tierlake.plans.curated import CuratedTable
-from tierlake.plans.loading import apply_in_order, has_load, load_notes, log_or_raise, past_counts
+from tierlake.plans.loading import create_or_widen, has_load, load_notes, new_loads
 from tierlake.plans.raw import land
 from tierlake.plans.run_log import Counts, LogTarget, RunLog
+from tierlake.plans.runs import apply_in_order, log_or_raise
 from tierlake.plans.semantic import merge_by_flag
 from tierlake.plans.warehouse import insert_new_rows
 from tierlake.sources.schemas import INVOICE_KEY
@@ -25,54 +26,63 @@ from tierlake.sources.table import Lakehouse, Snapshot
 LAYERS = ("raw", "curated", "semantic", "warehouse")
 
 _BY_DAY = ["dt_sid"]
-_TOTALS_SCHEMA = "layer string, last_loaded_ts timestamp_ntz, row_count bigint, current_rows bigint, sales_amt decimal(22,2)"
+_TOTALS_SCHEMA = """
+    layer string, last_loaded_ts timestamp_ntz, row_count bigint, current_rows bigint, sales_amt decimal(22,2)"""
 
 
 class InvoiceFlow:
     """The four invoice tables of a lakehouse, each written from the one before it."""
 
-    def __init__(self, lake: Lakehouse, log: RunLog, dates: DataFrame, source_name: str, schema_name: str = "sales"):
+    def __init__(self, lake: Lakehouse, dates: DataFrame, source_name: str, schema_name: str = "sales"):
         self.tables = {layer: lake.table(f"{schema_name}_invoice_detail_{layer}") for layer in LAYERS}
         self.totals = lake.table(f"{schema_name}_invoice_totals").create_if_absent(StructType.fromDDL(_TOTALS_SCHEMA))
-        self._log = log
+        self._log = RunLog(lake)
         self._dates = dates
-        self._targets = {layer: LogTarget(layer, source_name, schema_name, "invoice_detail") for layer in LAYERS[:2]}
+        self._log_target = partial(LogTarget, source_name=source_name, schema_name=schema_name, table_name="invoice_detail")
+
+    def catch_up(self, invoices: DataFrame) -> None:
+        """Run each load that has not been through all layers, oldest first."""
+        for load_time, load in new_loads(self.totals, invoices):
+            self.run_load(load, load_time)
 
     def run_load(self, extract: DataFrame, load_time: datetime) -> None:
         """Take one extract through all layers. After a stop, run it again: finished layers are skipped."""
-        if has_load(self.totals, load_time):
-            return
-        outcomes = apply_in_order([load_time], partial(self._land, extract), self._targets["raw"])
+        outcomes = apply_in_order([load_time], partial(land, self.tables["raw"], extract), self._log_target("raw"))
         if outcomes[0].succeeded:
-            outcomes += apply_in_order([load_time], self._curate, self._targets["curated"])
+            outcomes += apply_in_order([load_time], self._curate, self._log_target("curated"))
         log_or_raise(outcomes, self._log)
 
-        # Only the versions that this load opened or closed can change the later layers.
-        opened, closed = (F.col(name) == time_literal(load_time) for name in (START, END))
-        curated, semantic, warehouse = (self.tables[layer] for layer in LAYERS[1:])
-        notes = load_notes(load_time)
-        if not has_load(semantic, load_time):
-            changed = Snapshot(curated.read().where(opened | closed), _BY_DAY)
-            merge_by_flag(semantic, changed, f"{VERSION_SID}, dt_sid", notes=notes)
-        if not has_load(warehouse, load_time):
-            insert_new_rows(warehouse, semantic.read().where(opened), INVOICE_KEY, _BY_DAY, notes)
-        totals = reduce(DataFrame.union, map(self._layer_totals, LAYERS))
-        self.totals.append(totals.withColumn(LOAD_TIME, time_literal(load_time)), notes)
-
-    def _land(self, extract: DataFrame, load_time: datetime) -> Counts:
-        raw = self.tables["raw"]
-        return past_counts(raw, load_time) if has_load(raw, load_time) else land(raw, extract, load_time)
+        if not has_load(self.tables["semantic"], load_time):
+            self._merge_semantic(load_time)
+        if not has_load(self.tables["warehouse"], load_time):
+            self._fill_warehouse(load_time)
+        if not has_load(self.totals, load_time):
+            self._record_totals(load_time)
 
     def _curate(self, load_time: datetime) -> Counts:
         lines = translate_date_keys(load_at(self.tables["raw"].read(), load_time), self._dates)
-        return CuratedTable(self.tables["curated"], INVOICE_KEY, incremental=True, partition_by=_BY_DAY).apply(lines, load_time)
+        curated = CuratedTable(self.tables["curated"], INVOICE_KEY, incremental=True, partition_by=_BY_DAY)
+        return curated.apply(lines, load_time)
+
+    def _merge_semantic(self, load_time: datetime) -> None:
+        # A version never changes its day. Matching on the day too lets the merge skip the other days.
+        changed = Snapshot(changed_by_load(self.tables["curated"].read(), time_literal(load_time)), _BY_DAY)
+        merge_by_flag(self.tables["semantic"], changed, f"{VERSION_SID}, dt_sid", notes=load_notes(load_time))
+
+    def _fill_warehouse(self, load_time: datetime) -> None:
+        opened = self.tables["semantic"].read().where(F.col(START) == time_literal(load_time))
+        create_or_widen(self.tables["warehouse"], opened.schema, _BY_DAY)
+        insert_new_rows(self.tables["warehouse"], opened, INVOICE_KEY, load_notes(load_time))
+
+    def _record_totals(self, load_time: datetime) -> None:
+        totals = reduce(DataFrame.union, map(self._layer_totals, LAYERS))
+        self.totals.append(totals.withColumn(LOAD_TIME, time_literal(load_time)), load_notes(load_time))
 
     def _layer_totals(self, layer: str) -> DataFrame:
-        rows = self.tables[layer].read()
-        current = "is_current" if "is_current" in rows.columns else "true"
-        return rows.selectExpr(
-            f"'{layer}' AS layer",
-            "count(*) AS row_count",
-            f"count_if({current}) AS current_rows",
-            f"sum(sales_amt) FILTER (WHERE {current}) AS sales_amt",
+        is_current = F.lit(True) if layer == "raw" else F.col("is_current")
+        return self.tables[layer].read().agg(
+            F.lit(layer).alias("layer"),
+            F.count("*").alias("row_count"),
+            F.count_if(is_current).alias("current_rows"),
+            F.sum(F.when(is_current, F.col("sales_amt"))).alias("sales_amt"),
         )

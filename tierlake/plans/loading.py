@@ -1,41 +1,28 @@
-"""What all layer loads share: shaping a table, writing a load exactly once, and running many tables."""
+"""What the loads of all layers share: shaping a stored table, and writing a load to it exactly once.
+
+A table notes the last load that it took in the same step in which that load's rows become visible. So
+a job that stopped at any moment can tell what is in the table, even if it never reached the run log.
+"""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import asdict
 from datetime import datetime
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierlake.operators.loads import LOAD_TIME
+from tierlake.operators.loads import LOAD_TIME, load_at, load_times, loads_after
 from tierlake.operators.merge import CHANGE, upsert, widened_schema
 from tierlake.operators.versions import PERIOD_COLUMNS, VERSION_SID
-from tierlake.plans.run_log import Counts, LogTarget, Outcome, RunLog, error_text
-from tierlake.sources.table import Partition, StoredTable
+from tierlake.plans.run_log import Counts
+from tierlake.sources.table import Partition, StoredTable, clustered
 
 # Columns that describe a row's history rather than its subject. They stay last when a table is widened.
 AUDIT_COLUMNS = ("start_dt", "end_dt", *PERIOD_COLUMNS, LOAD_TIME)
 
-TABLES_AT_ONCE = 8
-
-Result = TypeVar("Result")
-logger = logging.getLogger(__name__)
-
-
-class RunFailed(RuntimeError):
-    """Some tables of a run failed. ``results`` holds what happened to every table, by control id."""
-
-    def __init__(self, errors: Mapping[int, str], results: Mapping):
-        super().__init__("; ".join(f"control row {control_id}: {text}" for control_id, text in sorted(errors.items())))
-        self.results = results
-
 
 def create_or_widen(table: StoredTable, schema: StructType, partition_by: Sequence[str] = ()) -> None:
     """Make sure that the table exists and has all columns of ``schema``. No data file is rewritten."""
@@ -57,9 +44,21 @@ def load_notes(load_time: datetime, counts: Counts | None = None) -> dict:
     return {"load": load_time.isoformat(), "counts": counts and asdict(counts)}
 
 
+def last_load(table: StoredTable) -> datetime | None:
+    """The newest load that the table has taken."""
+    return datetime.fromisoformat(table.notes["load"]) if "load" in table.notes else None
+
+
 def has_load(table: StoredTable, load_time: datetime) -> bool:
     """Whether the table has taken this load or a later one."""
-    return "load" in table.notes and datetime.fromisoformat(table.notes["load"]) >= load_time
+    newest = last_load(table)
+    return newest is not None and newest >= load_time
+
+
+def new_loads(table: StoredTable, source: DataFrame) -> Iterator[tuple[datetime, DataFrame]]:
+    """The time and the rows of each load of the source that follows the table's last, oldest first."""
+    for load_time in load_times(loads_after(source, last_load(table))):
+        yield load_time, load_at(source, load_time)
 
 
 def past_counts(table: StoredTable, load_time: datetime) -> Counts:
@@ -70,29 +69,28 @@ def past_counts(table: StoredTable, load_time: datetime) -> Counts:
     raise ValueError(f"the load of {load_time} is older than the newest one in {table.path}")
 
 
-def write_changes(table: StoredTable, partitions: Collection[Partition], rows: DataFrame, load_time: datetime) -> Counts:
-    """Replace partitions by merged rows, counting their ``_change`` column on the way.
+def write_changes(
+    table: StoredTable, partitions: Collection[Partition], merged: DataFrame, load_time: datetime
+) -> Counts:
+    """Replace partitions by merged rows, counting their ``CHANGE`` column on the way.
 
-    New versions get their ``version_sid`` here, above every one given before. Both happen in the stage
-    that writes, so a task that is run again can neither count twice nor hand out a number twice.
+    New versions get their ``version_sid`` here, above every one given before. Both happen after the last
+    shuffle, where Spark keeps one attempt of each task, so a task that is run again can neither count
+    twice nor hand out a number twice.
     """
+    rows, kinds = clustered(merged, table.partition_by), list(asdict(Counts()))
+    figures = [F.count_if(F.col(CHANGE) == kind).alias(kind) for kind in kinds]
+    if VERSION_SID in table.schema.names:
+        last_sid = F.lit(table.notes.get("last_sid", 0))
+        rows = rows.withColumn(VERSION_SID, F.coalesce(VERSION_SID, F.monotonically_increasing_id() + last_sid + 1))
+        figures.append(F.greatest(F.max(VERSION_SID), last_sid).alias("last_sid"))
     observation = Observation()
-    kinds = list(asdict(Counts()))
-    last_sid = table.notes.get("last_sid", 0)
-
-    def finish(merged: DataFrame) -> DataFrame:
-        figures = [F.expr(f"count_if({CHANGE} = '{kind}') AS {kind}") for kind in kinds]
-        if VERSION_SID in merged.columns:
-            next_sid = f"{last_sid + 1}L + monotonically_increasing_id()"
-            merged = merged.withColumn(VERSION_SID, F.expr(f"coalesce({VERSION_SID}, {next_sid})"))
-            figures.append(F.expr(f"greatest(max({VERSION_SID}), {last_sid}L) AS last_sid"))
-        return merged.observe(observation, *figures).drop(CHANGE)
 
     def notes() -> dict:
-        figures = dict(observation.get)
-        return load_notes(load_time, Counts(**{kind: figures.pop(kind) for kind in kinds})) | figures
+        observed = dict(observation.get)
+        return load_notes(load_time, Counts(**{kind: observed.pop(kind) for kind in kinds})) | observed
 
-    table.rewrite(partitions, rows, notes, finish)
+    table.rewrite(partitions, rows.observe(observation, *figures).drop(CHANGE), notes, shuffle=False)
     return Counts(**table.notes["counts"])
 
 
@@ -102,56 +100,3 @@ def upsert_load(table: StoredTable, incoming: DataFrame, keys: Sequence[str], lo
         return past_counts(table, load_time)
     touched = table.partitions_matching(incoming, keys)
     return write_changes(table, touched, upsert(table.read(touched), incoming, keys, [LOAD_TIME]), load_time)
-
-
-def apply_in_order(times: Iterable[datetime], apply: Callable[[datetime], Counts], target: LogTarget) -> list[Outcome]:
-    """Apply loads oldest first, stopping at the first failure because later loads build on it."""
-    outcomes = []
-    for load_time in sorted(times):
-        try:
-            outcomes.append(Outcome(target, load_time, apply(load_time)))
-        except Exception as error:
-            logger.warning("the load of %s into %s failed", load_time, target.table_name, exc_info=True)
-            outcomes.append(Outcome(target, load_time, error=error_text(error)))
-            break
-    return outcomes
-
-
-def log_or_raise(outcomes: Sequence[Outcome], log: RunLog) -> None:
-    """Log the outcomes, and then raise if one is a failure."""
-    log.record(outcomes)
-    for outcome in outcomes:
-        if not outcome.succeeded:
-            raise RuntimeError(f"the load of {outcome.load_time} into {outcome.target.table_name} failed: {outcome.error}")
-
-
-def apply_unlogged(times: Iterable[datetime], apply: Callable[[datetime], Counts], target: LogTarget, log: RunLog) -> None:
-    """Apply the loads that the log does not show as successful, log each, and raise if one failed."""
-    log_or_raise(apply_in_order(set(times) - log.loaded(target), apply, target), log)
-
-
-def side_by_side(spark: SparkSession, work: Sequence[Row], job: Callable[[Row], Result]) -> Iterator[dict[int, Result]]:
-    """Submit the Spark jobs of several control rows at once, and yield results by control id as they finish."""
-    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
-        running = {pool.submit(inheritable_thread_target(spark)(job), row): row.control_id for row in work}
-        while running:
-            finished, _ = wait(running, return_when=FIRST_COMPLETED)
-            yield {running.pop(future): future.result() for future in finished}
-
-
-def run_and_log(work: Sequence[Row], job: Callable[[Row], list[Outcome]], log: RunLog) -> dict[int, list[Outcome]]:
-    """Run every control row's job and log it as it finishes. Failures are raised only when all are done."""
-    results: dict[int, list[Outcome]] = {}
-    for finished in side_by_side(log.table.spark, work, job):
-        log.record([outcome for outcomes in finished.values() for outcome in outcomes])
-        results |= finished
-    errors = {key: outcome.error for key, outcomes in results.items() for outcome in outcomes if outcome.error}
-    if errors:
-        raise RunFailed(errors, results)
-    return results
-
-
-def log_target(row: Row, layer: str, source_name: str) -> LogTarget:
-    """The names under which a control row's loads are logged."""
-    destination = (row.target_destination_workspace, row.target_destination_lakehouse)
-    return LogTarget(layer, source_name, row.target_schema, row.target_table, *destination)

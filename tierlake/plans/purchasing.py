@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.functions.columns import or_zero
 from tierlake.functions.dates import FAR_FUTURE_KEY, UNKNOWN_DATE_KEY, key_date, ordinal_date_key
 from tierlake.operators.dedupe import greatest_per_key
 from tierlake.operators.joins import lookup_join
@@ -16,7 +17,7 @@ OPEN_STATUSES = ("A", "E", "F", "G", "H", "I", "K", "L", "M", "N", "O", "P")
 RECEIVED_STATUSES = ("C", "Q", "S", "T", "U", "V", "W", "X", "Y", "Z")
 
 # The ordinal dates of an order, each with the key that it gets when it is no day of the calendar.
-_DATE_DEFAULTS = {
+DATE_DEFAULTS = {
     "key_date_yyddd": FAR_FUTURE_KEY,
     "rcvd_yyddd": UNKNOWN_DATE_KEY,
     "delivery_due_yyddd": UNKNOWN_DATE_KEY,
@@ -66,10 +67,10 @@ def _latest_lines(
     needed = {*columns, *_ORDER_KEY, *_LINE_KEY, *_LATEST_FIRST, "po_status_code"}
     line_columns = [name for name in lines.columns if name in needed]
     header_columns = [name for name in headers.columns if name in needed and name not in line_columns]
-    newest_headers = greatest_per_key(headers.selectExpr(*_ORDER_KEY, "po_header_sid", *header_columns), _ORDER_KEY)
-    joined = lookup_join(lines.selectExpr(*line_columns), newest_headers.drop("po_header_sid"), _ORDER_KEY, "inner")
+    newest_headers = greatest_per_key(headers.select(*_ORDER_KEY, "po_header_sid", *header_columns), _ORDER_KEY)
+    joined = lookup_join(lines.select(*line_columns), newest_headers.drop("po_header_sid"), _ORDER_KEY, "inner")
     dated = joined.withColumns(
-        {name: ordinal_date_key(name, default, day_late) for name, default in _DATE_DEFAULTS.items() if name in needed}
+        {name: ordinal_date_key(name, default, day_late) for name, default in DATE_DEFAULTS.items() if name in needed}
     )
     return greatest_per_key(dated, _LINE_KEY, _LATEST_FIRST).where(F.col("po_status_code").isin(*statuses))
 
@@ -81,16 +82,15 @@ def outstanding_fact(
 
     Ask for fewer ``columns`` and only those are read and shuffled. See ``ordinal_date_key`` for ``day_late``.
     """
-    return _latest_lines(lines, headers, OPEN_STATUSES, columns, day_late).selectExpr(*columns)
+    return _latest_lines(lines, headers, OPEN_STATUSES, columns, day_late).select(*columns)
 
 
 def received_fact(
     lines: DataFrame, headers: DataFrame, columns: Sequence[str] = RECEIVED_COLUMNS, day_late: bool = False
 ) -> DataFrame:
     """Like ``outstanding_fact``, for received orders and under the warehouse's column names."""
-    sources = {name: _RECEIVED_SOURCES.get(name, name) for name in columns}
-    latest = _latest_lines(lines, headers, RECEIVED_STATUSES, list(sources.values()), day_late)
-    return latest.selectExpr(*[f"{source} AS {name}" for name, source in sources.items()])
+    sources = [_RECEIVED_SOURCES.get(name, name) for name in columns]
+    return _latest_lines(lines, headers, RECEIVED_STATUSES, sources, day_late).select(*sources).toDF(*columns)
 
 
 def deliveries(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -114,18 +114,18 @@ def vendor_scorecard(lines: DataFrame, headers: DataFrame) -> DataFrame:
     The median is exact. Spark computes it from a count per distinct number of days, which the calendar
     bounds however many lines a vendor has.
     """
-    ordered, received = "coalesce(sum(total_cases_prchsd), 0)", "coalesce(sum(total_cases_rcvd), 0)"
-    dated_lead = "if(promised_days IS NULL, NULL, lead_days)"
+    ordered, received = or_zero(F.sum("total_cases_prchsd")), or_zero(F.sum("total_cases_rcvd"))
+    dated_lead = F.when(F.isnotnull("promised_days"), F.col("lead_days"))
     return (
         deliveries(lines, headers, ["vndr_sid", "total_cases_prchsd", "total_cases_rcvd"])
         .groupBy("vndr_sid")
         .agg(
-            F.expr("count(*) AS line_count"),
-            F.expr(f"{ordered} AS cases_ordered"),
-            F.expr(f"{received} AS cases_received"),
-            F.expr(f"try_divide({received}, {ordered}) AS fill_rate"),
-            F.expr(f"count({dated_lead}) AS dated_lines"),
-            F.expr("count_if(lead_days <= promised_days) AS on_time_lines"),
-            F.expr(f"median({dated_lead}) AS median_lead_days"),
+            F.count("*").alias("line_count"),
+            ordered.alias("cases_ordered"),
+            received.alias("cases_received"),
+            F.try_divide(received, ordered).alias("fill_rate"),
+            F.count(dated_lead).alias("dated_lines"),
+            F.count_if(dated_lead <= F.col("promised_days")).alias("on_time_lines"),
+            F.median(dated_lead).alias("median_lead_days"),
         )
     )

@@ -3,103 +3,90 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
-from tierlake.functions.names import all_present, resolve_keys
+from tierlake.functions.columns import all_present, resolve_keys
 from tierlake.functions.times import time_literal
 from tierlake.operators.dedupe import greatest_per_key
-from tierlake.operators.loads import LOAD_TIME, load_at, load_times
-from tierlake.plans.control import Selection, pending_loads
-from tierlake.plans.loading import (
-    apply_in_order,
-    create_or_widen,
-    load_notes,
-    log_or_raise,
-    log_target,
-    run_and_log,
-    upsert_load,
-)
-from tierlake.plans.run_log import Counts, LogTarget, Outcome, RunLog
-from tierlake.sources.table import Lakehouse, Partition, StoredTable
-
-
-def layer_table_name(row: Row, layer: str) -> str:
-    """The name of a control row's raw or curated table."""
-    if row.stored_name is None:
-        raise ValueError("the control row lacks a target schema or a target table")
-    return f"{row.stored_name}_{layer}"
-
-
-def _load_partition(load_time: datetime) -> Partition:
-    return (str(load_time).rstrip("0") if load_time.microsecond else str(load_time),)
+from tierlake.operators.loads import LOAD_TIME, load_at, load_times, loads_after
+from tierlake.plans.control import Selection, layer_table_name, pending_loads, work_rows
+from tierlake.plans.loading import create_or_widen, has_load, load_notes, past_counts, upsert_load
+from tierlake.plans.run_log import Counts, LogTarget, Outcome, RunLog, last_loaded
+from tierlake.plans.runs import apply_in_order, log_or_raise, log_target, run_and_log
+from tierlake.sources.table import Lakehouse, StoredTable
 
 
 def land(table: StoredTable, extract: DataFrame, run_time: datetime) -> Counts:
-    """Add every row of an extract to a raw table as the load of ``run_time``.
+    """Add every row of an extract to a raw table as the load of ``run_time``, unless the table has that load.
 
-    Each load is one partition, so later layers read only the loads they need, and landing a load again
-    replaces it instead of doubling it. The rows are not shuffled.
+    Each load is one partition, so later layers read only the loads they need. The rows are not shuffled.
+    A load older than the table's newest is refused, because later layers take loads in order.
     """
+    if has_load(table, run_time):
+        return past_counts(table, run_time)
     stamped = extract.withColumn(LOAD_TIME, time_literal(run_time))
     create_or_widen(table, stamped.schema, [LOAD_TIME])
     landed = Observation()
-    counted = stamped.observe(landed, F.expr("count(*) AS new"))
-    table.replace_partition(_load_partition(run_time), counted, lambda: load_notes(run_time, Counts(**landed.get)))
+    counted = stamped.observe(landed, F.count("*").alias("new"))
+    table.append(counted, lambda: load_notes(run_time, Counts(**landed.get)), shuffle=False)
     return Counts(**landed.get)
 
 
-def run_raw_layer(
-    control: DataFrame,
-    selection: Selection,
-    run_time: datetime,
-    read_extract: Callable[[str], DataFrame],
-    lake: Lakehouse,
-    log: RunLog,
-    source_name: str,
-) -> dict[int, list[Outcome]]:
-    """Land every selected table that this run has not landed yet, and return the outcomes by control id.
+@dataclass(frozen=True)
+class RawLayer:
+    """The run that lands the source tables of a control table. ``read_extract`` gives a source table by name."""
 
-    A table that fails is logged with its error and stops no other; ``RunFailed`` is raised at the end.
-    Running again with the same ``run_time`` tries only the tables that have not succeeded.
-    """
+    lake: Lakehouse
+    source_name: str
+    read_extract: Callable[[str], DataFrame]
 
-    def land_row(row: Row) -> list[Outcome]:
-        def apply(load_time: datetime) -> Counts:
-            extract = read_extract(row.source_table)
-            resolve_keys(row.primary_key, extract.columns)
-            return land(lake.table(layer_table_name(row, "raw")), extract, load_time)
+    def run(self, control: DataFrame, selection: Selection, run_time: datetime) -> dict[int, list[Outcome]]:
+        """Land every selected table that this run has not landed yet, and return the outcomes by control id.
 
-        return apply_in_order([run_time], apply, log_target(row, "raw", source_name))
+        A table that fails is logged with its error and stops no other; ``RunFailed`` is raised at the end.
+        Running again with the same ``run_time`` tries only the tables that have not succeeded, and a
+        success then takes the place of the failure in the log.
+        """
 
-    work = pending_loads(control, selection, log.read(), "raw", run_time).drop("field_mapping")
-    return run_and_log(work.collect(), land_row, log)
+        def land_row(row: Row) -> list[Outcome]:
+            return apply_in_order([run_time], partial(self._land, row), log_target(row, "raw", self.source_name))
 
+        log = RunLog(self.lake)
+        return run_and_log(work_rows(pending_loads(control, selection, log.read(), "raw", run_time)), land_row, log)
 
-def merge_extracts(
-    extracts: DataFrame,
-    keys: Sequence[str],
-    table: StoredTable,
-    rejects: StoredTable,
-    target: LogTarget,
-    log: RunLog,
-    partition_by: Sequence[str] = (),
-) -> None:
-    """Keep the latest delivery of each key in a raw table, merging the loads that are not logged yet.
+    def _land(self, row: Row, run_time: datetime) -> Counts:
+        extract = self.read_extract(row.source_table)
+        resolve_keys(row.primary_key, extract.columns)
+        return land(self.lake.table(layer_table_name(row, "raw")), extract, run_time)
 
-    Within a load the greatest row of a key counts. Rows with a null in the key go to ``rejects``.
-    Partition the table by a part of the key, and a load rewrites only the partitions that it touches.
-    """
-    create_or_widen(table, extracts.schema, partition_by)
-    create_or_widen(rejects, extracts.schema, [LOAD_TIME])
-    pending, keyed = set(load_times(extracts)) - log.loaded(target), all_present(keys)
-    if pending:
-        is_pending = F.col(LOAD_TIME).isin([time_literal(load_time) for load_time in pending])
-        rejects.rewrite(set(map(_load_partition, pending)), extracts.where(is_pending & ~keyed))
 
-    def apply(load_time: datetime) -> Counts:
-        return upsert_load(table, greatest_per_key(load_at(extracts, load_time).where(keyed), keys), keys, load_time)
+@dataclass(frozen=True)
+class MergedRawTable:
+    """A raw table that keeps only the latest delivery of each key.
+
+    Within a load the greatest row of a key counts. Rows with a null in the key go to ``rejects``. If the
+    table is partitioned by a part of the key, a load rewrites only the partitions that it touches.
+    """
 
-    log_or_raise(apply_in_order(pending, apply, target), log)
+    table: StoredTable
+    rejects: StoredTable
+    keys: Sequence[str]
+    partition_by: Sequence[str] = ()
+
+    def catch_up(self, extracts: DataFrame, target: LogTarget, log: RunLog) -> None:
+        """Merge and log each load that follows the last one logged as successful, oldest first."""
+        create_or_widen(self.table, extracts.schema, self.partition_by)
+        create_or_widen(self.rejects, extracts.schema)
+        pending = load_times(loads_after(extracts, last_loaded(log.read(), target)))
+        log_or_raise(apply_in_order(pending, partial(self._merge, extracts), target), log)
+
+    def _merge(self, extracts: DataFrame, load_time: datetime) -> Counts:
+        load, keyed = load_at(extracts, load_time), all_present(self.keys)
+        if not has_load(self.rejects, load_time):
+            self.rejects.append(load.where(~keyed), load_notes(load_time))
+        return upsert_load(self.table, greatest_per_key(load.where(keyed), self.keys), self.keys, load_time)

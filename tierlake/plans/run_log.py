@@ -2,31 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable
+from dataclasses import astuple, dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierlake.functions.names import all_present
+from tierlake.functions.columns import all_present
 from tierlake.operators.dedupe import greatest_per_key
 from tierlake.operators.joins import absent_from, lookup_join
-from tierlake.operators.loads import LOAD_TIME, load_at, load_times
-from tierlake.sources.local_rows import local_rows
-from tierlake.sources.table import Partition, StoredTable
+from tierlake.operators.loads import LOAD_TIME, load_at
+from tierlake.sources.small_lists import collect_bounded, local_rows
+from tierlake.sources.table import Lakehouse, Partition
 
+LOG_TABLE = "run_log"
 LOG_SCHEMA = """
     layer string, source_name string, schema_name string, table_name string, last_loaded_ts timestamp_ntz,
     is_successful_flag boolean, expired_records bigint, new_records bigint, updated_records bigint,
     unchanged_records bigint, error_text string, target_destination_workspace string,
     target_destination_lakehouse string"""
 
-# A success makes good the failures that are equal in _RUN. Rows equal in _OUTCOME are logged once.
+# A success makes good the failures that equal it in these columns.
 _RUN = ["layer", "source_name", "table_name", LOAD_TIME]
-_OUTCOME = [*_RUN, "schema_name", "is_successful_flag"]
-_IS_FAILURE = "is_successful_flag <=> false"
+_MONTH = "run_month"
+
+
+class _Attempt(NamedTuple):
+    """The first columns of the log. Rows that are equal in them are logged once."""
+
+    layer: str
+    source_name: str
+    schema_name: str | None
+    table_name: str | None
+    last_loaded_ts: datetime
+    is_successful_flag: bool | None
 
 
 @dataclass(frozen=True)
@@ -39,8 +51,7 @@ class Counts:
     unchanged: int = 0
 
 
-@dataclass(frozen=True)
-class LogTarget:
+class LogTarget(NamedTuple):
     """The names under which a table's loads are logged."""
 
     layer: str
@@ -62,17 +73,36 @@ class Outcome:
 
     @property
     def succeeded(self) -> bool:
+        """Whether the load is in its table."""
         return self.error is None
 
-    def as_log_row(self) -> tuple:
-        target, counts = self.target, self.counts
-        figures = (counts.expired, counts.new, counts.updated, counts.unchanged) if counts else (None,) * 4
-        names = (target.layer, target.source_name, target.schema_name, target.table_name)
-        return (*names, self.load_time, self.succeeded, *figures, self.error, target.workspace, target.lakehouse)
 
+def _attempt_of(outcome: Outcome) -> _Attempt:
+    layer, source_name, schema_name, table_name, *_ = outcome.target
+    return _Attempt(layer, source_name, schema_name, table_name, outcome.load_time, outcome.succeeded)
+
+
+def _log_row(outcome: Outcome) -> tuple:
+    counts = astuple(outcome.counts) if outcome.counts else (None, None, None, None)
+    return (*_attempt_of(outcome), *counts, outcome.error, outcome.target.workspace, outcome.target.lakehouse)
+
+
+def _runs(attempts: Iterable[_Attempt], succeeded: bool) -> set[tuple]:
+    wanted = (attempt for attempt in attempts if attempt.is_successful_flag is succeeded)
+    return {tuple(getattr(attempt, name) for name in _RUN) for attempt in wanted}
+
+
+def _month_of(load_time: datetime) -> Partition:
+    return (str(load_time.year * 100 + load_time.month),)
 
-def error_text(error: Exception) -> str:
-    return f"{type(error).__name__}: {error}"
+
+def _with_month(entries: DataFrame) -> DataFrame:
+    return entries.withColumn(_MONTH, F.year(LOAD_TIME) * 100 + F.month(LOAD_TIME))
+
+
+def _without_made_good(entries: DataFrame) -> DataFrame:
+    still_failed = absent_from(entries.where("NOT is_successful_flag"), entries.where("is_successful_flag"), _RUN)
+    return entries.where("is_successful_flag IS NOT FALSE").union(still_failed)
 
 
 def successes(log: DataFrame, layer: str) -> DataFrame:
@@ -80,36 +110,37 @@ def successes(log: DataFrame, layer: str) -> DataFrame:
     return log.where("is_successful_flag").where(F.col("layer") == layer)
 
 
-def newest_logged_slice(raw: DataFrame, log: DataFrame, table_name: str) -> DataFrame:
-    """The rows of a raw table's newest successfully logged load, or all rows if none is logged."""
-    newest = successes(log, "raw").where(F.col("table_name") == table_name).agg(F.max(LOAD_TIME)).first()[0]
-    return raw if newest is None else load_at(raw, newest)
+def _newest_success(log: DataFrame, layer: str, **names: str | None) -> datetime | None:
+    entries = successes(log, layer)
+    for column, name in names.items():
+        entries = entries.where(F.col(column) == name)
+    newest = entries.select(LOAD_TIME).orderBy(F.desc_nulls_last(LOAD_TIME)).first()
+    return newest and newest[LOAD_TIME]
 
 
-def _without_made_good(entries: DataFrame) -> DataFrame:
-    still_failed = absent_from(entries.where(_IS_FAILURE), entries.where("is_successful_flag"), _RUN)
-    return entries.where(f"NOT {_IS_FAILURE}").union(still_failed)
+def last_loaded(log: DataFrame, target: LogTarget) -> datetime | None:
+    """The newest load of a table that the log shows as successful, from any source."""
+    return _newest_success(log, target.layer, schema_name=target.schema_name, table_name=target.table_name)
 
 
-def _with_month(entries: DataFrame) -> DataFrame:
-    return entries.selectExpr("*", f"year(date({LOAD_TIME})) * 100 + month(date({LOAD_TIME})) AS run_month")
+def newest_logged_slice(raw: DataFrame, log: DataFrame, table_name: str) -> DataFrame:
+    """The rows of a raw table's newest successfully logged load, or all rows if none is logged."""
+    newest = _newest_success(log, "raw", table_name=table_name)
+    return raw if newest is None else load_at(raw, newest)
 
 
 class RunLog:
-    """The stored log of all layers, created if absent.
+    """The stored log of all layers of a lakehouse, created if absent.
 
     It is partitioned by the month of the run, so checking and clearing a run touches only that month.
     """
 
-    def __init__(self, table: StoredTable):
-        self.table = table.create_if_absent(StructType.fromDDL(f"{LOG_SCHEMA}, run_month int"), ["run_month"])
+    def __init__(self, lake: Lakehouse):
+        self.table = lake.table(LOG_TABLE).create_if_absent(StructType.fromDDL(f"{LOG_SCHEMA}, {_MONTH} int"), [_MONTH])
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("run_month")
-
-    def loaded(self, target: LogTarget) -> set[datetime]:
-        """The loads of a table that succeeded, from any source."""
-        return loaded_times(self.read(), target)
+        """The log as it stands. Later entries do not affect the result."""
+        return self.table.read().drop(_MONTH)
 
     def take_over(self, entries: DataFrame) -> None:
         """Add the rows of another log exactly as they are."""
@@ -117,48 +148,36 @@ class RunLog:
 
     def append(self, entries: DataFrame) -> None:
         """Add each outcome that is not logged yet, once. Rows with a null in their identity are always added."""
-        entries, identified = _with_month(entries), all_present(_OUTCOME)
-        stored = self.table.read(self.table.partitions_matching(entries, ["run_month"]))
-        fresh = absent_from(greatest_per_key(entries.where(identified), _OUTCOME), stored, _OUTCOME)
-        self.table.append(fresh.union(entries.where(~identified)))
+        entries, identity = _with_month(entries), _Attempt._fields
+        stored = self.table.read(self.table.partitions_matching(entries, [_MONTH]))
+        fresh = absent_from(greatest_per_key(entries.where(all_present(identity)), identity), stored, identity)
+        self.table.append(fresh.union(entries.where(~all_present(identity))))
 
     def clear_errors(self) -> None:
         """Delete the failures of every run that also succeeded. Months without such rows are not rewritten."""
         stored = self.table.read()
-        good_runs = stored.where("is_successful_flag").select(_RUN).distinct()
-        months = self.table.partitions_of(lookup_join(stored.where(_IS_FAILURE), good_runs, _RUN, "left_semi"))
+        good_runs = stored.where("is_successful_flag").select(*_RUN).distinct()
+        made_good = lookup_join(stored.where("NOT is_successful_flag"), good_runs, _RUN, "left_semi")
+        months = self.table.partitions_of(made_good)
         if months:
             self.table.rewrite(months, _without_made_good(self.table.read(months)))
 
-    def record(self, outcomes: Sequence[Outcome]) -> None:
+    def record(self, outcomes: Collection[Outcome]) -> None:
         """Log a job's own outcomes once, and in the same step delete the failures that they make good."""
         if not outcomes:
             return
-        months: set[Partition] = {(str(done.load_time.year * 100 + done.load_time.month),) for done in outcomes}
+        own = {_attempt_of(outcome): outcome for outcome in outcomes}
+        months = {_month_of(outcome.load_time) for outcome in outcomes}
         stored = self.table.read(months)
-        logged = self._identities_near(stored, outcomes)
-        rows = {row[:6]: row for row in map(Outcome.as_log_row, outcomes) if row[:6] not in logged}
-        fresh = _with_month(local_rows(self.table.spark, rows.values(), LOG_SCHEMA))
-        runs = {(layer, source, table, time, flag) for layer, source, _, table, time, flag in (*logged, *rows)}
-        if any(flag and (*run, False) in runs for *run, flag in runs):
-            self.table.rewrite(months, _without_made_good(stored.union(fresh)))
-        elif rows:
-            self.table.append(fresh)
-
-    @staticmethod
-    def _identities_near(stored: DataFrame, outcomes: Collection[Outcome]) -> set[tuple]:
-        """The logged identities that share source, table and run time with some outcome: a few per outcome."""
-        for name, values in {
-            "source_name": {outcome.target.source_name for outcome in outcomes},
-            "table_name": {outcome.target.table_name for outcome in outcomes},
-        }.items():
-            stored = stored.where(F.coalesce(F.col(name).isin(list(values - {None})), F.lit(None in values)))
-        times = ", ".join({f"TIMESTAMP_NTZ '{outcome.load_time.isoformat()}'" for outcome in outcomes})
-        identities = stored.where(f"{LOAD_TIME} IN ({times})").selectExpr(*stored.columns[:6])
-        return {tuple(row) for row in identities.distinct().collect()}
-
-
-def loaded_times(log: DataFrame, target: LogTarget) -> set[datetime]:
-    """The loads of a table that the log rows show as successful, from any source."""
-    same_table = (F.col("schema_name") == target.schema_name) & (F.col("table_name") == target.table_name)
-    return set(load_times(successes(log, target.layer).where(same_table)))
+        same_runs = stored.join(self._entries(outcomes), _RUN, "left_semi").select(*_Attempt._fields).distinct()
+        logged = {_Attempt(*row) for row in collect_bounded(same_runs, "attempts of these runs")}
+
+        fresh = [outcome for attempt, outcome in own.items() if attempt not in logged]
+        attempts = logged | own.keys()
+        if _runs(attempts, succeeded=True) & _runs(attempts, succeeded=False):
+            self.table.rewrite(months, _without_made_good(stored.union(self._entries(fresh))))
+        elif fresh:
+            self.table.append(self._entries(fresh))
+
+    def _entries(self, outcomes: Iterable[Outcome]) -> DataFrame:
+        return _with_month(local_rows(self.table.spark, map(_log_row, outcomes), LOG_SCHEMA))

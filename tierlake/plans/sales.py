@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.functions.names import all_present
+from tierlake.functions.columns import all_present
 from tierlake.operators.dedupe import greatest_per_key
 from tierlake.operators.joins import lookup_join
 from tierlake.operators.loads import LOAD_TIME
+from tierlake.plans.audits import orphan_keys
 from tierlake.plans.calendar import current_days
+from tierlake.plans.warehouse import DIVISIONS, ORDER_TYPES
 from tierlake.sources.schemas import INVOICE_KEY
 
+_LEVELS = ["div_id", "dept_code", "dt"]
+_FIGURES = ["ship_qty", "sales_amt", "cost_amt"]
+
 
 def latest_lines(invoices: DataFrame) -> DataFrame:
     """The figures of each fully keyed invoice line, as last delivered.
@@ -27,20 +32,29 @@ def sales_rollup(invoices: DataFrame, codes: DataFrame, items: DataFrame, dates:
 
     Each dimension is first reduced to one row per key, so a line counts once whatever the dimensions hold.
     """
-    lines = latest_lines(invoices)
-    for key, lookup in {
-        "item_sid": items.groupBy("item_sid").agg(F.expr("max(dept_code) AS dept_code")),
-        "div_sid": codes.groupBy(F.col("entity_sid").alias("div_sid")).agg(F.expr("max(cls_id) AS div_id")),
+    lookups = {
+        "item_sid": items.groupBy("item_sid").agg(F.max("dept_code").alias("dept_code")),
+        "div_sid": codes.groupBy(F.col("entity_sid").alias("div_sid")).agg(F.max("cls_id").alias("div_id")),
         "dt_sid": current_days(dates),
-    }.items():
+    }
+    lines = latest_lines(invoices)
+    for key, lookup in lookups.items():
         lines = lookup_join(lines, lookup, [key])
-    return (
-        lines.rollup("div_id", "dept_code", "dt")
-        .agg(
-            F.expr("3 - bit_count(grouping_id()) AS group_depth"),
-            F.expr("count(*) AS line_count"),
-            F.expr("count(DISTINCT invc_num) AS invoice_count"),
-            *[F.expr(f"sum({name}) AS {name}") for name in ("ship_qty", "sales_amt", "cost_amt")],
-        )
-        .selectExpr("group_depth", "* EXCEPT (group_depth)")
+    totals = lines.rollup(*_LEVELS).agg(
+        (len(_LEVELS) - F.bit_count(F.grouping_id())).alias("group_depth"),
+        F.count("*").alias("line_count"),
+        F.count_distinct("invc_num").alias("invoice_count"),
+        *[F.sum(name).alias(name) for name in _FIGURES],
     )
+    return totals.select("group_depth", *_LEVELS, "line_count", "invoice_count", *_FIGURES)
+
+
+def invoice_orphans(invoices: DataFrame, codes: DataFrame, items: DataFrame, dates: DataFrame) -> DataFrame:
+    """The date, item, division and order type keys that no dimension row answers, with their rows and sales."""
+    known_keys = {
+        "dt_sid": dates.where("is_current"),
+        "item_sid": items,
+        "div_sid": DIVISIONS.rows_in(codes),
+        "order_typ_sid": ORDER_TYPES.rows_in(codes),
+    }
+    return orphan_keys(invoices, {key: dimension.select(key) for key, dimension in known_keys.items()}, "sales_amt")

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierlake.functions.names import quoted, quoted_all
 from tierlake.operators.joins import SALT, heavy_key_join, lookup_join, salted_join
 from tierlake.session import scoped_settings
-from tierlake.sources.local_rows import local_rows
+from tierlake.sources.small_lists import local_rows
 
 DEFAULT_SALTS = 7
 
@@ -32,17 +32,28 @@ def key_profile(rows: DataFrame, key: str) -> DataFrame:
     Only the distinct counts are ranked. N rows allow fewer than the square root of 2N of them, so that
     step stays small for any table.
     """
-    counts = rows.groupBy(quoted(key)).agg(F.expr("count(*) AS row_count"))
-    ranks = counts.groupBy("row_count").agg(F.expr("sum(row_count) AS held")).selectExpr(
+    light_to_heavy = Window.orderBy("row_count")
+    all_counts = light_to_heavy.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts = rows.groupBy(key).agg(F.count("*").alias("row_count"))
+    ranks = counts.groupBy("row_count").agg(F.sum("row_count").alias("held")).select(
         "row_count",
-        "row_count / sum(held) OVER () AS row_share",
-        "bigint(row_number() OVER (ORDER BY row_count)) AS count_rank",
+        (F.col("row_count") / F.sum("held").over(all_counts)).alias("row_share"),
+        F.row_number().over(light_to_heavy).cast("bigint").alias("count_rank"),
+    )
+    return lookup_join(counts, ranks, ["row_count"]).select(key, "row_count", "row_share", "count_rank")
+
+
+def _join_totals(joined: DataFrame, key: str, amounts: Sequence[str]) -> DataFrame:
+    return joined.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(key).alias("key_count"),
+        *[F.sum(name).alias(name) for name in amounts],
+        F.sum(F.hash("*").cast("decimal(10,0)")).alias("fingerprint"),
     )
-    return lookup_join(counts, ranks, ["row_count"]).selectExpr(quoted(key), "row_count", "row_share", "count_rank")
 
 
 def compare_strategies(
-    fact: DataFrame, dimension: DataFrame, key: str, amounts: list[str], salts: int = DEFAULT_SALTS
+    fact: DataFrame, dimension: DataFrame, key: str, amounts: Sequence[str], salts: int = DEFAULT_SALTS
 ) -> DataFrame:
     """Run one join under each remedy for skew, and report its totals and ``run_seconds``.
 
@@ -57,16 +68,10 @@ def compare_strategies(
         "adaptive": (_ADAPTIVE_PLAN, lambda: fact.join(dimension, key)),
         "salted": (_STATIC_PLAN, lambda: salted_join(fact, dimension, key, salts).drop(SALT)),
     }
-    sums = {name: f"sum({name})" for name in quoted_all(amounts)} | {"fingerprint": "sum(decimal(hash(*)))"}
     report = []
     for strategy, (settings, join) in strategies.items():
         with scoped_settings(fact.sparkSession, settings):
             started = time.perf_counter()
-            totals = join().selectExpr(
-                f"'{strategy}' AS strategy",
-                "count(*) AS row_count",
-                f"count(DISTINCT {quoted(key)}) AS key_count",
-                *[f"{total} AS {name}" for name, total in sums.items()],
-            )
-            report.append((*totals.collect()[0], time.perf_counter() - started))
+            totals = _join_totals(join(), key, amounts).select(F.lit(strategy).alias("strategy"), "*")
+            report.append((*totals.first(), time.perf_counter() - started))
     return local_rows(fact.sparkSession, report, totals.schema.toNullable().add("run_seconds", "double"))

@@ -1,36 +1,44 @@
-"""Staging to warehouse: the upserts of the invoice fact, the small dimensions and the item history fact."""
+"""Staging to warehouse: the upserts of the invoice fact, the small dimensions and the item history fact.
+
+Each ``stage`` job takes the loads that its table does not have yet, oldest first, so it is safe to run again.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.operators.dedupe import greatest_per_key
 from tierlake.operators.joins import absent_from
+from tierlake.operators.loads import load_at
 from tierlake.operators.merge import close_and_insert
-from tierlake.plans.history import HISTORY_MEASURES
-from tierlake.plans.loading import create_or_widen, upsert_load
-from tierlake.plans.run_log import Counts
+from tierlake.plans.history import HISTORY_MEASURES, item_keys, keyed_history
+from tierlake.plans.loading import create_or_widen, load_notes, new_loads, upsert_load
+from tierlake.session import materialize
+from tierlake.sources.schemas import INVOICE_KEY
 from tierlake.sources.table import Notes, StoredTable
 
 HISTORY_FACT_KEY = ["history_item_sid", "history_record_type", "history_date_yyddd"]
 
 
-def insert_new_rows(
-    fact: StoredTable, staged: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = (), notes: Notes = None
-) -> None:
+def insert_new_rows(fact: StoredTable, staged: DataFrame, keys: Sequence[str], notes: Notes = None) -> None:
     """Append the staged rows whose key the fact lacks. Stored rows are never touched.
 
     Only the key columns of the partitions into which the staged rows fall are read.
     """
-    create_or_widen(fact, staged.schema, partition_by)
     fact.append(absent_from(staged, fact.read(fact.partitions_matching(staged, keys)), keys), notes)
 
 
+def stage_invoices(fact: StoredTable, invoices: DataFrame) -> None:
+    """Add the invoice lines with a new key to a fact with one partition per day. Corrections are ignored."""
+    create_or_widen(fact, invoices.schema, ["dt_sid"])
+    for load_time, load in new_loads(fact, invoices):
+        insert_new_rows(fact, load, INVOICE_KEY, load_notes(load_time))
+
+
 @dataclass(frozen=True)
 class CodeDimension:
     """A warehouse dimension that is one class of the shared code table. ``columns`` are select expressions."""
@@ -41,40 +49,49 @@ class CodeDimension:
     start: str
     end: str
 
-    def stage(self, codes: DataFrame) -> DataFrame:
+    def rows_in(self, codes: DataFrame) -> DataFrame:
         """The code table's rows of this class, under the dimension's column names."""
         return codes.where(F.col("cls_typ") == self.code_class).selectExpr(*self.columns)
 
-    def upsert(self, dimension: StoredTable, codes: DataFrame, sid_is_reused: bool = False) -> None:
-        """Stage one extract of the code table: close or reopen stored versions, then insert new ones."""
-        staged = self.stage(codes)
-        stored = dimension.create_if_absent(staged.schema).read()
-        dimension.replace(close_and_insert(stored, staged, self.sid, self.start, self.end, sid_is_reused))
+    def stage(self, dimension: StoredTable, codes: DataFrame, sid_is_reused: bool = False) -> None:
+        """For each extract of the code table, close or reopen stored versions and then insert new ones."""
+        dimension.create_if_absent(self.rows_in(codes).schema)
+        for load_time, load in new_loads(dimension, codes):
+            rows = close_and_insert(dimension.read(), self.rows_in(load), self.sid, self.start, self.end, sid_is_reused)
+            dimension.replace(rows, notes=load_notes(load_time))
 
 
 DIVISIONS = CodeDimension(
-    "DIV",
-    ["entity_sid AS div_sid", "cls_id AS div_id", "descr", "div_part", "start_dt", "end_dt", "is_current"],
+    code_class="DIV",
+    columns=["entity_sid AS div_sid", "cls_id AS div_id", "descr", "div_part", "start_dt", "end_dt", "is_current"],
     sid="div_sid",
     start="start_dt",
     end="end_dt",
 )
 ORDER_TYPES = CodeDimension(
-    "OPORD",
-    ["entity_sid AS order_typ_sid", "cls_id", "descr", "start_dt AS eff_start_dt", "end_dt AS eff_end_dt", "is_current"],
+    code_class="OPORD",
+    columns=[
+        "entity_sid AS order_typ_sid",
+        "cls_id",
+        "descr",
+        "start_dt AS eff_start_dt",
+        "end_dt AS eff_end_dt",
+        "is_current",
+    ],
     sid="order_typ_sid",
     start="eff_start_dt",
     end="eff_end_dt",
 )
 
 
-def create_history_fact(fact: StoredTable, staged: DataFrame) -> None:
-    """Create the weekly history fact if it is absent, with one partition per week."""
-    create_or_widen(fact, staged.selectExpr(*HISTORY_FACT_KEY, *HISTORY_MEASURES).schema, ["history_date_yyddd"])
+def stage_history(fact: StoredTable, history: DataFrame, codes: DataFrame, items: DataFrame) -> None:
+    """Upsert raw item history into a fact with one partition per week.
 
-
-def upsert_history(fact: StoredTable, staged: DataFrame, load_time: datetime) -> Counts:
-    """Upsert one load of ``stage_history`` rows: the greatest ``record_sid`` of a key overwrites all its measures."""
-    create_history_fact(fact, staged)
-    latest = greatest_per_key(staged.selectExpr(*HISTORY_FACT_KEY, "record_sid", *HISTORY_MEASURES), HISTORY_FACT_KEY)
-    return upsert_load(fact, latest.drop("record_sid"), HISTORY_FACT_KEY, load_time)
+    Within a load, the greatest ``record_sid`` of a key overwrites all of that key's measures.
+    """
+    keyed = keyed_history(history, materialize(item_keys(codes, items), "item_keys"))
+    columns = [*HISTORY_FACT_KEY, *HISTORY_MEASURES]
+    create_or_widen(fact, keyed.select(*columns).schema, ["history_date_yyddd"])
+    for load_time, _ in new_loads(fact, history):
+        records = load_at(keyed, load_time).select("record_sid", *columns)
+        upsert_load(fact, greatest_per_key(records, HISTORY_FACT_KEY).drop("record_sid"), HISTORY_FACT_KEY, load_time)

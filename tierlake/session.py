@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -24,10 +25,14 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile longer methods, which Spark would generate for the wide mainframe records.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     **PROLEPTIC_WRITES,
 }
 
+_settings_lock = threading.RLock()
+
 
 def build_session(
     app_name: str = "tierlake", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -53,9 +58,21 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def planning_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """``scoped_settings`` for a block that only builds a DataFrame, and that several threads may reach at once."""
+    with _settings_lock, scoped_settings(spark, settings):
+        yield
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions into which the session shuffles."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs in Spark's local mode."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def work_folder(spark: SparkSession, label: str) -> str:

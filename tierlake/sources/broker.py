@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -12,21 +13,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierlake.functions.times import utc_wall_clock
+from tierlake.session import shuffle_partitions
+from tierlake.sources.small_lists import collect_bounded
 from tierlake.sources.table import Lakehouse
 
 CLIENT_TIMEOUT_MS = 60_000
 
 _RECORD_SCHEMA = "partition_id bigint, record_offset bigint, key binary, value binary"
+
+# Spark's JSON keeps only milliseconds unless it is told otherwise.
 _EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# A monotonically increasing id counts a task's rows from zero in its low 33 bits.
+_IDS_PER_TASK = 1 << 33
+
 
 class DeliveryError(RuntimeError):
     """Messages could not be delivered to a topic."""
 
 
+@contextmanager
+def _delivery_to(topic: str) -> Iterator[None]:
+    try:
+        yield
+    except (Py4JJavaError, PySparkException, OSError) as error:
+        raise DeliveryError(f"delivery to topic {topic!r} failed") from error
+
+
 def checked_topics(topics: Sequence[str]) -> list[str]:
     """The topics of a subscription, of which there must be at least one."""
     if isinstance(topics, str) or not topics:
@@ -34,17 +50,16 @@ def checked_topics(topics: Sequence[str]) -> list[str]:
     return list(topics)
 
 
-def as_records(rows: DataFrame) -> DataFrame:
+def rows_to_records(rows: DataFrame) -> DataFrame:
     """Each row as a keyless message whose value is the whole row in UTF-8 JSON."""
-    return rows.select(
-        F.lit(None).cast("binary").alias("key"), F.to_json(F.struct("*"), _EXACT_TIMES).cast("binary").alias("value")
-    )
+    value = F.to_json(F.struct("*"), _EXACT_TIMES)
+    return rows.select(F.lit(None).cast("binary").alias("key"), value.cast("binary").alias("value"))
 
 
-def decode_records(records: DataFrame, schema: StructType) -> DataFrame:
-    """Undo ``as_records``: key and value give way to the columns of ``schema``."""
-    decoded = records.withColumn("value", F.from_json(F.col("value").cast("string"), schema, _EXACT_TIMES))
-    return decoded.selectExpr("* EXCEPT (key, value)", "value.*")
+def records_to_rows(records: DataFrame, schema: StructType) -> DataFrame:
+    """Undo ``rows_to_records``: key and value give way to the columns of ``schema``."""
+    decoded = records.withColumn("_row", F.from_json(F.col("value").cast("string"), schema)).drop("key", "value")
+    return decoded.select("*", "_row.*").drop("_row")
 
 
 def numbered_records(spark: SparkSession, count: int = 100) -> DataFrame:
@@ -54,12 +69,12 @@ def numbered_records(spark: SparkSession, count: int = 100) -> DataFrame:
 
 def as_messages(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source in the shape that the streaming jobs read. The key names the publisher."""
-    return records.withColumn("now", F.current_timestamp()).select(
+    return records.select(
         F.col("offset").alias("sequence_number"),
         "topic",
         F.col("partition").cast("bigint").alias("partition_id"),
         utc_wall_clock("timestamp").alias("enqueued_time"),
-        utc_wall_clock("now").alias("fetched_time"),
+        utc_wall_clock(F.current_timestamp()).alias("fetched_time"),
         F.col("key").cast("string").alias("publisher"),
         F.col("value").alias("body"),
     )
@@ -81,7 +96,11 @@ class KafkaBroker:
     password: str = field(default="", repr=False)
 
     def connection_options(self) -> dict[str, str]:
-        options = {"kafka.bootstrap.servers": self.bootstrap_servers, "kafka.request.timeout.ms": str(CLIENT_TIMEOUT_MS)}
+        """The options of Spark's Kafka connector that say where the broker is and how to log in."""
+        options = {
+            "kafka.bootstrap.servers": self.bootstrap_servers,
+            "kafka.request.timeout.ms": str(CLIENT_TIMEOUT_MS),
+        }
         if self.username is None:
             return options
         login = f"username={_login_text(self.username)} password={_login_text(self.password)}"
@@ -92,6 +111,7 @@ class KafkaBroker:
         }
 
     def subscription_options(self, group: str, topics: Sequence[str]) -> dict[str, str]:
+        """The connector options for reading the topics as a consumer group."""
         return self.connection_options() | {
             "subscribe": ",".join(checked_topics(topics)),
             "startingOffsets": "earliest",
@@ -106,42 +126,45 @@ class KafkaBroker:
     def send(self, records: DataFrame, topic: str) -> None:
         """Write key and value records, returning only when every replica has acknowledged them all."""
         options = self.connection_options() | {"topic": topic, "kafka.acks": "all"}
-        try:
+        with _delivery_to(topic):
             records.write.format("kafka").options(**options).save()
-        except (Py4JJavaError, PySparkException) as error:
-            raise DeliveryError(f"delivery to topic {topic!r} failed") from error
 
     def publish(self, rows: DataFrame, topic: str) -> None:
         """Send each row as one keyless message."""
-        self.send(as_records(rows), topic)
+        self.send(rows_to_records(rows), topic)
 
 
 @dataclass(frozen=True)
 class FolderBroker:
     """Topics kept as tables of numbered records, for environments without a broker.
 
-    ``partitions`` defaults to the session's number of shuffle partitions.
+    Records are dealt out evenly over ``partitions``, by default the session's number of shuffle
+    partitions. Of one call either all records are delivered or none.
     """
 
     lake: Lakehouse
     partitions: int | None = None
 
+    def send(self, records: DataFrame, topic: str) -> None:
+        """Append key and value records."""
+        self._append(records.repartition(self._partition_count()), topic)
+
     def publish(self, rows: DataFrame, topic: str) -> None:
-        """Append each row as one keyless message. Either all of them are delivered or none."""
-        table = self.lake.table(topic).create_if_absent(StructType.fromDDL(_RECORD_SCHEMA))
-        count = self.partitions or int(self.lake.spark.conf.get("spark.sql.shuffle.partitions"))
-        ends = dict(table.read().groupBy("partition_id").agg(F.max("record_offset") + 1).collect())
-        end_offsets = F.expr(f"array({', '.join(f'{ends.get(number, 0)}L' for number in range(count))})")
-        # Rows are dealt out evenly, whatever their content, and numbered by the task that writes them:
-        # the low 33 bits of a monotonic id count a task's rows from zero.
-        numbered = as_records(rows.repartition(count)).withColumns(
-            {"partition_id": F.spark_partition_id(), "record_offset": F.monotonically_increasing_id() % (1 << 33)}
-        )
-        try:
-            table.append(numbered.withColumn("record_offset", F.col("record_offset") + F.get(end_offsets, "partition_id")))
-        except (Py4JJavaError, PySparkException) as error:
-            raise DeliveryError(f"delivery to topic {topic!r} failed") from error
+        """Append each row as one keyless message. Rows are shuffled before they swell into JSON."""
+        self._append(rows_to_records(rows.repartition(self._partition_count())), topic)
 
     def records(self, topic: str) -> DataFrame:
         """Every record of a topic with its partition and offset."""
         return self.lake.table(topic).read().select(F.lit(topic).alias("topic"), "*")
+
+    def _partition_count(self) -> int:
+        return self.partitions or shuffle_partitions(self.lake.spark)
+
+    def _append(self, dealt: DataFrame, topic: str) -> None:
+        """Each task writes one topic partition and numbers its own records, so no window is needed."""
+        with _delivery_to(topic):
+            table = self.lake.table(topic).create_if_absent(StructType.fromDDL(_RECORD_SCHEMA))
+            sizes = dict(collect_bounded(table.read().groupBy("partition_id").count(), "topic partitions"))
+            ends = F.lit([sizes.get(number, 0) for number in range(self._partition_count())])
+            offset = F.get(ends, F.spark_partition_id()) + F.monotonically_increasing_id() % _IDS_PER_TASK
+            table.append(dealt.withColumns({"partition_id": F.spark_partition_id(), "record_offset": offset}))

@@ -1,4 +1,4 @@
-"""A folder of source extracts, each a Parquet file or folder called ``<name>.parquet``."""
+"""A folder of source extracts, each a file or folder named after its table and format: ``<name>.parquet``."""
 
 from __future__ import annotations
 
@@ -10,33 +10,51 @@ from tierlake.sources.files import Folder, escape_glob
 from tierlake.sources.schemas import SCHEMAS
 from tierlake.sources.table import MissingTable
 
+# Standard CSV with a header line: quotes are doubled, and values keep their spaces and line breaks.
+CSV_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 @dataclass(frozen=True)
 class Extracts:
-    """Reads extracts by name.
+    """Reads extracts by name, in any of Spark's file formats.
 
-    Set ``hybrid_calendar`` for files from writers that counted days before 1582 in the Julian calendar.
+    Set ``hybrid_calendar`` for Parquet from writers that counted days before 1582 in the Julian calendar.
     """
 
     spark: SparkSession
     folder: str
+    file_format: str = "parquet"
     hybrid_calendar: bool = False
 
     def read(self, name: str) -> DataFrame:
-        """An extract under its declared schema, or under the files' own if none is declared."""
-        reader = self.spark.read.options(**self._calendar_options())
-        if name in SCHEMAS:
-            reader = reader.schema(SCHEMAS[name])
-        elif "/" in name or not Folder(self.spark, self.folder).has(f"{name}.parquet"):
+        """An extract under its declared schema, which spares Spark a look at the files."""
+        reader = self.spark.read.options(**self._options()).schema(SCHEMAS[name])
+        return reader.load(escape_glob(f"{self.folder}/{self._file_name(name)}"), self.file_format)
+
+    def read_as_delivered(self, name: str) -> DataFrame:
+        """Any extract with the columns that its files have, so that a column added at the source is not lost."""
+        if "/" in name or not Folder(self.spark, self.folder).has(self._file_name(name)):
             raise MissingTable(f"there is no extract {name!r} in {self.folder}")
-        return reader.parquet(escape_glob(f"{self.folder}/{name}.parquet"))
+        reader = self.spark.read.options(**self._options())
+        return reader.load(escape_glob(f"{self.folder}/{self._file_name(name)}"), self.file_format)
 
     def stream(self, name: str) -> DataFrame:
         """An extract as a stream from its beginning, under its declared schema."""
-        reader = self.spark.readStream.options(**self._calendar_options()).schema(SCHEMAS[name])
+        reader = self.spark.readStream.options(**self._options()).schema(SCHEMAS[name])
         # The file source refuses the plain path of a single file, but takes it as a one-item pattern.
-        return reader.parquet(f"{escape_glob(str(self.folder))}/{{{name}.parquet}}")
+        return reader.load(f"{escape_glob(str(self.folder))}/{{{self._file_name(name)}}}", self.file_format)
+
+    def _file_name(self, name: str) -> str:
+        return f"{name}.{self.file_format}"
 
-    def _calendar_options(self) -> dict[str, str]:
-        mode = "LEGACY" if self.hybrid_calendar else "CORRECTED"
-        return {"datetimeRebaseMode": mode, "int96RebaseMode": mode}
+    def _options(self) -> dict[str, str]:
+        if self.file_format == "csv":
+            return CSV_DIALECT
+        calendar = "LEGACY" if self.hybrid_calendar else "CORRECTED"
+        return {"datetimeRebaseMode": calendar, "int96RebaseMode": calendar}

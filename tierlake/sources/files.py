@@ -3,29 +3,11 @@
 from __future__ import annotations
 
 import re
-import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-from tierlake.session import is_single_machine, scoped_settings
-
-# Spark lists more folders than this with a job of one task each.
-_LISTING_JOB_THRESHOLD = 32
-_listing_lock = threading.Lock()
-
-
-@contextmanager
-def direct_listing(spark: SparkSession, folders: int) -> Iterator[None]:
-    """Have Spark list this many folders without a job if it runs on one machine, where a job only costs time."""
-    if folders <= _LISTING_JOB_THRESHOLD or not is_single_machine(spark):
-        yield
-        return
-    with _listing_lock, scoped_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": str(folders)}):
-        yield
-
 
 def escape_glob(path: str) -> str:
     """The path with wildcard characters made literal."""
@@ -37,13 +19,12 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        # PySpark has no file API of its own, so this is the one place that reaches into the JVM.
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def _child(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
-
     def has(self, name: str) -> bool:
+        """Whether there is a file or folder of this name."""
         return self._fs.exists(self._child(name))
 
     def glob(self, pattern: str) -> list[str]:
@@ -53,6 +34,7 @@ class Folder:
         return sorted("/".join(match.getPath().toString().split("/")[-levels:]) for match in matches)
 
     def make(self, name: str) -> None:
+        """Create a folder, and its parents, if absent."""
         self._fs.mkdirs(self._child(name))
 
     def move(self, name: str, new_name: str) -> None:
@@ -63,6 +45,7 @@ class Folder:
             raise OSError(f"could not move {name} to {new_name} in {self.path}")
 
     def read_text(self, name: str) -> str:
+        """The content of a small file."""
         stream = self._fs.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -78,3 +61,6 @@ class Folder:
         finally:
             stream.close()
         self.move(draft, name)
+
+    def _child(self, name: str) -> JavaObject:
+        return self._hadoop_path(f"{self.path}/{name}")

@@ -2,30 +2,23 @@
 
 from __future__ import annotations
 
-import json
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tierlake.functions.mainframe import Picture
+from tierlake.sources.extracts import CSV_DIALECT
+from tierlake.sources.small_lists import collect_bounded, local_rows
 from tierlake.sources.table import StoredTable
 
+MAPPING_TABLE = "field_mapping"
 MAPPING_SCHEMA = (
     "vsam_file_name string, vsam_field_name string, col_order int, cobol_data_type string, spark_data_type string"
 )
 
-# Standard CSV with a header line: quotes are doubled, and values keep their spaces and line breaks.
-CSV_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 
 class Field(NamedTuple):
     """One field of a mainframe file."""
@@ -35,19 +28,23 @@ class Field(NamedTuple):
     picture: str | None
     type_name: str | None
 
+    @property
+    def storage(self) -> Picture:
+        """How the field lies in a binary record."""
+        if self.picture is None:
+            raise ValueError(f"field {self.name!r} has no picture, so later fields cannot be located")
+        return Picture.of(self.picture)
+
 
 def fields_of_types(types: Mapping[str, str]) -> list[Field]:
     """A mapping for text fields, from their names and types in order."""
     return [Field(name, order, None, type_name) for order, (name, type_name) in enumerate(types.items(), 1)]
 
 
-def mapping_of(file_names: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Mapping rows that give the same fields to each file in a single column of names."""
-    entries = F.from_json(
-        F.lit(json.dumps([field._asdict() for field in fields])),
-        "array<struct<name: string, order: int, picture: string, type_name: string>>",
-    )
-    return file_names.select("*", F.inline(entries)).toDF(*StructType.fromDDL(MAPPING_SCHEMA).names)
+def mapping_rows(spark: SparkSession, fields_by_name: Mapping[str, Sequence[Field]]) -> DataFrame:
+    """Mapping rows for files whose fields are declared in code."""
+    rows = [(file_name, *field) for file_name, fields in fields_by_name.items() for field in fields]
+    return local_rows(spark, rows, MAPPING_SCHEMA)
 
 
 def read_mapping_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -55,34 +52,38 @@ def read_mapping_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MAPPING_SCHEMA).options(**CSV_DIALECT, mode="FAILFAST").csv(path)
 
 
-def load_mapping_once(table: StoredTable, csv_path: str) -> bool:
-    """Store the mapping file as ``table`` unless that exists, and say whether it was written."""
-    if table.exists:
-        return False
-    table.replace(read_mapping_csv(table.spark, csv_path))
-    return True
-
-
 def mapping_in_control(control: DataFrame) -> DataFrame:
     """The mapping rows that the control table carries in its ``field_mapping`` lists."""
     entries = control.select(
         F.concat("target_schema", F.lit("_"), "target_table").alias("vsam_file_name"),
         F.explode("field_mapping").alias("entry"),
     )
-    return entries.where("entry IS NOT NULL").select("vsam_file_name", "entry.*")
+    return entries.where(F.isnotnull("entry")).select("vsam_file_name", "entry.*")
+
+
+def store_mapping_once(table: StoredTable, mapping: DataFrame) -> bool:
+    """Store mapping rows as ``table`` unless that exists, and say whether it was written."""
+    if table.exists:
+        return False
+    table.replace(mapping)
+    return True
 
 
 def fields_by_file(mapping: DataFrame, file_names: Collection[str]) -> dict[str, list[Field]]:
-    """The named and numbered fields of some files, in order. There are only as many as the files have columns."""
-    rows = mapping.where(F.col("vsam_file_name").isin(list(file_names)))
-    fields: dict[str, list[Field]] = {}
-    for file_name, *field in rows.where("trim(vsam_field_name) != '' AND col_order IS NOT NULL").distinct().collect():
-        fields.setdefault(file_name, []).append(Field(*field))
+    """The named and numbered fields of some files, in order."""
+    usable = mapping.where(F.col("vsam_file_name").isin(list(file_names))).where(
+        "trim(vsam_field_name) != '' AND col_order IS NOT NULL"
+    )
+    fields = defaultdict(set)
+    for file_name, *field in collect_bounded(usable, "mapped fields"):
+        fields[file_name].add(Field(*field))
     return {name: sorted(found, key=lambda field: (field.order, str(field))) for name, found in fields.items()}
 
 
 def read_fixed_records(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFrame:
-    """Mainframe files with these fields as one binary ``record`` per row. Spark splits them at record boundaries."""
-    length = sum(Picture.of(field.picture or "").width for field in fields)
-    records = spark.sparkContext.binaryRecords(path, length)
+    """Mainframe files with these fields as one binary ``record`` per row.
+
+    Only the RDD reader splits such a file at record boundaries; ``binaryFile`` gives it whole to one task.
+    """
+    records = spark.sparkContext.binaryRecords(path, sum(field.storage.width for field in fields))
     return spark.createDataFrame(records, "binary", verifySchema=False).toDF("record")

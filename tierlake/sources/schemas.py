@@ -4,7 +4,12 @@ from __future__ import annotations
 
 WEEKS_KEPT = 13
 WEEKLY_MEASURES = ("distribution", "movement", "out_of_stocks")
-WEEKLY_COLUMNS = [f"week_{measure}_{week}" for measure in WEEKLY_MEASURES for week in range(1, WEEKS_KEPT + 1)]
+
+
+def weekly_columns(measure: str) -> list[str]:
+    """The item master's columns that hold a measure per past week, newest first."""
+    return [f"week_{measure}_{week}" for week in range(1, WEEKS_KEPT + 1)]
+
 
 # The fields of a mainframe item history record in order, with the type that each holds.
 HISTORY_FIELD_TYPES = {
@@ -68,7 +73,8 @@ SCHEMAS = {
         repack_factor int, vendor_ti int, vendor_hi int, total_due_in_cases int, itemnounit bigint,
         ship_case_weight decimal(9,2), termination_date date, vendor_case_weight decimal(9,2), ytd_distribution int,
         ytd_movement int, ytd_out_of_stocks int, wtd_distribution int, wtd_movement int,
-        {", ".join(f"{name} int" for name in WEEKLY_COLUMNS)}, {_EFFECTIVE_PERIOD}""",
+        {", ".join(f"{name} int" for measure in WEEKLY_MEASURES for name in weekly_columns(measure))},
+        {_EFFECTIVE_PERIOD}""",
     "item_allocation": f"""
         allocation_sid bigint, div_id string, item_number bigint, distr_qty_type_1 string, distr_qty_amount_1 int,
         distr_qty_type_2 string, distr_qty_amount_2 int, {_EFFECTIVE_PERIOD}""",

@@ -1,14 +1,25 @@
-"""DataFrames for the handful of rows that a job itself produces, such as outcomes and timings."""
+"""The way in and out of Spark for the short lists that steer a job, such as control rows, load times and outcomes."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# More than a decade of hourly loads or two centuries of daily partitions.
+MAX_LIST_LENGTH = 100_000
+
+
+def collect_bounded(rows: DataFrame, what: str) -> list[Row]:
+    """All rows of a list that must be short. If it is not, the job fails rather than go on with a part of it."""
+    found = rows.limit(MAX_LIST_LENGTH + 1).collect()
+    if len(found) > MAX_LIST_LENGTH:
+        raise ValueError(f"there are over {MAX_LIST_LENGTH} {what}")
+    return found
+
 
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """Tuples as a DataFrame. Going through Arrow gives Spark their exact size and starts no Python workers."""

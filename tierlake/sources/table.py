@@ -1,7 +1,8 @@
 """Parquet tables that a job can rewrite while it reads them, and that a stopped job leaves intact.
 
-Spark's own overwrite deletes the old files before it writes the new ones. Here every write goes to a
-new folder, and a small pointer file, created last, lists the folders that make up the table::
+Spark's own overwrite deletes the old files before it writes the new ones. Here Spark writes plain
+partitioned Parquet to a new folder, and a small pointer file, created last, lists the folders that
+make up the table::
 
     <table>/data/write_id=w1f3/dt_sid=20240304/part-*.parquet
     <table>/versions/0000000002.json
@@ -17,17 +18,20 @@ from typing import Any, NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierlake.functions.names import quoted, quoted_all
-from tierlake.sources.files import Folder, direct_listing, escape_glob
-from tierlake.sources.local_rows import local_rows
+from tierlake.functions.columns import quoted
+from tierlake.session import is_single_machine, planning_settings
+from tierlake.sources.files import Folder, escape_glob
+from tierlake.sources.small_lists import collect_bounded, local_rows
 
+# The values of the partition columns, as the text that Spark puts in folder names.
 Partition = tuple[str | None, ...]
 Notes = Mapping[str, Any] | Callable[[], Mapping[str, Any]] | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-MAX_PARTITIONS = 1_000_000
+_LISTING_JOB_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 
 class MissingTable(LookupError):
@@ -42,20 +46,14 @@ class Snapshot(NamedTuple):
 
 
 @dataclass(frozen=True)
-class _Version:
-    number: int = 0
+class _Pointer:
+    version: int = 0
     schema: dict | None = None
     partition_by: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
 
-def _folder_text(value: str | None) -> str:
-    if value is None:
-        return _NULL_PARTITION
-    return "".join(quote(character, safe=" ") if character.isascii() else character for character in value)
-
-
 def _partition_of(folder: str) -> Partition:
     values = (level.partition("=")[2] for level in folder.split("/")[1:])
     return tuple(None if value == _NULL_PARTITION else unquote(value) for value in values)
@@ -63,7 +61,15 @@ def _partition_of(folder: str) -> Partition:
 
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bring each partition's rows together for writing. Spark splits large partitions and packs small ones."""
-    return rows.hint("rebalance", *quoted_all(partition_by)) if partition_by else rows
+    return rows.hint("rebalance", *map(quoted, partition_by)) if partition_by else rows
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Rows in the order and types of ``schema``. Columns they lack become null; surplus ones are an error."""
+    surplus = {name.lower() for name in rows.columns} - {name.lower() for name in schema.names}
+    if surplus:
+        raise ValueError(f"the table has no columns {sorted(surplus)}")
+    return rows.to(schema.toNullable())
 
 
 class StoredTable:
@@ -74,8 +80,8 @@ class StoredTable:
 
     The write methods share two options. ``notes`` are small facts, such as the last load applied, that
     become visible together with the rows and stay until overwritten; a function is called after the
-    rows are written, so it can report what was observed on the way. ``finish`` is applied to the rows
-    in the very stage that writes them, where Spark keeps exactly one attempt of each task.
+    rows are written, so it can report what was observed on the way. ``shuffle=False`` says that the
+    rows already lie together by partition.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -83,152 +89,146 @@ class StoredTable:
         self.path = path.rstrip("/")
         self._folder = Folder(spark, self.path)
         pointers = self._folder.glob("versions/*.json")
-        self._version = self._load(pointers[-1]) if pointers else _Version()
+        self._pointer = self._load(pointers[-1]) if pointers else _Pointer()
 
     @property
     def exists(self) -> bool:
-        return self._version.schema is not None
+        """Whether the table has been created and not dropped since."""
+        return self._pointer.schema is not None
 
     @property
     def schema(self) -> StructType:
+        """The columns, partition columns included, in the order in which they are read."""
         if not self.exists:
             raise MissingTable(f"there is no table at {self.path}")
-        return StructType.fromJson(self._version.schema)
+        return StructType.fromJson(self._pointer.schema)
 
     @property
     def partition_by(self) -> list[str]:
-        return list(self._version.partition_by)
+        """The columns by which the table is partitioned."""
+        return list(self._pointer.partition_by)
+
+    @property
+    def partitions(self) -> set[Partition]:
+        """The stored partitions. An unpartitioned table is the one partition ``()``."""
+        return set(map(_partition_of, self._pointer.folders))
 
     @property
     def version(self) -> int:
         """The number of writes so far."""
-        return self._version.number
+        return self._pointer.version
 
     @property
     def notes(self) -> Mapping[str, Any]:
-        return self._version.notes
+        """What the writes so far have noted."""
+        return self._pointer.notes
 
     def past_notes(self) -> Iterator[Mapping[str, Any]]:
         """The notes of every version, newest first."""
-        return (self._load(self._pointer(number)).notes for number in range(self.version, 0, -1))
+        return (self._load(self._pointer_name(version)).notes for version in range(self.version, 0, -1))
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows of the table, or of some partitions. Later writes do not affect the result."""
         schema = self.schema
-        folders = [name for name in self._version.folders if partitions is None or _partition_of(name) in partitions]
-        if not folders:
+        paths = [
+            escape_glob(f"{self.path}/data/{name}")
+            for name in self._pointer.folders
+            if partitions is None or _partition_of(name) in partitions
+        ]
+        if not paths:
             return local_rows(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        with direct_listing(self.spark, len(folders)):
-            rows = reader.parquet(*[escape_glob(f"{self.path}/data/{name}") for name in folders])
-        return rows.selectExpr(*quoted_all(schema.names))
+        if not is_single_machine(self.spark):
+            return reader.parquet(*paths).to(schema)
+        # Spark lists many folders with a job of one task each, which on one machine only costs time.
+        with planning_settings(self.spark, {_LISTING_JOB_THRESHOLD: str(len(paths))}):
+            return reader.parquet(*paths).to(schema)
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions of this table into which the rows fall. An unpartitioned table is one partition."""
+        """The partitions of this table into which the rows fall."""
         if not self.partition_by:
             return {()}
-        values = rows.selectExpr(*quoted_all(self.partition_by)).distinct()
-        as_folder_text = values.selectExpr(*[f"nullif(string({name}), '')" for name in quoted_all(self.partition_by)])
-        found = as_folder_text.limit(MAX_PARTITIONS + 1).collect()
-        if len(found) > MAX_PARTITIONS:
-            raise ValueError(f"{self.partition_by} would split {self.path} into over {MAX_PARTITIONS} folders")
-        return {tuple(row) for row in found}
+        values = rows.select(*self.partition_by).distinct()
+        as_text = values.select(*[F.col(name).cast("string") for name in self.partition_by])
+        return {tuple(text or None for text in row) for row in collect_bounded(as_text, f"partitions of {self.path}")}
 
     def partitions_matching(self, rows: DataFrame, keys: Collection[str]) -> set[Partition]:
         """The stored partitions that can hold a row with the same ``keys`` as one of ``rows``."""
-        stored = {_partition_of(name) for name in self._version.folders}
+        stored = self.partitions
         return stored & self.partitions_of(rows) if stored and set(self.partition_by) <= set(keys) else stored
 
     def create_if_absent(self, schema: StructType, partition_by: Sequence[str] = ()) -> StoredTable:
+        """Make an empty table unless there is one."""
         if not self.exists:
             self._publish(schema, partition_by, [], None)
         return self
 
     def set_schema(self, schema: StructType) -> None:
         """Add or reorder columns without touching a file: rows written earlier read as null in new columns."""
-        self._publish(schema, self.partition_by, self._version.folders, None)
+        self._publish(schema, self.partition_by, self._pointer.folders, None)
 
     def annotate(self, notes: Notes) -> None:
         """Change the notes alone."""
-        self._publish(self.schema, self.partition_by, self._version.folders, notes)
+        self._publish(self.schema, self.partition_by, self._pointer.folders, notes)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), notes: Notes = None) -> StoredTable:
+    def replace(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), notes: Notes = None, shuffle: bool = True
+    ) -> StoredTable:
         """Make ``rows`` the whole table, with their schema and this partitioning, whether or not it exists."""
-        self._publish(rows.schema, partition_by, self._write(clustered(rows, partition_by), partition_by), notes)
+        self._publish(rows.schema, partition_by, self._write(rows, partition_by, shuffle), notes)
         return self
 
-    def append(self, rows: DataFrame, notes: Notes = None) -> None:
-        self.rewrite((), rows, notes)
+    def append(self, rows: DataFrame, notes: Notes = None, shuffle: bool = True) -> None:
+        """Add rows. No stored file is read or changed."""
+        self.rewrite((), rows, notes, shuffle)
 
     def rewrite(
-        self,
-        partitions: Collection[Partition],
-        rows: DataFrame,
-        notes: Notes = None,
-        finish: Callable[[DataFrame], DataFrame] | None = None,
+        self, partitions: Collection[Partition], rows: DataFrame, notes: Notes = None, shuffle: bool = True
     ) -> None:
         """Drop ``partitions`` and add ``rows`` in one step. The files of other partitions stay as they are."""
-        rows = clustered(rows, self.partition_by)
-        rows = conform(finish(rows) if finish else rows, self.schema)
-        self._swap(partitions, self._write(rows, self.partition_by), notes)
+        kept = [name for name in self._pointer.folders if _partition_of(name) not in partitions]
+        added = self._write(conform(rows, self.schema), self.partition_by, shuffle)
+        self._publish(self.schema, self.partition_by, kept + added, notes)
 
-    def replace_partition(self, partition: Partition, rows: DataFrame, notes: Notes = None) -> None:
-        """Make ``rows`` the content of one partition, which needs neither a shuffle nor a sort."""
-        levels = "".join(f"/{name}={_folder_text(value)}" for name, value in zip(self.partition_by, partition, strict=True))
-        self._swap({partition}, self._write(conform(rows, self.schema).drop(*self.partition_by), (), levels), notes)
+    def drop(self) -> None:
+        """Make the table absent if it is not. Its files become ``unused_folders``."""
+        if self.exists:
+            self._store(_Pointer(self.version + 1))
 
     def unused_folders(self) -> list[str]:
         """Data folders that this version does not use, for a retention policy to clear while no job runs."""
-        used = set(self._version.folders)
+        used = set(self._pointer.folders)
         used_writes = {name.partition("/")[0] for name in used}
-        writes = [name.removeprefix("data/") for name in self._folder.glob("data/write_id=*")]
-        unused = [name for name in writes if name not in used_writes]
-        unused += [name for write in used_writes for name in self._leaves(write, self.partition_by) if name not in used]
-        return sorted(f"{self.path}/data/{name}" for name in unused)
+        writes = {name.removeprefix("data/") for name in self._folder.glob("data/write_id=*")}
+        replaced = {name for write in used_writes for name in self._leaves(write, self.partition_by)} - used
+        return sorted(f"{self.path}/data/{name}" for name in (writes - used_writes) | replaced)
 
-    def _swap(self, dropped: Collection[Partition], added: list[str], notes: Notes) -> None:
-        kept = [name for name in self._version.folders if _partition_of(name) not in dropped]
-        self._publish(self.schema, self.partition_by, kept + added, notes)
-
-    def _write(self, rows: DataFrame, partition_by: Sequence[str], levels: str = "") -> list[str]:
-        folder = f"write_id=w{uuid.uuid4().hex}{levels}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        writer.partitionBy(*partition_by).parquet(f"{self.path}/data/{folder}")
-        return self._leaves(folder, partition_by) if partition_by else [folder]
+    def _write(self, rows: DataFrame, partition_by: Sequence[str], shuffle: bool) -> list[str]:
+        write = f"write_id=w{uuid.uuid4().hex}"
+        writer = (clustered(rows, partition_by) if shuffle else rows).write.partitionBy(*partition_by)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{self.path}/data/{write}")
+        return self._leaves(write, partition_by)
 
     def _leaves(self, write: str, partition_by: Sequence[str]) -> list[str]:
         pattern = "/".join(["data", write, *["*=*"] * len(partition_by)])
         return [name.removeprefix("data/") for name in self._folder.glob(pattern)]
 
     def _publish(self, schema: StructType, partition_by: Sequence[str], folders: list[str], notes: Notes) -> None:
-        merged_notes = {**self.notes, **((notes() if callable(notes) else notes) or {})}
-        version = _Version(self.version + 1, schema.toNullable().jsonValue(), list(partition_by), folders, merged_notes)
+        all_notes = {**self.notes, **((notes() if callable(notes) else notes) or {})}
+        self._store(_Pointer(self.version + 1, schema.toNullable().jsonValue(), list(partition_by), folders, all_notes))
+
+    def _store(self, pointer: _Pointer) -> None:
         if not self.version:
             self._folder.make("versions")
-        self._folder.create_text(self._pointer(version.number), json.dumps(asdict(version)))
-        self._version = version
+        self._folder.create_text(self._pointer_name(pointer.version), json.dumps(asdict(pointer)))
+        self._pointer = pointer
 
-    def _load(self, pointer: str) -> _Version:
-        return _Version(**json.loads(self._folder.read_text(pointer)))
+    def _load(self, name: str) -> _Pointer:
+        return _Pointer(**json.loads(self._folder.read_text(name)))
 
     @staticmethod
-    def _pointer(number: int) -> str:
-        return f"versions/{number:010d}.json"
-
-
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Rows in the order and types of ``schema``. Columns they lack become null; surplus ones are an error."""
-    given = {name.lower() for name in rows.columns}
-    surplus = given - {name.lower() for name in schema.names}
-    if surplus:
-        raise ValueError(f"the table has no columns {sorted(surplus)}")
-    return rows.selectExpr(
-        *[
-            f"CAST({quoted(column.name) if column.name.lower() in given else 'NULL'} "
-            f"AS {column.dataType.simpleString()}) AS {quoted(column.name)}"
-            for column in schema
-        ]
-    )
+    def _pointer_name(version: int) -> str:
+        return f"versions/{version:010d}.json"
 
 
 @dataclass(frozen=True)
@@ -239,19 +239,24 @@ class Lakehouse:
     root: str
 
     def table(self, name: str) -> StoredTable:
-        # Names come from a hand-kept control table, so they are escaped to stay inside the root.
-        if not name:
-            raise ValueError("a table needs a name")
-        return StoredTable(self.spark, f"{self.root}/{quote(name, safe='').replace('.', '%2E')}")
+        """A handle on the named table, which need not exist."""
+        # Names come from a hand-kept control table, so they are escaped to give a folder inside the root.
+        folder = quote(name, safe="").replace(".", "%2E") or "%"
+        return StoredTable(self.spark, f"{self.root}/{folder}")
 
     def find(self, name: str | None) -> Snapshot | None:
         """The named table's rows and partitioning, or None if there is no such table."""
-        table = self.table(name) if name else None
+        table = None if name is None else self.table(name)
         return Snapshot(table.read(), table.partition_by) if table and table.exists else None
 
+    def tables(self) -> dict[str, StoredTable]:
+        """The tables that exist, by name."""
+        names = [unquote(match.partition("/")[0]) for match in Folder(self.spark, self.root).glob("*/versions")]
+        return {name: table for name in names if (table := self.table(name)).exists}
+
     def register_views(self) -> list[str]:
         """Make each table available to ``spark.sql`` as a temporary view of its name, and return the names."""
-        names = [unquote(match.partition("/")[0]) for match in Folder(self.spark, self.root).glob("*/versions")]
-        for name in names:
-            self.table(name).read().createOrReplaceTempView(quoted(name))
-        return names
+        tables = self.tables()
+        for name, table in tables.items():
+            table.read().createOrReplaceTempView(quoted(name))
+        return list(tables)

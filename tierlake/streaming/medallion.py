@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierlake.functions.times import utc_instant, utc_wall_clock
+from tierlake.session import SHUFFLE_PARTITIONS
 from tierlake.streaming.readings import MEASURES, parse_readings, weather_only
 from tierlake.streaming.store import StreamStore
 
