@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierlake.functions.times import floor_time, run_hour
 from tierlake.plans.feed import partition_offsets
 from tierlake.queries.weather import DELIVERY_SPAN, message_stream, replay_by_fetch_time
 from tierlake.queries.workspace import new_lake, new_store, read
-from tierlake.sources.broker import FolderBroker, decode_records
+from tierlake.sources.broker import FolderBroker, records_to_rows
 from tierlake.streaming.consumer import batch_statistics, consume, group_table, with_statistics
+from tierlake.streaming.store import StreamTable
 
 
 def topic_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the weather and heartbeat topics from the earliest position, each message as text."""
     store, group = new_store(spark), "monitor"
     consume(store, message_stream(spark, data_dir), group, ["weather", "heartbeat"])
-    return store.read(*group_table(group))
+    return store.read(group_table(group))
 
 
 CONSUMED_MESSAGES_SQL = """
@@ -29,28 +30,28 @@ def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every invoice line to a topic, then read the topic back with each message's partition and offset."""
     invoices, broker = read(spark, data_dir, "invoice_detail"), FolderBroker(new_lake(spark))
     broker.publish(invoices, "invoices")
-    return decode_records(broker.records("invoices"), invoices.schema)
+    return records_to_rows(broker.records("invoices"), invoices.schema)
+
+
+# Everything but the partition and the offset.
+PUBLISHED_LINES_SQL = "SELECT 'invoices' AS topic, * FROM invoice_detail"
 
 
 def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all topics to a running ingest stream, and report what it measured for each delivery."""
     store, replay = new_store(spark, live=True), replay_by_fetch_time(read(spark, data_dir, "hub_messages"))
     keep_every_batch = {"spark.sql.streaming.numRecentProgressUpdates": str(100 * (len(replay.deliveries) + 1))}
-    query = store.append(with_statistics(replay.stream()), "bronze", "messages", keep_every_batch)
+    query = store.append(with_statistics(replay.stream()), StreamTable("bronze", "messages"), keep_every_batch)
     replay.feed(query)
+    in_order = Window.orderBy("delivery_start")
     return (
         batch_statistics(spark, query)
-        .groupBy(floor_time("min_fetched_time", DELIVERY_SPAN).alias("delivery_start"))
-        .agg(
-            *[F.expr(f"sum({name}) AS {name}") for name in ("input_rows", "body_bytes", "duration_ms")],
-            F.expr("min(min_enqueued_time) AS min_enqueued_time"),
-            F.expr("max(max_enqueued_time) AS max_enqueued_time"),
-        )
-        .selectExpr(
-            "row_number() OVER (ORDER BY delivery_start) AS delivery_number",
+        .withColumn("delivery_start", floor_time("min_fetched_time", DELIVERY_SPAN))
+        .select(
+            F.row_number().over(in_order).alias("delivery_number"),
             "delivery_start",
             "input_rows",
-            "sum(input_rows) OVER (ORDER BY delivery_start) AS total_rows",
+            F.sum("input_rows").over(in_order).alias("total_rows"),
             "body_bytes",
             "min_enqueued_time",
             "max_enqueued_time",
@@ -84,11 +85,10 @@ PARTITION_OFFSETS_SQL = """
 
 def run_hour_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stamp each message with the run hour of its event time: Chicago wall-clock time, to the nearest hour."""
-    messages = read(spark, data_dir, "hub_messages")
-    return messages.select("topic", "partition_id", "sequence_number", "enqueued_time", run_hour("enqueued_time").alias("run_ts"))
+    messages = read(spark, data_dir, "hub_messages").select("topic", "partition_id", "sequence_number", "enqueued_time")
+    return messages.withColumn("run_ts", run_hour("enqueued_time"))
 
 
 RUN_HOURS_SQL = """
-    SELECT topic, partition_id, sequence_number, enqueued_time,
-           date_trunc('hour', timezone('America/Chicago', timezone('UTC', enqueued_time)) + INTERVAL 30 MINUTE) AS run_ts
-    FROM hub_messages"""
+    SELECT topic, partition_id, sequence_number, enqueued_time, date_trunc('hour', local + INTERVAL 30 MINUTE) AS run_ts
+    FROM (SELECT *, timezone('America/Chicago', timezone('UTC', enqueued_time)) AS local FROM hub_messages)"""

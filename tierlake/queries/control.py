@@ -7,12 +7,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tierlake.plans.audits import log_coverage, log_health
-from tierlake.plans.control import NewTable, Selection, add_from_template, in_run_order, pending_loads, promote
-from tierlake.plans.run_log import newest_logged_slice
+from tierlake.plans.control import (
+    CONTROL_TABLE,
+    NewTable,
+    Selection,
+    add_from_template,
+    in_run_order,
+    pending_loads,
+    promote,
+)
+from tierlake.plans.run_log import RunLog, newest_logged_slice
 from tierlake.queries.sql_parts import greatest, keyed
-from tierlake.queries.workspace import log_of, new_lake, published, read
-from tierlake.sources.table import conform
+from tierlake.queries.workspace import new_lake, published, read
 
+# The hour of the run that stopped midway, and that the ready-made runs resume.
 RUN_TIME = datetime(2024, 3, 25, 3)
 
 _RAW_LIST_COLUMNS = """control_id topic primary_key source_schema source_table target_schema target_table source_format
@@ -36,9 +44,9 @@ def pending_loads_sql(topic: str, layer: str) -> str:
 
 def raw_work_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly database tables of the supply topic that the raw run still has to land."""
-    selection = Selection("supply", trigger_frequency="Hourly", source_type="Database", source_schemas=["DC", "GL", "EDW"])
+    hourly = Selection("supply", source_type="Database", trigger_frequency="Hourly", source_schemas=["DC", "GL", "EDW"])
     control, log = read(spark, data_dir, "load_control"), read(spark, data_dir, "load_log")
-    return pending_loads(control, selection, log, "raw", RUN_TIME).selectExpr(*_RAW_LIST_COLUMNS)
+    return pending_loads(control, hourly, log, "raw", RUN_TIME).select(*_RAW_LIST_COLUMNS)
 
 
 RAW_WORK_LIST_SQL = f"""
@@ -50,13 +58,13 @@ def curated_work_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supply tables that the curated run still has to load, in order, and how each is loaded."""
     control, log = read(spark, data_dir, "load_control"), read(spark, data_dir, "load_log")
     pending = pending_loads(control, Selection("supply"), log, "curated", RUN_TIME)
-    return in_run_order(pending.selectExpr(*_CURATED_LIST_COLUMNS, "is_edw", "is_incremental"))
+    return in_run_order(pending.select(*_CURATED_LIST_COLUMNS, "is_edw", "is_incremental"))
 
 
 CURATED_WORK_LIST_SQL = f"""
     SELECT {", ".join(_CURATED_LIST_COLUMNS)},
-           coalesce(contains(target_schema, 'edw') AND contains(lower(load_by_date_column_name), 'start_dt'), false) AS is_edw,
-           coalesce(trim(load_type, ' ') = 'Incremental', false) AS is_incremental,
+           (contains(target_schema, 'edw') AND contains(lower(load_by_date_column_name), 'start_dt')) IS TRUE AS is_edw,
+           (trim(load_type, ' ') = 'Incremental') IS TRUE AS is_incremental,
            row_number() OVER (ORDER BY target_workspace_name NULLS FIRST, target_schema NULLS FIRST,
                                        target_table NULLS FIRST, control_id)::INTEGER AS run_order
     FROM {pending_loads_sql("supply", "curated")}"""
@@ -65,7 +73,7 @@ CURATED_WORK_LIST_SQL = f"""
 def control_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a production copy of the control table, every row pointing at production's workspace and lakehouse."""
     promoted = promote(read(spark, data_dir, "load_control"), "ws-prod", "lh-prod")
-    return published(promoted, "load_control").drop("field_mapping")
+    return published(promoted, CONTROL_TABLE).drop("field_mapping")
 
 
 PROMOTED_CONTROL_SQL = """
@@ -82,7 +90,7 @@ def control_add_from_template(spark: SparkSession, data_dir: str) -> DataFrame:
         NewTable("trailer_curated", "trailer_sid", "trailer_dim"),
     ]
     extended = add_from_template(read(spark, data_dir, "load_control"), new_tables)
-    return published(extended, "load_control").drop("field_mapping")
+    return published(extended, CONTROL_TABLE).drop("field_mapping")
 
 
 EXTENDED_CONTROL_SQL = """
@@ -97,9 +105,9 @@ EXTENDED_CONTROL_SQL = """
 
 def run_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer every logged attempt to an empty run log, which takes each outcome once."""
-    offered, log = read(spark, data_dir, "load_log"), log_of(new_lake(spark))
+    offered, log = read(spark, data_dir, "load_log"), RunLog(new_lake(spark))
     log.append(offered)
-    return conform(log.read(), offered.schema)
+    return log.read().to(offered.schema)
 
 
 _OUTCOME = "layer, source_name, schema_name, table_name, last_loaded_ts, is_successful_flag"
@@ -113,10 +121,10 @@ DISTINCT_OUTCOMES_SQL = f"""
 
 def run_log_clear_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete from a stored run log the failures of every run that also succeeded."""
-    entries, log = read(spark, data_dir, "load_log"), log_of(new_lake(spark))
+    entries, log = read(spark, data_dir, "load_log"), RunLog(new_lake(spark))
     log.take_over(entries)
     log.clear_errors()
-    return conform(log.read(), entries.schema)
+    return log.read().to(entries.schema)
 
 
 CLEARED_LOG_SQL = """
@@ -135,14 +143,16 @@ def run_log_health(spark: SparkSession, data_dir: str) -> DataFrame:
 LOG_HEALTH_SQL = """
     WITH runs AS (
         SELECT layer, schema_name, table_name, source_name, last_loaded_ts, bool_or(is_successful_flag) AS succeeded,
-               max(coalesce(new_records, 0)::BIGINT + coalesce(updated_records, 0)) FILTER (WHERE is_successful_flag) AS changed
+               max(coalesce(new_records, 0)::BIGINT + coalesce(updated_records, 0))
+                   FILTER (WHERE is_successful_flag) AS changed
         FROM load_log WHERE last_loaded_ts IS NOT NULL AND is_successful_flag IS NOT NULL GROUP BY ALL),
     marked AS (
-        SELECT *, max(last_loaded_ts) FILTER (WHERE succeeded) OVER (PARTITION BY layer, schema_name, table_name) AS last_good
+        SELECT *, max(last_loaded_ts) FILTER (WHERE succeeded)
+                      OVER (PARTITION BY layer, schema_name, table_name) AS last_good
         FROM runs)
     SELECT layer, schema_name, table_name, count(*) AS runs, count(*) FILTER (WHERE NOT succeeded) AS failed_runs,
            max(last_good) AS last_success_ts,
-           count(*) FILTER (WHERE NOT succeeded AND (last_good IS NULL OR last_loaded_ts > last_good)) AS failures_since,
+           count(*) FILTER (WHERE NOT succeeded AND (last_loaded_ts <= last_good) IS NOT TRUE) AS failures_since,
            coalesce(sum(changed), 0)::BIGINT AS changed_records
     FROM marked GROUP BY ALL"""
 
@@ -160,7 +170,8 @@ LOG_COVERAGE_SQL = """
         UNION ALL SELECT 'item_dim', last_loaded_ts, count(*) FROM item_dim GROUP BY 2),
     logged AS (
         SELECT table_name, last_loaded_ts, count(*) FILTER (WHERE is_successful_flag) AS successes FROM load_log
-        WHERE layer = 'raw' AND last_loaded_ts IS NOT NULL AND table_name IN ('invoice_detail', 'item_history', 'item_dim')
+        WHERE layer = 'raw' AND last_loaded_ts IS NOT NULL
+          AND table_name IN ('invoice_detail', 'item_history', 'item_dim')
         GROUP BY ALL)
     SELECT table_name, last_loaded_ts, coalesce(row_count, 0) AS row_count,
            CASE WHEN successes > 0 THEN 'succeeded' WHEN successes = 0 THEN 'failed' ELSE 'unlogged' END AS log_status
@@ -175,5 +186,6 @@ def incremental_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 NEWEST_LOGGED_HISTORY_SQL = """
     SELECT * FROM item_history
     WHERE last_loaded_ts = coalesce(
-        (SELECT max(last_loaded_ts) FROM load_log WHERE layer = 'raw' AND table_name = 'item_history' AND is_successful_flag),
+        (SELECT max(last_loaded_ts) FROM load_log
+         WHERE layer = 'raw' AND table_name = 'item_history' AND is_successful_flag),
         last_loaded_ts)"""

@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tierlake.functions.names import resolve_keys
+from tierlake.functions.columns import resolve_keys
 from tierlake.operators.casting import cast_by_mapping
-from tierlake.operators.loads import load_times
-from tierlake.operators.versions import change_feed
+from tierlake.operators.changes import change_feed
 from tierlake.plans.calendar import translate_date_keys, with_calendar_keys
-from tierlake.plans.control import Selection, table_loads
-from tierlake.plans.curated import CuratedLayer, CuratedTable, calendar_rules, source_period_of
+from tierlake.plans.control import Selection, table_loads, work_rows
+from tierlake.plans.curated import CuratedLayer, CuratedTable, calendar_rules, mapped_file_name, source_period_of
 from tierlake.plans.history import HISTORY_FIELDS
-from tierlake.plans.loading import RunFailed
-from tierlake.plans.run_log import LogTarget, Outcome
+from tierlake.plans.run_log import LogTarget, Outcome, RunLog
+from tierlake.plans.runs import RunFailed
 from tierlake.queries.control import RUN_TIME
 from tierlake.queries.raw import read_source
 from tierlake.queries.sql_parts import (
@@ -27,33 +25,33 @@ from tierlake.queries.sql_parts import (
     incremental_versions,
     keyed,
 )
-from tierlake.queries.workspace import SOURCE_NAME, log_of, new_lake, published, read
-from tierlake.sources.local_rows import local_rows
-from tierlake.sources.mapping import fields_by_file, mapping_of
+from tierlake.queries.workspace import SOURCE_NAME, new_lake, published, read
+from tierlake.sources.mapping import MAPPING_TABLE, fields_by_file, mapping_rows
 from tierlake.sources.schemas import HISTORY_FIELD_TYPES, HISTORY_KEY, INVOICE_KEY
+from tierlake.sources.small_lists import local_rows
 
 
 def _load_report(control_id: int, outcome: Outcome) -> tuple:
     counts = outcome.counts
     if counts is None:
-        return (control_id, None, False, None, None, None, None)
-    return (control_id, outcome.load_time, True, counts.new, counts.updated, counts.unchanged, counts.expired)
+        return control_id, None, False, None, None, None, None
+    return control_id, outcome.load_time, True, counts.new, counts.updated, counts.unchanged, counts.expired
 
 
 def raw_to_curated_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a versioned table for every core row of the control table, and return the counts of each load."""
-    lake, control, core = new_lake(spark), read(spark, data_dir, "load_control"), Selection("core")
+    control = read(spark, data_dir, "load_control")
+    history_loads = work_rows(control.where("source_table = 'item_history'"))
+    mapping = mapping_rows(spark, {mapped_file_name(row): HISTORY_FIELDS for row in history_loads})
     layer = CuratedLayer(
-        lake,
-        log_of(lake),
+        new_lake(spark),
         SOURCE_NAME,
         calendar_rules(lambda: read(spark, data_dir, "date_dim")),
         read_raw=lambda row: read_source(spark, data_dir, row.source_table),
         honour_source_dates=False,
     )
-    history_files = control.where("source_table = 'item_history'").selectExpr("concat(target_schema, '_', target_table)")
     try:
-        results = layer.run(control, core, RUN_TIME, mapping_of(history_files, HISTORY_FIELDS))
+        results = layer.run(control, Selection("core"), RUN_TIME, mapping)
     except RunFailed as failure:
         results = failure.results
     return local_rows(
@@ -66,10 +64,10 @@ def raw_to_curated_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curated_invoice_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the invoice lines incrementally into a versioned fact with calendar keys and one partition per day."""
-    lake, invoices = new_lake(spark), read(spark, data_dir, "invoice_detail")
+    lake = new_lake(spark)
     curated = CuratedTable(lake.table("invoice_detail_curated"), INVOICE_KEY, incremental=True, partition_by=["dt_sid"])
-    lines = translate_date_keys(invoices, read(spark, data_dir, "date_dim"))
-    curated.catch_up(lines, LogTarget("curated", SOURCE_NAME, "sales", "invoice_detail"), log_of(lake), load_times(invoices))
+    lines = translate_date_keys(read(spark, data_dir, "invoice_detail"), read(spark, data_dir, "date_dim"))
+    curated.catch_up(lines, LogTarget("curated", SOURCE_NAME, "sales", "invoice_detail"), RunLog(lake))
     return curated.table.read()
 
 
@@ -79,50 +77,56 @@ INVOICE_VERSIONS_SQL = f"SELECT * FROM {INVOICE_VERSIONS}"
 def curated_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the mainframe history by its stored mapping, and load it incrementally into a versioned table."""
     lake, file_name = new_lake(spark), "vsam_item_history"
-    mapping = lake.table("field_mapping").replace(mapping_of(local_rows(spark, [(file_name,)], "name string"), HISTORY_FIELDS))
+    mapping = lake.table(MAPPING_TABLE).replace(mapping_rows(spark, {file_name: HISTORY_FIELDS}))
     fields = fields_by_file(mapping.read(), [file_name])[file_name]
     columns = [field.name for field in fields]
     curated = CuratedTable(lake.table(f"{file_name}_curated"), HISTORY_KEY, incremental=True, columns=columns)
     typed = cast_by_mapping(read(spark, data_dir, "item_history"), fields)
-    curated.catch_up(typed, LogTarget("curated", SOURCE_NAME, "vsam", "item_history"), log_of(lake))
+    curated.catch_up(typed, LogTarget("curated", SOURCE_NAME, "vsam", "item_history"), RunLog(lake))
     return curated.table.read()
 
 
-_HISTORY_KEY = "history_div, history_item_number, history_record_type, history_date_yyddd"
 HISTORY_VERSIONS_SQL = "SELECT * FROM " + incremental_versions(
-    greatest(f"{TYPED_HISTORY} WHERE {keyed(_HISTORY_KEY)}", f"{_HISTORY_KEY}, last_loaded_ts", "record_sid"),
-    _HISTORY_KEY,
+    TYPED_HISTORY,
+    "history_div, history_item_number, history_record_type, history_date_yyddd",
     ", ".join(name for name in HISTORY_FIELD_TYPES if name not in HISTORY_KEY),
+    order="record_sid",
 )
 
 
 def curated_item_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version the current items of each full extract, and expire the items that an extract no longer holds."""
-    lake, items = new_lake(spark), read(spark, data_dir, "item_dim")
-    columns = ["div_part", "item_num", "item_desc", "dept_code", "list_price", "storage_class"]
-    curated = CuratedTable(lake.table("item_curated"), ["item_num", "div_part"], incremental=False, columns=columns)
-    curated.catch_up(items.where("is_current"), LogTarget("curated", SOURCE_NAME, "stock", "item"), log_of(lake), load_times(items))
+    lake, target = new_lake(spark), LogTarget("curated", SOURCE_NAME, "stock", "item")
+    curated = CuratedTable(
+        lake.table("item_curated"),
+        keys=["item_num", "div_part"],
+        incremental=False,
+        columns=["div_part", "item_num", "item_desc", "dept_code", "list_price", "storage_class"],
+        condition="is_current",
+    )
+    curated.catch_up(read(spark, data_dir, "item_dim"), target, RunLog(lake))
     return curated.table.read()
 
 
-_ITEM_SNAPSHOTS = greatest(
-    f"item_dim WHERE is_current AND {keyed('div_part, item_num')}", "div_part, item_num, last_loaded_ts", f"item_sid, {ITEM_VALUES}"
-)
 _ITEM_LOADS = """(
     SELECT last_loaded_ts, lag(last_loaded_ts) OVER loads AS previous_load, lead(last_loaded_ts) OVER loads AS next_load
     FROM (SELECT DISTINCT last_loaded_ts FROM item_dim) WINDOW loads AS (ORDER BY last_loaded_ts))"""
+_ITEM = "div_part, item_num"
+_SNAPSHOTS = greatest(
+    f"item_dim WHERE is_current AND {keyed(_ITEM)}", f"{_ITEM}, last_loaded_ts", f"item_sid, {ITEM_VALUES}"
+)
 _TRACKED = "item_desc, dept_code, list_price, storage_class"
 ITEM_VERSIONS_SQL = f"""
     WITH marked AS (
-        SELECT *, lag(row(last_loaded_ts, {_TRACKED})) OVER (PARTITION BY div_part, item_num ORDER BY last_loaded_ts)
+        SELECT *, lag(row(last_loaded_ts, {_TRACKED})) OVER (PARTITION BY {_ITEM} ORDER BY last_loaded_ts)
                   IS DISTINCT FROM row(previous_load, {_TRACKED}) AS opens
-        FROM {_ITEM_SNAPSHOTS} JOIN {_ITEM_LOADS} USING (last_loaded_ts)),
+        FROM {_SNAPSHOTS} JOIN {_ITEM_LOADS} USING (last_loaded_ts)),
     numbered AS (
-        SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY div_part, item_num ORDER BY last_loaded_ts) AS version
+        SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY {_ITEM} ORDER BY last_loaded_ts) AS version
         FROM marked)
-    SELECT div_part, item_num, {_TRACKED}, min(last_loaded_ts) AS effective_start_date,
+    SELECT {_ITEM}, {_TRACKED}, min(last_loaded_ts) AS effective_start_date,
            arg_max_null(next_load, last_loaded_ts) AS effective_end_date, effective_end_date IS NULL AS is_current
-    FROM numbered GROUP BY div_part, item_num, version, {_TRACKED}"""
+    FROM numbered GROUP BY {_ITEM}, version, {_TRACKED}"""
 
 
 def curated_source_dated_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,21 +136,23 @@ def curated_source_dated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake, items = new_lake(spark), read(spark, data_dir, "item_dim")
     loads = table_loads(read(spark, data_dir, "load_control"), Selection("core", source_tables=["item_dim"]))
-    row = loads.where(F.col("target_table") == "item_dim").orderBy("control_id").first()
+    row = loads.where("target_table = 'item_dim'").orderBy("control_id").first()
+    start_column = row.load_by_date_column_name if row and row.is_edw else "start_dt"
     curated = CuratedTable(
         lake.table("item_dim_curated"),
-        resolve_keys(row.primary_key if row else "item_sid", items.columns),
+        keys=resolve_keys(row.primary_key if row else "item_sid", items.columns),
         incremental=bool(row and row.is_incremental),
-        source_period=source_period_of(row.load_by_date_column_name if row and row.is_edw else "start_dt", items.columns),
+        source_period=source_period_of(start_column, items.columns),
     )
-    curated.catch_up(items, LogTarget("curated", SOURCE_NAME, "stock", "item_dim"), log_of(lake))
+    curated.catch_up(items, LogTarget("curated", SOURCE_NAME, "stock", "item_dim"), RunLog(lake))
     return curated.table.read()
 
 
-_LAST_SEEN_ITEMS = greatest("item_dim WHERE start_dt IS NOT NULL", "item_sid, start_dt", f"last_loaded_ts, {ITEM_VALUES}")
+_STARTED_ITEMS = "(SELECT *, coalesce(start_dt, DATE '1900-01-01')::TIMESTAMP AS effective_start_date FROM item_dim)"
+_LAST_SEEN_ITEMS = greatest(_STARTED_ITEMS, "item_sid, effective_start_date", f"last_loaded_ts, {ITEM_VALUES}")
 SOURCE_DATED_ITEMS_SQL = f"""
     SELECT *, effective_end_date IS NULL AS is_current FROM (
-        SELECT item_sid, {ITEM_VALUES} AS source_is_current, start_dt::TIMESTAMP AS effective_start_date,
+        SELECT item_sid, {ITEM_VALUES} AS source_is_current, effective_start_date,
                CASE WHEN end_dt < DATE '2999-01-01' THEN end_dt::TIMESTAMP
                     WHEN next_load IS NOT NULL THEN greatest(next_load, effective_start_date) END AS effective_end_date
         FROM {_LAST_SEEN_ITEMS} JOIN {_ITEM_LOADS} USING (last_loaded_ts))"""
@@ -157,14 +163,17 @@ def item_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_feed(read(spark, data_dir, "item_dim"), ["item_sid"])
 
 
-_DIFFERING = ", ".join(f"CASE WHEN a.{name} IS DISTINCT FROM b.{name} THEN '{name}' END" for name in ITEM_VALUES.split(", "))
+_DIFFERING = ", ".join(f"if(a.{name} IS DISTINCT FROM b.{name}, '{name}', NULL)" for name in ITEM_VALUES.split(", "))
 ITEM_CHANGES_SQL = f"""
-    WITH extracts AS (FROM {greatest("item_dim", "item_sid, last_loaded_ts", ITEM_VALUES)} JOIN {_ITEM_LOADS} USING (last_loaded_ts))
+    WITH extracts AS (
+        FROM {greatest("item_dim", "item_sid, last_loaded_ts", ITEM_VALUES)} JOIN {_ITEM_LOADS} USING (last_loaded_ts))
     SELECT coalesce(b.last_loaded_ts, a.next_load) AS last_loaded_ts, coalesce(b.item_sid, a.item_sid) AS item_sid,
-           CASE WHEN a.item_sid IS NULL THEN 'insert' WHEN b.item_sid IS NULL THEN 'delete' ELSE 'update' END AS change_type,
+           CASE WHEN a.item_sid IS NULL THEN 'insert' WHEN b.item_sid IS NULL THEN 'delete'
+                ELSE 'update' END AS change_type,
            CASE WHEN change_type = 'update' THEN concat_ws(',', {_DIFFERING}) END AS changed_columns
     FROM (FROM extracts WHERE next_load IS NOT NULL) a
-    FULL JOIN (FROM extracts WHERE previous_load IS NOT NULL) b ON b.item_sid = a.item_sid AND b.last_loaded_ts = a.next_load
+    FULL JOIN (FROM extracts WHERE previous_load IS NOT NULL) b
+      ON b.item_sid = a.item_sid AND b.last_loaded_ts = a.next_load
     WHERE changed_columns IS DISTINCT FROM ''"""
 
 

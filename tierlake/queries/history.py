@@ -5,23 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tierlake.operators.casting import WAREHOUSE_TYPES, cast_report
-from tierlake.operators.loads import LOAD_TIME, load_at, load_times, newest_load
-from tierlake.plans import history
-from tierlake.plans.warehouse import create_history_fact, upsert_history
+from tierlake.operators.loads import LOAD_TIME
+from tierlake.plans.history import HISTORY_MEASURES, look_up_items, smoothed_demand, typed_history, with_unit_cost
+from tierlake.plans.warehouse import stage_history
 from tierlake.queries.sql_parts import TYPED_HISTORY, exact_ordinal_date, greatest, keyed, newest, typed
-from tierlake.queries.workspace import new_lake, published, read
-from tierlake.session import materialize
+from tierlake.queries.workspace import new_lake, newest_codes_and_items, published_fact, read
 from tierlake.sources.mapping import mapping_in_control
 from tierlake.sources.schemas import HISTORY_FIELD_TYPES
+from tierlake.sources.small_lists import collect_bounded
 
 
-def _newest_dimensions(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [newest_load(read(spark, data_dir, name)) for name in ("entity_dim", "item_dim")]
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read(spark, data_dir, "item_history")
 
 
 def mapping_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's text fields in the types and order of their mapping; a bad value gives null."""
-    return history.typed_history(read(spark, data_dir, "item_history"))
+    return typed_history(_history(spark, data_dir))
 
 
 TYPED_HISTORY_SQL = f"SELECT * FROM {TYPED_HISTORY}"
@@ -30,8 +30,8 @@ TYPED_HISTORY_SQL = f"SELECT * FROM {TYPED_HISTORY}"
 def mapping_cast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each field and type that the control table maps for the history, the values that the cast would lose."""
     mapping = mapping_in_control(read(spark, data_dir, "load_control").where("source_table = 'item_history'"))
-    casts = mapping.select("vsam_field_name", "spark_data_type").dropna().distinct().collect()
-    return cast_report(read(spark, data_dir, "item_history").drop("record_sid", LOAD_TIME), casts)
+    casts = set(collect_bounded(mapping.select("vsam_field_name", "spark_data_type").dropna(), "mapped fields"))
+    return cast_report(_history(spark, data_dir).select(*HISTORY_FIELD_TYPES), sorted(casts))
 
 
 _FITS = " ".join(f"WHEN '{type_name}' THEN {typed('text', type_name)} IS NOT NULL" for type_name in WAREHOUSE_TYPES)
@@ -56,32 +56,33 @@ CAST_LOSSES_SQL = f"""
 
 def packed_decimal_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit cost of each history record, decoded from its packed decimal."""
-    return history.with_unit_cost(read(spark, data_dir, "item_history").select("record_sid", LOAD_TIME, "history_cost_comp3"))
+    return with_unit_cost(_history(spark, data_dir).select("record_sid", LOAD_TIME, "history_cost_comp3"))
 
 
 UNIT_COSTS_SQL = """
     SELECT record_sid, last_loaded_ts, history_cost_comp3,
            CASE WHEN regexp_full_match(packed, '[0-9]{9}[A-Fa-f]')
-                THEN (packed[:9]::BIGINT * CASE WHEN upper(packed[10]) IN ('B', 'D') THEN -0.01 ELSE 0.01 END)::DECIMAL(9,2)
+                THEN (packed[:9]::BIGINT * if(upper(packed[10]) IN ('B', 'D'), -0.01, 0.01))::DECIMAL(9,2)
            END AS unit_cost
     FROM (SELECT *, trim(history_cost_comp3, ' ') AS packed FROM item_history)"""
 
 
 def history_weekly_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the weekly history fact, with its key renamed and its ordinal date as calendar text."""
-    return published(history.weekly_fact(read(spark, data_dir, "item_history")), "item_history_weekly_fact")
+    return published_fact(spark, data_dir, "history_weekly_fact")
 
 
 _ORDINAL = "(CASE WHEN regexp_full_match(history_date_yyddd, ' *[0-9]{7} *') THEN history_date_yyddd::INTEGER END)"
 _DATE_TEXT = f"replace(({exact_ordinal_date(_ORDINAL)})::VARCHAR, '-', '')"
 WEEKLY_HISTORY_FACT_SQL = f"""
-    SELECT record_sid AS history_item_sid, * EXCLUDE (record_sid, history_date_yyddd), {_DATE_TEXT} AS history_date_yyddd
+    SELECT record_sid AS history_item_sid, * EXCLUDE (record_sid, history_date_yyddd),
+           {_DATE_TEXT} AS history_date_yyddd
     FROM item_history"""
 
 
 def history_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item key of each history record, found through the division and item dimensions, or why there is none."""
-    return history.look_up_items(read(spark, data_dir, "item_history"), *_newest_dimensions(spark, data_dir))
+    return look_up_items(_history(spark, data_dir), *newest_codes_and_items(spark, data_dir))
 
 
 _DIVISIONS = f"(SELECT * FROM {newest('entity_dim')} WHERE is_current AND cls_typ = 'DIV')"
@@ -99,22 +100,20 @@ ITEM_LOOKUPS_SQL = f"""
 
 def history_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each history load into the warehouse fact, keyed by item, record type and week."""
-    records, fact = read(spark, data_dir, "item_history"), new_lake(spark).table("item_history_fact")
-    keys = materialize(history.item_keys(*_newest_dimensions(spark, data_dir)), "item_keys")
-    staged = history.stage_history(records, keys)
-    create_history_fact(fact, staged)
-    for load_time in load_times(records):
-        upsert_history(fact, load_at(staged, load_time), load_time)
+    fact = new_lake(spark).table("item_history_fact")
+    stage_history(fact, _history(spark, data_dir), *newest_codes_and_items(spark, data_dir))
     return fact.read()
 
 
 _FACT_KEY = "history_item_sid, history_record_type, history_date_yyddd"
 _STAGED_HISTORY = f"""(
-    SELECT history_item_sid, {typed("history_record_type", "string")} AS history_record_type, {_DATE_TEXT} AS history_date_yyddd,
-           {", ".join(f"{typed(name, HISTORY_FIELD_TYPES[name])} AS {name}" for name in history.HISTORY_MEASURES)},
+    SELECT history_item_sid, {typed("history_record_type", "string")} AS history_record_type,
+           {_DATE_TEXT} AS history_date_yyddd,
+           {", ".join(f"{typed(name, HISTORY_FIELD_TYPES[name])} AS {name}" for name in HISTORY_MEASURES)},
            record_sid, last_loaded_ts
     FROM item_history
-    JOIN (SELECT cls_id, item_num, max(item_sid) AS history_item_sid FROM {_DIVISIONS} JOIN {_ITEMS} USING (div_part) GROUP BY ALL)
+    JOIN (SELECT cls_id, item_num, max(item_sid) AS history_item_sid
+          FROM {_DIVISIONS} JOIN {_ITEMS} USING (div_part) GROUP BY ALL)
       ON cls_id = {typed("history_div", "string")} AND item_num = {typed("history_item_number", "bigint")})"""
 LATEST_HISTORY_SQL = f"""
     SELECT * EXCLUDE (record_sid, last_loaded_ts)
@@ -123,8 +122,7 @@ LATEST_HISTORY_SQL = f"""
 
 def history_demand_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's weekly movement, smoothed exponentially over its whole history as a baseline for buying."""
-    smoothed = history.smoothed_demand(read(spark, data_dir, "item_history"))
-    return smoothed.selectExpr("history_div", "* EXCEPT (history_div)")
+    return smoothed_demand(_history(spark, data_dir))
 
 
 _ITEM = "history_div, history_item_number"
@@ -132,8 +130,10 @@ _WEEKS = f"""(SELECT *, {exact_ordinal_date("history_date_yyddd")} AS week_end F
     WHERE history_record_type = 'W' AND {keyed(_ITEM)} AND year(week_end) BETWEEN 1997 AND 2049"""
 SMOOTHED_DEMAND_SQL = f"""
     WITH RECURSIVE weeks AS MATERIALIZED (
-        SELECT {_ITEM}, week_end, history_movement_qty AS movement, row_number() OVER (PARTITION BY {_ITEM} ORDER BY week_end) AS step
-        FROM {greatest(_WEEKS, f"{_ITEM}, week_end", "last_loaded_ts, record_sid")} WHERE history_movement_qty IS NOT NULL),
+        SELECT {_ITEM}, week_end, history_movement_qty AS movement,
+               row_number() OVER (PARTITION BY {_ITEM} ORDER BY week_end) AS step
+        FROM {greatest(_WEEKS, f"{_ITEM}, week_end", "last_loaded_ts, record_sid")}
+        WHERE history_movement_qty IS NOT NULL),
     levels AS (
         SELECT *, movement::DOUBLE AS smoothed, NULL::DOUBLE AS forecast FROM weeks WHERE step = 1
         UNION ALL

@@ -5,15 +5,17 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierlake.operators.versions import integrity_faults
-from tierlake.plans import inventory
+from tierlake.plans import inventory, item_links
 from tierlake.plans.forecasts import forecast_demand
 from tierlake.queries.purchasing import OUTSTANDING_LINES_SQL, lines_and_headers
 from tierlake.queries.sql_parts import greatest, keyed
-from tierlake.queries.workspace import new_lake, published, read
-from tierlake.sources.schemas import WEEKLY_MEASURES, WEEKS_KEPT
+from tierlake.queries.workspace import new_lake, published_fact, read
+from tierlake.sources.schemas import WEEKLY_MEASURES, WEEKS_KEPT, weekly_columns
 
+# The day of the newest extracts.
 TODAY = date(2024, 3, 25)
 
 _KEY = "div_id, record_key"
@@ -34,8 +36,7 @@ def _snapshot_sql(extra_columns: str = "") -> str:
 
 def inventory_daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily stock fact: the item master, its current versions beside the quantities set aside."""
-    snapshot = inventory.stock_snapshot(_master(spark, data_dir), read(spark, data_dir, "item_allocation"))
-    return published(snapshot, "inventory_daily_fact")
+    return published_fact(spark, data_dir, "inventory_daily_fact")
 
 
 STOCK_SNAPSHOT_SQL = _snapshot_sql()
@@ -43,11 +44,10 @@ STOCK_SNAPSHOT_SQL = _snapshot_sql()
 
 def inventory_hourly_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the hourly stock fact: the versions that the newest load opened or closed, with their allocations."""
-    snapshot = inventory.hourly_stock_snapshot(_master(spark, data_dir), read(spark, data_dir, "item_allocation"))
-    return published(snapshot, "inventory_hourly_fact")
+    return published_fact(spark, data_dir, "inventory_hourly_fact")
 
 
-_NEWEST_START = "(SELECT max(effective_start_date) FROM item_master WHERE effective_start_date < TIMESTAMP '2400-01-01')"
+_NEWEST_START = "(SELECT max(effective_start_date) FROM item_master WHERE year(effective_start_date) < 2400)"
 HOURLY_STOCK_SNAPSHOT_SQL = f"""
     {_snapshot_sql(f", {_NEWEST_START} AS load_ts")}
     WHERE {_NEWEST_START} IN (m.effective_start_date, m.effective_end_date)"""
@@ -64,7 +64,7 @@ _IN_FORCE = f"""(SELECT DATE '2024-03-01' + range::INTEGER AS snapshot_date FROM
     JOIN item_master ON effective_start_date <= snapshot_date AND coalesce(effective_end_date > snapshot_date, true)
     WHERE {keyed(_KEY)}"""
 DAILY_STOCK_SQL = f"""
-    SELECT snapshot_date, {_KEY}, {", ".join(inventory.DAILY_STOCK_COLUMNS)}
+    SELECT snapshot_date, {_KEY}, master_sid, {", ".join(inventory.DAILY_STOCK_COLUMNS)}
     FROM {greatest(_IN_FORCE, f"snapshot_date, {_KEY}", "effective_start_date, master_sid")}"""
 
 
@@ -79,7 +79,8 @@ _CANDIDATES = """(
     FROM po_lines l LEFT JOIN item_master m
       ON m.div_id = l.div_id AND m.record_key = l.item_number AND m.effective_start_date <= l.effective_start_date
      AND coalesce(m.effective_end_date, 'infinity') > l.effective_start_date)"""
-STOCK_WHEN_RECORDED_SQL = f"SELECT * EXCLUDE (started) FROM {greatest(_CANDIDATES, 'po_line_sid', 'started, master_sid')}"
+STOCK_WHEN_RECORDED_SQL = f"""
+    SELECT * EXCLUDE (started) FROM {greatest(_CANDIDATES, "po_line_sid", "started, master_sid")}"""
 
 
 def version_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,10 +90,11 @@ def version_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VERSION_FAULTS_SQL = f"""
     SELECT {_KEY}, count(*) AS version_count, count(*) FILTER (WHERE is_current) AS current_versions,
-           count(*) FILTER (WHERE ends > next_start) AS overlap_count, count(*) FILTER (WHERE ends < next_start) AS gap_count,
-           count(*) FILTER (WHERE ends < effective_start_date) AS inverted_count
-    FROM (SELECT *, coalesce(effective_end_date, 'infinity') AS ends,
-                 lead(effective_start_date) OVER (PARTITION BY {_KEY} ORDER BY effective_start_date, master_sid) AS next_start
+           count(*) FILTER (WHERE ends > next_start) AS overlap_count,
+           count(*) FILTER (WHERE ends < next_start) AS gap_count,
+           count(*) FILTER (WHERE ends < starts) AS inverted_count
+    FROM (SELECT *, effective_start_date AS starts, coalesce(effective_end_date, 'infinity') AS ends,
+                 lead(starts) OVER (PARTITION BY {_KEY} ORDER BY starts, master_sid) AS next_start
           FROM item_master WHERE {keyed(_KEY)})
     GROUP BY {_KEY} HAVING current_versions > 1 OR overlap_count + gap_count + inverted_count > 0"""
 
@@ -103,7 +105,8 @@ def inventory_weeks_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _WEEK_ROWS = " UNION ALL ".join(
-    f"""SELECT master_sid, {_KEY}, {week} AS weeks_ago, {", ".join(f"week_{name}_{week} AS {name}" for name in WEEKLY_MEASURES)}
+    f"""SELECT master_sid, {_KEY}, {week} AS weeks_ago,
+               {", ".join(f"week_{name}_{week} AS {name}" for name in WEEKLY_MEASURES)}
         FROM item_master WHERE is_current"""
     for week in range(1, WEEKS_KEPT + 1)
 )
@@ -119,35 +122,38 @@ def inventory_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WEEKS_OF_COVER_SQL = f"""
+    WITH orders AS (
+        SELECT *, greatest(coalesce(total_cases_prchsd, 0)::BIGINT - coalesce(total_cases_rcvd, 0), 0) AS cases,
+               delivery_due_yyddd BETWEEN 19000102 AND 20240324 AS overdue
+        FROM ({OUTSTANDING_LINES_SQL}))
     SELECT i.div_id, record_key, i.total_boh, avg_wkly_mvmnt, count(po_nbr) AS open_lines,
            coalesce(sum(cases), 0)::BIGINT AS open_cases,
-           coalesce(sum(cases) FILTER (WHERE delivery_due_yyddd BETWEEN 19000102 AND 20240324), 0)::BIGINT AS overdue_cases,
+           coalesce(sum(cases) FILTER (WHERE overdue), 0)::BIGINT AS overdue_cases,
            CASE WHEN avg_wkly_mvmnt > 0 THEN (i.total_boh + open_cases) / avg_wkly_mvmnt::DOUBLE END AS weeks_of_cover
-    FROM {_ITEMS} i
-    LEFT JOIN (SELECT *, greatest(coalesce(total_cases_prchsd, 0)::BIGINT - coalesce(total_cases_rcvd, 0), 0) AS cases
-               FROM ({OUTSTANDING_LINES_SQL})) o ON o.div_id = i.div_id AND o.item_number = i.record_key
+    FROM {_ITEMS} i LEFT JOIN orders o ON o.div_id = i.div_id AND o.item_number = i.record_key
     GROUP BY i.div_id, record_key, i.total_boh, avg_wkly_mvmnt"""
 
 
 def item_replacement_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each item's replacements through any number of steps to the item that is stocked, and flag loops."""
-    return inventory.replacement_chains(_master(spark, data_dir))
+    return item_links.replacement_chains(_master(spark, data_dir))
 
 
 REPLACEMENT_CHAINS_SQL = f"""
     WITH RECURSIVE items AS MATERIALIZED (SELECT {_KEY}, nullif(repl_itm, 0) AS successor FROM {_ITEMS}),
     chains AS (
-        SELECT {_KEY}, record_key AS final_item, 0 AS hops, CASE WHEN successor IS NULL THEN 'resolved' ELSE 'dangling' END AS status
+        SELECT {_KEY}, record_key AS final_item, 0 AS hops, if(successor IS NULL, 'resolved', 'dangling') AS status
         FROM items i ANTI JOIN items s ON s.div_id = i.div_id AND s.record_key = i.successor
         UNION ALL
         SELECT i.div_id, i.record_key, final_item, hops + 1, status
         FROM chains c JOIN items i ON i.div_id = c.div_id AND i.successor = c.record_key)
-    SELECT {_KEY}, final_item, hops, coalesce(status, 'loop') AS chain_status FROM items LEFT JOIN chains USING ({_KEY})"""
+    SELECT {_KEY}, final_item, hops, coalesce(status, 'loop') AS chain_status
+    FROM items LEFT JOIN chains USING ({_KEY})"""
 
 
 def item_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the items that are linked as replacement, full case or single unit, and total each family's stock."""
-    return inventory.families(_master(spark, data_dir))
+    return item_links.families(_master(spark, data_dir))
 
 
 ITEM_FAMILIES_SQL = f"""
@@ -161,14 +167,15 @@ ITEM_FAMILIES_SQL = f"""
         UNION
         SELECT r.div_id, there, relative FROM reached r JOIN links l ON l.div_id = r.div_id AND here = record_key
         WHERE relative < there)
-    SELECT {_KEY}, family_key, count(*) OVER family AS family_size, coalesce(sum(total_boh) OVER family, 0)::BIGINT AS family_boh
+    SELECT {_KEY}, family_key, count(*) OVER family AS family_size,
+           coalesce(sum(total_boh) OVER family, 0)::BIGINT AS family_boh
     FROM items JOIN (SELECT {_KEY}, min(relative) AS family_key FROM reached GROUP BY ALL) USING ({_KEY})
     WINDOW family AS (PARTITION BY div_id, family_key)"""
 
 
 def weekly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each item's newest week from the twelve before it, beside the held-out actual movement."""
-    past_weeks = [f"week_movement_{week}" for week in range(2, WEEKS_KEPT + 1)]
+    newest_week, *past_weeks = weekly_columns("movement")
     current = _master(spark, data_dir).where("is_current")
-    items = current.selectExpr("master_sid", "div_id", "record_key", "week_movement_1 AS actual", *past_weeks)
+    items = current.select("master_sid", "div_id", "record_key", F.col(newest_week).alias("actual"), *past_weeks)
     return forecast_demand(items, past_weeks).drop(*past_weeks)

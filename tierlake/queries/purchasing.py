@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierlake.functions.dates import FAR_FUTURE_KEY, UNKNOWN_DATE_KEY, ordinal_date_key
 from tierlake.plans.forecasts import backtest_lead_days
-from tierlake.plans.purchasing import OUTSTANDING_COLUMNS, RECEIVED_COLUMNS, outstanding_fact, received_fact, vendor_scorecard
+from tierlake.plans.purchasing import OUTSTANDING_COLUMNS, RECEIVED_COLUMNS, vendor_scorecard
 from tierlake.queries.sql_parts import greatest, ordinal_key
-from tierlake.queries.workspace import published, read
+from tierlake.queries.workspace import published_fact, read
 
 
 def lines_and_headers(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The curated purchase order lines and their headers."""
     return [read(spark, data_dir, name) for name in ("po_lines", "po_headers")]
 
 
@@ -29,7 +30,7 @@ _LATEST_PAIRS = greatest(_PAIRS, "po_nbr, po_line_nbr, div_id", "key_date_yyddd,
 
 def po_outstanding_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact of outstanding orders: the latest state of each line whose order is open."""
-    return published(outstanding_fact(*lines_and_headers(spark, data_dir)), "po_outstanding_fact")
+    return published_fact(spark, data_dir, "po_outstanding_fact")
 
 
 OUTSTANDING_LINES_SQL = f"""
@@ -39,7 +40,7 @@ OUTSTANDING_LINES_SQL = f"""
 
 def po_received_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact of received orders: the latest state of each line, under the warehouse's column names."""
-    return published(received_fact(*lines_and_headers(spark, data_dir)), "po_received_fact")
+    return published_fact(spark, data_dir, "po_received_fact")
 
 
 RECEIVED_LINES_SQL = f"""
@@ -53,15 +54,15 @@ RECEIVED_LINES_SQL = f"""
 
 def ordinal_date_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar keys of each order line's ordinal dates, beside the one-day-late keys of older facts."""
-    keys = {
-        f"{prefix}{name}": ordinal_date_key(ordinal, default, day_late=bool(prefix))
-        for name, ordinal, default in [
-            ("key_dt_sid", "key_date_yyddd", FAR_FUTURE_KEY),
-            ("received_dt_sid", "rcvd_yyddd", UNKNOWN_DATE_KEY),
-        ]
-        for prefix in ("", "legacy_")
-    }
-    return read(spark, data_dir, "po_lines").select("po_line_sid", "key_date_yyddd", "rcvd_yyddd").withColumns(keys)
+    return read(spark, data_dir, "po_lines").select(
+        "po_line_sid",
+        "key_date_yyddd",
+        "rcvd_yyddd",
+        ordinal_date_key("key_date_yyddd", FAR_FUTURE_KEY).alias("key_dt_sid"),
+        ordinal_date_key("key_date_yyddd", FAR_FUTURE_KEY, day_late=True).alias("legacy_key_dt_sid"),
+        ordinal_date_key("rcvd_yyddd", UNKNOWN_DATE_KEY).alias("received_dt_sid"),
+        ordinal_date_key("rcvd_yyddd", UNKNOWN_DATE_KEY, day_late=True).alias("legacy_received_dt_sid"),
+    )
 
 
 ORDER_DATE_KEYS_SQL = f"""
@@ -78,17 +79,27 @@ def vendor_delivery_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendor_scorecard(*lines_and_headers(spark, data_dir))
 
 
+_DELIVERIES = f"""(
+    SELECT *, 19000101 NOT IN (ordered_dt_sid, delivery_due_dt_sid, received_dt_sid) AS dated,
+           date_diff('day', strptime(ordered_dt_sid::VARCHAR, '%Y%m%d'), strptime(received_dt_sid::VARCHAR, '%Y%m%d'))
+               AS lead_days
+    FROM ({RECEIVED_LINES_SQL}))"""
 VENDOR_SCORECARD_SQL = f"""
     SELECT vndr_sid, count(*) AS line_count, coalesce(sum(total_cases_prchsd), 0)::BIGINT AS cases_ordered,
-           coalesce(sum(total_cases_rcvd), 0)::BIGINT AS cases_received, cases_received / nullif(cases_ordered, 0) AS fill_rate,
-           count(*) FILTER (WHERE dated) AS dated_lines,
+           coalesce(sum(total_cases_rcvd), 0)::BIGINT AS cases_received,
+           cases_received / nullif(cases_ordered, 0) AS fill_rate, count(*) FILTER (WHERE dated) AS dated_lines,
            count(*) FILTER (WHERE dated AND received_dt_sid <= delivery_due_dt_sid) AS on_time_lines,
-           median(date_diff('day', strptime(ordered_dt_sid::VARCHAR, '%Y%m%d'), strptime(received_dt_sid::VARCHAR, '%Y%m%d')))
-               FILTER (WHERE dated) AS median_lead_days
-    FROM (SELECT *, 19000101 NOT IN (ordered_dt_sid, delivery_due_dt_sid, received_dt_sid) AS dated FROM ({RECEIVED_LINES_SQL}))
-    GROUP BY vndr_sid"""
+           median(lead_days) FILTER (WHERE dated) AS median_lead_days
+    FROM {_DELIVERIES} GROUP BY vndr_sid"""
 
 
 def po_lead_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn lead times from the lines ordered before 2024-02-15, and predict them for the later ones."""
     return backtest_lead_days(*lines_and_headers(spark, data_dir), train_before=date(2024, 2, 15))
+
+
+# The lines that the model learns from or predicts, without the prediction.
+LEAD_TIME_EXAMPLES_SQL = f"""
+    SELECT po_nbr, po_line_nbr, div_sid, vndr_sid, lead_days::INTEGER AS actual_days,
+           ordered_dt_sid < 20240215 AS is_training
+    FROM {_DELIVERIES} WHERE 19000101 NOT IN (ordered_dt_sid, received_dt_sid) AND lead_days BETWEEN 0 AND 365"""

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tierlake.operators.dedupe import key_problems
+from tierlake.operators.loads import LOAD_TIME
 from tierlake.plans.control import Selection
-from tierlake.plans.loading import RunFailed
-from tierlake.plans.raw import merge_extracts, run_raw_layer
-from tierlake.plans.run_log import LogTarget
+from tierlake.plans.raw import MergedRawTable, RawLayer
+from tierlake.plans.run_log import LogTarget, Outcome, RunLog
+from tierlake.plans.runs import RunFailed
 from tierlake.queries.control import RUN_TIME, pending_loads_sql
 from tierlake.queries.sql_parts import INVOICE_KEY_LIST, INVOICE_VALUES, LATEST_LINES, keyed
-from tierlake.queries.workspace import SOURCE_NAME, log_of, new_lake, read
-from tierlake.sources.local_rows import local_rows
+from tierlake.queries.workspace import SOURCE_NAME, new_lake, read
 from tierlake.sources.schemas import INVOICE_KEY
+from tierlake.sources.small_lists import local_rows
 from tierlake.sources.table import MissingTable
 
 SOURCE_TABLES = ("invoice_detail", "item_history", "item_dim", "date_dim", "entity_dim")
@@ -26,31 +29,26 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read(spark, data_dir, name)
 
 
+def _landing_report(control_id: int, outcome: Outcome) -> tuple:
+    names = (outcome.target.schema_name, outcome.target.table_name, "raw")
+    raw_table = None if None in names else "_".join(names)
+    return control_id, raw_table, outcome.load_time, outcome.succeeded, outcome.counts and outcome.counts.new
+
+
 def source_to_raw_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume the stopped raw run of the core topic, and return the outcome of each table that it tried."""
-    lake, control = new_lake(spark), read(spark, data_dir, "load_control")
-    log = log_of(lake)
-    log.take_over(read(spark, data_dir, "load_log"))
+    lake = new_lake(spark)
+    RunLog(lake).take_over(read(spark, data_dir, "load_log"))
+    layer = RawLayer(lake, SOURCE_NAME, partial(read_source, spark, data_dir))
     try:
-        results = run_raw_layer(
-            control, Selection("core"), RUN_TIME, lambda name: read_source(spark, data_dir, name), lake, log, SOURCE_NAME
-        )
+        results = layer.run(read(spark, data_dir, "load_control"), Selection("core"), RUN_TIME)
     except RunFailed as failure:
         results = failure.results
-    report = local_rows(
+    return local_rows(
         spark,
-        [
-            (control_id, done.target.schema_name, done.target.table_name, done.load_time, done.counts and done.counts.new)
-            for control_id, (done,) in results.items()
-        ],
-        "control_id bigint, schema_name string, table_name string, last_loaded_ts timestamp_ntz, new_records bigint",
-    )
-    return report.selectExpr(
-        "control_id",
-        "concat(schema_name, '_', table_name, '_raw') AS raw_table",
-        "last_loaded_ts",
-        "new_records IS NOT NULL AS is_successful_flag",
-        "new_records",
+        [_landing_report(control_id, outcome) for control_id, (outcome,) in results.items()],
+        """control_id bigint, raw_table string, last_loaded_ts timestamp_ntz, is_successful_flag boolean,
+           new_records bigint""",
     )
 
 
@@ -60,7 +58,8 @@ _SOURCE_SIZES = " UNION ALL ".join(
     for name in SOURCE_TABLES
 )
 LANDING_OUTCOMES_SQL = f"""
-    SELECT control_id, target_schema || '_' || target_table || '_raw' AS raw_table, TIMESTAMP '{RUN_TIME}' AS last_loaded_ts,
+    SELECT control_id, target_schema || '_' || target_table || '_raw' AS raw_table,
+           TIMESTAMP '{RUN_TIME}' AS last_loaded_ts,
            coalesce(raw_table IS NOT NULL AND list_has_all(names, string_split(lower(primary_key), ',')), false)
                AS is_successful_flag,
            CASE WHEN is_successful_flag THEN size END AS new_records
@@ -69,11 +68,10 @@ LANDING_OUTCOMES_SQL = f"""
 
 def raw_invoice_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the invoice extracts, oldest first, into a raw table with the latest delivery of each line."""
-    lake = new_lake(spark)
-    table, rejects = lake.table("invoice_detail_raw"), lake.table("invoice_detail_rejects")
-    target = LogTarget("raw", SOURCE_NAME, "sales", "invoice_detail")
-    merge_extracts(read(spark, data_dir, "invoice_detail"), INVOICE_KEY, table, rejects, target, log_of(lake), ["dt_sid"])
-    return table.read()
+    lake, target = new_lake(spark), LogTarget("raw", SOURCE_NAME, "sales", "invoice_detail")
+    raw = MergedRawTable(lake.table("invoice_raw"), lake.table("invoice_rejects"), INVOICE_KEY, partition_by=["dt_sid"])
+    raw.catch_up(read(spark, data_dir, "invoice_detail"), target, RunLog(lake))
+    return raw.table.read()
 
 
 LATEST_INVOICE_LINES_SQL = f"SELECT * FROM {LATEST_LINES}"
@@ -81,11 +79,12 @@ LATEST_INVOICE_LINES_SQL = f"SELECT * FROM {LATEST_LINES}"
 
 def merge_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice keys that are null, repeated or in conflict within one load."""
-    keys = ["last_loaded_ts", "div_sid", "invc_num", "dt_sid", "seq_num"]
+    keys = [LOAD_TIME, "div_sid", "invc_num", "dt_sid", "seq_num"]
     return key_problems(read(spark, data_dir, "invoice_detail"), keys)
 
 
 INVOICE_KEY_PROBLEMS_SQL = f"""
     SELECT last_loaded_ts, {INVOICE_KEY_LIST}, count(*) AS row_count, count(DISTINCT row({INVOICE_VALUES})) AS variants,
-           CASE WHEN NOT ({keyed(INVOICE_KEY_LIST)}) THEN 'null_key' WHEN variants > 1 THEN 'conflict' ELSE 'repeat' END AS problem
+           CASE WHEN NOT ({keyed(INVOICE_KEY_LIST)}) THEN 'null_key' WHEN variants > 1 THEN 'conflict'
+                ELSE 'repeat' END AS problem
     FROM invoice_detail GROUP BY last_loaded_ts, {INVOICE_KEY_LIST} HAVING row_count > 1 OR problem = 'null_key'"""

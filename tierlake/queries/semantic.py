@@ -2,36 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.operators.loads import LOAD_TIME, newest_load, oldest_load
-from tierlake.plans.audits import partition_totals
+from tierlake.plans.audits import control_totals
 from tierlake.plans.loading import repair_layout
-from tierlake.plans.semantic import dedupe_in_place, merge_by_flag, run_semantic_layer
+from tierlake.plans.semantic import MergeResult, SemanticLayer, dedupe_in_place, merge_by_flag
 from tierlake.queries.sql_parts import ITEM_VALUES, greatest, newest, oldest
 from tierlake.queries.workspace import new_lake, published, read
 from tierlake.session import PROLEPTIC_WRITES, scoped_settings
-from tierlake.sources.local_rows import local_rows
+from tierlake.sources.small_lists import local_rows
 from tierlake.sources.table import Snapshot
 
 CURATED_DIMENSIONS = ("item_dim", "entity_dim", "date_dim")
 
 
+def _merge_report(row: Row, result: MergeResult) -> tuple:
+    counts = (result.inserted, result.updated, result.unchanged, result.target_rows)
+    return row.control_id, row.target_table, result.outcome, *counts
+
+
 def curated_to_semantic_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create every semantic table from its source's oldest load, merge the newest, and report that merge."""
     lake, control = new_lake(spark), read(spark, data_dir, "load_control")
     for pick_load in (oldest_load, newest_load):
         sources = {name: Snapshot(pick_load(read(spark, data_dir, name))) for name in CURATED_DIMENSIONS}
-        results = run_semantic_layer(control, sources.get, lake)
+        results = SemanticLayer(lake, sources.get).run(control)
     return local_rows(
         spark,
-        [
-            (row.control_id, row.target_table, done.outcome, done.inserted, done.updated, done.unchanged, done.target_rows)
-            for row, done in results
-        ],
-        "control_id bigint, target_table string, outcome string, inserted bigint, updated bigint, unchanged bigint, "
-        "target_rows bigint",
+        [_merge_report(row, result) for row, result in results],
+        """control_id bigint, target_table string, outcome string, inserted bigint, updated bigint, unchanged bigint,
+           target_rows bigint""",
     )
 
 
@@ -40,7 +42,7 @@ def semantic_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     items = read(spark, data_dir, "item_dim")
     target = new_lake(spark).table("item_dim").replace(oldest_load(items))
     merge_by_flag(target, Snapshot(newest_load(items)), "item_sid", action_column="merge_action")
-    return target.read().selectExpr(*items.columns, "coalesce(merge_action, 'kept') AS merge_action")
+    return target.read().select(*items.columns, "merge_action").fillna({"merge_action": "kept"})
 
 
 MERGED_ITEMS_SQL = f"""
@@ -48,7 +50,8 @@ MERGED_ITEMS_SQL = f"""
     SELECT source.*, 'updated' AS merge_action
     FROM stored JOIN source ON stored.item_sid = source.item_sid AND stored.is_current <> source.is_current
     UNION ALL
-    SELECT *, 'kept' FROM stored ANTI JOIN source ON stored.item_sid = source.item_sid AND stored.is_current <> source.is_current
+    SELECT *, 'kept'
+    FROM stored ANTI JOIN source ON stored.item_sid = source.item_sid AND stored.is_current <> source.is_current
     UNION ALL
     SELECT *, 'inserted' FROM source ANTI JOIN stored USING (item_sid)"""
 
@@ -59,7 +62,7 @@ def semantic_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     lake.table("invoice_detail_curated").replace(read(spark, data_dir, "invoice_detail"), ["div_sid"])
     target = lake.table("invoice_fact")
     merge_by_flag(target, lake.find("invoice_detail_curated"), "div_sid, invc_num, dt_sid, seq_num")
-    totals = partition_totals(target.read(), "div_sid", "sales_amt")
+    totals = control_totals(target.read(), target.partition_by, "sales_amt")
     return totals.select(F.lit(",".join(target.partition_by)).alias("partition_columns"), "*")
 
 
@@ -94,33 +97,35 @@ def partition_layout_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def run(number: int) -> DataFrame:
         rewritten = repair_layout(fact, ["dt_sid"])
-        totals = partition_totals(fact.read(), "dt_sid", "sales_amt")
-        return totals.selectExpr(f"{number} AS run_number", f"{rewritten} AS rewritten", "*")
+        totals = control_totals(fact.read(), fact.partition_by, "sales_amt")
+        return totals.select(F.lit(number).alias("run_number"), F.lit(rewritten).alias("rewritten"), "*")
 
     return run(1).union(run(2))
 
 
 DAY_PARTITIONS_PER_REPAIR_SQL = """
-    SELECT unnest([1, 2]) AS run_number, unnest([true, false]) AS rewritten, *
-    FROM (SELECT dt_sid, count(*) AS row_count, sum(sales_amt)::DECIMAL(22,2) AS sales_amt FROM invoice_detail GROUP BY dt_sid)"""
+    SELECT unnest([1, 2]) AS run_number, unnest([true, false]) AS rewritten, dt_sid, count(*) AS row_count,
+           sum(sales_amt)::DECIMAL(22,2) AS sales_amt
+    FROM invoice_detail GROUP BY dt_sid"""
 
 
 def legacy_date_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store dates from the year 1 to 2999 and read them back as text and day numbers, to show that none shifts."""
-    items = read(spark, data_dir, "item_dim").selectExpr("*", "CAST(created_dt AS timestamp_ntz) AS created_ts")
+    items = read(spark, data_dir, "item_dim").withColumn("created_ts", F.col("created_dt").cast("timestamp_ntz"))
     with scoped_settings(spark, PROLEPTIC_WRITES):
         stored = published(items, "item_dim")
-    return stored.selectExpr(
+    return stored.select(
         "item_sid",
         LOAD_TIME,
-        "string(created_dt) AS created_text",
-        "string(created_ts) AS created_ts_text",
-        "unix_date(created_dt) AS created_epoch_day",
-        "string(end_dt) AS end_text",
+        F.col("created_dt").cast("string").alias("created_text"),
+        F.col("created_ts").cast("string").alias("created_ts_text"),
+        F.unix_date("created_dt").alias("created_epoch_day"),
+        F.col("end_dt").cast("string").alias("end_text"),
     )
 
 
 ITEM_DATES_AS_TEXT_SQL = """
-    SELECT item_sid, last_loaded_ts, created_dt::VARCHAR AS created_text, created_dt::TIMESTAMP::VARCHAR AS created_ts_text,
+    SELECT item_sid, last_loaded_ts, created_dt::VARCHAR AS created_text,
+           created_dt::TIMESTAMP::VARCHAR AS created_ts_text,
            (created_dt - DATE '1970-01-01')::INTEGER AS created_epoch_day, end_dt::VARCHAR AS end_text
     FROM item_dim"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierlake.operators.joins import SALT, heavy_key_join, salted_join
 from tierlake.operators.loads import LOAD_TIME, newest_load
@@ -15,7 +16,7 @@ _ITEM_COLUMNS = ["item_num", "div_part", "item_desc", "dept_code", "list_price"]
 
 
 def _lines_and_items(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    items = newest_load(read(spark, data_dir, "item_dim")).selectExpr("item_sid", *_ITEM_COLUMNS)
+    items = newest_load(read(spark, data_dir, "item_dim")).select("item_sid", *_ITEM_COLUMNS)
     return read(spark, data_dir, "invoice_detail").drop(LOAD_TIME), items
 
 
@@ -33,7 +34,7 @@ ITEM_KEY_PROFILE_SQL = """
 def skew_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the invoice lines to their items, first finding the heavy items and splitting only those."""
     lines, items = _lines_and_items(spark, data_dir)
-    return heavy_key_join(lines, items, "item_sid").selectExpr(*lines.columns, *_ITEM_COLUMNS)
+    return heavy_key_join(lines, items, "item_sid").select(*lines.columns, *_ITEM_COLUMNS)
 
 
 LINES_WITH_ITEMS_SQL = f"""
@@ -44,24 +45,23 @@ LINES_WITH_ITEMS_SQL = f"""
 def skew_join_salted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the invoice lines to their items with every item split over seven salts, which stay in the result."""
     lines, items = _lines_and_items(spark, data_dir)
-    return salted_join(lines, items, "item_sid", DEFAULT_SALTS).selectExpr(
-        *lines.columns, *_ITEM_COLUMNS, SALT, f"concat(item_sid, '_', {SALT}) AS salted_item_sid"
-    )
+    joined = salted_join(lines, items, "item_sid", DEFAULT_SALTS).select(*lines.columns, *_ITEM_COLUMNS, SALT)
+    return joined.withColumn("salted_item_sid", F.concat_ws("_", "item_sid", SALT))
 
 
 def skew_strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time the join of invoice lines and items under four remedies for skew, with totals that must agree."""
     report = compare_strategies(*_lines_and_items(spark, data_dir), "item_sid", ["sales_amt", "list_price"])
-    amounts = [f"CAST({name} AS decimal(22,2)) AS {name}" for name in ("sales_amt", "list_price")]
-    return report.selectExpr("strategy", "row_count", "key_count AS item_count", *amounts, "run_seconds")
+    amounts = [F.col(name).cast("decimal(22,2)") for name in ("sales_amt", "list_price")]
+    return report.select("strategy", "row_count", F.col("key_count").alias("item_count"), *amounts, "run_seconds")
 
 
 # Everything but the measured time.
 JOIN_TOTALS_PER_STRATEGY_SQL = f"""
-    SELECT unnest(['baseline', 'hinted', 'adaptive', 'salted']) AS strategy, *
-    FROM (SELECT count(*) AS row_count, count(DISTINCT item_sid) AS item_count, sum(sales_amt)::DECIMAL(22,2) AS sales_amt,
-                 sum(list_price)::DECIMAL(22,2) AS list_price
-          FROM ({LINES_WITH_ITEMS_SQL}))"""
+    SELECT unnest(['baseline', 'hinted', 'adaptive', 'salted']) AS strategy, count(*) AS row_count,
+           count(DISTINCT item_sid) AS item_count, sum(sales_amt)::DECIMAL(22,2) AS sales_amt,
+           sum(list_price)::DECIMAL(22,2) AS list_price
+    FROM ({LINES_WITH_ITEMS_SQL})"""
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:

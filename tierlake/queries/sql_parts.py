@@ -6,18 +6,23 @@ from tierlake.sources.schemas import HISTORY_FIELD_TYPES
 
 INVOICE_KEY_LIST = "div_sid, invc_num, dt_sid, seq_num"
 INVOICE_VALUES = "item_sid, cust_sid, order_typ_sid, ship_qty, sales_amt, cost_amt, line_note"
-ITEM_VALUES = "item_num, div_part, item_desc, dept_code, list_price, created_dt, storage_class, start_dt, end_dt, is_current"
+ITEM_VALUES = (
+    "item_num, div_part, item_desc, dept_code, list_price, created_dt, storage_class, start_dt, end_dt, is_current"
+)
 
 
 def newest(table: str) -> str:
+    """The rows of a table's latest load."""
     return f"(SELECT * FROM {table} WHERE last_loaded_ts = (SELECT max(last_loaded_ts) FROM {table}))"
 
 
 def oldest(table: str) -> str:
+    """The rows of a table's earliest load."""
     return f"(SELECT * FROM {table} WHERE last_loaded_ts = (SELECT min(last_loaded_ts) FROM {table}))"
 
 
 def keyed(keys: str) -> str:
+    """The condition that none of a list of columns is null."""
     return " AND ".join(f"{key.strip()} IS NOT NULL" for key in keys.split(","))
 
 
@@ -27,16 +32,19 @@ def greatest(relation: str, keys: str, order: str) -> str:
     return f"(SELECT * FROM {relation} QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY {descending}) = 1)"
 
 
-def calendar_key(date: str) -> str:
-    return f"CAST(year({date}) * 10000 + month({date}) * 100 + day({date}) AS INTEGER)"
+def calendar_key(day: str) -> str:
+    """A date as the number yyyymmdd."""
+    return f"CAST(year({day}) * 10000 + month({day}) * 100 + day({day}) AS INTEGER)"
 
 
 def ordinal_key(ordinal: str, default: int, first_day: int = 1) -> str:
-    date = f"try(make_date({ordinal} // 1000, 1, 1) + CAST({ordinal} % 1000 - {first_day} AS INTEGER))"
-    return f"CASE WHEN {date} BETWEEN DATE '1997-01-01' AND DATE '2049-12-31' THEN {calendar_key(date)} ELSE {default} END"
+    """A yyyyddd number as a calendar key with surplus days rolling over, or the default outside the calendar."""
+    day = f"try(make_date({ordinal} // 1000, 1, 1) + CAST({ordinal} % 1000 - {first_day} AS INTEGER))"
+    return f"CASE WHEN year({day}) BETWEEN 1997 AND 2049 THEN {calendar_key(day)} ELSE {default} END"
 
 
 def exact_ordinal_date(ordinal: str) -> str:
+    """A yyyyddd number as a date; null unless that day exists in that year."""
     year = f"({ordinal} // 1000)"
     days = f"CASE WHEN {year} % 4 = 0 AND ({year} % 100 <> 0 OR {year} % 400 = 0) THEN 366 ELSE 365 END"
     return f"""CASE WHEN {year} BETWEEN 1 AND 9999 AND {ordinal} % 1000 BETWEEN 1 AND {days}
@@ -44,6 +52,7 @@ def exact_ordinal_date(ordinal: str) -> str:
 
 
 def typed(text: str, type_name: str) -> str:
+    """A mainframe text field trimmed and strictly cast."""
     trimmed = f"nullif(trim({text}, ' '), '')"
     if type_name == "string":
         return trimmed
@@ -51,8 +60,9 @@ def typed(text: str, type_name: str) -> str:
     return f"CASE WHEN regexp_full_match({trimmed}, '{pattern}') THEN TRY_CAST({trimmed} AS {type_name}) END"
 
 
-def incremental_versions(loads: str, keys: str, values: str) -> str:
-    """The versions that incremental loads make, given one row per key and load."""
+def incremental_versions(source: str, keys: str, values: str, order: str) -> str:
+    """The versions that the incremental loads of a source make, if per key and load the greatest row counts."""
+    loads = greatest(f"{source} WHERE {keyed(keys)}", f"{keys}, last_loaded_ts", order)
     in_order = f"OVER (PARTITION BY {keys} ORDER BY last_loaded_ts)"
     return f"""(
         SELECT {keys}, {values}, last_loaded_ts AS effective_start_date,
@@ -76,9 +86,7 @@ LATEST_LINES = greatest(
 )
 
 INVOICE_VERSIONS = incremental_versions(
-    greatest(f"{DATED_INVOICES} WHERE {keyed(INVOICE_KEY_LIST)}", f"{INVOICE_KEY_LIST}, last_loaded_ts", INVOICE_VALUES),
-    "invc_num, div_sid, dt_sid, seq_num",
-    INVOICE_VALUES,
+    DATED_INVOICES, "invc_num, div_sid, dt_sid, seq_num", INVOICE_VALUES, order=INVOICE_VALUES
 )
 
 CURRENT_DAYS = "(SELECT dt_sid, max(dt) AS dt FROM date_dim WHERE is_current AND dt IS NOT NULL GROUP BY dt_sid)"

@@ -8,47 +8,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.functions.times import time_literal
-from tierlake.operators.loads import LOAD_TIME, load_at, load_times, newest_load
-from tierlake.plans.audits import orphan_keys
+from tierlake.operators.loads import LOAD_TIME
 from tierlake.plans.backfill import copy_slices, reconcile
 from tierlake.plans.invoice_flow import InvoiceFlow
-from tierlake.plans.sales import sales_rollup
-from tierlake.plans.warehouse import DIVISIONS, ORDER_TYPES, CodeDimension, insert_new_rows
+from tierlake.plans.sales import invoice_orphans, sales_rollup
+from tierlake.plans.warehouse import DIVISIONS, ORDER_TYPES, CodeDimension, stage_invoices
 from tierlake.queries.sql_parts import CURRENT_DAYS, INVOICE_KEY_LIST, INVOICE_VERSIONS, LATEST_LINES, keyed, newest
-from tierlake.queries.workspace import SOURCE_NAME, log_of, new_lake, new_store, read
+from tierlake.queries.workspace import SOURCE_NAME, new_lake, new_store, newest_codes_and_items, read
 from tierlake.sources.extracts import Extracts
-from tierlake.sources.schemas import INVOICE_KEY
 from tierlake.streaming.upserts import DAILY_SALES, keep_daily_sales
 
 
+def _invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read(spark, data_dir, "invoice_detail")
+
+
+def _invoice_star(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [_invoices(spark, data_dir), *newest_codes_and_items(spark, data_dir), read(spark, data_dir, "date_dim")]
+
+
 def invoice_insert_only_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage each invoice load into a warehouse fact that takes new keys and never changes a stored row."""
-    invoices = read(spark, data_dir, "invoice_detail")
-    fact = new_lake(spark).table("invoice_fact").create_if_absent(invoices.schema, ["dt_sid"])
-    for load_time in load_times(invoices):
-        insert_new_rows(fact, load_at(invoices, load_time), INVOICE_KEY)
+    fact = new_lake(spark).table("invoice_fact")
+    stage_invoices(fact, _invoices(spark, data_dir))
     return fact.read()
 
 
 FIRST_STAGED_LINES_SQL = f"""
     SELECT * FROM invoice_detail
-    QUALIFY NOT ({keyed(INVOICE_KEY_LIST)}) OR last_loaded_ts = min(last_loaded_ts) OVER (PARTITION BY {INVOICE_KEY_LIST})"""
-
-
-def _staged_dimension(spark: SparkSession, data_dir: str, dimension: CodeDimension, name: str) -> DataFrame:
-    codes, table = read(spark, data_dir, "entity_dim"), new_lake(spark).table(name)
-    table.create_if_absent(dimension.stage(codes).schema)
-    for load_time in load_times(codes):
-        dimension.upsert(table, load_at(codes, load_time))
-    return table.read()
+    QUALIFY NOT ({keyed(INVOICE_KEY_LIST)})
+         OR last_loaded_ts = min(last_loaded_ts) OVER (PARTITION BY {INVOICE_KEY_LIST})"""
 
 
-def _staged_dimension_sql(code_class: str, columns: str) -> str:
+def _staged_dimension_sql(dimension: CodeDimension) -> str:
     """Each row of a key's first load, carried through the later loads one at a time."""
     return f"""
         WITH RECURSIVE staged AS (
             SELECT * EXCLUDE (last_loaded_ts), dense_rank() OVER (ORDER BY last_loaded_ts) AS step
-            FROM entity_dim WHERE cls_typ = '{code_class}'),
+            FROM entity_dim WHERE cls_typ = '{dimension.code_class}'),
         closings AS (SELECT step, entity_sid, start_dt, is_current, max(end_dt) AS end_dt FROM staged GROUP BY ALL),
         stored AS (
             SELECT * FROM (SELECT * FROM staged QUALIFY step = min(step) OVER (PARTITION BY entity_sid))
@@ -59,28 +56,32 @@ def _staged_dimension_sql(code_class: str, columns: str) -> str:
               ON c.step = s.step + 1 AND c.entity_sid = s.entity_sid AND c.start_dt = s.start_dt
              AND c.is_current <> s.is_current
             WHERE s.step < (SELECT max(step) FROM staged))
-        SELECT {columns} FROM stored WHERE step = (SELECT max(step) FROM staged)"""
+        SELECT {", ".join(dimension.columns)} FROM stored WHERE step = (SELECT max(step) FROM staged)"""
 
 
 def division_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage each extract of the code table into the division dimension."""
-    return _staged_dimension(spark, data_dir, DIVISIONS, "division_dim")
+    dimension = new_lake(spark).table("division_dim")
+    DIVISIONS.stage(dimension, read(spark, data_dir, "entity_dim"))
+    return dimension.read()
 
 
-DIVISION_DIMENSION_SQL = _staged_dimension_sql("DIV", ", ".join(DIVISIONS.columns))
+DIVISION_DIMENSION_SQL = _staged_dimension_sql(DIVISIONS)
 
 
 def order_type_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage each extract of the code table into the order type dimension."""
-    return _staged_dimension(spark, data_dir, ORDER_TYPES, "order_type_dim")
+    dimension = new_lake(spark).table("order_type_dim")
+    ORDER_TYPES.stage(dimension, read(spark, data_dir, "entity_dim"))
+    return dimension.read()
 
 
-ORDER_TYPE_DIMENSION_SQL = _staged_dimension_sql("OPORD", ", ".join(ORDER_TYPES.columns))
+ORDER_TYPE_DIMENSION_SQL = _staged_dimension_sql(ORDER_TYPES)
 
 
 def division_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the invoice fact by division: one run stops halfway, the next finishes, and a third finds nothing to do."""
-    invoices, lake = read(spark, data_dir, "invoice_detail"), new_lake(spark)
+    invoices, lake = _invoices(spark, data_dir), new_lake(spark)
     copy_slices(invoices, lake.table("invoice_fact"), "div_sid", steps=2, stop_after=1)
     for _ in range(2):
         copy_slices(invoices, lake.table("invoice_fact"), "div_sid")
@@ -92,29 +93,30 @@ LINES_WITH_A_DIVISION_SQL = "SELECT * FROM invoice_detail WHERE div_sid IS NOT N
 
 def backfill_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the invoice fact, division by division, with what it held before 2024-03-20."""
-    source = read(spark, data_dir, "invoice_detail")
+    source = _invoices(spark, data_dir)
     earlier = source.where(F.col(LOAD_TIME) < time_literal(datetime(2024, 3, 20)))
     return reconcile(source, earlier, "div_sid", "sales_amt").withColumnRenamed("gap", "sales_gap")
 
 
 DIVISION_RECONCILIATION_SQL = """
-    SELECT div_sid, count(*) AS source_rows, count(*) FILTER (WHERE last_loaded_ts < TIMESTAMP '2024-03-20') AS target_rows,
-           coalesce(sum(sales_amt) FILTER (WHERE last_loaded_ts >= TIMESTAMP '2024-03-20'), 0)::DECIMAL(22,2) AS sales_gap,
-           CASE WHEN target_rows = 0 THEN 'pending' WHEN target_rows = source_rows THEN 'complete' ELSE 'partial' END AS copy_status
-    FROM invoice_detail WHERE div_sid IS NOT NULL GROUP BY div_sid"""
+    SELECT div_sid, count(*) AS source_rows, count(*) FILTER (WHERE copied) AS target_rows,
+           coalesce(sum(sales_amt) FILTER (WHERE NOT copied), 0)::DECIMAL(22,2) AS sales_gap,
+           CASE target_rows WHEN 0 THEN 'pending' WHEN source_rows THEN 'complete' ELSE 'partial' END AS copy_status
+    FROM (SELECT *, last_loaded_ts < TIMESTAMP '2024-03-20' AS copied FROM invoice_detail)
+    WHERE div_sid IS NOT NULL GROUP BY div_sid"""
 
 
 def invoice_source_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each invoice load through all four layers, and return every layer's control totals after each."""
-    invoices, lake = read(spark, data_dir, "invoice_detail"), new_lake(spark)
-    flow = InvoiceFlow(lake, log_of(lake), read(spark, data_dir, "date_dim"), SOURCE_NAME)
-    for load_time in load_times(invoices):
-        flow.run_load(load_at(invoices, load_time), load_time)
+    flow = InvoiceFlow(new_lake(spark), read(spark, data_dir, "date_dim"), SOURCE_NAME)
+    flow.catch_up(_invoices(spark, data_dir))
     return flow.totals.read()
 
 
 LAYER_TOTALS_SQL = f"""
-    WITH loads AS (SELECT DISTINCT last_loaded_ts, unnest(['raw', 'curated', 'semantic', 'warehouse']) AS layer FROM invoice_detail),
+    WITH loads AS (
+        SELECT DISTINCT last_loaded_ts, unnest(['raw', 'curated', 'semantic', 'warehouse']) AS layer
+        FROM invoice_detail),
     versions AS {INVOICE_VERSIONS},
     held AS (
         SELECT 'raw' AS layer, last_loaded_ts AS added, NULL::TIMESTAMP AS closed, sales_amt FROM invoice_detail
@@ -131,35 +133,28 @@ LAYER_TOTALS_SQL = f"""
 
 def invoice_star_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by division, department and day, with subtotals and a grand total."""
-    codes, items = (newest_load(read(spark, data_dir, name)) for name in ("entity_dim", "item_dim"))
-    return sales_rollup(read(spark, data_dir, "invoice_detail"), codes, items, read(spark, data_dir, "date_dim"))
+    return sales_rollup(*_invoice_star(spark, data_dir))
 
 
 SALES_ROLLUP_SQL = f"""
+    WITH divisions AS (SELECT entity_sid AS div_sid, max(cls_id) AS div_id FROM {newest("entity_dim")} GROUP BY 1),
+    items AS (SELECT item_sid, max(dept_code) AS dept_code FROM {newest("item_dim")} GROUP BY 1)
     SELECT (3 - bit_count(grouping(div_id, dept_code, dt)))::INTEGER AS group_depth, div_id, dept_code, dt,
            count(*) AS line_count, count(DISTINCT invc_num) AS invoice_count, sum(ship_qty)::BIGINT AS ship_qty,
            sum(sales_amt)::DECIMAL(22,2) AS sales_amt, sum(cost_amt)::DECIMAL(22,2) AS cost_amt
     FROM {LATEST_LINES}
-    LEFT JOIN (SELECT entity_sid AS div_sid, max(cls_id) AS div_id FROM {newest("entity_dim")} GROUP BY 1) USING (div_sid)
-    LEFT JOIN (SELECT item_sid, max(dept_code) AS dept_code FROM {newest("item_dim")} GROUP BY 1) USING (item_sid)
-    LEFT JOIN {CURRENT_DAYS} USING (dt_sid)
+    LEFT JOIN divisions USING (div_sid) LEFT JOIN items USING (item_sid) LEFT JOIN {CURRENT_DAYS} USING (dt_sid)
     GROUP BY ROLLUP (div_id, dept_code, dt) HAVING line_count > 0"""
 
 
 def invoice_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date, item, division and order type keys of the invoices that no dimension row answers."""
-    codes = newest_load(read(spark, data_dir, "entity_dim"))
-    known_keys = {
-        "dt_sid": read(spark, data_dir, "date_dim").where("is_current").select("dt_sid"),
-        "item_sid": newest_load(read(spark, data_dir, "item_dim")).select("item_sid"),
-        "div_sid": DIVISIONS.stage(codes).select("div_sid"),
-        "order_typ_sid": ORDER_TYPES.stage(codes).select("order_typ_sid"),
-    }
-    return orphan_keys(read(spark, data_dir, "invoice_detail"), known_keys, "sales_amt")
+    return invoice_orphans(*_invoice_star(spark, data_dir))
 
 
 ORPHAN_KEYS_SQL = " UNION ALL ".join(
-    f"""SELECT '{key}' AS key_column, {key} AS key_value, count(*) AS row_count, sum(sales_amt)::DECIMAL(22,2) AS sales_amt
+    f"""SELECT '{key}' AS key_column, {key} AS key_value, count(*) AS row_count,
+               sum(sales_amt)::DECIMAL(22,2) AS sales_amt
         FROM invoice_detail ANTI JOIN ({known}) USING ({key}) GROUP BY {key}"""
     for key, known in {
         "dt_sid": "SELECT dt_sid FROM date_dim WHERE is_current",
@@ -174,7 +169,7 @@ def invoice_stream_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the invoice lines into daily totals per division, corrections replacing what they correct."""
     store, extracts = new_store(spark), Extracts(spark, data_dir)
     keep_daily_sales(store, extracts.stream("invoice_detail"), extracts.read("date_dim"))
-    return store.stored_table(*DAILY_SALES).read()
+    return store.stored(DAILY_SALES).read()
 
 
 DAILY_SALES_SQL = f"""

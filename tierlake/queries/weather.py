@@ -14,7 +14,7 @@ from tierlake.queries.sql_parts import greatest
 from tierlake.queries.workspace import new_store, read
 from tierlake.session import work_folder
 from tierlake.sources.extracts import Extracts
-from tierlake.sources.local_rows import local_rows
+from tierlake.sources.small_lists import local_rows
 from tierlake.streaming import medallion, quality, upserts
 from tierlake.streaming.readings import MEASURES, READING_COLUMNS, parse_readings, weather_only
 from tierlake.streaming.replay import Replay
@@ -24,6 +24,7 @@ DELIVERY_SPAN = timedelta(hours=6)
 
 
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived broker messages as a stream."""
     return Extracts(spark, data_dir).stream("hub_messages")
 
 
@@ -38,7 +39,7 @@ def _weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _measure(key: str) -> str:
-    return f"CASE WHEN json_type(doc, '$.{key}') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(doc ->> '$.{key}' AS INTEGER) END"
+    return f"if(json_type(doc, '$.{key}') IN ('BIGINT', 'UBIGINT'), TRY_CAST(doc ->> '$.{key}' AS INTEGER), NULL)"
 
 
 _DOCUMENTS = """(
@@ -60,7 +61,7 @@ def weather_medallion_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the messages through bronze, silver and gold, and return the closed five-minute averages."""
     store = new_store(spark)
     medallion.run_medallion(store, message_stream(spark, data_dir))
-    return store.read(*medallion.GOLD).drop("readings")
+    return store.read(medallion.GOLD).drop("readings")
 
 
 WINDOW_AVERAGES_SQL = f"""
@@ -72,7 +73,7 @@ def weather_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the weather messages into a bronze table, byte for byte, and return it."""
     store = new_store(spark)
     medallion.ingest_bronze(store, message_stream(spark, data_dir))
-    return store.read(*medallion.BRONZE)
+    return store.read(medallion.BRONZE)
 
 
 WEATHER_MESSAGES_SQL = "SELECT * FROM hub_messages WHERE topic = 'weather'"
@@ -83,7 +84,7 @@ def weather_silver_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark)
     medallion.ingest_bronze(store, message_stream(spark, data_dir))
     medallion.parse_silver(store)
-    return store.read(*medallion.SILVER)
+    return store.read(medallion.SILVER)
 
 
 PARSED_READINGS_SQL = f"SELECT {_FIELDS}, reading_time FROM {_READINGS}"
@@ -93,15 +94,15 @@ def weather_gold_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the feed in the order it was fetched, so that gold drops the readings that missed their window."""
     store, replay = new_store(spark, live=True), replay_by_fetch_time(_weather(spark, data_dir))
     replay.feed(medallion.summarise_gold(store, parse_readings(replay.stream())))
-    return store.read(*medallion.GOLD)
+    return store.read(medallion.GOLD)
 
 
 TIMELY_WINDOW_AVERAGES_SQL = f"""
     WITH readings AS (SELECT *, time_bucket(INTERVAL 6 HOUR, fetched_time) AS delivery FROM {_READINGS}),
     watermarks AS (
-        SELECT delivery, max(max(enqueued_time)) OVER (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-                         - INTERVAL 5 MINUTE AS watermark
-        FROM readings GROUP BY delivery)
+        SELECT delivery, max(max(enqueued_time)) OVER earlier - INTERVAL 5 MINUTE AS watermark
+        FROM readings GROUP BY delivery
+        WINDOW earlier AS (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
     SELECT window_start, window_end, count(*) AS readings, {_MEANS}
     FROM readings JOIN watermarks USING (delivery)
     WHERE (watermark IS NULL OR watermark < window_end) AND window_end <= {_FINAL_WATERMARK}
@@ -116,17 +117,18 @@ def weather_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     for run_number in (1, 2, 3):
         replay.release(run_number)
         medallion.run_medallion(store, replay.stream())
-        for layer, name in (medallion.BRONZE, medallion.SILVER, medallion.GOLD):
-            size = store.read(layer, name).count()
-            report.append((run_number, layer, size, size - sizes.get(layer, 0)))
-            sizes[layer] = size
+        for table in (medallion.BRONZE, medallion.SILVER, medallion.GOLD):
+            size = store.read(table).count()
+            report.append((run_number, table.layer, size, size - sizes.get(table, 0)))
+            sizes[table] = size
     return local_rows(spark, report, "run_number int, layer string, row_count bigint, rows_added bigint")
 
 
 LAYER_SIZES_PER_RUN_SQL = f"""
     WITH runs AS (SELECT unnest([1, 2, 3]) AS run_number),
     offered AS (
-        SELECT run_number, window_end, max(enqueued_time) OVER (PARTITION BY run_number) - INTERVAL 5 MINUTE AS watermark
+        SELECT run_number, window_end,
+               max(enqueued_time) OVER (PARTITION BY run_number) - INTERVAL 5 MINUTE AS watermark
         FROM runs LEFT JOIN {_READINGS} ON run_number > 1 OR enqueued_time < TIMESTAMP '2024-03-10'),
     sizes AS (
         SELECT run_number, count(window_end) AS bronze, count(window_end) AS silver,
@@ -140,7 +142,7 @@ def weather_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the messages into a clean and a quarantine table, and return why each was quarantined."""
     store = new_store(spark)
     quality.divert_faulty(store, message_stream(spark, data_dir))
-    quarantined = store.stored_table(*quality.QUARANTINE).read()
+    quarantined = store.stored(quality.QUARANTINE).read()
     return quarantined.select("partition_id", "sequence_number", "enqueued_time", "reason", "bad_field")
 
 
@@ -150,7 +152,7 @@ def _first_key_where(fault: str) -> str:
 
 
 _WRONG_TYPE = """json_type(doc, '$.{key}') <> 'NULL' AND
-    CASE WHEN '{key}' IN ('windDirection', 'conditions') THEN json_type(doc, '$.{key}') <> 'VARCHAR' ELSE {name} IS NULL END"""
+    if('{key}' IN ('windDirection', 'conditions'), json_type(doc, '$.{key}') <> 'VARCHAR', {name} IS NULL)"""
 _MISSING = "coalesce(json_type(doc, '$.{key}'), 'NULL') = 'NULL'"
 FAULTY_MESSAGES_SQL = f"""
     SELECT partition_id, sequence_number, enqueued_time,
@@ -165,18 +167,19 @@ def weather_stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the messages into a silver table that holds each broker record once."""
     store = new_store(spark)
     quality.drop_redeliveries(store, message_stream(spark, data_dir))
-    readings = store.stored_table(*quality.DISTINCT_READINGS).read()
+    readings = store.stored(quality.DISTINCT_READINGS).read()
     return readings.select("partition_id", "sequence_number", "reading_time", *MEASURES)
 
 
-DISTINCT_READINGS_SQL = f"SELECT DISTINCT partition_id, sequence_number, reading_time, {', '.join(MEASURES)} FROM {_READINGS}"
+DISTINCT_READINGS_SQL = f"""
+    SELECT DISTINCT partition_id, sequence_number, reading_time, {", ".join(MEASURES)} FROM {_READINGS}"""
 
 
 def weather_sliding_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream each station's figures for rolling hours that advance every fifteen minutes."""
     store = new_store(spark)
     medallion.summarise_station_hours(store, message_stream(spark, data_dir))
-    return store.read(*medallion.GOLD_STATION_HOURS)
+    return store.read(medallion.STATION_HOURS)
 
 
 STATION_HOURS_SQL = f"""
@@ -196,7 +199,7 @@ def weather_publisher_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream each station's unbroken stretches of sending; the gaps between them are its outages."""
     store = new_store(spark)
     medallion.track_station_sessions(store, message_stream(spark, data_dir))
-    return store.read(*medallion.GOLD_STATION_SESSIONS)
+    return store.read(medallion.STATION_SESSIONS)
 
 
 STATION_SESSIONS_SQL = f"""
@@ -217,7 +220,8 @@ def weather_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the stream into a dashboard table with each station's latest reading."""
     store = new_store(spark)
     upserts.keep_latest_readings(store, message_stream(spark, data_dir))
-    return store.stored_table(*upserts.LATEST_READINGS).read().select("publisher", "reading_time", *READING_COLUMNS.values())
+    latest = store.stored(upserts.LATEST_READINGS).read()
+    return latest.select("publisher", "reading_time", *READING_COLUMNS.values())
 
 
 _HAS_A_VALUE = " OR ".join(f"{name} IS NOT NULL" for name in READING_COLUMNS.values())
@@ -231,7 +235,7 @@ def weather_payload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream totals of the keys and kinds of value that the messages really carry."""
     store = new_store(spark)
     quality.track_payload_fields(store, message_stream(spark, data_dir))
-    return store.stored_table(*quality.PAYLOAD_FIELDS).read()
+    return store.stored(quality.PAYLOAD_FIELDS).read()
 
 
 PAYLOAD_FIELDS_SQL = f"""
@@ -251,8 +255,8 @@ def weather_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LATENESS_SQL = """
     WITH fronted AS (
-        SELECT *, max(enqueued_time) OVER (ORDER BY fetched_time GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS front
-        FROM hub_messages WHERE topic = 'weather')
+        SELECT *, max(enqueued_time) OVER earlier AS front FROM hub_messages WHERE topic = 'weather'
+        WINDOW earlier AS (ORDER BY fetched_time GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
     SELECT partition_id, delay_minutes, count(*) AS messages,
            count(*) FILTER (WHERE enqueued_time < front - to_minutes(delay_minutes)) AS late_messages,
            count(*) FILTER (WHERE time_bucket(INTERVAL 5 MINUTE, enqueued_time) + INTERVAL 5 MINUTE

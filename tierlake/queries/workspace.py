@@ -4,28 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierlake.plans.run_log import RunLog
+from tierlake.operators.loads import newest_load
+from tierlake.plans.facts import publish_fact
 from tierlake.session import work_folder
 from tierlake.sources.extracts import Extracts
 from tierlake.sources.table import Lakehouse
 from tierlake.streaming.store import StreamStore
 
+# The source system under which the ready-made runs log their loads.
 SOURCE_NAME = "head_office"
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One extract of the folder, under its declared schema."""
     return Extracts(spark, data_dir).read(name)
 
 
-def new_lake(spark: SparkSession) -> Lakehouse:
-    return Lakehouse(spark, work_folder(spark, "lake"))
+def newest_codes_and_items(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The newest full extract of the code table and of the item dimension."""
+    return [newest_load(read(spark, data_dir, name)) for name in ("entity_dim", "item_dim")]
 
 
-def log_of(lake: Lakehouse) -> RunLog:
-    return RunLog(lake.table("run_log"))
+def new_lake(spark: SparkSession) -> Lakehouse:
+    """An empty lakehouse in the shared folder."""
+    return Lakehouse(spark, work_folder(spark, "lake"))
 
 
 def new_store(spark: SparkSession, live: bool = False) -> StreamStore:
+    """An empty place for streams in the shared folder, with namespaces of its own."""
     root = work_folder(spark, "streams")
     return StreamStore(spark, root, prefix=root.rpartition("/")[2] + "_", live=live)
 
@@ -33,3 +39,8 @@ def new_store(spark: SparkSession, live: bool = False) -> StreamStore:
 def published(rows: DataFrame, name: str) -> DataFrame:
     """Replace a table of a new lakehouse by the rows, schema included, and return it as stored."""
     return new_lake(rows.sparkSession).table(name).replace(rows).read()
+
+
+def published_fact(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Build one of the semantic facts in a new lakehouse, and return it as stored."""
+    return publish_fact(new_lake(spark), name, Extracts(spark, data_dir).read).read()

@@ -10,22 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierlake.functions.payload import utf8_text
+from tierlake.functions.columns import or_zero
+from tierlake.functions.text import utf8_text
 from tierlake.sources.broker import checked_topics
-from tierlake.sources.local_rows import local_rows
-from tierlake.streaming.store import StreamStore
+from tierlake.sources.small_lists import local_rows
+from tierlake.streaming.store import StreamStore, StreamTable
 
 _OBSERVATION = "ingest"
-_OBSERVED_TIMES = {
-    "min_fetched_time": "min(fetched_time)",
-    "min_enqueued_time": "min(enqueued_time)",
-    "max_enqueued_time": "max(enqueued_time)",
-}
+_STATISTICS_SCHEMA = """
+    batch_id bigint, input_rows bigint, body_bytes bigint, min_fetched_time timestamp_ntz,
+    min_enqueued_time timestamp_ntz, max_enqueued_time timestamp_ntz, duration_ms bigint, late_rows bigint"""
 
 
-def group_table(group: str) -> tuple[str, str]:
-    """The layer and name of a consumer group's table. No two group names share one."""
-    return "bronze", "consumed_" + re.sub(r"[^a-z0-9]", lambda other: f"_{ord(other[0]):x}_", group)
+def group_table(group: str) -> StreamTable:
+    """The table to which a consumer group delivers. No two group names share one."""
+    return StreamTable("bronze", "consumed_" + re.sub(r"[^a-z0-9]", lambda other: f"_{ord(other[0]):x}_", group))
 
 
 def consume(store: StreamStore, messages: DataFrame, group: str, topics: Sequence[str]) -> StreamingQuery:
@@ -35,16 +34,18 @@ def consume(store: StreamStore, messages: DataFrame, group: str, topics: Sequenc
     """
     subscribed = messages.where(F.col("topic").isin(checked_topics(topics)))
     delivered = subscribed.select("topic", "partition_id", "sequence_number", utf8_text("body").alias("message"))
-    return store.append(delivered, *group_table(group))
+    return store.append(delivered, group_table(group))
 
 
 def with_statistics(messages: DataFrame) -> DataFrame:
     """Have Spark measure each batch of a message stream as it passes, for ``batch_statistics``."""
     return messages.observe(
         _OBSERVATION,
-        F.expr("count(*) AS input_rows"),
-        F.expr("coalesce(sum(length(body)), 0) AS body_bytes"),
-        *[F.expr(f"string({extreme}) AS {name}") for name, extreme in _OBSERVED_TIMES.items()],
+        F.count("*").alias("input_rows"),
+        or_zero(F.sum(F.length("body"))).alias("body_bytes"),
+        F.min("fetched_time").cast("string").alias("min_fetched_time"),
+        F.min("enqueued_time").cast("string").alias("min_enqueued_time"),
+        F.max("enqueued_time").cast("string").alias("max_enqueued_time"),
     )
 
 
@@ -53,13 +54,12 @@ def batch_statistics(spark: SparkSession, query: StreamingQuery) -> DataFrame:
 
     Spark keeps ``spark.sql.streaming.numRecentProgressUpdates`` batches.
     """
-    rows = []
+    batches = []
     for progress in query.recentProgress:
         observed = progress.observedMetrics.get(_OBSERVATION)
-        if observed and observed["input_rows"]:
-            times = [datetime.fromisoformat(observed[name]) for name in _OBSERVED_TIMES]
-            late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-            rows.append((progress.batchId, observed["input_rows"], observed["body_bytes"], *times, progress.batchDuration, late))
-    time_columns = ", ".join(f"{name} timestamp_ntz" for name in _OBSERVED_TIMES)
-    schema = f"batch_id bigint, input_rows bigint, body_bytes bigint, {time_columns}, duration_ms bigint, late_rows bigint"
-    return local_rows(spark, rows, schema)
+        if observed and observed.input_rows:
+            rows, size, *times = observed
+            late_rows = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+            figures = (rows, size, *map(datetime.fromisoformat, times), progress.batchDuration, late_rows)
+            batches.append((progress.batchId, *figures))
+    return local_rows(spark, batches, _STATISTICS_SCHEMA)

@@ -10,17 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierlake.functions.times import utc_instant, utc_wall_clock
 from tierlake.session import SHUFFLE_PARTITIONS
-from tierlake.streaming.readings import MEASURES, parse_readings, weather_only
-from tierlake.streaming.store import StreamStore
+from tierlake.streaming.readings import MEASURES, from_stations, parse_readings, weather_only
+from tierlake.streaming.store import StreamStore, StreamTable
 
 WINDOW = timedelta(minutes=5)
 WATERMARK_DELAY = "5 minutes"
 
-BRONZE = ("bronze", "weather")
-SILVER = ("silver", "weather")
-GOLD = ("gold", "weather_summary")
-GOLD_STATION_HOURS = ("gold", "station_hours")
-GOLD_STATION_SESSIONS = ("gold", "station_sessions")
+BRONZE = StreamTable("bronze", "weather")
+SILVER = StreamTable("silver", "weather")
+GOLD = StreamTable("gold", "weather_summary")
+STATION_HOURS = StreamTable("gold", "station_hours")
+STATION_SESSIONS = StreamTable("gold", "station_sessions")
 
 
 def _watermarked(rows: DataFrame, time: str) -> DataFrame:
@@ -29,19 +29,19 @@ def _watermarked(rows: DataFrame, time: str) -> DataFrame:
 
 def _with_bounds(windows: DataFrame, struct: str, label: str) -> DataFrame:
     """Replace a window struct by ``<label>_start`` and ``<label>_end``."""
-    bounds = [utc_wall_clock(struct, edge).alias(f"{label}_{edge}") for edge in ("start", "end")]
+    bounds = [utc_wall_clock(f"{struct}.{edge}").alias(f"{label}_{edge}") for edge in ("start", "end")]
     position = windows.columns.index(struct)
     return windows.select(*windows.columns[:position], *bounds, *windows.columns[position + 1 :])
 
 
 def ingest_bronze(store: StreamStore, messages: DataFrame) -> StreamingQuery:
     """Append the weather messages untouched, so that the later layers can always be rebuilt."""
-    return store.append(weather_only(messages), *BRONZE)
+    return store.append(weather_only(messages), BRONZE)
 
 
 def parse_silver(store: StreamStore) -> StreamingQuery:
     """Append one typed reading per bronze message. A bad body gives nulls and never stops the stream."""
-    return store.append(parse_readings(store.stream(*BRONZE)), *SILVER)
+    return store.append(parse_readings(store.stream(BRONZE)), SILVER)
 
 
 def summarise_gold(store: StreamStore, readings: DataFrame) -> StreamingQuery:
@@ -52,44 +52,40 @@ def summarise_gold(store: StreamStore, readings: DataFrame) -> StreamingQuery:
     windows = (
         _watermarked(readings, "reading_time")
         .groupBy(F.window("event_time", f"{WINDOW.seconds} seconds"))
-        .agg(F.expr("count(*) AS readings"), *[F.expr(f"avg({name}) AS {name}") for name in MEASURES])
+        .agg(F.count("*").alias("readings"), *[F.avg(name).alias(name) for name in MEASURES])
     )
     # Tasks send one row per window and few windows are open, but every state partition costs files in every batch.
     few_partitions = {SHUFFLE_PARTITIONS: str(max(2, store.state_partitions // 8))}
-    return store.append(_with_bounds(windows, "window", "window"), *GOLD, few_partitions)
+    return store.append(_with_bounds(windows, "window", "window"), GOLD, few_partitions)
 
 
 def run_medallion(store: StreamStore, messages: DataFrame) -> list[StreamingQuery]:
     """Run all three hops, each streaming from the table before it and resuming from its own checkpoint."""
-    return [ingest_bronze(store, messages), parse_silver(store), summarise_gold(store, store.stream(*SILVER))]
-
-
-def _from_stations(messages: DataFrame) -> DataFrame:
-    return weather_only(messages).where("publisher IS NOT NULL")
+    return [ingest_bronze(store, messages), parse_silver(store), summarise_gold(store, store.stream(SILVER))]
 
 
 def summarise_station_hours(store: StreamStore, messages: DataFrame) -> StreamingQuery:
     """Append each station's figures for every closed hour that starts on a quarter of an hour."""
     windows = (
-        _watermarked(parse_readings(_from_stations(messages), ["publisher"]), "reading_time")
+        _watermarked(parse_readings(from_stations(messages), ["publisher"]), "reading_time")
         .groupBy("publisher", F.window("event_time", "1 hour", "15 minutes"))
         .agg(
-            F.expr("count(*) AS readings"),
-            F.expr("avg(temperature) AS avg_temperature"),
-            F.expr("max(wind_speed) AS max_wind_speed"),
-            F.expr("sum(precipitation) AS sum_precipitation"),
+            F.count("*").alias("readings"),
+            F.avg("temperature").alias("avg_temperature"),
+            F.max("wind_speed").alias("max_wind_speed"),
+            F.sum("precipitation").alias("sum_precipitation"),
         )
     )
-    return store.append(_with_bounds(windows, "window", "window"), *GOLD_STATION_HOURS)
+    return store.append(_with_bounds(windows, "window", "window"), STATION_HOURS)
 
 
 def track_station_sessions(store: StreamStore, messages: DataFrame, gap: str = "30 minutes") -> StreamingQuery:
     """Append each unbroken stretch in which a station sent, once it has been silent for longer than ``gap``."""
     sessions = (
-        _watermarked(_from_stations(messages).select("publisher", "enqueued_time"), "enqueued_time")
+        _watermarked(from_stations(messages).select("publisher", "enqueued_time"), "enqueued_time")
         .groupBy("publisher", F.session_window("event_time", gap))
-        .agg(F.expr("count(*) AS messages"))
+        .agg(F.count("*").alias("messages"))
     )
     # Sessions are merged within each task before the shuffle, so a busy gateway sends sessions, not messages.
     merge_early = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    return store.append(_with_bounds(sessions, "session_window", "session"), *GOLD_STATION_SESSIONS, merge_early)
+    return store.append(_with_bounds(sessions, "session_window", "session"), STATION_SESSIONS, merge_early)

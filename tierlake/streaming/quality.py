@@ -8,26 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierlake.functions.payload import json_member_kinds
+from tierlake.functions.json_values import json_kind, json_members, json_string
+from tierlake.functions.text import utf8_text
 from tierlake.functions.times import floor_time
-from tierlake.plans.warehouse import insert_new_rows
-from tierlake.session import materialize
-from tierlake.streaming.readings import READING_COLUMNS, diagnose, parse_readings, weather_only
-from tierlake.streaming.store import StreamStore, batch_notes, has_batch
+from tierlake.operators.joins import absent_from
+from tierlake.streaming.readings import MESSAGE_KEY, READING_COLUMNS, diagnose, parse_readings, weather_only
+from tierlake.streaming.store import StreamStore, StreamTable, batch_notes, has_batch
 
-CLEAN = ("silver", "weather_clean")
-QUARANTINE = ("silver", "weather_quarantine")
-DISTINCT_READINGS = ("silver", "weather_distinct")
-PAYLOAD_FIELDS = ("gold", "payload_fields")
-
-_MESSAGE_KEY = ["partition_id", "sequence_number"]
+CLEAN = StreamTable("silver", "weather_clean")
+QUARANTINE = StreamTable("silver", "weather_quarantine")
+DISTINCT_READINGS = StreamTable("silver", "weather_distinct")
+PAYLOAD_FIELDS = StreamTable("gold", "payload_fields")
 
 
 def divert_faulty(store: StreamStore, messages: DataFrame) -> StreamingQuery:
     """Append each weather message to the clean table or, with its raw body and a reason, to the quarantine."""
     diagnosed = diagnose(weather_only(messages))
-    clean = store.stored_table(*CLEAN).create_if_absent(messages.schema)
-    quarantine = store.stored_table(*QUARANTINE).create_if_absent(diagnosed.schema)
+    clean = store.stored(CLEAN).create_if_absent(messages.schema)
+    quarantine = store.stored(QUARANTINE).create_if_absent(diagnosed.schema)
 
     def split(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -39,7 +37,7 @@ def divert_faulty(store: StreamStore, messages: DataFrame) -> StreamingQuery:
         finally:
             batch.unpersist()
 
-    return store.each_batch(diagnosed, *QUARANTINE, split)
+    return store.each_batch(diagnosed, QUARANTINE, split)
 
 
 def drop_redeliveries(store: StreamStore, messages: DataFrame) -> StreamingQuery:
@@ -49,36 +47,40 @@ def drop_redeliveries(store: StreamStore, messages: DataFrame) -> StreamingQuery
     Unlike Spark's stateful deduplication, that needs no horizon after which rows are dropped, keeps no
     state that grows with the feed, and merges the copies of a record before they are shuffled.
     """
-    readings = parse_readings(weather_only(messages), _MESSAGE_KEY)
-    readings = readings.withColumn("reading_hour", floor_time("reading_time", timedelta(hours=1)))
-    table = store.stored_table(*DISTINCT_READINGS).create_if_absent(readings.schema, ["reading_hour"])
+    keys = [*MESSAGE_KEY, "reading_hour"]
+    by_hour = weather_only(messages).withColumn("reading_hour", floor_time("enqueued_time", timedelta(hours=1)))
+    table = store.stored(DISTINCT_READINGS).create_if_absent(parse_readings(by_hour, keys).schema, ["reading_hour"])
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        insert_new_rows(table, materialize(batch.distinct(), "readings"), [*_MESSAGE_KEY, "reading_hour"])
+        stored = table.read(table.partitions_matching(batch, keys))
+        table.append(absent_from(parse_readings(batch, keys).distinct(), stored, MESSAGE_KEY))
 
-    return store.each_batch(readings, *DISTINCT_READINGS, append_new)
+    return store.each_batch(by_hour, DISTINCT_READINGS, append_new)
 
 
 def _field_totals(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy("field_name", "value_kind").agg(
-        F.expr("sum(messages) AS messages"),
-        F.expr("min(first_seen) AS first_seen"),
-        F.expr("max(last_seen) AS last_seen"),
+        F.sum("messages").alias("messages"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
         F.col("field_name").isin(*READING_COLUMNS).alias("is_declared"),
     )
 
 
 def track_payload_fields(store: StreamStore, messages: DataFrame) -> StreamingQuery:
     """Keep, per top-level key and kind of value, how many messages had it and when it was first and last seen."""
-    sightings = (
-        weather_only(messages)
-        .select(F.inline(json_member_kinds("body")), "enqueued_time")
-        .selectExpr("field_name", "value_kind", "1L AS messages", "enqueued_time AS first_seen", "enqueued_time AS last_seen")
+    members = weather_only(messages).select("enqueued_time", F.inline(json_members(utf8_text("body"))))
+    sightings = members.select(
+        json_string(F.col("key")).alias("field_name"),
+        json_kind(F.col("value")).alias("value_kind"),
+        F.lit(1).alias("messages"),
+        F.col("enqueued_time").alias("first_seen"),
+        F.col("enqueued_time").alias("last_seen"),
     )
-    table = store.stored_table(*PAYLOAD_FIELDS).create_if_absent(_field_totals(sightings).schema)
+    table = store.stored(PAYLOAD_FIELDS).create_if_absent(_field_totals(sightings).schema)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         if not has_batch(table, batch_id):
             table.replace(_field_totals(batch.union(table.read().drop("is_declared"))), notes=batch_notes(batch_id))
 
-    return store.each_batch(sightings, *PAYLOAD_FIELDS, add)
+    return store.each_batch(sightings, PAYLOAD_FIELDS, add)

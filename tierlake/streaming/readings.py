@@ -7,10 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.functions.payload import json_int, json_missing, json_object, json_string
+from tierlake.functions.columns import computed_once, or_zero
+from tierlake.functions.json_values import json_fields, json_int, json_string, json_text
+from tierlake.functions.text import utf8_text
 
 WEATHER_TOPIC = "weather"
 
+# What identifies a broker record within its topic.
+MESSAGE_KEY = ["partition_id", "sequence_number"]
+
 # The keys of a weather message in order, each with the column that it becomes.
 READING_COLUMNS = {
     "temperature": "temperature",
@@ -26,13 +31,17 @@ MEASURES = list(MEASURE_COLUMNS.values())
 
 
 def weather_only(messages: DataFrame) -> DataFrame:
+    """The messages of the weather topic."""
     return messages.where(F.col("topic") == WEATHER_TOPIC)
 
 
-def _with_payload(messages: DataFrame, label_type: str) -> DataFrame:
-    schema = ", ".join(f"{key}: {label_type if key in LABEL_KEYS else 'variant'}" for key in READING_COLUMNS)
-    # As a generator's output, the body is parsed once; Spark would copy a plain expression into each filter.
-    return messages.select("*", F.explode(F.array(json_object("body", schema))).alias("_payload"))
+def from_stations(messages: DataFrame) -> DataFrame:
+    """The weather messages that name their publisher."""
+    return weather_only(messages).where(F.isnotnull("publisher"))
+
+
+def _with_payload(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("_payload", computed_once(json_fields(utf8_text("body"), READING_COLUMNS)))
 
 
 def parse_readings(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -41,10 +50,10 @@ def parse_readings(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     A measure that is not a 32-bit JSON integer is null, and an unreadable body gives six nulls.
     """
     fields = [
-        (F.col(f"_payload.{key}") if key in LABEL_KEYS else json_int("_payload", key)).alias(name)
+        (json_text if key in LABEL_KEYS else json_int)(F.col(f"_payload.{key}")).alias(name)
         for key, name in READING_COLUMNS.items()
     ]
-    return _with_payload(messages, "string").select(*keep, *fields, F.col("enqueued_time").alias("reading_time"))
+    return _with_payload(messages).select(*keep, *fields, F.col("enqueued_time").alias("reading_time"))
 
 
 def diagnose(messages: DataFrame) -> DataFrame:
@@ -54,13 +63,19 @@ def diagnose(messages: DataFrame) -> DataFrame:
     """
     wrong_type, missing = [], []
     for key in READING_COLUMNS:
-        value, is_missing = (json_string if key in LABEL_KEYS else json_int)("_payload", key), json_missing("_payload", key)
-        wrong_type.append(F.when(~is_missing & value.isNull(), key))
-        missing.append(F.when(is_missing, key))
-    faults = _with_payload(messages, "variant").withColumns({"_wrong": F.coalesce(*wrong_type), "_missing": F.coalesce(*missing)})
-    return faults.selectExpr(
-        *messages.columns,
-        """CASE WHEN coalesce(length(body), 0) = 0 THEN 'empty' WHEN _payload IS NULL THEN 'unreadable'
-                WHEN _wrong IS NOT NULL THEN 'wrong_type' WHEN _missing IS NOT NULL THEN 'missing' END AS reason""",
-        "if(_payload IS NULL, NULL, coalesce(_wrong, _missing)) AS bad_field",
+        sent = F.col(f"_payload.{key}")
+        value = (json_string if key in LABEL_KEYS else json_int)(sent)
+        wrong_type.append(F.when(sent.isNotNull() & value.isNull(), key))
+        missing.append(F.when(sent.isNull(), key))
+    reason = (
+        F.when(or_zero(F.length("body")) == 0, "empty")
+        .when(F.isnull("_payload"), "unreadable")
+        .when(F.isnotnull("_wrong_type"), "wrong_type")
+        .when(F.isnotnull("_missing"), "missing")
+    )
+    bad_field = F.when(F.isnotnull("_payload"), F.coalesce("_wrong_type", "_missing"))
+    return (
+        _with_payload(messages)
+        .withColumns({"_wrong_type": F.coalesce(*wrong_type), "_missing": F.coalesce(*missing)})
+        .select(*messages.columns, reason.alias("reason"), bad_field.alias("bad_field"))
     )

@@ -1,20 +1,28 @@
-"""Where streams write: catalog tables in bronze, silver and gold namespaces, each with its own checkpoint."""
+"""Where streams write: tables in bronze, silver and gold namespaces, each with its own checkpoint."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tierlake.functions.names import quoted
-from tierlake.session import SHUFFLE_PARTITIONS, is_single_machine, scoped_settings
+from tierlake.functions.columns import quoted
+from tierlake.session import SHUFFLE_PARTITIONS, is_single_machine, scoped_settings, shuffle_partitions
 from tierlake.sources.table import StoredTable
 
 _PLAIN_CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
+class StreamTable(NamedTuple):
+    """The name of a table that a stream writes, and the layer in which it lies."""
+
+    layer: str
+    name: str
+
+
 @dataclass(frozen=True)
 class StreamStore:
     """The tables and checkpoints of a set of streams, all under ``root``.
@@ -32,36 +40,44 @@ class StreamStore:
     @property
     def state_partitions(self) -> int:
         """The number of partitions in which a new stream keeps its state, unless it asks for another."""
-        return int(self._single_machine_defaults().get(SHUFFLE_PARTITIONS) or self.spark.conf.get(SHUFFLE_PARTITIONS))
-
-    def table_name(self, layer: str, name: str) -> str:
-        return f"{quoted(self.prefix + layer)}.{quoted(name)}"
+        return int(self._single_machine_defaults().get(SHUFFLE_PARTITIONS, shuffle_partitions(self.spark)))
 
-    def read(self, layer: str, name: str) -> DataFrame:
+    def read(self, table: StreamTable) -> DataFrame:
         """What a stream has appended to a table so far."""
-        self.spark.catalog.refreshTable(self.table_name(layer, name))
-        return self.spark.table(self.table_name(layer, name))
-
-    def stream(self, layer: str, name: str) -> DataFrame:
-        return self.spark.readStream.table(self.table_name(layer, name))
-
-    def stored_table(self, layer: str, name: str) -> StoredTable:
-        """A table for batch handlers, which unlike ``append`` can also change rows."""
-        return StoredTable(self.spark, f"{self.root}/{layer}/{name}")
+        self.spark.catalog.refreshTable(self._catalog_name(table))
+        return self.spark.table(self._catalog_name(table))
+
+    def stream(self, table: StreamTable) -> DataFrame:
+        """What a stream appends to a table, as the stream of the next hop."""
+        return self.spark.readStream.table(self._catalog_name(table))
+
+    def stored(self, table: StreamTable) -> StoredTable:
+        """A table for ``each_batch`` handlers, which unlike ``append`` can also change rows."""
+        return StoredTable(self.spark, self._path(table))
+
+    def append(
+        self, stream: DataFrame, table: StreamTable, settings: Mapping[str, str] | None = None
+    ) -> StreamingQuery:
+        """Append a stream to a catalog table exactly once, creating the namespace and the table if absent."""
+        namespace = f"CREATE SCHEMA IF NOT EXISTS {quoted(self.prefix + table.layer)} LOCATION :location"
+        self.spark.sql(namespace, {"location": f"{self.root}/{table.layer}"})
+        writer = self._writer(stream, table).format("parquet").option("path", self._path(table))
+        return self._run(lambda: writer.toTable(self._catalog_name(table)), settings or {})
+
+    def each_batch(
+        self, stream: DataFrame, table: StreamTable, handle: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Pass each batch and its number to ``handle``. After a stop, the last batch may be passed again."""
+        return self._run(self._writer(stream, table).foreachBatch(handle).start, {})
 
-    def append(self, stream: DataFrame, layer: str, name: str, settings: Mapping[str, str] | None = None) -> StreamingQuery:
-        """Append a stream to a table exactly once, creating the namespace and the table if absent."""
-        namespace = f"CREATE SCHEMA IF NOT EXISTS {quoted(self.prefix + layer)} LOCATION :location"
-        self.spark.sql(namespace, {"location": f"{self.root}/{layer}"})
-        writer = self._writer(stream, layer, name).format("parquet").option("path", f"{self.root}/{layer}/{name}")
-        return self._run(lambda: writer.toTable(self.table_name(layer, name)), settings or {})
+    def _catalog_name(self, table: StreamTable) -> str:
+        return f"{quoted(self.prefix + table.layer)}.{quoted(table.name)}"
 
-    def each_batch(self, stream: DataFrame, layer: str, name: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Pass each batch and its number to ``handle``. After a stop, the last batch may be passed again."""
-        return self._run(self._writer(stream, layer, name).foreachBatch(handle).start, {})
+    def _path(self, table: StreamTable) -> str:
+        return f"{self.root}/{table.layer}/{table.name}"
 
-    def _writer(self, stream: DataFrame, layer: str, name: str) -> DataStreamWriter:
-        writer = stream.writeStream.option("checkpointLocation", f"{self.root}/checkpoints/{layer}/{name}")
+    def _writer(self, stream: DataFrame, table: StreamTable) -> DataStreamWriter:
+        writer = stream.writeStream.option("checkpointLocation", f"{self.root}/checkpoints/{table.layer}/{table.name}")
         return writer if self.live else writer.trigger(availableNow=True)
 
     def _run(self, start: Callable[[], StreamingQuery], settings: Mapping[str, str]) -> StreamingQuery:

@@ -6,66 +6,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierlake.functions.names import all_present
+from tierlake.functions.columns import all_present, or_zero
 from tierlake.operators.dedupe import greatest_per_key
+from tierlake.operators.joins import lookup_join
 from tierlake.plans.calendar import current_days
 from tierlake.plans.sales import latest_lines
 from tierlake.sources.schemas import INVOICE_KEY
-from tierlake.streaming.readings import READING_COLUMNS, parse_readings, weather_only
-from tierlake.streaming.store import StreamStore
+from tierlake.streaming.readings import MESSAGE_KEY, READING_COLUMNS, from_stations, parse_readings
+from tierlake.streaming.store import StreamStore, StreamTable
 
-LATEST_READINGS = ("gold", "latest_readings")
-INVOICE_LINES = ("silver", "invoice_lines")
-INVOICE_SUBTOTALS = ("silver", "invoice_subtotals")
-DAILY_SALES = ("gold", "daily_sales")
-
-READING_POSITION = ["partition_id", "sequence_number"]
+LATEST_READINGS = StreamTable("gold", "latest_readings")
+INVOICE_LINES = StreamTable("silver", "invoice_lines")
+DAILY_SALES = StreamTable("gold", "daily_sales")
 
 
 def keep_latest_readings(store: StreamStore, messages: DataFrame) -> StreamingQuery:
     """Keep each station's latest reading that has any value. An older one that arrives later changes nothing."""
-    from_stations = weather_only(messages).where("publisher IS NOT NULL")
-    readings = parse_readings(from_stations, ["publisher", *READING_POSITION])
-    readings = readings.dropna("all", subset=list(READING_COLUMNS.values()))
-    table = store.stored_table(*LATEST_READINGS).create_if_absent(readings.schema)
+    parsed = parse_readings(from_stations(messages), ["publisher", *MESSAGE_KEY])
+    readings = parsed.dropna("all", subset=list(READING_COLUMNS.values()))
+    table = store.stored(LATEST_READINGS).create_if_absent(readings.schema)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.replace(greatest_per_key(batch.union(table.read()), ["publisher"], ["reading_time", *READING_POSITION]))
+        table.replace(greatest_per_key(batch.union(table.read()), ["publisher"], ["reading_time", *MESSAGE_KEY]))
 
-    return store.each_batch(readings, *LATEST_READINGS, upsert)
+    return store.each_batch(readings, LATEST_READINGS, upsert)
 
 
-def _summed(rows: DataFrame, day: str, line_count: str) -> DataFrame:
-    return rows.groupBy("div_sid", day).agg(
-        F.expr(f"{line_count} AS line_count"),
-        F.expr("coalesce(sum(ship_qty), 0) AS ship_qty"),
-        F.expr("CAST(coalesce(sum(sales_amt), 0) AS decimal(22,2)) AS sales_amt"),
-    )
+def _daily_totals(lines: DataFrame) -> DataFrame:
+    sums = [or_zero(F.sum(name)).alias(name) for name in ("ship_qty", "sales_amt")]
+    return lines.groupBy("div_sid", "dt").agg(F.count("*").alias("line_count"), *sums)
 
 
 def keep_daily_sales(store: StreamStore, invoices: DataFrame, dates: DataFrame) -> StreamingQuery:
     """Keep sales per division and day from a stream of invoice lines, in which corrections replace earlier lines.
 
-    The latest state of each line is stored by date key. A batch rewrites only the days that it touches
-    and sums those days afresh, so a batch that is passed again after a stop does no harm.
+    The latest state of each line is stored by day. A batch rewrites only the days that it touches and
+    sums those days afresh, so a batch that is passed again after a stop does no harm.
     """
-    keyed = invoices.where(all_present(INVOICE_KEY)).drop("line_note")
-
-    def subtotals_of(rows: DataFrame) -> DataFrame:
-        return _summed(rows, "dt_sid", "count(*)")
 
-    def totals_of(rows: DataFrame) -> DataFrame:
-        return _summed(rows.join(current_days(dates), "dt_sid"), "dt", "sum(line_count)")
+    def dated(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, current_days(dates), ["dt_sid"], "inner")
 
-    lines = store.stored_table(*INVOICE_LINES).create_if_absent(keyed.schema, ["dt_sid"])
-    subtotals = store.stored_table(*INVOICE_SUBTOTALS).create_if_absent(subtotals_of(keyed).schema)
-    totals = store.stored_table(*DAILY_SALES).create_if_absent(totals_of(subtotals.read()).schema)
+    keyed = invoices.where(all_present(INVOICE_KEY)).drop("line_note")
+    lines = store.stored(INVOICE_LINES).create_if_absent(dated(keyed).schema, ["dt"])
+    totals = store.stored(DAILY_SALES).create_if_absent(_daily_totals(lines.read()).schema)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        days = lines.partitions_of(batch)
-        lines.rewrite(days, latest_lines(batch.union(lines.read(days))))
-        untouched = subtotals.read().where(~F.col("dt_sid").isin([int(day) for (day,) in days]))
-        subtotals.replace(untouched.union(subtotals_of(lines.read(days))))
-        totals.replace(totals_of(subtotals.read()))
-
-    return store.each_batch(keyed, *DAILY_SALES, update)
+        arrived = dated(batch)
+        stale = lines.partitions_matching(arrived, ["dt"])
+        untouched = lines.partitions - stale
+        lines.rewrite(stale, latest_lines(arrived.union(lines.read(stale))))
+        still_valid = totals.read().where(F.col("dt").cast("string").isin([day for (day,) in untouched]))
+        totals.replace(still_valid.union(_daily_totals(lines.read(lines.partitions - untouched))))
+
+    return store.each_batch(keyed, DAILY_SALES, update)
