@@ -31,6 +31,11 @@ def rows_of(frame: DataFrame) -> Counter:
     return Counter(_tuples(frame.toArrow()))
 
 
+def sql_rows(sql: str, data_dir: str) -> list[dict]:
+    """The rows that DuckDB gives, by column name."""
+    return duckdb_over(data_dir).sql(sql).to_arrow_table().to_pylist()
+
+
 def _close(left: object, right: object) -> bool:
     both_floats = isinstance(left, float) and isinstance(right, float)
     return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) if both_floats else left == right
@@ -39,7 +44,7 @@ def _close(left: object, right: object) -> bool:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the columns, the types and, in any order, the rows that the SQL gives."""
     actual, expected = result.toArrow(), duckdb_over(data_dir).sql(sql).to_arrow_table()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     actual_rows, expected_rows = Counter(_tuples(actual)), Counter(_tuples(expected))
 
     def unmatched(rows: Counter, others: Counter) -> list[tuple]:

@@ -3,22 +3,28 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
+from tests.odd_rows import write_odd_extracts
 from tierlake.plans.run_log import RunLog
 from tierlake.queries.workspace import new_store
 from tierlake.session import build_session
+from tierlake.sources.files import Folder
 from tierlake.sources.table import Lakehouse
 
+# The tests run many tiny jobs, for which the JVM's quick compiler and simplest collector are the fastest.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, so that any dependence on the session's zone shows."""
+    """A session that retries a failed task, in a zone with daylight saving so that any dependence on it shows."""
     session = build_session(
         "tierlake-tests",
-        "local[4]",
+        "local[4,2]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -26,10 +32,11 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "2",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
         },
     )
     yield session
@@ -47,6 +54,12 @@ def medium_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data(small_data, tmp_path_factory) -> str:
+    """The small extracts with more nulls, repeated keys, and one row whose copies are a third of each table."""
+    return write_odd_extracts(small_data, tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lakehouse:
     return Lakehouse(spark, str(tmp_path / "lake"))
@@ -54,9 +67,30 @@ def lake(spark, tmp_path) -> Lakehouse:
 
 @pytest.fixture
 def log(lake) -> RunLog:
-    return RunLog(lake.table("run_log"))
+    return RunLog(lake)
 
 
 @pytest.fixture
 def store(spark):
     return new_store(spark)
+
+
+@pytest.fixture
+def outage(monkeypatch):
+    """Within ``with outage(name):`` a job stops after writing that table's files, just before they become visible."""
+    create_text = Folder.create_text
+
+    @contextmanager
+    def of_table(name: str, after_writes: int = 0):
+        allowed = iter(range(after_writes))
+
+        def failing(folder: Folder, file_name: str, text: str) -> None:
+            if Path(folder.path).name == name and next(allowed, None) is None:
+                raise OSError("the storage is unreachable")
+            create_text(folder, file_name, text)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="the storage is unreachable"):
+            patch.setattr(Folder, "create_text", failing)
+            yield
+
+    return of_table

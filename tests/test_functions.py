@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import json
 import random
+from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import rows_of
 from tierlake.functions import dates, times
-from tierlake.functions.mainframe import Picture, packed_hex
-from tierlake.functions.names import resolve_keys
-from tierlake.functions.payload import json_member_kinds
-from tierlake.functions.text import typed_text
+from tierlake.functions.columns import resolve_keys
+from tierlake.functions.json_values import json_kind, json_members, json_string
+from tierlake.functions.mainframe import Picture, packed_number
+from tierlake.functions.text import typed_text, utf8_text
 from tierlake.plans.history import weekly_fact
-from tierlake.sources.local_rows import local_rows
+from tierlake.sources.small_lists import local_rows
 from tierlake.streaming.readings import LABEL_KEYS, READING_COLUMNS, diagnose, parse_readings
 
 
@@ -68,17 +70,25 @@ def test_time_arithmetic_ignores_the_hour_that_the_session_zone_skips(spark):
         datetime(1969, 12, 31, 23, 59): datetime(1969, 12, 31, 23, 55),
     }
     assert evaluate(spark, times.floor_time("x", timedelta(minutes=5)), "timestamp_ntz", expected) == expected
-    instants = local_rows(spark, [(moment,) for moment in expected], "x timestamp_ntz").withColumn("x", times.utc_instant("x"))
-    assert [row[0] for row in instants.select(times.utc_wall_clock("x")).collect()] == list(expected)
+    there_and_back = times.utc_wall_clock(times.utc_instant("x"))
+    assert evaluate(spark, there_and_back, "timestamp_ntz", expected) == {moment: moment for moment in expected}
 
 
 @pytest.mark.parametrize(
     ("type_name", "good", "bad"),
     [
         ("string", {" a b ": "a b", "\tx": "\tx"}, []),
-        ("int", {" +007 ": 7, "-2147483648": -(2**31), "0" * 50 + "1": 1}, ["3.5", "12-", "1e3", "2147483648", "1\n", "١"]),
+        (
+            "int",
+            {" +007 ": 7, "-2147483648": -(2**31), "0" * 50 + "1": 1},
+            ["3.5", "12-", "1e3", "2147483648", "1\n", "١"],
+        ),
         ("bigint", {"9223372036854775807": 2**63 - 1}, ["9223372036854775808", "-", "\t1"]),
-        ("decimal(9,2)", {"1.005": Decimal("1.01"), "-1.005": Decimal("-1.01")}, ["1,204.50", ".5", "5.", "9999999.995"]),
+        (
+            "decimal(9,2)",
+            {"1.005": Decimal("1.01"), "-1.005": Decimal("-1.01")},
+            ["1,204.50", ".5", "5.", "9999999.995"],
+        ),
         ("date", {" 2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024"]),
     ],
 )
@@ -94,8 +104,10 @@ def test_unknown_type_names_are_refused(spark):
 
 def test_packed_decimals(spark):
     expected = {"000001348C": Decimal("13.48"), " 000000250d ": Decimal("-2.50"), "000000000B": Decimal("0.00")}
-    expected |= {"999999999f": Decimal("9999999.99")} | dict.fromkeys([None, "", "00001348C", "0000A1348C", "0000013481"])
-    assert evaluate(spark, packed_hex("x", Picture.of("PIC S9(7)V99 COMP-3")), "string", expected) == expected
+    expected |= {"999999999f": Decimal("9999999.99")}
+    expected |= dict.fromkeys([None, "", "00001348C", "0000A1348C", "0000013481"])
+    amount = packed_number(F.trim("x"), Picture.of("PIC S9(7)V99 COMP-3"))
+    assert evaluate(spark, amount, "string", expected) == expected
 
 
 def test_key_lists_ignore_spaces_and_case():
@@ -110,16 +122,15 @@ def made_up_bodies() -> list[bytes | None]:
     values = ["7", "-0", "20.0", '"7"', "true", "null", "2147483648", "-2147483648", "9" * 45, '""', '" N "', '"s"']
     values += [r'"a\"b\\"', r'"é\n"', '"é"', "[1, 2]", '{"z": 1, "temperature": "x"}']
     keys = [*READING_COLUMNS, "Temperature", "extra", "", r"humidity"]
-    objects = [
-        "{" + " ,\n".join(f'"{chance.choice(keys)}" : {chance.choice(values)}' for _ in range(chance.randrange(9))) + "}"
-        for _ in range(400)
-    ]
+    members = [f'"{key}" : {value}' for key in keys for value in values]
+    objects = ["{" + " ,\n".join(chance.choices(members, k=chance.randrange(9))) + "}" for _ in range(400)]
     complete = '{"temperature":1,"humidity":2,"windSpeed":3,"windDirection":"N","precipitation":4,"conditions":"Fog"}'
     damaged = [text[: chance.randrange(len(text))] for text in objects[:100]]
     damaged += [complete + tail for tail in ("", " \n", "x", "}", "]", ",1", complete, ',"a":1')]
     damaged += [f"[{complete}]", "null", "42", '"x"', "{'temperature':1}", '{"temperature":NaN}', '{"temperature":01}']
     damaged += ['{"temperature":1,}', '{"conditions":"a\nb"}', r'{"temperature":1,"conditions":"\q"}', '{"extra":1e3}']
-    return [None, b"", b"\xfe\x81", b'{"temperature":1,"conditions":"\xff"}', *(text.encode() for text in objects + damaged)]
+    not_text = [None, b"", b"\xfe\x81", b'{"temperature":1,"conditions":"\xff"}']
+    return [*not_text, *(text.encode() for text in objects + damaged)]
 
 
 def parse_in_python(body: bytes | None) -> dict | None:
@@ -166,6 +177,10 @@ def test_diagnoses_agree_with_a_plain_json_parser(messages):
 
 def test_member_kinds_agree_with_a_plain_json_parser(messages):
     kinds = {type(None): "null", bool: "boolean", str: "string", list: "array", dict: "object", int: "integer"}
-    for body, members in messages.select("body", json_member_kinds("body")).collect():
-        expected = [(key, kinds.get(type(value), "fraction")) for key, value in (parse_in_python(body) or {}).items()]
-        assert sorted(map(tuple, members or [])) == sorted(expected), body
+    expected = Counter(
+        (body, key, kinds.get(type(value), "fraction"))
+        for body in made_up_bodies()
+        for key, value in (parse_in_python(body) or {}).items()
+    )
+    members = messages.select("body", F.inline(json_members(utf8_text("body"))))
+    assert rows_of(members.select("body", json_string(F.col("key")), json_kind(F.col("value")))) == expected

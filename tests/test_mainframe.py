@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from decimal import Decimal
 
@@ -10,8 +11,8 @@ import pytest
 from tests.compare import rows_of
 from tierlake.functions.mainframe import Picture
 from tierlake.operators.casting import cast_by_mapping, cast_report, decode_records
-from tierlake.sources.local_rows import local_rows
-from tierlake.sources.mapping import Field, fields_by_file, load_mapping_once, read_fixed_records
+from tierlake.sources.mapping import Field, fields_by_file, read_fixed_records, read_mapping_csv, store_mapping_once
+from tierlake.sources.small_lists import local_rows
 
 LAYOUT = [
     Field(name, order, picture, None)
@@ -56,21 +57,32 @@ def test_unknown_pictures_are_refused(clause):
 
 
 def test_records_split_into_typed_fields_and_damage_stays_in_its_field(spark):
-    # The records are made up, the last four damaged on purpose.
+    # The records are made up, all but the first two damaged on purpose.
     whole = record("Café!", "F1F2F3D4 12345C FFFE", "$1,204.50-")
     expected = {
         whole: ("Café!", Decimal("-123.4"), Decimal("123.45"), -2, Decimal("-1204.50")),
-        record(" a[b]", "F0F0F0C0 00001D 270F", "$0.05 "): ("a[b]", Decimal("0"), Decimal("-0.01"), 9999, Decimal("0.05")),
+        record(" a[b]", "F0F0F0C0 00001D 270F", "$0.05 "): ("a[b]", 0, Decimal("-0.01"), 9999, Decimal("0.05")),
         record("", "40404040 1A345C 0000", "1-2"): (None, None, None, 0, None),
+        record("x", "F1F2F394 123456 7FFF", "1234567.89"): ("x", None, None, None, None),
+        record("y", "F1C2F3C4 12345F D8F1", "-."): ("y", None, Decimal("123.45"), -9999, None),
         whole[:14]: ("Café!", Decimal("-123.4"), None, None, None),
         bytes(len(whole)): (None, None, None, 0, None),
         None: (None,) * 5,
     }
-    decoded = decode_records(local_rows(spark, list(enumerate(expected)), "id int, record binary"), "record", LAYOUT[::-1])
+    decoded = decode_records(local_rows(spark, enumerate(expected), "id int, record binary"), "record", LAYOUT[::-1])
     assert decoded.columns == ["id", "label", "zoned", "packed", "halfword", "edited"]
     assert [tuple(row)[1:] for row in decoded.collect()] == list(expected.values())
 
 
+def test_random_bytes_never_stop_the_decoding(spark):
+    # Made-up noise, drawn from the bytes that come closest to forming numbers.
+    chance, symbols = random.Random(3), "0123456789+-.,$ ".encode("cp037") + bytes([0x00, 0x1C, 0x99, 0xD5, 0xFF])
+    records = [(bytes(chance.choices(symbols, k=chance.randrange(24, 30))),) for _ in range(5000)]
+    decoded = decode_records(local_rows(spark, records, "record binary"), "record", LAYOUT).toArrow()
+    assert decoded.num_rows == len(records)
+    assert all(column.null_count < len(records) for column in decoded.columns)
+
+
 def test_a_field_without_a_picture_is_an_error(spark):
     with pytest.raises(ValueError, match="no picture"):
         decode_records(local_rows(spark, [], "record binary"), "record", [Field("a", 1, None, "int")])
@@ -79,12 +91,13 @@ def test_a_field_without_a_picture_is_an_error(spark):
 def test_a_file_of_fixed_length_records_is_read_by_its_layout(spark, tmp_path):
     records = [record(str(number), "F1F2F3C4 12345C 0001", "$1.00 ") for number in range(5)]
     (tmp_path / "items.dat").write_bytes(b"".join(records))
-    assert rows_of(read_fixed_records(spark, str(tmp_path / "items.dat"), LAYOUT)) == Counter((one,) for one in records)
+    assert rows_of(read_fixed_records(spark, str(tmp_path / "items.dat"), LAYOUT)) == Counter(zip(records))
 
 
 def test_mapping_gives_order_and_types_and_skips_absent_fields(spark):
     rows = local_rows(spark, [(1, " 2 ", " x ", "keep ")], "id int, `a b` string, c string, other string")
-    typed = cast_by_mapping(rows, [Field("a b", 5, None, "INT"), Field("filler", 2, None, "string"), Field("c", 1, None, None)])
+    fields = [Field("a b", 5, None, "INT"), Field("filler", 2, None, "string"), Field("c", 1, None, None)]
+    typed = cast_by_mapping(rows, fields)
     assert typed.columns == ["id", "c", "a b", "other"]
     assert rows_of(typed) == Counter([(1, "x", 2, "keep ")])
 
@@ -103,13 +116,13 @@ def test_cast_report_counts_each_value_once(spark):
     assert cast_report(rows, [("b", "int")]).count() == 1
 
 
-def test_mapping_file_is_loaded_once_and_exactly(lake, tmp_path):
+def test_mapping_file_is_loaded_once_and_exactly(spark, lake, tmp_path):
     csv = tmp_path / "mapping.csv"
     header = "vsam_file_name,vsam_field_name,col_order,cobol_data_type,spark_data_type\n"
     csv.write_text(header + 'f, é ,2,"PIC 9,9 VALUE ""0""\nX",int\nf,a,1,"",\nf,,3,PIC X,string\n', encoding="utf-8")
-    assert load_mapping_once(lake.table("mapping"), str(csv))
+    assert store_mapping_once(lake.table("mapping"), read_mapping_csv(spark, str(csv)))
     csv.write_text(header)
-    assert not load_mapping_once(lake.table("mapping"), str(csv))
+    assert not store_mapping_once(lake.table("mapping"), read_mapping_csv(spark, str(csv)))
     stored = lake.table("mapping").read()
     assert stored.count() == 3
     assert fields_by_file(stored, ["f"]) == {"f": [("a", 1, None, None), (" é ", 2, 'PIC 9,9 VALUE "0"\nX', "int")]}

@@ -11,12 +11,13 @@ import pytest
 
 from tests.compare import nulls_lowest, rows_of
 from tierlake.operators.as_of import as_of_join
+from tierlake.operators.changes import change_feed
 from tierlake.operators.dedupe import greatest_per_key, key_problems
 from tierlake.operators.graph import connected_components, follow_links
 from tierlake.operators.merge import close_and_insert, upsert
 from tierlake.operators.series import exponential_smoothing, greatest_before
-from tierlake.operators.versions import change_feed, daily_snapshots, integrity_faults
-from tierlake.sources.local_rows import local_rows
+from tierlake.operators.versions import daily_snapshots, integrity_faults
+from tierlake.sources.small_lists import local_rows
 
 VERSIONS = "key int, sid int, effective_start_date timestamp_ntz, effective_end_date timestamp_ntz, is_current boolean"
 LINKS = "scope string, node bigint, target bigint"
@@ -48,8 +49,8 @@ def versions(chance):
 
 
 def test_greatest_row_per_key_is_a_whole_row(spark, chance):
-    rows = [tuple(chance.choice(options) for options in (["a", "B", "é", None], [1, 2, None], [True, False, None])) for _ in range(14)]
-    expected = [max((row for row in rows if row[1] == key), key=lambda row: nulls_lowest(row[::-1])) for key in {r[1] for r in rows}]
+    rows = [tuple(map(chance.choice, (["a", "B", "é", None], [1, 2, None], [True, False, None]))) for _ in range(14)]
+    expected = {row[1]: row for row in sorted(rows, key=lambda row: nulls_lowest(row[::-1]))}.values()
     frame = local_rows(spark, rows, "text string, key int, flag boolean").repartition(3)
     assert rows_of(greatest_per_key(frame, ["key"], ["flag"])) == Counter(expected)
     assert rows_of(greatest_per_key(frame, frame.columns)) == Counter(set(rows))
@@ -83,7 +84,9 @@ def test_close_and_insert(spark):
 
 def in_force(versions, key, moment):
     """The sid of the version that wins at a moment."""
-    covering = [(start, sid) for own, sid, start, end, _ in versions if own == key and start <= moment < (end or datetime.max)]
+    covering = [
+        (start, sid) for own, sid, start, end, _ in versions if own == key and start <= moment < (end or datetime.max)
+    ]
     return max(covering)[1] if covering and key is not None else None
 
 
@@ -128,9 +131,12 @@ def test_integrity_faults(spark, versions):
 
 def test_change_feed_reports_a_returning_key_as_deleted_and_inserted(spark):
     first, second, third = (datetime(2024, 3, day) for day in (1, 2, 3))
-    rows = [(1, "a", None, first), (1, "a", None, third), (2, "a", None, first), (2, "a", None, second), (2, "A", 1, third)]
+    rows = [(1, "a", None, first), (1, "a", None, third)]
+    rows += [(2, "a", None, first), (2, "a", None, second), (2, "A", 1, third)]
     feed = change_feed(local_rows(spark, rows, "key int, text string, n int, last_loaded_ts timestamp_ntz"), ["key"])
-    assert rows_of(feed) == Counter([(second, 1, "delete", None), (third, 1, "insert", None), (third, 2, "update", "text,n")])
+    assert rows_of(feed) == Counter(
+        [(second, 1, "delete", None), (third, 1, "insert", None), (third, 2, "update", "text,n")]
+    )
 
 
 def test_links_are_followed_through_long_chains_and_loops(spark, chance):
@@ -179,6 +185,8 @@ def test_smoothing_runs_over_the_whole_series(spark, chance):
 
 
 def test_greatest_before_excludes_rows_of_the_same_time(spark, chance):
-    rows = [(datetime(2024, 3, 10, 2) + timedelta(seconds=20 * step), step + chance.randrange(9)) for step in chance.choices(range(40), k=90)]
+    start, steps = datetime(2024, 3, 10, 2), chance.choices(range(40), k=90)
+    rows = [(start + timedelta(seconds=20 * step), step + chance.randrange(9)) for step in steps]
     expected = [(time, value, max((other for at, other in rows if at < time), default=None)) for time, value in rows]
-    assert rows_of(greatest_before(local_rows(spark, rows, "at timestamp_ntz, value int"), "at", "value", "front")) == Counter(expected)
+    fronts = greatest_before(local_rows(spark, rows, "at timestamp_ntz, value int"), "at", "value", "front")
+    assert rows_of(fronts) == Counter(expected)

@@ -1,15 +1,31 @@
-"""Every ready-made query whose result SQL can state, against that SQL on the sample extracts."""
+"""Every ready-made query whose result SQL can state, against that SQL, on the sample extracts with odd rows added."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_matches_sql
-from tierlake.queries import broker, control, curated, history, inventory, purchasing, raw, semantic, skew, warehouse, weather
+from tierlake.queries import (
+    broker,
+    control,
+    curated,
+    history,
+    inventory,
+    purchasing,
+    raw,
+    semantic,
+    skew,
+    warehouse,
+    weather,
+)
+from tierlake.session import materialize
 from tierlake.sources.extracts import Extracts
 from tierlake.sources.schemas import SCHEMAS
 
 STATED_IN_SQL = {
+    warehouse.invoice_source_to_warehouse: warehouse.LAYER_TOTALS_SQL,
     weather.weather_medallion_stream: weather.WINDOW_AVERAGES_SQL,
     weather.weather_bronze_ingest: weather.WEATHER_MESSAGES_SQL,
     weather.weather_silver_parse: weather.PARSED_READINGS_SQL,
@@ -51,7 +67,6 @@ STATED_IN_SQL = {
     warehouse.order_type_dim_upsert: warehouse.ORDER_TYPE_DIMENSION_SQL,
     warehouse.division_backfill: warehouse.LINES_WITH_A_DIVISION_SQL,
     warehouse.backfill_reconciliation: warehouse.DIVISION_RECONCILIATION_SQL,
-    warehouse.invoice_source_to_warehouse: warehouse.LAYER_TOTALS_SQL,
     warehouse.invoice_star_rollup: warehouse.SALES_ROLLUP_SQL,
     warehouse.invoice_orphan_keys: warehouse.ORPHAN_KEYS_SQL,
     warehouse.invoice_stream_totals: warehouse.DAILY_SALES_SQL,
@@ -87,33 +102,48 @@ VERSIONED = {
 }
 
 
-def test_declared_schemas_are_those_of_the_extracts(spark, small_data):
-    for name in SCHEMAS:
-        assert Extracts(spark, small_data).read(name).schema == spark.read.parquet(f"{small_data}/{name}.parquet").schema
+@pytest.fixture(scope="module")
+def results(request, spark, odd_data):
+    """The result of each selected query. Small runs mostly wait, so several run at once, each in its own session."""
 
+    def run(query):
+        return materialize(query(spark.newSession(), odd_data), "result")
 
-@pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
-def test_query_gives_what_its_sql_states(spark, small_data, query):
-    assert_matches_sql(query(spark, small_data), STATED_IN_SQL[query], small_data)
+    own_tests = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    queries = [item.callspec.params["query"] for item in own_tests]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(run, query) for query in queries}
+    pool.shutdown(cancel_futures=True)
+
+
+def test_declared_schemas_are_those_of_the_extracts(spark, small_data):
+    extracts = Extracts(spark, small_data)
+    for name in SCHEMAS:
+        assert extracts.read(name).schema == extracts.read_as_delivered(name).schema
 
 
 @pytest.mark.parametrize("query", VERSIONED, ids=lambda query: query.__name__)
-def test_versioned_table_gives_what_its_sql_states_under_unique_keys(spark, small_data, query):
-    versions = query(spark, small_data)
-    assert_matches_sql(versions.drop("version_sid"), VERSIONED[query], small_data)
+def test_versioned_table_gives_what_its_sql_states_under_unique_keys(results, odd_data, query):
+    versions = results[query].result()
+    assert_matches_sql(versions.drop("version_sid"), VERSIONED[query], odd_data)
     sids = [row.version_sid for row in versions.select("version_sid").collect()]
     assert None not in sids and len(set(sids)) == len(sids)
 
 
-def test_progress_report_has_the_figures_of_each_delivery(spark, small_data):
-    report = broker.stream_progress_report(spark, small_data)
-    assert_matches_sql(report.drop("duration_ms"), broker.DELIVERY_FIGURES_SQL, small_data)
+@pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
+def test_query_gives_what_its_sql_states(results, odd_data, query):
+    assert_matches_sql(results[query].result(), STATED_IN_SQL[query], odd_data)
+
+
+def test_progress_report_has_the_figures_of_each_delivery(spark, odd_data):
+    report = broker.stream_progress_report(spark, odd_data)
+    assert_matches_sql(report.drop("duration_ms"), broker.DELIVERY_FIGURES_SQL, odd_data)
     assert all(row.duration_ms >= 0 for row in report.collect())
 
 
-def test_all_skew_strategies_give_the_same_totals_and_leave_the_session_alone(spark, small_data):
+def test_all_skew_strategies_give_the_same_totals_and_leave_the_session_alone(spark, odd_data):
     settings = spark.conf.getAll
-    report = skew.skew_strategy_comparison(spark, small_data)
+    report = skew.skew_strategy_comparison(spark, odd_data)
     assert spark.conf.getAll == settings
-    assert_matches_sql(report.drop("run_seconds"), skew.JOIN_TOTALS_PER_STRATEGY_SQL, small_data)
+    assert_matches_sql(report.drop("run_seconds"), skew.JOIN_TOTALS_PER_STRATEGY_SQL, odd_data)
     assert all(row.run_seconds > 0 for row in report.collect())

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_sql, duckdb_over, rows_of
+from tests.compare import assert_matches_sql, duckdb_over, rows_of, sql_rows
 from tierlake.operators.dedupe import greatest_per_key
 from tierlake.operators.joins import absent_from, heavy_key_join, lookup_join, salted_join
 from tierlake.operators.sketches import heavy_keys, running_distinct
@@ -56,8 +56,9 @@ def test_a_heavy_key_is_found_and_spread_without_adaptive_execution(spark, fact,
 
 
 def test_spark_splits_a_heavy_key_that_meets_an_aggregated_lookup(spark, fact, dimension, capsys):
+    lookup = greatest_per_key(dimension, ["key"])
     with scoped_settings(spark, SPLIT_SMALL_PARTITIONS):
-        for joined in (lookup_join(fact, greatest_per_key(dimension, ["key"]), ["key"]), absent_from(fact, dimension, ["key"])):
+        for joined in (lookup_join(fact, lookup, ["key"]), absent_from(fact, dimension, ["key"])):
             joined.collect()
             assert "skew=true" in plan_of(joined, capsys)
 
@@ -80,7 +81,8 @@ def test_salts_are_even_and_repeatable(spark, medium_data):
 def assert_heavy_keys_within_bounds(found: dict, counts: Counter) -> None:
     total = counts.total()
     assert {value for value, count in counts.items() if count >= 0.01 * total} <= set(found)
-    assert all(counts[value] >= 0.005 * total and abs(rows - counts[value]) <= 0.005 * total for value, rows in found.items())
+    for value, rows in found.items():
+        assert counts[value] >= 0.005 * total and abs(rows - counts[value]) <= 0.005 * total
 
 
 def test_heavy_keys_survive_a_flood_of_distinct_values(spark):
@@ -93,14 +95,14 @@ def test_heavy_keys_survive_a_flood_of_distinct_values(spark):
 def test_heavy_invoice_keys(spark, medium_data):
     found = skew.approx_hot_keys(spark, medium_data).collect()
     for name in ("item_sid", "div_sid", "cust_sid"):
-        exact = duckdb_over(medium_data).sql(f"SELECT {name}, count(*) FROM invoice_detail WHERE {name} IS NOT NULL GROUP BY 1")
+        values = sql_rows(f"SELECT {name} FROM invoice_detail WHERE {name} IS NOT NULL", medium_data)
         own = {row.key_value: row.approx_rows for row in found if row.key_column == name}
-        assert_heavy_keys_within_bounds(own, Counter(dict(exact.fetchall())))
+        assert_heavy_keys_within_bounds(own, Counter(row[name] for row in values))
 
 
 def test_distinct_invoice_keys_are_within_five_percent(spark, medium_data):
     estimates, connection = skew.approx_distinct_keys(spark, medium_data).collect(), duckdb_over(medium_data)
-    assert len(estimates) == 3 * connection.sql("SELECT count(DISTINCT last_loaded_ts) FROM invoice_detail").fetchone()[0]
+    assert len(estimates) == 3 * len(connection.sql("SELECT DISTINCT last_loaded_ts FROM invoice_detail"))
     for load_time, name, *figures in estimates:
         filled, *distinct = connection.execute(
             f"""SELECT count({name}) FILTER (last_loaded_ts = $1), count(DISTINCT {name}) FILTER (last_loaded_ts = $1),

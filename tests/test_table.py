@@ -13,7 +13,7 @@ from tests.compare import rows_of
 from tierlake.plans.loading import create_or_widen, repair_layout
 from tierlake.session import scoped_settings, work_folder
 from tierlake.sources.extracts import Extracts
-from tierlake.sources.local_rows import local_rows
+from tierlake.sources.small_lists import local_rows
 from tierlake.sources.table import MissingTable
 
 SCHEMA = "day int, amount int"
@@ -27,7 +27,7 @@ def table(spark, lake):
 
 def test_a_reopened_table_has_its_rows_types_and_layout(lake, table):
     rows, partition_by = lake.find("facts")
-    assert (rows_of(rows), rows.schema.simpleString(), partition_by) == (Counter(ROWS), "struct<day:int,amount:int>", ["day"])
+    assert (rows_of(rows), rows.dtypes, partition_by) == (Counter(ROWS), [("day", "int"), ("amount", "int")], ["day"])
     assert lake.find("other") is None and lake.find(None) is None
     with pytest.raises(MissingTable):
         lake.table("other").read()
@@ -69,6 +69,25 @@ def test_widening_rewrites_no_file(spark, table):
     assert rows_of(table.read()) == Counter([*((*row, None) for row in ROWS), (4, None, "x")])
 
 
+def test_compacting_merges_the_files_of_scattered_partitions_only(spark, table):
+    table.append(local_rows(spark, [(1, 11)], SCHEMA))
+    before = set(table.read().inputFiles())
+    table.compact()
+    after, version = set(table.read().inputFiles()), table.version
+    assert (len(before), len(after), len(before & after)) == (4, 3, 2)
+    table.compact()
+    assert (table.version, rows_of(table.read())) == (version, Counter([*ROWS, (1, 11)]))
+
+
+def test_a_dropped_table_is_absent_and_can_be_made_anew(spark, lake, table):
+    table.annotate({"old": True})
+    for _ in range(2):
+        lake.table("facts").drop()
+    assert lake.find("facts") is None and len(lake.table("facts").unused_folders()) == 1
+    anew = lake.table("facts").replace(local_rows(spark, [("a",)], "code string"))
+    assert (rows_of(anew.read()), anew.notes) == (Counter([("a",)]), {})
+
+
 def test_layout_is_repaired_once(table):
     assert repair_layout(table, ["amount"])
     version = table.version
@@ -81,7 +100,7 @@ def test_odd_partition_values_can_be_addressed(spark, lake):
     frame = local_rows(spark, rows, "code string, day date, n int")
     table = lake.table("odd").replace(frame, ["code", "day"])
     assert rows_of(table.read(table.partitions_of(frame))) == Counter(rows)
-    table.replace_partition(("a/b=c", "0001-01-01"), local_rows(spark, [(2,)], "n int"))
+    table.rewrite({("a/b=c", "0001-01-01")}, local_rows(spark, [("a/b=c", date(1, 1, 1), 2)], frame.schema))
     assert rows_of(table.read().where("code = 'a/b=c'")) == Counter([("a/b=c", date(1, 1, 1), 2)])
 
 
@@ -97,7 +116,7 @@ def test_tables_can_be_queried_by_name(spark, lake, table):
 
 def test_an_unknown_extract_is_reported_as_missing(spark, tmp_path):
     with pytest.raises(MissingTable):
-        Extracts(spark, str(tmp_path)).read("deposit_refund")
+        Extracts(spark, str(tmp_path)).read_as_delivered("deposit_refund")
 
 
 def test_work_folders_are_fresh_and_shared(spark):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# A monotonically increasing id counts a task's rows from zero in its low 33 bits.
+_IDS_PER_TASK = 1 << 33
+
 
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
@@ -52,6 +55,16 @@ def computed_once(value: ColumnOrName) -> Column:
     return F.explode(F.array(value))
 
 
+def using(value: ColumnOrName, expression: Callable[[Column], Column]) -> Column:
+    """An expression over a value that is computed once, however often the expression names it."""
+    return F.transform(F.array(value), lambda computed: expression(computed))[0]
+
+
+def row_in_task() -> Column:
+    """The position of a row among those of its task, from zero."""
+    return F.monotonically_increasing_id() % _IDS_PER_TASK
+
+
 def resolve_keys(key_list: str, columns: Sequence[str]) -> list[str]:
     """The columns that a comma-separated list names, ignoring spaces and case."""
     by_folded_name = {column.lower(): column for column in columns}

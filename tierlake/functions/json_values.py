@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
+from tierlake.functions.columns import using
 from tierlake.functions.text import matching
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -29,10 +30,11 @@ def _marked(text: Column) -> Column:
 
 
 def _whole_value(text: Column, value_type: DataType) -> Column:
-    """A list that holds the parsed value; empty unless the text is that one value and nothing else."""
+    """The parsed value; null unless the text is that one value and nothing else."""
     # from_json ignores whatever follows the first value. As the first of exactly two items, it cannot.
-    pair = F.from_json(F.concat(F.lit("["), _marked(text), F.lit(",null]")), ArrayType(value_type), _STANDARD_JSON)
-    return F.transform(F.filter(F.array(pair), lambda items: F.size(items) == 2), lambda items: items[0])
+    pair = F.concat(F.lit("["), using(text, _marked), F.lit(",null]"))
+    items = F.from_json(pair, ArrayType(value_type), _STANDARD_JSON)
+    return using(items, lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))
 
 
 def json_fields(text: Column, keys: Collection[str]) -> Column:
@@ -41,7 +43,7 @@ def json_fields(text: Column, keys: Collection[str]) -> Column:
     def schema(mark: str) -> StructType:
         return StructType([StructField(mark + key, StringType()) for key in keys])
 
-    return F.get(_whole_value(text, schema(" ")), 0).cast(schema(""))
+    return _whole_value(text, schema(" ")).cast(schema(""))
 
 
 def json_members(text: Column) -> Column:
@@ -57,7 +59,7 @@ def json_members(text: Column) -> Column:
         )
         return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_entries)
 
-    return F.get(F.transform(_whole_value(text, MapType(StringType(), StringType())), last_of_each_key), 0)
+    return using(_whole_value(text, MapType(StringType(), StringType())), last_of_each_key)
 
 
 def json_int(marked: Column) -> Column:

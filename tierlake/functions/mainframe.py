@@ -1,10 +1,9 @@
-"""Mainframe field encodings: EBCDIC text and zoned, packed, binary and edited numbers."""
+"""How a mainframe stores a field: COBOL pictures, and packed decimals that were unloaded as hexadecimal text."""
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,11 +57,6 @@ class Picture:
             return cls("edited", len(symbols), digits, scale, "-" in symbols or "+" in symbols)
         raise ValueError(f"unsupported picture {clause!r}")
 
-    @property
-    def holds_characters(self) -> bool:
-        """Whether the bytes are characters of the code page, as opposed to half-bytes with a meaning each."""
-        return self.encoding in ("text", "edited")
-
     @property
     def type_name(self) -> str:
         """The narrowest Spark type that holds every value of the picture."""
@@ -73,46 +67,9 @@ class Picture:
         return "int" if self.digits <= 9 else "bigint"
 
 
-def _number(is_negative: Column, digits: Column, implied_decimals: int, picture: Picture) -> Column:
-    sign = F.when(is_negative, "-").otherwise("")
-    exponent = F.lit(f"E-{implied_decimals}" if implied_decimals else "")
-    return F.concat(sign, digits, exponent).try_cast(picture.type_name)
-
-
 def packed_number(nibbles: Column, picture: Picture) -> Column:
     """A packed decimal from its hexadecimal form: one half-byte per digit and a last one for the sign."""
     count = picture.width * 2 - 1
     digits = F.substring(matching(nibbles, f"[0-9]{{{count}}}[A-Fa-f]"), 1, count)
-    return _number(F.substring(nibbles, -1, 1).isin(_MINUS_SIGNS), digits, picture.scale, picture)
-
-
-def zoned_number(nibbles: Column, picture: Picture) -> Column:
-    """A zoned decimal from its hexadecimal form: one byte per digit, the last with the sign as its upper half."""
-    count = picture.width - 1
-    leading = F.substring(matching(nibbles, f"(?:F[0-9]){{{count}}}[A-F][0-9]"), 1, 2 * count)
-    digits = F.concat(F.replace(leading, F.lit("F")), F.substring(nibbles, -1, 1))
-    return _number(F.substring(nibbles, -2, 1).isin(_MINUS_SIGNS), digits, picture.scale, picture)
-
-
-def binary_number(nibbles: Column, picture: Picture) -> Column:
-    """A big-endian integer from its hexadecimal form, in two's complement if the picture has a sign."""
-    unsigned = F.conv(nibbles, 16, 10).cast("decimal(20,0)")
-    modulus = Decimal(256**picture.width)
-    is_negative = unsigned >= modulus / 2 if picture.signed else F.lit(False)
-    digits = F.when(is_negative, modulus - unsigned).otherwise(unsigned).cast("string")
-    return _number(is_negative, digits, picture.scale, picture)
-
-
-def edited_number(text: Column, picture: Picture) -> Column:
-    """A number from its printed form, which may have a sign at either end, commas and currency symbols."""
-    amount = r"(?:[0-9]+|[0-9]*\.[0-9]+)"
-    signed = matching(F.regexp_replace(text, r"[$*, ]", ""), f"[+-]?{amount}|{amount}[+-]")
-    return _number(text.contains("-"), F.btrim(signed, F.lit("+-")), 0, picture)
-
-
-def field_value(content: Column, picture: Picture) -> Column:
-    """A field's typed value, from its characters if it holds any and otherwise from its hexadecimal form."""
-    if picture.encoding == "text":
-        return F.nullif(F.trim(F.replace(content, F.lit("\0"), F.lit(" "))), F.lit(""))
-    numbers = {"zoned": zoned_number, "packed": packed_number, "binary": binary_number, "edited": edited_number}
-    return numbers[picture.encoding](content, picture)
+    sign = F.when(F.substring(nibbles, -1, 1).isin(_MINUS_SIGNS), "-").otherwise("")
+    return F.concat(sign, digits, F.lit(f"E-{picture.scale}" if picture.scale else "")).try_cast(picture.type_name)

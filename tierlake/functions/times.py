@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.functions.columns import ColumnOrName, as_column
@@ -53,3 +53,8 @@ def run_hour(utc_time: ColumnOrName, zone: str = RUN_TIME_ZONE) -> Column:
     """The hour that stamps a load: a zoneless UTC time on the wall clock of ``zone``, to the nearest hour."""
     local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time)
     return floor_time(local + timedelta(minutes=30), timedelta(hours=1))
+
+
+def current_run_hour(spark: SparkSession, zone: str = RUN_TIME_ZONE) -> datetime:
+    """The ``run_hour`` of a load that starts now."""
+    return spark.range(1).select(run_hour(utc_wall_clock(F.current_timestamp()), zone)).first()[0]

@@ -7,17 +7,13 @@ from collections.abc import Collection, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.functions.mainframe import field_value
+from tierlake.functions.record_bytes import record_fields
 from tierlake.functions.text import typed_text
-from tierlake.session import planning_settings
 from tierlake.sources.mapping import Field
 
 # The types in which the warehouse stores mainframe fields.
 WAREHOUSE_TYPES = ("string", "int", "bigint", "decimal(9,2)")
 
-# Spark refuses all but a few character sets, EBCDIC among them, unless this is set while a plan is built.
-ANY_CHARACTER_SET = {"spark.sql.legacy.javaCharsets": "true"}
-
 _REPORT_TYPE = """array<struct<vsam_field_name: string, spark_data_type: string, field_status: string,
                                blank_values: bigint, good_values: bigint, bad_values: bigint>>"""
 
@@ -57,20 +53,18 @@ def cast_report(
     return rows.agg(lines.alias("lines")).select(F.inline("lines"))
 
 
-def decode_records(rows: DataFrame, record: str, fields: Sequence[Field], code_page: str = "IBM037") -> DataFrame:
+def decode_records(rows: DataFrame, record: str, fields: Sequence[Field], code_page: str = "cp037") -> DataFrame:
     """Replace a column of fixed-length binary records by its fields, typed by their COBOL pictures.
 
     Fields lie side by side in mapping order. Fillers take up their bytes but are not returned. A field
     that is blank, malformed or cut off gives null, and leaves the other fields of its record alone.
     """
-    contents, values, end = {}, {}, 0
+    placed, start = {}, 0
     for field in _in_order(fields):
-        picture = field.storage
-        start, end = end, end + picture.width
         if not field.name.lower().endswith("filler"):
-            stored = F.when(F.length(record) >= end, F.substring(record, start + 1, picture.width))
-            contents[field.name] = F.decode(stored, code_page) if picture.holds_characters else F.hex(stored)
-            values[field.name] = field_value(F.col(field.name), picture)
-    with planning_settings(rows.sparkSession, ANY_CHARACTER_SET):
-        sliced = rows.withColumns(contents)
-    return sliced.withColumns(values).drop(record)
+            placed[field.name] = (start, field.storage)
+        start += field.storage.width
+    if not placed:
+        return rows.drop(record)
+    decoded = rows.withColumn(record, record_fields(record, placed, code_page))
+    return decoded.withColumns({name: F.col(record)[name] for name in placed}).drop(record)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tierlake.functions.columns import row_in_task
 from tierlake.operators.loads import LOAD_TIME, load_at, load_times, loads_after
 from tierlake.operators.merge import CHANGE, upsert, widened_schema
 from tierlake.operators.versions import PERIOD_COLUMNS, VERSION_SID
@@ -23,6 +24,10 @@ from tierlake.sources.table import Partition, StoredTable, clustered
 # Columns that describe a row's history rather than its subject. They stay last when a table is widened.
 AUDIT_COLUMNS = ("start_dt", "end_dt", *PERIOD_COLUMNS, LOAD_TIME)
 
+# The tasks of a write number their new versions in steps of this size, which exceeds the tasks of any stage.
+# With a million rows per task, 63 bits then last for four million loads.
+_SID_STEP = 1 << 21
+
 
 def create_or_widen(table: StoredTable, schema: StructType, partition_by: Sequence[str] = ()) -> None:
     """Make sure that the table exists and has all columns of ``schema``. No data file is rewritten."""
@@ -81,8 +86,9 @@ def write_changes(
     rows, kinds = clustered(merged, table.partition_by), list(asdict(Counts()))
     figures = [F.count_if(F.col(CHANGE) == kind).alias(kind) for kind in kinds]
     if VERSION_SID in table.schema.names:
-        last_sid = F.lit(table.notes.get("last_sid", 0))
-        rows = rows.withColumn(VERSION_SID, F.coalesce(VERSION_SID, F.monotonically_increasing_id() + last_sid + 1))
+        last_sid = F.lit(table.notes.get("last_sid", 0)).cast("bigint")
+        new_sid = last_sid + 1 + row_in_task() * _SID_STEP + F.spark_partition_id()
+        rows = rows.withColumn(VERSION_SID, F.coalesce(VERSION_SID, new_sid))
         figures.append(F.greatest(F.max(VERSION_SID), last_sid).alias("last_sid"))
     observation = Observation()
 

@@ -27,6 +27,7 @@ LOG_SCHEMA = """
 
 # A success makes good the failures that equal it in these columns.
 _RUN = ["layer", "source_name", "table_name", LOAD_TIME]
+_FAILED = "NOT is_successful_flag"
 _MONTH = "run_month"
 
 
@@ -100,11 +101,6 @@ def _with_month(entries: DataFrame) -> DataFrame:
     return entries.withColumn(_MONTH, F.year(LOAD_TIME) * 100 + F.month(LOAD_TIME))
 
 
-def _without_made_good(entries: DataFrame) -> DataFrame:
-    still_failed = absent_from(entries.where("NOT is_successful_flag"), entries.where("is_successful_flag"), _RUN)
-    return entries.where("is_successful_flag IS NOT FALSE").union(still_failed)
-
-
 def successes(log: DataFrame, layer: str) -> DataFrame:
     """The successful rows of one layer."""
     return log.where("is_successful_flag").where(F.col("layer") == layer)
@@ -157,10 +153,12 @@ class RunLog:
         """Delete the failures of every run that also succeeded. Months without such rows are not rewritten."""
         stored = self.table.read()
         good_runs = stored.where("is_successful_flag").select(*_RUN).distinct()
-        made_good = lookup_join(stored.where("NOT is_successful_flag"), good_runs, _RUN, "left_semi")
+        made_good = lookup_join(stored.where(_FAILED), good_runs, _RUN, "left_semi")
         months = self.table.partitions_of(made_good)
         if months:
-            self.table.rewrite(months, _without_made_good(self.table.read(months)))
+            entries = self.table.read(months)
+            still_failed = absent_from(entries.where(_FAILED), entries.where("is_successful_flag"), _RUN)
+            self.table.rewrite(months, entries.where("is_successful_flag IS NOT FALSE").union(still_failed))
 
     def record(self, outcomes: Collection[Outcome]) -> None:
         """Log a job's own outcomes once, and in the same step delete the failures that they make good."""
@@ -168,16 +166,17 @@ class RunLog:
             return
         own = {_attempt_of(outcome): outcome for outcome in outcomes}
         months = {_month_of(outcome.load_time) for outcome in outcomes}
-        stored = self.table.read(months)
-        same_runs = stored.join(self._entries(outcomes), _RUN, "left_semi").select(*_Attempt._fields).distinct()
+        stored, entries = self.table.read(months), self._entries(outcomes)
+        same_runs = stored.join(entries, _RUN, "left_semi").select(*_Attempt._fields).distinct()
         logged = {_Attempt(*row) for row in collect_bounded(same_runs, "attempts of these runs")}
 
-        fresh = [outcome for attempt, outcome in own.items() if attempt not in logged]
-        attempts = logged | own.keys()
-        if _runs(attempts, succeeded=True) & _runs(attempts, succeeded=False):
-            self.table.rewrite(months, _without_made_good(stored.union(self._entries(fresh))))
-        elif fresh:
-            self.table.append(self._entries(fresh))
+        fresh = self._entries(outcome for attempt, outcome in own.items() if attempt not in logged)
+        if _runs(own, succeeded=True) & _runs(logged, succeeded=False):
+            made_good = entries.where("is_successful_flag").withColumn("is_successful_flag", F.lit(False))
+            kept = stored.join(made_good, [*_RUN, "is_successful_flag"], "left_anti")
+            self.table.rewrite(months, kept.unionByName(fresh))
+        elif not own.keys() <= logged:
+            self.table.append(fresh.coalesce(1), shuffle=False)
 
     def _entries(self, outcomes: Iterable[Outcome]) -> DataFrame:
         return _with_month(local_rows(self.table.spark, map(_log_row, outcomes), LOG_SCHEMA))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor, as_completed
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from datetime import datetime
 
 from pyspark import inheritable_thread_target
@@ -52,9 +52,11 @@ def apply_in_order(times: Iterable[datetime], apply: Callable[[datetime], Counts
     outcomes = []
     for load_time in sorted(times):
         try:
-            outcomes.append(Outcome(target, load_time, apply(load_time)))
+            counts = apply(load_time)
         except Exception as error:
             return [*outcomes, failure(target, load_time, error)]
+        logger.info("the %s load of %s at %s: %s", target.layer, target.table_name, load_time, counts)
+        outcomes.append(Outcome(target, load_time, counts))
     return outcomes
 
 
@@ -68,20 +70,20 @@ def log_or_raise(outcomes: Sequence[Outcome], log: RunLog) -> None:
 
 def side_by_side[Result](
     spark: SparkSession, work: Sequence[Row], job: Callable[[Row], Result]
-) -> Iterator[tuple[Row, Result]]:
-    """Run a job for several control rows at once, and yield each row with its result as it finishes."""
+) -> Iterator[dict[int, Result]]:
+    """Run a job for several control rows at once. Whenever some have finished, yield their results by control id."""
     with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
-        rows = {pool.submit(inheritable_thread_target(spark)(job), row): row for row in work}
-        for finished in as_completed(rows):
-            yield rows[finished], finished.result()
+        running = {pool.submit(inheritable_thread_target(spark)(job), row): row.control_id for row in work}
+        while running:
+            yield {running.pop(done): done.result() for done in wait(running, return_when=FIRST_COMPLETED).done}
 
 
 def run_and_log(work: Sequence[Row], job: Callable[[Row], list[Outcome]], log: RunLog) -> dict[int, list[Outcome]]:
     """Run every control row's job and log it as it finishes. Failures are raised only when all are done."""
     results = {}
-    for row, outcomes in side_by_side(log.table.spark, work, job):
-        log.record(outcomes)
-        results[row.control_id] = outcomes
+    for finished in side_by_side(log.table.spark, work, job):
+        log.record([outcome for outcomes in finished.values() for outcome in outcomes])
+        results |= finished
     errors = {key: outcome.error for key, outcomes in results.items() for outcome in outcomes if outcome.error}
     if errors:
         raise RunFailed(errors, results)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import accumulate
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlake.functions.columns import all_present
@@ -15,7 +18,7 @@ from tierlake.plans.warehouse import DIVISIONS, ORDER_TYPES
 from tierlake.sources.schemas import INVOICE_KEY
 
 _LEVELS = ["div_id", "dept_code", "dt"]
-_FIGURES = ["ship_qty", "sales_amt", "cost_amt"]
+_AMOUNTS = ["sales_amt", "cost_amt"]
 
 
 def latest_lines(invoices: DataFrame) -> DataFrame:
@@ -27,6 +30,24 @@ def latest_lines(invoices: DataFrame) -> DataFrame:
     return greatest_per_key(invoices.where(all_present(INVOICE_KEY)).drop("line_note"), INVOICE_KEY, [LOAD_TIME])
 
 
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("line_count", "ship_qty", *_AMOUNTS)]
+
+
+def _cell_totals(lines: DataFrame) -> DataFrame:
+    """The sums per division, department and day, with ``_invoices``: for each depth, the invoices to count here.
+
+    An invoice is counted in the first of its cells within a group. So distinct invoices add up like any
+    other figure, and no line is copied once per depth. An invoice's lines are summed per cell before they
+    meet, which bounds its rows by the size of the report.
+    """
+    parts = lines.groupBy("invc_num", *_LEVELS).agg(*_sums())
+    previous = F.lag(F.struct(*_LEVELS)).over(Window.partitionBy("invc_num").orderBy(*_LEVELS))
+    moved = [~F.equal_null(level, f"_previous.{level}") for level in _LEVELS]
+    invoices = F.array(*map(F.count_if, accumulate([F.isnull("_previous"), *moved], or_)))
+    return parts.withColumn("_previous", previous).groupBy(*_LEVELS).agg(invoices.alias("_invoices"), *_sums())
+
+
 def sales_rollup(invoices: DataFrame, codes: DataFrame, items: DataFrame, dates: DataFrame) -> DataFrame:
     """Sales by division, department and day with subtotals; ``group_depth`` says how many of the three are set.
 
@@ -37,16 +58,16 @@ def sales_rollup(invoices: DataFrame, codes: DataFrame, items: DataFrame, dates:
         "div_sid": codes.groupBy(F.col("entity_sid").alias("div_sid")).agg(F.max("cls_id").alias("div_id")),
         "dt_sid": current_days(dates),
     }
-    lines = latest_lines(invoices)
+    lines = latest_lines(invoices).withColumn("line_count", F.lit(1))
     for key, lookup in lookups.items():
         lines = lookup_join(lines, lookup, [key])
-    totals = lines.rollup(*_LEVELS).agg(
-        (len(_LEVELS) - F.bit_count(F.grouping_id())).alias("group_depth"),
-        F.count("*").alias("line_count"),
-        F.count_distinct("invc_num").alias("invoice_count"),
-        *[F.sum(name).alias(name) for name in _FIGURES],
-    )
-    return totals.select("group_depth", *_LEVELS, "line_count", "invoice_count", *_FIGURES)
+
+    depth = len(_LEVELS) - F.bit_count(F.grouping_id())
+    per_depth = F.array(*[F.sum(F.col("_invoices")[position]) for position in range(len(_LEVELS) + 1)])
+    groups = _cell_totals(lines).rollup(*_LEVELS)
+    totals = groups.agg(depth.alias("group_depth"), F.get(per_depth, depth).alias("invoice_count"), *_sums())
+    amounts = [F.col(name).cast("decimal(22,2)") for name in _AMOUNTS]
+    return totals.select("group_depth", *_LEVELS, "line_count", "invoice_count", "ship_qty", *amounts)
 
 
 def invoice_orphans(invoices: DataFrame, codes: DataFrame, items: DataFrame, dates: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ Each ``stage`` job takes the loads that its table does not have yet, oldest firs
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tierlake.operators.dedupe import greatest_per_key
 from tierlake.operators.joins import absent_from
-from tierlake.operators.loads import load_at
+from tierlake.operators.loads import load_at, newest_load
 from tierlake.operators.merge import close_and_insert
 from tierlake.plans.history import HISTORY_MEASURES, item_keys, keyed_history
 from tierlake.plans.loading import create_or_widen, load_notes, new_loads, upsert_load
@@ -95,3 +95,14 @@ def stage_history(fact: StoredTable, history: DataFrame, codes: DataFrame, items
     for load_time, _ in new_loads(fact, history):
         records = load_at(keyed, load_time).select("record_sid", *columns)
         upsert_load(fact, greatest_per_key(records, HISTORY_FACT_KEY).drop("record_sid"), HISTORY_FACT_KEY, load_time)
+
+
+# The job of each warehouse table. It takes that table and a function that reads a staging table by name.
+UPSERTS: dict[str, Callable[[StoredTable, Callable[[str], DataFrame]], None]] = {
+    "invoice_fact": lambda table, read: stage_invoices(table, read("invoice_detail")),
+    "division_dim": lambda table, read: DIVISIONS.stage(table, read("entity_dim")),
+    "order_type_dim": lambda table, read: ORDER_TYPES.stage(table, read("entity_dim")),
+    "item_history_fact": lambda table, read: stage_history(
+        table, read("item_history"), newest_load(read("entity_dim")), newest_load(read("item_dim"))
+    ),
+}

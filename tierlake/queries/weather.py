@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tierlake.functions.times import epoch_micros, time_literal
 from tierlake.plans.conditions import backtest_conditions
 from tierlake.plans.feed import hourly_quantiles, lateness
-from tierlake.queries.sql_parts import greatest
+from tierlake.queries.sql_parts import greatest, keyed
 from tierlake.queries.workspace import new_store, read
 from tierlake.session import work_folder
 from tierlake.sources.extracts import Extracts
@@ -272,3 +272,10 @@ def approx_weather_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_conditions_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the conditions label from the first day's measures, and predict it for the later messages."""
     return backtest_conditions(_weather(spark, data_dir), SECOND_DAY)
+
+
+# The readings that the model learns from or labels, without the prediction.
+LABELLED_READINGS_SQL = f"""
+    SELECT DISTINCT partition_id, sequence_number, nullif(lower(trim(conditions, ' ')), '') AS sent_label,
+           enqueued_time < TIMESTAMP '{SECOND_DAY}' AS is_training
+    FROM {_READINGS} WHERE {keyed(", ".join(MEASURES))}"""

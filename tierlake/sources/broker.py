@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tierlake.functions.columns import row_in_task
 from tierlake.functions.times import utc_wall_clock
 from tierlake.session import shuffle_partitions
 from tierlake.sources.small_lists import collect_bounded
@@ -27,9 +28,6 @@ _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-# A monotonically increasing id counts a task's rows from zero in its low 33 bits.
-_IDS_PER_TASK = 1 << 33
-
 
 class DeliveryError(RuntimeError):
     """Messages could not be delivered to a topic."""
@@ -166,5 +164,5 @@ class FolderBroker:
             table = self.lake.table(topic).create_if_absent(StructType.fromDDL(_RECORD_SCHEMA))
             sizes = dict(collect_bounded(table.read().groupBy("partition_id").count(), "topic partitions"))
             ends = F.lit([sizes.get(number, 0) for number in range(self._partition_count())])
-            offset = F.get(ends, F.spark_partition_id()) + F.monotonically_increasing_id() % _IDS_PER_TASK
+            offset = F.get(ends, F.spark_partition_id()) + row_in_task()
             table.append(dealt.withColumns({"partition_id": F.spark_partition_id(), "record_offset": offset}))

@@ -20,7 +20,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         # PySpark has no file API of its own, so this is the one place that reaches into the JVM.
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def has(self, name: str) -> bool:
@@ -30,8 +31,14 @@ class Folder:
     def glob(self, pattern: str) -> list[str]:
         """The sorted names that match a pattern, which may span several levels."""
         levels = pattern.count("/") + 1
-        matches = self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}")) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-levels:]) for match in matches)
+        matches = self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
+        if not matches:
+            return []
+        # Joined in the JVM, any number of paths crosses over in one call.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listed = getattr(self._jvm, "org.apache.commons.collections4.iterators.ArrayIterator")(paths)
+        joined = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").join(listed, "\0\0")
+        return sorted("/".join(path.split("/")[-levels:]) for path in joined.split("\0\0"))
 
     def make(self, name: str) -> None:
         """Create a folder, and its parents, if absent."""

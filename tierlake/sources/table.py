@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
@@ -111,7 +112,7 @@ class StoredTable:
     @property
     def partitions(self) -> set[Partition]:
         """The stored partitions. An unpartitioned table is the one partition ``()``."""
-        return set(map(_partition_of, self._pointer.folders))
+        return set(self._writes_per_partition())
 
     @property
     def version(self) -> int:
@@ -190,6 +191,12 @@ class StoredTable:
         added = self._write(conform(rows, self.schema), self.partition_by, shuffle)
         self._publish(self.schema, self.partition_by, kept + added, notes)
 
+    def compact(self) -> None:
+        """Rewrite the partitions to which several writes have added files."""
+        scattered = {partition for partition, writes in self._writes_per_partition().items() if writes > 1}
+        if scattered:
+            self.rewrite(scattered, self.read(scattered))
+
     def drop(self) -> None:
         """Make the table absent if it is not. Its files become ``unused_folders``."""
         if self.exists:
@@ -203,6 +210,9 @@ class StoredTable:
         replaced = {name for write in used_writes for name in self._leaves(write, self.partition_by)} - used
         return sorted(f"{self.path}/data/{name}" for name in (writes - used_writes) | replaced)
 
+    def _writes_per_partition(self) -> Counter[Partition]:
+        return Counter(map(_partition_of, self._pointer.folders))
+
     def _write(self, rows: DataFrame, partition_by: Sequence[str], shuffle: bool) -> list[str]:
         write = f"write_id=w{uuid.uuid4().hex}"
         writer = (clustered(rows, partition_by) if shuffle else rows).write.partitionBy(*partition_by)
