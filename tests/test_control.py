@@ -10,7 +10,7 @@ import pytest
 from tests.compare import rows_of
 from tests.odd_rows import control_row, extract
 from tierlake.plans.control import NewTable, Selection, add_from_template, pending_loads, promote, table_loads
-from tierlake.plans.run_log import Counts, LogTarget, Outcome, newest_logged_slice
+from tierlake.plans.run_log import Counts, LogTarget, Outcome, RunLog, newest_logged_slice
 from tierlake.sources.small_lists import local_rows
 
 EARLIER, NOW = datetime(2024, 2, 29, 23), datetime(2024, 3, 10, 2)
@@ -107,6 +107,13 @@ def test_a_recorded_success_replaces_the_failure_of_its_own_run_only(spark, log)
     assert attempts_in(log) == Counter([("a", False, EARLIER), ("a", True, NOW), ("b", False, NOW), ("b", True, NOW)])
 
 
+def test_two_runs_can_share_the_log(lake, log):
+    other_run = RunLog(lake)
+    for run, table_name in ((other_run, "a"), (log, "b")):
+        run.record([Outcome(LogTarget("raw", "till", "shop", table_name), NOW, Counts())])
+    assert attempts_in(RunLog(lake)) == Counter([("a", True, NOW), ("b", True, NOW)])
+
+
 def test_a_table_without_a_logged_success_is_loaded_in_full(spark):
     raw = local_rows(spark, [(EARLIER,), (NOW,)], "last_loaded_ts timestamp_ntz")
     log = extract(spark, "load_log", [attempt("a", True, EARLIER), attempt("a", False), attempt("b", True, None)])

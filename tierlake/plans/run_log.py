@@ -161,9 +161,17 @@ class RunLog:
             self.table.rewrite(months, entries.where("is_successful_flag IS NOT FALSE").union(still_failed))
 
     def record(self, outcomes: Collection[Outcome]) -> None:
-        """Log a job's own outcomes once, and in the same step delete the failures that they make good."""
-        if not outcomes:
-            return
+        """Log a job's own outcomes once, and in the same step delete the failures that they make good.
+
+        Runs of other topics may log at the same time. If one got in between, this starts again from its entries.
+        """
+        while outcomes:
+            try:
+                return self._record(outcomes)
+            except FileExistsError:
+                self.table.refresh()
+
+    def _record(self, outcomes: Collection[Outcome]) -> None:
         own = {_attempt_of(outcome): outcome for outcome in outcomes}
         months = {_month_of(outcome.load_time) for outcome in outcomes}
         stored, entries = self.table.read(months), self._entries(outcomes)

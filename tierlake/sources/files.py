@@ -46,10 +46,9 @@ class Folder:
 
     def move(self, name: str, new_name: str) -> None:
         """Rename a file or folder, refusing to replace anything."""
-        if self.has(new_name):
-            raise FileExistsError(f"{self.path}/{new_name}")
-        if not self._fs.rename(self._child(name), self._child(new_name)):
-            raise OSError(f"could not move {name} to {new_name} in {self.path}")
+        if self.has(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
+            error = FileExistsError if self.has(new_name) else OSError
+            raise error(f"could not move {name} to {new_name} in {self.path}")
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

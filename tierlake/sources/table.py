@@ -89,6 +89,10 @@ class StoredTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self._folder = Folder(spark, self.path)
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Catch up with what other writers have done since the table was opened."""
         pointers = self._folder.glob("versions/*.json")
         self._pointer = self._load(pointers[-1]) if pointers else _Pointer()
 

@@ -52,10 +52,9 @@ def keep_daily_sales(store: StreamStore, invoices: DataFrame, dates: DataFrame)
     totals = store.stored(DAILY_SALES).create_if_absent(_daily_totals(lines.read()).schema)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrived = dated(batch)
-        stale = lines.partitions_matching(arrived, ["dt"])
+        stale = lines.partitions_matching(dated(batch.select("dt_sid").distinct()), ["dt"])
         untouched = lines.partitions - stale
-        lines.rewrite(stale, latest_lines(arrived.union(lines.read(stale))))
+        lines.rewrite(stale, dated(latest_lines(batch.union(lines.read(stale).drop("dt")))))
         still_valid = totals.read().where(F.col("dt").cast("string").isin([day for (day,) in untouched]))
         totals.replace(still_valid.union(_daily_totals(lines.read(lines.partitions - untouched))))
 
