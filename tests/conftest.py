@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -15,8 +16,14 @@ from tierlake.session import build_session
 from tierlake.sources.files import Folder
 from tierlake.sources.table import Lakehouse
 
-# The tests run many tiny jobs, for which the JVM's quick compiler and simplest collector are the fastest.
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+# The tests run many tiny jobs, which favour the JVM's quick compiler and its quickest way to start a process.
+_JVM_OPTIONS = [
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseSerialGC",
+    "-Xms2g",
+    *(["-Djdk.lang.Process.launchMechanism=VFORK"] if sys.platform == "linux" else []),
+]
 
 
 @pytest.fixture(scope="session")
@@ -36,7 +43,7 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
+            "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),
         },
     )
     yield session

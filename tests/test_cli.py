@@ -92,6 +92,6 @@ def test_a_table_is_repaired_copied_published_and_queried(spark, lake, run, tmp_
 
 def test_a_weather_stream_resumes_from_its_checkpoint(spark, lake, run, small_data):
     for _ in range(2):
-        assert run(f"weather payload-fields --broker-folder {small_data}") == 0
+        assert run(f"weather payload-fields --archive {small_data}") == 0
     totals = StreamStore(spark, lake.root).stored(PAYLOAD_FIELDS).read()
     assert_matches_sql(totals, weather.PAYLOAD_FIELDS_SQL, small_data)

@@ -65,7 +65,7 @@ def test_the_lead_time_model_beats_the_training_median(spark, medium_data):
 
 def test_unseen_vendors_get_their_promise_or_else_the_usual_lead_time(spark):
     training = local_rows(spark, [(1, "a", 3, 4), (1, "a", 3, 4), (1, "a", 3, 300), (2, "a", 9, 10)], DELIVERIES)
-    orders = local_rows(spark, [(1, "a", 50, 77), (8, "b", 20, 77), (None, None, None, 77), (9, "a", -4, 77)], DELIVERIES)
+    orders = local_rows(spark, [(1, "a", 50, 1), (8, "b", 20, 1), (None, None, None, 1), (9, "a", -4, 1)], DELIVERIES)
     predicted = predict_lead_days(training, orders).select("vndr_sid", "predicted_days")
     assert rows_of(predicted) == Counter([(1, 4.0), (8, 21.0), (None, 7.0), (9, 7.0)])
     assert {row.predicted_days for row in predict_lead_days(training.limit(0), orders).collect()} == {50, 20, 0}

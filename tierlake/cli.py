@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime
 from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -86,8 +87,9 @@ _ARGUMENTS = {
     "--salts": {"type": int, "default": DEFAULT_SALTS, "help": "the ways in which salting splits a key"},
     "--broker": {"help": "the Kafka bootstrap servers"},
     "--broker-folder": {"help": "a folder that stands in for the broker"},
+    "--archive": {"help": "a folder of extracts whose hub_messages are read instead of the broker"},
     "--username": {"help": "log in to the broker over TLS"},
-    "--password-file": {"type": open, "help": "a file that holds the password"},
+    "--password-file": {"type": Path, "help": "a file that holds the password"},
     "--group": {"default": "tierlake", "help": "the consumer group"},
     "--prefix": {"default": "", "help": "goes before the bronze, silver and gold namespaces"},
     "--live": {"action": "store_true", "help": "keep running instead of stopping when caught up"},
@@ -95,8 +97,8 @@ _ARGUMENTS = {
 _SELECTION = [f"--{field.name.replace('_', '-')}" for field in fields(Selection)]
 _RUN = ["--lake", "--source-name", "--run-time", *_SELECTION]
 _EXTRACTS = ["--extracts", "--format"]
-_BROKER = ["--broker", "--broker-folder", "--username", "--password-file"]
-_STREAM = ["--lake", "--prefix", "--live", "--group", *_BROKER]
+_BROKER = ["--broker", "--username", "--password-file"]
+_STREAM = ["--lake", "--prefix", "--live", "--group", "--archive", *_BROKER]
 
 logger = logging.getLogger(__name__)
 _parser = ArgumentParser(prog="tierlake", description=__doc__)
@@ -129,8 +131,9 @@ def _run_scope(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Selecti
 
 def _kafka(args: Namespace) -> KafkaBroker:
     if not args.broker:
-        _parser.error("name a --broker or a --broker-folder")
-    return KafkaBroker(args.broker, args.username, args.password_file.read().strip() if args.password_file else "")
+        _parser.error("name a --broker, or the folder that stands in for it")
+    password = args.password_file.read_text().strip() if args.password_file else ""
+    return KafkaBroker(args.broker, args.username, password)
 
 
 def _publisher(spark: SparkSession, args: Namespace) -> FolderBroker | KafkaBroker:
@@ -140,8 +143,8 @@ def _publisher(spark: SparkSession, args: Namespace) -> FolderBroker | KafkaBrok
 def _run_stream(
     spark: SparkSession, args: Namespace, topics: Sequence[str], start: Callable[[StreamStore, DataFrame], object]
 ) -> None:
-    if args.broker_folder:
-        messages = Extracts(spark, args.broker_folder).stream("hub_messages")
+    if args.archive:
+        messages = Extracts(spark, args.archive).stream("hub_messages")
     else:
         messages = _kafka(args).subscribe(spark, args.group, topics)
     start(StreamStore(spark, args.lake, args.prefix, args.live), messages)
@@ -274,13 +277,13 @@ def _consume(spark: SparkSession, args: Namespace) -> None:
     _run_stream(spark, args, args.topics, lambda store, messages: consume(store, messages, args.group, args.topics))
 
 
-@_command("publish", "table", "topic", "--lake", *_BROKER)
+@_command("publish", "table", "topic", "--lake", "--broker-folder", *_BROKER)
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Send each row of a table to a topic as one keyless JSON message."""
     _publisher(spark, args).publish(_table(spark, args, args.table).read(), args.topic)
 
 
-@_command("probe", "topic", *_BROKER)
+@_command("probe", "topic", "--broker-folder", *_BROKER)
 def _probe(spark: SparkSession, args: Namespace) -> None:
     """Send the numbers 0 to 99 to a topic, to check that it accepts writes."""
     _publisher(spark, args).send(numbered_records(spark), args.topic)

@@ -116,39 +116,45 @@ def daily_snapshots(versions: DataFrame, keys: Sequence[str], sid: str, first_da
     return greatest_per_key(days.drop(END), [*keys, "snapshot_date"], [START, sid]).drop(START)
 
 
+def _ends_after(end: str, moment: str) -> Column:
+    return F.isnotnull(moment) & ~is_true(F.col(end) <= F.col(moment))
+
+
+def _joined_stretches(stretches: DataFrame, within: Sequence[str]) -> DataFrame:
+    """One stretch of versions from the several in a group, counting the overlaps and gaps where they meet."""
+    seams = stretches.withColumn("_next_start", F.lead(START).over(Window.partitionBy(*within).orderBy(START)))
+    return seams.groupBy(*within).agg(
+        F.min(START).alias(START),
+        F.max_by(END, START).alias(END),
+        F.sum("version_count").alias("version_count"),
+        F.sum("current_versions").alias("current_versions"),
+        (F.sum("overlap_count") + F.count_if(_ends_after(END, "_next_start"))).alias("overlap_count"),
+        (F.sum("gap_count") + F.count_if(F.col(END) < F.col("_next_start"))).alias("gap_count"),
+        F.sum("inverted_count").alias("inverted_count"),
+    )
+
+
 def integrity_faults(versions: DataFrame, keys: Sequence[str], sid: str) -> DataFrame:
     """The keys whose versions, in order of start and ``sid``, overlap, leave gaps, run backwards or are current twice.
 
-    Versions that share a start are counted together first. All but the last of them are followed by that
-    same start, so the ordered pass sees one row per key and load hour however many versions there are.
+    A stretch of versions is summed up by its first start, its last end and its faults. Stretches are made
+    per start, then joined per day and only then per key, so no task sees all versions of a heavy key.
     """
-    start, end, last_end, next_start = (F.col(name) for name in (START, END, "_last_end", "_next_start"))
-
-    def ends_after(ending: Column, moment: Column) -> Column:
-        return moment.isNotNull() & ~is_true(ending <= moment)
-
-    starts = (
+    # Of the versions that share a start, all but the last are followed by that same start.
+    last_end, inverted = F.max_by(END, sid), F.count_if(F.col(END) < F.col(START))
+    last_overlaps, last_is_inverted = ~is_true(last_end <= F.col(START)), is_true(last_end < F.col(START))
+    per_start = (
         versions.where(all_present(keys))
         .groupBy(*keys, START)
         .agg(
-            F.count("*").alias("_versions"),
-            F.count_if("is_current").alias("_current"),
-            F.count_if(ends_after(end, start)).alias("_lasting"),
-            F.count_if(end < start).alias("_inverted"),
-            F.max_by(end, sid).alias("_last_end"),
-        )
-        .withColumn("_next_start", F.lead(start).over(Window.partitionBy(*keys).orderBy(start)))
-    )
-    overlaps_at_same_start = F.sum("_lasting") - F.count_if(ends_after(last_end, start))
-    gaps_at_same_start = F.sum("_inverted") - F.count_if(last_end < start)
-    return (
-        starts.groupBy(*keys)
-        .agg(
-            F.sum("_versions").alias("version_count"),
-            F.sum("_current").alias("current_versions"),
-            (overlaps_at_same_start + F.count_if(ends_after(last_end, next_start))).alias("overlap_count"),
-            (gaps_at_same_start + F.count_if(last_end < next_start)).alias("gap_count"),
-            F.sum("_inverted").alias("inverted_count"),
+            last_end.alias(END),
+            F.count("*").alias("version_count"),
+            F.count_if("is_current").alias("current_versions"),
+            (F.count_if(_ends_after(END, START)) - last_overlaps.cast("int")).alias("overlap_count"),
+            (inverted - last_is_inverted.cast("int")).alias("gap_count"),
+            inverted.alias("inverted_count"),
         )
-        .where("current_versions > 1 OR overlap_count + gap_count + inverted_count > 0")
     )
+    per_day = _joined_stretches(per_start.withColumn("_day", F.col(START).cast("date")), [*keys, "_day"])
+    per_key = _joined_stretches(per_day, keys).drop(START, END)
+    return per_key.where("current_versions > 1 OR overlap_count + gap_count + inverted_count > 0")

@@ -76,8 +76,8 @@ def table_loads(control: DataFrame, selection: Selection) -> DataFrame:
     """
     loadable = _with_stored_name(control.where(_LOADABLE), F.concat("target_schema", F.lit("_"), "target_table"))
     is_edw = F.col("target_schema").contains("edw") & F.lower("load_by_date_column_name").contains("start_dt")
-    is_incremental = F.trim("load_type") == "Incremental"
-    return selection.narrow(loadable).withColumns({"is_edw": is_true(is_edw), "is_incremental": is_true(is_incremental)})
+    flags = {"is_edw": is_true(is_edw), "is_incremental": is_true(F.trim("load_type") == "Incremental")}
+    return selection.narrow(loadable).withColumns(flags)
 
 
 def pending_loads(

@@ -12,7 +12,6 @@ from tierlake.functions.columns import all_present, mean_of, or_zero
 from tierlake.functions.dates import UNKNOWN_DATE_KEY, date_key
 from tierlake.functions.times import time_literal
 from tierlake.operators.as_of import as_of_join
-from tierlake.operators.dedupe import greatest_per_key
 from tierlake.operators.versions import END, PERIOD_COLUMNS, START, changed_by_load, daily_snapshots
 from tierlake.plans.purchasing import outstanding_fact
 from tierlake.sources.schemas import STOCK_KEY, WEEKLY_MEASURES, weekly_columns

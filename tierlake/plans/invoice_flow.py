@@ -38,7 +38,7 @@ class InvoiceFlow:
         self.totals = lake.table(f"{schema_name}_invoice_totals").create_if_absent(StructType.fromDDL(_TOTALS_SCHEMA))
         self._log = RunLog(lake)
         self._dates = dates
-        self._log_target = partial(LogTarget, source_name=source_name, schema_name=schema_name, table_name="invoice_detail")
+        self._log_targets = {layer: LogTarget(layer, source_name, schema_name, "invoice_detail") for layer in LAYERS}
 
     def catch_up(self, invoices: DataFrame) -> None:
         """Run each load that has not been through all layers, oldest first."""
@@ -47,9 +47,9 @@ class InvoiceFlow:
 
     def run_load(self, extract: DataFrame, load_time: datetime) -> None:
         """Take one extract through all layers. After a stop, run it again: finished layers are skipped."""
-        outcomes = apply_in_order([load_time], partial(land, self.tables["raw"], extract), self._log_target("raw"))
+        outcomes = apply_in_order([load_time], partial(land, self.tables["raw"], extract), self._log_targets["raw"])
         if outcomes[0].succeeded:
-            outcomes += apply_in_order([load_time], self._curate, self._log_target("curated"))
+            outcomes += apply_in_order([load_time], self._curate, self._log_targets["curated"])
         log_or_raise(outcomes, self._log)
 
         if not has_load(self.tables["semantic"], load_time):

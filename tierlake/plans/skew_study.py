@@ -14,6 +14,9 @@ from tierlake.sources.small_lists import local_rows
 
 DEFAULT_SALTS = 7
 
+# Row hashes are cut to this range, so that their sum cannot overflow.
+_HASH_RANGE = 1 << 16
+
 # A broadcast would make every strategy the same join, so the comparison turns it off.
 _STATIC_PLAN = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 _ADAPTIVE_PLAN = {
@@ -47,7 +50,7 @@ def _join_totals(joined: DataFrame, key: str, amounts: Sequence[str]) -> DataFra
         F.count("*").alias("row_count"),
         F.count_distinct(key).alias("key_count"),
         *[F.sum(name).alias(name) for name in amounts],
-        F.sum(F.hash("*").cast("decimal(10,0)")).alias("fingerprint"),
+        F.sum(F.hash("*") % _HASH_RANGE).alias("fingerprint"),
     )
 
 

@@ -225,9 +225,8 @@ def weather_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _HAS_A_VALUE = " OR ".join(f"{name} IS NOT NULL" for name in READING_COLUMNS.values())
-_LATEST = greatest(
-    f"{_READINGS} WHERE publisher IS NOT NULL AND ({_HAS_A_VALUE})", "publisher", "reading_time, partition_id, sequence_number"
-)
+_USABLE = f"{_READINGS} WHERE publisher IS NOT NULL AND ({_HAS_A_VALUE})"
+_LATEST = greatest(_USABLE, "publisher", "reading_time, partition_id, sequence_number")
 LATEST_READINGS_SQL = f"SELECT publisher, reading_time, {_FIELDS} FROM {_LATEST}"
 
 
@@ -242,7 +241,8 @@ PAYLOAD_FIELDS_SQL = f"""
     SELECT member.key AS field_name,
            CASE WHEN member.type = 'VARCHAR' THEN 'string'
                 WHEN member.type IN ('NULL', 'BOOLEAN', 'ARRAY', 'OBJECT') THEN lower(member.type)
-                WHEN regexp_full_match(member.value::VARCHAR, '-?[0-9]+') THEN 'integer' ELSE 'fraction' END AS value_kind,
+                WHEN regexp_full_match(member.value::VARCHAR, '-?[0-9]+') THEN 'integer'
+                ELSE 'fraction' END AS value_kind,
            count(*) AS messages, min(enqueued_time) AS first_seen, max(enqueued_time) AS last_seen,
            field_name IN {tuple(READING_COLUMNS)} AS is_declared
     FROM {_DOCUMENTS}, json_each(doc) AS member GROUP BY field_name, value_kind"""

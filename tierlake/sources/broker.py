@@ -118,8 +118,12 @@ class KafkaBroker:
         }
 
     def subscribe(self, spark: SparkSession, group: str, topics: Sequence[str]) -> DataFrame:
-        """The topics as a stream of messages, from the earliest position unless a checkpoint says otherwise."""
-        return as_messages(spark.readStream.format("kafka").options(**self.subscription_options(group, topics)).load())
+        """The topics as a stream of messages, from the earliest position unless a checkpoint says otherwise.
+
+        Offsets are dealt out to tasks by their number, so a busy topic partition is read by many tasks.
+        """
+        options = self.subscription_options(group, topics) | {"minPartitions": shuffle_partitions(spark)}
+        return as_messages(spark.readStream.format("kafka").options(**options).load())
 
     def send(self, records: DataFrame, topic: str) -> None:
         """Write key and value records, returning only when every replica has acknowledged them all."""
