@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from datetime import datetime, timedelta
 
@@ -18,6 +19,7 @@ from tierlake.streaming import medallion, quality, upserts
 from tierlake.streaming.consumer import batch_statistics, consume, group_table, with_statistics
 from tierlake.streaming.readings import MEASURES, MESSAGE_KEY, READING_COLUMNS, parse_readings
 from tierlake.streaming.replay import Replay
+from tierlake.streaming.store import StreamStore
 
 # The session's zone skips this hour.
 START = datetime(2024, 3, 10, 2)
@@ -71,6 +73,15 @@ def test_a_window_that_is_open_at_a_stop_is_completed_after_the_restart(spark, s
     assert gold_figures(store) == Counter([(START, 2, 0.5), (START + timedelta(minutes=5), 2, 7.0)])
 
 
+def test_tables_lie_beside_their_checkpoints_under_a_relative_root_with_a_space(spark, tmp_path):
+    root, feed = tmp_path / "our streams", made_up_feed(spark, [[0, 10]])
+    store = StreamStore(spark, os.path.relpath(root), prefix="relative_")
+    feed.release(0)
+    medallion.run_medallion(store, feed.stream())
+    assert sorted(os.listdir(root)) == ["bronze", "checkpoints", "gold", "silver"]
+    assert gold_figures(store) == Counter([(START, 1, 0.0)])
+
+
 def test_the_three_hops_can_run_side_by_side(spark):
     store, feed = new_store(spark, live=True), made_up_feed(spark, [[0, 1, 10]])
     hops = medallion.run_medallion(store, feed.stream())

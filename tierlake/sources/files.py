@@ -15,14 +15,18 @@ def escape_glob(path: str) -> str:
 
 
 class Folder:
-    """A folder on shared storage. Names given to the methods are relative to it. Nothing is ever deleted."""
+    """A folder on shared storage. Names given to the methods are relative to it. Nothing is ever deleted.
+
+    ``path`` is absolute and names its file system.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         # PySpark has no file API of its own, so this is the one place that reaches into the JVM.
         self._jvm = spark._jvm
         self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        given = self._hadoop_path(str(path))
+        self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path = self._fs.makeQualified(given).toString().rstrip("/")
 
     def has(self, name: str) -> bool:
         """Whether there is a file or folder of this name."""

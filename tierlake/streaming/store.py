@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tierlake.functions.columns import quoted
 from tierlake.session import SHUFFLE_PARTITIONS, is_single_machine, scoped_settings, shuffle_partitions
+from tierlake.sources.files import Folder
 from tierlake.sources.table import StoredTable
 
 _PLAIN_CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -60,7 +62,8 @@ class StreamStore:
     ) -> StreamingQuery:
         """Append a stream to a catalog table exactly once, creating the namespace and the table if absent."""
         namespace = f"CREATE SCHEMA IF NOT EXISTS {quoted(self.prefix + table.layer)} LOCATION :location"
-        self.spark.sql(namespace, {"location": f"{self.root}/{table.layer}"})
+        self.spark.sql(namespace, {"location": f"{self._folder.path}/{table.layer}"})
+        self._folder.make(f"{table.layer}/{table.name}")
         writer = self._writer(stream, table).format("parquet").option("path", self._path(table))
         return self._run(lambda: writer.toTable(self._catalog_name(table)), settings or {})
 
@@ -70,11 +73,16 @@ class StreamStore:
         """Pass each batch and its number to ``handle``. After a stop, the last batch may be passed again."""
         return self._run(self._writer(stream, table).foreachBatch(handle).start, {})
 
+    @cached_property
+    def _folder(self) -> Folder:
+        """The root under its absolute path; the catalog would look for a relative one in its own warehouse folder."""
+        return Folder(self.spark, self.root)
+
     def _catalog_name(self, table: StreamTable) -> str:
         return f"{quoted(self.prefix + table.layer)}.{quoted(table.name)}"
 
     def _path(self, table: StreamTable) -> str:
-        return f"{self.root}/{table.layer}/{table.name}"
+        return f"{self._folder.path}/{table.layer}/{table.name}"
 
     def _writer(self, stream: DataFrame, table: StreamTable) -> DataStreamWriter:
         writer = stream.writeStream.option("checkpointLocation", f"{self.root}/checkpoints/{table.layer}/{table.name}")
