@@ -50,6 +50,7 @@ def made_up_feed(spark, minutes_per_delivery) -> Replay:
     rows = [
         {
             "topic": "weather",
+            "publisher": "station",
             "partition_id": delivery,
             "enqueued_time": START + timedelta(minutes=minute),
             "fetched_time": START,
@@ -118,6 +119,15 @@ def test_station_windows_span_a_restart(store, messages, odd_data, start, table,
     assert_matches_sql(store.read(table), sql, odd_data)
 
 
+def test_a_session_outlasts_a_gap_of_exactly_thirty_minutes_and_closes_at_the_watermark(spark, store):
+    feed = made_up_feed(spark, [[30, 0, 30, 61, 96]])
+    feed.release(0)
+    medallion.track_station_sessions(store, feed.stream())
+    times = [START + timedelta(minutes=minute) for minute in (0, 60, 61, 91)]
+    expected = [("station", *times[:2], 3), ("station", *times[2:], 1)]
+    assert rows_of(store.read(medallion.STATION_SESSIONS)) == Counter(expected)
+
+
 def test_each_message_lands_in_the_quarantine_or_the_clean_table(store, messages, odd_data, outage):
     run_in_two_halves(messages, lambda stream: quality.divert_faulty(store, stream), outage(quality.CLEAN.name))
     quarantined = store.stored(quality.QUARANTINE).read()

@@ -106,10 +106,11 @@ class TableRule:
 
 
 def calendar_rules(read_dates: Callable[[], DataFrame]) -> dict[str, TableRule]:
-    """The distributor's rules: dates and invoice lines get calendar keys, and invoice lines one partition per day."""
+    """The distributor's rules: dates and invoice lines get calendar keys, and the facts are stored by date."""
     return {
         "date_dim": TableRule(with_calendar_keys),
         "invoice_detail": TableRule(lambda lines: translate_date_keys(lines, read_dates()), ["dt_sid"]),
+        "item_history": TableRule(partition_by=["history_date_yyddd"]),
     }
 
 

@@ -1,6 +1,6 @@
 """Ready-made runs of the jobs over a folder of extracts.
 
-Every public function here takes ``(spark, data_dir)`` and returns a DataFrame. A run that stores
+Each run is a function that takes ``(spark, data_dir)`` and returns a DataFrame. One that stores
 tables or checkpoints does so in a fresh folder under ``spark.checkpoint.dir``. Where plain SQL can
 state a result, the ``*_SQL`` constant beside the function does so in DuckDB's dialect, and the
 tests compare the two.

@@ -79,8 +79,13 @@ def curated_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, file_name = new_lake(spark), "vsam_item_history"
     mapping = lake.table(MAPPING_TABLE).replace(mapping_rows(spark, {file_name: HISTORY_FIELDS}))
     fields = fields_by_file(mapping.read(), [file_name])[file_name]
-    columns = [field.name for field in fields]
-    curated = CuratedTable(lake.table(f"{file_name}_curated"), HISTORY_KEY, incremental=True, columns=columns)
+    curated = CuratedTable(
+        lake.table(f"{file_name}_curated"),
+        keys=HISTORY_KEY,
+        incremental=True,
+        partition_by=["history_date_yyddd"],
+        columns=[field.name for field in fields],
+    )
     typed = cast_by_mapping(read(spark, data_dir, "item_history"), fields)
     curated.catch_up(typed, LogTarget("curated", SOURCE_NAME, "vsam", "item_history"), RunLog(lake))
     return curated.table.read()

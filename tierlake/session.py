@@ -25,6 +25,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording where each column was made costs seconds when a plan has hundreds of them.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     **PROLEPTIC_WRITES,
 }
