@@ -38,7 +38,6 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/Chicago",
             "spark.sql.shuffle.partitions": "2",
             "spark.sql.ui.explainMode": "simple",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, duckdb_over, rows_of, sql_rows
 from tierlake.operators.dedupe import greatest_per_key
-from tierlake.operators.joins import absent_from, heavy_key_join, lookup_join, salted_join
+from tierlake.operators.joins import absent_from, heavy_key_join, lookup_join, never_broadcast, salted_join
 from tierlake.operators.sketches import heavy_keys, running_distinct
 from tierlake.plans.skew_study import compare_strategies
 from tierlake.queries import history, inventory, purchasing, skew, warehouse
@@ -63,6 +63,13 @@ def test_spark_splits_a_heavy_key_that_meets_an_aggregated_lookup(spark, fact, d
             assert "skew=true" in plan_of(joined, capsys)
 
 
+def test_the_keys_of_a_fact_are_shuffled_however_small_they_look(fact, dimension, capsys):
+    assert "Broadcast" in plan_of(absent_from(dimension, fact, ["key"]), capsys)
+    joined = absent_from(dimension, never_broadcast(fact), ["key"])
+    joined.collect()
+    assert "Broadcast" not in plan_of(joined, capsys)
+
+
 def test_strategies_have_equal_fingerprints(fact, dimension):
     report = compare_strategies(fact, dimension, "key", ["amount"]).drop("strategy", "run_seconds")
     assert list(rows_of(report).values()) == [4]

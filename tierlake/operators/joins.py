@@ -28,6 +28,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.withColumns({key: F.greatest(key, key) for key in keys}), list(keys), how)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have a join shuffle the keys of a fact. They compress so well that Spark can take them for a small table."""
+    return rows.hint("merge")
+
+
 def absent_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key ``other`` lacks, repeats included. A key with a null is always absent."""
     return lookup_join(rows, other.select(*keys).distinct(), keys, "left_anti").select(*rows.columns)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tierlake.functions.columns import all_present
 from tierlake.operators.dedupe import greatest_per_key
-from tierlake.operators.joins import absent_from, lookup_join
+from tierlake.operators.joins import absent_from, lookup_join, never_broadcast
 
 # Working columns: what a merge does with a key, and that key's values on each side as a struct.
 CHANGE = "_change"
@@ -59,7 +59,7 @@ def classify_by_flag(target: DataFrame, source: DataFrame, keys: Sequence[str])
     )
     opposite_rows = F.when(is_current, F.col("_closed")).when(~is_current, F.col("_current"))
     change = F.when(F.isnull("_current"), "inserted").when(opposite_rows > 0, "updated").otherwise("unchanged")
-    matched = greatest_per_key(source.where(keyed), keys).join(stored_flags, list(keys), "left")
+    matched = greatest_per_key(source.where(keyed), keys).join(never_broadcast(stored_flags), list(keys), "left")
     unkeyed = source.where(~keyed).withColumn(CHANGE, F.lit("inserted"))
     return unkeyed.unionByName(matched.withColumn(CHANGE, change).drop("_current", "_closed"))
 

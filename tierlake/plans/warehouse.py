@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.operators.dedupe import greatest_per_key
-from tierlake.operators.joins import absent_from
+from tierlake.operators.joins import absent_from, never_broadcast
 from tierlake.operators.loads import load_at, newest_load
 from tierlake.operators.merge import close_and_insert
 from tierlake.plans.history import HISTORY_MEASURES, item_keys, keyed_history
@@ -29,7 +29,8 @@ def insert_new_rows(fact: StoredTable, staged: DataFrame, keys: Sequence[str], n
 
     Only the key columns of the partitions into which the staged rows fall are read.
     """
-    fact.append(absent_from(staged, fact.read(fact.partitions_matching(staged, keys)), keys), notes)
+    stored = fact.read(fact.partitions_matching(staged, keys))
+    fact.append(absent_from(staged, never_broadcast(stored), keys), notes)
 
 
 def stage_invoices(fact: StoredTable, invoices: DataFrame) -> None:

@@ -25,6 +25,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A run over many tables repeats far more than the 100 pieces of generated code that Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording where each column was made costs seconds when a plan has hundreds of them.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     **PROLEPTIC_WRITES,

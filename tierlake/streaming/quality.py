@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tierlake.functions.json_values import json_kind, json_members, json_string
 from tierlake.functions.text import utf8_text
 from tierlake.functions.times import floor_time
-from tierlake.operators.joins import absent_from
+from tierlake.operators.joins import absent_from, never_broadcast
 from tierlake.streaming.readings import MESSAGE_KEY, READING_COLUMNS, diagnose, parse_readings, weather_only
 from tierlake.streaming.store import StreamStore, StreamTable, batch_notes, has_batch
 
@@ -53,7 +53,7 @@ def drop_redeliveries(store: StreamStore, messages: DataFrame) -> StreamingQuery
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
         stored = table.read(table.partitions_matching(batch, keys))
-        table.append(absent_from(parse_readings(batch, keys).distinct(), stored, MESSAGE_KEY))
+        table.append(absent_from(parse_readings(batch, keys).distinct(), never_broadcast(stored), MESSAGE_KEY))
 
     return store.each_batch(by_hour, DISTINCT_READINGS, append_new)
 
