@@ -90,7 +90,8 @@ def in_force(versions, key, moment):
     return max(covering)[1] if covering and key is not None else None
 
 
-def test_as_of_join_finds_versions_that_outlive_later_ones(spark, chance, versions):
+@pytest.mark.parametrize("longest_list", [0, 4, 1000], ids=["all walked", "both ways", "all listed"])
+def test_as_of_join_finds_versions_that_outlive_later_ones(spark, chance, versions, longest_list):
     events = [(chance.choice([None, *[0] * 12, *range(30)]), some_time(chance)) for _ in range(600)]
     found = as_of_join(
         local_rows(spark, [*events, (0, None)], "key int, at timestamp_ntz"),
@@ -99,6 +100,7 @@ def test_as_of_join_finds_versions_that_outlive_later_ones(spark, chance, versio
         "at",
         "sid",
         [],
+        longest_list,
     )
     assert rows_of(found) == Counter([*((key, at, in_force(versions, key, at)) for key, at in events), (0, None, None)])
 

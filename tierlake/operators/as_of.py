@@ -1,12 +1,12 @@
-"""Finding the version that was in force at a moment, without pairing moments with versions.
+"""Finding the version that was in force at a moment, without pairing all moments of a key with all its versions.
 
-A join on the key with a range condition compares every moment of a key with every version of it.
-Taking the last version that started is not enough either, because versions overlap: that one may have
-ended while an older one is still open.
+Most keys have a few versions, which travel as one short list that each moment looks through. For the
+other keys, taking the last version that started is not enough, because versions overlap: that one may
+have ended while an older one is still open.
 
-Instead the time axis is halved again and again; the blocks of *level* n are 2**n ticks long. Each
-version spans exactly one widest cut, so it covers the end of the block before that cut and the
-beginning of the block after it::
+So their time axis is halved again and again; the blocks of *level* n are 2**n ticks long. Each version
+spans exactly one widest cut, and so covers the end of the block before that cut and the beginning of
+the block after it::
 
     block 2k    |    block 2k+1
         [-------|----)              version
@@ -20,12 +20,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.functions.columns import all_present
 from tierlake.functions.times import epoch_micros
-from tierlake.operators.joins import lookup_join
+from tierlake.operators.joins import lookup_join, shuffled_anew
+from tierlake.operators.series import running_max
 from tierlake.operators.versions import END, START
+from tierlake.session import materialize
 
 # Ticks are microseconds, moved so that every timestamp is positive and below the last tick.
 _EPOCH_TICK = 1 << 60
@@ -36,45 +39,62 @@ def _tick(time: str) -> Column:
     return epoch_micros(time) + _EPOCH_TICK
 
 
-def _version_ends(versions: DataFrame, keys: Sequence[str], ranked: Sequence[str]) -> DataFrame:
-    """Each version at its first and at its last tick, with the level of the widest cut between the two."""
+def _periods(versions: DataFrame, keys: Sequence[str], ranked: Sequence[str]) -> DataFrame:
+    """Each ``_version`` that was ever in force, with its first and last tick and the level of its widest cut."""
     first, last = F.col("_first"), F.col("_last")
-    spans = versions.withColumns({"_first": _tick(START), "_last": F.coalesce(_tick(END) - 1, F.lit(_LAST_TICK))})
-    return spans.where(first <= last).select(
-        *keys,
-        (F.length(F.bin(first.bitwiseXOR(last))) - 1).alias("_level"),
-        F.explode(F.array(first, last)).alias("_tick"),
-        F.struct(*ranked).alias("_version"),
+    level = F.length(F.bin(first.bitwiseXOR(last))) - 1
+    return (
+        versions.withColumns({"_first": _tick(START), "_last": F.coalesce(_tick(END) - 1, F.lit(_LAST_TICK))})
+        .where(all_present(keys) & (first <= last))
+        .select(*keys, first, last, level.alias("_level"), F.struct(*ranked).alias("_version"))
     )
 
 
-def _winners(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``_best`` version at each point that is a moment, as opposed to the end of a version."""
-    is_moment, tick = F.isnull("_version"), F.col("_tick")
-    levels = F.when(is_moment, F.collect_set("_level").over(Window.partitionBy(*keys))).otherwise(F.array("_level"))
-    placed = points.withColumn("_level", levels).withColumn("_level", F.explode("_level"))
+def _listed_winners(events: DataFrame, periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The events with the ``_best`` of their key's few periods."""
+    lists = periods.groupBy(*keys).agg(F.collect_list(F.struct("_first", "_last", "_version")).alias("_periods"))
+    covering = F.filter("_periods", lambda period: F.col("_tick").between(period["_first"], period["_last"]))
+    return lookup_join(events, lists, keys).withColumn("_best", F.array_max(covering["_version"])).drop("_periods")
 
+
+def _walked_winners(moments: DataFrame, periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The best version, as ``_walked``, at each distinct moment. A moment comes with the ``_levels`` of its key."""
+    tick = F.col("_tick")
+    ends = (
+        periods.withColumn("_tick", F.explode(F.array("_first", "_last")))
+        .groupBy(*keys, tick, "_level")
+        .agg(F.max("_version").alias("_version"))
+    )
+    points = ends.union(moments.select(*keys, tick, F.explode("_levels"), F.lit(None)))
     block = F.call_function("shiftright", tick, "_level")
-    towards_the_cut = Window.partitionBy(*keys, "_level", block).orderBy(F.when(block % 2 == 0, tick).otherwise(-tick))
-    walked = placed.withColumn("_best", F.max("_version").over(towards_the_cut))
-    return walked.where(is_moment & F.isnotnull("_best")).groupBy(*keys, tick).agg(F.max("_best").alias("_best"))
+    placed = points.withColumns({"_block": block, "_towards_cut": F.when(block % 2 == 0, tick).otherwise(-tick)})
+    walked = running_max(placed, [*keys, "_level", "_block"], "_towards_cut", "_version", "_walked")
+    return walked.where(F.isnull("_version")).groupBy(*keys, tick).agg(F.max("_walked").alias("_walked"))
 
 
 def as_of_join(
-    events: DataFrame, versions: DataFrame, keys: Sequence[str], moment: str, sid: str, values: Sequence[str]
+    events: DataFrame,
+    versions: DataFrame,
+    keys: Sequence[str],
+    moment: str,
+    sid: str,
+    values: Sequence[str],
+    longest_list: int = 256,
 ) -> DataFrame:
     """Each event with ``sid`` and ``values`` of the version of its key in force at ``moment``, or nulls.
 
-    Of several versions in force, the latest start wins, then the greatest ``sid``. Both sides are reduced
-    to their distinct times before any key's rows meet, so a heavy key costs no more than its load hours.
+    Of several versions in force, the latest start wins, then the greatest ``sid``. Keys with more than
+    ``longest_list`` versions are walked instead of listed, which changes the cost but not the result.
     """
-    ticked = events.withColumn("_tick", _tick(moment))
-    points = (
-        _version_ends(versions, keys, [START, sid, *values])
-        .unionByName(ticked.select(*keys, "_tick"), allowMissingColumns=True)
-        .dropna(subset=[*keys, "_tick"])
-        .groupBy(*keys, "_level", "_tick")
-        .agg(F.max("_version").alias("_version"))
-    )
-    found = lookup_join(ticked, _winners(points, keys), [*keys, "_tick"])
+    ticked, periods = events.withColumn("_tick", _tick(moment)), _periods(versions, keys, [START, sid, *values])
+    sizes = periods.groupBy(*keys).agg(F.count("*").alias("_size"), F.collect_set("_level").alias("_levels"))
+    heavy = materialize(sizes.where(F.col("_size") > longest_list), "heavy_keys")
+
+    if heavy.isEmpty():
+        found = _listed_winners(ticked, periods, keys)
+    else:
+        few, many = (shuffled_anew(periods.join(heavy, list(keys), how), keys) for how in ("left_anti", "left_semi"))
+        moments = shuffled_anew(ticked.select(*keys, "_tick").dropna().distinct().join(heavy, list(keys)), keys)
+        both = lookup_join(_listed_winners(ticked, few, keys), _walked_winners(moments, many, keys), [*keys, "_tick"])
+        found = both.withColumn("_best", F.coalesce("_best", "_walked"))
     return found.select(*events.columns, *[f"_best.{name}" for name in (sid, *values)])

@@ -18,14 +18,18 @@ from tierlake.sources.small_lists import collect_bounded
 SALT = "salt"
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a lookup that was aggregated by ``keys``, so that heavy keys of ``rows`` get split.
+def shuffled_anew(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, but Spark no longer knows whether they are partitioned by ``keys``.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Spark would
-    reuse the aggregation's partitioning for the lookup, and so leave a heavy key to a single task.
-    Passing the keys through ``greatest(key, key)`` changes no value but gives the lookup its own shuffle.
+    Adaptive execution does not split a skewed join that shares its shuffle with an aggregation before or
+    after it. Passing the keys through ``greatest(key, key)`` changes no value and keeps the two apart.
     """
-    return rows.join(lookup.withColumns({key: F.greatest(key, key) for key in keys}), list(keys), how)
+    return rows.withColumns({key: F.greatest(key, key) for key in keys})
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows`` to a lookup that was aggregated by ``keys``, so that heavy keys of ``rows`` get split."""
+    return rows.join(shuffled_anew(lookup, keys), list(keys), how)
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

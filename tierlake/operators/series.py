@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierlake.functions.times import floor_time
+from tierlake.functions.times import epoch_micros
 from tierlake.operators.joins import lookup_join
 
+_MICROS_PER_MINUTE = 60_000_000
+
 
 def exponential_smoothing(rows: DataFrame, keys: Sequence[str], day: str, value: str, weight: float) -> DataFrame:
     """Per key and day, ``smoothed`` (``weight`` of the value, the rest of the previous level) and ``forecast``.
@@ -33,19 +34,27 @@ def exponential_smoothing(rows: DataFrame, keys: Sequence[str], day: str, value:
     )
 
 
-def greatest_before(rows: DataFrame, time: str, value: str, result: str) -> DataFrame:
-    """Add ``result``: the greatest ``value`` among all rows with a strictly earlier ``time``, null for the first.
+def running_max(
+    rows: DataFrame, group: Sequence[str], micros: str, value: str, result: str, strictly_before: bool = False
+) -> DataFrame:
+    """Add ``result``: the greatest ``value`` in a row's group up to its time, which is given in microseconds.
 
-    The running maximum is taken within each minute in parallel. Only one row per minute of the calendar
-    is scanned in overall order, to carry the maximum from one minute to the next.
+    The maximum is taken within each minute in parallel. Only one row per minute of the calendar is
+    scanned in the order of the whole group, to carry the maximum from one minute to the next.
     """
-    earlier = (Window.unboundedPreceding, -1)
-    earlier_minutes = Window.orderBy("_minute").rowsBetween(*earlier)
-    earlier_in_minute = Window.partitionBy("_minute").orderBy(time).rowsBetween(*earlier)
-
-    peaks = rows.groupBy(time).agg(F.max(value).alias("_peak"), floor_time(time, timedelta(minutes=1)).alias("_minute"))
-    carried = peaks.groupBy("_minute").agg(F.max(F.max("_peak")).over(earlier_minutes).alias("_carried"))
-    fronts = peaks.join(carried, "_minute").select(
-        time, F.greatest(F.max("_peak").over(earlier_in_minute), "_carried").alias(result)
-    )
-    return lookup_join(rows, fronts, [time])
+    first, last = Window.unboundedPreceding, -1 if strictly_before else Window.currentRow
+    earlier_minutes = Window.partitionBy(*group).orderBy("_minute").rowsBetween(first, -1)
+    own_minute = Window.partitionBy(*group, "_minute").orderBy(micros).rangeBetween(first, last)
+
+    timed = rows.withColumn("_minute", F.call_function("div", micros, F.lit(_MICROS_PER_MINUTE)))
+    carried = timed.groupBy(*group, "_minute").agg(F.max(F.max(value)).over(earlier_minutes).alias("_carried"))
+    greatest = F.greatest(F.max(value).over(own_minute), "_carried")
+    return timed.join(carried, [*group, "_minute"]).select(*rows.columns, greatest.alias(result))
+
+
+def greatest_before(rows: DataFrame, time: str, value: str, result: str) -> DataFrame:
+    """Add ``result``: the greatest ``value`` among all rows with a strictly earlier ``time``, null for the first."""
+    peaks = rows.where(F.isnotnull(time)).groupBy(time).agg(F.max(value).alias("_peak"))
+    timed = peaks.withColumn("_micros", epoch_micros(time))
+    fronts = running_max(timed, [], "_micros", "_peak", result, strictly_before=True)
+    return lookup_join(rows, fronts.select(time, result), [time])
