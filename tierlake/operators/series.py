@@ -49,12 +49,12 @@ def running_max(
     timed = rows.withColumn("_minute", F.call_function("div", micros, F.lit(_MICROS_PER_MINUTE)))
     carried = timed.groupBy(*group, "_minute").agg(F.max(F.max(value)).over(earlier_minutes).alias("_carried"))
     greatest = F.greatest(F.max(value).over(own_minute), "_carried")
-    return timed.join(carried, [*group, "_minute"]).select(*rows.columns, greatest.alias(result))
+    return timed.join(carried, [*group, "_minute"], "left").select(*rows.columns, greatest.alias(result))
 
 
 def greatest_before(rows: DataFrame, time: str, value: str, result: str) -> DataFrame:
     """Add ``result``: the greatest ``value`` among all rows with a strictly earlier ``time``, null for the first."""
-    peaks = rows.where(F.isnotnull(time)).groupBy(time).agg(F.max(value).alias("_peak"))
+    peaks = rows.groupBy(time).agg(F.max(value).alias("_peak"))
     timed = peaks.withColumn("_micros", epoch_micros(time))
     fronts = running_max(timed, [], "_micros", "_peak", result, strictly_before=True)
     return lookup_join(rows, fronts.select(time, result), [time])
