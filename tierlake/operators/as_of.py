@@ -65,7 +65,8 @@ def _walked_winners(moments: DataFrame, periods: DataFrame, keys: Sequence[str])
         .groupBy(*keys, tick, "_level")
         .agg(F.max("_version").alias("_version"))
     )
-    points = ends.union(moments.select(*keys, tick, F.explode("_levels"), F.lit(None)))
+    probes = moments.select(*keys, tick, F.explode("_levels").alias("_level"))
+    points = ends.unionByName(probes, allowMissingColumns=True)
     block = F.call_function("shiftright", tick, "_level")
     placed = points.withColumns({"_block": block, "_towards_cut": F.when(block % 2 == 0, tick).otherwise(-tick)})
     walked = running_max(placed, [*keys, "_level", "_block"], "_towards_cut", "_version", "_walked")

@@ -147,7 +147,7 @@ class RunLog:
         entries, identity = _with_month(entries), _Attempt._fields
         stored = self.table.read(self.table.partitions_matching(entries, [_MONTH]))
         fresh = absent_from(greatest_per_key(entries.where(all_present(identity)), identity), stored, identity)
-        self.table.append(fresh.union(entries.where(~all_present(identity))))
+        self.table.append(fresh.unionByName(entries.where(~all_present(identity))))
 
     def clear_errors(self) -> None:
         """Delete the failures of every run that also succeeded. Months without such rows are not rewritten."""
@@ -158,7 +158,7 @@ class RunLog:
         if months:
             entries = self.table.read(months)
             still_failed = absent_from(entries.where(_FAILED), entries.where("is_successful_flag"), _RUN)
-            self.table.rewrite(months, entries.where("is_successful_flag IS NOT FALSE").union(still_failed))
+            self.table.rewrite(months, entries.where("is_successful_flag IS NOT FALSE").unionByName(still_failed))
 
     def record(self, outcomes: Collection[Outcome]) -> None:
         """Log a job's own outcomes once, and in the same step delete the failures that they make good.

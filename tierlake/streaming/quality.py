@@ -81,6 +81,7 @@ def track_payload_fields(store: StreamStore, messages: DataFrame) -> StreamingQu
 
     def add(batch: DataFrame, batch_id: int) -> None:
         if not has_batch(table, batch_id):
-            table.replace(_field_totals(batch.union(table.read().drop("is_declared"))), notes=batch_notes(batch_id))
+            so_far = table.read().drop("is_declared")
+            table.replace(_field_totals(batch.unionByName(so_far)), notes=batch_notes(batch_id))
 
     return store.each_batch(sightings, PAYLOAD_FIELDS, add)

@@ -27,7 +27,8 @@ def keep_latest_readings(store: StreamStore, messages: DataFrame) -> StreamingQu
     table = store.stored(LATEST_READINGS).create_if_absent(readings.schema)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.replace(greatest_per_key(batch.union(table.read()), ["publisher"], ["reading_time", *MESSAGE_KEY]))
+        known = batch.unionByName(table.read())
+        table.replace(greatest_per_key(known, ["publisher"], ["reading_time", *MESSAGE_KEY]))
 
     return store.each_batch(readings, LATEST_READINGS, upsert)
 
@@ -54,8 +55,8 @@ def keep_daily_sales(store: StreamStore, invoices: DataFrame, dates: DataFrame)
     def update(batch: DataFrame, batch_id: int) -> None:
         stale = lines.partitions_matching(dated(batch.select("dt_sid").distinct()), ["dt"])
         untouched = lines.partitions - stale
-        lines.rewrite(stale, dated(latest_lines(batch.union(lines.read(stale).drop("dt")))))
+        lines.rewrite(stale, dated(latest_lines(batch.unionByName(lines.read(stale).drop("dt")))))
         still_valid = totals.read().where(F.col("dt").cast("string").isin([day for (day,) in untouched]))
-        totals.replace(still_valid.union(_daily_totals(lines.read(lines.partitions - untouched))))
+        totals.replace(still_valid.unionByName(_daily_totals(lines.read(lines.partitions - untouched))))
 
     return store.each_batch(keyed, DAILY_SALES, update)
