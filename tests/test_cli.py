@@ -11,9 +11,10 @@ import pytest
 from tests.compare import assert_matches_sql, rows_of
 from tests.odd_rows import control_row, extract
 from tierlake.cli import main
-from tierlake.queries import purchasing, warehouse, weather
+from tierlake.queries import broker, purchasing, warehouse, weather
 from tierlake.sources.broker import FolderBroker
 from tierlake.sources.table import Lakehouse
+from tierlake.streaming.consumer import group_table
 from tierlake.streaming.quality import PAYLOAD_FIELDS
 from tierlake.streaming.store import StreamStore
 
@@ -79,7 +80,7 @@ def test_a_table_is_repaired_copied_published_and_queried(spark, lake, run, tmp_
     lake.table("sales").replace(spark.range(6).selectExpr("id % 2 AS division", "id % 4 AS line"))
     for command in ("dedupe sales --keys line", "repair-layout sales --partition-by division", "compact sales"):
         assert run(command) == 0
-    assert capsys.readouterr().out.count("/data/write_id=") == 2
+    assert capsys.readouterr().out.count("/data/tierlake_write=") == 2
     assert run("sql 'SELECT 1000 + sum(line) FROM sales'") == 0
     assert "1006" in capsys.readouterr().out
 
@@ -90,6 +91,30 @@ def test_a_table_is_repaired_copied_published_and_queried(spark, lake, run, tmp_
     assert FolderBroker(other).records("feed").count() == 4
 
 
+def test_a_semantic_run_fails_for_a_bad_key_but_not_for_a_missing_source(spark, lake, run):
+    control = [control_row(1, "items", "item_code", source_layer="Curated", target_table="item_dim")]
+    lake.table("load_control").replace(extract(spark, "load_control", control))
+    assert run("semantic") == 0
+    lake.table("items").replace(spark.range(1))
+    assert run("semantic") == 1
+
+
+def test_the_study_and_a_ready_made_run_print_their_results(spark, lake, run, small_data, capsys):
+    lake.table("numbers").replace(spark.range(5))
+    assert run("skew-study numbers numbers --key id --salts 2") == 0
+    assert main(["query", "broker.partition_end_offsets", "--extracts", small_data], spark) == 0
+    printed = capsys.readouterr().out
+    assert "salted" in printed and "heartbeat" in printed
+
+
+def test_topics_are_probed_and_consumed(spark, lake, run, small_data):
+    assert main(["probe", "numbers", "--broker-folder", lake.root], spark) == 0
+    assert FolderBroker(lake).records("numbers").count() == 100
+    assert run(f"consume monitor weather heartbeat --archive {small_data} --prefix command_") == 0
+    consumed = StreamStore(spark, lake.root, "command_").read(group_table("monitor"))
+    assert_matches_sql(consumed, broker.CONSUMED_MESSAGES_SQL, small_data)
+
+
 def test_a_weather_stream_resumes_from_its_checkpoint(spark, lake, run, small_data):
     for _ in range(2):
         assert run(f"weather payload-fields --archive {small_data}") == 0

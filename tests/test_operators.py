@@ -71,6 +71,12 @@ def test_upsert_overwrites_with_nulls_and_keeps_absent_keys(spark):
     )
 
 
+def test_a_table_of_keys_and_stamps_alone_can_be_upserted(spark):
+    target, incoming = (local_rows(spark, rows, "key int, stamp int") for rows in ([(1, 1), (2, 1)], [(2, 2), (3, 2)]))
+    merged = upsert(target, incoming, ["key"], ["stamp"])
+    assert rows_of(merged) == Counter([(1, 1, None), (2, 2, "unchanged"), (3, 2, "new")])
+
+
 def test_close_and_insert(spark):
     schema = "sid int, name string, start int, end int, is_current boolean"
     kept = [(2, "no start", None, 99, True), (3, "no flag", 1, 99, None), (4, "first", 1, 5, False)]

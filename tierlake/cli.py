@@ -56,6 +56,7 @@ _ARGUMENTS = {
     "upsert": {"choices": warehouse.UPSERTS},
     "stream": {"choices": WEATHER_STREAMS},
     "topic": {"help": "the topic to write to"},
+    "group": {"help": "the consumer group, whose position is kept"},
     "topics": {"nargs": "+", "help": "the topics to read"},
     "statement": {"help": "a Spark SQL query"},
     "query": {"help": "a function in tierlake.queries, such as skew.skew_key_profile"},
@@ -90,7 +91,7 @@ _ARGUMENTS = {
     "--archive": {"help": "a folder of extracts whose hub_messages are read instead of the broker"},
     "--username": {"help": "log in to the broker over TLS"},
     "--password-file": {"type": Path, "help": "a file that holds the password"},
-    "--group": {"default": "tierlake", "help": "the consumer group"},
+    "--group": {"help": "the consumer group; by default the stream's name"},
     "--prefix": {"default": "", "help": "goes before the bronze, silver and gold namespaces"},
     "--live": {"action": "store_true", "help": "keep running instead of stopping when caught up"},
 }
@@ -98,7 +99,7 @@ _SELECTION = [f"--{field.name.replace('_', '-')}" for field in fields(Selection)
 _RUN = ["--lake", "--source-name", "--run-time", *_SELECTION]
 _EXTRACTS = ["--extracts", "--format"]
 _BROKER = ["--broker", "--username", "--password-file"]
-_STREAM = ["--lake", "--prefix", "--live", "--group", "--archive", *_BROKER]
+_STREAM = ["--lake", "--prefix", "--live", "--archive", *_BROKER]
 
 logger = logging.getLogger(__name__)
 _parser = ArgumentParser(prog="tierlake", description=__doc__)
@@ -146,7 +147,7 @@ def _run_stream(
     if args.archive:
         messages = Extracts(spark, args.archive).stream("hub_messages")
     else:
-        messages = _kafka(args).subscribe(spark, args.group, topics)
+        messages = _kafka(args).subscribe(spark, args.group or args.stream, topics)
     start(StreamStore(spark, args.lake, args.prefix, args.live), messages)
     if args.live:
         spark.streams.awaitAnyTermination()
@@ -265,13 +266,13 @@ def _clear_errors(spark: SparkSession, args: Namespace) -> None:
     RunLog(Lakehouse(spark, args.lake)).clear_errors()
 
 
-@_command("weather", "stream", *_STREAM)
+@_command("weather", "stream", "--group", *_STREAM)
 def _weather(spark: SparkSession, args: Namespace) -> None:
     """Run one of the streams over the weather topic."""
     _run_stream(spark, args, [WEATHER_TOPIC], WEATHER_STREAMS[args.stream])
 
 
-@_command("consume", "topics", *_STREAM)
+@_command("consume", "group", "topics", *_STREAM)
 def _consume(spark: SparkSession, args: Namespace) -> None:
     """Deliver the messages of some topics as text to the consumer group's table."""
     _run_stream(spark, args, args.topics, lambda store, messages: consume(store, messages, args.group, args.topics))

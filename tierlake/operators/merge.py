@@ -32,10 +32,10 @@ def compare_by_key(
     sides = target.withColumn(STORED, packed).drop(*values).join(
         incoming.select(*keys, packed.alias(OFFERED)), list(keys), "full"
     )
-    ignored = [name for name in values if name in stamps]
-    stored, offered = (F.col(side).dropFields(*ignored) if ignored else F.col(side) for side in (STORED, OFFERED))
-    change = F.when(F.isnull(STORED), "new").when(stored == offered, "unchanged").when(F.isnotnull(OFFERED), "updated")
-    return sides.withColumn(CHANGE, change)
+    compared = [name for name in values if name not in stamps]
+    stored, offered = (F.struct(*[F.col(side)[name] for name in compared]) for side in (STORED, OFFERED))
+    change = F.when(F.isnull(STORED), "new").when(stored == offered, "unchanged").otherwise("updated")
+    return sides.withColumn(CHANGE, F.when(F.isnotnull(OFFERED), change))
 
 
 def upsert(target: DataFrame, incoming: DataFrame, keys: Sequence[str], stamps: Collection[str] = ()) -> DataFrame:

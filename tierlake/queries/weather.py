@@ -269,6 +269,14 @@ def approx_weather_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_quantiles(_weather(spark, data_dir))
 
 
+# The values whose quantiles are estimated, in ascending order.
+HOURLY_VALUES_SQL = f"""
+    SELECT date_trunc('hour', enqueued_time) AS hour_start, measure_name, list(value ORDER BY value) AS ascending
+    FROM (UNPIVOT (SELECT enqueued_time, temperature, humidity, wind_speed AS windSpeed, precipitation FROM {_READINGS})
+          ON COLUMNS(* EXCLUDE (enqueued_time)) INTO NAME measure_name VALUE value)
+    GROUP BY hour_start, measure_name"""
+
+
 def weather_conditions_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the conditions label from the first day's measures, and predict it for the later messages."""
     return backtest_conditions(_weather(spark, data_dir), SECOND_DAY)

@@ -11,6 +11,7 @@ from tierlake.sources.schemas import SCHEMAS
 from tierlake.sources.table import MissingTable
 
 # Standard CSV with a header line: quotes are doubled, and values keep their spaces and line breaks.
+# One task reads each such file, so a large extract should come as a folder of many.
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',

@@ -4,7 +4,7 @@ Spark's own overwrite deletes the old files before it writes the new ones. Here
 partitioned Parquet to a new folder, and a small pointer file, created last, lists the folders that
 make up the table::
 
-    <table>/data/write_id=w1f3/dt_sid=20240304/part-*.parquet
+    <table>/data/tierlake_write=w1f3/dt_sid=20240304/part-*.parquet
     <table>/versions/0000000002.json
 """
 
@@ -31,6 +31,8 @@ from tierlake.sources.small_lists import collect_bounded, local_rows
 Partition = tuple[str | None, ...]
 Notes = Mapping[str, Any] | Callable[[], Mapping[str, Any]] | None
 
+# Spark takes the folder of a write for one more partition column, so no table may have a column of this name.
+_WRITE = "tierlake_write"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_JOB_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
@@ -210,7 +212,7 @@ class StoredTable:
         """Data folders that this version does not use, for a retention policy to clear while no job runs."""
         used = set(self._pointer.folders)
         used_writes = {name.partition("/")[0] for name in used}
-        writes = {name.removeprefix("data/") for name in self._folder.glob("data/write_id=*")}
+        writes = {name.removeprefix("data/") for name in self._folder.glob(f"data/{_WRITE}=*")}
         replaced = {name for write in used_writes for name in self._leaves(write, self.partition_by)} - used
         return sorted(f"{self.path}/data/{name}" for name in (writes - used_writes) | replaced)
 
@@ -218,7 +220,7 @@ class StoredTable:
         return Counter(map(_partition_of, self._pointer.folders))
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str], shuffle: bool) -> list[str]:
-        write = f"write_id=w{uuid.uuid4().hex}"
+        write = f"{_WRITE}=w{uuid.uuid4().hex}"
         writer = (clustered(rows, partition_by) if shuffle else rows).write.partitionBy(*partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{self.path}/data/{write}")
         return self._leaves(write, partition_by)
