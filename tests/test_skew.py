@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, rows_of
+from tierlake.operators import joins
 from tierlake.operators.dedupe import greatest_per_key
 from tierlake.operators.joins import absent_from, heavy_key_join, lookup_join, never_broadcast, salted_join
 from tierlake.plans.skew_study import compare_strategies
-from tierlake.queries import history, inventory, purchasing, skew, warehouse
+from tierlake.queries import curated, history, inventory, purchasing, skew, warehouse
 from tierlake.session import scoped_settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}
@@ -67,6 +68,11 @@ def test_the_keys_of_a_fact_are_shuffled_however_small_they_look(fact, dimension
     assert "Broadcast" not in plan_of(joined, capsys)
 
 
+def test_a_fact_is_not_shuffled_to_meet_a_calendar_of_checked_size(spark, small_data, capsys):
+    with scoped_settings(spark, NO_BROADCAST):
+        assert "hashpartitioning" not in plan_of(curated.invoice_date_translate(spark, small_data), capsys)
+
+
 def test_strategies_have_equal_fingerprints(fact, dimension):
     report = compare_strategies(fact, dimension, "key", ["amount"]).drop("strategy", "run_seconds")
     assert list(rows_of(report).values()) == [4]
@@ -85,6 +91,7 @@ def test_salts_are_even_and_repeatable(spark, medium_data):
 @pytest.mark.parametrize(
     "query",
     [
+        curated.invoice_date_translate,
         history.history_key_lookup,
         history.history_demand_smoothing,
         inventory.po_item_as_of,
@@ -97,7 +104,8 @@ def test_salts_are_even_and_repeatable(spark, medium_data):
     ],
     ids=lambda query: query.__name__,
 )
-def test_plans_force_no_broadcast_and_need_no_cross_join_or_python(spark, small_data, query, capsys):
+def test_plans_need_no_unchecked_broadcast_cross_join_or_python(spark, small_data, query, capsys, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     with scoped_settings(spark, NO_BROADCAST):
         plan = plan_of(query(spark, small_data), capsys)
     assert not [word for word in ("Broadcast", "Cartesian", "Python", "Arrow") if word in plan]

@@ -1,8 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
-
-Nothing here forces a broadcast: Spark broadcasts a side only when its size is under the session's
-threshold, and shuffles otherwise.
-"""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -17,6 +13,18 @@ from tierlake.sources.small_lists import collect_bounded
 
 SALT = "salt"
 
+# A few megabytes of keys and codes, and more than two centuries of days.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Have a join broadcast a narrow lookup if a count shows it to be small, and otherwise leave the choice to Spark.
+
+    Spark judges by the size of the files. So it would shuffle a whole fact by day or division just to
+    meet a few rows of a table that holds many loads.
+    """
+    return F.broadcast(lookup) if lookup.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS else lookup
+
 
 def shuffled_anew(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, but Spark no longer knows whether they are partitioned by ``keys``.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.functions.dates import date_key
+from tierlake.operators.joins import broadcast_if_small
 
 
 def with_calendar_keys(dates: DataFrame) -> DataFrame:
@@ -15,10 +16,11 @@ def with_calendar_keys(dates: DataFrame) -> DataFrame:
 
 def translate_date_keys(fact: DataFrame, dates: DataFrame) -> DataFrame:
     """Replace a fact's ``dt_sid`` by the calendar key of each current date row; rows without one drop out."""
-    keys = dates.where("is_current").select("dt_sid", date_key("dt").alias("_calendar_key"))
+    keys = broadcast_if_small(dates.where("is_current").select("dt_sid", date_key("dt").alias("_calendar_key")))
     return fact.join(keys, "dt_sid").withColumn("dt_sid", F.col("_calendar_key")).select(*fact.columns)
 
 
 def current_days(dates: DataFrame) -> DataFrame:
     """One day per source key, as (dt_sid, dt): the greatest among its current rows that have one."""
-    return dates.where("is_current AND dt IS NOT NULL").groupBy("dt_sid").agg(F.max("dt").alias("dt"))
+    days = dates.where("is_current AND dt IS NOT NULL").groupBy("dt_sid").agg(F.max("dt").alias("dt"))
+    return broadcast_if_small(days)

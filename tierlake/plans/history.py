@@ -10,7 +10,7 @@ from tierlake.functions.dates import date_key_text, in_calendar, ordinal_date, o
 from tierlake.functions.mainframe import Picture, packed_number
 from tierlake.operators.casting import cast_by_mapping
 from tierlake.operators.dedupe import greatest_per_key
-from tierlake.operators.joins import lookup_join
+from tierlake.operators.joins import broadcast_if_small, lookup_join
 from tierlake.operators.loads import LOAD_TIME
 from tierlake.operators.series import exponential_smoothing
 from tierlake.sources.mapping import fields_of_types
@@ -44,11 +44,13 @@ def weekly_fact(history: DataFrame) -> DataFrame:
     return _with_calendar_date_text(history).withColumnRenamed("record_sid", "history_item_sid")
 
 
-def _current_divisions(codes: DataFrame) -> DataFrame:
-    return codes.where("is_current AND cls_typ = 'DIV'").select(F.col("cls_id").alias("history_div"), "div_part")
+def current_divisions(codes: DataFrame) -> DataFrame:
+    """The distinct pairs of a current division's code, as ``history_div``, and its number."""
+    divisions = codes.where("is_current AND cls_typ = 'DIV'").select(F.col("cls_id").alias("history_div"), "div_part")
+    return broadcast_if_small(divisions.distinct())
 
 
-def item_keys(codes: DataFrame, items: DataFrame) -> DataFrame:
+def item_keys(divisions: DataFrame, items: DataFrame) -> DataFrame:
     """Per division code and item number, the greatest current ``item_sid`` and whether it ``is_ambiguous``.
 
     Joining the two dimensions first means that the far larger history needs only one join.
@@ -60,7 +62,7 @@ def item_keys(codes: DataFrame, items: DataFrame) -> DataFrame:
     )
     greatest = F.max("greatest_sid")
     return (
-        lookup_join(per_division, _current_divisions(codes).distinct(), ["div_part"], "inner")
+        lookup_join(per_division, divisions, ["div_part"], "inner")
         .groupBy(F.col("item_num").alias("history_item_number"), "history_div")
         .agg(greatest.alias("item_sid"), (F.min("least_sid") < greatest).alias("is_ambiguous"))
     )
@@ -68,9 +70,10 @@ def item_keys(codes: DataFrame, items: DataFrame) -> DataFrame:
 
 def look_up_items(history: DataFrame, codes: DataFrame, items: DataFrame) -> DataFrame:
     """Each raw record's ``item_sid`` and a ``lookup_status`` that says why it has none, or several."""
-    divisions = _current_divisions(codes).select("history_div", F.lit(True).alias("has_division")).distinct()
+    divisions = current_divisions(codes)
+    known_codes = divisions.select("history_div", F.lit(True).alias("has_division")).distinct()
     records = typed_history(history.select("record_sid", LOAD_TIME, *_ITEM))
-    matched = lookup_join(lookup_join(records, divisions, ["history_div"]), item_keys(codes, items), _ITEM)
+    matched = lookup_join(lookup_join(records, known_codes, ["history_div"]), item_keys(divisions, items), _ITEM)
     status = (
         F.when(F.isnull("has_division"), "no_division")
         .when(F.isnull("history_item_number"), "bad_number")

@@ -52,25 +52,28 @@ class InvoiceFlow:
             outcomes += apply_in_order([load_time], self._curate, self._log_targets["curated"])
         log_or_raise(outcomes, self._log)
 
+        days = self.tables["curated"].partitions_of(self._lines(load_time))
         if not has_load(self.tables["semantic"], load_time):
-            self._merge_semantic(load_time)
+            self._merge_semantic(self.tables["curated"].read(days), load_time)
         if not has_load(self.tables["warehouse"], load_time):
-            self._fill_warehouse(load_time)
+            self._fill_warehouse(self.tables["semantic"].read(days), load_time)
         if not has_load(self.totals, load_time):
             self._record_totals(load_time)
 
+    def _lines(self, load_time: datetime) -> DataFrame:
+        return translate_date_keys(load_at(self.tables["raw"].read(), load_time), self._dates)
+
     def _curate(self, load_time: datetime) -> Counts:
-        lines = translate_date_keys(load_at(self.tables["raw"].read(), load_time), self._dates)
         curated = CuratedTable(self.tables["curated"], INVOICE_KEY, incremental=True, partition_by=_BY_DAY)
-        return curated.apply(lines, load_time)
+        return curated.apply(self._lines(load_time), load_time)
 
-    def _merge_semantic(self, load_time: datetime) -> None:
+    def _merge_semantic(self, versions: DataFrame, load_time: datetime) -> None:
         # A version never changes its day. Matching on the day too lets the merge skip the other days.
-        changed = Snapshot(changed_by_load(self.tables["curated"].read(), time_literal(load_time)), _BY_DAY)
+        changed = Snapshot(changed_by_load(versions, time_literal(load_time)), _BY_DAY)
         merge_by_flag(self.tables["semantic"], changed, f"{VERSION_SID}, dt_sid", notes=load_notes(load_time))
 
-    def _fill_warehouse(self, load_time: datetime) -> None:
-        opened = self.tables["semantic"].read().where(F.col(START) == time_literal(load_time))
+    def _fill_warehouse(self, versions: DataFrame, load_time: datetime) -> None:
+        opened = versions.where(F.col(START) == time_literal(load_time))
         create_or_widen(self.tables["warehouse"], opened.schema, _BY_DAY)
         insert_new_rows(self.tables["warehouse"], opened, INVOICE_KEY, load_notes(load_time))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.columns import all_present
 from tierlake.operators.dedupe import greatest_per_key
-from tierlake.operators.joins import lookup_join
+from tierlake.operators.joins import broadcast_if_small, lookup_join
 from tierlake.operators.loads import LOAD_TIME
 from tierlake.plans.audits import orphan_keys
 from tierlake.plans.calendar import current_days
@@ -53,9 +53,10 @@ def sales_rollup(invoices: DataFrame, codes: DataFrame, items: DataFrame, dates:
 
     Each dimension is first reduced to one row per key, so a line counts once whatever the dimensions hold.
     """
+    divisions = codes.groupBy(F.col("entity_sid").alias("div_sid")).agg(F.max("cls_id").alias("div_id"))
     lookups = {
         "item_sid": items.groupBy("item_sid").agg(F.max("dept_code").alias("dept_code")),
-        "div_sid": codes.groupBy(F.col("entity_sid").alias("div_sid")).agg(F.max("cls_id").alias("div_id")),
+        "div_sid": broadcast_if_small(divisions),
         "dt_sid": current_days(dates),
     }
     lines = latest_lines(invoices).withColumn("line_count", F.lit(1))

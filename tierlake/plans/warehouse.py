@@ -15,7 +15,7 @@ from tierlake.operators.dedupe import greatest_per_key
 from tierlake.operators.joins import absent_from, never_broadcast
 from tierlake.operators.loads import load_at, newest_load
 from tierlake.operators.merge import close_and_insert
-from tierlake.plans.history import HISTORY_MEASURES, item_keys, keyed_history
+from tierlake.plans.history import HISTORY_MEASURES, current_divisions, item_keys, keyed_history
 from tierlake.plans.loading import create_or_widen, load_notes, new_loads, upsert_load
 from tierlake.session import materialize
 from tierlake.sources.schemas import INVOICE_KEY
@@ -90,7 +90,7 @@ def stage_history(fact: StoredTable, history: DataFrame, codes: DataFrame, items
 
     Within a load, the greatest ``record_sid`` of a key overwrites all of that key's measures.
     """
-    keyed = keyed_history(history, materialize(item_keys(codes, items), "item_keys"))
+    keyed = keyed_history(history, materialize(item_keys(current_divisions(codes), items), "item_keys"))
     columns = [*HISTORY_FACT_KEY, *HISTORY_MEASURES]
     create_or_widen(fact, keyed.select(*columns).schema, ["history_date_yyddd"])
     for load_time, _ in new_loads(fact, history):

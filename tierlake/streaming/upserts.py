@@ -44,9 +44,10 @@ def keep_daily_sales(store: StreamStore, invoices: DataFrame, dates: DataFrame)
     The latest state of each line is stored by day. A batch rewrites only the days that it touches and
     sums those days afresh, so a batch that is passed again after a stop does no harm.
     """
+    days = current_days(dates)
 
     def dated(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, current_days(dates), ["dt_sid"], "inner")
+        return lookup_join(rows, days, ["dt_sid"], "inner")
 
     keyed = invoices.where(all_present(INVOICE_KEY)).drop("line_note")
     lines = store.stored(INVOICE_LINES).create_if_absent(dated(keyed).schema, ["dt"])
