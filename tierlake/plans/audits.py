@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.functions.columns import or_zero
-from tierlake.operators.joins import absent_from
+from tierlake.functions.columns import is_true, or_zero
+from tierlake.operators.joins import absent_from, lookup_join
 from tierlake.operators.loads import LOAD_TIME
 
 _TABLE = ["layer", "schema_name", "table_name"]
@@ -22,28 +22,22 @@ def _labelled_union(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
 def log_health(log: DataFrame) -> DataFrame:
     """Per table of each layer: its runs, those that failed for good, its last success and the records changed.
 
-    A run is a source and a run hour, and succeeded if any of its attempts did. Sources are summed per
-    hour before a table's rows meet, so a table with many sources is still one row per hour.
+    A run is a source and a run hour, and succeeded if any of its attempts did.
     """
-    hour, failed = F.col(LOAD_TIME), F.col("failed")
-    changed = or_zero("new_records").cast("bigint") + or_zero("updated_records")
-    runs = (
-        log.dropna(subset=[LOAD_TIME, "is_successful_flag"])
-        .groupBy(*_TABLE, hour, "source_name")
-        .agg(F.max(F.when(F.col("is_successful_flag"), changed)).alias("changed"))
-    )
-    hours = runs.groupBy(*_TABLE, hour).agg(
-        F.count("*").alias("runs"), F.count_if(F.isnull("changed")).alias("failed"), F.sum("changed").alias("changed")
-    )
-    last_success = F.max(F.when(failed < F.col("runs"), hour)).over(Window.partitionBy(*_TABLE))
+    # Inside a struct, a null name equals a null name.
+    attempts = log.dropna(subset=[LOAD_TIME, "is_successful_flag"]).withColumn("table", F.struct(*_TABLE))
+    changed = F.when(F.col("is_successful_flag"), or_zero("new_records").cast("bigint") + or_zero("updated_records"))
+    runs = attempts.groupBy("table", LOAD_TIME, "source_name").agg(F.max(changed).alias("changed"))
+    last_successes = attempts.where("is_successful_flag").groupBy("table").agg(F.max(LOAD_TIME).alias("last_success"))
+    failed = F.isnull("changed")
     return (
-        hours.withColumn("last_success", last_success)
-        .groupBy(*_TABLE)
+        lookup_join(runs, last_successes, ["table"])
+        .groupBy(*[f"table.{name}" for name in _TABLE])
         .agg(
-            F.sum("runs").alias("runs"),
-            F.sum(failed).alias("failed_runs"),
+            F.count("*").alias("runs"),
+            F.count_if(failed).alias("failed_runs"),
             F.max("last_success").alias("last_success_ts"),
-            F.sum(F.when(hour <= F.col("last_success"), 0).otherwise(failed)).alias("failures_since"),
+            F.count_if(failed & ~is_true(F.col(LOAD_TIME) <= F.col("last_success"))).alias("failures_since"),
             or_zero(F.sum("changed")).alias("changed_records"),
         )
     )
