@@ -25,7 +25,8 @@ def prose(seed: int, words: int) -> str:
     """Sentences of invented words, the short ones being the common ones."""
     rng = random.Random(seed)
     ends = [" "] * 16 + [", ", ". ", ". ", ".\n"]
-    return "".join("".join(rng.choices(_SYLLABLES, k=rng.randint(1, 3))) + rng.choice(ends) for _ in range(words)).strip()
+    parts = ("".join(rng.choices(_SYLLABLES, k=rng.randint(1, 3))) + rng.choice(ends) for _ in range(words))
+    return "".join(parts).strip()
 
 
 def lower_ascii(text: str | None) -> str:

@@ -30,7 +30,8 @@ def counted_plainly(doc_id: int | None, text: str | None) -> tuple:
 
 @pytest.fixture(scope="module")
 def untaught(spark):
-    return fit_quality_rules(documents(spark, []), local_rows(spark, [(None, 1), (1, None)], "doc_id long, quality int"))
+    labels = local_rows(spark, [(None, 1), (1, None)], "doc_id long, quality int")
+    return fit_quality_rules(documents(spark, []), labels)
 
 
 def test_counts_match_a_plain_count_on_odd_and_long_texts(spark, untaught):

@@ -2,22 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.functions.columns import or_zero
+from tierlake.functions.columns import is_true, or_zero
 from tierlake.llm.decontamination import find_contamination
+from tierlake.llm.html_extraction import extract_main_text
+from tierlake.llm.language_model import score_texts
 from tierlake.llm.mixing import mix_sources
+from tierlake.llm.quality_classifier import classify_quality, fit_quality_classifier
 from tierlake.llm.quality_rules import apply_quality_rules, fit_quality_rules
 from tierlake.llm.repeats import remove_repeats
 from tierlake.llm.simhash import near_duplicate_groups
 from tierlake.llm.tables import read_table
+from tierlake.llm.toxicity import fit_toxicity, score_toxicity
+from tierlake.llm.warc import read_warc, write_warc
+from tierlake.session import work_folder
+
+# The score from which a classifier predicts label 1.
+DECISION_THRESHOLD = 0.3
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document is in the fold that no model learns from. One without an id is not."""
+    return is_true(F.crc32(F.col("doc_id").cast("string")) % folds == fold)
+
+
+def _predictions(scored: DataFrame, held_out: Column, *more: str) -> DataFrame:
+    predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), *more)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log-probability and perplexity under a model of nine tenths of the corpus."""
+    held_out = _held_out(10, 0)
+    scores = score_texts(_texts(spark, data_dir), ~held_out)
+    perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:], perplexity.alias("perplexity"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, from a network that saw four fifths of the labels."""
+    docs, held_out = _texts(spark, data_dir), _held_out(5, 0)
+    network = fit_quality_classifier(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _predictions(classify_quality(docs, network), held_out)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the least id among its near duplicates and theirs."""
     groups = near_duplicate_groups(_texts(spark, data_dir))
@@ -30,6 +64,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_quality_rules(docs, fit_quality_rules(docs, read_table(spark, data_dir, "labels"))).drop("text")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    return extract_main_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat benchmark passages, and of which items."""
     found = find_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
@@ -48,6 +87,21 @@ def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read_table(spark, data_dir, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic and its toxic passages, learnt from three quarters of the labels."""
+    docs, held_out = _texts(spark, data_dir), _held_out(4, 2)
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _predictions(score_toxicity(docs, model), held_out, "passages")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as a new WARC archive, and report each record as it is read back."""
+    folder = work_folder(spark, "archive")
+    write_warc(read_table(spark, data_dir, "pages"), folder)
+    records = read_warc(spark, folder, payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is left without the 400-byte strings that occur twice in the corpus."""
     cut = remove_repeats(_texts(spark, data_dir))
