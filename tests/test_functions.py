@@ -129,6 +129,9 @@ def made_up_bodies() -> list[bytes | None]:
     damaged += [complete + tail for tail in ("", " \n", "x", "}", "]", ",1", complete, ',"a":1')]
     damaged += [f"[{complete}]", "null", "42", '"x"', "{'temperature':1}", '{"temperature":NaN}', '{"temperature":01}']
     damaged += ['{"temperature":1,}', '{"conditions":"a\nb"}', r'{"temperature":1,"conditions":"\q"}', '{"extra":1e3}']
+    damaged += [complete + tail for tail in (',{"temperature":2}]', ",null]", ',{"end":0}]', r',{"\u0065nd":0}]')]
+    damaged += [f'{{"a":"1e999","extra":[-1.5,{number}],{complete[1:]}' for number in ("9" * 1200, "0" * 20, "1.e999")]
+    damaged += [f'{{"extra":-{"9" * 1200},"other":1e999}}', "{1e999:1}", '{"conditions":"#1e999"}']
     not_text = [None, b"", b"\xfe\x81", b'{"temperature":1,"conditions":"\xff"}']
     return [*not_text, *(text.encode() for text in objects + damaged)]
 
@@ -163,6 +166,13 @@ def test_readings_agree_with_a_plain_json_parser(messages):
             assert row[name] == (value if fits(key, value) else as_text), row.body
 
 
+def test_numbers_that_no_double_holds_keep_their_digits_as_labels(spark):
+    labels = ["1e999", "12345678901234567890.123", '[-1E-999,{"a":"#1","b":0.12345678901234567890}]']
+    rows = [(f'{{"conditions": {label}}}'.encode(), None) for label in labels]
+    readings = parse_readings(local_rows(spark, rows, "body binary, enqueued_time timestamp_ntz"))
+    assert [row.conditions for row in readings.collect()] == labels
+
+
 def test_diagnoses_agree_with_a_plain_json_parser(messages):
     for row in diagnose(messages).collect():
         parsed = parse_in_python(row.body)

@@ -3,7 +3,8 @@
 Asked for a string, Spark's parser takes a value of any kind and so cannot tell ``"7"`` from ``7``. Asked
 for an int, it keeps an earlier value when a repeated key ends in a bad one. So a space is put at the
 start of every JSON string before parsing, and every value is read as text. Such a *marked* value is a
-string exactly if it starts with a space; the functions below turn it into what the caller wants.
+string exactly if it starts with a space; the functions below turn it into what the caller wants. A number that
+the parser would round or refuse is passed through it as a string that starts with ``#``.
 """
 
 from __future__ import annotations
@@ -21,20 +22,34 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 _REST_OF_STRING = r'((?:[^"\\]++|\\.)*+")'
 _INTEGER = "-?[0-9]+"
 
+# A number with more digits or a larger exponent than a double is sure to hold, and all that comes before it.
+_TOO_LONG = r"[0-9.]{17}|[0-9][eE][+-]?[0-9]{3}"
+_AT_LONG_NUMBER = r"(?=-?(?:[0-9.]{17}|[0-9.]++[eE][+-]?[0-9]{3}))"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_OTHER_TOKENS = rf'(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!{_AT_LONG_NUMBER}){_NUMBER})*+'
+_UP_TO_LONG_NUMBER = rf"\G({_OTHER_TOKENS})({_NUMBER})(?!\s*:)"
+
+# Every key of a marked text starts with a space, so no text can hold this one.
+_END_KEY = "end"
+
 
 def _marked(text: Column) -> Column:
+    def with_long_numbers(marked: Column) -> Column:
+        quoted_numbers = F.regexp_replace(marked, _UP_TO_LONG_NUMBER, '$1"#$2"')
+        return F.when(marked.rlike(_TOO_LONG), quoted_numbers).otherwise(marked)
+
     # Without escapes a space can follow every quote, which is faster: after a closing one it means nothing.
     after_every_quote = F.replace(text, F.lit('"'), F.lit('" '))
     after_opening_quotes = F.regexp_replace(text, '"' + _REST_OF_STRING, '" $1')
-    return F.when(text.contains("\\"), after_opening_quotes).otherwise(after_every_quote)
+    return using(F.when(text.contains("\\"), after_opening_quotes).otherwise(after_every_quote), with_long_numbers)
 
 
 def _whole_value(text: Column, value_type: DataType) -> Column:
     """The parsed value; null unless the text is that one value and nothing else."""
-    # from_json ignores whatever follows the first value. As the first of exactly two items, it cannot.
-    pair = F.concat(F.lit("["), using(text, _marked), F.lit(",null]"))
+    # from_json ignores whatever follows the first value. As the item just before a known last one, it cannot.
+    pair = F.concat(F.lit("["), using(text, _marked), F.lit(f',{{"{_END_KEY}":0}}]'))
     items = F.from_json(pair, ArrayType(value_type), _STANDARD_JSON)
-    return using(items, lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))
+    return using(items, lambda parsed: F.when(F.get(parsed, 1)[_END_KEY].isNotNull(), F.get(parsed, 0)))
 
 
 def json_fields(text: Column, keys: Collection[str]) -> Column:
@@ -43,7 +58,8 @@ def json_fields(text: Column, keys: Collection[str]) -> Column:
     def schema(mark: str) -> StructType:
         return StructType([StructField(mark + key, StringType()) for key in keys])
 
-    return _whole_value(text, schema(" ")).cast(schema(""))
+    parsed = _whole_value(text, schema(" ").add(_END_KEY, StringType()))
+    return using(parsed, lambda fields: fields.dropFields(_END_KEY)).cast(schema(""))
 
 
 def json_members(text: Column) -> Column:
@@ -74,7 +90,8 @@ def json_string(marked: Column) -> Column:
 
 def json_text(marked: Column) -> Column:
     """A JSON string as it is, and a value of any other kind as compact JSON."""
-    return F.coalesce(json_string(marked), F.regexp_replace(marked, '" ' + _REST_OF_STRING, '"$1'))
+    unmarked = F.regexp_replace(marked, '^#|(") ' + _REST_OF_STRING + '|"#([^"]*+)"', "$1$2$3")
+    return F.coalesce(json_string(marked), unmarked)
 
 
 def json_kind(marked: Column) -> Column:
@@ -82,7 +99,7 @@ def json_kind(marked: Column) -> Column:
     return (
         F.when(marked.isNull(), "null")
         .when(marked.startswith(" "), "string")
-        .when(matching(marked, _INTEGER).isNotNull(), "integer")
+        .when(matching(marked, f"#?{_INTEGER}").isNotNull(), "integer")
         .when(marked.startswith("{"), "object")
         .when(marked.startswith("["), "array")
         .when(marked.isin("true", "false"), "boolean")
