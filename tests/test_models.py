@@ -101,3 +101,11 @@ def test_labels_come_from_the_training_rows(spark, training, expected):
     readings = local_rows(spark, [(-LARGEST_INT, 0, 0, 0, "x"), (999, 999, 999, 999, None)], READINGS)
     predicted = predict_labels(local_rows(spark, training, READINGS), readings, "label").orderBy("temperature")
     assert [row.predicted_label for row in predicted.collect()] == expected
+
+
+@pytest.mark.parametrize("classes", [256, 30])
+def test_labels_are_learnt_in_any_range_of_the_measures_and_in_any_number(spark, classes):
+    rows = [(500 + number % 80, number % 7, -number % 11, 40, f"label {number % 80 // 2}") for number in range(3200)]
+    readings = local_rows(spark, rows, READINGS)
+    right = predict_labels(readings, readings, "label", classes).where("label = predicted_label")
+    assert right.select("label").distinct().count() >= min(classes + 5, 40)

@@ -10,51 +10,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.functions.times import time_literal
+from tierlake.operators.dedupe import greatest_per_key
 from tierlake.session import materialize
 from tierlake.streaming.readings import MEASURES, MESSAGE_KEY, parse_readings
 
-# Per measure, the lowest and highest value that the model tells apart, and the step between them.
-GRID = {"temperature": (-30, 50, 2), "humidity": (0, 100, 2), "wind_speed": (0, 60, 2), "precipitation": (0, 10, 1)}
-
-# The model chooses among this many of the commonest labels; rarer ones are misspellings and strays.
-CLASSES = 32
-
-_CELL = [f"_{name}_cell" for name in GRID]
-_DEPTH = 6
-# With this many bins the tree looks at every grid cell when it picks thresholds, instead of at a sample.
+_DEPTH = 10
+_LEAST_LEAF_SHARE = 0.002
+# With this many bins the tree looks at all values of a measure when it picks thresholds, instead of at a sample.
 _BINS = 8192
 
 
-def _on_grid(readings: DataFrame) -> DataFrame:
-    cells = [
-        F.floor(F.least(F.greatest(name, F.lit(low)), F.lit(high)) / step) for name, (low, high, step) in GRID.items()
-    ]
-    return readings.withColumns(dict(zip(_CELL, cells, strict=True)))
-
+def predict_labels(training: DataFrame, readings: DataFrame, label: str, classes: int = 256) -> DataFrame:
+    """Add ``predicted_label`` to ``readings``: the commonest training label in their leaf of a decision tree.
 
-def predict_labels(training: DataFrame, readings: DataFrame, label: str) -> DataFrame:
-    """Add ``predicted_label`` to ``readings``, from a decision tree fitted to the labelled training rows.
-
-    The training rows are first counted per grid cell and label, and the tree is fitted to these weighted
-    cells. So the data is read once, the fit does not grow with it, absurd values land on the edge of the
-    grid, and the model does not depend on how the rows are partitioned.
+    The training rows are first counted by their measures and label, and the tree is fitted to these counts. So
+    the data is read once, and the fit does not grow with it. Every label trains and can be predicted. Should there
+    be more than ``classes``, the rarer ones share classes while the splits are chosen, which bounds the fit's memory.
     """
-    cells = materialize(_on_grid(training.dropna(subset=label)).groupBy(*_CELL, label).count(), "label_cells")
-    by_frequency = cells.groupBy(label).agg(F.sum("count").alias("rows")).orderBy(F.desc("rows"), label)
-    classes = [row[label] for row in by_frequency.take(CLASSES)]
-    if len(classes) < 2:
-        return readings.withColumn("predicted_label", F.lit(classes[0] if classes else None).cast("string"))
-
-    class_number = (F.array_position(F.lit(classes), F.col(label)) - 1).cast("double")
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
-    examples = cells.select(*_CELL, "count", class_number.alias("class", metadata=nominal)).where("class >= 0")
-    features = VectorAssembler(inputCols=_CELL, outputCol="features")
+    counts = materialize(training.dropna(subset=label).groupBy(*MEASURES, label).count(), "label_counts")
+    by_frequency = counts.groupBy(label).agg(F.sum("count").alias("rows")).orderBy(F.desc("rows"), label)
+    common = [row[label] for row in by_frequency.take(classes)]
+    if len(common) < 2:
+        return readings.withColumn("predicted_label", F.lit(common[0] if common else None).cast("string"))
+
+    place = F.array_position(F.lit(common), F.col(label))
+    class_number = F.when(place > 0, place - 1).otherwise(F.pmod(F.hash(label), F.lit(len(common)))).cast("double")
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": len(common)}}
+    features = VectorAssembler(inputCols=MEASURES, outputCol="features")
+    examples = features.transform(counts).select("*", class_number.alias("class", metadata=nominal))
     tree = DecisionTreeClassifier(labelCol="class", weightCol="count", maxDepth=_DEPTH, maxBins=_BINS, seed=0)
-    model = tree.fit(features.transform(examples)).setRawPredictionCol("").setProbabilityCol("")
+    model = tree.setImpurity("entropy").setMinWeightFractionPerNode(_LEAST_LEAF_SHARE).fit(examples)
+    model.setRawPredictionCol("").setProbabilityCol("").setLeafCol("leaf")
 
-    predicted = model.transform(features.transform(_on_grid(readings)))
-    predicted_label = F.get(F.lit(classes), F.col("prediction").cast("int"))
-    return predicted.select(*readings.columns, predicted_label.alias("predicted_label"))
+    votes = model.transform(examples).groupBy("leaf", F.col(label).alias("predicted_label")).agg(F.sum("count"))
+    leaf_labels = greatest_per_key(votes.toDF("leaf", "predicted_label", "rows"), ["leaf"], ["rows"]).drop("rows")
+    predicted = model.transform(features.transform(readings)).join(F.broadcast(leaf_labels), "leaf", "left")
+    return predicted.select(*readings.columns, "predicted_label")
 
 
 def _complete_readings(messages: DataFrame) -> DataFrame:
