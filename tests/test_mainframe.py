@@ -11,7 +11,7 @@ import pytest
 from tests.compare import rows_of
 from tierlake.functions.mainframe import Picture
 from tierlake.operators.casting import cast_by_mapping, cast_report, decode_records
-from tierlake.sources.mapping import Field, fields_by_file, read_fixed_records, read_mapping_csv, store_mapping_once
+from tierlake.sources.mapping import Field, fields_by_file, read_mapping_csv, store_mapping_once
 from tierlake.sources.small_lists import local_rows
 
 LAYOUT = [
@@ -88,12 +88,6 @@ def test_a_field_without_a_picture_is_an_error(spark):
         decode_records(local_rows(spark, [], "record binary"), "record", [Field("a", 1, None, "int")])
 
 
-def test_a_file_of_fixed_length_records_is_read_by_its_layout(spark, tmp_path):
-    records = [record(str(number), "F1F2F3C4 12345C 0001", "$1.00 ") for number in range(5)]
-    (tmp_path / "items.dat").write_bytes(b"".join(records))
-    assert rows_of(read_fixed_records(spark, str(tmp_path / "items.dat"), LAYOUT)) == Counter(zip(records))
-
-
 def test_mapping_gives_order_and_types_and_skips_absent_fields(spark):
     rows = local_rows(spark, [(1, " 2 ", " x ", "keep ")], "id int, `a b` string, c string, other string")
     fields = [Field("a b", 5, None, "INT"), Field("filler", 2, None, "string"), Field("c", 1, None, None)]

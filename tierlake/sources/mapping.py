@@ -78,12 +78,3 @@ def fields_by_file(mapping: DataFrame, file_names: Collection[str]) -> dict[str,
     for file_name, *field in collect_bounded(usable, "mapped fields"):
         fields[file_name].add(Field(*field))
     return {name: sorted(found, key=lambda field: (field.order, str(field))) for name, found in fields.items()}
-
-
-def read_fixed_records(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFrame:
-    """Mainframe files with these fields as one binary ``record`` per row.
-
-    Only the RDD reader splits such a file at record boundaries; ``binaryFile`` gives it whole to one task.
-    """
-    records = spark.sparkContext.binaryRecords(path, sum(field.storage.width for field in fields))
-    return spark.createDataFrame(records, "binary", verifySchema=False).toDF("record")
