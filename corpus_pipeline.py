@@ -7,7 +7,6 @@ to the shared folder before the next stage reads it, so a lost executor never co
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tierlake.llm.decontamination import drop_contaminated
 from tierlake.llm.mixing import mix_sources

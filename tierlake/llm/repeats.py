@@ -12,7 +12,6 @@ one bucket is split by whole windows. No window is skipped on any of these ways.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
