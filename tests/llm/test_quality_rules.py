@@ -43,6 +43,11 @@ def test_counts_match_a_plain_count_on_odd_and_long_texts(spark, untaught):
     assert judged.where("kept = base_failed").isEmpty()
 
 
+def test_lines_of_different_texts_are_never_taken_for_repeats(spark, untaught):
+    docs = documents(spark, [(number, "\n".join("0123456789")) for number in range(300)]).coalesce(1)
+    assert apply_quality_rules(docs, untaught).where("n_dup_lines != 0").isEmpty()
+
+
 def test_filtering_leaves_other_columns_alone(spark, untaught):
     docs = with_clashing_columns(documents(spark, [(1, prose(1, 40)), (1, prose(1, 40)), (2, None)]))
     assert drop_low_quality(docs, untaught).collect() == docs.where("doc_id = 1").collect()

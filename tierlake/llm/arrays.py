@@ -64,6 +64,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def within_owner(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Keys that are equal only for equal hashes of one list."""
+    return mix(hashes) + owners.view(np.uint64)
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """One hash for every ``size`` consecutive hashes."""
     count = max(len(hashes) - size + 1, 0)

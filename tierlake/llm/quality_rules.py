@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tierlake.llm.arrays import covered, mix, run_starts, sums, window_hashes
+from tierlake.llm.arrays import covered, run_starts, sums, window_hashes, within_owner
 from tierlake.llm.frames import Columns, described, labelled_sample, packed, with_fields
 from tierlake.llm.texts import NON_SPACE, Texts, byte_class
 from tierlake.llm.trees import Forest, fit_forest, sigmoid
@@ -53,7 +53,7 @@ _WITHIN_LINE = byte_class(rb"[^\n]")
 
 def _equal_runs(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An order that brings the equal values of each text together, and where in it each run starts."""
-    keys = hashes + mix(owners.view(np.uint64))
+    keys = within_owner(hashes, owners)
     order = np.argsort(keys)
     return order, run_starts(keys[order])
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.llm.arrays import HashSet, as_lists, expand, mix, run_starts, window_hashes
+from tierlake.llm.arrays import HashSet, as_lists, expand, mix, run_starts, window_hashes, within_owner
 from tierlake.llm.frames import Columns, described, labelled_sample, with_fields
 from tierlake.llm.texts import ALPHANUMERIC, Spans, Texts, text_slices
 from tierlake.llm.trees import sigmoid
@@ -147,7 +147,7 @@ def _sketches(texts: Texts) -> Columns:
 def _distinct_terms(texts: Texts) -> Columns:
     words = _words(texts)
     terms, owners = words.hashes(), words.owners()
-    distinct = np.sort(np.unique(terms + mix(owners.view(np.uint64)), return_index=True)[1])
+    distinct = np.sort(np.unique(within_owner(terms, owners), return_index=True)[1])
     return {"terms": as_lists(terms[distinct].view(np.int64), owners[distinct], len(texts))}
 
 
