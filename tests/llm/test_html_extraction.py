@@ -38,6 +38,8 @@ PAGES = {
         <form><label>Your address</label><input></form><p style="display: none">Unseen words.</p>
         <aside>{MENU}</aside><div class="comment">{REMARK}</div></article>""",
     "unnamed": f"<div>{MENU}</div><div><div>{TITLE}{BODY}</div><div>{MENU}</div></div><div>Printed by the sea.</div>",
+    "unnamed comments": f"""<div class="a1">{MENU}</div><div class="a2">{TITLE}{BODY}</div>
+        <div class="a3">{f"<div><a href='/u'>Sam</a>{REMARK}</div>" * 4}</div><div>Printed by the sea.</div>""",
     "table": f"<table><tr><td>{MENU}<td>{TITLE}{BODY}<tr><td>Printed by the sea.</table>",
     "within a form": f"<form><div class=menu>{MENU}</div><div id=content>{TITLE}{BODY}</div></form>",
     "bare": TITLE + BODY,

@@ -19,6 +19,10 @@ class _Layout:
     def __init__(self, seed: int):
         self.random = random.Random(seed)
         self.style = self.random.choice(["semantic", "semantic", "named", "named", "anonymous"])
+        self.names_clutter = self.style != "anonymous" and self._maybe(0.8)
+        self.title = self.random.choice(["<h1>{}</h1>"] * 6 + ["<h2>{}</h2>", "<header><h1>{}</h1></header>", ""])
+        # Prose without a telling name can be told from the article only if that is marked or has the page's title.
+        self.article_stands_out = self.style == "semantic" or "<h1>" in self.title
         self.main_text: list[str] = []
 
     def _maybe(self, chance: float) -> bool:
@@ -34,6 +38,8 @@ class _Layout:
 
     def _main(self, most: int, marks: str = "") -> str:
         self.main_text.append(self._words(most, marks))
+        if self._maybe(0.02):
+            return f'<a href="/">{self.main_text[-1]}</a>'
         first, space, rest = self.main_text[-1].partition(" ")
         inline = self.random.choice(["{}"] * 6 + ["<b>{}</b>", '<a href="/">{}</a>' if rest.count(" ") > 1 else "{}"])
         return inline.format(first) + space + rest
@@ -46,7 +52,7 @@ class _Layout:
         return self.random.choice(["{}", "<p>{}</p>", "<div>{}</div>"]).format(self._words(most, ".,"))
 
     def _box(self, role: str, inner: str, must_be_named: bool = False) -> str:
-        if self.style == "anonymous" and not must_be_named:
+        if not (self.names_clutter or must_be_named):
             return f"<div>{inner}</div>"
         if self.style == "semantic" and role in _ELEMENTS and self._maybe(0.85):
             return f"<{_ELEMENTS[role]}>{inner}</{_ELEMENTS[role]}>"
@@ -61,26 +67,30 @@ class _Layout:
             inner = self._links(2)
         elif role == "header":
             name = self.random.choice(['<h1><a href="/">{}</a></h1>', "<div>{}</div>", "<p>{}</p>"])
-            name = "<h1>{}</h1>" if self.style != "anonymous" and self._maybe(0.2) else name
+            name = "<h1>{}</h1>" if self.names_clutter and self._maybe(0.2) else name
             inner = name.format(self._words(4)) + self._clutter("menu") * self._maybe(0.6)
         elif role == "sidebar":
-            inner = heading + self._links(8) * self._maybe(0.7) + self._note(50) * (self.style != "anonymous")
+            has_prose = self.names_clutter or self.article_stands_out and self._maybe(0.5)
+            inner = heading + self._links(8) * self._maybe(0.7) + self._note(50) * has_prose
         elif role == "footer":
             inner = self._links(3) * self._maybe(0.4) + self._note(16)
         elif role == "comments":
-            frame = self.random.choice(['<div class="comment">{}</div>', "<article>{}</article>", "<li>{}</li>", "{}"])
-            inner = heading + "".join(frame.format(f"<p>{self._words(70, '.,')}</p>") for _ in self._times(5))
+            named = ['<div class="comment">{}</div>', "<article>{}</article>", "{}"] * self.names_clutter
+            frame = self.random.choice(["<div>{}</div>", "<div>{}</div>", "<li>{}</li>", *named])
+            author = self.random.choice(["", "<b>{}</b>", '<a href="/">{}</a>', "<div>{}</div>"])
+            remarks = (f"{author.format(self._words(3))}<p>{self._words(70, '.,')}</p>" for _ in self._times(5))
+            inner = heading + "".join(map(frame.format, remarks))
         else:
-            inner = self._note(16 if self.style == "anonymous" else 40)
-        return self._box(role, inner, in_article or role in ("comments", "hidden"))
+            inner = self._note(40 if self.names_clutter or self.article_stands_out else 16)
+        is_ambiguous = in_article or role == "hidden" or role == "comments" and not self.article_stands_out
+        return self._box(role, inner, is_ambiguous)
 
     def _some_clutter(self, chance: float, roles: str, in_article: bool = False) -> str:
         return "".join(self._clutter(role, in_article) for role in roles.split() if self._maybe(chance))
 
     def _article(self) -> str:
         is_marked = self.style != "anonymous"
-        title = self.random.choice(["<h1>{}</h1>"] * 4 + ["<h2>{}</h2>", *["<header><h1>{}</h1></header>"] * is_marked])
-        parts = [title.format(self._main(14, self.random.choice(["", "."])))] if self._maybe(0.85) else [""]
+        parts = [self.title and self.title.format(self._main(14, self.random.choice(["", "."])))]
         paragraph = self.random.choice(["<p>{}</p>"] * 5 + ["<p>{}<br>", "<div>{}</div>", "{}<br><br>"])
         length = self.random.choice([3, 12, 40, 90, 200] if is_marked else [60, 90, 200])
         marks = self.random.choice([".,"] * 5 + [""])
@@ -97,7 +107,8 @@ class _Layout:
         inner = parts[0] + body + self._some_clutter(0.1, "menu footer comments", True)
         if self.style == "semantic":
             return self.random.choice(["<article>{}</article>"] * 3 + ["<main>{}</main>"]).format(inner)
-        return self._box("content", inner) if "<header" in title or self._maybe(0.75) else f"<div>{inner}</div>"
+        is_named = "<header>" in self.title or is_marked and (self._maybe(0.75) or not self.names_clutter)
+        return self._box("content", inner, must_be_named=True) if is_named else f"<div>{inner}</div>"
 
     def html(self) -> str:
         """The page."""
