@@ -6,6 +6,8 @@ to the shared folder before the next stage reads it, so a lost executor never co
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tierlake.llm.decontamination import drop_contaminated
@@ -14,7 +16,8 @@ from tierlake.llm.quality_rules import drop_low_quality, fit_quality_rules
 from tierlake.llm.repeats import drop_repeated_passages
 from tierlake.llm.simhash import drop_near_duplicates
 from tierlake.llm.tables import read_table
-from tierlake.session import materialize
+from tierlake.session import build_session, free_materialized, materialize, work_folder
+from tierlake.sources.files import escape_glob
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +55,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, and return the stored training mix."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, and return the mix as stored in ``output`` or the shared folder."""
+    docs, output = read_table(spark, sf_dir, "documents"), output or work_folder(spark, "training_mix")
+    *cleaning, (_, last_stage) = STAGES
+    for name, stage in cleaning:
         docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    last_stage(spark, docs, sf_dir).write.parquet(output)
+    return spark.read.parquet(escape_glob(output))
+
+
+def main() -> None:
+    """Write the training mix of one folder's documents to a new folder, and free the working data."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder to create")
+    args, spark = parser.parse_args(), build_session("corpus-pipeline")
+    run(spark, args.tables, args.output)
+    free_materialized(spark)
+
+
+if __name__ == "__main__":
+    main()

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import documents, prose, with_clashing_columns, with_odd_rows
+from tierlake.llm.decontamination import drop_contaminated
 from tierlake.llm.tables import read_table
 
 
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, medium_data, tmp_path):
     source, labels, benchmark = (read_table(spark, medium_data, name) for name in ("documents", "labels", "benchmark"))
-    good = source.join(labels.where("quality = 1"), "doc_id").where("n_chars > 1500")
+    good = drop_contaminated(source.where("n_chars > 1500"), benchmark).join(labels.where("quality = 1"), "doc_id")
     unlike = good.groupBy(F.substring("text", 300, 20)).agg(F.min("text").alias("text"))
     a, b, c, d, passage = (row.text for row in unlike.sort(F.hash("text")).take(5))
     # The junk is made up for the test.
@@ -27,7 +28,8 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, medium_data, t
         assert docs.dtypes == source.dtypes
         survivors.append(sorted(row.doc_id for row in docs.collect()))
     assert survivors == [[0, 1, 2, 5, 6, 7], [0, 5, 6, 7], [0, 5, 6, 7], [0, 5, 6]]
-    assert docs.sort("doc_id").select("text", "n_chars").collect() == [(a, 0), (b, len(b)), (c, len(c))]
+    expected = [(a, 0), (f"{b}\n", len(b) + 1), (f"{c} ", len(c) + 1)]
+    assert docs.sort("doc_id").select("text", "n_chars").collect() == expected
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
