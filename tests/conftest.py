@@ -43,6 +43,12 @@ def spark(tmp_path_factory):
             "spark.log.level": "OFF",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),
+            # On a local disk, listing by a job and Spark's default checkpoint files only cost time.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+            ),
         },
     )
     yield session

@@ -11,11 +11,12 @@ import pytest
 from tests.compare import assert_matches_sql, rows_of
 from tests.odd_rows import control_row, extract
 from tierlake.cli import main
-from tierlake.queries import broker, purchasing, warehouse, weather
+from tierlake.queries import broker, curated, purchasing, warehouse, weather
 from tierlake.sources.broker import FolderBroker
 from tierlake.sources.table import Lakehouse
-from tierlake.streaming.consumer import group_table
+from tierlake.streaming.consumer import group_table, lag_table
 from tierlake.streaming.quality import PAYLOAD_FIELDS
+from tierlake.streaming.restatement import RESTATED_GOLD
 from tierlake.streaming.store import StreamStore
 
 
@@ -91,9 +92,12 @@ def test_a_table_is_repaired_copied_published_and_queried(spark, lake, run, tmp_
     assert FolderBroker(other).records("feed").count() == 4
 
 
-def test_a_semantic_run_fails_for_a_bad_key_but_not_for_a_missing_source(spark, lake, run):
+def test_a_semantic_run_fails_for_a_bad_key_or_no_source_at_all_but_not_for_one_missing_source(spark, lake, run):
     control = [control_row(1, "items", "item_code", source_layer="Curated", target_table="item_dim")]
+    control += [control_row(2, "vans", "id", source_layer="Curated", target_table="van_dim")]
     lake.table("load_control").replace(extract(spark, "load_control", control))
+    assert run("semantic") == 1
+    lake.table("vans").replace(spark.range(1).selectExpr("id", "true AS is_current"))
     assert run("semantic") == 0
     lake.table("items").replace(spark.range(1))
     assert run("semantic") == 1
@@ -120,3 +124,42 @@ def test_a_weather_stream_resumes_from_its_checkpoint(spark, lake, run, small_da
         assert run(f"weather payload-fields --archive {small_data}") == 0
     totals = StreamStore(spark, lake.root).stored(PAYLOAD_FIELDS).read()
     assert_matches_sql(totals, weather.PAYLOAD_FIELDS_SQL, small_data)
+
+
+def test_the_sample_control_table_leads_from_extracts_to_named_semantic_tables(spark, lake, run, small_data):
+    assert run(f"import load_control --extracts {small_data}") == 0
+    control = lake.table("load_control")
+    sound = "primary_key NOT ILIKE '%code%' AND (topic = 'core' OR source_layer = 'Curated')"
+    control.replace(control.read().where(f"source_table IN ('invoice_detail', 'date_dim', 'entity_dim') AND {sound}"))
+    assert run(f"raw --topic core --environment test --extracts {small_data}") == 0
+    assert run("curated --topic core --environment test --free-storage --namespace sample") == 0
+    assert run("semantic --environment test --namespace sample") == 0
+
+    for row in control.read().where("is_enabled AND source_layer = 'Curated'").collect():
+        assert not spark.table(f"sample.{row.target_table}").isEmpty()
+    (invoices,) = spark.catalog.listTables("sample", "*invoice_detail_curated")
+    columns = "div_sid, invc_num, dt_sid, seq_num, ship_qty, sales_amt, line_note"
+    current = spark.sql(f"SELECT {columns} FROM sample.{invoices.name} WHERE is_current")
+    assert_matches_sql(current, f"SELECT {columns} FROM ({curated.INVOICE_VERSIONS_SQL}) WHERE is_current", small_data)
+
+
+def test_a_chain_reports_its_totals_and_a_rerun_does_only_what_failed(spark, lake, run, tmp_path, capsys):
+    control = [control_row(1, "vans", "id"), control_row(2, "yards", "id")]
+    control += [control_row(3, "yards", "id", source_layer="Curated", target_table="yard_dim")]
+    lake.table("load_control").replace(extract(spark, "load_control", control))
+    versions = []
+    for name, status in (("vans", 1), ("yards", 0)):
+        spark.range(37).selectExpr("id", "true AS is_current").write.parquet(f"{tmp_path}/{name}.parquet")
+        assert run(f"chain --topic core --extracts {tmp_path} --run-time 2024-03-10 --table-format orc") == status
+        versions.append([lake.table(f"shop_vans_{layer}").version for layer in ("raw", "curated")])
+    assert versions[0] == versions[1] and "37" in capsys.readouterr().out
+    assert (lake.table("yard_dim").file_format, lake.table("yard_dim").read().count()) == ("orc", 37)
+
+
+def test_lag_is_stored_and_gold_restated(spark, lake, run, small_data):
+    assert run(f"lag monitor weather heartbeat --extracts {small_data} --minutes 1440") == 0
+    assert run(f"weather medallion --archive {small_data} --prefix restated_") == run("restate --prefix unseen_") == 0
+    store = StreamStore(spark, lake.root)
+    assert not store.stored(lag_table("monitor")).read().isEmpty()
+    gold = store.stored(RESTATED_GOLD).read().drop("readings", "window_day")
+    assert_matches_sql(gold, weather.WINDOW_AVERAGES_SQL, small_data)

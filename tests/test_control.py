@@ -9,7 +9,15 @@ import pytest
 
 from tests.compare import rows_of
 from tests.odd_rows import control_row, extract
-from tierlake.plans.control import NewTable, Selection, add_from_template, pending_loads, promote, table_loads
+from tierlake.plans.control import (
+    NewTable,
+    Selection,
+    add_from_template,
+    layer_table,
+    pending_loads,
+    promote,
+    table_loads,
+)
 from tierlake.plans.run_log import Counts, LogTarget, Outcome, RunLog, newest_logged_slice
 from tierlake.sources.small_lists import local_rows
 
@@ -59,8 +67,10 @@ def test_a_run_needs_a_topic_or_a_control_id():
         Selection(workspace="Stock")
 
 
-def test_rows_that_name_one_target_get_tables_of_their_own(control):
-    assert table_loads(control, Selection(control_id=3)).first().stored_name == "shop_a_3"
+def test_rows_that_name_one_target_get_tables_of_their_own(control, lake):
+    rows = [table_loads(control, Selection(control_id=number)).first() for number in (1, 3)]
+    paths = [layer_table(lake, row, "raw").path.removeprefix(lake.root) for row in rows]
+    assert paths == ["/shop_a_raw", "/control_3/shop_a_raw"]
 
 
 def test_only_a_success_of_this_run_and_layer_takes_a_table_off_the_list(spark, control):
@@ -95,7 +105,8 @@ def test_clearing_errors_treats_quotes_as_text_and_rewrites_only_once(spark, log
     log.clear_errors()
     version = log.table.version
     log.clear_errors()
-    assert (log.table.version, rows_of(log.read())) == (version, rows_of(extract(spark, "load_log", kept)))
+    assert log.table.version == version
+    assert rows_of(log.read().drop("control_id")) == rows_of(extract(spark, "load_log", kept))
 
 
 def test_a_recorded_success_replaces_the_failure_of_its_own_run_only(spark, log):

@@ -12,18 +12,23 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.odd_rows import control_row, extract
+from tierlake.plans import loading
 from tierlake.plans.backfill import copy_slices
 from tierlake.plans.control import Selection
 from tierlake.plans.curated import CuratedLayer, CuratedTable
-from tierlake.plans.inventory import backfill_daily_stock
+from tierlake.plans.history import with_history_week
+from tierlake.plans.inventory import backfill_daily_stock, repair_history
 from tierlake.plans.invoice_flow import InvoiceFlow
+from tierlake.plans.loading import LateLoad
 from tierlake.plans.raw import MergedRawTable, RawLayer, land
+from tierlake.plans.routes import Routes
 from tierlake.plans.run_log import Counts, LogTarget, RunLog
-from tierlake.plans.runs import RunFailed
+from tierlake.plans.runs import LoadFailed, RunFailed
 from tierlake.plans.semantic import MergeResult, merge_by_flag
+from tierlake.plans.warehouse import stage_invoices
 from tierlake.sources.mapping import mapping_rows
 from tierlake.sources.small_lists import local_rows
-from tierlake.sources.table import Snapshot
+from tierlake.sources.table import Lakehouse, Snapshot
 
 FIRST, SECOND, THIRD = (datetime(2024, 3, day, 2) for day in (9, 10, 11))
 LOADS = "id int, day int, price int, last_loaded_ts timestamp_ntz"
@@ -191,3 +196,136 @@ def test_rebuilding_snapshots_replaces_their_own_days_even_by_nothing(spark, lak
         master = extract(spark, "item_master", [row])
         backfill_daily_stock(snapshots, master, date(2024, 3, first_day), date(2024, 3, 3))
     assert rows_of(snapshots.read().select(F.day("snapshot_date"), "master_sid")) == Counter([(1, 1), (2, 2)])
+
+
+@pytest.mark.parametrize("layer", ["raw", "curated"])
+def test_rows_that_share_a_target_keep_their_own_outcomes(spark, lake, layer):
+    control = extract(spark, "load_control", [control_row(n, f"source_{n}", "id", target_table="t") for n in (1, 2)])
+    sources = {"source_1": local_rows(spark, [(1, 1, 5, FIRST)], LOADS)}
+
+    def run() -> None:
+        if layer == "raw":
+            RawLayer(lake, "till", sources.__getitem__).run(control, Selection("core"), FIRST)
+        else:
+            curated = CuratedLayer(lake, "till", {}, read_raw=lambda row: sources[row.source_table])
+            curated.run(control, Selection("core"), FIRST, mapping_rows(spark, {}))
+
+    for _ in range(2):
+        with pytest.raises(RunFailed, match="control row 2"):
+            run()
+        RunLog(lake).clear_errors()
+        assert logged(lake, "control_id", "is_successful_flag") == Counter([(1, True), (2, False)])
+    sources["source_2"] = local_rows(spark, [(2, 1, 5, FIRST)], LOADS)
+    run()
+    assert logged(lake, "control_id", "is_successful_flag") == Counter([(1, True), (2, True)])
+    places = [lake, Lakehouse(spark, f"{lake.root}/control_2")]
+    assert [place.table(f"shop_t_{layer}").read().first().id for place in places] == [1, 2]
+
+
+def test_one_run_serves_two_workspaces(spark, lake, tmp_path):
+    workspaces = {1: "sales_invoice", 2: "Transport & Yard"}
+    rows = [control_row(n, f"t{n}", "id", target_workspace_name=name) for n, name in workspaces.items()]
+    control = extract(spark, "load_control", rows)
+    routes = Routes.of(control, "test", lake.root, {("Transport & Yard", "curated"): f"{tmp_path}/yard"})
+    RawLayer(lake, "till", lambda name: spark.range(2), routes).run(control, Selection("core"), FIRST)
+    CuratedLayer(lake, "till", {}, routes=routes).run(control, Selection("core"), FIRST, mapping_rows(spark, {}))
+    assert {str(path.relative_to(tmp_path)) for path in tmp_path.rglob("shop_t*")} == {
+        "lake/test - Sales & Invoice/sales_invoice_raw/shop_t1_raw",
+        "lake/test - Sales & Invoice/sales_invoice_curated/shop_t1_curated",
+        "lake/test - Transport & Yard/transport_&_yard_raw/shop_t2_raw",
+        "yard/shop_t2_curated",
+    }
+
+
+@pytest.mark.parametrize("broadcast_keys", [loading.MAX_BROADCAST_KEYS, 0])
+def test_a_load_writes_only_what_it_changes(spark, lake, tmp_path, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(loading, "MAX_BROADCAST_KEYS", broadcast_keys)
+    curated = CuratedTable(lake.table("prices"), ["id", "day"], incremental=True, partition_by=["day"])
+
+    def files_after(hour: int, *rows: tuple) -> set[str]:
+        curated.apply(local_rows(spark, rows, "id int, day int, low int, high int"), FIRST.replace(hour=hour))
+        return set(curated.table.read().inputFiles())
+
+    first = files_after(1, (1, 1, None, 5), (2, 2, None, 5))
+    assert files_after(2, (1, 1, None, 5)) == first and len(list(tmp_path.rglob("*.parquet"))) == 2
+    appended = files_after(3, (1, 1, None, 5), (3, 1, 7, 7))
+    assert first < appended
+    corrected = files_after(4, (1, 1, None, 5), (2, 2, 5, None))
+    assert corrected & appended == {path for path in appended if "day=1" in path}
+    versions = rows_of(curated.table.read().select("id", "low", "is_current"))
+    assert versions == Counter([(1, None, True), (2, None, False), (2, 5, True), (3, 7, True)])
+
+
+def test_a_late_load_is_reported_where_it_cannot_be_fitted_in(spark, lake, log):
+    lines = [{"invc_num": at.day, "last_loaded_ts": at} for at in (FIRST, SECOND, THIRD)]
+    stage_invoices(lake.table("fact"), extract(spark, "invoice_detail", lines[1:2]))
+    with pytest.raises(LateLoad, match=str(FIRST)):
+        stage_invoices(lake.table("fact"), extract(spark, "invoice_detail", lines))
+    assert rows_of(lake.table("fact").read().select("invc_num")) == Counter([(10,), (11,)])
+
+    snapshots = CuratedTable(lake.table("prices"), ["invc_num"], incremental=False)
+    snapshots.catch_up(extract(spark, "invoice_detail", lines[1:2]), PRICES, log)
+    with pytest.raises(LoadFailed, match="older than the newest"):
+        snapshots.catch_up(extract(spark, "invoice_detail", lines), PRICES, log)
+    outcomes = logged(lake, "last_loaded_ts", "is_successful_flag")
+    assert outcomes == Counter([(FIRST, False), (SECOND, True), (THIRD, True)])
+
+
+def test_a_late_load_is_spliced_into_incremental_history(spark, lake, outage):
+    timely = [(1, 1, 5, FIRST), (1, 1, 5, THIRD), (2, 1, 5, FIRST), (2, 1, 6, THIRD), (3, 1, 5, FIRST)]
+    late = [(1, 1, 6, SECOND), (2, 1, 6, SECOND), (3, 1, 5, SECOND), (4, 2, 5, SECOND)]
+
+    def run(rows: list[tuple]) -> dict:
+        curated = CuratedTable(lake.table("prices"), ["id", "day"], incremental=True, partition_by=["day"])
+        curated.catch_up(local_rows(spark, rows, LOADS), PRICES, RunLog(lake))
+        return {(row[1], row[3], row[4]): (row.version_sid, row[5]) for row in curated.table.read().collect()}
+
+    before = run(timely)
+    with outage("prices"):
+        run(timely + late)
+    assert run(timely) == before
+    after = run(timely + late)
+    assert after == run(timely + late) and len({sid for sid, _ in after.values()}) == len(after)
+    assert all(before[version][0] == after[version][0] for version in before.keys() & after.keys())
+    assert {(*version, end) for version, (_, end) in after.items()} == {
+        *[(1, 5, FIRST, SECOND), (1, 6, SECOND, THIRD), (1, 5, THIRD, None)],
+        *[(2, 5, FIRST, SECOND), (2, 6, SECOND, None), (3, 5, FIRST, None), (4, 5, SECOND, None)],
+    }
+    assert logged(lake, "last_loaded_ts", *COUNTS)[SECOND, 1, 2, 1, 0] == 1 and logged(lake, "layer").total() == 3
+
+
+def test_history_is_stored_by_week_with_one_partition_for_junk_dates(spark):
+    ordinals = {2024069: 20240304, 2024070: 20240304, 2024071: 20240311, 2023366: 0, 9999001: 0, -5: 0, None: 0}
+    history = local_rows(spark, zip(ordinals), "history_date_yyddd int")
+    assert dict(with_history_week(history).collect()) == ordinals
+
+
+def test_a_semantic_merge_widens_its_target(spark, lake):
+    target = lake.table("items").replace(local_rows(spark, [(1, True), (2, True)], "sid int, is_current boolean"))
+    source = local_rows(spark, [(1, False, "red"), (2, True, "blue")], "sid int, is_current boolean, colour string")
+    merge_by_flag(target, Snapshot(source), "sid")
+    assert rows_of(target.read()) == Counter([(1, "red", False), (2, None, True)])
+
+
+def test_a_stopped_backfill_keeps_its_finished_slices_by_default(spark, lake, outage):
+    source = spark.range(12).selectExpr("id % 4 AS division", "id")
+    with outage("copy", after_writes=3):
+        copy_slices(source, lake.table("copy"), "division")
+    assert copy_slices(source, lake.table("copy"), "division") == ["2", "3"]
+    assert rows_of(lake.table("copy").read()) == rows_of(source)
+
+
+def test_a_stopped_history_repair_loses_and_doubles_no_row(spark, lake, outage):
+    starts = enumerate([FIRST, FIRST, THIRD])
+    versions = [{"master_sid": sid, "div_id": "01", "effective_start_date": start} for sid, start in starts]
+    lake.table("master").replace(extract(spark, "item_master", versions))
+
+    def repair() -> Counter:
+        repaired = repair_history(lake.table("master"), lake.table("rejects"), ["div_id"], "master_sid")
+        return rows_of(repaired.select("master_sid", "effective_end_date", "repair_action"))
+
+    with outage("master"):
+        repair()
+    assert repair() == Counter([(0, None, "duplicate"), (1, THIRD, "repaired"), (2, None, "repaired")])
+    assert repair() == Counter([(1, THIRD, "kept"), (2, None, "kept")])
+    assert rows_of(lake.table("rejects").read().select("master_sid")) == Counter([(0,)])

@@ -14,9 +14,12 @@ from tierlake.operators.as_of import as_of_join
 from tierlake.operators.changes import change_feed
 from tierlake.operators.dedupe import greatest_per_key, key_problems
 from tierlake.operators.graph import connected_components, follow_links
-from tierlake.operators.merge import close_and_insert, upsert
+from tierlake.operators.merge import close_and_insert
 from tierlake.operators.series import exponential_smoothing, greatest_before
+from tierlake.operators.timelines import overlay
 from tierlake.operators.versions import daily_snapshots, integrity_faults
+from tierlake.plans.loading import upsert_load
+from tierlake.plans.run_log import Counts
 from tierlake.sources.small_lists import local_rows
 
 VERSIONS = "key int, sid int, effective_start_date timestamp_ntz, effective_end_date timestamp_ntz, is_current boolean"
@@ -62,19 +65,19 @@ def test_key_problems(spark):
     assert rows_of(found) == Counter([(2, 2, 1, "repeat"), (3, 3, 2, "conflict"), (None, 1, 1, "null_key")])
 
 
-def test_upsert_overwrites_with_nulls_and_keeps_absent_keys(spark):
-    schema = "value string, key int, stamp int"
-    target = local_rows(spark, [("a", 1, 1), (None, 2, 1), ("c", 3, 1)], schema)
-    incoming = local_rows(spark, [(None, 1, None), (None, 2, 2), ("d", 4, 2)], schema)
-    assert rows_of(upsert(target, incoming, ["key"], ["stamp"])) == Counter(
-        [(None, 1, None, "updated"), (None, 2, 2, "unchanged"), ("c", 3, 1, None), ("d", 4, 2, "new")]
-    )
+def test_upsert_overwrites_with_nulls_and_keeps_absent_keys(spark, lake):
+    schema, old, new = "value string, key int, last_loaded_ts timestamp_ntz", datetime(2024, 1, 1), datetime(2024, 1, 2)
+    target = lake.table("target").replace(local_rows(spark, [("a", 1, old), (None, 2, old), ("c", 3, old)], schema))
+    incoming = local_rows(spark, [(None, 1, None), (None, 2, new), ("d", 4, new)], schema)
+    assert upsert_load(target, incoming, ["key"], new) == Counts(new=1, updated=1, unchanged=1)
+    assert rows_of(target.read()) == Counter([(None, 1, None), (None, 2, new), ("c", 3, old), ("d", 4, new)])
 
 
-def test_a_table_of_keys_and_stamps_alone_can_be_upserted(spark):
-    target, incoming = (local_rows(spark, rows, "key int, stamp int") for rows in ([(1, 1), (2, 1)], [(2, 2), (3, 2)]))
-    merged = upsert(target, incoming, ["key"], ["stamp"])
-    assert rows_of(merged) == Counter([(1, 1, None), (2, 2, "unchanged"), (3, 2, "new")])
+def test_a_table_of_keys_and_stamps_alone_can_be_upserted(spark, lake):
+    stored, incoming = (local_rows(spark, [(n, n), (n + 1, n)], "key int, last_loaded_ts int") for n in (1, 2))
+    target = lake.table("target").replace(stored)
+    assert upsert_load(target, incoming, ["key"], datetime(2024, 1, 2)) == Counts(new=1, unchanged=1)
+    assert rows_of(target.read()) == Counter([(1, 1), (2, 2), (3, 2)])
 
 
 def test_close_and_insert(spark):
@@ -198,3 +201,17 @@ def test_greatest_before_excludes_rows_of_the_same_time(spark, chance):
     expected = [(time, value, max((other for at, other in rows if at < time), default=None)) for time, value in rows]
     fronts = greatest_before(local_rows(spark, rows, "at timestamp_ntz, value int"), "at", "value", "front")
     assert rows_of(fronts) == Counter(expected)
+
+
+def test_overlay_finds_the_winner_among_long_overlapping_periods(spark):
+    chance, hours = random.Random(5), [datetime(2024, 3, 1) + timedelta(hours=hour) for hour in range(200)]
+    ends = [None, *hours]
+    rows = [(sid % 10 // 9, sid, chance.choice(hours[::3]), chance.choice(ends), None) for sid in range(150)]
+    expected = []
+    for key in (0, 1):
+        own = [(start, sid, end or datetime.max) for row_key, sid, start, end, _ in rows if row_key == key]
+        winners = [max((row for row in own if row[0] <= hour < row[2]), default=(None, None))[1] for hour in hours]
+        changes = [(hour, sid) for hour, sid, before in zip(hours, winners, [None, *winners]) if sid != before]
+        expected += [(key, start, end, sid) for (start, sid), (end, _) in pairwise([*changes, (None, None)])]
+    periods = overlay({"winner": local_rows(spark, rows, VERSIONS)}, ["key"])
+    assert rows_of(periods.select("key", "valid_from", "valid_to", "winner.sid")) == Counter(expected)

@@ -30,6 +30,7 @@ STATED_IN_SQL = {
     weather.weather_bronze_ingest: weather.WEATHER_MESSAGES_SQL,
     weather.weather_silver_parse: weather.PARSED_READINGS_SQL,
     weather.weather_gold_late_drop: weather.TIMELY_WINDOW_AVERAGES_SQL,
+    weather.weather_gold_restate: weather.RESTATED_WINDOWS_SQL,
     weather.weather_restart_recovery: weather.LAYER_SIZES_PER_RUN_SQL,
     weather.weather_quarantine: weather.FAULTY_MESSAGES_SQL,
     weather.weather_stream_dedupe: weather.DISTINCT_READINGS_SQL,
@@ -39,10 +40,12 @@ STATED_IN_SQL = {
     weather.weather_payload_drift: weather.PAYLOAD_FIELDS_SQL,
     weather.weather_late_arrivals: weather.LATENESS_SQL,
     broker.topic_consume: broker.CONSUMED_MESSAGES_SQL,
+    broker.consumer_lag_statistics: broker.CONSUMER_LAG_SQL,
     broker.partition_end_offsets: broker.PARTITION_OFFSETS_SQL,
     broker.run_hour_stamp: broker.RUN_HOURS_SQL,
     control.raw_work_list: control.RAW_WORK_LIST_SQL,
     control.curated_work_list: control.CURATED_WORK_LIST_SQL,
+    control.workspace_table_routes: control.TABLE_ROUTES_SQL,
     control.control_promote: control.PROMOTED_CONTROL_SQL,
     control.control_add_from_template: control.EXTENDED_CONTROL_SQL,
     control.run_log_append: control.DISTINCT_OUTCOMES_SQL,
@@ -53,6 +56,7 @@ STATED_IN_SQL = {
     raw.source_to_raw_run: raw.LANDING_OUTCOMES_SQL,
     raw.raw_invoice_merge: raw.LATEST_INVOICE_LINES_SQL,
     raw.merge_key_check: raw.INVOICE_KEY_PROBLEMS_SQL,
+    curated.curated_late_load_splice: curated.SPLICED_VERSIONS_SQL,
     curated.item_change_feed: curated.ITEM_CHANGES_SQL,
     curated.curated_date_dim: curated.CALENDAR_KEYED_DATES_SQL,
     curated.invoice_date_translate: curated.CALENDAR_KEYED_INVOICES_SQL,
@@ -61,6 +65,7 @@ STATED_IN_SQL = {
     semantic.dimension_replace: semantic.NEWEST_ITEMS_SQL,
     semantic.item_dim_dedupe: semantic.LAST_LOADED_ITEMS_SQL,
     semantic.partition_layout_repair: semantic.DAY_PARTITIONS_PER_REPAIR_SQL,
+    semantic.catalog_table_publish: semantic.DAYS_PER_STAGE_SQL,
     semantic.legacy_date_roundtrip: semantic.ITEM_DATES_AS_TEXT_SQL,
     warehouse.invoice_insert_only_upsert: warehouse.FIRST_STAGED_LINES_SQL,
     warehouse.division_dim_upsert: warehouse.DIVISION_DIMENSION_SQL,
@@ -84,8 +89,10 @@ STATED_IN_SQL = {
     inventory.inventory_daily_snapshot: inventory.STOCK_SNAPSHOT_SQL,
     inventory.inventory_hourly_snapshot: inventory.HOURLY_STOCK_SNAPSHOT_SQL,
     inventory.inventory_daily_backfill: inventory.DAILY_STOCK_SQL,
+    inventory.inventory_allocation_timeline: inventory.FREE_STOCK_PERIODS_SQL,
     inventory.po_item_as_of: inventory.STOCK_WHEN_RECORDED_SQL,
     inventory.version_integrity_audit: inventory.VERSION_FAULTS_SQL,
+    inventory.version_history_repair: inventory.REPAIRED_VERSIONS_SQL,
     inventory.inventory_weeks_long: inventory.ITEM_WEEKS_SQL,
     inventory.inventory_cover: inventory.WEEKS_OF_COVER_SQL,
     inventory.item_replacement_chain: inventory.REPLACEMENT_CHAINS_SQL,

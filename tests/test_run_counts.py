@@ -1,4 +1,4 @@
-"""The counts of the curated and the semantic run, against the same rules applied row by row in plain Python."""
+"""The counts of the control-driven runs and the warehouse refresh, against the same rules in plain Python or SQL."""
 
 from __future__ import annotations
 
@@ -8,14 +8,18 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import nulls_lowest, rows_of, sql_rows
+from tests.compare import duckdb_over, nulls_lowest, rows_of, sql_rows
 from tests.odd_rows import control_row, extract
-from tierlake.queries.curated import raw_to_curated_run
+from tierlake.plans.refresh import WarehouseRefresh
+from tierlake.queries import warehouse
+from tierlake.queries.curated import raw_to_curated_run, source_to_semantic_run
 from tierlake.queries.semantic import curated_to_semantic_run
-from tierlake.queries.sql_parts import DATED_INVOICES, KEYED_DATES, TYPED_HISTORY, newest, oldest
+from tierlake.queries.sql_parts import DATED_INVOICES, KEYED_DATES, TYPED_HISTORY, exact_ordinal_date, newest, oldest
+from tierlake.sources.extracts import Extracts
 from tierlake.sources.schemas import HISTORY_KEY
 
 TRANSFORMED = {"invoice_detail": DATED_INVOICES, "date_dim": KEYED_DATES, "item_history": TYPED_HISTORY}
+LOADED_LAYERS = ("raw", "curated")
 
 SOUND_LOADS = [
     control_row(1, "invoice_detail", "div_sid, invc_num, dt_sid, seq_num", load_type=" Incremental "),
@@ -92,3 +96,75 @@ def test_semantic_run(spark, data_dir):
     broken = [(24, None, "missing"), (25, "entity_dim", "failed"), (26, None, "failed")]
     expected = [merge_counts(control, data_dir) for control in SOUND_MERGES] + [row + (None,) * 4 for row in broken]
     assert rows_of(curated_to_semantic_run(spark, data_dir)) == Counter(expected)
+
+
+def open_versions(control: dict, data_dir: str):
+    """After each load: the open versions by key, and how many versions there have been."""
+    loads, current, versions = defaultdict(list), {}, 0
+    for row in sql_rows(f"FROM {TRANSFORMED.get(control['source_table'], control['source_table'])}", data_dir):
+        loads[row.pop("last_loaded_ts")].append(row)
+    for load in (greatest_rows(loads[load_time], control) for load_time in sorted(loads)):
+        versions += sum(current.get(key) != row for key, row in load.items())
+        current = current | load if (control["load_type"] or "").strip() == "Incremental" else load
+        yield current, versions
+
+
+def totals(control: dict, layer: str, row_count: int, current: list[dict]) -> tuple:
+    sales = [row["sales_amt"] for row in current if row.get("sales_amt") is not None]
+    return control["control_id"], layer, True, row_count, len(current), sum(sales) if sales else None
+
+
+def test_the_chain_feeds_each_layer_from_the_one_before(spark, data_dir):
+    expected = [(row["control_id"], layer, False, None, None, None) for row in BROKEN_LOADS for layer in LOADED_LAYERS]
+    expected += [(row["control_id"], "semantic", False, None, None, None) for row in BROKEN_MERGES]
+    states = {}
+    for control in SOUND_LOADS:
+        landed = sql_rows(f"FROM {control['source_table']}", data_dir)
+        *_, (current, versions) = states[control["source_table"]] = list(open_versions(control, data_dir))
+        expected.append(totals(control, "raw", len(landed), landed))
+        expected.append(totals(control, "curated", versions, list(current.values())))
+    for control in SOUND_MERGES:
+        target, *later = (list(current.values()) for current, _ in states[control["source_table"]])
+        for source in later:
+            offered, stored = greatest_rows(source, control), {key_of(row, control) for row in target}
+            pairs = [(row, offered.get(key_of(row, control), row)) for row in target]
+            target = [new if {old["is_current"], new["is_current"]} == {True, False} else old for old, new in pairs]
+            target += [row for key, row in offered.items() if key not in stored]
+            target += [row for row in source if None in key_of(row, control)]
+        expected.append(totals(control, "semantic", len(target), [row for row in target if row["is_current"]]))
+    assert rows_of(source_to_semantic_run(spark, data_dir)) == Counter(expected)
+
+
+def refresh_totals(data_dir: str):
+    database, history = duckdb_over(data_dir), {}
+    staged = ["entity_dim", "item_dim", "invoice_detail", "item_history"]
+    times = database.sql(" UNION ".join(f"SELECT last_loaded_ts FROM {name}" for name in staged)).fetchall()
+    for name in staged:
+        database.execute(f"ALTER VIEW {name} RENAME TO all_{name}")
+    for (time,) in sorted(times):
+        for name in staged:
+            database.execute(f"CREATE OR REPLACE VIEW {name} AS FROM all_{name} WHERE last_loaded_ts <= '{time}'")
+        for name, rows, total in [
+            ("division", warehouse.DIVISION_DIMENSION_SQL, "is_current::INT"),
+            ("order_type", warehouse.ORDER_TYPE_DIMENSION_SQL, "is_current::INT"),
+            ("item", newest("item_dim"), "is_current::INT"),
+            ("invoice", warehouse.FIRST_STAGED_LINES_SQL, "sales_amt"),
+        ]:
+            yield time, name, *database.sql(f"SELECT count(*), coalesce(sum({total}), 0) FROM ({rows})").fetchall()[0]
+        records = f"""
+            SELECT row(item_sid, history_record_type, day), history_movement_qty
+            FROM (SELECT *, {exact_ordinal_date("history_date_yyddd")} AS day FROM {TYPED_HISTORY})
+            JOIN (SELECT div_id AS history_div, item_num AS history_item_number, max(item_sid) AS item_sid
+                  FROM ({warehouse.DIVISION_DIMENSION_SQL}) d JOIN {newest("item_dim")} i USING (div_part)
+                  WHERE d.is_current AND i.is_current GROUP BY ALL) USING (history_div, history_item_number)
+            WHERE history_record_type IS NOT NULL AND day IS NOT NULL ORDER BY last_loaded_ts, record_sid"""
+        history.update(database.sql(records).fetchall())
+        yield time, "history", len(history), sum(filter(None, history.values()))
+
+
+def test_a_stopped_warehouse_refresh_resumes_and_gives_the_totals_of_one_run(spark, odd_data, lake, outage):
+    read_staged = Extracts(spark, odd_data).read
+    with outage("item_history_fact", after_writes=2):
+        WarehouseRefresh(lake, read_staged).catch_up()
+    WarehouseRefresh(lake, read_staged).catch_up()
+    assert rows_of(lake.table("warehouse_totals").read()) == Counter(refresh_totals(odd_data))

@@ -109,3 +109,13 @@ def test_plans_need_no_unchecked_broadcast_cross_join_or_python(spark, small_dat
     with scoped_settings(spark, NO_BROADCAST):
         plan = plan_of(query(spark, small_data), capsys)
     assert not [word for word in ("Broadcast", "Cartesian", "Python", "Arrow") if word in plan]
+
+
+def test_a_key_that_is_heavy_on_both_sides_is_spread_with_no_pair_lost(spark):
+    left = spark.range(640).selectExpr("CASE WHEN id < 600 THEN 0 WHEN id < 639 THEN id END AS key", "id AS version")
+    right = spark.range(620).selectExpr("CASE WHEN id < 500 THEN 0 WHEN id > 550 THEN id END AS key", "id AS share")
+    with scoped_settings(spark, NO_BROADCAST):
+        pairs = joins.tiled_left_join(left, right, ["key"], tile_rows=64)
+        assert rows_of(pairs) == rows_of(left.join(right, "key", "left"))
+        per_task = rows_of(pairs.select(F.spark_partition_id()))
+    assert max(per_task.values()) < 0.2 * per_task.total()

@@ -14,9 +14,10 @@ from tests.odd_rows import extract
 from tierlake.functions.times import time_literal
 from tierlake.queries import broker, warehouse, weather
 from tierlake.queries.workspace import new_store, read
-from tierlake.session import work_folder
-from tierlake.streaming import medallion, quality, upserts
-from tierlake.streaming.consumer import batch_statistics, consume, group_table, with_statistics
+from tierlake.session import scoped_settings, work_folder
+from tierlake.sources.extracts import Extracts
+from tierlake.streaming import consumer, medallion, quality, restatement, upserts
+from tierlake.streaming.consumer import consume, group_table
 from tierlake.streaming.readings import MEASURES, MESSAGE_KEY, READING_COLUMNS, parse_readings
 from tierlake.streaming.replay import Replay
 from tierlake.streaming.store import StreamStore
@@ -95,11 +96,15 @@ def test_the_three_hops_can_run_side_by_side(spark):
 
 def test_late_readings_are_dropped_and_counted_and_closed_windows_leave_the_state(spark):
     store, feed = new_store(spark, live=True), made_up_feed(spark, [[0, 11], [2, 9, 30]])
-    query = medallion.summarise_gold(store, parse_readings(with_statistics(feed.stream())))
+    recorder = consumer.ProgressRecorder(store)
+    spark.streams.addListener(recorder)
+    query = medallion.summarise_gold(store, parse_readings(feed.stream()))
     feed.feed(query)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    spark.streams.removeListener(recorder)
     closed = [(START + timedelta(minutes=start), 1, mean) for start, mean in ((0, 0), (5, 9), (10, 11))]
     assert gold_figures(store) == Counter(closed)
-    assert rows_of(batch_statistics(spark, query).select("input_rows", "late_rows")) == Counter([(2, 0), (3, 1)])
+    assert rows_of(recorder.table.read().select("input_rows", "late_rows")) == Counter([(2, 0), (3, 1)])
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
@@ -186,3 +191,52 @@ def test_each_consumer_group_resumes_from_its_own_position(store, messages, odd_
 def test_a_subscription_needs_a_list_of_topics(store, messages, topics):
     with pytest.raises(ValueError, match="at least one topic"):
         consume(store, messages, "group", topics)
+
+
+def test_bounded_batches_give_the_same_rows(spark, store, messages, odd_data, tmp_path):
+    messages.repartition(3).write.parquet(str(tmp_path / "hub_messages.parquet"))
+    stream = Extracts(spark, str(tmp_path)).stream("hub_messages", batch_bytes=1)
+    hops = [*medallion.run_medallion(store, stream, batch_bytes=1)[:2], quality.divert_faulty(store, stream)]
+    assert [hop.lastProgress.batchId for hop in hops] == [2, 2, 2]
+    assert_matches_sql(store.read(medallion.SILVER), weather.PARSED_READINGS_SQL, odd_data)
+    assert_matches_sql(store.read(medallion.GOLD).drop("readings"), weather.WINDOW_AVERAGES_SQL, odd_data)
+    diagnoses = store.stored(quality.QUARANTINE).read().select(*MESSAGE_KEY, "enqueued_time", "reason", "bad_field")
+    assert_matches_sql(diagnoses, weather.FAULTY_MESSAGES_SQL, odd_data)
+
+
+def test_the_figures_of_every_batch_survive_a_stop_in_few_folders(spark, store, outage, monkeypatch):
+    monkeypatch.setattr("tierlake.streaming.store._MERGED_AT_ONCE", 2)
+    feed = made_up_feed(spark, [range(size) for size in range(1, 6)])
+    with scoped_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "3"}):
+        for delivery in feed.deliveries:
+            feed.release(delivery)
+            if delivery == 2:
+                with outage(consumer.INGEST_STATISTICS.name):
+                    consumer.ingest_with_statistics(store, feed.stream())
+            consumer.ingest_with_statistics(store, feed.stream())
+    statistics = store.stored(consumer.INGEST_STATISTICS).read()
+    assert rows_of(statistics.select("batch_id", "input_rows")) == Counter(enumerate(range(1, 6)))
+    assert len(statistics.inputFiles()) == 2 and store.stored(consumer.MESSAGES).read().count() == 15
+
+
+def test_lag_reports_are_neither_lost_nor_repeated_by_a_restart(spark, store, messages, odd_data, outage):
+    def run(interval: timedelta) -> None:
+        consumer.record_lag(store, weather.message_stream(spark, odd_data), messages, "g", topics, interval)
+
+    topics, table = ["weather", "heartbeat"], consumer.lag_table("g")
+    with pytest.raises(ValueError, match="positive"):
+        run(timedelta(0))
+    with outage(table.name, after_writes=3):
+        run(weather.DELIVERY_SPAN)
+    run(weather.DELIVERY_SPAN)
+    assert_matches_sql(store.stored(table).read(), broker.CONSUMER_LAG_SQL, odd_data)
+
+
+def test_restated_gold_equals_gold_without_lateness_and_then_stays(store, messages, odd_data):
+    bronze, gold = messages.where("topic = 'weather'"), store.stored(restatement.RESTATED_GOLD)
+    restatement.add_new_windows(gold, restatement.timely_windows(bronze))
+    restatement.restate_gold(bronze, gold)
+    files = gold.read().inputFiles()
+    restatement.restate_gold(bronze, gold)
+    assert gold.read().inputFiles() == files
+    assert_matches_sql(gold.read().drop("readings", "window_day"), weather.WINDOW_AVERAGES_SQL, odd_data)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -40,7 +41,7 @@ def test_rewriting_partitions_leaves_other_files_and_earlier_readers_alone(spark
     assert len(set(earlier.inputFiles()) & set(table.read().inputFiles())) == 1
     assert rows_of(earlier) == Counter(ROWS)
     assert [Path(folder).name for folder in table.unused_folders()] == ["day=1", "day=__HIVE_DEFAULT_PARTITION__"]
-    assert list(table.past_notes()) == [{"step": 1}, {}]
+    assert table.notes == {"step": 1}
 
 
 def test_a_failed_write_leaves_the_previous_table(lake, table):
@@ -130,3 +131,36 @@ def test_scoped_settings_are_undone_after_an_error(spark):
     with pytest.raises(KeyError), scoped_settings(spark, changes):
         raise KeyError(spark.conf.get("spark.sql.shuffle.partitions"))
     assert spark.conf.getAll == before
+
+
+def test_a_catalog_name_gives_exactly_the_live_rows(spark, lake, outage):
+    named = replace(lake, namespace="published")
+    odd = [(text, 1) for text in ("a/b=c", "50% *", "it's \\", None)]
+    table = named.table("facts").replace(local_rows(spark, odd, "code string, amount int"), ["code"])
+    assert rows_of(spark.table("published.facts")) == Counter(odd)
+    table.replace(local_rows(spark, ROWS, SCHEMA), ["day"])
+    with outage("facts"):
+        table.replace(spark.range(3))
+    assert rows_of(spark.table("published.facts")) == Counter(ROWS)
+
+    lake.table("facts").rewrite({("1",)}, local_rows(spark, [(1, 11)], SCHEMA))
+    named.table("facts").convert("orc")
+    assert rows_of(spark.newSession().table("published.facts")) == Counter([(1, 11), *ROWS[2:]])
+    assert all(path.endswith(".orc") for path in spark.table("published.facts").inputFiles())
+    named.table("facts").drop()
+    assert not [entry for entry in spark.catalog.listTables("published") if not entry.isTemporary]
+
+
+def test_only_superseded_folders_that_this_process_wrote_are_freed(spark, table):
+    foreign = Path(table.path, "data", "tierlake_write=wother")
+    foreign.mkdir()
+    table.rewrite({("1",)}, local_rows(spark, [(1, 11)], SCHEMA))
+    assert [Path(path).name for path in table.free_superseded()] == ["day=1"]
+    assert table.unused_folders() == [str(foreign)]
+    assert rows_of(table.read()) == Counter([(1, 11), *ROWS[2:]])
+
+
+def test_the_newest_version_is_found_after_any_number_of_writes(lake, table):
+    for number in range(10):
+        table.annotate({"number": number})
+        assert lake.table("facts").notes == {"number": number}

@@ -6,7 +6,8 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 from importlib import import_module
 from pathlib import Path
 
@@ -15,26 +16,38 @@ from pyspark.sql import DataFrame, SparkSession
 from tierlake.functions.times import current_run_hour
 from tierlake.operators.loads import newest_load
 from tierlake.plans import warehouse
-from tierlake.plans.backfill import copy_slices
-from tierlake.plans.control import CONTROL_TABLE, NewTable, Selection, add_from_template, promote
+from tierlake.plans.backfill import DEFAULT_STEPS, copy_slices
+from tierlake.plans.chain import ChainFailed, LayerChain, curated_feeds, landed_dates
+from tierlake.plans.control import (
+    CONTROL_TABLE,
+    NewTable,
+    Selection,
+    add_from_template,
+    promote,
+    table_loads,
+    work_rows,
+)
 from tierlake.plans.curated import CuratedLayer, calendar_rules
 from tierlake.plans.facts import FACTS, publish_fact
+from tierlake.plans.inventory import repair_history
 from tierlake.plans.invoice_flow import InvoiceFlow
 from tierlake.plans.loading import repair_layout
 from tierlake.plans.raw import RawLayer
+from tierlake.plans.refresh import WarehouseRefresh
+from tierlake.plans.routes import Routes
 from tierlake.plans.run_log import RunLog
 from tierlake.plans.runs import LoadFailed
 from tierlake.plans.semantic import SemanticLayer, dedupe_in_place
 from tierlake.plans.skew_study import DEFAULT_SALTS, compare_strategies
-from tierlake.session import build_session
+from tierlake.session import build_session, free_materialized
 from tierlake.sources.broker import FolderBroker, KafkaBroker, numbered_records
 from tierlake.sources.extracts import Extracts
 from tierlake.sources.mapping import mapping_in_control, read_mapping_csv
-from tierlake.sources.table import Lakehouse, StoredTable
-from tierlake.streaming import medallion, quality, upserts
-from tierlake.streaming.consumer import consume
+from tierlake.sources.small_lists import MAX_LIST_LENGTH
+from tierlake.sources.table import Lakehouse, MissingTable, StoredTable
+from tierlake.streaming import consumer, medallion, quality, restatement, upserts
 from tierlake.streaming.readings import WEATHER_TOPIC
-from tierlake.streaming.store import StreamStore
+from tierlake.streaming.store import BATCH_BYTES, BATCH_RECORDS, StreamStore
 
 Job = Callable[[SparkSession, Namespace], None]
 
@@ -46,7 +59,10 @@ WEATHER_STREAMS = {
     "distinct-readings": quality.drop_redeliveries,
     "payload-fields": quality.track_payload_fields,
     "latest-readings": upserts.keep_latest_readings,
+    "ingest-statistics": consumer.ingest_with_statistics,
 }
+# Their watermark would drop waiting messages if a backlog were cut into batches.
+_ONE_BACKLOG = ("station-hours", "station-sessions")
 
 _ARGUMENTS = {
     "table": {"help": "the name of a table"},
@@ -61,6 +77,13 @@ _ARGUMENTS = {
     "statement": {"help": "a Spark SQL query"},
     "query": {"help": "a function in tierlake.queries, such as skew.skew_key_profile"},
     "--lake": {"required": True, "help": "the folder that holds the tables"},
+    "--table-format": {"default": "parquet", "help": "the file format of new tables"},
+    "--namespace": {"help": "keep the tables under their names in this schema of Spark's catalog"},
+    "--free-storage": {"action": "store_true", "help": "at the end, delete what this command wrote and superseded"},
+    "--environment": {"help": "keep raw and curated tables in a folder per workspace and layer of this environment"},
+    "--folder": {"nargs": 3, "action": "append", "default": [], "metavar": ("WORKSPACE", "LAYER", "PATH")},
+    "--keep-load-times": {"action": "store_true", "help": "land an extract's loads under their own times"},
+    "--sid": {"required": True, "help": "the column that identifies a version"},
     "--to": {"required": True, "help": "the folder that holds the other environment's tables"},
     "--extracts": {"required": True, "help": "the folder of source extracts"},
     "--format": {"default": "parquet", "help": "the file format of the extracts"},
@@ -74,14 +97,14 @@ _ARGUMENTS = {
     "--source-tables": {"nargs": "+", "help": "only those of these source tables"},
     "--control-id": {"type": int, "help": "take this control row instead of a topic"},
     "--mapping-csv": {"help": "the field mapping to store if there is none; by default the control table's"},
-    "--dates": {"default": "date_dim", "help": "the raw date table that gives invoice lines their calendar keys"},
+    "--dates": {"help": "the table that gives invoice lines their calendar keys; by default the landed date_dim"},
     "--target-table": {"help": "only the merges into this table"},
     "--source": {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "TABLE"), "help": "where to read"},
     "--partition-by": {"nargs": "*", "default": [], "help": "the columns by which the table is stored"},
     "--key": {"required": True, "help": "the key column"},
     "--keys": {"nargs": "+", "required": True, "help": "the key columns"},
     "--already-loaded": {"nargs": "+", "default": [], "help": "the key values that need no copying"},
-    "--steps": {"type": int, "default": 1, "help": "the number of writes; a stop loses the work of one at most"},
+    "--steps": {"type": int, "default": DEFAULT_STEPS, "help": "the number of writes; a stop keeps those done"},
     "--stop-after": {"type": int, "help": "end the run after this many writes"},
     "--destination": {"nargs": 2, "required": True, "metavar": ("WORKSPACE", "LAKEHOUSE")},
     "--new": {"nargs": 3, "action": "append", "required": True, "metavar": ("SOURCE", "KEY", "TARGET")},
@@ -94,12 +117,17 @@ _ARGUMENTS = {
     "--group": {"help": "the consumer group; by default the stream's name"},
     "--prefix": {"default": "", "help": "goes before the bronze, silver and gold namespaces"},
     "--live": {"action": "store_true", "help": "keep running instead of stopping when caught up"},
+    "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "the most that one batch reads from an archive"},
+    "--batch-records": {"type": int, "default": BATCH_RECORDS, "help": "the most that one batch reads from a broker"},
+    "--minutes": {"type": float, "default": 360, "help": "the time between two reports"},
 }
+_LAKE = ["--lake", "--table-format", "--namespace", "--free-storage"]
 _SELECTION = [f"--{field.name.replace('_', '-')}" for field in fields(Selection)]
-_RUN = ["--lake", "--source-name", "--run-time", *_SELECTION]
+_ROUTES = ["--environment", "--folder"]
+_RUN = [*_LAKE, *_ROUTES, "--source-name", "--run-time", *_SELECTION]
 _EXTRACTS = ["--extracts", "--format"]
 _BROKER = ["--broker", "--username", "--password-file"]
-_STREAM = ["--lake", "--prefix", "--live", "--archive", *_BROKER]
+_STREAM = ["--lake", "--prefix", "--live", "--archive", "--batch-bytes", "--batch-records", *_BROKER]
 
 logger = logging.getLogger(__name__)
 _parser = ArgumentParser(prog="tierlake", description=__doc__)
@@ -117,8 +145,19 @@ def _command(name: str, *arguments: str) -> Callable[[Job], Job]:
     return register
 
 
+def _lake(spark: SparkSession, args: Namespace) -> Lakehouse:
+    return Lakehouse(spark, args.lake, args.table_format, args.namespace)
+
+
+def _routes(spark: SparkSession, args: Namespace) -> Routes:
+    if not (args.environment or args.folder):
+        return Routes()
+    folders = {(workspace, layer): path for workspace, layer, path in args.folder}
+    return Routes.of(_table(spark, args, CONTROL_TABLE).read(), args.environment or "prod", args.lake, folders)
+
+
 def _table(spark: SparkSession, args: Namespace, name: str) -> StoredTable:
-    return Lakehouse(spark, args.lake).table(name)
+    return _lake(spark, args).table(name)
 
 
 def _source_reader(spark: SparkSession, args: Namespace) -> Callable[[str], DataFrame]:
@@ -130,6 +169,35 @@ def _run_scope(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Selecti
     return _table(spark, args, CONTROL_TABLE).read(), selection, args.run_time or current_run_hour(spark)
 
 
+def _raw_layer(spark: SparkSession, args: Namespace) -> RawLayer:
+    read_extract = Extracts(spark, args.extracts, args.format).read_as_delivered
+    return RawLayer(_lake(spark, args), args.source_name, read_extract, _routes(spark, args), args.keep_load_times)
+
+
+def _curated_layer(spark: SparkSession, args: Namespace, control: DataFrame) -> CuratedLayer:
+    lake, routes = _lake(spark, args), _routes(spark, args)
+
+    def read_dates() -> DataFrame:
+        dates = lake.table(args.dates).read() if args.dates else landed_dates(control, lake, routes)
+        if dates is None:
+            raise MissingTable("no control row has landed date_dim; name a table with --dates")
+        return newest_load(dates)
+
+    return CuratedLayer(lake, args.source_name, calendar_rules(read_dates), routes=routes)
+
+
+def _first_mapping(spark: SparkSession, args: Namespace, control: DataFrame) -> DataFrame:
+    return read_mapping_csv(spark, args.mapping_csv) if args.mapping_csv else mapping_in_control(control)
+
+
+def _free_storage(spark: SparkSession, args: Namespace) -> None:
+    routed = _routes(spark, args).folders.values() if "environment" in args else ()
+    for root in {args.lake, *routed}:
+        for table in Lakehouse(spark, root).tables().values():
+            table.free_superseded()
+    free_materialized(spark)
+
+
 def _kafka(args: Namespace) -> KafkaBroker:
     if not args.broker:
         _parser.error("name a --broker, or the folder that stands in for it")
@@ -144,109 +212,146 @@ def _publisher(spark: SparkSession, args: Namespace) -> FolderBroker | KafkaBrok
 def _run_stream(
     spark: SparkSession, args: Namespace, topics: Sequence[str], start: Callable[[StreamStore, DataFrame], object]
 ) -> None:
+    is_bounded = vars(args).get("stream") not in _ONE_BACKLOG
     if args.archive:
-        messages = Extracts(spark, args.archive).stream("hub_messages")
+        messages = Extracts(spark, args.archive).stream("hub_messages", args.batch_bytes if is_bounded else None)
     else:
-        messages = _kafka(args).subscribe(spark, args.group or args.stream, topics)
-    start(StreamStore(spark, args.lake, args.prefix, args.live), messages)
+        group = args.group or args.stream
+        messages = _kafka(args).subscribe(spark, group, topics, args.batch_records if is_bounded else 0)
+    store = StreamStore(spark, args.lake, args.prefix, args.live)
+    if args.live:
+        spark.streams.addListener(consumer.ProgressRecorder(store))
+    start(store, messages)
     if args.live:
         spark.streams.awaitAnyTermination()
 
 
-@_command("import", "table", "--lake", *_EXTRACTS, "--partition-by")
+@_command("import", "table", *_LAKE, *_EXTRACTS, "--partition-by")
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Store an extract, such as the control table, as a table of the same name."""
     extract = Extracts(spark, args.extracts, args.format).read_as_delivered(args.table)
     _table(spark, args, args.table).replace(extract, args.partition_by)
 
 
-@_command("raw", *_RUN, *_EXTRACTS)
+@_command("raw", *_RUN, *_EXTRACTS, "--keep-load-times")
 def _raw(spark: SparkSession, args: Namespace) -> None:
     """Land the extracts that the control table names in the raw layer."""
-    read_extract = Extracts(spark, args.extracts, args.format).read_as_delivered
-    RawLayer(Lakehouse(spark, args.lake), args.source_name, read_extract).run(*_run_scope(spark, args))
+    _raw_layer(spark, args).run(*_run_scope(spark, args))
 
 
 @_command("curated", *_RUN, "--mapping-csv", "--dates")
 def _curated(spark: SparkSession, args: Namespace) -> None:
     """Apply the new loads of the raw tables to the versioned curated tables."""
-    control, selection, run_time = _run_scope(spark, args)
-    mapping = read_mapping_csv(spark, args.mapping_csv) if args.mapping_csv else mapping_in_control(control)
-    rules = calendar_rules(lambda: newest_load(_table(spark, args, args.dates).read()))
-    CuratedLayer(Lakehouse(spark, args.lake), args.source_name, rules).run(control, selection, run_time, mapping)
+    control, *scope = _run_scope(spark, args)
+    _curated_layer(spark, args, control).run(control, *scope, _first_mapping(spark, args, control))
+
+
+@_command("chain", *_RUN, *_EXTRACTS, "--keep-load-times", "--mapping-csv", "--dates")
+def _chain(spark: SparkSession, args: Namespace) -> None:
+    """Run raw, curated and semantic as one, and show the control totals of every table."""
+    control, *scope = _run_scope(spark, args)
+    chain = LayerChain(_raw_layer(spark, args), _curated_layer(spark, args, control))
+    try:
+        chain.run(control, *scope, _first_mapping(spark, args, control)).show(MAX_LIST_LENGTH)
+    except ChainFailed as failure:
+        failure.totals.show(MAX_LIST_LENGTH)
+        raise
 
 
-@_command("semantic", "--lake", "--target-table")
+@_command("semantic", *_LAKE, *_ROUTES, "--target-table")
 def _semantic(spark: SparkSession, args: Namespace) -> None:
-    """Create or merge the semantic tables that the control table names."""
-    lake = Lakehouse(spark, args.lake)
-    results = SemanticLayer(lake, lake.find).run(lake.table(CONTROL_TABLE).read(), args.target_table)
+    """Create or merge the semantic tables that the control table names, from the curated tables of their sources."""
+    lake, control = _lake(spark, args), _table(spark, args, CONTROL_TABLE).read()
+    feeds = curated_feeds(CuratedLayer(lake, "", {}, routes=_routes(spark, args)), work_rows(table_loads(control)))
+    results = SemanticLayer(lake, lake.find, feeds).run(control, args.target_table)
+    if results and all(result.outcome == "missing" for _, result in results):
+        raise LoadFailed("no semantic table has a source")
     errors = [f"control row {row.control_id}: {result.error}" for row, result in results if result.error]
     if errors:
         raise LoadFailed("; ".join(errors))
 
 
-@_command("fact", "fact", "--lake", "--source")
+@_command("fact", "fact", *_LAKE, "--source")
 def _fact(spark: SparkSession, args: Namespace) -> None:
     """Rebuild one of the semantic facts from its curated sources."""
-    publish_fact(Lakehouse(spark, args.lake), args.fact, _source_reader(spark, args))
+    publish_fact(_lake(spark, args), args.fact, _source_reader(spark, args))
 
 
-@_command("warehouse", "upsert", "--lake", "--source")
+@_command("warehouse", "upsert", *_LAKE, "--source")
 def _warehouse(spark: SparkSession, args: Namespace) -> None:
     """Upsert the staged loads that a warehouse table does not have yet."""
     warehouse.UPSERTS[args.upsert](_table(spark, args, args.upsert), _source_reader(spark, args))
 
 
-@_command("invoices", "--lake", "--source-name", *_EXTRACTS)
+@_command("refresh", *_LAKE, "--source")
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Refresh all warehouse tables load after load, the dimensions before the facts, and record control totals."""
+    WarehouseRefresh(_lake(spark, args), _source_reader(spark, args)).catch_up()
+
+
+@_command("invoices", *_LAKE, "--source-name", *_EXTRACTS)
 def _invoices(spark: SparkSession, args: Namespace) -> None:
     """Take the new invoice loads through all four layers, and record control totals."""
     extracts = Extracts(spark, args.extracts, args.format)
-    flow = InvoiceFlow(Lakehouse(spark, args.lake), extracts.read("date_dim"), args.source_name)
+    flow = InvoiceFlow(_lake(spark, args), extracts.read("date_dim"), args.source_name)
     flow.catch_up(extracts.read("invoice_detail"))
 
 
-@_command("copy", "table", "target", "--lake")
+@_command("copy", "table", "target", *_LAKE)
 def _copy(spark: SparkSession, args: Namespace) -> None:
     """Replace a table, such as a semantic dimension, by a straight copy of another."""
     source = _table(spark, args, args.table)
     _table(spark, args, args.target).replace(source.read(), source.partition_by, shuffle=False)
 
 
-@_command("backfill", "table", "--lake", "--to", "--key", "--already-loaded", "--steps", "--stop-after")
+@_command("backfill", "table", *_LAKE, "--to", "--key", "--already-loaded", "--steps", "--stop-after")
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Copy a large table to another environment by the values of a key, resuming after a stop."""
-    source, target = _table(spark, args, args.table).read(), Lakehouse(spark, args.to).table(args.table)
-    logger.info("copied %s", copy_slices(source, target, args.key, args.already_loaded, args.steps, args.stop_after))
+    source, target = _table(spark, args, args.table), Lakehouse(spark, args.to, args.table_format).table(args.table)
+    options = (args.already_loaded, args.steps, args.stop_after, source.partition_by)
+    logger.info("copied %s", copy_slices(source.read(), target, args.key, *options))
 
 
-@_command("promote", "--lake", "--to", "--destination")
+@_command("promote", *_LAKE, "--to", "--destination")
 def _promote(spark: SparkSession, args: Namespace) -> None:
     """Replace another environment's control table by this one's, pointed at its workspace and lakehouse."""
     promoted = promote(_table(spark, args, CONTROL_TABLE).read(), *args.destination)
-    Lakehouse(spark, args.to).table(CONTROL_TABLE).replace(promoted)
+    Lakehouse(spark, args.to, args.table_format).table(CONTROL_TABLE).replace(promoted)
 
 
-@_command("register", "--lake", "--new")
+@_command("register", *_LAKE, "--new")
 def _register(spark: SparkSession, args: Namespace) -> None:
     """Add tables to the control table, as copies of its newest row."""
     control = _table(spark, args, CONTROL_TABLE)
     control.replace(add_from_template(control.read(), [NewTable(*table) for table in args.new]))
 
 
-@_command("repair-layout", "table", "--lake", "--partition-by")
+@_command("repair-layout", "table", *_LAKE, "--partition-by")
 def _repair_layout(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a table unless it is partitioned by the wanted columns."""
     logger.info("rewritten: %s", repair_layout(_table(spark, args, args.table), args.partition_by))
 
 
-@_command("dedupe", "table", "--lake", "--keys")
+@_command("repair-history", "table", *_LAKE, "--keys", "--sid")
+def _repair_history(spark: SparkSession, args: Namespace) -> None:
+    """End overlapping versions, and move those that cannot be placed to the table <table>_rejects."""
+    table, rejects = (_table(spark, args, name) for name in (args.table, f"{args.table}_rejects"))
+    repair_history(table, rejects, args.keys, args.sid).groupBy("repair_action").count().show()
+
+
+@_command("convert", "table", *_LAKE)
+def _convert(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a table in the --table-format."""
+    _table(spark, args, args.table).convert(args.table_format)
+
+
+@_command("dedupe", "table", *_LAKE, "--keys")
 def _dedupe(spark: SparkSession, args: Namespace) -> None:
     """Leave one row per key in a table."""
     dedupe_in_place(_table(spark, args, args.table), args.keys)
 
 
-@_command("compact", "table", "--lake")
+@_command("compact", "table", *_LAKE)
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files that appends have left in a table, and list the folders that it no longer uses."""
     table = _table(spark, args, args.table)
@@ -254,16 +359,16 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     print(*table.unused_folders(), sep="\n")
 
 
-@_command("drop", "table", "--lake")
+@_command("drop", "table", *_LAKE)
 def _drop(spark: SparkSession, args: Namespace) -> None:
     """Make a table absent if it exists. Its files stay."""
     _table(spark, args, args.table).drop()
 
 
-@_command("clear-errors", "--lake")
+@_command("clear-errors", *_LAKE)
 def _clear_errors(spark: SparkSession, args: Namespace) -> None:
     """Delete from the run log the failures of every run that also succeeded."""
-    RunLog(Lakehouse(spark, args.lake)).clear_errors()
+    RunLog(_lake(spark, args)).clear_errors()
 
 
 @_command("weather", "stream", "--group", *_STREAM)
@@ -275,10 +380,27 @@ def _weather(spark: SparkSession, args: Namespace) -> None:
 @_command("consume", "group", "topics", *_STREAM)
 def _consume(spark: SparkSession, args: Namespace) -> None:
     """Deliver the messages of some topics as text to the consumer group's table."""
-    _run_stream(spark, args, args.topics, lambda store, messages: consume(store, messages, args.group, args.topics))
+    _run_stream(spark, args, args.topics, partial(consumer.consume, group=args.group, topics=args.topics))
+
+
+@_command("lag", "group", "topics", "--lake", "--prefix", "--extracts", "--minutes")
+def _lag(spark: SparkSession, args: Namespace) -> None:
+    """Store a consumer group's position and backlog per partition at every interval of the archived messages."""
+    store, archive = StreamStore(spark, args.lake, args.prefix), Extracts(spark, args.extracts)
+    messages, broker_log = archive.stream("hub_messages"), archive.read("hub_messages")
+    consumer.record_lag(store, messages, broker_log, args.group, args.topics, timedelta(minutes=args.minutes))
+
+
+@_command("restate", "--lake", "--prefix")
+def _restate(spark: SparkSession, args: Namespace) -> None:
+    """Bring the restated gold table up to date: add the stream's new windows, and repair those with late readings."""
+    store = StreamStore(spark, args.lake, args.prefix)
+    gold = store.stored(restatement.RESTATED_GOLD)
+    restatement.add_new_windows(gold, store.read(medallion.GOLD))
+    restatement.restate_gold(store.read(medallion.BRONZE), gold).show()
 
 
-@_command("publish", "table", "topic", "--lake", "--broker-folder", *_BROKER)
+@_command("publish", "table", "topic", *_LAKE, "--broker-folder", *_BROKER)
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Send each row of a table to a topic as one keyless JSON message."""
     _publisher(spark, args).publish(_table(spark, args, args.table).read(), args.topic)
@@ -290,17 +412,17 @@ def _probe(spark: SparkSession, args: Namespace) -> None:
     _publisher(spark, args).send(numbered_records(spark), args.topic)
 
 
-@_command("skew-study", "table", "dimension", "--lake", "--key", "--salts")
+@_command("skew-study", "table", "dimension", *_LAKE, "--key", "--salts")
 def _skew_study(spark: SparkSession, args: Namespace) -> None:
     """Time the join of two tables under each remedy for skew."""
     fact, dimension = (_table(spark, args, name).read() for name in (args.table, args.dimension))
     compare_strategies(fact, dimension, args.key, [], args.salts).show(truncate=False)
 
 
-@_command("sql", "statement", "--lake")
+@_command("sql", "statement", *_LAKE)
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Show the first rows of a query over the stored tables."""
-    Lakehouse(spark, args.lake).register_views()
+    _lake(spark, args).register_views()
     spark.sql(args.statement).show(truncate=False)
 
 
@@ -316,9 +438,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tierlake").setLevel(logging.INFO)
+    spark = spark or build_session()
     try:
-        args.job(spark or build_session(), args)
+        args.job(spark, args)
     except LoadFailed as failure:
         logger.error("%s", failure)
         return 1
+    finally:
+        if vars(args).get("free_storage"):
+            _free_storage(spark, args)
     return 0

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.operators.sketches import heavy_keys
-from tierlake.session import shuffle_partitions
+from tierlake.session import materialize, shuffle_partitions
 from tierlake.sources.small_lists import collect_bounded
 
 SALT = "salt"
@@ -16,6 +16,9 @@ SALT = "salt"
 # A few megabytes of keys and codes, and more than two centuries of days.
 MAX_BROADCAST_ROWS = 100_000
 
+# Up to this many matches per row, a join's output stays in proportion to the input that adaptive execution sees.
+_HARMLESS_FAN_OUT = 8
+
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Have a join broadcast a narrow lookup if a count shows it to be small, and otherwise leave the choice to Spark.
@@ -71,16 +74,43 @@ def heavy_key_join(
 ) -> DataFrame:
     """An inner join that splits only the heavy keys, so only their dimension rows are copied.
 
-    Unless ``heavy_values`` names them, one pass over the key column finds every key with 1% of the rows,
-    of which a sketch returns at most 200. ``salts`` defaults to four per shuffle partition, which spreads
-    a heavy key evenly over all of them. The salt hashes the row and the task that read it, so exact
+    Unless ``heavy_values`` names them, one pass over the key column finds every key with 1% of the rows or
+    with more than fill one shuffle partition, down to a share of 1 in 10,000. ``salts`` defaults to four per
+    shuffle partition, which spreads a heavy key evenly. The salt hashes the row and the task that read it, so exact
     copies of one row are spread too, and a task that is run again repeats its choices.
     """
     if heavy_values is None:
-        heavy_values = [row.key_value for row in collect_bounded(heavy_keys(fact, [key]), "heavy keys")]
+        share = 1 / min(max(shuffle_partitions(fact.sparkSession), 100), 10_000)
+        heavy_values = [row.key_value for row in collect_bounded(heavy_keys(fact, [key], share), "heavy keys")]
     salts = salts or 4 * shuffle_partitions(fact.sparkSession)
     is_heavy = F.col(key).isin(list(heavy_values))
     row_salt = F.when(is_heavy, F.pmod(F.hash("*", F.spark_partition_id()), F.lit(salts))).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0))
     copies = dimension.withColumn("_salt", F.explode(every_salt))
     return fact.dropna(subset=key).withColumn("_salt", row_salt).join(copies, [key, "_salt"]).drop("_salt")
+
+
+def tiled_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 256) -> DataFrame:
+    """A left join in which a key may have very many rows on both sides.
+
+    Adaptive execution judges by the input, and would leave all pairs of such a key to one task. Here they are cut
+    into tiles of about ``tile_rows`` rows from each side, and the tiles are dealt over all shuffle partitions.
+    """
+    fan_out = right.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("_right"))
+    heavy = materialize(fan_out.where(F.col("_right") > _HARMLESS_FAN_OUT), "heavy_keys")
+    if heavy.isEmpty():
+        return left.join(right, list(keys), "left")
+    sizes = left.join(broadcast_if_small(heavy), list(keys)).groupBy(*heavy.columns).agg(F.count("*").alias("_left"))
+    sizes = broadcast_if_small(materialize(sizes, "heavy_keys"))
+    tile = [*keys, "_left_strip", "_right_strip"]
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_strips, other_strips = (F.ceil(F.col(side) / tile_rows) for side in (own, other))
+        strip = F.pmod(F.xxhash64(*rows.columns), own_strips).alias(f"{own}_strip")
+        every_strip = F.explode(F.sequence(F.lit(0), other_strips - 1)).alias(f"{other}_strip")
+        tiled = rows.join(sizes, list(keys)).select(*rows.columns, strip, every_strip)
+        return tiled.repartition(shuffle_partitions(rows.sparkSession), *tile)
+
+    pairs = in_tiles(left, "_left", "_right").join(never_broadcast(in_tiles(right, "_right", "_left")), tile)
+    light_left, light_right = (rows.join(sizes, list(keys), "left_anti") for rows in (left, right))
+    return light_left.join(light_right, list(keys), "left").unionByName(pairs.drop(*tile[-2:]))

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.functions.times import time_literal
 from tierlake.sources.small_lists import collect_bounded
 
 LOAD_TIME = "last_loaded_ts"
+# Where a raw table keeps the load time that a row had in its extract.
+SOURCE_LOAD_TIME = "source_loaded_ts"
 
 
 def load_times(rows: DataFrame) -> list[datetime]:
@@ -24,9 +27,10 @@ def load_at(rows: DataFrame, load_time: datetime) -> DataFrame:
     return rows.where(F.col(LOAD_TIME) == time_literal(load_time))
 
 
-def loads_after(rows: DataFrame, load_time: datetime | None) -> DataFrame:
-    """The rows of the loads that follow one, or of all loads if there is none to follow."""
-    return rows if load_time is None else rows.where(F.col(LOAD_TIME) > time_literal(load_time))
+def is_among_loads(times: Iterable[datetime]) -> Column:
+    """Whether a row belongs to one of these loads."""
+    listed = ", ".join(f"TIMESTAMP_NTZ '{time.isoformat()}'" for time in times)
+    return F.expr(f"{LOAD_TIME} IN ({listed})" if listed else "false")
 
 
 def newest_load(rows: DataFrame) -> DataFrame:

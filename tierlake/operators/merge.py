@@ -2,49 +2,58 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructField, StructType
 
-from tierlake.functions.columns import all_present
+from tierlake.functions.columns import all_present, quoted
 from tierlake.operators.dedupe import greatest_per_key
 from tierlake.operators.joins import absent_from, lookup_join, never_broadcast
 
-# Working columns: what a merge does with a key, and that key's values on each side as a struct.
+# Working columns: what a merge does with a key, and the values that are offered for it as a struct.
 CHANGE = "_change"
-STORED = "_stored"
 OFFERED = "_offered"
 
 
-def compare_by_key(
-    target: DataFrame, incoming: DataFrame, keys: Sequence[str], stamps: Collection[str] = ()
-) -> DataFrame:
-    """One row per key of either side, both of which hold one row per key.
-
-    The other columns of ``incoming`` come packed as ``STORED`` and ``OFFERED``, null on a side that lacks
-    the key. ``CHANGE`` is 'new', 'updated', 'unchanged' (equal but for ``stamps``, null equalling null),
-    or null for a stored key that did not come.
-    """
-    values = [name for name in incoming.columns if name not in keys]
-    packed = F.struct(*values)
-    sides = target.withColumn(STORED, packed).drop(*values).join(
-        incoming.select(*keys, packed.alias(OFFERED)), list(keys), "full"
-    )
-    compared = [name for name in values if name not in stamps]
-    stored, offered = (F.struct(*[F.col(side)[name] for name in compared]) for side in (STORED, OFFERED))
-    change = F.when(F.isnull(STORED), "new").when(stored == offered, "unchanged").otherwise("updated")
-    return sides.withColumn(CHANGE, F.when(F.isnotnull(OFFERED), change))
+def _content_hash(columns: Iterable[StructField]) -> Column:
+    """A hash of the values. Spark's own skips nulls, and so could not tell (null, 5) from (5, null)."""
+    parts = [F.lit(0)]
+    for column in columns:
+        value = F.col(quoted(column.name))
+        parts += [value.isNull(), value, *([] if isinstance(column.dataType, AtomicType) else [value.cast("string")])]
+    return F.xxhash64(*parts)
 
 
-def upsert(target: DataFrame, incoming: DataFrame, keys: Sequence[str], stamps: Collection[str] = ()) -> DataFrame:
-    """``target`` overwritten by ``incoming``, nulls included, with new keys added and each key's ``CHANGE``.
+def classify(
+    stored: DataFrame,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    stamps: Collection[str] = (),
+    carried: Sequence[str] = (),
+    expires: Column | None = None,
+) -> DataFrame:
+    """The incoming rows with what each does in ``CHANGE``. Both sides hold one row per key, in the same types.
 
-    Columns that ``incoming`` lacks keep their stored value. See ``compare_by_key`` for the rest.
+    A row is 'new', 'updated', 'restamped' (equal but for ``stamps``) or 'unchanged', null equalling null, and it
+    gets the stored row's ``carried`` columns. A stored key that did not come is added as 'expired' if ``expires``
+    holds for its row. Stored rows cross the shuffle as their key and two 64-bit hashes.
     """
-    merged = compare_by_key(target, incoming, keys, stamps).withColumn("_row", F.coalesce(OFFERED, STORED))
-    return merged.select("*", "_row.*").select(*target.columns, CHANGE)
+    values = [column for column in incoming.schema if column.name not in keys]
+    content, stamp = (_content_hash(c for c in values if (c.name in stamps) == wanted) for wanted in (False, True))
+    hashes = F.struct(content.alias("content"), stamp.alias("stamp"))
+    absence = F.when(F.lit(False) if expires is None else expires, "expired")
+    brief = never_broadcast(stored.select(*keys, *carried, hashes.alias("_old"), absence.alias("_absence")))
+    sides = incoming.withColumn("_new", hashes).join(brief, list(keys), "left" if expires is None else "full")
+    change = (
+        F.when(F.isnull("_new"), F.col("_absence"))
+        .when(F.isnull("_old"), "new")
+        .when(F.col("_old.content") != F.col("_new.content"), "updated")
+        .when(F.col("_old.stamp") != F.col("_new.stamp"), "restamped")
+        .otherwise("unchanged")
+    )
+    return sides.withColumn(CHANGE, change).where(F.isnotnull(CHANGE)).drop("_old", "_new", "_absence")
 
 
 def classify_by_flag(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

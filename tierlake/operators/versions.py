@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tierlake.functions.columns import all_present, is_true
 from tierlake.functions.times import time_literal
 from tierlake.operators.dedupe import greatest_per_key
-from tierlake.operators.merge import CHANGE, OFFERED, STORED, compare_by_key, upsert
+from tierlake.operators.merge import CHANGE
 
 VERSION_SID = "version_sid"
 START = "effective_start_date"
@@ -31,36 +31,49 @@ def versioned_schema(business: StructType) -> StructType:
     return schema.add(START, "timestamp_ntz").add(END, "timestamp_ntz").add("is_current", "boolean")
 
 
-def next_versions(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], load_time: datetime, expire_absent: bool
-) -> DataFrame:
-    """The versions after a load that holds one row per key.
+def opened(rows: DataFrame, load_time: datetime) -> DataFrame:
+    """The rows as versions that a load opens. They have no ``version_sid`` yet."""
+    return rows.withColumns({START: time_literal(load_time), "is_current": F.lit(True)})
 
-    A key without an open version opens one. A row that differs from the open version, null equalling
-    null, closes it and opens another. With ``expire_absent``, open versions that the load lacks are
-    closed. New versions have no ``version_sid`` yet. One row per affected key has ``CHANGE`` set to
-    'new', 'updated', 'unchanged' or 'expired'. Closed versions bypass the join.
+
+def closed_where(versions: DataFrame, condition: Column, load_time: datetime) -> DataFrame:
+    """The versions, of which the open ones that meet the condition end with a load, but not before they start."""
+    closes = is_true(condition & F.col("is_current"))
+    end = F.when(closes, F.greatest(START, time_literal(load_time))).otherwise(F.col(END))
+    return versions.withColumns({END: end, "is_current": F.col("is_current") & ~closes})
+
+
+def replayed(deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The versions that incremental loads make, from one row per key and load with the load's time as its start.
+
+    Each row gets its ``CHANGE``. Those that are 'unchanged' are no versions. A key has no more rows than there are
+    loads, so none is heavy.
     """
-    compared = compare_by_key(stored.where("is_current").drop(END, "is_current"), incoming, keys)
-    if expire_absent:
-        compared = compared.fillna({CHANGE: "expired"})
-
-    # An updated key gives two rows, its stored version and the one that it opens. Any other gives one.
-    change, opens, now = F.col(CHANGE), F.col("_opens"), time_literal(load_time)
-    is_update = change == "updated"
-    row_opens = F.when(is_update, F.lit([False, True])).otherwise(F.array(F.isnull(STORED)))
-    end = F.when(~opens & change.isin("updated", "expired"), now)
-    versions = compared.withColumn("_opens", F.explode(row_opens)).select(
-        F.when(~opens, F.col(VERSION_SID)).alias(VERSION_SID),
-        *keys,
-        F.when(opens, F.col(OFFERED)).otherwise(F.col(STORED)).alias("_values"),
-        F.when(opens, now).otherwise(F.col(START)).alias(START),
-        end.alias(END),
-        end.isNull().alias("is_current"),
-        F.when(opens | ~is_update, change).alias(CHANGE),
+    values = F.struct(F.lit(0), *[name for name in deliveries.columns if name not in (*keys, START)])
+    of_key = Window.partitionBy(*keys)
+    before = F.lag(values).over(of_key.orderBy(START))
+    change = F.when(before.isNull(), "new").when(before == values, "unchanged").otherwise("updated")
+    later = of_key.orderBy(F.desc(START)).rowsBetween(Window.unboundedPreceding, -1)
+    end = F.min(F.when(F.col(CHANGE) != "unchanged", F.col(START))).over(later)
+    return deliveries.withColumn(CHANGE, change).withColumns({END: end, "is_current": end.isNull()})
+
+
+def version_differences(before: DataFrame, after: DataFrame, keys: Sequence[str], shown: Sequence[str]) -> DataFrame:
+    """The versions that are 'added', 'removed' or 'redated' between two states of a table, with both their ends."""
+    identity = [*keys, START]
+    old, new = (
+        rows.select(*identity, F.struct(END, *shown).alias(side)) for rows, side in ((before, "_old"), (after, "_new"))
     )
-    unpacked = versions.select(VERSION_SID, *keys, "_values.*", *PERIOD_COLUMNS, CHANGE)
-    return unpacked.unionByName(stored.where("NOT is_current"), allowMissingColumns=True)
+    old_end, new_end = F.col("_old")[END], F.col("_new")[END]
+    change = F.when(F.isnull("_old"), "added").when(F.isnull("_new"), "removed")
+    differences = old.join(new, identity, "full").select(
+        *identity,
+        change.when(~old_end.eqNullSafe(new_end), "redated").alias("change_type"),
+        old_end.alias("old_end_date"),
+        new_end.alias("new_end_date"),
+        *[F.coalesce("_new", "_old")[name].alias(name) for name in shown],
+    )
+    return differences.dropna(subset="change_type")
 
 
 def with_source_period(rows: DataFrame, start: str, end: str) -> DataFrame:
@@ -72,26 +85,9 @@ def with_source_period(rows: DataFrame, start: str, end: str) -> DataFrame:
     )
 
 
-def next_source_dated_versions(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], load_time: datetime, expire_absent: bool
-) -> DataFrame:
-    """Like ``next_versions``, for a load that went through ``with_source_period``.
-
-    ``keys`` identify one version. A version that comes again is corrected in place and keeps its
-    ``version_sid``. One that the source no longer holds stays, because the curated layer is where the
-    history is kept; with ``expire_absent`` it is closed at the load time if it was still open.
-    """
-    merged = upsert(stored, incoming, keys)
-    if not expire_absent:
-        return merged
-    vanished = F.isnull(CHANGE) & F.col("is_current")
-    return merged.withColumns(
-        {
-            END: F.when(vanished, F.greatest(START, time_literal(load_time))).otherwise(F.col(END)),
-            "is_current": F.col("is_current") & ~vanished,
-            CHANGE: F.when(vanished, "expired").otherwise(F.col(CHANGE)),
-        }
-    )
+def in_force(versions: DataFrame, moment: datetime) -> DataFrame:
+    """The versions that hold at a moment."""
+    return versions.where((F.col(START) <= time_literal(moment)) & ~is_true(F.col(END) <= time_literal(moment)))
 
 
 def changed_by_load(versions: DataFrame, load_time: Column) -> DataFrame:

@@ -2,31 +2,36 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Collection
-from itertools import batched, islice
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.functions.columns import or_zero
+from tierlake.operators.joins import absent_from, broadcast_if_small
+from tierlake.session import materialized, work_folder
+from tierlake.sources.files import remove_if_own
 from tierlake.sources.table import StoredTable
 
+DEFAULT_STEPS = 8
 
-def finished_slices(target: StoredTable) -> list[str]:
-    """The values, as text, whose slices the target holds completely."""
-    return list(target.notes.get("finished", []))
+_STEP = "backfill_step"
 
 
-def pending_slices(source: DataFrame, target: StoredTable, key: str, already_loaded: Collection = ()) -> list[str]:
-    """The non-null values of ``key``, as text, that are neither recorded as finished nor in ``already_loaded``.
+def finished_slices(target: StoredTable) -> set[str]:
+    """The values, as text, whose slices the target holds. A slice's partition appears only once it is whole."""
+    return {value for (value,) in target.partitions}
+
+
+def pending_slices(source: DataFrame, target: StoredTable, key: str, already_loaded: Collection = ()) -> DataFrame:
+    """The non-null values of ``key`` that are neither in the target nor in ``already_loaded``.
 
     The target is created if absent, with one partition per value.
     """
     if target.create_if_absent(source.schema, [key]).partition_by != [key]:
         raise ValueError(f"{target.path} must be partitioned by {key}")
-    done = {None, *finished_slices(target), *map(str, already_loaded)}
-    return sorted(value for (value,) in target.partitions_of(source) if value not in done)
+    wanted = source.select(key).dropna().where(~F.col(key).cast("string").isin(list(map(str, already_loaded))))
+    return absent_from(wanted.distinct(), target.read(), [key])
 
 
 def copy_slices(
@@ -34,23 +39,29 @@ def copy_slices(
     target: StoredTable,
     key: str,
     already_loaded: Collection = (),
-    steps: int = 1,
+    steps: int = DEFAULT_STEPS,
     stop_after: int | None = None,
+    source_partition_by: Sequence[str] = (),
 ) -> list[str]:
-    """Append the pending slices to the target in ``steps`` writes, and return the ones copied.
+    """Append the pending slices to the target in up to ``steps`` writes, and return the ones copied.
 
-    A step's rows and the record of its slices become visible together, so after a stop at any moment a
-    slice is either whole and recorded or absent. More steps lose less work to a stop; each reads only its
-    own slices if the source is partitioned by ``key``. ``stop_after`` ends the run after that many steps,
-    to fit a long copy into several maintenance windows.
+    After a stop at any moment a slice is either whole or absent, and the finished steps are kept. A source that
+    is partitioned by ``key`` is read slice by slice. Any other is read once and staged by step, without a shuffle.
+    ``stop_after`` ends the run after that many steps, to fit a long copy into several maintenance windows.
     """
-    pending = pending_slices(source, target, key, already_loaded)
-    key_type, copied = source.schema[key].dataType, []
-    for values in islice(batched(pending, max(1, math.ceil(len(pending) / steps))), stop_after):
-        rows = source.where(F.col(key).isin([F.lit(value).cast(key_type) for value in values]))
-        target.append(rows, {"finished": [*finished_slices(target), *values]})
-        copied += values
-    return copied
+    pending = pending_slices(source, target, key, already_loaded).repartitionByRange(steps, key)
+    before, staged = finished_slices(target), StoredTable(target.spark, work_folder(target.spark, "backfill"))
+    with materialized(pending.withColumn(_STEP, F.spark_partition_id()), "backfill_plan") as plan:
+        numbers = sorted(number for (number,) in plan.select(_STEP).distinct().collect())[:stop_after]
+        rows = source.join(broadcast_if_small(plan.where(F.col(_STEP).isin(numbers))), key)
+        try:
+            if len(numbers) > 1 and key not in source_partition_by:
+                rows = staged.replace(rows, [_STEP], shuffle=False).read()
+            for number in numbers:
+                target.append(rows.where(F.col(_STEP) == number).drop(_STEP))
+        finally:
+            remove_if_own(target.spark, staged.path)
+    return sorted(finished_slices(target) - before)
 
 
 def reconcile(source: DataFrame, target: DataFrame, key: str, amount: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import NamedTuple
 
@@ -14,11 +14,12 @@ from tierlake.functions.columns import is_true
 from tierlake.operators.loads import load_at
 from tierlake.plans.run_log import successes
 from tierlake.sources.small_lists import collect_bounded
+from tierlake.sources.table import Lakehouse, StoredTable
 
 CONTROL_TABLE = "load_control"
 
-_LOADABLE = """is_enabled AND source_layer = 'OnPrem' AND merge_flag = 0
-               AND source_table IS NOT NULL AND primary_key IS NOT NULL"""
+LOADABLE = """is_enabled AND source_layer = 'OnPrem' AND merge_flag = 0
+              AND source_table IS NOT NULL AND primary_key IS NOT NULL"""
 _MERGEABLE = "is_enabled AND source_layer = 'Curated' AND primary_key IS NOT NULL"
 
 
@@ -57,36 +58,35 @@ class Selection:
 
 
 def _with_stored_name(control: DataFrame, name: Column) -> DataFrame:
-    # Should several rows name one target, the first keeps the name and the others get their id added,
-    # so that two sources are never mixed in one table.
-    is_first = F.col("control_id") == F.min("control_id").over(Window.partitionBy(name))
+    first_id = F.min("control_id").over(Window.partitionBy(F.lower(name)))
     return control.withColumns(
         {
             "primary_key": F.replace("primary_key", F.lit(" ")),
-            "stored_name": F.when(is_first, name).otherwise(F.concat(name, F.lit("_"), "control_id")),
+            "stored_name": name,
+            "name_is_taken": F.col("control_id") > first_id,
         }
     )
 
 
-def table_loads(control: DataFrame, selection: Selection) -> DataFrame:
-    """The selected loads from the source systems, with how each is loaded.
+def table_loads(control: DataFrame, selection: Selection | None = None) -> DataFrame:
+    """The selected loads from the source systems, or all of them, with how each is loaded.
 
     ``is_incremental`` loads hold changes only. ``is_edw`` tables come from a warehouse and bring their
     own start and end dates. ``stored_name`` is the stem of the raw and the curated table's name.
     """
-    loadable = _with_stored_name(control.where(_LOADABLE), F.concat("target_schema", F.lit("_"), "target_table"))
+    loadable = _with_stored_name(control.where(LOADABLE), F.concat("target_schema", F.lit("_"), "target_table"))
     is_edw = F.col("target_schema").contains("edw") & F.lower("load_by_date_column_name").contains("start_dt")
     flags = {"is_edw": is_true(is_edw), "is_incremental": is_true(F.trim("load_type") == "Incremental")}
-    return selection.narrow(loadable).withColumns(flags)
+    return (selection.narrow(loadable) if selection else loadable).withColumns(flags)
 
 
 def pending_loads(
     control: DataFrame, selection: Selection, log: DataFrame, layer: str, run_time: datetime
 ) -> DataFrame:
-    """The selected loads whose target has not succeeded in this layer at this run time."""
-    target = ["target_schema", "target_table"]
-    done = load_at(successes(log, layer), run_time).select("schema_name", "table_name").distinct()
-    return table_loads(control, selection).join(done.toDF(*target), target, "left_anti")
+    """The selected loads that the log does not show as successful in this layer at this run time."""
+    done = load_at(successes(log, layer), run_time).selectExpr("schema_name", "table_name", "control_id AS done_id")
+    speaks_for_row = "schema_name = target_schema AND table_name = target_table AND ifnull(done_id = control_id, true)"
+    return table_loads(control, selection).join(done.distinct(), F.expr(speaks_for_row), "left_anti")
 
 
 def in_run_order(loads: DataFrame) -> DataFrame:
@@ -113,6 +113,17 @@ def layer_table_name(row: Row, layer: str) -> str:
     return row.stored_name if layer == "semantic" else f"{row.stored_name}_{layer}"
 
 
+def layer_table(lake: Lakehouse, row: Row, layer: str) -> StoredTable:
+    """A control row's table. If an earlier row has its name, it lies in a folder and namespace ``control_<id>``.
+
+    So two sources are never mixed in one table.
+    """
+    if row.name_is_taken:
+        own = f"control_{row.control_id}".replace("-", "_")
+        lake = replace(lake, root=f"{lake.root}/{own}", namespace=lake.namespace and f"{lake.namespace}_{own}")
+    return lake.table(layer_table_name(row, layer))
+
+
 def promote(control: DataFrame, workspace: str, lakehouse: str) -> DataFrame:
     """The control table for another environment: every row points at that workspace and lakehouse."""
     return control.withColumns(

@@ -3,32 +3,51 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierlake.functions.columns import all_present, resolve_keys
+from tierlake.functions.times import time_literal
 from tierlake.operators.casting import cast_by_mapping
 from tierlake.operators.dedupe import greatest_per_key
-from tierlake.operators.loads import LOAD_TIME, load_at, load_times, loads_after
+from tierlake.operators.loads import LOAD_TIME, SOURCE_LOAD_TIME, is_among_loads, load_at, load_times
+from tierlake.operators.merge import CHANGE, classify
 from tierlake.operators.versions import (
+    END,
     PERIOD_COLUMNS,
     START,
     VERSION_SID,
-    next_source_dated_versions,
-    next_versions,
+    closed_where,
+    opened,
+    replayed,
     versioned_schema,
     with_source_period,
 )
 from tierlake.plans.calendar import translate_date_keys, with_calendar_keys
-from tierlake.plans.control import Selection, layer_table_name, table_loads, work_rows
-from tierlake.plans.loading import create_or_widen, has_load, past_counts, repair_layout, write_changes
-from tierlake.plans.run_log import Counts, LogTarget, Outcome, RunLog, last_loaded
-from tierlake.plans.runs import apply_in_order, failure, log_or_raise, log_target, run_and_log
+from tierlake.plans.control import Selection, table_loads, work_rows
+from tierlake.plans.history import HISTORY_WEEK, with_history_week
+from tierlake.plans.loading import (
+    LateLoad,
+    apply_unfinished,
+    create_or_widen,
+    has_load,
+    is_late,
+    refuse_late,
+    repair_layout,
+    taken_loads,
+    tallied,
+    write_changes,
+)
+from tierlake.plans.routes import Routes
+from tierlake.plans.run_log import Counts, LogTarget, Outcome, RunLog
+from tierlake.plans.runs import failure, log_or_raise, log_target, run_and_log
+from tierlake.session import materialized
 from tierlake.sources.mapping import MAPPING_TABLE, Field, fields_by_file, store_mapping_once
-from tierlake.sources.table import Lakehouse, StoredTable
+from tierlake.sources.table import Lakehouse, StoredTable, clustered
 
 _OWN_COLUMNS = (VERSION_SID, *PERIOD_COLUMNS)
 
@@ -37,14 +56,21 @@ def _curated_name(name: str) -> str:
     return f"source_{name}" if name.lower() in _OWN_COLUMNS else name
 
 
+def as_delivered(versions: DataFrame) -> DataFrame:
+    """Curated versions under their source's column names, with their start as the load time if they have none."""
+    timed = versions if LOAD_TIME in versions.columns else versions.withColumn(LOAD_TIME, F.col(START))
+    return timed.drop(*_OWN_COLUMNS).withColumnsRenamed({_curated_name(name): name for name in _OWN_COLUMNS})
+
+
 @dataclass(frozen=True)
 class CuratedTable:
     """A versioned table and the way in which it takes loads.
 
     Attributes:
-        keys: the business key. Rows with a null in it are set aside; of the others the greatest counts.
+        keys: the business key. Rows with a null in it are set aside. Of the others, the last one that
+            the source loaded counts, and then the greatest.
         incremental: whether a load holds changes only. Otherwise it is a snapshot, and keys it lacks expire.
-        partition_by: if this is a part of the key, an incremental load rewrites only its own partitions.
+        partition_by: if this is a part of the key, a load rewrites only partitions in which a version closes.
         columns: the business columns kept, by default all but the load time. One that is named like a
             column of the table's own, such as ``is_current``, is kept with the prefix ``source_``.
         condition: a SQL condition for the rows of a load that count.
@@ -60,36 +86,98 @@ class CuratedTable:
     source_period: tuple[str, str] | None = None
 
     def catch_up(self, raw: DataFrame, target: LogTarget, log: RunLog) -> None:
-        """Take and log each load that follows the last one logged as successful, oldest first."""
+        """Take and log each unfinished load, oldest first.
+
+        A load that comes after a newer one is fitted into the history of an incremental table. For any other table
+        it is logged as a failure.
+        """
         log_or_raise(self.apply_unlogged(raw, target, log.read()), log)
 
     def apply_unlogged(self, raw: DataFrame, target: LogTarget, logged: DataFrame) -> list[Outcome]:
         """Like ``catch_up``, but the outcomes are returned for the caller to log."""
+
+        def take(load_time: datetime) -> Counts:
+            if self.incremental and not self.source_period and is_late(self.table, load_time):
+                self._splice(raw, load_time)
+            return self.apply(load_at(raw, load_time), load_time)
+
         self._fit(raw)
-        pending = load_times(loads_after(raw, last_loaded(logged, target)))
-        return apply_in_order(pending, lambda load_time: self.apply(load_at(raw, load_time), load_time), target)
+        return apply_unfinished(self.table, raw, take, target, logged)
 
     def apply(self, load: DataFrame, load_time: datetime) -> Counts:
-        """Take one load, unless the table has it already."""
-        if has_load(self.table, load_time):
-            return past_counts(self.table, load_time)
-        self._fit(load)
-        rows = load.where(self.condition).where(all_present(self.keys)).toDF(*map(_curated_name, load.columns))
-        keys = [_curated_name(key) for key in self.keys]
-        touched = self.table.partitions_matching(rows, keys) if self.incremental else self.table.partitions
-
-        merge, not_from_source = next_versions, _OWN_COLUMNS
-        if self.source_period:
-            rows, keys = with_source_period(rows, *map(_curated_name, self.source_period)), [*keys, START]
-            merge, not_from_source = next_source_dated_versions, (VERSION_SID,)
-        from_source = StructType([column for column in self.table.schema if column.name not in not_from_source])
-        incoming = greatest_per_key(rows, keys).to(from_source)
-        merged = merge(self.table.read(touched), incoming, keys, load_time, expire_absent=not self.incremental)
-        return write_changes(self.table, touched, merged, load_time)
+        """Take the next load, unless the table has it already."""
+        if not has_load(self.table, load_time):
+            refuse_late(self.table, load_time)
+            self._fit(load)
+            rows = self._usable(load)
+            reach = self.table.partitions_matching(rows, self._keys) if self.incremental else None
+            take = self._correct_versions if self.source_period else self._add_versions
+            take(self.table.read(reach), rows, load_time)
+        return taken_loads(self.table)[load_time]
+
+    @property
+    def _keys(self) -> list[str]:
+        return [_curated_name(key) for key in self.keys]
+
+    def _usable(self, raw: DataFrame) -> DataFrame:
+        return raw.where(self.condition).where(all_present(self.keys)).toDF(*map(_curated_name, raw.columns))
+
+    def _reduced(self, rows: DataFrame, keys: Sequence[str], without: Sequence[str]) -> DataFrame:
+        """The row that counts for each key, in the table's columns but for some."""
+        counted = greatest_per_key(rows, keys, [SOURCE_LOAD_TIME] if SOURCE_LOAD_TIME in rows.columns else [])
+        return counted.to(StructType([column for column in self.table.schema if column.name not in without]))
+
+    def _add_versions(self, stored: DataFrame, rows: DataFrame, load_time: datetime) -> None:
+        """A row that differs from its key's open version closes that and opens another."""
+        incoming, expires = self._reduced(rows, self._keys, _OWN_COLUMNS), None if self.incremental else F.lit(True)
+        changes = opened(classify(stored.where("is_current"), incoming, self._keys, expires=expires), load_time)
+        write_changes(
+            self.table, changes, self._keys, load_time, lambda old: closed_where(old, F.isnotnull(CHANGE), load_time)
+        )
+
+    def _correct_versions(self, stored: DataFrame, rows: DataFrame, load_time: datetime) -> None:
+        """A version that comes again is corrected in place and keeps its ``version_sid``.
+
+        One that a snapshot no longer holds stays, because this layer keeps the history, but is closed if it was open.
+        """
+
+        def supersede(old: DataFrame) -> DataFrame:
+            return closed_where(old.where(~F.col(CHANGE).eqNullSafe("updated")), F.isnotnull(CHANGE), load_time)
+
+        dated, keys = with_source_period(rows, *map(_curated_name, self.source_period)), [*self._keys, START]
+        expires = None if self.incremental else F.col("is_current")
+        changes = classify(stored, self._reduced(dated, keys, [VERSION_SID]), keys, (), [VERSION_SID], expires)
+        write_changes(self.table, changes, keys, load_time, supersede)
+
+    def _splice(self, raw: DataFrame, load_time: datetime) -> None:
+        """Give the keys of a late load the versions that they would have if it had come in order.
+
+        The newer loads are needed again, because a row that changed nothing then may open a version now.
+        """
+        keys, late = self._keys, time_literal(load_time)
+        times = [load_time, *(time for time in taken_loads(self.table) if time > load_time)]
+        since = raw.where(is_among_loads(times))
+        if load_times(since) != times:
+            raise LateLoad(f"the load of {load_time} is late for {self.table.path}, and the newer loads are gone")
+        rows = self._usable(since).withColumn(START, F.col(LOAD_TIME))
+        with materialized(load_at(rows, load_time).select(*keys).distinct(), "late_keys") as late_keys:
+            touched = self.table.partitions_matching(late_keys, keys)
+            own, others = (self.table.read(touched).join(late_keys, keys, how) for how in ("semi", "anti"))
+            again = self._reduced(rows.join(late_keys, keys, "semi"), [*keys, START], [VERSION_SID, END, "is_current"])
+            versions = replayed(own.where(F.col(START) < late).select(*again.columns).union(again), keys)
+            is_from_late_load = F.col(START) == late
+            versions = versions.where(is_from_late_load | (F.col(CHANGE) != "unchanged"))
+            versions = versions.withColumn(CHANGE, F.when(is_from_late_load, F.col(CHANGE)))
+            versions = versions.join(own.select(*keys, START, VERSION_SID), [*keys, START], "left")
+            together = clustered(versions.unionByName(others, allowMissingColumns=True), self.partition_by)
+            counted, notes = tallied(self.table, together, load_time)
+            kept = counted.where(~F.col(CHANGE).eqNullSafe("unchanged")).drop(CHANGE)
+            self.table.rewrite(touched, kept, notes, shuffle=False)
 
     def _fit(self, raw: DataFrame) -> None:
         """Create the table, or give it the source's new columns and its wanted layout."""
-        kept = self.columns or [name for name in raw.columns if name != LOAD_TIME or name in self.keys]
+        stamps = {LOAD_TIME, SOURCE_LOAD_TIME} - set(self.keys)
+        kept = self.columns or [name for name in raw.columns if name not in stamps]
         business = StructType()
         for name in kept:
             business.add(_curated_name(name), raw.schema[name].dataType)
@@ -99,10 +187,14 @@ class CuratedTable:
 
 @dataclass(frozen=True)
 class TableRule:
-    """What one source table needs beyond the common steps."""
+    """What one source table needs beyond the common steps.
+
+    If the partition columns follow from the column ``derived_from``, they join any key that has that column.
+    """
 
     transform: Callable[[DataFrame], DataFrame] | None = None
     partition_by: Sequence[str] = ()
+    derived_from: str | None = None
 
 
 def calendar_rules(read_dates: Callable[[], DataFrame]) -> dict[str, TableRule]:
@@ -110,7 +202,7 @@ def calendar_rules(read_dates: Callable[[], DataFrame]) -> dict[str, TableRule]:
     return {
         "date_dim": TableRule(with_calendar_keys),
         "invoice_detail": TableRule(lambda lines: translate_date_keys(lines, read_dates()), ["dt_sid"]),
-        "item_history": TableRule(partition_by=["history_date_yyddd"]),
+        "item_history": TableRule(with_history_week, [HISTORY_WEEK], "history_date_yyddd"),
     }
 
 
@@ -140,11 +232,24 @@ class CuratedLayer:
     rules: Mapping[str, TableRule]
     read_raw: Callable[[Row], DataFrame] | None = None
     honour_source_dates: bool = True
+    routes: Routes = field(default_factory=Routes)
+
+    def table_of(self, row: Row) -> StoredTable:
+        """A control row's curated table."""
+        return self.routes.table(self.lake, row, "curated")
+
+    def raw_rows(self, row: Row) -> DataFrame:
+        """A control row's raw table."""
+        return self.read_raw(row) if self.read_raw else self.routes.table(self.lake, row, "raw").read()
+
+    def keeps_source_dates(self, row: Row) -> bool:
+        """Whether a control row's versions have the periods that their source states."""
+        return row.is_edw and self.honour_source_dates
 
     def run(
         self, control: DataFrame, selection: Selection, run_time: datetime, first_mapping: DataFrame
     ) -> dict[int, list[Outcome]]:
-        """Apply every selected table's loads that are not logged yet, and return the outcomes by control id.
+        """Apply every selected table's unfinished loads, and return the outcomes by control id.
 
         ``first_mapping`` becomes the mapping table if there is none; a raw table is cast if that has
         fields for it. A table that fails stops no other, and ``RunFailed`` is raised at the end. A failure
@@ -169,16 +274,11 @@ class CuratedLayer:
         return self.rules.get(row.source_table, TableRule())
 
     def _transformed(self, row: Row, fields: Sequence[Field]) -> DataFrame:
-        raw = self.read_raw(row) if self.read_raw else self.lake.table(layer_table_name(row, "raw")).read()
-        typed, transform = cast_by_mapping(raw, fields), self._rule(row).transform
+        typed, transform = cast_by_mapping(self.raw_rows(row), fields), self._rule(row).transform
         return transform(typed) if transform else typed
 
     def _curated_table(self, row: Row, columns: Sequence[str]) -> CuratedTable:
-        dated = row.is_edw and self.honour_source_dates
-        return CuratedTable(
-            self.lake.table(layer_table_name(row, "curated")),
-            resolve_keys(row.primary_key, columns),
-            row.is_incremental,
-            self._rule(row).partition_by,
-            source_period=source_period_of(row.load_by_date_column_name, columns) if dated else None,
-        )
+        keys, rule = resolve_keys(row.primary_key, columns), self._rule(row)
+        period = source_period_of(row.load_by_date_column_name, columns) if self.keeps_source_dates(row) else None
+        keys = [*keys, *rule.partition_by] if rule.derived_from in keys else keys
+        return CuratedTable(self.table_of(row), keys, row.is_incremental, rule.partition_by, source_period=period)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.functions.columns import computed_once
-from tierlake.functions.dates import date_key_text, in_calendar, ordinal_date, ordinal_number
+from tierlake.functions.columns import computed_once, or_zero
+from tierlake.functions.dates import date_key, date_key_text, in_calendar, ordinal_date, ordinal_number
 from tierlake.functions.mainframe import Picture, packed_number
 from tierlake.operators.casting import cast_by_mapping
 from tierlake.operators.dedupe import greatest_per_key
@@ -19,6 +19,7 @@ from tierlake.sources.schemas import HISTORY_FIELD_TYPES, HISTORY_KEY
 HISTORY_FIELDS = fields_of_types(HISTORY_FIELD_TYPES)
 HISTORY_MEASURES = [name for name in HISTORY_FIELD_TYPES if name not in (*HISTORY_KEY, "history_cost_comp3")]
 UNIT_COST_PICTURE = Picture.of("PIC S9(7)V99 COMP-3")
+HISTORY_WEEK = "history_week"
 
 _DATE = "history_date_yyddd"
 _ITEM = ["history_item_number", "history_div"]
@@ -29,6 +30,12 @@ def typed_history(history: DataFrame) -> DataFrame:
     return cast_by_mapping(history, HISTORY_FIELDS)
 
 
+def with_history_week(history: DataFrame) -> DataFrame:
+    """Add the calendar key of the Monday of each record's week, by which history is stored. Junk dates share 0."""
+    day = ordinal_date(F.col(_DATE).try_cast("int"))
+    return history.withColumn(HISTORY_WEEK, or_zero(F.when(in_calendar(day), date_key(F.trunc(day, "week")))))
+
+
 def with_unit_cost(history: DataFrame) -> DataFrame:
     """Add ``unit_cost``, the amount in the packed cost field, which comes as padded hexadecimal text."""
     return history.withColumn("unit_cost", packed_number(F.trim("history_cost_comp3"), UNIT_COST_PICTURE))

@@ -12,8 +12,11 @@ from tierlake.functions.columns import all_present, mean_of, or_zero
 from tierlake.functions.dates import UNKNOWN_DATE_KEY, date_key
 from tierlake.functions.times import time_literal
 from tierlake.operators.as_of import as_of_join
-from tierlake.operators.versions import END, PERIOD_COLUMNS, START, changed_by_load, daily_snapshots
+from tierlake.operators.joins import tiled_left_join
+from tierlake.operators.timelines import overlay, repair_versions
+from tierlake.operators.versions import END, START, changed_by_load, daily_snapshots
 from tierlake.plans.purchasing import outstanding_fact
+from tierlake.session import materialize
 from tierlake.sources.schemas import STOCK_KEY, WEEKLY_MEASURES, weekly_columns
 from tierlake.sources.table import StoredTable
 
@@ -28,12 +31,14 @@ def stock_snapshot(master: DataFrame, allocations: DataFrame) -> DataFrame:
     """Every version of the item master, the current ones beside each current allocation of their item.
 
     Versions that are not current, or lack a key, have no allocation. They are most of a long history and
-    bypass the join.
+    bypass the join. Rows keep ``master_sid``, ``allocation_sid`` and the version's period, so stock is summed by
+    counting each current ``master_sid`` once.
     """
     set_aside = allocations.where("is_current").withColumnRenamed("item_number", "record_key")
+    set_aside = set_aside.select(*STOCK_KEY, "allocation_sid", *ALLOCATION_COLUMNS)
     can_match = all_present([*STOCK_KEY, "is_current"]) & F.col("is_current")
-    matched = master.where(can_match).join(set_aside.select(*STOCK_KEY, *ALLOCATION_COLUMNS), STOCK_KEY, "left")
-    return master.where(~can_match).unionByName(matched, allowMissingColumns=True).drop("master_sid", *PERIOD_COLUMNS)
+    matched = tiled_left_join(master.where(can_match), set_aside, STOCK_KEY)
+    return master.where(~can_match).unionByName(matched, allowMissingColumns=True)
 
 
 def hourly_stock_snapshot(master: DataFrame, allocations: DataFrame) -> DataFrame:
@@ -42,6 +47,41 @@ def hourly_stock_snapshot(master: DataFrame, allocations: DataFrame) -> DataFram
     return stock_snapshot(changed_by_load(master, newest), allocations).withColumn("load_ts", newest)
 
 
+def allocation_timeline(master: DataFrame, allocations: DataFrame) -> DataFrame:
+    """Each item's stock, allocated cases and free cases, for every period in which neither history changed."""
+    allocated = or_zero("distr_qty_amount_1").cast("bigint") + or_zero("distr_qty_amount_2")
+    set_aside = allocations.withColumnRenamed("item_number", "record_key")
+    histories = {
+        "stock": master.select(*STOCK_KEY, START, END, "master_sid", "total_boh"),
+        "set_aside": set_aside.select(*STOCK_KEY, START, END, "allocation_sid", allocated.alias("cases")),
+    }
+    stocked, cases = overlay(histories, STOCK_KEY).where(F.isnotnull("stock")), or_zero("set_aside.cases")
+    return stocked.select(
+        "div_id",
+        "record_key",
+        "valid_from",
+        "valid_to",
+        "stock.master_sid",
+        "set_aside.allocation_sid",
+        "stock.total_boh",
+        cases.alias("allocated_cases"),
+        (F.col("stock.total_boh") - cases).alias("free_cases"),
+    )
+
+
+def repair_history(table: StoredTable, rejects: StoredTable, keys: Sequence[str], sid: str) -> DataFrame:
+    """Repair a versioned table in place, and return all its rows with their ``repair_action``.
+
+    The rows that cannot be placed are added to ``rejects`` first, so a stop neither loses nor doubles one.
+    """
+    repaired = materialize(repair_versions(table.read(), keys, sid, PLACEHOLDER_START), "repaired_versions")
+    remains = F.col("repair_action").isin("kept", "repaired")
+    if rejects.create_if_absent(repaired.schema).notes.get("source_version") != table.version:
+        rejects.append(repaired.where(~remains), {"source_version": table.version})
+    table.replace(repaired.where(remains).drop("repair_action"), table.partition_by)
+    return repaired
+
+
 def backfill_daily_stock(snapshots: StoredTable, master: DataFrame, first_day: date, last_day: date) -> None:
     """Store each item's stock as it stood at midnight of each day, replacing these days and no others."""
     versions = master.select("div_id", "record_key", "master_sid", *DAILY_STOCK_COLUMNS, START, END)

@@ -1,13 +1,14 @@
 """What the loads of all layers share: shaping a stored table, and writing a load to it exactly once.
 
-A table notes the last load that it took in the same step in which that load's rows become visible. So
+A table notes each load that it takes in the same step in which that load's rows become visible. So
 a job that stopped at any moment can tell what is in the table, even if it never reached the run log.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Sequence
-from dataclasses import asdict
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import nullcontext
+from dataclasses import astuple
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
@@ -15,11 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierlake.functions.columns import row_in_task
-from tierlake.operators.loads import LOAD_TIME, load_at, load_times, loads_after
-from tierlake.operators.merge import CHANGE, upsert, widened_schema
+from tierlake.operators.loads import LOAD_TIME, is_among_loads, load_at, load_times
+from tierlake.operators.merge import CHANGE, classify, widened_schema
 from tierlake.operators.versions import PERIOD_COLUMNS, VERSION_SID
-from tierlake.plans.run_log import Counts
-from tierlake.sources.table import Partition, StoredTable, clustered
+from tierlake.plans.run_log import Counts, LogTarget, Outcome, logged_loads
+from tierlake.plans.runs import LoadFailed, apply_in_order
+from tierlake.session import materialized
+from tierlake.sources.table import StoredTable, clustered, conform
 
 # Columns that describe a row's history rather than its subject. They stay last when a table is widened.
 AUDIT_COLUMNS = ("start_dt", "end_dt", *PERIOD_COLUMNS, LOAD_TIME)
@@ -28,6 +31,15 @@ AUDIT_COLUMNS = ("start_dt", "end_dt", *PERIOD_COLUMNS, LOAD_TIME)
 # With a million rows per task, 63 bits then last for four million loads.
 _SID_STEP = 1 << 21
 
+# Some tens of megabytes of keys.
+MAX_BROADCAST_KEYS = 1_000_000
+
+_LOAD_NOTE = "load "
+
+
+class LateLoad(LoadFailed, ValueError):
+    """A load came after a newer one, to a table whose loads build on each other."""
+
 
 def create_or_widen(table: StoredTable, schema: StructType, partition_by: Sequence[str] = ()) -> None:
     """Make sure that the table exists and has all columns of ``schema``. No data file is rewritten."""
@@ -45,64 +57,126 @@ def repair_layout(table: StoredTable, partition_by: Sequence[str]) -> bool:
 
 
 def load_notes(load_time: datetime, counts: Counts | None = None) -> dict:
-    """The notes by which a table remembers the last load that it took."""
-    return {"load": load_time.isoformat(), "counts": counts and asdict(counts)}
+    """The note by which a table remembers that it took a load."""
+    return {_LOAD_NOTE + load_time.isoformat(): astuple(counts or Counts())}
 
 
-def last_load(table: StoredTable) -> datetime | None:
-    """The newest load that the table has taken."""
-    return datetime.fromisoformat(table.notes["load"]) if "load" in table.notes else None
+def taken_loads(table: StoredTable) -> dict[datetime, Counts]:
+    """The loads that the table has taken, oldest first, each with what it did."""
+    noted = sorted((key, counts) for key, counts in table.notes.items() if key.startswith(_LOAD_NOTE))
+    return {datetime.fromisoformat(key.removeprefix(_LOAD_NOTE)): Counts(*counts) for key, counts in noted}
 
 
 def has_load(table: StoredTable, load_time: datetime) -> bool:
-    """Whether the table has taken this load or a later one."""
-    newest = last_load(table)
-    return newest is not None and newest >= load_time
+    """Whether the table has taken this load."""
+    return load_notes(load_time).keys() <= table.notes.keys()
+
+
+def is_late(table: StoredTable, load_time: datetime) -> bool:
+    """Whether the table lacks this load but has a newer one."""
+    return not has_load(table, load_time) and load_time < max(taken_loads(table), default=load_time)
+
+
+def refuse_late(table: StoredTable, load_time: datetime) -> None:
+    """Raise ``LateLoad`` if the load ``is_late``."""
+    if is_late(table, load_time):
+        raise LateLoad(f"the load of {load_time} is older than the newest one in {table.path}")
 
 
 def new_loads(table: StoredTable, source: DataFrame) -> Iterator[tuple[datetime, DataFrame]]:
-    """The time and the rows of each load of the source that follows the table's last, oldest first."""
-    for load_time in load_times(loads_after(source, last_load(table))):
+    """The time and the rows of each load of the source that the table lacks, oldest first.
+
+    A late load holds up no newer one: ``LateLoad`` is raised after them.
+    """
+    lacking = load_times(source.where(~is_among_loads(taken_loads(table))))
+    for load_time in sorted(lacking, key=lambda time: is_late(table, time)):
+        refuse_late(table, load_time)
         yield load_time, load_at(source, load_time)
 
 
-def past_counts(table: StoredTable, load_time: datetime) -> Counts:
-    """The counts with which the table took an earlier load, for a job that stopped before it could log them."""
-    for notes in table.past_notes():
-        if notes.get("load") == load_time.isoformat():
-            return Counts(**notes["counts"])
-    raise ValueError(f"the load of {load_time} is older than the newest one in {table.path}")
+def apply_unfinished(
+    table: StoredTable, source: DataFrame, apply: Callable[[datetime], Counts], target: LogTarget, logged: DataFrame
+) -> list[Outcome]:
+    """Apply each load of the source that is not both in the table and logged, the late ones last."""
+    taken = taken_loads(table)
+    finished = taken.keys() & logged_loads(logged, target) if taken else set()
+    pending = set(load_times(source.where(~is_among_loads(finished))))
+    late = {load_time for load_time in pending if is_late(table, load_time)}
+    return apply_in_order(pending - late, apply, target) + apply_in_order(late, apply, target)
 
 
-def write_changes(
-    table: StoredTable, partitions: Collection[Partition], merged: DataFrame, load_time: datetime
-) -> Counts:
-    """Replace partitions by merged rows, counting their ``CHANGE`` column on the way.
+def tallied(table: StoredTable, rows: DataFrame, load_time: datetime | None) -> tuple[DataFrame, Callable[[], dict]]:
+    """The rows with a ``version_sid`` where they need one, and the notes that count their ``CHANGE`` once written.
 
-    New versions get their ``version_sid`` here, above every one given before. Both happen after the last
-    shuffle, where Spark keeps one attempt of each task, so a task that is run again can neither count
-    twice nor hand out a number twice.
+    Call this after the last shuffle, where Spark keeps one attempt of each task, so that a task that is run
+    again can neither count twice nor hand out a number twice.
     """
-    rows, kinds = clustered(merged, table.partition_by), list(asdict(Counts()))
-    figures = [F.count_if(F.col(CHANGE) == kind).alias(kind) for kind in kinds]
+    change = F.when(F.col(CHANGE) == "restamped", "unchanged").otherwise(F.col(CHANGE))
+    figures = [F.count_if(change == kind).alias(kind) for kind in ("expired", "new", "updated", "unchanged")]
     if VERSION_SID in table.schema.names:
         last_sid = F.lit(table.notes.get("last_sid", 0)).cast("bigint")
         new_sid = last_sid + 1 + row_in_task() * _SID_STEP + F.spark_partition_id()
-        rows = rows.withColumn(VERSION_SID, F.coalesce(VERSION_SID, new_sid))
+        own_sid = F.col(VERSION_SID) if VERSION_SID in rows.columns else F.lit(None)
+        rows = rows.withColumn(VERSION_SID, F.coalesce(own_sid, new_sid))
         figures.append(F.greatest(F.max(VERSION_SID), last_sid).alias("last_sid"))
     observation = Observation()
 
     def notes() -> dict:
-        observed = dict(observation.get)
-        return load_notes(load_time, Counts(**{kind: observed.pop(kind) for kind in kinds})) | observed
+        counts = dict(observation.get)
+        numbering = {"last_sid": counts.pop("last_sid")} if "last_sid" in counts else {}
+        return numbering | (load_notes(load_time, Counts(**counts)) if load_time else {})
+
+    return rows.observe(observation, *figures), notes
 
-    table.rewrite(partitions, rows.observe(observation, *figures).drop(CHANGE), notes, shuffle=False)
-    return Counts(**table.notes["counts"])
+
+def write_changes(
+    table: StoredTable,
+    classified: DataFrame,
+    keys: Sequence[str],
+    load_time: datetime | None,
+    supersede: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Write what ``classify`` found, at a cost that follows the changes and not the table.
+
+    Unchanged rows write nothing, and new keys are appended. Only the partitions that hold a changed key are
+    rewritten: ``supersede`` gets their rows with each key's ``CHANGE``, and gives what stays of them. Unless very
+    many keys changed, those rows are not shuffled.
+    """
+    if not table.partitions:
+        rows, notes = tallied(table, clustered(classified, table.partition_by), load_time)
+        return table.append(rows.drop(CHANGE), notes, shuffle=False)
+
+    (rows, notes), change, sizes = tallied(table, classified, load_time), F.col(CHANGE), Observation()
+    figures = F.count("*").alias("changed"), F.count_if(change != "new").alias("superseding")
+    with materialized(rows.where(change != "unchanged").observe(sizes, *figures), "changes") as changes:
+        added = clustered(conform(changes.where(change != "expired").drop(CHANGE), table.schema), table.partition_by)
+        if not sizes.get["changed"]:
+            table.annotate(notes)
+        elif not sizes.get["superseding"]:
+            table.append(added, notes, shuffle=False)
+        else:
+            marks = changes.where(change != "new").select(*keys, CHANGE)
+            touched = table.partitions_matching(marks, keys)
+            if sizes.get["superseding"] <= MAX_BROADCAST_KEYS:
+                kept = supersede(table.read(touched).join(F.broadcast(marks), list(keys), "left"))
+            else:
+                kept = clustered(supersede(table.read(touched).join(marks, list(keys), "left")), table.partition_by)
+            table.rewrite(touched, kept.drop(CHANGE).unionByName(added), notes, shuffle=False)
+
+
+def upsert_rows(
+    table: StoredTable, incoming: DataFrame, keys: Sequence[str], load_time: datetime | None = None
+) -> None:
+    """Insert rows, one per key, or let them replace the stored ones whole. They are worked out only once."""
+    incoming = conform(incoming, table.schema)
+    with materialized(incoming, "load") if table.partitions else nullcontext(incoming) as rows:
+        classified = classify(table.read(table.partitions_matching(rows, keys)), rows, keys, [LOAD_TIME])
+        write_changes(table, classified, keys, load_time, lambda stored: stored.where(F.isnull(CHANGE)))
 
 
 def upsert_load(table: StoredTable, incoming: DataFrame, keys: Sequence[str], load_time: datetime) -> Counts:
-    """Upsert a load that holds one row per key, rewriting only the partitions into which it falls."""
-    if has_load(table, load_time):
-        return past_counts(table, load_time)
-    touched = table.partitions_matching(incoming, keys)
-    return write_changes(table, touched, upsert(table.read(touched), incoming, keys, [LOAD_TIME]), load_time)
+    """``upsert_rows`` for a load, unless the table has it already."""
+    if not has_load(table, load_time):
+        refuse_late(table, load_time)
+        upsert_rows(table, incoming, keys, load_time)
+    return taken_loads(table)[load_time]

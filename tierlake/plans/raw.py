@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
 
@@ -13,28 +13,47 @@ from pyspark.sql import functions as F
 from tierlake.functions.columns import all_present, resolve_keys
 from tierlake.functions.times import time_literal
 from tierlake.operators.dedupe import greatest_per_key
-from tierlake.operators.loads import LOAD_TIME, load_at, load_times, loads_after
-from tierlake.plans.control import Selection, layer_table_name, pending_loads, work_rows
-from tierlake.plans.loading import create_or_widen, has_load, load_notes, past_counts, upsert_load
-from tierlake.plans.run_log import Counts, LogTarget, Outcome, RunLog, last_loaded
+from tierlake.operators.loads import LOAD_TIME, SOURCE_LOAD_TIME, is_among_loads, load_at
+from tierlake.plans.control import Selection, pending_loads, work_rows
+from tierlake.plans.loading import (
+    apply_unfinished,
+    create_or_widen,
+    has_load,
+    load_notes,
+    refuse_late,
+    taken_loads,
+    upsert_load,
+)
+from tierlake.plans.routes import Routes
+from tierlake.plans.run_log import Counts, LogTarget, Outcome, RunLog
 from tierlake.plans.runs import apply_in_order, log_or_raise, log_target, run_and_log
 from tierlake.sources.table import Lakehouse, StoredTable
 
 
-def land(table: StoredTable, extract: DataFrame, run_time: datetime) -> Counts:
+def _stamped(table: StoredTable, extract: DataFrame, run_time: datetime, keep_load_times: bool) -> DataFrame:
+    now, own = time_literal(run_time), F.col(LOAD_TIME).try_cast("timestamp_ntz")
+    if LOAD_TIME not in extract.columns:
+        return extract.withColumn(LOAD_TIME, now)
+    if not keep_load_times:
+        return extract.withColumns({SOURCE_LOAD_TIME: own, LOAD_TIME: now})
+    landed = (datetime.fromisoformat(load_time) for (load_time,) in table.partitions)
+    return extract.withColumn(LOAD_TIME, F.coalesce(own, now)).where(~is_among_loads(landed))
+
+
+def land(table: StoredTable, extract: DataFrame, run_time: datetime, keep_load_times: bool = False) -> Counts:
     """Add every row of an extract to a raw table as the load of ``run_time``, unless the table has that load.
 
-    Each load is one partition, so later layers read only the loads they need. The rows are not shuffled.
-    A load older than the table's newest is refused, because later layers take loads in order.
+    An extract's own load time is kept as ``source_loaded_ts``. With ``keep_load_times`` it stays the load time,
+    and those of the extract's loads are added that the table lacks. Each load is one partition, so later layers
+    read only the loads they need. The rows are not shuffled. A run older than the table's newest is refused.
     """
-    if has_load(table, run_time):
-        return past_counts(table, run_time)
-    stamped = extract.withColumn(LOAD_TIME, time_literal(run_time))
-    create_or_widen(table, stamped.schema, [LOAD_TIME])
-    landed = Observation()
-    counted = stamped.observe(landed, F.count("*").alias("new"))
-    table.append(counted, lambda: load_notes(run_time, Counts(**landed.get)), shuffle=False)
-    return Counts(**landed.get)
+    if not has_load(table, run_time):
+        refuse_late(table, run_time)
+        stamped, landed = _stamped(table, extract, run_time, keep_load_times), Observation()
+        create_or_widen(table, stamped.schema, [LOAD_TIME])
+        counted = stamped.observe(landed, F.count("*").alias("new"))
+        table.append(counted, lambda: load_notes(run_time, Counts(**landed.get)), shuffle=False)
+    return taken_loads(table)[run_time]
 
 
 @dataclass(frozen=True)
@@ -44,6 +63,12 @@ class RawLayer:
     lake: Lakehouse
     source_name: str
     read_extract: Callable[[str], DataFrame]
+    routes: Routes = field(default_factory=Routes)
+    keep_load_times: bool = False
+
+    def table_of(self, row: Row) -> StoredTable:
+        """A control row's raw table."""
+        return self.routes.table(self.lake, row, "raw")
 
     def run(self, control: DataFrame, selection: Selection, run_time: datetime) -> dict[int, list[Outcome]]:
         """Land every selected table that this run has not landed yet, and return the outcomes by control id.
@@ -62,7 +87,7 @@ class RawLayer:
     def _land(self, row: Row, run_time: datetime) -> Counts:
         extract = self.read_extract(row.source_table)
         resolve_keys(row.primary_key, extract.columns)
-        return land(self.lake.table(layer_table_name(row, "raw")), extract, run_time)
+        return land(self.table_of(row), extract, run_time, self.keep_load_times)
 
 
 @dataclass(frozen=True)
@@ -70,7 +95,7 @@ class MergedRawTable:
     """A raw table that keeps only the latest delivery of each key.
 
     Within a load the greatest row of a key counts. Rows with a null in the key go to ``rejects``. If the
-    table is partitioned by a part of the key, a load rewrites only the partitions that it touches.
+    table is partitioned by a part of the key, a load rewrites only the partitions in which it replaces a row.
     """
 
     table: StoredTable
@@ -79,13 +104,13 @@ class MergedRawTable:
     partition_by: Sequence[str] = ()
 
     def catch_up(self, extracts: DataFrame, target: LogTarget, log: RunLog) -> None:
-        """Merge and log each load that follows the last one logged as successful, oldest first."""
+        """Merge and log each unfinished load, oldest first. One that comes after a newer one is logged as a failure."""
         create_or_widen(self.table, extracts.schema, self.partition_by)
         create_or_widen(self.rejects, extracts.schema)
-        pending = load_times(loads_after(extracts, last_loaded(log.read(), target)))
-        log_or_raise(apply_in_order(pending, partial(self._merge, extracts), target), log)
+        log_or_raise(apply_unfinished(self.table, extracts, partial(self._merge, extracts), target, log.read()), log)
 
     def _merge(self, extracts: DataFrame, load_time: datetime) -> Counts:
+        refuse_late(self.table, load_time)
         load, keyed = load_at(extracts, load_time), all_present(self.keys)
         if not has_load(self.rejects, load_time):
             self.rejects.append(load.where(~keyed), load_notes(load_time))

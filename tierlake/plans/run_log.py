@@ -1,4 +1,8 @@
-"""The run log: one row per attempt to load a table, which is how a rerun knows what is left to do."""
+"""The run log: one row per attempt to load a table, which is how a rerun knows what is left to do.
+
+Two control rows may name one target, so an attempt also carries its ``control_id``. An entry without one, such as
+one taken over from another log, speaks for every control row of its target.
+"""
 
 from __future__ import annotations
 
@@ -14,7 +18,7 @@ from pyspark.sql.types import StructType
 from tierlake.functions.columns import all_present
 from tierlake.operators.dedupe import greatest_per_key
 from tierlake.operators.joins import absent_from, lookup_join
-from tierlake.operators.loads import LOAD_TIME, load_at
+from tierlake.operators.loads import LOAD_TIME, load_at, load_times
 from tierlake.sources.small_lists import collect_bounded, local_rows
 from tierlake.sources.table import Lakehouse, Partition
 
@@ -23,16 +27,17 @@ LOG_SCHEMA = """
     layer string, source_name string, schema_name string, table_name string, last_loaded_ts timestamp_ntz,
     is_successful_flag boolean, expired_records bigint, new_records bigint, updated_records bigint,
     unchanged_records bigint, error_text string, target_destination_workspace string,
-    target_destination_lakehouse string"""
+    target_destination_lakehouse string, control_id bigint"""
 
 # A success makes good the failures that equal it in these columns.
 _RUN = ["layer", "source_name", "table_name", LOAD_TIME]
-_FAILED = "NOT is_successful_flag"
+# A control row's failure is left for its own success to clear.
+_FAILED = "is_successful_flag IS FALSE AND control_id IS NULL"
 _MONTH = "run_month"
 
 
 class _Attempt(NamedTuple):
-    """The first columns of the log. Rows that are equal in them are logged once."""
+    """Rows of the log that are equal in these columns are logged once."""
 
     layer: str
     source_name: str
@@ -40,6 +45,7 @@ class _Attempt(NamedTuple):
     table_name: str | None
     last_loaded_ts: datetime
     is_successful_flag: bool | None
+    control_id: int | None
 
 
 @dataclass(frozen=True)
@@ -61,6 +67,7 @@ class LogTarget(NamedTuple):
     table_name: str | None
     workspace: str | None = None
     lakehouse: str | None = None
+    control_id: int | None = None
 
 
 @dataclass(frozen=True)
@@ -79,18 +86,22 @@ class Outcome:
 
 
 def _attempt_of(outcome: Outcome) -> _Attempt:
-    layer, source_name, schema_name, table_name, *_ = outcome.target
-    return _Attempt(layer, source_name, schema_name, table_name, outcome.load_time, outcome.succeeded)
+    return _Attempt(*outcome.target[:4], outcome.load_time, outcome.succeeded, outcome.target.control_id)
 
 
 def _log_row(outcome: Outcome) -> tuple:
     counts = astuple(outcome.counts) if outcome.counts else (None, None, None, None)
-    return (*_attempt_of(outcome), *counts, outcome.error, outcome.target.workspace, outcome.target.lakehouse)
+    return (*_attempt_of(outcome)[:-1], *counts, outcome.error, *outcome.target[4:])
+
+
+def _makes_good(success: _Attempt, failure: _Attempt) -> bool:
+    same_run = all(getattr(success, name) == getattr(failure, name) for name in _RUN)
+    opposite = success.is_successful_flag and failure.is_successful_flag is False
+    return same_run and opposite and failure.control_id in (None, success.control_id)
 
 
-def _runs(attempts: Iterable[_Attempt], succeeded: bool) -> set[tuple]:
-    wanted = (attempt for attempt in attempts if attempt.is_successful_flag is succeeded)
-    return {tuple(getattr(attempt, name) for name in _RUN) for attempt in wanted}
+def _with_control_id(entries: DataFrame) -> DataFrame:
+    return entries if "control_id" in entries.columns else entries.withColumn("control_id", F.lit(None).cast("bigint"))
 
 
 def _month_of(load_time: datetime) -> Partition:
@@ -103,25 +114,19 @@ def _with_month(entries: DataFrame) -> DataFrame:
 
 def successes(log: DataFrame, layer: str) -> DataFrame:
     """The successful rows of one layer."""
-    return log.where("is_successful_flag").where(F.col("layer") == layer)
-
-
-def _newest_success(log: DataFrame, layer: str, **names: str | None) -> datetime | None:
-    entries = successes(log, layer)
-    for column, name in names.items():
-        entries = entries.where(F.col(column) == name)
-    newest = entries.select(LOAD_TIME).orderBy(F.desc_nulls_last(LOAD_TIME)).first()
-    return newest and newest[LOAD_TIME]
+    return _with_control_id(log).where("is_successful_flag").where(F.col("layer") == layer)
 
 
-def last_loaded(log: DataFrame, target: LogTarget) -> datetime | None:
-    """The newest load of a table that the log shows as successful, from any source."""
-    return _newest_success(log, target.layer, schema_name=target.schema_name, table_name=target.table_name)
+def logged_loads(log: DataFrame, target: LogTarget) -> list[datetime]:
+    """The loads of a table that the log shows as successful, from any source."""
+    named = (F.col("schema_name") == target.schema_name) & (F.col("table_name") == target.table_name)
+    own = F.isnull("control_id") | (F.col("control_id") == target.control_id)
+    return load_times(successes(log, target.layer).where(named & own))
 
 
 def newest_logged_slice(raw: DataFrame, log: DataFrame, table_name: str) -> DataFrame:
     """The rows of a raw table's newest successfully logged load, or all rows if none is logged."""
-    newest = _newest_success(log, "raw", table_name=table_name)
+    newest = successes(log, "raw").where(F.col("table_name") == table_name).agg(F.max(LOAD_TIME)).first()[0]
     return raw if newest is None else load_at(raw, newest)
 
 
@@ -144,7 +149,7 @@ class RunLog:
 
     def append(self, entries: DataFrame) -> None:
         """Add each outcome that is not logged yet, once. Rows with a null in their identity are always added."""
-        entries, identity = _with_month(entries), _Attempt._fields
+        entries, identity = _with_month(entries), _Attempt._fields[:-1]
         stored = self.table.read(self.table.partitions_matching(entries, [_MONTH]))
         fresh = absent_from(greatest_per_key(entries.where(all_present(identity)), identity), stored, identity)
         self.table.append(fresh.unionByName(entries.where(~all_present(identity))))
@@ -158,7 +163,7 @@ class RunLog:
         if months:
             entries = self.table.read(months)
             still_failed = absent_from(entries.where(_FAILED), entries.where("is_successful_flag"), _RUN)
-            self.table.rewrite(months, entries.where("is_successful_flag IS NOT FALSE").unionByName(still_failed))
+            self.table.rewrite(months, entries.where(f"NOT ({_FAILED})").unionByName(still_failed))
 
     def record(self, outcomes: Collection[Outcome]) -> None:
         """Log a job's own outcomes once, and in the same step delete the failures that they make good.
@@ -175,14 +180,15 @@ class RunLog:
         own = {_attempt_of(outcome): outcome for outcome in outcomes}
         months = {_month_of(outcome.load_time) for outcome in outcomes}
         stored, entries = self.table.read(months), self._entries(outcomes)
-        same_runs = stored.join(entries, _RUN, "left_semi").select(*_Attempt._fields).distinct()
-        logged = {_Attempt(*row) for row in collect_bounded(same_runs, "attempts of these runs")}
+        run = F.struct(*_RUN).alias("_run")
+        same_runs = stored.select(run, *_Attempt._fields).join(entries.select(run), "_run", "left_semi").drop("_run")
+        logged = {_Attempt(*row) for row in collect_bounded(same_runs.distinct(), "attempts of these runs")}
 
         fresh = self._entries(outcome for attempt, outcome in own.items() if attempt not in logged)
-        if _runs(own, succeeded=True) & _runs(logged, succeeded=False):
-            made_good = entries.where("is_successful_flag").withColumn("is_successful_flag", F.lit(False))
-            kept = stored.join(made_good, [*_RUN, "is_successful_flag"], "left_anti")
-            self.table.rewrite(months, kept.unionByName(fresh))
+        if made_good := [(failure,) for failure in logged if any(_makes_good(attempt, failure) for attempt in own)]:
+            attempts = stored.withColumn("_attempt", F.struct(*_Attempt._fields))
+            cleared = local_rows(self.table.spark, made_good, attempts.select("_attempt").schema)
+            self.table.rewrite(months, attempts.join(cleared, "_attempt", "anti").drop("_attempt").unionByName(fresh))
         elif not own.keys() <= logged:
             self.table.append(fresh.coalesce(1), shuffle=False)
 

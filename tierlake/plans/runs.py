@@ -23,11 +23,11 @@ class LoadFailed(RuntimeError):
 
 
 class RunFailed(LoadFailed):
-    """Some tables of a run failed. ``results`` holds what happened to every table, by control id."""
+    """Some tables of a run failed. ``errors`` says why, and ``results`` what happened to every table, by control id."""
 
     def __init__(self, errors: Mapping[int, str], results: Mapping[int, list[Outcome]]):
         super().__init__("; ".join(f"control row {control_id}: {text}" for control_id, text in sorted(errors.items())))
-        self.results = results
+        self.errors, self.results = errors, results
 
 
 def error_text(error: Exception) -> str:
@@ -44,7 +44,7 @@ def failure(target: LogTarget, load_time: datetime, error: Exception) -> Outcome
 def log_target(row: Row, layer: str, source_name: str) -> LogTarget:
     """The names under which a control row's loads are logged."""
     destination = (row.target_destination_workspace, row.target_destination_lakehouse)
-    return LogTarget(layer, source_name, row.target_schema, row.target_table, *destination)
+    return LogTarget(layer, source_name, row.target_schema, row.target_table, *destination, row.control_id)
 
 
 def apply_in_order(times: Iterable[datetime], apply: Callable[[datetime], Counts], target: LogTarget) -> list[Outcome]:

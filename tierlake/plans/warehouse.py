@@ -1,23 +1,25 @@
 """Staging to warehouse: the upserts of the invoice fact, the small dimensions and the item history fact.
 
 Each ``stage`` job takes the loads that its table does not have yet, oldest first, so it is safe to run again.
+The result depends on that order, so a load that comes after a newer one raises ``LateLoad``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.operators.dedupe import greatest_per_key
 from tierlake.operators.joins import absent_from, never_broadcast
-from tierlake.operators.loads import load_at, newest_load
+from tierlake.operators.loads import LOAD_TIME, load_at, newest_load
 from tierlake.operators.merge import close_and_insert
 from tierlake.plans.history import HISTORY_MEASURES, current_divisions, item_keys, keyed_history
 from tierlake.plans.loading import create_or_widen, load_notes, new_loads, upsert_load
-from tierlake.session import materialize
+from tierlake.session import materialized
 from tierlake.sources.schemas import INVOICE_KEY
 from tierlake.sources.table import Notes, StoredTable
 
@@ -85,17 +87,25 @@ ORDER_TYPES = CodeDimension(
 )
 
 
-def stage_history(fact: StoredTable, history: DataFrame, codes: DataFrame, items: DataFrame) -> None:
-    """Upsert raw item history into a fact with one partition per week.
+def _create_history_fact(fact: StoredTable, keyed: DataFrame) -> None:
+    create_or_widen(fact, keyed.select(*HISTORY_FACT_KEY, *HISTORY_MEASURES).schema, ["history_date_yyddd"])
 
-    Within a load, the greatest ``record_sid`` of a key overwrites all of that key's measures.
-    """
-    keyed = keyed_history(history, materialize(item_keys(current_divisions(codes), items), "item_keys"))
-    columns = [*HISTORY_FACT_KEY, *HISTORY_MEASURES]
-    create_or_widen(fact, keyed.select(*columns).schema, ["history_date_yyddd"])
-    for load_time, _ in new_loads(fact, history):
-        records = load_at(keyed, load_time).select("record_sid", *columns)
-        upsert_load(fact, greatest_per_key(records, HISTORY_FACT_KEY).drop("record_sid"), HISTORY_FACT_KEY, load_time)
+
+def upsert_history(fact: StoredTable, keyed: DataFrame, load_time: datetime) -> None:
+    """Upsert history that has its item keys. Per key, the newest load and then the greatest ``record_sid`` wins."""
+    _create_history_fact(fact, keyed)
+    ranking = [LOAD_TIME, "record_sid"]
+    winners = greatest_per_key(keyed.select(*ranking, *HISTORY_FACT_KEY, *HISTORY_MEASURES), HISTORY_FACT_KEY)
+    upsert_load(fact, winners.drop(*ranking), HISTORY_FACT_KEY, load_time)
+
+
+def stage_history(fact: StoredTable, history: DataFrame, codes: DataFrame, items: DataFrame) -> None:
+    """Upsert raw item history into a fact with one partition per week. A record overwrites all measures of its key."""
+    with materialized(item_keys(current_divisions(codes), items), "item_keys") as keys:
+        keyed = keyed_history(history, keys)
+        _create_history_fact(fact, keyed)
+        for load_time, _ in new_loads(fact, history):
+            upsert_history(fact, load_at(keyed, load_time), load_time)
 
 
 # The job of each warehouse table. It takes that table and a function that reads a staging table by name.

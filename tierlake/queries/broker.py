@@ -10,15 +10,14 @@ from tierlake.plans.feed import partition_offsets
 from tierlake.queries.weather import DELIVERY_SPAN, message_stream, replay_by_fetch_time
 from tierlake.queries.workspace import new_lake, new_store, read
 from tierlake.sources.broker import FolderBroker, records_to_rows
-from tierlake.streaming.consumer import batch_statistics, consume, group_table, with_statistics
-from tierlake.streaming.store import StreamTable
+from tierlake.streaming import consumer
 
 
 def topic_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the weather and heartbeat topics from the earliest position, each message as text."""
     store, group = new_store(spark), "monitor"
-    consume(store, message_stream(spark, data_dir), group, ["weather", "heartbeat"])
-    return store.read(group_table(group))
+    consumer.consume(store, message_stream(spark, data_dir), group, ["weather", "heartbeat"])
+    return store.read(consumer.group_table(group))
 
 
 CONSUMED_MESSAGES_SQL = """
@@ -40,12 +39,11 @@ PUBLISHED_LINES_SQL = "SELECT 'invoices' AS topic, * FROM invoice_detail"
 def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all topics to a running ingest stream, and report what it measured for each delivery."""
     store, replay = new_store(spark, live=True), replay_by_fetch_time(read(spark, data_dir, "hub_messages"))
-    keep_every_batch = {"spark.sql.streaming.numRecentProgressUpdates": str(100 * (len(replay.deliveries) + 1))}
-    query = store.append(with_statistics(replay.stream()), StreamTable("bronze", "messages"), keep_every_batch)
-    replay.feed(query)
+    replay.feed(consumer.ingest_with_statistics(store, replay.stream()))
     in_order = Window.orderBy("delivery_start")
     return (
-        batch_statistics(spark, query)
+        store.stored(consumer.INGEST_STATISTICS)
+        .read()
         .withColumn("delivery_start", floor_time("min_fetched_time", DELIVERY_SPAN))
         .select(
             F.row_number().over(in_order).alias("delivery_number"),
@@ -70,6 +68,27 @@ DELIVERY_FIGURES_SQL = """
     GROUP BY delivery_start"""
 
 
+def consumer_lag_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay two topics to a consumer group, and return its position and backlog per partition every six hours."""
+    messages, store, group = read(spark, data_dir, "hub_messages"), new_store(spark, live=True), "monitor"
+    replay = replay_by_fetch_time(messages.drop("body"))
+    replay.feed(consumer.record_lag(store, replay.stream(), messages, group, ["weather", "heartbeat"], DELIVERY_SPAN))
+    return store.stored(consumer.lag_table(group)).read()
+
+
+CONSUMER_LAG_SQL = """
+    WITH messages AS (
+        SELECT *, time_bucket(INTERVAL 6 HOUR, fetched_time) + INTERVAL 6 HOUR AS delivered_by
+        FROM hub_messages WHERE topic IN ('weather', 'heartbeat'))
+    SELECT report_time, topic, partition_id, count(*) FILTER (delivered_by = report_time) AS received_rows,
+           max(sequence_number) FILTER (fetched_time < report_time) + 1 AS next_offset,
+           count(DISTINCT sequence_number) FILTER (fetched_time >= report_time) AS lag_messages,
+           min(enqueued_time) FILTER (fetched_time >= report_time) AS oldest_waiting_time, lag_messages = 0 AS at_end
+    FROM (SELECT DISTINCT delivered_by AS report_time FROM messages)
+    JOIN messages ON least(enqueued_time, fetched_time) < report_time
+    GROUP BY report_time, topic, partition_id"""
+
+
 def partition_end_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The end position of each topic partition, with its lost and redelivered messages and worst lag."""
     return partition_offsets(read(spark, data_dir, "hub_messages"))

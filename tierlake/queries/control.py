@@ -16,6 +16,7 @@ from tierlake.plans.control import (
     pending_loads,
     promote,
 )
+from tierlake.plans.routes import table_routes
 from tierlake.plans.run_log import RunLog, newest_logged_slice
 from tierlake.queries.sql_parts import greatest, keyed
 from tierlake.queries.workspace import new_lake, published, read
@@ -189,3 +190,24 @@ NEWEST_LOGGED_HISTORY_SQL = """
         (SELECT max(last_loaded_ts) FROM load_log
          WHERE layer = 'raw' AND table_name = 'item_history' AND is_successful_flag),
         last_loaded_ts)"""
+
+
+def workspace_table_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each control row keeps its raw and its curated table in production, and which rows would share one."""
+    return table_routes(read(spark, data_dir, "load_control"), "prod").drop("target_workspace_name")
+
+
+TABLE_ROUTES_SQL = """
+    WITH routes AS (
+        SELECT control_id, layer,
+               'prod - ' || if(target_workspace_name = 'sales_invoice', 'Sales & Invoice', target_workspace_name)
+                   AS workspace,
+               replace(lower(target_workspace_name), ' ', '_') || '_' || layer AS lakehouse,
+               target_schema || '_' || target_table || '_' || layer AS table_name
+        FROM (SELECT *, unnest(['raw', 'curated']) AS layer FROM load_control)
+        WHERE is_enabled AND source_layer = 'OnPrem' AND merge_flag = 0
+          AND source_table IS NOT NULL AND primary_key IS NOT NULL)
+    SELECT *, CASE WHEN workspace || lakehouse || table_name IS NULL THEN 'incomplete'
+                   WHEN count(*) OVER (PARTITION BY lower(workspace), lower(lakehouse), lower(table_name)) > 1
+                   THEN 'shared' ELSE 'ok' END AS route_status
+    FROM routes"""

@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tierlake.functions.columns import resolve_keys
 from tierlake.operators.casting import cast_by_mapping
 from tierlake.operators.changes import change_feed
+from tierlake.operators.loads import is_among_loads, load_times
+from tierlake.operators.versions import version_differences
 from tierlake.plans.calendar import translate_date_keys, with_calendar_keys
+from tierlake.plans.chain import ChainFailed, LayerChain, landed_dates
 from tierlake.plans.control import Selection, table_loads, work_rows
 from tierlake.plans.curated import CuratedLayer, CuratedTable, calendar_rules, mapped_file_name, source_period_of
-from tierlake.plans.history import HISTORY_FIELDS
+from tierlake.plans.history import HISTORY_FIELDS, HISTORY_WEEK, with_history_week
+from tierlake.plans.raw import RawLayer
+from tierlake.plans.routes import Routes
 from tierlake.plans.run_log import LogTarget, Outcome, RunLog
 from tierlake.plans.runs import RunFailed
 from tierlake.queries.control import RUN_TIME
 from tierlake.queries.raw import read_source
 from tierlake.queries.sql_parts import (
     DATED_INVOICES,
+    INVOICE_KEY_LIST,
+    INVOICE_VALUES,
     INVOICE_VERSIONS,
     ITEM_VALUES,
     KEYED_DATES,
@@ -29,6 +38,7 @@ from tierlake.queries.workspace import SOURCE_NAME, new_lake, published, read
 from tierlake.sources.mapping import MAPPING_TABLE, fields_by_file, mapping_rows
 from tierlake.sources.schemas import HISTORY_FIELD_TYPES, HISTORY_KEY, INVOICE_KEY
 from tierlake.sources.small_lists import local_rows
+from tierlake.sources.table import Lakehouse
 
 
 def _load_report(control_id: int, outcome: Outcome) -> tuple:
@@ -38,11 +48,14 @@ def _load_report(control_id: int, outcome: Outcome) -> tuple:
     return control_id, outcome.load_time, True, counts.new, counts.updated, counts.unchanged, counts.expired
 
 
+def _history_mapping(control: DataFrame) -> DataFrame:
+    history_loads = work_rows(control.where("source_table = 'item_history'"))
+    return mapping_rows(control.sparkSession, {mapped_file_name(row): HISTORY_FIELDS for row in history_loads})
+
+
 def raw_to_curated_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a versioned table for every core row of the control table, and return the counts of each load."""
     control = read(spark, data_dir, "load_control")
-    history_loads = work_rows(control.where("source_table = 'item_history'"))
-    mapping = mapping_rows(spark, {mapped_file_name(row): HISTORY_FIELDS for row in history_loads})
     layer = CuratedLayer(
         new_lake(spark),
         SOURCE_NAME,
@@ -51,7 +64,7 @@ def raw_to_curated_run(spark: SparkSession, data_dir: str) -> DataFrame:
         honour_source_dates=False,
     )
     try:
-        results = layer.run(control, Selection("core"), RUN_TIME, mapping)
+        results = layer.run(control, Selection("core"), RUN_TIME, _history_mapping(control))
     except RunFailed as failure:
         results = failure.results
     return local_rows(
@@ -62,18 +75,59 @@ def raw_to_curated_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def curated_invoice_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the invoice lines incrementally into a versioned fact with calendar keys and one partition per day."""
-    lake = new_lake(spark)
+def source_to_semantic_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the core topic through raw, curated and semantic, and return the control totals of every stored table."""
+    control, lake = read(spark, data_dir, "load_control"), new_lake(spark)
+    routes = Routes.of(control, "prod", lake.root)
+    raw = RawLayer(lake, SOURCE_NAME, partial(read_source, spark, data_dir), routes, keep_load_times=True)
+    rules = calendar_rules(lambda: landed_dates(control, lake, routes) or read(spark, data_dir, "date_dim"))
+    chain = LayerChain(raw, CuratedLayer(lake, SOURCE_NAME, rules, honour_source_dates=False, routes=routes))
+    try:
+        return chain.run(control, Selection("core"), RUN_TIME, _history_mapping(control))
+    except ChainFailed as failure:
+        return failure.totals
+
+
+def _dated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return translate_date_keys(read(spark, data_dir, "invoice_detail"), read(spark, data_dir, "date_dim"))
+
+
+def _curate_invoices(lake: Lakehouse, lines: DataFrame) -> DataFrame:
     curated = CuratedTable(lake.table("invoice_detail_curated"), INVOICE_KEY, incremental=True, partition_by=["dt_sid"])
-    lines = translate_date_keys(read(spark, data_dir, "invoice_detail"), read(spark, data_dir, "date_dim"))
     curated.catch_up(lines, LogTarget("curated", SOURCE_NAME, "sales", "invoice_detail"), RunLog(lake))
     return curated.table.read()
 
 
+def curated_invoice_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the invoice lines incrementally into a versioned fact with calendar keys and one partition per day."""
+    return _curate_invoices(new_lake(spark), _dated_lines(spark, data_dir))
+
+
 INVOICE_VERSIONS_SQL = f"SELECT * FROM {INVOICE_VERSIONS}"
 
 
+def curated_late_load_splice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the second invoice load arrive last, and return the versions that fitting it in adds, removes or redates."""
+    lake, lines = new_lake(spark), _dated_lines(spark, data_dir)
+    is_held_up = is_among_loads(load_times(read(spark, data_dir, "invoice_detail"))[1:2])
+    before, after = _curate_invoices(lake, lines.where(~is_held_up)), _curate_invoices(lake, lines)
+    return version_differences(before, after, ["div_sid", "invc_num", "dt_sid", "seq_num"], ["ship_qty", "sales_amt"])
+
+
+_TIMELY_INVOICES = f"""(
+    SELECT * FROM {DATED_INVOICES} WHERE last_loaded_ts IS DISTINCT FROM
+        (SELECT DISTINCT last_loaded_ts FROM invoice_detail ORDER BY last_loaded_ts LIMIT 1 OFFSET 1))"""
+SPLICED_VERSIONS_SQL = f"""
+    SELECT {INVOICE_KEY_LIST}, effective_start_date,
+           CASE WHEN b.is_current IS NULL THEN 'added' WHEN a.is_current IS NULL THEN 'removed'
+                WHEN a.effective_end_date IS DISTINCT FROM b.effective_end_date THEN 'redated' END AS change_type,
+           b.effective_end_date AS old_end_date, a.effective_end_date AS new_end_date,
+           coalesce(a.ship_qty, b.ship_qty) AS ship_qty, coalesce(a.sales_amt, b.sales_amt) AS sales_amt
+    FROM {incremental_versions(_TIMELY_INVOICES, INVOICE_KEY_LIST, INVOICE_VALUES, order=INVOICE_VALUES)} b
+    FULL JOIN {INVOICE_VERSIONS} a USING ({INVOICE_KEY_LIST}, effective_start_date)
+    WHERE change_type IS NOT NULL"""
+
+
 def curated_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the mainframe history by its stored mapping, and load it incrementally into a versioned table."""
     lake, file_name = new_lake(spark), "vsam_item_history"
@@ -81,14 +135,14 @@ def curated_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = fields_by_file(mapping.read(), [file_name])[file_name]
     curated = CuratedTable(
         lake.table(f"{file_name}_curated"),
-        keys=HISTORY_KEY,
+        keys=[*HISTORY_KEY, HISTORY_WEEK],
         incremental=True,
-        partition_by=["history_date_yyddd"],
-        columns=[field.name for field in fields],
+        partition_by=[HISTORY_WEEK],
+        columns=[*(field.name for field in fields), HISTORY_WEEK],
     )
-    typed = cast_by_mapping(read(spark, data_dir, "item_history"), fields)
+    typed = with_history_week(cast_by_mapping(read(spark, data_dir, "item_history"), fields))
     curated.catch_up(typed, LogTarget("curated", SOURCE_NAME, "vsam", "item_history"), RunLog(lake))
-    return curated.table.read()
+    return curated.table.read().drop(HISTORY_WEEK)
 
 
 HISTORY_VERSIONS_SQL = "SELECT * FROM " + incremental_versions(

@@ -7,13 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.operators.versions import integrity_faults
+from tierlake.operators.versions import PERIOD_COLUMNS, integrity_faults
 from tierlake.plans import inventory, item_links
 from tierlake.plans.forecasts import forecast_demand
 from tierlake.queries.purchasing import OUTSTANDING_LINES_SQL, lines_and_headers
 from tierlake.queries.sql_parts import greatest, keyed
 from tierlake.queries.workspace import new_lake, published_fact, read
-from tierlake.sources.schemas import WEEKLY_MEASURES, WEEKS_KEPT, weekly_columns
+from tierlake.sources.schemas import STOCK_KEY, WEEKLY_MEASURES, WEEKS_KEPT, weekly_columns
 
 # The day of the newest extracts.
 TODAY = date(2024, 3, 25)
@@ -28,8 +28,7 @@ def _master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _snapshot_sql(extra_columns: str = "") -> str:
     return f"""
-        SELECT m.* EXCLUDE (master_sid, effective_start_date, effective_end_date, is_current),
-               {", ".join(inventory.ALLOCATION_COLUMNS)}{extra_columns}
+        SELECT m.*, allocation_sid, {", ".join(inventory.ALLOCATION_COLUMNS)}{extra_columns}
         FROM item_master m LEFT JOIN item_allocation a
           ON a.div_id = m.div_id AND a.item_number = m.record_key AND m.is_current AND a.is_current"""
 
@@ -179,3 +178,63 @@ def weekly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     current = _master(spark, data_dir).where("is_current")
     items = current.select("master_sid", "div_id", "record_key", F.col(newest_week).alias("actual"), *past_weeks)
     return forecast_demand(items, past_weeks).drop(*past_weeks)
+
+
+def inventory_allocation_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the stock and the allocation history over each other, to give each item's free cases at every time."""
+    return inventory.allocation_timeline(_master(spark, data_dir), read(spark, data_dir, "item_allocation"))
+
+
+def _winners_sql(rows: str, values: str) -> str:
+    return f"""(
+        SELECT {_KEY}, valid_from, max(struct_pack(effective_start_date, {values})) AS winner
+        FROM moments JOIN {rows} USING ({_KEY})
+        WHERE effective_start_date <= valid_from AND coalesce(valid_from < effective_end_date, true) GROUP BY ALL)"""
+
+
+FREE_STOCK_PERIODS_SQL = f"""
+    WITH allocations AS (
+        SELECT *, item_number AS record_key,
+               coalesce(distr_qty_amount_1, 0)::BIGINT + coalesce(distr_qty_amount_2, 0) AS cases
+        FROM item_allocation),
+    moments AS (
+        SELECT DISTINCT {_KEY}, unnest([effective_start_date, effective_end_date]) AS valid_from
+        FROM (FROM item_master UNION ALL BY NAME FROM allocations)),
+    changes AS (
+        SELECT {_KEY}, valid_from, m.winner.master_sid, a.winner.allocation_sid, m.winner.total_boh,
+               coalesce(a.winner.cases, 0) AS allocated_cases
+        FROM moments LEFT JOIN {_winners_sql("item_master", "master_sid, total_boh")} m USING ({_KEY}, valid_from)
+        LEFT JOIN {_winners_sql("allocations", "allocation_sid, cases")} a USING ({_KEY}, valid_from)
+        WHERE valid_from IS NOT NULL
+        QUALIFY lag(row(m.winner, a.winner)) OVER (PARTITION BY {_KEY} ORDER BY valid_from)
+                IS DISTINCT FROM row(m.winner, a.winner))
+    SELECT {_KEY}, valid_from, lead(valid_from) OVER (PARTITION BY {_KEY} ORDER BY valid_from) AS valid_to,
+           master_sid, allocation_sid, total_boh, allocated_cases, total_boh - allocated_cases AS free_cases
+    FROM changes QUALIFY master_sid IS NOT NULL"""
+
+
+def version_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair a stored item master so that no versions overlap, and say what became of each row."""
+    lake = new_lake(spark)
+    master = lake.table("item_master").replace(_master(spark, data_dir))
+    repaired = inventory.repair_history(master, lake.table("item_master_rejects"), STOCK_KEY, "master_sid")
+    return repaired.select("master_sid", "div_id", "record_key", *PERIOD_COLUMNS, "repair_action")
+
+
+REPAIRED_VERSIONS_SQL = f"""
+    WITH faults AS (
+        SELECT *, CASE WHEN NOT ({keyed(_KEY)}) THEN 'no_key' WHEN year(effective_start_date) >= 2400 THEN 'placeholder'
+                       WHEN effective_end_date <= effective_start_date THEN 'empty' END AS fault
+        FROM item_master),
+    reasons AS (
+        SELECT *, coalesce(fault, if(master_sid < max(master_sid) OVER rivals, 'duplicate', NULL)) AS reason
+        FROM faults WINDOW rivals AS (PARTITION BY {_KEY}, effective_start_date, fault)),
+    ends AS (
+        SELECT *, least(effective_end_date, lead(effective_start_date) OVER in_order) AS new_end
+        FROM reasons WINDOW in_order AS (PARTITION BY {_KEY}, reason ORDER BY effective_start_date))
+    SELECT master_sid, {_KEY}, effective_start_date,
+           if(reason IS NULL, new_end, ends.effective_end_date) AS effective_end_date,
+           if(reason IS NULL, new_end IS NULL, ends.is_current) AS is_current,
+           coalesce(reason, if(row(new_end, new_end IS NULL) IS DISTINCT FROM
+                               row(ends.effective_end_date, ends.is_current), 'repaired', 'kept')) AS repair_action
+    FROM ends"""

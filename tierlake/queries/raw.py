@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tierlake.operators.dedupe import key_problems
 from tierlake.operators.loads import LOAD_TIME
-from tierlake.plans.control import Selection
+from tierlake.plans.control import Selection, layer_table_name, table_loads, work_rows
 from tierlake.plans.raw import MergedRawTable, RawLayer
 from tierlake.plans.run_log import LogTarget, Outcome, RunLog
 from tierlake.plans.runs import RunFailed
@@ -29,24 +29,24 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read(spark, data_dir, name)
 
 
-def _landing_report(control_id: int, outcome: Outcome) -> tuple:
-    names = (outcome.target.schema_name, outcome.target.table_name, "raw")
-    raw_table = None if None in names else "_".join(names)
-    return control_id, raw_table, outcome.load_time, outcome.succeeded, outcome.counts and outcome.counts.new
+def _landing_report(row: Row, outcome: Outcome) -> tuple:
+    raw_table = row.stored_name and layer_table_name(row, "raw")
+    return row.control_id, raw_table, outcome.load_time, outcome.succeeded, outcome.counts and outcome.counts.new
 
 
 def source_to_raw_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume the stopped raw run of the core topic, and return the outcome of each table that it tried."""
-    lake = new_lake(spark)
+    lake, control = new_lake(spark), read(spark, data_dir, "load_control")
     RunLog(lake).take_over(read(spark, data_dir, "load_log"))
     layer = RawLayer(lake, SOURCE_NAME, partial(read_source, spark, data_dir))
     try:
-        results = layer.run(read(spark, data_dir, "load_control"), Selection("core"), RUN_TIME)
+        results = layer.run(control, Selection("core"), RUN_TIME)
     except RunFailed as failure:
         results = failure.results
+    loads = {row.control_id: row for row in work_rows(table_loads(control))}
     return local_rows(
         spark,
-        [_landing_report(control_id, outcome) for control_id, (outcome,) in results.items()],
+        [_landing_report(loads[control_id], outcome) for control_id, (outcome,) in results.items()],
         """control_id bigint, raw_table string, last_loaded_ts timestamp_ntz, is_successful_flag boolean,
            new_records bigint""",
     )

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tierlake.functions.columns import all_present
+from tierlake.operators.dedupe import greatest_per_key
 from tierlake.operators.loads import LOAD_TIME, newest_load, oldest_load
 from tierlake.plans.audits import control_totals
-from tierlake.plans.loading import repair_layout
+from tierlake.plans.loading import load_notes, new_loads, repair_layout
 from tierlake.plans.semantic import MergeResult, SemanticLayer, dedupe_in_place, merge_by_flag
-from tierlake.queries.sql_parts import ITEM_VALUES, greatest, newest, oldest
+from tierlake.queries.sql_parts import ITEM_VALUES, LATEST_LINES, greatest, newest, oldest
 from tierlake.queries.workspace import new_lake, published, read
-from tierlake.session import PROLEPTIC_WRITES, scoped_settings
+from tierlake.session import PROLEPTIC_WRITES, materialize, scoped_settings
+from tierlake.sources.schemas import INVOICE_KEY
 from tierlake.sources.small_lists import local_rows
 from tierlake.sources.table import Snapshot
 
@@ -129,3 +136,41 @@ ITEM_DATES_AS_TEXT_SQL = """
            created_dt::TIMESTAMP::VARCHAR AS created_ts_text,
            (created_dt - DATE '1970-01-01')::INTEGER AS created_epoch_day, end_dt::VARCHAR AS end_text
     FROM item_dim"""
+
+
+def _stop_before_commit() -> dict:
+    raise InterruptedError("the job stops after its files are written")
+
+
+def catalog_table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a plain reader of a named fact sees after appends, a stop, a replacement, a new format and a clean-up."""
+    invoices, lake, reports = read(spark, data_dir, "invoice_detail"), new_lake(spark), []
+    fact = replace(lake, namespace=lake.root.rpartition("/")[2]).table("invoice_fact")
+
+    def report(stage: str) -> None:
+        days = spark.table(fact.entry.name).groupBy(F.lit(stage).alias("stage"), "dt_sid")
+        figures = ["count(*) AS row_count", "sum(sales_amt) AS sales_amt", "count(line_note) AS noted_rows"]
+        reports.append(materialize(days.agg(*map(F.expr, figures)), stage))
+
+    for load_time, load in new_loads(fact.create_if_absent(invoices.schema, ["dt_sid"]), invoices):
+        fact.append(load, load_notes(load_time))
+    report("loaded")
+    latest = greatest_per_key(invoices.where(all_present(INVOICE_KEY)), INVOICE_KEY, [LOAD_TIME])
+    with suppress(InterruptedError):
+        fact.replace(latest, ["dt_sid"], notes=_stop_before_commit)
+    report("stopped")
+    fact.replace(latest, ["dt_sid"])
+    report("replaced")
+    fact.convert("orc")
+    report("converted")
+    fact.free_superseded()
+    report("cleaned")
+    return reduce(DataFrame.union, reports)
+
+
+DAYS_PER_STAGE_SQL = f"""
+    SELECT stage, dt_sid, count(*) AS row_count, CAST(sum(sales_amt) AS DECIMAL(22, 2)) AS sales_amt,
+           count(line_note) AS noted_rows
+    FROM (SELECT *, unnest(['loaded', 'stopped']) AS stage FROM invoice_detail
+          UNION ALL SELECT *, unnest(['replaced', 'converted', 'cleaned']) FROM {LATEST_LINES})
+    GROUP BY ALL"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,13 @@ from tierlake.functions.times import time_literal
 from tierlake.operators.loads import LOAD_TIME
 from tierlake.plans.backfill import copy_slices, reconcile
 from tierlake.plans.invoice_flow import InvoiceFlow
+from tierlake.plans.refresh import WarehouseRefresh
 from tierlake.plans.sales import invoice_orphans, sales_rollup
 from tierlake.plans.warehouse import DIVISIONS, ORDER_TYPES, CodeDimension, stage_invoices
 from tierlake.queries.sql_parts import CURRENT_DAYS, INVOICE_KEY_LIST, INVOICE_VERSIONS, LATEST_LINES, keyed, newest
 from tierlake.queries.workspace import SOURCE_NAME, new_lake, new_store, newest_codes_and_items, read
 from tierlake.sources.extracts import Extracts
+from tierlake.streaming.store import BATCH_BYTES
 from tierlake.streaming.upserts import DAILY_SALES, keep_daily_sales
 
 
@@ -79,6 +82,13 @@ def order_type_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 ORDER_TYPE_DIMENSION_SQL = _staged_dimension_sql(ORDER_TYPES)
 
 
+def warehouse_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the warehouse's dimensions and facts at every load time, and return their totals after each refresh."""
+    warehouse = WarehouseRefresh(new_lake(spark), partial(read, spark, data_dir))
+    warehouse.catch_up()
+    return warehouse.totals.read()
+
+
 def division_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the invoice fact by division: one run stops halfway, the next finishes, and a third finds nothing to do."""
     invoices, lake = _invoices(spark, data_dir), new_lake(spark)
@@ -168,7 +178,7 @@ ORPHAN_KEYS_SQL = " UNION ALL ".join(
 def invoice_stream_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the invoice lines into daily totals per division, corrections replacing what they correct."""
     store, extracts = new_store(spark), Extracts(spark, data_dir)
-    keep_daily_sales(store, extracts.stream("invoice_detail"), extracts.read("date_dim"))
+    keep_daily_sales(store, extracts.stream("invoice_detail", BATCH_BYTES), extracts.read("date_dim"))
     return store.stored(DAILY_SALES).read()
 
 

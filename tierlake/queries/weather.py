@@ -15,17 +15,18 @@ from tierlake.queries.workspace import new_store, read
 from tierlake.session import work_folder
 from tierlake.sources.extracts import Extracts
 from tierlake.sources.small_lists import local_rows
-from tierlake.streaming import medallion, quality, upserts
+from tierlake.streaming import medallion, quality, restatement, upserts
 from tierlake.streaming.readings import MEASURES, READING_COLUMNS, parse_readings, weather_only
 from tierlake.streaming.replay import Replay
+from tierlake.streaming.store import BATCH_BYTES
 
 SECOND_DAY = datetime(2024, 3, 10)
 DELIVERY_SPAN = timedelta(hours=6)
 
 
-def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived broker messages as a stream."""
-    return Extracts(spark, data_dir).stream("hub_messages")
+def message_stream(spark: SparkSession, data_dir: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """The archived broker messages as a stream. A hop with a watermark needs them as one batch, so without a limit."""
+    return Extracts(spark, data_dir).stream("hub_messages", batch_bytes)
 
 
 def replay_by_fetch_time(messages: DataFrame) -> Replay:
@@ -109,6 +110,22 @@ TIMELY_WINDOW_AVERAGES_SQL = f"""
     GROUP BY ALL"""
 
 
+def weather_gold_restate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store gold without the late readings, repair it from bronze, and return each window that was corrected."""
+    store = new_store(spark)
+    medallion.ingest_bronze(store, message_stream(spark, data_dir))
+    bronze, gold = store.read(medallion.BRONZE), store.stored(restatement.RESTATED_GOLD)
+    restatement.add_new_windows(gold, restatement.timely_windows(bronze))
+    return restatement.restate_gold(bronze, gold)
+
+
+RESTATED_WINDOWS_SQL = f"""
+    WITH readings AS (SELECT *, fetched_time >= window_end + INTERVAL 5 MINUTE AS is_late FROM {_READINGS})
+    SELECT window_start, window_end, count(*) AS readings, count(*) FILTER (is_late) AS late_readings,
+           {", ".join(f"avg({name}) FILTER (NOT is_late) AS old_{name}" for name in MEASURES)}, {_MEANS}
+    FROM readings WHERE window_end <= {_FINAL_WATERMARK} GROUP BY ALL HAVING late_readings > 0"""
+
+
 def weather_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three hops on the first day, then on the rest, then on nothing, counting each layer after each run."""
     first_offered_in = F.when(F.col("enqueued_time") < time_literal(SECOND_DAY), 1).otherwise(2)
@@ -178,7 +195,7 @@ DISTINCT_READINGS_SQL = f"""
 def weather_sliding_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream each station's figures for rolling hours that advance every fifteen minutes."""
     store = new_store(spark)
-    medallion.summarise_station_hours(store, message_stream(spark, data_dir))
+    medallion.summarise_station_hours(store, message_stream(spark, data_dir, batch_bytes=None))
     return store.read(medallion.STATION_HOURS)
 
 
@@ -198,7 +215,7 @@ STATION_HOURS_SQL = f"""
 def weather_publisher_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream each station's unbroken stretches of sending; the gaps between them are its outages."""
     store = new_store(spark)
-    medallion.track_station_sessions(store, message_stream(spark, data_dir))
+    medallion.track_station_sessions(store, message_stream(spark, data_dir, batch_bytes=None))
     return store.read(medallion.STATION_SESSIONS)
 
 

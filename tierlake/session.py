@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import tempfile
-import threading
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierlake.sources.files import fresh_path, remove_if_own
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -32,7 +32,7 @@ SESSION_DEFAULTS = {
     **PROLEPTIC_WRITES,
 }
 
-_settings_lock = threading.RLock()
+_materialized: list[str] = []
 
 
 def build_session(
@@ -59,32 +59,25 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(key, value)
 
 
-@contextmanager
-def planning_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """``scoped_settings`` for a block that only builds a DataFrame, and that several threads may reach at once."""
-    with _settings_lock, scoped_settings(spark, settings):
-        yield
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions into which the session shuffles."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
-def is_single_machine(spark: SparkSession) -> bool:
-    """Whether the session runs in Spark's local mode."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def work_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet, inside the folder that all executors share."""
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not is_single_machine(spark):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tierlake-"))
         shared = spark.sparkContext.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{label}_{uuid.uuid4().hex[:16]}"
+    return fresh_path(f"{shared.rstrip('/')}/{label}_")
+
+
+def _stored_at(path: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -94,5 +87,21 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     size of the rows when it plans the next join.
     """
     path = work_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _materialized.append(path)
+    return _stored_at(path, rows)
+
+
+def free_materialized(spark: SparkSession) -> None:
+    """Delete all that this process has materialized. Call it once the results that depend on it are written."""
+    while _materialized:
+        remove_if_own(spark, _materialized.pop())
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, after which the files are deleted."""
+    path = work_folder(rows.sparkSession, label)
+    try:
+        yield _stored_at(path, rows)
+    finally:
+        remove_if_own(rows.sparkSession, path)

@@ -108,21 +108,22 @@ class KafkaBroker:
             "kafka.sasl.jaas.config": f"org.apache.kafka.common.security.plain.PlainLoginModule required {login};",
         }
 
-    def subscription_options(self, group: str, topics: Sequence[str]) -> dict[str, str]:
-        """The connector options for reading the topics as a consumer group."""
+    def subscription_options(self, group: str, topics: Sequence[str], batch_records: int = 0) -> dict[str, str]:
+        """The connector options for reading the topics as a consumer group, in batches of bounded size if set."""
         return self.connection_options() | {
+            **({"maxOffsetsPerTrigger": str(batch_records)} if batch_records else {}),
             "subscribe": ",".join(checked_topics(topics)),
             "startingOffsets": "earliest",
             "kafka.group.id": group,
             "kafka.session.timeout.ms": str(CLIENT_TIMEOUT_MS),
         }
 
-    def subscribe(self, spark: SparkSession, group: str, topics: Sequence[str]) -> DataFrame:
+    def subscribe(self, spark: SparkSession, group: str, topics: Sequence[str], batch_records: int = 0) -> DataFrame:
         """The topics as a stream of messages, from the earliest position unless a checkpoint says otherwise.
 
         Offsets are dealt out to tasks by their number, so a busy topic partition is read by many tasks.
         """
-        options = self.subscription_options(group, topics) | {"minPartitions": shuffle_partitions(spark)}
+        options = self.subscription_options(group, topics, batch_records) | {"minPartitions": shuffle_partitions(spark)}
         return as_messages(spark.readStream.format("kafka").options(**options).load())
 
     def send(self, records: DataFrame, topic: str) -> None:

@@ -45,9 +45,10 @@ class Extracts:
         reader = self.spark.read.options(**self._options())
         return reader.load(escape_glob(f"{self.folder}/{self._file_name(name)}"), self.file_format)
 
-    def stream(self, name: str) -> DataFrame:
-        """An extract as a stream from its beginning, under its declared schema."""
-        reader = self.spark.readStream.options(**self._options()).schema(SCHEMAS[name])
+    def stream(self, name: str, batch_bytes: int | None = None) -> DataFrame:
+        """An extract as a stream from its beginning, under its declared schema. By default a backlog is one batch."""
+        limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+        reader = self.spark.readStream.options(**self._options(), **limit).schema(SCHEMAS[name])
         # The file source refuses the plain path of a single file, but takes it as a one-item pattern.
         return reader.load(f"{escape_glob(str(self.folder))}/{{{self._file_name(name)}}}", self.file_format)
 

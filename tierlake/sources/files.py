@@ -4,10 +4,30 @@ from __future__ import annotations
 
 import re
 import uuid
+from itertools import accumulate
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The folders that this process has named for its own use. Nothing outside them is ever deleted.
+_own_folders: set[str] = set()
+
+
+def fresh_path(prefix: str) -> str:
+    """A path that nothing has used yet, and that this process may therefore delete again."""
+    path = prefix + uuid.uuid4().hex[:20]
+    _own_folders.add(path)
+    return path
+
+
+def remove_if_own(spark: SparkSession, path: str) -> bool:
+    """Delete a folder if it is, or lies in, a ``fresh_path`` of this process, and say whether it did."""
+    if _own_folders.isdisjoint(accumulate(path.split("/"), "{}/{}".format)):
+        return False
+    parent, _, name = path.rpartition("/")
+    folder = Folder(spark, parent)
+    return folder._fs.delete(folder._child(name), True)
+
 
 def escape_glob(path: str) -> str:
     """The path with wildcard characters made literal."""
@@ -15,7 +35,7 @@ def escape_glob(path: str) -> str:
 
 
 class Folder:
-    """A folder on shared storage. Names given to the methods are relative to it. Nothing is ever deleted.
+    """A folder on shared storage. Names given to the methods are relative to it.
 
     ``path`` is absolute and names its file system.
     """

@@ -1,19 +1,21 @@
-"""Parquet tables that a job can rewrite while it reads them, and that a stopped job leaves intact.
+"""Tables that a job can rewrite while it reads them, and that a stopped job leaves intact.
 
 Spark's own overwrite deletes the old files before it writes the new ones. Here Spark writes plain
-partitioned Parquet to a new folder, and a small pointer file, created last, lists the folders that
+partitioned files to a new folder, and a small pointer file, created last, lists the folders that
 make up the table::
 
     <table>/data/tierlake_write=w1f3/dt_sid=20240304/part-*.parquet
     <table>/versions/0000000002.json
+
+Other readers open such a table by its name in Spark's catalog.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
 from urllib.parse import quote, unquote
@@ -23,8 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierlake.functions.columns import quoted
-from tierlake.session import is_single_machine, planning_settings
-from tierlake.sources.files import Folder, escape_glob
+from tierlake.sources.catalog import CatalogEntry
+from tierlake.sources.files import Folder, escape_glob, fresh_path, remove_if_own
 from tierlake.sources.small_lists import collect_bounded, local_rows
 
 # The values of the partition columns, as the text that Spark puts in folder names.
@@ -34,7 +36,6 @@ Notes = Mapping[str, Any] | Callable[[], Mapping[str, Any]] | None
 # Spark takes the folder of a write for one more partition column, so no table may have a column of this name.
 _WRITE = "tierlake_write"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_LISTING_JOB_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 
 class MissingTable(LookupError):
@@ -55,13 +56,27 @@ class _Pointer:
     partition_by: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
+    file_format: str = "parquet"
 
 
-def _partition_of(folder: str) -> Partition:
-    values = (level.partition("=")[2] for level in folder.split("/")[1:])
+def _values_of(folder: str) -> Partition:
+    values = (level.partition("=")[2] for level in folder.split("/"))
     return tuple(None if value == _NULL_PARTITION else unquote(value) for value in values)
 
 
+def _partition_of(folder: str) -> Partition:
+    return _values_of(folder)[1:]
+
+
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def folder_name(name: str) -> str:
+    """A name from the hand-kept control table, escaped so that it is one folder inside its parent."""
+    return quote(name, safe=" &").replace(".", "%2E") or "%"
+
+
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bring each partition's rows together for writing. Spark splits large partitions and packs small ones."""
     return rows.hint("rebalance", *map(quoted, partition_by)) if partition_by else rows
@@ -85,18 +100,36 @@ class StoredTable:
     become visible together with the rows and stay until overwritten; a function is called after the
     rows are written, so it can report what was observed on the way. ``shuffle=False`` says that the
     rows already lie together by partition.
+
+    ``file_format`` is that in which the table is created, and ``entry`` a catalog name that follows every write.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", entry: CatalogEntry | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.entry = entry
         self._folder = Folder(spark, self.path)
+        self._first_format = file_format
         self.refresh()
 
     def refresh(self) -> None:
         """Catch up with what other writers have done since the table was opened."""
-        pointers = self._folder.glob("versions/*.json")
-        self._pointer = self._load(pointers[-1]) if pointers else _Pointer()
+
+        def is_absent(version: int) -> bool:
+            return not self._folder.has(self._pointer_name(version))
+
+        # Versions are numbered without gaps, so the newest is found by doubling and bisection, not by a listing.
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        newest = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_absent) - 1
+        self._pointer = self._load(self._pointer_name(newest)) if newest else _Pointer()
+        self._update_entry()
+
+    @property
+    def file_format(self) -> str:
+        """The format of the data files."""
+        return self._pointer.file_format if self.exists else self._first_format
 
     @property
     def exists(self) -> bool:
@@ -130,26 +163,10 @@ class StoredTable:
         """What the writes so far have noted."""
         return self._pointer.notes
 
-    def past_notes(self) -> Iterator[Mapping[str, Any]]:
-        """The notes of every version, newest first."""
-        return (self._load(self._pointer_name(version)).notes for version in range(self.version, 0, -1))
-
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows of the table, or of some partitions. Later writes do not affect the result."""
-        schema = self.schema
-        paths = [
-            escape_glob(f"{self.path}/data/{name}")
-            for name in self._pointer.folders
-            if partitions is None or _partition_of(name) in partitions
-        ]
-        if not paths:
-            return local_rows(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        if not is_single_machine(self.spark):
-            return reader.parquet(*paths).to(schema)
-        # Spark lists many folders with a job of one task each, which on one machine only costs time.
-        with planning_settings(self.spark, {_LISTING_JOB_THRESHOLD: str(len(paths))}):
-            return reader.parquet(*paths).to(schema)
+        folders = self._pointer.folders
+        return self._read([name for name in folders if partitions is None or _partition_of(name) in partitions])
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions of this table into which the rows fall."""
@@ -197,11 +214,21 @@ class StoredTable:
         added = self._write(conform(rows, self.schema), self.partition_by, shuffle)
         self._publish(self.schema, self.partition_by, kept + added, notes)
 
+    def convert(self, file_format: str) -> None:
+        """Rewrite the table in another file format, unless it has that one."""
+        if file_format != self.file_format:
+            folders = self._write(self.read(), self.partition_by, False, file_format)
+            self._publish(self.schema, self.partition_by, folders, None, file_format)
+
     def compact(self) -> None:
         """Rewrite the partitions to which several writes have added files."""
-        scattered = {partition for partition, writes in self._writes_per_partition().items() if writes > 1}
-        if scattered:
-            self.rewrite(scattered, self.read(scattered))
+        writes = self._writes_per_partition()
+        self._merge_folders({name for name in self._pointer.folders if writes[_partition_of(name)] > 1})
+
+    def merge_newest(self, writes: int) -> None:
+        """Rewrite what the newest writes have added as if one write had."""
+        newest = list(dict.fromkeys(map(_write_of, self._pointer.folders)))[-writes:]
+        self._merge_folders({name for name in self._pointer.folders if _write_of(name) in newest})
 
     def drop(self) -> None:
         """Make the table absent if it is not. Its files become ``unused_folders``."""
@@ -211,33 +238,62 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """Data folders that this version does not use, for a retention policy to clear while no job runs."""
         used = set(self._pointer.folders)
-        used_writes = {name.partition("/")[0] for name in used}
+        used_writes = set(map(_write_of, used))
         writes = {name.removeprefix("data/") for name in self._folder.glob(f"data/{_WRITE}=*")}
         replaced = {name for write in used_writes for name in self._leaves(write, self.partition_by)} - used
         return sorted(f"{self.path}/data/{name}" for name in (writes - used_writes) | replaced)
 
+    def free_superseded(self) -> list[str]:
+        """Delete the ``unused_folders`` that this process wrote, and return them. No reader may still need them."""
+        self.refresh()
+        return [path for path in self.unused_folders() if remove_if_own(self.spark, path)]
+
     def _writes_per_partition(self) -> Counter[Partition]:
         return Counter(map(_partition_of, self._pointer.folders))
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str], shuffle: bool) -> list[str]:
-        write = f"{_WRITE}=w{uuid.uuid4().hex}"
+    def _read(self, folders: Collection[str]) -> DataFrame:
+        schema, paths = self.schema, [escape_glob(f"{self.path}/data/{name}") for name in folders]
+        if not paths:
+            return local_rows(self.spark, [], schema)
+        return self.spark.read.load(paths, self.file_format, schema, basePath=f"{self.path}/data").to(schema)
+
+    def _merge_folders(self, folders: Collection[str]) -> None:
+        if folders:
+            kept = [name for name in self._pointer.folders if name not in folders]
+            rows = self._read(folders).hint("rebalance", *map(quoted, self.partition_by))
+            self._publish(self.schema, self.partition_by, kept + self._write(rows, self.partition_by, False), None)
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str], shuffle: bool, file_format: str = "") -> list[str]:
+        path = fresh_path(f"{self.path}/data/{_WRITE}=w")
         writer = (clustered(rows, partition_by) if shuffle else rows).write.partitionBy(*partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{self.path}/data/{write}")
-        return self._leaves(write, partition_by)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.save(path, file_format or self.file_format)
+        return self._leaves(path.rpartition("/")[2], partition_by)
 
     def _leaves(self, write: str, partition_by: Sequence[str]) -> list[str]:
         pattern = "/".join(["data", write, *["*=*"] * len(partition_by)])
         return [name.removeprefix("data/") for name in self._folder.glob(pattern)]
 
-    def _publish(self, schema: StructType, partition_by: Sequence[str], folders: list[str], notes: Notes) -> None:
+    def _publish(
+        self, schema: StructType, partition_by: Sequence[str], folders: list[str], notes: Notes, file_format: str = ""
+    ) -> None:
         all_notes = {**self.notes, **((notes() if callable(notes) else notes) or {})}
-        self._store(_Pointer(self.version + 1, schema.toNullable().jsonValue(), list(partition_by), folders, all_notes))
+        layout = (schema.toNullable().jsonValue(), list(partition_by), folders)
+        self._store(_Pointer(self.version + 1, *layout, all_notes, file_format or self.file_format))
 
     def _store(self, pointer: _Pointer) -> None:
         if not self.version:
             self._folder.make("versions")
         self._folder.create_text(self._pointer_name(pointer.version), json.dumps(asdict(pointer)))
         self._pointer = pointer
+        self._update_entry()
+
+    def _update_entry(self) -> None:
+        if self.entry and self.version and not self.exists:
+            self.entry.withdraw()
+        elif self.entry and self.entry.version() < self.version:
+            files = (f"{self._folder.path}/data", self.file_format, self.schema, [_WRITE, *self.partition_by])
+            self.entry.publish(self.version, *files, map(_values_of, self._pointer.folders))
 
     def _load(self, name: str) -> _Pointer:
         return _Pointer(**json.loads(self._folder.read_text(name)))
@@ -249,16 +305,21 @@ class StoredTable:
 
 @dataclass(frozen=True)
 class Lakehouse:
-    """A folder of stored tables, addressed by name."""
+    """A folder of stored tables, addressed by name.
+
+    New tables are written in ``file_format``. With a ``namespace``, each table that is opened or written is also
+    kept under its name in that schema of Spark's catalog.
+    """
 
     spark: SparkSession
     root: str
+    file_format: str = "parquet"
+    namespace: str | None = None
 
     def table(self, name: str) -> StoredTable:
         """A handle on the named table, which need not exist."""
-        # Names come from a hand-kept control table, so they are escaped to give a folder inside the root.
-        folder = quote(name, safe="").replace(".", "%2E") or "%"
-        return StoredTable(self.spark, f"{self.root}/{folder}")
+        entry = CatalogEntry(self.spark, self.namespace, name) if self.namespace else None
+        return StoredTable(self.spark, f"{self.root}/{folder_name(name)}", self.file_format, entry)
 
     def find(self, name: str | None) -> Snapshot | None:
         """The named table's rows and partitioning, or None if there is no such table."""

@@ -1,25 +1,34 @@
-"""Consuming topics as text, and statistics on a running stream."""
+"""Consuming topics as text, and stored statistics on running streams."""
 
 from __future__ import annotations
 
 import re
+import time
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import QueryProgressEvent
+from pyspark.sql.types import StructType
 
 from tierlake.functions.columns import or_zero
 from tierlake.functions.text import utf8_text
+from tierlake.functions.times import floor_time, time_literal
 from tierlake.sources.broker import checked_topics
-from tierlake.sources.small_lists import local_rows
-from tierlake.streaming.store import StreamStore, StreamTable
+from tierlake.sources.small_lists import collect_bounded, local_rows
+from tierlake.streaming.store import StreamStore, StreamTable, append_batch
 
-_OBSERVATION = "ingest"
-_STATISTICS_SCHEMA = """
-    batch_id bigint, input_rows bigint, body_bytes bigint, min_fetched_time timestamp_ntz,
-    min_enqueued_time timestamp_ntz, max_enqueued_time timestamp_ntz, duration_ms bigint, late_rows bigint"""
+MESSAGES = StreamTable("bronze", "messages")
+INGEST_STATISTICS = StreamTable("gold", "ingest_statistics")
+STREAM_PROGRESS = StreamTable("gold", "stream_progress")
+
+_STATISTICS = """batch_id bigint, input_rows bigint, body_bytes bigint, min_fetched_time timestamp_ntz,
+    min_enqueued_time timestamp_ntz, max_enqueued_time timestamp_ntz, duration_ms bigint"""
+_PROGRESS = "stream_id string, sink string, batch_id bigint, input_rows bigint, late_rows bigint, duration_ms bigint"
+_LAG = """report_time timestamp_ntz, topic string, partition_id bigint, received_rows bigint, next_offset bigint,
+    lag_messages bigint, oldest_waiting_time timestamp_ntz, at_end boolean"""
 
 
 def group_table(group: str) -> StreamTable:
@@ -37,29 +46,111 @@ def consume(store: StreamStore, messages: DataFrame, group: str, topics: Sequenc
     return store.append(delivered, group_table(group))
 
 
-def with_statistics(messages: DataFrame) -> DataFrame:
-    """Have Spark measure each batch of a message stream as it passes, for ``batch_statistics``."""
-    return messages.observe(
-        _OBSERVATION,
-        F.count("*").alias("input_rows"),
-        or_zero(F.sum(F.length("body"))).alias("body_bytes"),
-        F.min("fetched_time").cast("string").alias("min_fetched_time"),
-        F.min("enqueued_time").cast("string").alias("min_enqueued_time"),
-        F.max("enqueued_time").cast("string").alias("max_enqueued_time"),
+def ingest_with_statistics(store: StreamStore, messages: DataFrame) -> StreamingQuery:
+    """Append all messages to one table, and each batch's rows, bytes, times and duration to another, exactly once."""
+    stored = store.stored(MESSAGES).create_if_absent(messages.schema)
+    statistics = store.stored(INGEST_STATISTICS).create_if_absent(StructType.fromDDL(_STATISTICS))
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        started, seen = time.perf_counter(), Observation()
+        measured = batch.observe(
+            seen,
+            F.count("*").alias("input_rows"),
+            or_zero(F.sum(F.length("body"))).alias("body_bytes"),
+            F.min("fetched_time").cast("string").alias("min_fetched_time"),
+            F.min("enqueued_time").cast("string").alias("min_enqueued_time"),
+            F.max("enqueued_time").cast("string").alias("max_enqueued_time"),
+        )
+
+        # The figures are noted together with the messages, so a stop between the two writes loses none.
+        def notes() -> dict:
+            return {"figures": seen.get | {"duration_ms": round(1000 * (time.perf_counter() - started))}}
+
+        append_batch(stored, measured, batch_id, notes)
+        figures = {name: F.lit(value) for name, value in stored.notes["figures"].items()}
+        row = local_rows(store.spark, [(batch_id,)], "batch_id bigint").withColumns(figures).where("input_rows > 0")
+        append_batch(statistics, row.select([row[c.name].cast(c.dataType) for c in statistics.schema]), batch_id)
+
+    return store.each_batch(messages, MESSAGES, ingest)
+
+
+class ProgressRecorder(StreamingQueryListener):
+    """Once added to a session's streams, stores each batch's rows, duration and the rows dropped as late."""
+
+    def __init__(self, store: StreamStore):
+        self.table = store.stored(STREAM_PROGRESS).create_if_absent(StructType.fromDDL(_PROGRESS))
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        """Append the batch's figures."""
+        batch = event.progress
+        late_rows = sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
+        row = (str(batch.id), batch.sink.description, batch.batchId, batch.numInputRows, late_rows, batch.batchDuration)
+        if batch.numInputRows:
+            self.table.refresh()
+            append_batch(self.table, local_rows(self.table.spark, [row], _PROGRESS), self.table.version)
+
+    def onQueryStarted(self, event: object) -> None:
+        """There is nothing to store yet."""
+
+    def onQueryTerminated(self, event: object) -> None:
+        """Every batch is stored already."""
+
+
+def lag_table(group: str) -> StreamTable:
+    """The table that holds a consumer group's positions and backlogs."""
+    return StreamTable("gold", f"{group_table(group).name}_lag")
+
+
+def _lag_report(previous: DataFrame, delivered: DataFrame, at_broker: DataFrame, report_time: datetime) -> DataFrame:
+    now, partition = time_literal(report_time), ["topic", "partition_id"]
+    received = delivered.groupBy(*partition).agg(
+        F.count("*").alias("received_rows"), (F.max("sequence_number") + 1).alias("reached")
+    )
+    waiting = at_broker.where((F.col("enqueued_time") < now) & (F.col("fetched_time") >= now))
+    backlog = waiting.groupBy(*partition).agg(
+        F.count_distinct("sequence_number").alias("lag_messages"), F.min("enqueued_time").alias("oldest_waiting_time")
+    )
+    known = previous.select(*partition, "next_offset").join(received, partition, "full")
+    return known.join(backlog, partition, "full").select(
+        now.alias("report_time"),
+        *partition,
+        or_zero("received_rows").alias("received_rows"),
+        F.greatest("next_offset", "reached").alias("next_offset"),
+        or_zero("lag_messages").alias("lag_messages"),
+        "oldest_waiting_time",
+        F.isnull("lag_messages").alias("at_end"),
     )
 
 
-def batch_statistics(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """One row per recent batch with messages: its rows, bytes, times, duration and the rows dropped as late.
+def record_lag(
+    store: StreamStore,
+    messages: DataFrame,
+    broker_log: DataFrame,
+    group: str,
+    topics: Sequence[str],
+    interval: timedelta,
+) -> StreamingQuery:
+    """After each ``interval`` of fetch time, store the group's position and backlog in every topic partition.
 
-    Spark keeps ``spark.sql.streaming.numRecentProgressUpdates`` batches.
+    Each batch must hold whole intervals, in order. ``broker_log`` is the broker's own table of messages, from which
+    the backlog is counted: those enqueued before the report but not fetched by then.
     """
-    batches = []
-    for progress in query.recentProgress:
-        observed = progress.observedMetrics.get(_OBSERVATION)
-        if observed and observed.input_rows:
-            rows, size, *times = observed
-            late_rows = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-            figures = (rows, size, *map(datetime.fromisoformat, times), progress.batchDuration, late_rows)
-            batches.append((progress.batchId, *figures))
-    return local_rows(spark, batches, _STATISTICS_SCHEMA)
+    if interval <= timedelta(0):
+        raise ValueError("the interval must be positive")
+    is_subscribed = F.col("topic").isin(checked_topics(topics))
+    table = store.stored(lag_table(group)).create_if_absent(StructType.fromDDL(_LAG))
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        for (report_time,) in sorted(collect_bounded(batch.select("report_time").distinct(), "report times")):
+            reports = table.read()
+            previous = reports.where(F.col("report_time") == reports.select(F.max("report_time")).scalar())
+            delivered = batch.where(F.col("report_time") == time_literal(report_time))
+            report_number = (report_time - datetime.min) // timedelta(microseconds=1)
+            if table.notes.get("batch", -1) >= report_number and table.notes["source_batch"] != batch_id:
+                raise ValueError(f"messages fetched before {report_time} arrived after that report was stored")
+            rows = _lag_report(previous, delivered, broker_log.where(is_subscribed), report_time)
+            append_batch(table, rows, report_number, lambda: {"source_batch": batch_id})
+
+    timed = messages.where(is_subscribed).withColumn("report_time", floor_time("fetched_time", interval) + interval)
+    positions = timed.select("topic", "partition_id", "sequence_number", "report_time")
+    return store.each_batch(positions, lag_table(group), report)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierlake.functions.times import utc_instant, utc_wall_clock
-from tierlake.session import SHUFFLE_PARTITIONS
+from tierlake.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from tierlake.streaming.readings import MEASURES, from_stations, parse_readings, weather_only
-from tierlake.streaming.store import StreamStore, StreamTable
+from tierlake.streaming.store import BATCH_BYTES, StreamStore, StreamTable
 
 WINDOW = timedelta(minutes=5)
 WATERMARK_DELAY = "5 minutes"
@@ -39,9 +39,9 @@ def ingest_bronze(store: StreamStore, messages: DataFrame) -> StreamingQuery:
     return store.append(weather_only(messages), BRONZE)
 
 
-def parse_silver(store: StreamStore) -> StreamingQuery:
+def parse_silver(store: StreamStore, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
     """Append one typed reading per bronze message. A bad body gives nulls and never stops the stream."""
-    return store.append(parse_readings(store.stream(BRONZE)), SILVER)
+    return store.append(parse_readings(store.stream(BRONZE, batch_bytes)), SILVER)
 
 
 def summarise_gold(store: StreamStore, readings: DataFrame) -> StreamingQuery:
@@ -55,13 +55,17 @@ def summarise_gold(store: StreamStore, readings: DataFrame) -> StreamingQuery:
         .agg(F.count("*").alias("readings"), *[F.avg(name).alias(name) for name in MEASURES])
     )
     # Tasks send one row per window and few windows are open, but every state partition costs files in every batch.
-    few_partitions = {SHUFFLE_PARTITIONS: str(max(2, store.state_partitions // 8))}
+    few_partitions = {SHUFFLE_PARTITIONS: str(max(2, shuffle_partitions(store.spark) // 8))}
     return store.append(_with_bounds(windows, "window", "window"), GOLD, few_partitions)
 
 
-def run_medallion(store: StreamStore, messages: DataFrame) -> list[StreamingQuery]:
-    """Run all three hops, each streaming from the table before it and resuming from its own checkpoint."""
-    return [ingest_bronze(store, messages), parse_silver(store), summarise_gold(store, store.stream(SILVER))]
+def run_medallion(store: StreamStore, messages: DataFrame, batch_bytes: int = BATCH_BYTES) -> list[StreamingQuery]:
+    """Run all three hops, each streaming from the table before it and resuming from its own checkpoint.
+
+    Gold takes its backlog as one batch, so that its watermark drops no reading that was already waiting.
+    """
+    hops = [ingest_bronze(store, messages), parse_silver(store, batch_bytes)]
+    return [*hops, summarise_gold(store, store.stream(SILVER))]
 
 
 def summarise_station_hours(store: StreamStore, messages: DataFrame) -> StreamingQuery:

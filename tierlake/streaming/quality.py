@@ -13,7 +13,7 @@ from tierlake.functions.text import utf8_text
 from tierlake.functions.times import floor_time
 from tierlake.operators.joins import absent_from, never_broadcast
 from tierlake.streaming.readings import MESSAGE_KEY, READING_COLUMNS, diagnose, parse_readings, weather_only
-from tierlake.streaming.store import StreamStore, StreamTable, batch_notes, has_batch
+from tierlake.streaming.store import StreamStore, StreamTable, append_batch, batch_notes, has_batch
 
 CLEAN = StreamTable("silver", "weather_clean")
 QUARANTINE = StreamTable("silver", "weather_quarantine")
@@ -28,14 +28,8 @@ def divert_faulty(store: StreamStore, messages: DataFrame) -> StreamingQuery:
     quarantine = store.stored(QUARANTINE).create_if_absent(diagnosed.schema)
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            faultless = batch.where("reason IS NULL").drop("reason", "bad_field")
-            for table, rows in ((quarantine, batch.where("reason IS NOT NULL")), (clean, faultless)):
-                if not has_batch(table, batch_id):
-                    table.append(rows, batch_notes(batch_id))
-        finally:
-            batch.unpersist()
+        append_batch(quarantine, batch.where("reason IS NOT NULL"), batch_id)
+        append_batch(clean, batch.where("reason IS NULL").drop("reason", "bad_field"), batch_id)
 
     return store.each_batch(diagnosed, QUARANTINE, split)
 
@@ -53,7 +47,8 @@ def drop_redeliveries(store: StreamStore, messages: DataFrame) -> StreamingQuery
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
         stored = table.read(table.partitions_matching(batch, keys))
-        table.append(absent_from(parse_readings(batch, keys).distinct(), never_broadcast(stored), MESSAGE_KEY))
+        unseen = absent_from(parse_readings(batch, keys).distinct(), never_broadcast(stored), MESSAGE_KEY)
+        append_batch(table, unseen, batch_id)
 
     return store.each_batch(by_hour, DISTINCT_READINGS, append_new)
 

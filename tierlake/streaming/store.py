@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tierlake.functions.columns import quoted
-from tierlake.session import SHUFFLE_PARTITIONS, is_single_machine, scoped_settings, shuffle_partitions
+from tierlake.session import scoped_settings
 from tierlake.sources.files import Folder
 from tierlake.sources.table import StoredTable
 
-_PLAIN_CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+# The input of one batch, for hops whose result does not depend on where batches end. A stop repeats no more.
+BATCH_BYTES = 32 << 30
+BATCH_RECORDS = 100_000_000
+
+_MERGED_AT_ONCE = 32
 
 
 class StreamTable(NamedTuple):
@@ -30,7 +34,7 @@ class StreamStore:
     """The tables and checkpoints of a set of streams, all under ``root``.
 
     ``prefix`` goes before the namespace names, to keep environments apart in one catalog. By default a
-    stream takes what is available as one backlog and stops, and the methods return when it has. With
+    stream takes what is available and stops, and the methods return when it has. With
     ``live`` they return at once and the stream keeps running. Either way it resumes from its checkpoint.
     """
 
@@ -39,19 +43,17 @@ class StreamStore:
     prefix: str = ""
     live: bool = False
 
-    @property
-    def state_partitions(self) -> int:
-        """The number of partitions in which a new stream keeps its state, unless it asks for another."""
-        return int(self._single_machine_defaults().get(SHUFFLE_PARTITIONS, shuffle_partitions(self.spark)))
-
     def read(self, table: StreamTable) -> DataFrame:
-        """What a stream has appended to a table so far."""
+        """What a stream has appended to a table so far, also in a session whose catalog has not seen the table."""
+        if not self.spark.catalog.tableExists(self._catalog_name(table)):
+            return self.spark.read.parquet(self._path(table))
         self.spark.catalog.refreshTable(self._catalog_name(table))
         return self.spark.table(self._catalog_name(table))
 
-    def stream(self, table: StreamTable) -> DataFrame:
-        """What a stream appends to a table, as the stream of the next hop."""
-        return self.spark.readStream.table(self._catalog_name(table))
+    def stream(self, table: StreamTable, batch_bytes: int | None = None) -> DataFrame:
+        """What a stream appends to a table, as the stream of the next hop. By default a backlog is one batch."""
+        limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+        return self.spark.readStream.options(**limit).table(self._catalog_name(table))
 
     def stored(self, table: StreamTable) -> StoredTable:
         """A table for ``each_batch`` handlers, which unlike ``append`` can also change rows."""
@@ -89,27 +91,13 @@ class StreamStore:
         return writer if self.live else writer.trigger(availableNow=True)
 
     def _run(self, start: Callable[[], StreamingQuery], settings: Mapping[str, str]) -> StreamingQuery:
-        with scoped_settings(self.spark, {**self._single_machine_defaults(), **settings}):
+        # A stream copies the session's settings as it starts, so other jobs need not see them any longer.
+        with scoped_settings(self.spark, settings):
             query = start()
-            if not self.live:
-                query.awaitTermination()
+        if not self.live:
+            query.awaitTermination()
         return query
 
-    def _single_machine_defaults(self) -> dict[str, str]:
-        """What to use on one machine where the session has no setting of its own.
-
-        Spark's defaults are 200 state stores, and checkpoint files that on a local disk, which keeps
-        checksums anyway, each start several helper processes.
-        """
-        if not is_single_machine(self.spark):
-            return {}
-        defaults = {
-            SHUFFLE_PARTITIONS: str(self.spark.sparkContext.defaultParallelism),
-            "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_CHECKPOINT_FILES,
-            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-        }
-        return {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
-
 
 def batch_notes(batch_id: int) -> dict[str, int]:
     """The note by which a stored table remembers the last batch written to it."""
@@ -119,3 +107,17 @@ def batch_notes(batch_id: int) -> dict[str, int]:
 def has_batch(table: StoredTable, batch_id: int) -> bool:
     """Whether a batch that is passed again after a stop had reached the table before."""
     return table.notes.get("batch", -1) >= batch_id
+
+
+def append_batch(table: StoredTable, rows: DataFrame, batch_id: int, notes: Callable[[], dict] = dict) -> None:
+    """Append a batch's rows unless the table has them.
+
+    Every 32 batches are merged, and every 32 of those merges, so the table's folders grow with the logarithm of the
+    number of batches.
+    """
+    if not has_batch(table, batch_id):
+        count = table.notes.get("batch_count", 0) + 1
+        table.append(rows, lambda: {**batch_notes(batch_id), "batch_count": count, **notes()})
+        while count % _MERGED_AT_ONCE == 0:
+            table.merge_newest(_MERGED_AT_ONCE)
+            count //= _MERGED_AT_ONCE

@@ -10,6 +10,7 @@ from tierlake.functions.columns import all_present, or_zero
 from tierlake.operators.dedupe import greatest_per_key
 from tierlake.operators.joins import lookup_join
 from tierlake.plans.calendar import current_days
+from tierlake.plans.loading import upsert_rows
 from tierlake.plans.sales import latest_lines
 from tierlake.sources.schemas import INVOICE_KEY
 from tierlake.streaming.readings import MESSAGE_KEY, READING_COLUMNS, from_stations, parse_readings
@@ -41,8 +42,8 @@ def _daily_totals(lines: DataFrame) -> DataFrame:
 def keep_daily_sales(store: StreamStore, invoices: DataFrame, dates: DataFrame) -> StreamingQuery:
     """Keep sales per division and day from a stream of invoice lines, in which corrections replace earlier lines.
 
-    The latest state of each line is stored by day. A batch rewrites only the days that it touches and
-    sums those days afresh, so a batch that is passed again after a stop does no harm.
+    The latest state of each line is stored by day. New lines are appended, and only days with a correction
+    are rewritten. The days of a batch are summed afresh, so a batch that is passed again after a stop does no harm.
     """
     days = current_days(dates)
 
@@ -56,7 +57,8 @@ def keep_daily_sales(store: StreamStore, invoices: DataFrame, dates: DataFrame)
     def update(batch: DataFrame, batch_id: int) -> None:
         stale = lines.partitions_matching(dated(batch.select("dt_sid").distinct()), ["dt"])
         untouched = lines.partitions - stale
-        lines.rewrite(stale, dated(latest_lines(batch.unionByName(lines.read(stale).drop("dt")))))
+        rivals = lookup_join(lines.read(stale), batch.select(*INVOICE_KEY).distinct(), INVOICE_KEY, "left_semi")
+        upsert_rows(lines, dated(latest_lines(batch.unionByName(rivals.drop("dt")))), [*INVOICE_KEY, "dt"])
         still_valid = totals.read().where(F.col("dt").cast("string").isin([day for (day,) in untouched]))
         totals.replace(still_valid.unionByName(_daily_totals(lines.read(lines.partitions - untouched))))
 
