@@ -14,7 +14,8 @@ from tierlake.sources.small_lists import local_rows
 
 _SYLLABLES = ["an", "be", "ció", "da", "en", "für", "go", "hi", "ju", "ka", "le", "mo", "ñu", "or", "ß", "ti"]
 
-ODD_TEXTS = [None, "", " \t\n\r\x0b\x0c", "One", "Two words", "ÄÖ İ K x y 😀 \x00 \x1f z", "a\n\na\n \na"]
+_ODD_CHARACTERS = "ÄÖ İ \N{KELVIN SIGN}\N{NO-BREAK SPACE}x\N{EM SPACE}y \N{GRINNING FACE} \x00 \x1f z"
+ODD_TEXTS = [None, "", " \t\n\r\x0b\x0c", "One", "Two words", _ODD_CHARACTERS, "a\n\na\n \na"]
 
 # The names of the operators' own result and working columns.
 CLASHING_NAMES = """kept removed key _key _fields _ranges _pieces _place _more _draw _source _distribution row copy rate

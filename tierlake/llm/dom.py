@@ -56,7 +56,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _DESCRIBES_SURROUNDINGS = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
 _HIDES = re.compile(r"""hidden=|aria-hidden=["']?true|style=.*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.S)
-_SENTENCE_MARK = re.compile(r"[.,!?。]")
+_SENTENCE_MARK = re.compile(r"[.,!?\N{IDEOGRAPHIC FULL STOP}]")
 
 
 def _attribute_roles(attributes: str) -> int:
@@ -83,7 +83,7 @@ class _PageReader:
 
     def read(self, html: str) -> None:
         self._push("", _BOX, 0)
-        position = int(html.startswith("﻿"))
+        position = int(html.startswith("\N{BYTE ORDER MARK}"))
         while markup := _MARKUP.search(html, position):
             self._add_text(html[position : markup.start()])
             position, (closing, tag, attributes) = markup.end(), markup.groups()
