@@ -16,8 +16,7 @@ from tierlake.llm.quality_rules import drop_low_quality, fit_quality_rules
 from tierlake.llm.repeats import drop_repeated_passages
 from tierlake.llm.simhash import drop_near_duplicates
 from tierlake.llm.tables import read_table
-from tierlake.session import build_session, free_materialized, materialize, work_folder
-from tierlake.sources.files import escape_glob
+from tierlake.session import build_session, free_materialized, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,14 +54,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's documents, and return the mix as stored in ``output`` or the shared folder."""
-    docs, output = read_table(spark, sf_dir, "documents"), output or work_folder(spark, "training_mix")
+def training_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the folder's documents. The result of the last one is left for the caller to write."""
+    docs = read_table(spark, sf_dir, "documents")
     *cleaning, (_, last_stage) = STAGES
     for name, stage in cleaning:
         docs = materialize(stage(spark, docs, sf_dir), name)
-    last_stage(spark, docs, sf_dir).write.parquet(output)
-    return spark.read.parquet(escape_glob(output))
+    return last_stage(spark, docs, sf_dir)
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ``training_mix`` as stored in the shared folder."""
+    return materialize(training_mix(spark, sf_dir), "training_mix")
 
 
 def main() -> None:
@@ -71,7 +74,7 @@ def main() -> None:
     parser.add_argument("tables", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="the folder to create")
     args, spark = parser.parse_args(), build_session("corpus-pipeline")
-    run(spark, args.tables, args.output)
+    training_mix(spark, args.tables).write.parquet(args.output)
     free_materialized(spark)
 
 
