@@ -32,7 +32,8 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 def text_key(id_col: str, text_col: str) -> Column:
     """A short join key that is never null and tells documents apart even where ids are null or repeat."""
-    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
+    # The hash is nullable, as it is once stored. Otherwise joins would cast the key, and shuffle by it again.
+    return F.struct(F.col(id_col).alias("id"), F.when(F.isnotnull(text_col), F.xxhash64(text_col)).alias("text_hash"))
 
 
 def packed(docs: DataFrame, **columns: str) -> DataFrame:

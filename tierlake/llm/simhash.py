@@ -141,8 +141,10 @@ def hamming_components(fingerprints: DataFrame, radius: int = MAX_DISTANCE, max_
     return connected_components(links, []).withColumnRenamed("node", "fingerprint")
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str) -> DataFrame:
-    """Each row's ``key`` and ``fingerprint``, and the key of the ``leader`` of its group."""
+def _grouped(
+    docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's (key, fingerprint), and for each fingerprint the key of the ``leader`` of its group."""
     keyed = docs.select(text_key(id_col, text_col).alias("key"), simhash(text_col, shingle_words).alias("fingerprint"))
     keyed = materialize(keyed, "simhash")
     rank = F.struct(F.isnull("key.id").alias("unnamed"), "key")
@@ -150,8 +152,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, id_col: str
     labelled = distinct.join(hamming_components(distinct, max_distance), "fingerprint", "left")
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "fingerprint")), "simhash_groups")
     leaders = labelled.groupBy("component").agg(F.min("rank")["key"].alias("leader"))
-    led = lookup_join(labelled, leaders, ["component"]).select("fingerprint", "leader")
-    return keyed.join(led, "fingerprint", "left")
+    return keyed, lookup_join(labelled, leaders, ["component"]).select("fingerprint", "leader")
 
 
 def near_duplicate_groups(
@@ -167,7 +168,8 @@ def near_duplicate_groups(
     fingerprint zero and link like any other; long texts count whole. A row without an id links too, but names a
     component only if no member has one. Repeated rows each give a row. No other column is read.
     """
-    grouped = _grouped(docs, shingle_words, max_distance, id_col, text_col)
+    keyed, leaders = _grouped(docs, shingle_words, max_distance, id_col, text_col)
+    grouped = keyed.join(leaders, "fingerprint", "left")
     return grouped.select(F.col("key.id").alias(id_col), "fingerprint", F.col("leader.id").alias("component_id"))
 
 
@@ -183,8 +185,8 @@ def drop_near_duplicates(
     Where several rows have that id, hashes of their content decide, so the choice never depends on the layout.
     """
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
-    grouped = _grouped(docs, shingle_words, max_distance, id_col, text_col)
-    leaders = grouped.select(F.col("leader").alias(key)).distinct()
+    _, leaders = _grouped(docs, shingle_words, max_distance, id_col, text_col)
+    leaders = leaders.select(F.col("leader").alias(key)).distinct()
     other_columns = F.xxhash64(F.to_json(F.struct("*").withField(text_col, F.lit(0))))
     keyed = docs.withColumns({key: text_key(id_col, text_col), place: other_columns})
     # Spark applies a limit on the row number within each task too, so a row's copies do not cross the shuffle.
