@@ -22,8 +22,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
+from tierlake.functions.columns import computed_once
 from tierlake.llm.arrays import covered, expand, offsets_of, run_starts
-from tierlake.llm.frames import packed, text_key, unused_name, with_fields
+from tierlake.llm.frames import text_key, unused_name
 from tierlake.llm.suffix_array import suffix_array
 from tierlake.llm.texts import SLICE_BYTES, Texts, text_slices
 from tierlake.operators.joins import broadcast_if_small, lookup_join
@@ -34,6 +35,7 @@ MIN_REPEAT_BYTES = 400
 MAX_BUCKET = 1024
 
 _ROLLING_BASE = 0x9E3779B5
+_ANCHOR_SYMBOL, _END_SYMBOL = chr(256), chr(257)
 _PIECE_FIELDS = ["anchor", "start", "windows", "lead"]
 
 
@@ -183,7 +185,7 @@ def _repeated_windows(pieces: Sequence[dict], length: int) -> Iterator[tuple[int
     strings = []
     for piece in pieces:
         content, lead = piece["content"].decode("latin-1"), piece["lead"]
-        strings.append(f"{content[:lead]}Ā{content[lead + anchor_length :]}ā")
+        strings.append(content[:lead] + _ANCHOR_SYMBOL + content[lead + anchor_length :] + _END_SYMBOL)
     symbols, offsets = "".join(strings), offsets_of([len(string) for string in strings])
     starts_window = covered(offsets[:-1], offsets[:-1] + [piece["windows"] for piece in pieces], len(symbols))
 
@@ -253,25 +255,10 @@ def _merged(starts: Sequence[int], ends: Sequence[int]) -> list[tuple[int, int]]
     return merged
 
 
-def remove_repeats(
-    docs: DataFrame,
-    length: int = MIN_REPEAT_BYTES,
-    whole_characters: bool = False,
-    max_bucket: int = MAX_BUCKET,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-) -> DataFrame:
-    """Every row with the UTF-8 bytes of its text that no repeated string of ``length`` bytes covers.
-
-    A string repeats if it starts in two places of the input, in one text or in two, overlapping or not. All its
-    occurrences go. The new columns, which replace any of the same name, are ``removed``, the maximal removed
-    byte ranges as (start, end), and ``kept``, the remaining bytes. With ``whole_characters``, ``kept`` also
-    loses the remains of a character that a range cuts, and so is valid UTF-8.
-
-    A null text is empty, and texts of any size count whole. Ids may be null or repeat; a repeated row is a
-    second occurrence of its text. ``max_bucket`` changes the plan but not the result. Copies of a piece are
-    recognised by two 64-bit hashes.
-    """
+def _with_cuts(
+    docs: DataFrame, length: int, whole_characters: bool, max_bucket: int, id_col: str, text_col: str
+) -> tuple[DataFrame, str]:
+    """The rows with one more column, a struct of what is ``removed`` and what is ``kept``, and that column's name."""
     if length < 1:
         raise ValueError("length must be at least 1")
     key, ranges = unused_name(docs, "key"), unused_name(docs, "ranges")
@@ -294,7 +281,30 @@ def remove_repeats(
     spans = _repeated_spans(keyed, key, text_col, length, max_bucket)
     sorted_ranges = F.sort_array(F.collect_set(F.struct("start", "end"))).alias(ranges)
     joined = lookup_join(keyed, spans.groupBy(F.col("key").alias(key)).agg(sorted_ranges), [key])
-    return with_fields(joined, cut_out(text_col, ranges)).drop(key, ranges)
+    return joined.withColumn(ranges, computed_once(cut_out(text_col, ranges))).drop(key), ranges
+
+
+def remove_repeats(
+    docs: DataFrame,
+    length: int = MIN_REPEAT_BYTES,
+    whole_characters: bool = False,
+    max_bucket: int = MAX_BUCKET,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """Every row with the UTF-8 bytes of its text that no repeated string of ``length`` bytes covers.
+
+    A string repeats if it starts in two places of the input, in one text or in two, overlapping or not. All its
+    occurrences go. The new columns, which replace any of the same name, are ``removed``, the maximal removed
+    byte ranges as (start, end), and ``kept``, the remaining bytes. With ``whole_characters``, ``kept`` also
+    loses the remains of a character that a range cuts, and so is valid UTF-8.
+
+    A null text is empty, and texts of any size count whole. Ids may be null or repeat; a repeated row is a
+    second occurrence of its text. ``max_bucket`` changes the plan but not the result. Copies of a piece are
+    recognised by two 64-bit hashes.
+    """
+    rows, cuts = _with_cuts(docs, length, whole_characters, max_bucket, id_col, text_col)
+    return rows.withColumns({name: F.col(cuts)[name] for name in ("removed", "kept")}).drop(cuts)
 
 
 def drop_repeated_passages(
@@ -309,10 +319,8 @@ def drop_repeated_passages(
     A document of which only white space is left goes. Rows without a repeat stay as they are, even if their text
     is null or empty.
     """
-    rows = remove_repeats(packed(docs, doc_id=id_col, text=text_col), length, whole_characters=True)
-    untouched, text = F.size("removed") == 0, F.col("kept").cast("string")
-    shortened = F.col("row").withField(text_col, text)
-    if length_col in docs.columns:
-        shortened = shortened.withField(length_col, F.length(text).cast(docs.schema[length_col].dataType))
-    rows = rows.where(untouched | text.rlike(r"\S"))
-    return rows.select(F.when(untouched, F.col("row")).otherwise(shortened).alias("row")).select("row.*")
+    rows, cuts = _with_cuts(docs, length, True, MAX_BUCKET, id_col, text_col)
+    untouched, text = F.size(F.col(cuts)["removed"]) == 0, F.col(cuts)["kept"].cast("string")
+    shortened = {text_col: text} | ({length_col: F.length(text)} if length_col in docs.columns else {})
+    updates = {name: F.when(untouched, F.col(name)).otherwise(value) for name, value in shortened.items()}
+    return rows.where(untouched | text.rlike(r"\S")).withColumns(updates).drop(cuts)
