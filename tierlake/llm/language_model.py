@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,8 +29,8 @@ ORDER = 2
 BLOCK_BYTES = 8 << 20
 
 _ROW_BYTES = 16
-_QUESTIONS = "block long, shard long, keys binary, counts binary"
-_ANSWERS = "block long, shard long, counts binary"
+_QUESTIONS = "block int, shard int, keys binary, counts binary"
+_ANSWERS = "block int, shard int, counts binary"
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 
@@ -69,7 +69,7 @@ class _BlockScorer:
         trie, _ = self._trie(block)
         by_key = np.argsort(trie.key[1:]) + 1
         keys = trie.key[by_key]
-        shard = ((keys >> 32) * self.shards >> 32).view(np.int64)
+        shard = ((keys >> 32) * self.shards >> 32).astype(np.int32)
         offsets = np.append(run_starts(shard), len(keys))
         return pa.table(
             {
@@ -105,6 +105,11 @@ class _BlockScorer:
         )
 
 
+def _dealt_evenly(rows: DataFrame, number: str) -> GroupedData:
+    """Groups of one size, dealt to the partitions in turn. Hashing would give some partitions several too many."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), number).groupBy(number)
+
+
 def score_texts(
     docs: DataFrame,
     trains: Column,
@@ -141,11 +146,12 @@ def score_texts(
 
     block_count = max(total_bytes // block_bytes + 1, shuffle_partitions(docs.sparkSession))
     scorer = _BlockScorer(order, block_count, tokens, vocabulary)
-    blocks = rows.withColumn("block", F.pmod(row_hash, F.lit(block_count))).groupBy("block")
+    blocks = _dealt_evenly(rows.withColumn("block", F.pmod(row_hash, F.lit(block_count)).cast("int")), "block")
     questions = blocks.applyInArrow(lambda block: scorer.ask(block), _QUESTIONS)
-    answers = questions.groupBy("shard").applyInArrow(lambda shard: scorer.answer(shard), _ANSWERS)
+    answers = _dealt_evenly(questions, "shard").applyInArrow(lambda shard: scorer.answer(shard), _ANSWERS)
     schema = StructType([rows.schema["id"], *StructType.fromDDL(f"copies long, {_SCORES}")])
-    scores = blocks.cogroup(answers.groupBy("block")).applyInArrow(lambda own, got: scorer.score(own, got), schema)
+    answered = blocks.cogroup(_dealt_evenly(answers, "block"))
+    scores = answered.applyInArrow(lambda block, counts: scorer.score(block, counts), schema)
     train_tokens = F.lit(tokens).cast("long").alias("train_tokens")
     return replicate(scores, "copies", most_copies).select(
         F.col("id").alias(id_col), "n_tokens", "n_known", train_tokens, "base_score", "score"
