@@ -6,8 +6,7 @@ a job that stopped at any moment can tell what is in the table, even if it never
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import nullcontext
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import astuple
 from datetime import datetime
 
@@ -22,7 +21,7 @@ from tierlake.operators.versions import PERIOD_COLUMNS, VERSION_SID
 from tierlake.plans.run_log import Counts, LogTarget, Outcome, logged_loads
 from tierlake.plans.runs import LoadFailed, apply_in_order
 from tierlake.session import materialized
-from tierlake.sources.table import StoredTable, clustered, conform
+from tierlake.sources.table import Partition, StoredTable, clustered, conform
 
 # Columns that describe a row's history rather than its subject. They stay last when a table is widened.
 AUDIT_COLUMNS = ("start_dt", "end_dt", *PERIOD_COLUMNS, LOAD_TIME)
@@ -165,18 +164,29 @@ def write_changes(
 
 
 def upsert_rows(
-    table: StoredTable, incoming: DataFrame, keys: Sequence[str], load_time: datetime | None = None
+    table: StoredTable,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    load_time: datetime | None = None,
+    reach: Collection[Partition] | None = None,
 ) -> None:
-    """Insert rows, one per key, or let them replace the stored ones whole. They are worked out only once."""
-    incoming = conform(incoming, table.schema)
-    with materialized(incoming, "load") if table.partitions else nullcontext(incoming) as rows:
-        classified = classify(table.read(table.partitions_matching(rows, keys)), rows, keys, [LOAD_TIME])
-        write_changes(table, classified, keys, load_time, lambda stored: stored.where(F.isnull(CHANGE)))
+    """Insert rows, one per key, or let them replace the stored ones whole.
+
+    ``reach`` is the partitions that can hold their keys, by default all. The rows are worked out only once.
+    """
+    classified = classify(table.read(reach), conform(incoming, table.schema), keys, [LOAD_TIME])
+    write_changes(table, classified, keys, load_time, lambda stored: stored.where(F.isnull(CHANGE)))
 
 
-def upsert_load(table: StoredTable, incoming: DataFrame, keys: Sequence[str], load_time: datetime) -> Counts:
+def upsert_load(
+    table: StoredTable,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    load_time: datetime,
+    reach: Collection[Partition] | None = None,
+) -> Counts:
     """``upsert_rows`` for a load, unless the table has it already."""
     if not has_load(table, load_time):
         refuse_late(table, load_time)
-        upsert_rows(table, incoming, keys, load_time)
+        upsert_rows(table, incoming, keys, load_time, reach)
     return taken_loads(table)[load_time]

@@ -114,4 +114,5 @@ class MergedRawTable:
         load, keyed = load_at(extracts, load_time), all_present(self.keys)
         if not has_load(self.rejects, load_time):
             self.rejects.append(load.where(~keyed), load_notes(load_time))
-        return upsert_load(self.table, greatest_per_key(load.where(keyed), self.keys), self.keys, load_time)
+        reach = self.table.partitions_matching(load, self.keys)
+        return upsert_load(self.table, greatest_per_key(load.where(keyed), self.keys), self.keys, load_time, reach)

@@ -14,7 +14,7 @@ from tierlake.functions.columns import or_zero
 from tierlake.functions.times import time_literal
 from tierlake.operators.joins import broadcast_if_small
 from tierlake.operators.loads import LOAD_TIME
-from tierlake.plans.history import item_keys, keyed_history
+from tierlake.plans.history import item_keys
 from tierlake.plans.loading import load_notes, new_loads
 from tierlake.plans.warehouse import DIVISIONS, ORDER_TYPES, stage_invoices, upsert_history
 from tierlake.sources.table import Lakehouse
@@ -59,7 +59,7 @@ class WarehouseRefresh:
         # All history is looked up again, because a record that had no item may have one now.
         divisions = self.tables["division"].read().where("is_current").selectExpr("div_id AS history_div", "div_part")
         keys = item_keys(broadcast_if_small(divisions.distinct()), self.tables["item"].read())
-        upsert_history(self.tables["history"], keyed_history(history, keys), refresh_time)
+        upsert_history(self.tables["history"], history, keys, refresh_time)
 
     def _totals_of(self, part: str) -> DataFrame:
         total = or_zero(F.expr(_TABLES[part][1])).cast("decimal(22,2)").alias("control_total")

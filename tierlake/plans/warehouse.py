@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tierlake.operators.dedupe import greatest_per_key
 from tierlake.operators.joins import absent_from, never_broadcast
-from tierlake.operators.loads import LOAD_TIME, load_at, newest_load
+from tierlake.operators.loads import LOAD_TIME, newest_load
 from tierlake.operators.merge import close_and_insert
-from tierlake.plans.history import HISTORY_MEASURES, current_divisions, item_keys, keyed_history
+from tierlake.plans.history import HISTORY_MEASURES, current_divisions, item_keys, keyed_history, weekly_fact
 from tierlake.plans.loading import create_or_widen, load_notes, new_loads, upsert_load
 from tierlake.session import materialized
 from tierlake.sources.schemas import INVOICE_KEY
@@ -91,21 +91,21 @@ def _create_history_fact(fact: StoredTable, keyed: DataFrame) -> None:
     create_or_widen(fact, keyed.select(*HISTORY_FACT_KEY, *HISTORY_MEASURES).schema, ["history_date_yyddd"])
 
 
-def upsert_history(fact: StoredTable, keyed: DataFrame, load_time: datetime) -> None:
-    """Upsert history that has its item keys. Per key, the newest load and then the greatest ``record_sid`` wins."""
+def upsert_history(fact: StoredTable, history: DataFrame, keys: DataFrame, load_time: datetime) -> None:
+    """Upsert raw history under its ``item_keys``. The newest load wins, and then the greatest ``record_sid``."""
+    keyed, ranking = keyed_history(history, keys), [LOAD_TIME, "record_sid"]
     _create_history_fact(fact, keyed)
-    ranking = [LOAD_TIME, "record_sid"]
     winners = greatest_per_key(keyed.select(*ranking, *HISTORY_FACT_KEY, *HISTORY_MEASURES), HISTORY_FACT_KEY)
-    upsert_load(fact, winners.drop(*ranking), HISTORY_FACT_KEY, load_time)
+    weeks = fact.partitions_matching(weekly_fact(history), HISTORY_FACT_KEY)
+    upsert_load(fact, winners.drop(*ranking), HISTORY_FACT_KEY, load_time, weeks)
 
 
 def stage_history(fact: StoredTable, history: DataFrame, codes: DataFrame, items: DataFrame) -> None:
     """Upsert raw item history into a fact with one partition per week. A record overwrites all measures of its key."""
     with materialized(item_keys(current_divisions(codes), items), "item_keys") as keys:
-        keyed = keyed_history(history, keys)
-        _create_history_fact(fact, keyed)
-        for load_time, _ in new_loads(fact, history):
-            upsert_history(fact, load_at(keyed, load_time), load_time)
+        _create_history_fact(fact, keyed_history(history, keys))
+        for load_time, load in new_loads(fact, history):
+            upsert_history(fact, load, keys, load_time)
 
 
 # The job of each warehouse table. It takes that table and a function that reads a staging table by name.

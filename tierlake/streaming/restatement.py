@@ -59,5 +59,6 @@ def restate_gold(bronze: DataFrame, gold: StoredTable) -> DataFrame:
     old = gold.read().select("window_start", *[F.col(name).alias(f"old_{name}") for name in MEASURES])
     columns = [*_WINDOW, "readings", "late_readings", *old.columns[1:], *MEASURES]
     corrections = materialize(figures.join(old, "window_start", "left").select(*columns), "corrections")
-    upsert_rows(gold, _as_stored(corrections), ["window_start", "window_day"])
+    rows, keys = _as_stored(corrections), ["window_start", "window_day"]
+    upsert_rows(gold, rows, keys, reach=gold.partitions_matching(rows, keys))
     return corrections

@@ -58,7 +58,7 @@ def keep_daily_sales(store: StreamStore, invoices: DataFrame, dates: DataFrame)
         stale = lines.partitions_matching(dated(batch.select("dt_sid").distinct()), ["dt"])
         untouched = lines.partitions - stale
         rivals = lookup_join(lines.read(stale), batch.select(*INVOICE_KEY).distinct(), INVOICE_KEY, "left_semi")
-        upsert_rows(lines, dated(latest_lines(batch.unionByName(rivals.drop("dt")))), [*INVOICE_KEY, "dt"])
+        upsert_rows(lines, dated(latest_lines(batch.unionByName(rivals.drop("dt")))), [*INVOICE_KEY, "dt"], reach=stale)
         still_valid = totals.read().where(F.col("dt").cast("string").isin([day for (day,) in untouched]))
         totals.replace(still_valid.unionByName(_daily_totals(lines.read(lines.partitions - untouched))))
 
