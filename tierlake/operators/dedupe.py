@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlake.functions.columns import all_present
@@ -19,8 +19,8 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], first_by: Sequence[st
     ranked = [name for name in dict.fromkeys([*first_by, *rows.columns]) if name not in keys]
     if not ranked:
         return rows.distinct()
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_winner"))
-    return winners.select(*[name if name in keys else f"_winner.{name}" for name in rows.columns])
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, ranked)))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def key_problems(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
