@@ -28,7 +28,7 @@ from tierlake.llm.frames import text_key, unused_name
 from tierlake.llm.suffix_array import suffix_array
 from tierlake.llm.texts import SLICE_BYTES, Texts, text_slices
 from tierlake.operators.joins import broadcast_if_small, lookup_join
-from tierlake.session import materialize
+from tierlake.session import materialize, shuffle_partitions
 
 MIN_REPEAT_BYTES = 400
 # The most pieces whose suffixes one task sorts together.
@@ -218,7 +218,9 @@ def _sorted_bucket_spans(pieces: DataFrame, length: int) -> DataFrame:
             yield pa.record_batch([buckets.flatten().field("key").take(piece), start, end], arrow_schema)
 
     bucket = F.collect_set(F.struct("key", "start", "windows", "lead", "content")).alias("pieces")
-    return pieces.groupBy("anchor").agg(bucket).mapInArrow(sort_buckets, schema)
+    # Sorting costs far more per byte than adaptive execution assumes when it merges small partitions.
+    buckets = pieces.groupBy("anchor").agg(bucket).repartition(shuffle_partitions(pieces.sparkSession))
+    return buckets.mapInArrow(sort_buckets, schema)
 
 
 def _split_bucket_spans(pieces: DataFrame, length: int) -> DataFrame:
