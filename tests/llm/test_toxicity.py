@@ -54,6 +54,19 @@ def test_short_passages_are_found_in_a_very_long_text_and_nowhere_else(spark, mo
     assert [long.encode()[passage.start : passage.end].decode().lower() for passage in toxic.passages] == [INSULTS] * 2
 
 
+def test_unseen_forms_of_an_insult_are_found_by_their_stem(spark):
+    def insults(seed: int) -> str:
+        return " ".join(f"grobble{seed}{ending}" for ending in ("en", "est", "ung"))
+
+    texts = [f"{prose(seed, 60)} {insults(seed) * (seed % 10 == 0)}" for seed in range(200)]
+    labels = local_rows(spark, [(number, int(number % 10 == 0)) for number in range(200)], LABELS)
+    inflected = fit_toxicity(documents(spark, list(enumerate(texts))), labels)
+    unseen = [(0, prose(300, 60)), (1, f"{insults(999)} {prose(301, 60)}")]
+    clean, toxic = score_toxicity(documents(spark, unseen), inflected).sort("doc_id").collect()
+    assert clean.score < 0.3 <= toxic.score and not clean.passages
+    assert [(passage.start, passage.end) for passage in toxic.passages] == [(0, len(insults(999)))]
+
+
 def test_without_labels_or_documents_nothing_is_toxic(spark):
     docs = documents(spark, [(1, INSULTS), (2, None)])
     untaught = fit_toxicity(docs, local_rows(spark, [], LABELS))

@@ -1,16 +1,17 @@
 """Toxic passages as maximal-scoring segments of a text.
 
-Every word scores its log-odds of coming from a toxic rather than a clean document. One linear scan finds all
-maximal segments (Ruzzo and Tompa, 1999). In clean text their scores follow an extreme-value law (Karlin and
-Altschul, 1990), which says how surprising a segment is in a text of that length. So a short insult is not
-diluted by a long document, and a long document does not look toxic by chance. Scoring needs no shuffle.
+Every word scores its log-odds of coming from a toxic rather than a clean document, or those of its stem, so that
+unseen forms of an insult count too. One linear scan finds all maximal segments (Ruzzo and Tompa, 1999). In clean
+text their scores follow an extreme-value law (Karlin and Altschul, 1990), which says how surprising a segment is
+in a text of that length. So a short passage stands out in a long document, and a long document does not look
+toxic by chance. Scoring needs no shuffle.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -29,14 +30,16 @@ SIGNIFICANCE = 0.05
 MARKER_SHARE = 0.003
 MARKER_PRIOR = np.array([0.5, 10.0])
 MIN_CONFIDENCE = 0.9
+# A word's stems are its beginnings of these lengths.
+STEM_BYTES = range(4, 9)
 
 _FOLDS = 5
 # A frequent term that is only slightly commoner in toxic text shows its topic or language, and is no marker.
-_LEAST_LOG_ODDS = 2.0
+_LEAST_LOG_ODDS = 3.0
 # An ordinary word costs at least this, so that a passage ends where the evidence does.
 _LEAST_PENALTY = 0.01
 # Intercept and slopes from evidence to log-odds before any label is seen: a text without evidence is clean.
-_PRIOR_CURVE, _PRIOR_PRECISION = np.array([-3.5, 0.5, 1.5]), 0.2
+_PRIOR_CURVE, _PRIOR_PRECISION = np.array([-3.5, 0.5, 1.5, 0.0]), 0.2
 # The strongest segments of a training document, which are all that calibration collects of it.
 _CALIBRATION_SEGMENTS = 32
 
@@ -65,6 +68,15 @@ def _words(texts: Texts) -> Spans:
     return texts.lower().split(ALPHANUMERIC)
 
 
+def _terms(words: Spans) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The whole words, and then their stems of each length, as (word, hash). A stem's hash is not that of a word."""
+    yield np.arange(len(words)), words.hashes()
+    for size in STEM_BYTES:
+        longer = np.flatnonzero(words.ends - words.starts > size)
+        starts, offsets = words.starts[longer], np.searchsorted(longer, words.offsets)
+        yield longer, ~replace(words, starts=starts, ends=starts + size, offsets=offsets).hashes()
+
+
 def _log_beta(counts: np.ndarray) -> np.ndarray:
     log_gamma = np.vectorize(math.lgamma, otypes=[float])
     return log_gamma(counts).sum(axis=-1) - log_gamma(counts.sum(axis=-1))
@@ -95,12 +107,16 @@ class Lexicon:
         return cls(HashSet(terms[kept]), log_odds[kept], min(ordinary, -_LEAST_PENALTY))
 
     def segments(self, words: Spans) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The maximal segments of all texts: (text, first word, last word, score)."""
-        hits, term = self.terms.find(words.hashes())
+        """The maximal segments of all texts: (text, first word, last word, score). A word's strongest term counts."""
+        word_odds = np.zeros(len(words))
+        for word, hashes in _terms(words):
+            marked, term = self.terms.find(hashes)
+            np.maximum.at(word_odds, word[marked], self.log_odds[term])
+        hits = np.flatnonzero(word_odds)
         text = np.searchsorted(words.offsets, hits, "right") - 1
         found = []
         for start, end in pairwise([*run_starts(text), len(hits)]):
-            positions, gains = hits[start:end], self.log_odds[term[start:end]]
+            positions, gains = hits[start:end], word_odds[hits[start:end]]
             highs = np.cumsum(gains) + self.ordinary * (positions - positions[0] - np.arange(end - start))
             segments = maximal_segments(positions.tolist(), (highs - gains).tolist(), highs.tolist())
             found += [(text[start], *segment) for segment in segments]
@@ -120,10 +136,14 @@ class ExtremeValueLaw:
         return self.decay * scores - np.log(self.rate * n_words)
 
     def evidence(self, text: np.ndarray, scores: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-        """For each text: a constant, and the summed surprises and scores of its surprising segments, as logarithms."""
+        """For each text: a constant, and as logarithms what its surprising segments add up to.
+
+        That is their surprise, their score, and their score per hundred words of the text.
+        """
         surprise = np.maximum(self.surprise(scores, n_words[text]), 0)
-        totals = [np.bincount(text, values, len(n_words)) for values in (surprise, scores * (surprise > 0))]
-        return np.column_stack([np.ones(len(n_words)), *np.log1p(totals)])
+        surprises, total = (np.bincount(text, values, len(n_words)) for values in (surprise, scores * (surprise > 0)))
+        density = 100 * total / np.maximum(n_words, 1)
+        return np.column_stack([np.ones(len(n_words)), *np.log1p([surprises, total, density])])
 
 
 @dataclass(frozen=True)
@@ -145,14 +165,18 @@ def _sketches(texts: Texts) -> Columns:
 
 
 def _distinct_terms(texts: Texts) -> Columns:
+    """The terms of each text's distinct words. So a stem comes once for each of its forms."""
     words = _words(texts)
-    terms, owners = words.hashes(), words.owners()
-    distinct = np.sort(np.unique(within_owner(terms, owners), return_index=True)[1])
-    return {"terms": as_lists(terms[distinct].view(np.int64), owners[distinct], len(texts))}
+    owners, is_first = words.owners(), np.zeros(len(words), bool)
+    is_first[np.unique(within_owner(words.hashes(), owners), return_index=True)[1]] = True
+    word, terms = map(np.concatenate, zip(*_terms(words), strict=True))
+    in_order = np.argsort(word, kind="stable")
+    kept = in_order[is_first[word[in_order]]]
+    return {"terms": as_lists(terms[kept].view(np.int64), owners[word[kept]], len(texts))}
 
 
 def _term_counts(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The commonest terms of toxic documents, their documents by (term, fold, label), and the totals of all terms."""
+    """The commonest terms of toxic documents, their uses by (term, fold, label), and the totals of all terms."""
     terms = described("text", "terms array<long>", _distinct_terms)["terms"]
     uses = sample.select((2 * F.col("fold") + F.col("label")).alias("cell"), F.explode(terms).alias("term"))
     cells = [f"cell_{cell}" for cell in range(2 * _FOLDS)]
@@ -205,9 +229,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most ``max_rows`` labelled documents, weighing the ``max_terms`` commonest terms of toxic ones.
 
-    A term counts once per document and near copies count once, so one text cannot make its vocabulary toxic. The
-    law and the curve are fitted on scores that each document gets from the other folds. Without toxic labels,
-    nothing is found toxic.
+    A word counts once per document and near copies count once, so repetition cannot make a word toxic. A stem
+    counts once for each of its forms in a document. The law and the curve are fitted on scores that each document
+    gets from the other folds. Without toxic labels, nothing is found toxic.
     """
     sample = labelled_sample(docs, labels, label_col, max_rows, id_col, text_col).withColumn("id", F.xxhash64("id"))
     sketched = with_fields(sample, described("text", "sketch long", _sketches))
