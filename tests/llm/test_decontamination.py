@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.llm.corpus import documents, lower_ascii, prose, values_of, with_clashing_columns, with_odd_rows
-from tierlake.llm.decontamination import MAX_BLOCK_BYTES, drop_contaminated, find_contamination
+from tierlake.llm.decontamination import MAX_BROADCAST_BYTES, drop_contaminated, find_contamination
 from tierlake.llm.queries import benchmark_overlap
 from tierlake.llm.tables import read_table
 from tierlake.sources.small_lists import local_rows
@@ -36,8 +36,8 @@ def searched_plainly(rows: list[tuple], items: list[tuple]) -> list[tuple]:
     return results
 
 
-@pytest.mark.parametrize("max_block_bytes", [MAX_BLOCK_BYTES, 200])
-def test_every_occurrence_is_found_in_one_block_or_many(spark, max_block_bytes):
+@pytest.mark.parametrize("max_broadcast_bytes", [MAX_BROADCAST_BYTES, 200])
+def test_every_occurrence_is_found_by_broadcast_and_by_shuffle(spark, max_broadcast_bytes):
     rng = random.Random(1)
     question = prose(7, 30).split()
     items = [(number, " ".join(rng.choices("xy", k=14))) for number in range(8, 12)]
@@ -46,7 +46,7 @@ def test_every_occurrence_is_found_in_one_block_or_many(spark, max_block_bytes):
     noise = [" ".join(rng.choices("xy", k=60)) for _ in range(20)]
     rows = with_odd_rows([*quotes, *noise, f"{prose(2, 120_000)} {quotes[0]}"])
     docs = with_clashing_columns(documents(spark, rows))
-    found = find_contamination(docs, local_rows(spark, items, ITEMS), max_block_bytes=max_block_bytes)
+    found = find_contamination(docs, local_rows(spark, items, ITEMS), max_broadcast_bytes=max_broadcast_bytes)
     assert values_of(found, "doc_id", "n_words", "hit_words", "item_ids") == Counter(searched_plainly(rows, items))
 
 
@@ -56,6 +56,16 @@ def test_an_empty_benchmark_or_corpus_drops_nothing(spark):
     assert drop_contaminated(docs.limit(0), local_rows(spark, [(1, "one")], ITEMS)).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("rows", "items"),
+    [([], [(1, "one")]), ([(1, "one"), (2, None)], [(1, "?!")]), ([(1, "one two")], [(1, "three")])],
+    ids=["no documents", "no windows", "no matches"],
+)
+def test_the_shuffle_join_takes_empty_sides(spark, rows, items):
+    found = find_contamination(documents(spark, rows), local_rows(spark, items, ITEMS), max_broadcast_bytes=0)
+    assert values_of(found, "doc_id", "n_words", "hit_words", "item_ids") == Counter(searched_plainly(rows, items))
+
+
 def test_the_report_digests_the_items_of_each_document(spark, small_data):
     rows = read_table(spark, small_data, "documents").select("doc_id", "text").collect()
     expected = [

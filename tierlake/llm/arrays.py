@@ -94,3 +94,17 @@ class HashSet:
         slots = np.minimum(np.searchsorted(self.hashes, wanted[likely]), len(self.hashes) - 1)
         found = self.hashes[slots] == wanted[likely]
         return likely[found], slots[found]
+
+
+class HashFilter:
+    """A set of 64-bit hashes that may hold too many: one bit, in 64-bit cells, for each value of their leading bits."""
+
+    def __init__(self, cells: np.ndarray):
+        self._cells = cells
+        self._shift = 64 - (64 * len(cells) - 1).bit_length()
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the wanted hashes may be members, and those hashes as signed numbers."""
+        slots = (wanted >> self._shift).view(np.int64)
+        likely = np.flatnonzero(self._cells[slots >> 6] >> (slots & 63) & 1)
+        return likely, wanted[likely].view(np.int64)

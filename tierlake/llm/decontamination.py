@@ -5,151 +5,43 @@ contains the window holds all of them, so the prefix that it must share is one s
 one is joined. Its position in the window fixes where the window would start, the text must be long enough on
 both sides, and what is left is verified word by word.
 
-The benchmark is sent to the documents in blocks of a checked size, so the texts are scanned and not shuffled.
+A benchmark of a checked size is broadcast as an index, so the texts are scanned and not shuffled. A larger one
+stays distributed, and only the few words around each use of a prefix travel to meet it. Either way the number of
+scans of the corpus does not grow with the benchmark.
 """
 
 from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from tierlake.llm.arrays import HashSet, as_lists, bounded_slices, covered, expand, window_hashes
-from tierlake.llm.frames import Columns, described, packed, text_key, unused_name, with_fields
-from tierlake.llm.texts import ALPHANUMERIC, Spans, Texts, text_slices
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tierlake.functions.columns import or_zero
+from tierlake.llm.arrays import HashFilter, HashSet, as_lists, expand
+from tierlake.llm.frames import described, packed, text_key, unused_name, with_fields
+from tierlake.llm.prefix_index import SHINGLE_WORDS, PrefixIndex, Shingles, Windows, words_of
+from tierlake.llm.texts import Spans, text_slices
 from tierlake.operators.joins import lookup_join
 from tierlake.session import materialize
 
 WINDOW_WORDS = 10
-SHINGLE_WORDS = 3
-# The benchmark text in one broadcast. Its index takes about twenty times as much memory.
-MAX_BLOCK_BYTES = 4 << 20
+# The largest benchmark that is broadcast. Its index takes about twenty times as much memory.
+MAX_BROADCAST_BYTES = 4 << 20
+# Shingles are filtered by so many leading bits of their hashes before a shuffle, which takes 16 MB.
+FILTER_BITS = 27
 
-_CANDIDATES_AT_ONCE = 1 << 20
+_USES_AT_ONCE = 1 << 16
+_LISTS = ("hit_words", "item_ids")
 _MATCHES = "n_words long, hit_words array<int>, item_ids array<string>"
 
 
-def _words(texts: Texts) -> Spans:
-    return texts.lower().split(ALPHANUMERIC)
-
-
-def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of two columns of 31-bit numbers, in ascending order."""
-    pairs = np.unique(left.astype(np.int64) << 32 | right)
-    return pairs >> 32, pairs & 0xFFFFFFFF
-
-
-@dataclass(frozen=True)
-class _Windows:
-    """The distinct windows of a block of items.
-
-    ``words`` has a row per window: places in ``vocabulary``, padded with -1. The items of window w are the
-    ``item_ids`` at ``items[item_offsets[w]:item_offsets[w + 1]]``.
-    """
-
-    vocabulary: pa.Array
-    words: np.ndarray
-    sizes: np.ndarray
-    item_ids: pa.Array
-    items: np.ndarray
-    item_offsets: np.ndarray
-
-    @classmethod
-    def of(cls, block: pa.Table, window_words: int) -> _Windows:
-        words = _words(Texts.of(block["text"]))
-        encoded = words.take(np.arange(len(words))).dictionary_encode()
-        row, position = expand(np.maximum(words.counts - window_words + 1, words.counts > 0))
-        places = (words.offsets[row] + position)[:, None] + np.arange(window_words)
-        padded = encoded.indices.to_numpy().take(places, mode="clip")
-        padded[places >= words.offsets[row + 1, None]] = -1
-        distinct, window = np.unique(padded, axis=0, return_inverse=True)
-        ids = block["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
-        window, items = _distinct_pairs(window.ravel(), ids.indices.to_numpy()[row])
-        offsets = np.searchsorted(window, np.arange(len(distinct) + 1))
-        return cls(encoded.dictionary, distinct, (distinct >= 0).sum(axis=1), ids.dictionary, items, offsets)
-
-    def shingle_sizes(self) -> list[int]:
-        """The sizes of shingle in use: a window that is shorter than the usual shingle is its own."""
-        return np.unique(np.minimum(self.sizes, SHINGLE_WORDS)).tolist()
-
-    def shingles(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every shingle of every window: (window, position in it, hash)."""
-        word_hashes = _words(Texts.of(self.vocabulary)).hashes()[self.words].ravel()
-        sizes = np.minimum(self.sizes, SHINGLE_WORDS)
-        window, position = expand(self.sizes - sizes + 1)
-        hashes = np.zeros(len(window), np.uint64)
-        for size in self.shingle_sizes():
-            own = sizes[window] == size
-            hashes[own] = window_hashes(word_hashes, size)[window[own] * self.words.shape[1] + position[own]]
-        return window, position, hashes
-
-
-@dataclass(frozen=True)
-class _Shingles:
-    """A set of shingles, with the numbers of words that they have."""
-
-    members: HashSet
-    sizes: list[int]
-
-    def find(self, words: Spans) -> tuple[np.ndarray, np.ndarray]:
-        """The occurrences of members within one text each: (first word, member)."""
-        hashes, owners, found = words.hashes(), words.owners(), [np.zeros((2, 0), np.int64)]
-        for size in self.sizes:
-            first, member = self.members.find(window_hashes(hashes, size))
-            found.append(np.stack([first, member])[:, owners[first] == owners[first + size - 1]])
-        return tuple(np.hstack(found))
-
-
-@dataclass(frozen=True)
-class _PrefixIndex:
-    """The windows by their rarest shingle: entries ``offsets[s]`` up to ``offsets[s + 1]`` are those of shingle s."""
-
-    windows: _Windows
-    prefixes: _Shingles
-    offsets: np.ndarray
-    entry_window: np.ndarray
-    entry_position: np.ndarray
-
-    def _occurrences(self, words: Spans, owners: np.ndarray) -> Iterator[np.ndarray]:
-        """Arrays of the first word and the window of every occurrence."""
-        joined, prefix = self.prefixes.find(words)
-        entries = self.offsets[prefix + 1] - self.offsets[prefix]
-        for part in bounded_slices(entries, _CANDIDATES_AT_ONCE):
-            match, nth = expand(entries[part])
-            entry, word = self.offsets[prefix[part]][match] + nth, joined[part][match]
-            first, window, text = word - self.entry_position[entry], self.entry_window[entry], owners[word]
-            size = self.windows.sizes[window]
-            alive = (first >= words.offsets[text]) & (first + size <= words.offsets[text + 1])
-            for step in range(self.windows.words.shape[1] if alive.any() else 0):
-                unverified = np.flatnonzero(alive & (step < size))
-                wanted = self.windows.vocabulary.take(self.windows.words[window[unverified], step])
-                alive[unverified] = pc.equal(words.take(first[unverified] + step), wanted)
-            yield np.stack([first[alive], window[alive]])
-
-    def match(self, texts: Texts) -> Columns:
-        """Per text: its number of words, the positions of those inside an occurrence, and the items that occur."""
-        words, windows = _words(texts), self.windows
-        owners = words.owners()
-        first, window = np.hstack([np.zeros((2, 0), np.int64), *self._occurrences(words, owners)])
-        hit = np.flatnonzero(covered(first, first + windows.sizes[window], len(words)))
-        text, window = _distinct_pairs(owners[first], window)
-        pair, nth = expand(windows.item_offsets[window + 1] - windows.item_offsets[window])
-        text, item = _distinct_pairs(text[pair], windows.items[windows.item_offsets[window[pair]] + nth])
-        return {
-            "n_words": words.counts,
-            "hit_words": as_lists((hit - words.offsets[owners[hit]]).astype(np.int32), owners[hit], len(texts)),
-            "item_ids": as_lists(windows.item_ids.take(item), text, len(texts)),
-        }
-
-
 class _ByValue:
     """Wraps a value so that a broadcast, which uses plain pickling, carries its classes along."""
 
@@ -164,7 +56,7 @@ def _broadcast(docs: DataFrame, value: object) -> Broadcast:
     return docs.sparkSession.sparkContext.broadcast(_ByValue(value))
 
 
-def _corpus_counts(texts: DataFrame, shingles: _Shingles) -> np.ndarray:
+def _corpus_counts(texts: DataFrame, shingles: Shingles) -> np.ndarray:
     """How often each of the shingles occurs in all the texts."""
     shared = _broadcast(texts, shingles)
 
@@ -172,7 +64,7 @@ def _corpus_counts(texts: DataFrame, shingles: _Shingles) -> np.ndarray:
         counts = np.zeros(len(shared.value.members.hashes), np.int64)
         for batch in batches:
             for _, part in text_slices(batch.column(0)):
-                np.add.at(counts, shared.value.find(_words(part))[1], 1)
+                np.add.at(counts, shared.value.find(words_of(part))[1], 1)
         yield pa.record_batch({"shingle": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     partial_counts = texts.mapInArrow(count_shingles, "shingle long, count long")
@@ -183,42 +75,130 @@ def _corpus_counts(texts: DataFrame, shingles: _Shingles) -> np.ndarray:
     return totals
 
 
-def _matches(docs: DataFrame, text_col: str, block: pa.Table, window_words: int) -> Column:
-    """Index a block of items by the rarest shingle of each window, and match the text against it."""
-    windows = _Windows.of(block, window_words)
+def _broadcast_matches(docs: DataFrame, items: pa.Table, window_words: int, text_col: str) -> DataFrame:
+    """Index a small benchmark by the rarest shingle of each window, and match every text against it."""
+    windows = Windows.of(items, window_words)
     window, position, hashes = windows.shingles()
     distinct, shingle, windows_with = np.unique(hashes, return_inverse=True, return_counts=True)
-    counts = _corpus_counts(docs.select(text_col), _Shingles(HashSet(distinct), windows.shingle_sizes()))
+    counts = _corpus_counts(docs.select(text_col), Shingles(HashSet(distinct), windows.shingle_sizes()))
 
     by_rarity = np.lexsort((shingle, windows_with[shingle], counts[shingle], window))
     rarest = by_rarity[np.searchsorted(window, np.arange(len(windows.sizes)))]
     entries = rarest[counts[shingle[rarest]] > 0]
     entries = entries[np.argsort(shingle[entries])]
     prefixes, starts = np.unique(hashes[entries], return_index=True)
-    prefix_set = _Shingles(HashSet(prefixes), windows.shingle_sizes())
-    index = _PrefixIndex(windows, prefix_set, np.append(starts, len(entries)), window[entries], position[entries])
+    prefix_set = Shingles(HashSet(prefixes), windows.shingle_sizes())
+    index = PrefixIndex(windows, prefix_set, np.append(starts, len(entries)), window[entries], position[entries])
     shared = _broadcast(docs, index)
-    return described(text_col, _MATCHES, lambda texts: shared.value.match(texts))
+    return with_fields(docs, described(text_col, _MATCHES, lambda texts: shared.value.match(texts)))
+
+
+def _item_windows(items: DataFrame, window_words: int) -> DataFrame:
+    """A row for each window of each item: (words, shingles, item_id, and as ``window`` a digest of the words)."""
+    schema = StructType.fromDDL("words array<binary>, shingles array<long>, item_id string")
+    arrow_schema = to_arrow_schema(schema)
+
+    def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[rows] for batch in batches for rows, _ in text_slices(batch["text"])):
+            windows = Windows.of(pa.table(part), window_words)
+            (window, _, hashes), count = windows.shingles(), len(windows.sizes)
+            words = windows.vocabulary.take(windows.words[windows.words >= 0])
+            lists = as_lists(words, expand(windows.sizes)[0], count), as_lists(hashes.view(np.int64), window, count)
+            per_item, item_ids = expand(np.diff(windows.item_offsets))[0], windows.item_ids.take(windows.items)
+            yield pa.record_batch([*(column.take(per_item) for column in lists), item_ids], arrow_schema)
+
+    digest = F.unhex(F.md5(F.array_join(F.col("words").cast("array<string>"), " ")))
+    return items.mapInArrow(list_windows, schema).withColumn("window", digest)
+
+
+def _shingle_filter(shingles: DataFrame, sizes: list[int]) -> Broadcast:
+    """Shingles as a filter of fixed size. The others that it lets through cost shuffle, and drop out of the join."""
+    slot = F.shiftrightunsigned("shingle", 64 - FILTER_BITS)
+    slots = shingles.select(F.shiftright(slot, 6).cast("int").alias("cell"), (slot % 64).cast("int").alias("bit"))
+    filled = slots.groupBy("cell").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
+    cells = np.zeros(2**FILTER_BITS // 64, np.int64)
+    cells[np.asarray(filled["cell"])] = filled["bits"]
+    return _broadcast(shingles, Shingles(HashFilter(cells), sizes))
+
+
+def _rarest_shingles(texts: DataFrame, windows: DataFrame, sizes: list[int]) -> DataFrame:
+    """The prefix of each window whose shingles all occur in the texts: (window, words, shingle, position)."""
+    distinct = windows.dropDuplicates(["window"])
+    shingles = distinct.select("window", F.posexplode("shingles").alias("position", "shingle"))
+    wanted = _shingle_filter(windows.select(F.explode("shingles").alias("shingle")), sizes)
+
+    def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, part in text_slices(batch["text"]):
+                shingle, count = np.unique(wanted.value.find(words_of(part))[1], return_counts=True)
+                yield pa.record_batch({"shingle": shingle, "count": count})
+
+    partial_counts = texts.select("text").mapInArrow(count_shingles, "shingle long, count long")
+    counted = lookup_join(shingles, partial_counts.groupBy("shingle").agg(F.sum("count").alias("count")), ["shingle"])
+    rarest = F.min(F.struct(or_zero("count").alias("count"), "shingle", "position")).alias("rarest")
+    prefixes = counted.groupBy("window").agg(rarest).where("rarest.count > 0")
+    return prefixes.join(distinct, "window").select("window", "words", "rarest.shingle", "rarest.position")
+
+
+def _prefix_uses(texts: DataFrame, prefixes: Broadcast, window_words: int) -> DataFrame:
+    """Each use of a prefix, with the words ``around`` it. They begin at ``start``, ``lead`` words before it."""
+    fields = StructType.fromDDL("shingle long, start int, lead int, around array<binary>")
+    schema = StructType([texts.schema["key"], *fields])
+    arrow_schema = to_arrow_schema(schema)
+
+    def uses_in(keys: pa.Array, words: Spans) -> Iterator[pa.RecordBatch]:
+        found, owners = np.stack(prefixes.value.find(words)), words.owners()
+        for word, shingle in (found[:, at : at + _USES_AT_ONCE] for at in range(0, found.shape[1], _USES_AT_ONCE)):
+            text = owners[word]
+            start = np.maximum(word - window_words + 1, words.offsets[text])
+            use, nth = expand(np.minimum(word + window_words, words.offsets[text + 1]) - start)
+            around = as_lists(words.take(start[use] + nth), use, len(word))
+            columns = [keys.take(text), shingle, start - words.offsets[text], word - start, around]
+            yield pa.record_batch(columns, arrow_schema)
+
+    def find_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, part in text_slices(batch["text"]):
+                yield from uses_in(batch["key"][rows], words_of(part))
+
+    return texts.mapInArrow(find_uses, schema)
+
+
+def _joined_hits(texts: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
+    """For those of the (key, text) rows that hold a window: (key, hits), a struct of hit_words and item_ids."""
+    windows, size = materialize(_item_windows(items, window_words), "benchmark_windows"), F.size("words")
+    sizes = windows.agg(F.collect_set(F.least(size, F.lit(SHINGLE_WORDS)))).first()[0]
+    prefixes = materialize(_rarest_shingles(texts, windows, sizes), "benchmark_prefixes")
+    candidates = _prefix_uses(texts, _shingle_filter(prefixes, sizes), window_words).join(prefixes, "shingle")
+
+    shift = F.col("lead") - F.col("position")
+    fits, first = (shift >= 0) & (shift + size <= F.size("around")), F.col("start") + shift
+    verified = candidates.where(F.when(fits, F.slice("around", shift + 1, size) == F.col("words")))
+    places = F.sequence(first, first + size - 1).alias("places")
+    found = materialize(verified.select("key", "window", places), "benchmark_occurrences")
+
+    quoted_items = found.select("key", "window").distinct().join(windows, "window").select("key", "item_id")
+    either = quoted_items.unionByName(found.select("key", F.explode("places").alias("place")), True)
+    hits = F.struct(F.collect_set("place").alias("hit_words"), F.collect_set("item_id").alias("item_ids"))
+    return materialize(either.groupBy("key").agg(hits.alias("hits")), "benchmark_hits")
 
 
-def _blocks(items: DataFrame, max_bytes: int) -> list[DataFrame]:
-    """The items in one or more blocks, each of which holds at most ``max_bytes`` besides its largest item."""
-    size = F.octet_length(F.concat_ws(" ", "item_id", "text"))
-    count = 1
-    while True:
-        block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-        sizes = items.groupBy(block).agg((F.sum(size) - F.max(size)).alias("size"))
-        largest = sizes.agg(F.max("size")).first()[0] or 0
-        if largest <= max_bytes:
-            return [items.where(block == number) for number in range(count)]
-        count = count * largest // max_bytes + 1
+def _joined_matches(docs: DataFrame, items: DataFrame, window_words: int, id_col: str, text_col: str) -> DataFrame:
+    """Match every text against a benchmark of any size, by a join on the prefixes."""
+    key, hits = unused_name(docs, "key"), unused_name(docs, "hits")
+    keyed = docs.withColumn(key, text_key(id_col, text_col))
+    per_text = _joined_hits(keyed.select(key, text_col).toDF("key", "text"), items, window_words)
+    found = keyed.join(per_text.toDF(key, hits), key, "left")
+    found = with_fields(found, described(text_col, "n_words long", lambda texts: {"n_words": words_of(texts).counts}))
+    lists = {name: F.coalesce(F.col(hits)[name], F.array()) for name in _LISTS}
+    return found.withColumns(lists).drop(key, hits)
 
 
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
-    max_block_bytes: int = MAX_BLOCK_BYTES,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -232,24 +212,16 @@ def find_contamination(
 
     A null text has no words, and long texts are searched whole. An item without an id hits words but is not
     listed. Repeated items count once, and repeated documents each give a row. An empty benchmark hits nothing.
+    ``max_broadcast_bytes`` changes the plan but not the result.
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset="text").distinct()
-    *earlier, last = _blocks(materialize(items, "benchmark"), max_block_bytes)
-
-    def matched(rows: DataFrame, block: DataFrame) -> DataFrame:
-        return with_fields(rows, _matches(docs, text_col, block.toArrow(), window_words))
-
-    found, lists = matched(docs, last), ["hit_words", "item_ids"]
-    if earlier:
-        key, more = unused_name(docs, "key"), unused_name(docs, "more")
-        keyed = docs.select(text_key(id_col, text_col).alias(key), text_col)
-        hits = [matched(keyed, block).where(F.size("hit_words") > 0).select(key, *lists) for block in earlier]
-        hits = reduce(DataFrame.union, [materialize(rows.distinct(), "benchmark_hits") for rows in hits])
-        gathered = F.struct(*[F.flatten(F.collect_list(name)).alias(name) for name in lists]).alias(more)
-        found = lookup_join(found.withColumn(key, text_key(id_col, text_col)), hits.groupBy(key).agg(gathered), [key])
-        united = {name: F.coalesce(F.array_union(name, F.col(more)[name]), name) for name in lists}
-        found = found.withColumns(united).drop(key, more)
-    in_order = {name: F.sort_array(F.array_compact(name)) for name in lists}
+    items = materialize(items, "benchmark")
+    item_bytes = items.agg(or_zero(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text"))))).first()[0]
+    if item_bytes <= max_broadcast_bytes:
+        found = _broadcast_matches(docs, items.toArrow(), window_words, text_col)
+    else:
+        found = _joined_matches(docs, items, window_words, id_col, text_col)
+    in_order = {name: F.sort_array(F.array_compact(name)) for name in _LISTS}
     return found.withColumns(in_order | {"contaminated": F.size("hit_words") > 0})
 
 
