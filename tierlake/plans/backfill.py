@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tierlake.functions.columns import or_zero
@@ -51,8 +51,11 @@ def copy_slices(
     """
     pending = pending_slices(source, target, key, already_loaded).repartitionByRange(steps, key)
     before, staged = finished_slices(target), StoredTable(target.spark, work_folder(target.spark, "backfill"))
-    with materialized(pending.withColumn(_STEP, F.spark_partition_id()), "backfill_plan") as plan:
-        numbers = sorted(number for (number,) in plan.select(_STEP).distinct().collect())[:stop_after]
+    numbered, planned = pending.withColumn(_STEP, F.spark_partition_id()), Observation()
+    with materialized(numbered.observe(planned, F.collect_set(_STEP).alias("steps")), "backfill_plan") as plan:
+        numbers = sorted(planned.get["steps"])[:stop_after]
+        if not numbers:
+            return []
         rows = source.join(broadcast_if_small(plan.where(F.col(_STEP).isin(numbers))), key)
         try:
             if len(numbers) > 1 and key not in source_partition_by:
