@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, rows_of
+from tierlake import session
 from tierlake.operators import joins
 from tierlake.operators.dedupe import greatest_per_key
 from tierlake.operators.joins import absent_from, heavy_key_join, lookup_join, never_broadcast, salted_join
+from tierlake.plans import sales
 from tierlake.plans.skew_study import compare_strategies
 from tierlake.queries import curated, history, inventory, purchasing, skew, warehouse
 from tierlake.session import scoped_settings
+from tierlake.sources.extracts import Extracts
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}
 SPLIT_SMALL_PARTITIONS = NO_BROADCAST | {
@@ -119,3 +122,23 @@ def test_a_key_that_is_heavy_on_both_sides_is_spread_with_no_pair_lost(spark):
         assert rows_of(pairs) == rows_of(left.join(right, "key", "left"))
         per_task = rows_of(pairs.select(F.spark_partition_id()))
     assert max(per_task.values()) < 0.2 * per_task.total()
+
+
+def test_sales_cells_need_no_unchecked_broadcast_cross_join_or_python(spark, small_data, capsys, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    star = map(Extracts(spark, small_data).read, ["invoice_detail", "entity_dim", "item_dim", "date_dim"])
+    with scoped_settings(spark, NO_BROADCAST):
+        plan = plan_of(sales.sales_cells(*star), capsys)
+    assert not [word for word in ("Broadcast", "Cartesian", "Python", "Arrow") if word in plan]
+
+
+def test_the_sales_rollup_takes_more_tasks_for_more_lines(spark, small_data, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", Extracts(spark, small_data).read("invoice_detail").count() // 20)
+    tracker = spark.sparkContext.statusTracker()
+    earlier_jobs = set(tracker.getJobIdsForGroup())
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_matches_sql(warehouse.invoice_star_rollup(spark, small_data), warehouse.SALES_ROLLUP_SQL, small_data)
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier_jobs)
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) >= 20
+    assert session.shuffle_partitions(spark) == 2

@@ -15,6 +15,7 @@ from tierlake.operators.loads import LOAD_TIME
 from tierlake.plans.audits import orphan_keys
 from tierlake.plans.calendar import current_days
 from tierlake.plans.warehouse import DIVISIONS, ORDER_TYPES
+from tierlake.session import materialize, tasks_sized_for
 from tierlake.sources.schemas import INVOICE_KEY
 
 _LEVELS = ["div_id", "dept_code", "dt"]
@@ -48,8 +49,8 @@ def _cell_totals(lines: DataFrame) -> DataFrame:
     return parts.withColumn("_previous", previous).groupBy(*_LEVELS).agg(invoices.alias("_invoices"), *_sums())
 
 
-def sales_rollup(invoices: DataFrame, codes: DataFrame, items: DataFrame, dates: DataFrame) -> DataFrame:
-    """Sales by division, department and day with subtotals; ``group_depth`` says how many of the three are set.
+def sales_cells(invoices: DataFrame, codes: DataFrame, items: DataFrame, dates: DataFrame) -> DataFrame:
+    """The totals of the latest lines per division, department and day, from which all subtotals add up.
 
     Each dimension is first reduced to one row per key, so a line counts once whatever the dimensions hold.
     """
@@ -62,10 +63,20 @@ def sales_rollup(invoices: DataFrame, codes: DataFrame, items: DataFrame, dates:
     lines = latest_lines(invoices).withColumn("line_count", F.lit(1))
     for key, lookup in lookups.items():
         lines = lookup_join(lines, lookup, [key])
+    return _cell_totals(lines)
+
+
+def sales_rollup(invoices: DataFrame, codes: DataFrame, items: DataFrame, dates: DataFrame) -> DataFrame:
+    """Sales by division, department and day with subtotals; ``group_depth`` says how many of the three are set.
+
+    The ``sales_cells`` are worked out and stored at once, by as many tasks as the number of lines calls for.
+    """
+    with tasks_sized_for(invoices):
+        cells = materialize(sales_cells(invoices, codes, items, dates), "sales_cells")
 
     depth = len(_LEVELS) - F.bit_count(F.grouping_id())
     per_depth = F.array(*[F.sum(F.col("_invoices")[position]) for position in range(len(_LEVELS) + 1)])
-    groups = _cell_totals(lines).rollup(*_LEVELS)
+    groups = cells.rollup(*_LEVELS)
     totals = groups.agg(depth.alias("group_depth"), F.get(per_depth, depth).alias("invoice_count"), *_sums())
     amounts = [F.col(name).cast("decimal(22,2)") for name in _AMOUNTS]
     return totals.select("group_depth", *_LEVELS, "line_count", "invoice_count", "ship_qty", *amounts)
