@@ -36,6 +36,7 @@ from tierlake.plans.loading import (
     create_or_widen,
     has_load,
     is_late,
+    read_split,
     refuse_late,
     repair_layout,
     taken_loads,
@@ -110,9 +111,8 @@ class CuratedTable:
             refuse_late(self.table, load_time)
             self._fit(load)
             rows = self._usable(load)
-            reach = self.table.partitions_matching(rows, self._keys) if self.incremental else None
             take = self._correct_versions if self.source_period else self._add_versions
-            take(self.table.read(reach), rows, load_time)
+            take(self._within_reach(rows), rows, load_time)
         return taken_loads(self.table)[load_time]
 
     @property
@@ -122,6 +122,12 @@ class CuratedTable:
     def _usable(self, raw: DataFrame) -> DataFrame:
         return raw.where(self.condition).where(all_present(self.keys)).toDF(*map(_curated_name, raw.columns))
 
+    def _within_reach(self, rows: DataFrame) -> DataFrame:
+        """The stored versions that a load may change. A snapshot may expire any."""
+        if not self.incremental:
+            return self.table.read()
+        return read_split(self.table, self.table.partitions_matching(rows, self._keys), rows, self._keys)[0]
+
     def _reduced(self, rows: DataFrame, keys: Sequence[str], without: Sequence[str]) -> DataFrame:
         """The row that counts for each key, in the table's columns but for some."""
         counted = greatest_per_key(rows, keys, [SOURCE_LOAD_TIME] if SOURCE_LOAD_TIME in rows.columns else [])

@@ -70,12 +70,13 @@ class InvoiceFlow:
     def _merge_semantic(self, versions: DataFrame, load_time: datetime) -> None:
         # A version never changes its day. Matching on the day too lets the merge skip the other days.
         changed = Snapshot(changed_by_load(versions, time_literal(load_time)), _BY_DAY)
-        merge_by_flag(self.tables["semantic"], changed, f"{VERSION_SID}, dt_sid", notes=load_notes(load_time))
+        key_list = f"{VERSION_SID}, dt_sid"
+        merge_by_flag(self.tables["semantic"], changed, key_list, notes=load_notes(load_time), unique=True)
 
     def _fill_warehouse(self, versions: DataFrame, load_time: datetime) -> None:
         opened = versions.where(F.col(START) == time_literal(load_time))
         create_or_widen(self.tables["warehouse"], opened.schema, _BY_DAY)
-        insert_new_rows(self.tables["warehouse"], opened, INVOICE_KEY, load_notes(load_time))
+        insert_new_rows(self.tables["warehouse"], opened, INVOICE_KEY, load_notes(load_time), shuffle=False)
 
     def _record_totals(self, load_time: datetime) -> None:
         totals = reduce(DataFrame.union, map(self._layer_totals, LAYERS))

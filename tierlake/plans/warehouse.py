@@ -18,21 +18,26 @@ from tierlake.operators.joins import absent_from, never_broadcast
 from tierlake.operators.loads import LOAD_TIME, newest_load
 from tierlake.operators.merge import close_and_insert
 from tierlake.plans.history import HISTORY_MEASURES, current_divisions, item_keys, keyed_history, weekly_fact
-from tierlake.plans.loading import create_or_widen, load_notes, new_loads, upsert_load
+from tierlake.plans.loading import create_or_widen, falls_into, load_notes, new_loads, read_split, upsert_load
 from tierlake.session import materialized
 from tierlake.sources.schemas import INVOICE_KEY
-from tierlake.sources.table import Notes, StoredTable
+from tierlake.sources.table import Notes, StoredTable, clustered
 
 HISTORY_FACT_KEY = ["history_item_sid", "history_record_type", "history_date_yyddd"]
 
 
-def insert_new_rows(fact: StoredTable, staged: DataFrame, keys: Sequence[str], notes: Notes = None) -> None:
+def insert_new_rows(
+    fact: StoredTable, staged: DataFrame, keys: Sequence[str], notes: Notes = None, shuffle: bool = True
+) -> None:
     """Append the staged rows whose key the fact lacks. Stored rows are never touched.
 
-    Only the key columns of the partitions into which the staged rows fall are read.
+    Only the key columns of the partitions into which the staged rows fall are read, and rows of partitions that
+    the fact lacks are not looked up. ``shuffle=False`` says that the staged rows already lie together by partition.
     """
-    stored = fact.read(fact.partitions_matching(staged, keys))
-    fact.append(absent_from(staged, never_broadcast(stored), keys), notes)
+    reach = fact.partitions_matching(staged, keys)
+    (stored, _), in_reach = read_split(fact, reach, staged, keys), falls_into(fact, reach, keys)
+    absent, beyond = absent_from(staged.where(in_reach), never_broadcast(stored), keys), staged.where(~in_reach)
+    fact.append((absent if shuffle else clustered(absent, fact.partition_by)).union(beyond), notes, shuffle)
 
 
 def stage_invoices(fact: StoredTable, invoices: DataFrame) -> None:
