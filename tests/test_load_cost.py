@@ -15,9 +15,12 @@ from tests.odd_rows import extract
 from tierlake.functions.times import time_literal
 from tierlake.operators import joins
 from tierlake.plans import loading
+from tierlake.plans.curated import CuratedTable
 from tierlake.plans.invoice_flow import InvoiceFlow
+from tierlake.plans.run_log import LogTarget
 from tierlake.plans.semantic import MergeResult, merge_by_flag
 from tierlake.session import scoped_settings
+from tierlake.sources.schemas import INVOICE_KEY
 from tierlake.sources.small_lists import local_rows
 from tierlake.sources.table import Snapshot
 
@@ -76,3 +79,15 @@ def test_copied_partitions_are_counted_and_marked_as_inserted(spark, lake):
     assert merge_by_flag(target, source, "sid, day", "action", unique=True) == MergeResult("merged", 2, 1, 1)
     expected = [(1, "updated"), (2, None), (3, "inserted"), (4, "inserted")]
     assert rows_of(target.read().select("sid", "action")) == Counter(expected)
+
+
+def test_a_late_load_does_not_shuffle_the_versions_of_other_keys(spark, lake, log):
+    curated = CuratedTable(lake.table("lines"), INVOICE_KEY, incremental=True, partition_by=["dt_sid"])
+    timely, target = lines(spark, 0, STORED, 1, 1, THIRD), LogTarget("curated", "till", "shop", "lines")
+    curated.catch_up(timely, target, log)
+    before = rows_of(curated.table.read())
+    late = lines(spark, 0, 5, 1, 2, SECOND).union(lines(spark, 0, 3, 2, 2, SECOND))
+    assert 0 < shuffled_rows(spark, lambda: curated.catch_up(timely.union(late), target, log)) < STORED / 10
+    after = rows_of(curated.table.read())
+    assert after > before and len({version[0] for version in after}) == STORED + 8
+    assert Counter(version[-3:] for version in after - before) == {(SECOND, THIRD, False): 5, (SECOND, None, True): 3}

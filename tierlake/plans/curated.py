@@ -34,11 +34,13 @@ from tierlake.plans.loading import (
     LateLoad,
     apply_unfinished,
     create_or_widen,
+    falls_into,
     has_load,
     is_late,
     read_split,
     refuse_late,
     repair_layout,
+    sieve_for,
     taken_loads,
     tallied,
     write_changes,
@@ -159,6 +161,7 @@ class CuratedTable:
         """Give the keys of a late load the versions that they would have if it had come in order.
 
         The newer loads are needed again, because a row that changed nothing then may open a version now.
+        Stored versions and newer rows are shuffled only if they pass a sieve of the late keys.
         """
         keys, late = self._keys, time_literal(load_time)
         times = [load_time, *(time for time in taken_loads(self.table) if time > load_time)]
@@ -168,7 +171,10 @@ class CuratedTable:
         rows = self._usable(since).withColumn(START, F.col(LOAD_TIME))
         with materialized(load_at(rows, load_time).select(*keys).distinct(), "late_keys") as late_keys:
             touched = self.table.partitions_matching(late_keys, keys)
-            own, others = (self.table.read(touched).join(late_keys, keys, how) for how in ("semi", "anti"))
+            sieve = sieve_for(self.table, touched, late_keys, keys)
+            (near, far), in_touched = sieve.split(self.table.read(touched)), falls_into(self.table, touched, keys)
+            own, others = (near.join(late_keys, keys, how) for how in ("semi", "anti"))
+            rows = sieve.split(rows.where(in_touched))[0].union(rows.where(~in_touched))
             again = self._reduced(rows.join(late_keys, keys, "semi"), [*keys, START], [VERSION_SID, END, "is_current"])
             versions = replayed(own.where(F.col(START) < late).select(*again.columns).union(again), keys)
             is_from_late_load = F.col(START) == late
@@ -176,7 +182,7 @@ class CuratedTable:
             versions = versions.withColumn(CHANGE, F.when(is_from_late_load, F.col(CHANGE)))
             versions = versions.join(own.select(*keys, START, VERSION_SID), [*keys, START], "left")
             together = clustered(versions.unionByName(others, allowMissingColumns=True), self.partition_by)
-            counted, notes = tallied(self.table, together, load_time)
+            counted, notes = tallied(self.table, together.unionByName(far, allowMissingColumns=True), load_time)
             kept = counted.where(~F.col(CHANGE).eqNullSafe("unchanged")).drop(CHANGE)
             self.table.rewrite(touched, kept, notes, shuffle=False)
 
