@@ -17,7 +17,8 @@ from tierlake.operators import joins
 from tierlake.plans import loading
 from tierlake.plans.curated import CuratedTable
 from tierlake.plans.invoice_flow import InvoiceFlow
-from tierlake.plans.run_log import LogTarget
+from tierlake.plans.refresh import WarehouseRefresh
+from tierlake.plans.run_log import Counts, LogTarget
 from tierlake.plans.semantic import MergeResult, merge_by_flag
 from tierlake.session import scoped_settings
 from tierlake.sources.schemas import INVOICE_KEY
@@ -91,3 +92,29 @@ def test_a_late_load_does_not_shuffle_the_versions_of_other_keys(spark, lake, lo
     after = rows_of(curated.table.read())
     assert after > before and len({version[0] for version in after}) == STORED + 8
     assert Counter(version[-3:] for version in after - before) == {(SECOND, THIRD, False): 5, (SECOND, None, True): 3}
+
+
+def test_a_refresh_upserts_only_new_history_and_that_of_moved_items(spark, lake):
+    current = {"div_part": 1, "is_current": True}
+    # Item 1 stays, 2 gets another key, 3 gets its first, and 5 leaves the key that it shared with 4.
+    keys = {FIRST: {1: 10, 2: 20, 4: 40, 5: 40}, SECOND: {1: 10, 2: 21, 3: 30, 4: 40}}
+    records = [*((number, number, "2024060", FIRST) for number in range(1, 6)), (6, 1, "2024067", SECOND)]
+    staged = {
+        "entity_dim": [current | {"entity_sid": 1, "cls_typ": "DIV", "cls_id": "A", "last_loaded_ts": FIRST}],
+        "item_dim": [
+            current | {"item_sid": sid, "item_num": number, "last_loaded_ts": at}
+            for at in keys
+            for number, sid in keys[at].items()
+        ],
+        "invoice_detail": [],
+        "item_history": [
+            {"record_sid": sid, "history_div": "A", "history_item_number": f" 0{number}", "history_record_type": "W"}
+            | {"history_date_yyddd": week, "history_movement_qty": str(sid), "last_loaded_ts": at}
+            for sid, number, week, at in records
+        ],
+    }
+    warehouse = WarehouseRefresh(lake, lambda name: extract(spark, name, staged[name]))
+    warehouse.catch_up()
+    stored = rows_of(warehouse.tables["history"].read().select("history_item_sid", "history_movement_qty"))
+    assert stored == Counter([(10, 1), (10, 6), (20, 2), (21, 2), (30, 3), (40, 4)])
+    assert loading.taken_loads(warehouse.tables["history"])[SECOND] == Counts(new=3, updated=1)

@@ -10,7 +10,7 @@ from tierlake.functions.dates import date_key, date_key_text, in_calendar, ordin
 from tierlake.functions.mainframe import Picture, packed_number
 from tierlake.operators.casting import cast_by_mapping
 from tierlake.operators.dedupe import greatest_per_key
-from tierlake.operators.joins import broadcast_if_small, lookup_join
+from tierlake.operators.joins import KeySieve, broadcast_if_small, lookup_join
 from tierlake.operators.loads import LOAD_TIME
 from tierlake.operators.series import exponential_smoothing
 from tierlake.sources.mapping import fields_of_types
@@ -101,6 +101,19 @@ def keyed_history(history: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup_join(typed, keys.select(*_ITEM, F.col("item_sid").alias("history_item_sid")), _ITEM, "inner")
 
 
+def moved_keys(before: DataFrame, keys: DataFrame) -> DataFrame:
+    """Those of the ``item_keys`` whose ``item_sid`` has gained or lost a pair of division code and item number."""
+    pairs = before.unionByName(keys).groupBy(*_ITEM, "item_sid").count()
+    return keys.join(pairs.where("count = 1").select("item_sid"), "item_sid", "left_semi")
+
+
+def records_near(history: DataFrame, keys: DataFrame) -> DataFrame:
+    """The raw records that have one of these ``item_keys``, and a few others. Only their item fields are parsed."""
+    items = typed_history(history.select(*_ITEM, F.struct("*").alias("_raw")))
+    wanted = keys.withColumns({name: F.col(name).try_cast(items.schema[name].dataType) for name in _ITEM})
+    return KeySieve(wanted, _ITEM).split(items)[0].select("_raw.*")
+
+
 def smoothed_demand(history: DataFrame, weight: float = 0.25) -> DataFrame:
     """Each item's weekly ``movement`` as last restated, with its exponentially ``smoothed`` level and ``forecast``."""
     weeks = (

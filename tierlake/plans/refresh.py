@@ -14,9 +14,10 @@ from tierlake.functions.columns import or_zero
 from tierlake.functions.times import time_literal
 from tierlake.operators.joins import broadcast_if_small
 from tierlake.operators.loads import LOAD_TIME
-from tierlake.plans.history import item_keys
-from tierlake.plans.loading import load_notes, new_loads
+from tierlake.plans.history import item_keys, moved_keys
+from tierlake.plans.loading import has_load, load_notes, new_loads, taken_loads
 from tierlake.plans.warehouse import DIVISIONS, ORDER_TYPES, stage_invoices, upsert_history
+from tierlake.session import materialized
 from tierlake.sources.table import Lakehouse
 
 _STAGED = ("entity_dim", "item_dim", "invoice_detail", "item_history")
@@ -31,12 +32,18 @@ _TABLES = {
 _TOTALS = "refresh_time timestamp_ntz, table_name string, row_count bigint, control_total decimal(22,2)"
 
 
+def _keys_note(history: DataFrame, refresh_time: datetime) -> dict:
+    records = history.where(F.col(LOAD_TIME) <= time_literal(refresh_time)).count()
+    return {"refresh_time": refresh_time.isoformat(), "records": records}
+
+
 class WarehouseRefresh:
     """The five warehouse tables, and their ``totals`` after each refresh. ``read_staged`` gives an input by name."""
 
     def __init__(self, lake: Lakehouse, read_staged: Callable[[str], DataFrame]):
         self.tables = {part: lake.table(name) for part, (name, _) in _TABLES.items()}
         self.totals = lake.table("warehouse_totals").create_if_absent(StructType.fromDDL(_TOTALS))
+        self._item_keys = lake.table("item_history_keys")
         self._staged = [read_staged(name) for name in _STAGED]
 
     def catch_up(self) -> None:
@@ -55,11 +62,30 @@ class WarehouseRefresh:
         for load_time, load in new_loads(self.tables["item"].create_if_absent(items.schema), items):
             self.tables["item"].replace(load, notes=load_notes(load_time))
         stage_invoices(self.tables["invoice"], invoices)
+        if not has_load(self.tables["history"], refresh_time):
+            self._refresh_history(history, refresh_time)
 
-        # All history is looked up again, because a record that had no item may have one now.
+    def _refresh_history(self, history: DataFrame, refresh_time: datetime) -> None:
+        """Upsert the new records, and the older ones whose item has another key than at the last refresh.
+
+        That includes the records that had no item then. All others would only write what the fact holds already.
+        """
+        fact, settled = self.tables["history"], self._settled_until(history)
+        keys_before = settled and self._item_keys.read()
         divisions = self.tables["division"].read().where("is_current").selectExpr("div_id AS history_div", "div_part")
         keys = item_keys(broadcast_if_small(divisions.distinct()), self.tables["item"].read())
-        upsert_history(self.tables["history"], history, keys, refresh_time)
+        keys = self._item_keys.replace(keys, notes=_keys_note(history, refresh_time)).read()
+        if not settled or keys_before.isEmpty():
+            return upsert_history(fact, history, keys, refresh_time)
+        is_new = F.col(LOAD_TIME) > time_literal(settled)
+        with materialized(moved_keys(keys_before, keys), "moved_keys") as moved:
+            retry = None if moved.isEmpty() else (history.where(~is_new), moved)
+            upsert_history(fact, history.where(is_new), keys, refresh_time, retry)
+
+    def _settled_until(self, history: DataFrame) -> datetime | None:
+        """The last refresh of the fact, if the stored keys are those it used and no older record has come since."""
+        last = max(taken_loads(self.tables["history"]), default=None)
+        return last if last and self._item_keys.notes == _keys_note(history, last) else None
 
     def _totals_of(self, part: str) -> DataFrame:
         total = or_zero(F.expr(_TABLES[part][1])).cast("decimal(22,2)").alias("control_total")

@@ -17,7 +17,14 @@ from tierlake.operators.dedupe import greatest_per_key
 from tierlake.operators.joins import absent_from, never_broadcast
 from tierlake.operators.loads import LOAD_TIME, newest_load
 from tierlake.operators.merge import close_and_insert
-from tierlake.plans.history import HISTORY_MEASURES, current_divisions, item_keys, keyed_history, weekly_fact
+from tierlake.plans.history import (
+    HISTORY_MEASURES,
+    current_divisions,
+    item_keys,
+    keyed_history,
+    records_near,
+    weekly_fact,
+)
 from tierlake.plans.loading import create_or_widen, falls_into, load_notes, new_loads, read_split, upsert_load
 from tierlake.session import materialized
 from tierlake.sources.schemas import INVOICE_KEY
@@ -96,12 +103,24 @@ def _create_history_fact(fact: StoredTable, keyed: DataFrame) -> None:
     create_or_widen(fact, keyed.select(*HISTORY_FACT_KEY, *HISTORY_MEASURES).schema, ["history_date_yyddd"])
 
 
-def upsert_history(fact: StoredTable, history: DataFrame, keys: DataFrame, load_time: datetime) -> None:
-    """Upsert raw history under its ``item_keys``. The newest load wins, and then the greatest ``record_sid``."""
+def upsert_history(
+    fact: StoredTable,
+    history: DataFrame,
+    keys: DataFrame,
+    load_time: datetime,
+    retry: tuple[DataFrame, DataFrame] | None = None,
+) -> None:
+    """Upsert raw history under its ``item_keys``. The newest load wins, and then the greatest ``record_sid``.
+
+    ``retry`` is older history that takes part too, and the only keys under which it does. It may reach any week.
+    """
     keyed, ranking = keyed_history(history, keys), [LOAD_TIME, "record_sid"]
+    if retry:
+        older, moved = retry
+        keyed = keyed.unionByName(keyed_history(records_near(older, moved), moved))
     _create_history_fact(fact, keyed)
     winners = greatest_per_key(keyed.select(*ranking, *HISTORY_FACT_KEY, *HISTORY_MEASURES), HISTORY_FACT_KEY)
-    weeks = fact.partitions_matching(weekly_fact(history), HISTORY_FACT_KEY)
+    weeks = None if retry else fact.partitions_matching(weekly_fact(history), HISTORY_FACT_KEY)
     upsert_load(fact, winners.drop(*ranking), HISTORY_FACT_KEY, load_time, weeks)
 
 
