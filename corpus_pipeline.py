@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierlake.llm.decontamination import drop_contaminated
 from tierlake.llm.mixing import mix_sources
 from tierlake.llm.quality_rules import drop_low_quality, fit_quality_rules
-from tierlake.llm.repeats import drop_repeated_passages
+from tierlake.llm.repeats import MIN_REPEAT_WORDS, drop_repeated_passages
 from tierlake.llm.simhash import drop_near_duplicates
 from tierlake.llm.tables import read_table
 from tierlake.session import build_session, free_materialized, materialize
@@ -31,8 +31,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that still occur twice, and drop the documents of which that leaves nothing."""
-    return drop_repeated_passages(docs, length_col="n_chars")
+    """Cut out the passages of 50 words or 400 bytes that still occur twice, and drop the documents left empty."""
+    return drop_repeated_passages(docs, length_col="n_chars", words=MIN_REPEAT_WORDS)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

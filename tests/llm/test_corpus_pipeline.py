@@ -32,6 +32,17 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, medium_data, t
     assert docs.sort("doc_id").select("text", "n_chars").collect() == expected
 
 
+def test_repeated_passages_go_from_fifty_words_or_four_hundred_bytes(spark, small_data):
+    many_words, few_words = (" ".join(f"{letter}{n}" for n in range(size)) for letter, size in [("a", 50), ("b", 49)])
+    many_bytes, wrapped = "-".join(f"c{n}" for n in range(110)), many_words.replace("9 ", "9\r\n")
+    assert len(many_words) < 200 and len(many_bytes) > 400
+    cut = [f"one {many_words} two", f"three {wrapped} four", f"<{many_bytes}>", f"({many_bytes})"]
+    alone = [f"five {few_words} six", f"seven {few_words} eight", prose(1, 90)]
+    docs = documents(spark, list(enumerate([*cut, many_words, *alone])))
+    left = corpus_pipeline.remove_repeated_passages(spark, docs, small_data)
+    assert [row.text for row in sorted(left.collect())] == ["one  two", "three  four", "<>", "()", *alone]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_extra_columns_and_no_rows(spark, small_data, name, stage):
     docs = with_clashing_columns(documents(spark, with_odd_rows([prose(1, 90)])).withColumn("source", F.lit("web")))

@@ -11,7 +11,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, prose, values_of, with_clashing_columns, with_odd_rows
+from tests.llm.corpus import documents, prose, values_of, with_clashing_columns, with_odd_rows, words_of
 from tierlake.llm.queries import repeated_passages
 from tierlake.llm.repeats import drop_repeated_passages, remove_repeats
 from tierlake.llm.suffix_array import suffix_array
@@ -33,6 +33,28 @@ def removed_plainly(rows: list[tuple], length: int) -> list[tuple]:
     return results
 
 
+def passages_plainly(rows: list[tuple], size: int) -> list[tuple]:
+    """For each row, the byte ranges of the maximal runs of words that lie in repeated sequences of ``size`` words."""
+    texts = [tuple(words_of(text)) for _, text in rows]
+    seen = Counter(hash(words[start : start + size]) for words in texts for start in range(len(words) - size + 1))
+    results = []
+    for (_, text), words in zip(rows, texts):
+        gone, places = bytearray(len(words)), [word.span() for word in re.finditer(rb"\S+", (text or "").encode())]
+        for start in range(len(words) - size + 1):
+            if seen[hash(words[start : start + size])] > 1:
+                gone[start : start + size] = b"x" * size
+        results.append(tuple((places[run.start()][0], places[run.end() - 1][1]) for run in re.finditer(b"x+", gone)))
+    return results
+
+
+def short_worded_rows(seed: int) -> list[tuple]:
+    """Texts of few different words and uneven white space, which overlap in many ways."""
+    rng = random.Random(seed)
+    words, gaps = ["a", "né", "a-longer-word"], [" "] * 6 + ["\n", " \t"]
+    texts = ["".join(rng.choice(words) + rng.choice(gaps) for _ in range(rng.randint(3, 60))) for _ in range(40)]
+    return with_odd_rows([*texts, "x " * 7, "y " * 8, "from " + "p q r " * 30 + "to"])
+
+
 def test_suffixes_come_out_sorted():
     rng = random.Random(1)
     short = ["".join(letters) for size in range(8) for letters in product("abc", repeat=size)]
@@ -69,6 +91,21 @@ def test_shortened_texts_stay_valid_and_emptied_ones_go(spark):
     assert values_of(shortened, "doc_id", "text", "n_chars", "kept") == Counter(expected)
 
 
+@pytest.mark.parametrize(("words", "max_bucket"), [(1, 1024), (7, 1024), (7, 12)])
+def test_repeated_words_and_bytes_are_both_judged_on_the_input(spark, monkeypatch, words, max_bucket):
+    monkeypatch.setattr("tierlake.llm.repeats.MAX_BUCKET", max_bucket)
+    rows, expected = short_worded_rows(words), []
+    by_bytes, by_words = removed_plainly(rows, 60), passages_plainly(rows, words)
+    for (doc_id, text), (_, strings, _), passages in zip(rows, by_bytes, by_words):
+        gone = {place for span in strings + passages for place in range(*span)}
+        left = bytes(0xFF if place in gone else byte for place, byte in enumerate((text or "").encode()))
+        left = left.decode(errors="ignore") if gone else text
+        if not gone or words_of(left):
+            expected.append((doc_id, left))
+    shortened = drop_repeated_passages(with_clashing_columns(documents(spark, rows)), 60, words=words)
+    assert values_of(shortened, "doc_id", "text") == Counter(expected)
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
 

@@ -1,17 +1,20 @@
 """Removal of every passage that occurs twice in a corpus, by suffix arrays over small independent buckets.
 
-A *window* is any ``length`` consecutive bytes of a text. Its *anchor* is the shorter string within it that has
-the least hash, so equal windows have equal anchors and can be sent to one bucket. Consecutive windows with one
-anchor form a *piece*, which is what crosses the shuffle, at first as a fingerprint without its bytes.
+A *window* is any ``length`` consecutive *symbols* of a text, which are its bytes or the hashes of its words. Its
+*anchor* is the shorter string within it that has the least hash, so equal windows have equal anchors and can be
+sent to one bucket. Consecutive windows with one anchor form a *piece*, which is what crosses the shuffle, at first
+as a fingerprint without its symbols. Windows of bytes and of words share all scans and shuffles.
 
-Copies of a piece are reduced to one that is known to repeat. Where different pieces share an anchor, their bytes
+Copies of a piece are reduced to one that is known to repeat. Where different pieces share an anchor, their symbols
 are fetched and their suffixes sorted, which brings equal windows side by side. An anchor with too many pieces for
 one bucket is split by whole windows. No window is skipped on any of these ways.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -26,22 +29,46 @@ from tierlake.functions.columns import computed_once
 from tierlake.llm.arrays import covered, expand, offsets_of, run_starts
 from tierlake.llm.frames import text_key, unused_name
 from tierlake.llm.suffix_array import suffix_array
-from tierlake.llm.texts import SLICE_BYTES, Texts, text_slices
+from tierlake.llm.texts import NON_SPACE, SLICE_BYTES, Texts, text_slices
 from tierlake.operators.joins import broadcast_if_small, lookup_join
 from tierlake.session import materialize, shuffle_partitions
 
 MIN_REPEAT_BYTES = 400
+MIN_REPEAT_WORDS = 50
 # The most pieces whose suffixes one task sorts together.
 MAX_BUCKET = 1024
 
 _ROLLING_BASE = 0x9E3779B5
-_ANCHOR_SYMBOL, _END_SYMBOL = chr(256), chr(257)
-_PIECE_FIELDS = ["anchor", "start", "windows", "lead"]
+_ANCHOR_SYMBOL, _END_SYMBOL = 256, 257
+_PIECE_FIELDS = ["of_words", "anchor", "start", "windows", "lead"]
 
 
-def _anchor_length(length: int) -> int:
-    """Longer anchors mean more pieces to shuffle, and shorter ones more bytes around them to sort."""
-    return length - length // 3
+@dataclass(frozen=True)
+class _WindowKind:
+    """Windows of ``length`` bytes, or of as many words with any white space between them."""
+
+    length: int
+    of_words: bool = False
+
+    def __post_init__(self):
+        if self.length < 1:
+            raise ValueError(f"{'words' if self.of_words else 'length'} must be at least 1")
+
+    @property
+    def anchor_length(self) -> int:
+        """Longer anchors mean more pieces to shuffle, and shorter ones more symbols around them to sort."""
+        return self.length - (2 * self.length if self.of_words else self.length) // 3
+
+    @property
+    def symbol_type(self) -> np.dtype:
+        return np.dtype(np.uint64 if self.of_words else np.uint8)
+
+    def symbols(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of the texts end to end, and their offsets."""
+        if not self.of_words:
+            return texts.codes, texts.offsets
+        words = texts.split(NON_SPACE)
+        return words.hashes(), words.offsets
 
 
 def _keyed_schema(rows: DataFrame, fields: str) -> StructType:
@@ -51,17 +78,17 @@ def _keyed_schema(rows: DataFrame, fields: str) -> StructType:
 class _PieceCutter:
     """Cuts texts into pieces. Anchors are ranked by a rolling hash, and the leftmost wins a tie."""
 
-    def __init__(self, length: int):
-        self.length, self.anchor_length = length, _anchor_length(length)
+    def __init__(self, kind: _WindowKind):
+        self.kind, self.length, self.anchor_length = kind, kind.length, kind.anchor_length
         self._powers, self._inverse_powers = (
-            np.cumprod(np.full(SLICE_BYTES + length, base, np.uint32), dtype=np.uint32)
+            np.cumprod(np.full(SLICE_BYTES + kind.length, base, np.uint32), dtype=np.uint32)
             for base in (_ROLLING_BASE, pow(_ROLLING_BASE, -1, 2**32))
         )
 
     def _anchors(self, codes: np.ndarray) -> np.ndarray:
-        """Where the anchor of each window of a bounded run of bytes starts."""
+        """Where the anchor of each window of a bounded run of symbols starts."""
         prefix = np.zeros(len(codes) + 1, np.uint32)
-        np.cumsum(codes * self._powers[: len(codes)], out=prefix[1:])
+        np.cumsum(codes.astype(np.uint32) * self._powers[: len(codes)], out=prefix[1:])
         hashes = prefix[self.anchor_length :] - prefix[: -self.anchor_length]
         hashes *= self._inverse_powers[: len(hashes)]
         least = hashes.astype(np.int64) << 32 | np.arange(len(hashes))
@@ -73,22 +100,24 @@ class _PieceCutter:
 
     def cut(self, texts: Texts) -> Iterator[dict[str, np.ndarray]]:
         """The pieces of the texts. Equal pieces that follow each other, as in periodic text, are one that repeats."""
-        fits = np.maximum(texts.offsets[1:] - self.length + 1, texts.offsets[:-1])
-        for base in range(0, len(texts.data) - self.length + 1, SLICE_BYTES):
-            anchors = self._anchors(texts.codes[base : base + SLICE_BYTES + self.length - 1])
-            edges = np.concatenate([base + run_starts(anchors), texts.offsets, fits])
+        codes, offsets = self.kind.symbols(texts)
+        data, fits = codes.tobytes(), np.maximum(offsets[1:] - self.length + 1, offsets[:-1])
+        for base in range(0, len(codes) - self.length + 1, SLICE_BYTES):
+            anchors = self._anchors(codes[base : base + SLICE_BYTES + self.length - 1])
+            edges = np.concatenate([base + run_starts(anchors), offsets, fits])
             edges = np.unique(edges.clip(base, base + len(anchors)))
-            row = np.searchsorted(texts.offsets, edges[:-1], "right") - 1
+            row = np.searchsorted(offsets, edges[:-1], "right") - 1
             within_text = edges[:-1] < fits[row]
             row, start, windows = row[within_text], edges[:-1][within_text], np.diff(edges)[within_text]
-            piece = self._fingerprints(texts.data, start, start + windows + self.length - 1)
+            piece = self._fingerprints(data, start, start + windows + self.length - 1)
             first = run_starts(piece, row)
             copies = np.diff(first, append=len(piece))
             row, start, windows = row[first], start[first], windows[first]
-            anchor_start, offset = base + anchors[start - base], start - texts.offsets[row]
+            anchor_start, offset = base + anchors[start - base], start - offsets[row]
             yield {
                 "row": row,
-                "anchor": self._fingerprints(texts.data, anchor_start, anchor_start + self.anchor_length),
+                "of_words": np.full(len(row), self.kind.of_words),
+                "anchor": self._fingerprints(data, anchor_start, anchor_start + self.anchor_length),
                 "piece": piece[first],
                 "start": offset,
                 "end": offset + copies * windows + self.length - 1,
@@ -97,23 +126,25 @@ class _PieceCutter:
                 "repeats": copies > 1,
             }
 
-    @staticmethod
-    def _fingerprints(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        ranges = zip(starts.tolist(), ends.tolist(), strict=True)
+    def _fingerprints(self, data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        size = self.kind.symbol_type.itemsize
+        ranges = zip((starts * size).tolist(), (ends * size).tolist(), strict=True)
         return np.array([xxh3_64_intdigest(data[start:end]) for start, end in ranges], np.uint64).view(np.int64)
 
 
-def _pieces(texts: DataFrame, length: int) -> DataFrame:
+def _pieces(texts: DataFrame, kinds: Sequence[_WindowKind]) -> DataFrame:
     """All pieces. Of the copies of one within a batch, all are marked as ``repeats`` and only one keeps its anchor."""
-    schema = _keyed_schema(texts, "anchor long, piece long, start int, end int, windows int, lead int, repeats boolean")
+    fields = "of_words boolean, anchor long, piece long, start int, end int, windows int, lead int, repeats boolean"
+    schema = _keyed_schema(texts, fields)
     arrow_schema = to_arrow_schema(schema)
 
     def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cutter = _PieceCutter(length)
+        cutters = [_PieceCutter(kind) for kind in kinds]
         for batch in batches:
             parts = [
                 part | {"row": part["row"] + rows.start}
                 for rows, part_texts in text_slices(batch["text"])
+                for cutter in cutters
                 for part in cutter.cut(part_texts)
             ]
             if not parts:
@@ -132,7 +163,7 @@ def _pieces(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _shared_pieces(pieces: DataFrame, crowded_anchors: DataFrame) -> DataFrame:
-    """The pieces that are copies (``repeats``), or whose bytes must be compared with those of others (``compare``)."""
+    """The pieces that are copies (``repeats``), or whose symbols must be compared with others' (``compare``)."""
     marked = pieces.join(broadcast_if_small(crowded_anchors.withColumn("crowded", F.lit(True))), "anchor", "left")
     marked = marked.fillna(False, "crowded")
     # Rows that need no company get a bucket of their own, so that none holds more than an uncrowded anchor.
@@ -150,49 +181,58 @@ def _shared_pieces(pieces: DataFrame, crowded_anchors: DataFrame) -> DataFrame:
     return shared.select("key", *_PIECE_FIELDS, "end", "repeats", "crowded", compare.alias("compare"))
 
 
-def _fetch_bytes(keyed_docs: DataFrame, key: str, text_col: str, pieces: DataFrame, length: int) -> DataFrame:
+def _fetch_symbols(
+    keyed_docs: DataFrame, key: str, text_col: str, pieces: DataFrame, kinds: Sequence[_WindowKind]
+) -> DataFrame:
     """The pieces with their ``content``.
 
     All columns of the documents are passed on, so that this join and the last one share one shuffle of them.
     """
     wanted = unused_name(keyed_docs, "pieces")
-    schema = _keyed_schema(pieces, "anchor long, start int, windows int, lead int, crowded boolean, content binary")
+    fields = "of_words boolean, anchor long, start int, windows int, lead int, crowded boolean, content binary"
+    schema = _keyed_schema(pieces, fields)
     arrow_schema = to_arrow_schema(schema)
 
-    def fetch_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fetch_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in text_slices(batch["document"].field(text_col)):
                 lists = batch["pieces"][rows]
-                found, row = pa.RecordBatch.from_struct_array(lists.flatten()), expand(lists.value_lengths())[0]
-                starts = texts.offsets[row] + found["start"].to_numpy()
-                ends = starts + found["windows"].to_numpy() + length - 1
-                content = [texts.data[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
-                yield pa.record_batch([batch["key"][rows].take(row), *found.columns, content], arrow_schema)
+                listed, owners = pa.RecordBatch.from_struct_array(lists.flatten()), expand(lists.value_lengths())[0]
+                for kind in kinds:
+                    of_kind = listed["of_words"].to_numpy(zero_copy_only=False) == kind.of_words
+                    found, row = listed.filter(of_kind), owners[of_kind]
+                    codes, offsets = kind.symbols(texts)
+                    starts = offsets[row] + found["start"].to_numpy()
+                    ends = starts + found["windows"].to_numpy() + kind.length - 1
+                    content = [codes[start:end].tobytes() for start, end in zip(starts.tolist(), ends.tolist())]
+                    yield pa.record_batch([batch["key"][rows].take(row), *found.columns, content], arrow_schema)
 
     piece_list = F.collect_set(F.struct(*_PIECE_FIELDS, "crowded")).alias(wanted)
     per_text = pieces.groupBy(F.col("key").alias(key)).agg(piece_list)
     joined = lookup_join(keyed_docs, per_text, [key], "inner")
     named = joined.select(key, wanted, F.struct("*").dropFields(key, wanted)).toDF("key", "pieces", "document")
-    return named.mapInArrow(fetch_bytes, schema)
+    return named.mapInArrow(fetch_symbols, schema)
 
 
-def _repeated_windows(pieces: Sequence[dict], length: int) -> Iterator[tuple[int, int, int]]:
+def _repeated_windows(pieces: Sequence[dict], kind: _WindowKind) -> Iterator[tuple[int, int, int]]:
     """The runs of windows that occur twice among pieces with one anchor: (piece, start, end) in the pieces' texts.
 
-    Every window holds the anchor, so one symbol stands for all its bytes. Another one ends each piece.
+    Every window holds the anchor, so one symbol stands for all of it. Another one ends each piece.
     """
-    anchor_length = _anchor_length(length)
-    strings = []
+    length, anchor_length, symbol_type = kind.length, kind.anchor_length, kind.symbol_type
+    symbols, sizes = array("Q"), []
     for piece in pieces:
-        content, lead = piece["content"].decode("latin-1"), piece["lead"]
-        strings.append(content[:lead] + _ANCHOR_SYMBOL + content[lead + anchor_length :] + _END_SYMBOL)
-    symbols, offsets = "".join(strings), offsets_of([len(string) for string in strings])
+        content, lead = np.frombuffer(piece["content"], symbol_type).tolist(), piece["lead"]
+        content[lead : lead + anchor_length] = [_ANCHOR_SYMBOL]
+        symbols.fromlist([*content, _END_SYMBOL])
+        sizes.append(len(content) + 1)
+    offsets = offsets_of(sizes)
     starts_window = covered(offsets[:-1], offsets[:-1] + [piece["windows"] for piece in pieces], len(symbols))
 
     order = np.array(suffix_array(symbols))
     width, repeats = length - anchor_length + 1, bytearray(len(symbols))
     for left, right in pairwise(order[starts_window[order]].tolist()):
-        if symbols.startswith(symbols[left : left + width], right):
+        if symbols[left : left + width] == symbols[right : right + width]:
             repeats[left] = repeats[right] = 1
 
     first, beyond = np.flatnonzero(np.diff(np.frombuffer(repeats, np.int8), prepend=0)).reshape(-1, 2).T
@@ -201,55 +241,61 @@ def _repeated_windows(pieces: Sequence[dict], length: int) -> Iterator[tuple[int
         yield owner, start + shift, end + shift + length - 1
 
 
-def _sorted_bucket_spans(pieces: DataFrame, length: int) -> DataFrame:
-    """The repeated spans within each anchor's bucket: (key, start, end)."""
-    schema = _keyed_schema(pieces, "start int, end int")
+def _sorted_bucket_spans(pieces: DataFrame, kinds: Sequence[_WindowKind]) -> DataFrame:
+    """The repeated spans within each anchor's bucket: (key, of_words, start, end)."""
+    schema = _keyed_schema(pieces, "of_words boolean, start int, end int")
     arrow_schema = to_arrow_schema(schema)
+    kind_of = {kind.of_words: kind for kind in kinds}
 
     def sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             buckets, offsets = batch["pieces"], offsets_of(batch["pieces"].value_lengths())
             spans = [
-                (offset + owner, start, end)
-                for offset, bucket in zip(offsets, buckets)
-                for owner, start, end in _repeated_windows(bucket.as_py(), length)
+                (row, offsets[row] + owner, start, end)
+                for row, of_words in enumerate(batch["of_words"].to_pylist())
+                for owner, start, end in _repeated_windows(buckets[row].as_py(), kind_of[of_words])
             ]
-            piece, start, end = np.array(spans, np.int64).reshape(-1, 3).T
-            yield pa.record_batch([buckets.flatten().field("key").take(piece), start, end], arrow_schema)
+            row, piece, start, end = np.array(spans, np.int64).reshape(-1, 4).T
+            keys = buckets.flatten().field("key").take(piece)
+            yield pa.record_batch([keys, batch["of_words"].take(row), start, end], arrow_schema)
 
     bucket = F.collect_set(F.struct("key", "start", "windows", "lead", "content")).alias("pieces")
     # Sorting costs far more per byte than adaptive execution assumes when it merges small partitions.
-    buckets = pieces.groupBy("anchor").agg(bucket).repartition(shuffle_partitions(pieces.sparkSession))
+    buckets = pieces.groupBy("of_words", "anchor").agg(bucket).repartition(shuffle_partitions(pieces.sparkSession))
     return buckets.mapInArrow(sort_buckets, schema)
 
 
-def _split_bucket_spans(pieces: DataFrame, length: int) -> DataFrame:
+def _split_bucket_spans(pieces: DataFrame, kinds: Sequence[_WindowKind]) -> DataFrame:
     """The same for crowded anchors, whose buckets are split until each holds the occurrences of one window."""
+    length = F.coalesce(*(F.when(F.col("of_words") == kind.of_words, kind.length) for kind in kinds))
+    size = F.coalesce(*(F.when(F.col("of_words") == kind.of_words, kind.symbol_type.itemsize) for kind in kinds))
     windows = pieces.withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
-    digest = F.unhex(F.md5(F.substring("content", F.col("shift") + 1, length)))
-    windows = windows.select("key", (F.col("start") + F.col("shift")).alias("start"), digest.alias("digest"))
-    repeated = windows.groupBy("digest").count().where("count > 1")
-    found = lookup_join(windows, repeated, ["digest"], "left_semi")
-    return found.select("key", "start", (F.col("start") + length).alias("end"))
+    digest = F.unhex(F.md5(F.substring("content", F.col("shift") * size + 1, length * size))).alias("digest")
+    windows = windows.select("key", "of_words", (F.col("start") + F.col("shift")).alias("start"), digest)
+    repeated = windows.groupBy("of_words", "digest").count().where("count > 1")
+    found = lookup_join(windows, repeated, ["of_words", "digest"], "left_semi")
+    return found.select("key", "of_words", "start", (F.col("start") + length).alias("end"))
 
 
-def _repeated_spans(keyed_docs: DataFrame, key: str, text_col: str, length: int, max_bucket: int) -> DataFrame:
-    """Overlapping byte ranges that together cover exactly the repeated windows: (key, start, end)."""
-    pieces = _pieces(keyed_docs.select(F.col(key).alias("key"), F.col(text_col).alias("text")), length)
+def _repeated_spans(
+    keyed_docs: DataFrame, key: str, text_col: str, kinds: Sequence[_WindowKind], max_bucket: int
+) -> DataFrame:
+    """Overlapping ranges of symbols that together cover exactly the repeated windows: (key, of_words, start, end)."""
+    pieces = _pieces(keyed_docs.select(F.col(key).alias("key"), F.col(text_col).alias("text")), kinds)
     sizes = pieces.dropna(subset="anchor").groupBy("anchor").count()
     crowded = materialize(sizes.where(F.col("count") > max_bucket).select("anchor"), "crowded_anchors")
     shared = materialize(_shared_pieces(pieces, crowded), "shared_pieces")
-    compared = _fetch_bytes(keyed_docs, key, text_col, shared.where("compare"), length)
-    spans = shared.where("repeats").select("key", "start", "end")
+    compared = _fetch_symbols(keyed_docs, key, text_col, shared.where("compare"), kinds)
+    spans = shared.where("repeats").select("key", "of_words", "start", "end")
     if not crowded.isEmpty():
-        spans = spans.union(_split_bucket_spans(compared.where("crowded"), length))
-    return spans.union(_sorted_bucket_spans(compared.where("NOT crowded"), length))
+        spans = spans.union(_split_bucket_spans(compared.where("crowded"), kinds))
+    return spans.union(_sorted_bucket_spans(compared.where("NOT crowded"), kinds))
 
 
-def _merged(starts: Sequence[int], ends: Sequence[int]) -> list[tuple[int, int]]:
-    """Sorted ranges, with those that touch or overlap joined."""
+def _merged(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The ranges in order, with those that touch or overlap joined."""
     merged: list[tuple[int, int]] = []
-    for start, end in zip(starts, ends, strict=True):
+    for start, end in sorted(ranges):
         if merged and start <= merged[-1][1]:
             merged[-1] = (merged[-1][0], max(merged[-1][1], end))
         else:
@@ -257,32 +303,57 @@ def _merged(starts: Sequence[int], ends: Sequence[int]) -> list[tuple[int, int]]
     return merged
 
 
+def _byte_ranges(texts: Texts, spans: pa.Array, of_words: bool) -> list[list[tuple[int, int]]]:
+    """For each text, the byte ranges of the maximal runs of symbols that its spans of one kind cover."""
+    listed = spans.flatten()
+    of_kind = listed.field("of_words").to_numpy(zero_copy_only=False) == of_words
+    row = expand(spans.value_lengths().fill_null(0))[0][of_kind]
+    ranges = list(zip(*(listed.field(name).to_numpy()[of_kind].tolist() for name in ("start", "end")), strict=True))
+    lists = pairwise(np.searchsorted(row, np.arange(len(texts) + 1)).tolist())
+    runs = [_merged(ranges[first:beyond]) for first, beyond in lists]
+    if not (of_words and ranges):
+        return runs
+    words = texts.split(NON_SPACE)
+    return [
+        [(words.starts[first + start] - base, words.ends[first + end - 1] - base) for start, end in own]
+        for own, first, base in zip(runs, words.offsets, texts.offsets)
+    ]
+
+
+def _without(text: bytes, ranges: Sequence[tuple[int, int]], whole_characters: bool) -> bytes:
+    parts = [text[before[1] : after[0]] for before, after in pairwise([(0, 0), *ranges, (len(text), 0)])]
+    return b"".join(part.decode(errors="ignore").encode() if whole_characters else part for part in parts)
+
+
 def _with_cuts(
-    docs: DataFrame, length: int, whole_characters: bool, max_bucket: int, id_col: str, text_col: str
+    docs: DataFrame,
+    length: int,
+    words: int | None,
+    whole_characters: bool,
+    max_bucket: int,
+    id_col: str,
+    text_col: str,
 ) -> tuple[DataFrame, str]:
     """The rows with one more column, a struct of what is ``removed`` and what is ``kept``, and that column's name."""
-    if length < 1:
-        raise ValueError("length must be at least 1")
+    kinds = [_WindowKind(length)] + ([] if words is None else [_WindowKind(words, of_words=True)])
     key, ranges = unused_name(docs, "key"), unused_name(docs, "ranges")
     schema = StructType.fromDDL("removed array<struct<start: long, end: long>>, kept binary")
     arrow_schema = to_arrow_schema(schema)
 
     @F.arrow_udf(schema)
     def cut_out(column: pa.Array, spans: pa.Array) -> pa.Array:
-        starts, ends = (spans.flatten().field(name).to_numpy().tolist() for name in ("start", "end"))
-        lists = pairwise(offsets_of(spans.value_lengths().fill_null(0)).tolist())
         removed, kept = [], []
-        for text, (first, beyond) in zip((text for _, texts in text_slices(column) for text in texts), lists):
-            removed.append(_merged(starts[first:beyond], ends[first:beyond]))
-            gaps = pairwise([(0, 0), *removed[-1], (len(text), 0)])
-            parts = [text[before[1] : after[0]] for before, after in gaps]
-            kept.append(b"".join(part.decode(errors="ignore").encode() if whole_characters else part for part in parts))
+        for rows, texts in text_slices(column):
+            by_kind = (_byte_ranges(texts, spans[rows], of_words) for of_words in (False, True))
+            for text, strings, passages in zip(texts, *by_kind, strict=True):
+                removed.append(_merged(strings + passages))
+                kept.append(_without(text, removed[-1], whole_characters))
         return pa.record_batch([removed, kept], arrow_schema).to_struct_array()
 
     keyed = docs.withColumn(key, text_key(id_col, text_col))
-    spans = _repeated_spans(keyed, key, text_col, length, max_bucket)
-    sorted_ranges = F.sort_array(F.collect_set(F.struct("start", "end"))).alias(ranges)
-    joined = lookup_join(keyed, spans.groupBy(F.col("key").alias(key)).agg(sorted_ranges), [key])
+    spans = _repeated_spans(keyed, key, text_col, kinds, max_bucket)
+    span_list = F.collect_set(F.struct("of_words", "start", "end")).alias(ranges)
+    joined = lookup_join(keyed, spans.groupBy(F.col("key").alias(key)).agg(span_list), [key])
     return joined.withColumn(ranges, computed_once(cut_out(text_col, ranges))).drop(key), ranges
 
 
@@ -305,7 +376,7 @@ def remove_repeats(
     second occurrence of its text. ``max_bucket`` changes the plan but not the result. Copies of a piece are
     recognised by two 64-bit hashes.
     """
-    rows, cuts = _with_cuts(docs, length, whole_characters, max_bucket, id_col, text_col)
+    rows, cuts = _with_cuts(docs, length, None, whole_characters, max_bucket, id_col, text_col)
     return rows.withColumns({name: F.col(cuts)[name] for name in ("removed", "kept")}).drop(cuts)
 
 
@@ -315,13 +386,17 @@ def drop_repeated_passages(
     length_col: str | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
+    words: int | None = None,
 ) -> DataFrame:
     """The documents with the texts that ``remove_repeats`` leaves, and their new lengths in ``length_col``.
 
+    With ``words``, every sequence of that many words which occurs twice in the input goes too, however few bytes
+    it has. Words are parted by ASCII white space of any kind and amount, and compared by 64-bit hashes.
+
     A document of which only white space is left goes. Rows without a repeat stay as they are, even if their text
     is null or empty.
     """
-    rows, cuts = _with_cuts(docs, length, True, MAX_BUCKET, id_col, text_col)
+    rows, cuts = _with_cuts(docs, length, words, True, MAX_BUCKET, id_col, text_col)
     untouched, text = F.size(F.col(cuts)["removed"]) == 0, F.col(cuts)["kept"].cast("string")
     shortened = {text_col: text} | ({length_col: F.length(text)} if length_col in docs.columns else {})
     updates = {name: F.when(untouched, F.col(name)).otherwise(value) for name, value in shortened.items()}
