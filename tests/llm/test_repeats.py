@@ -106,6 +106,14 @@ def test_repeated_words_and_bytes_are_both_judged_on_the_input(spark, monkeypatc
     assert values_of(shortened, "doc_id", "text") == Counter(expected)
 
 
+@pytest.mark.parametrize("max_bucket", [1024, 12])
+def test_marked_passages_are_exact_and_change_nothing_that_is_removed(spark, max_bucket):
+    rows = short_worded_rows(7)
+    expected = [(*cut, passages) for cut, passages in zip(removed_plainly(rows, 60), passages_plainly(rows, 7))]
+    marked = remove_repeats(with_clashing_columns(documents(spark, rows)), 60, max_bucket=max_bucket, mark_words=7)
+    assert values_of(marked, "doc_id", "removed", "kept", "passages") == Counter(expected)
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
 
@@ -116,4 +124,16 @@ def test_the_report_digests_what_is_left(spark, small_data):
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for (_, text), (doc_id, spans, kept) in zip(rows, removed_plainly(rows, 400))
     ]
+    passage_bytes = [sum(end - start for start, end in passages) for passages in passages_plainly(rows, 50)]
+    expected = [(*digest, size) for digest, size in zip(expected, passage_bytes)]
     assert values_of(repeated_passages(spark, small_data), "*") == Counter(expected)
+
+
+def test_the_report_counts_passages_of_fifty_words_that_are_too_short_to_remove(spark, tmp_path):
+    fifty, fewer = (" ".join(f"{letter}{place}" for place in range(size)) for letter, size in [("é", 50), ("b", 49)])
+    texts = [f"one {fifty} two", fifty.replace(" ", "\n"), f"three {fewer} four", f"five {fewer} six", None]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    size = len(fifty.encode())
+    expected = [(0, 0, size), (1, 0, size), (2, 0, 0), (3, 0, 0), (4, 0, 0)]
+    report = repeated_passages(spark, str(tmp_path))
+    assert values_of(report, "doc_id", "n_removed", "n_passage_bytes") == Counter(expected)

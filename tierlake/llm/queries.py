@@ -12,7 +12,7 @@ from tierlake.llm.language_model import score_texts
 from tierlake.llm.mixing import mix_sources
 from tierlake.llm.quality_classifier import classify_quality, fit_quality_classifier
 from tierlake.llm.quality_rules import apply_quality_rules, fit_quality_rules
-from tierlake.llm.repeats import remove_repeats
+from tierlake.llm.repeats import MIN_REPEAT_WORDS, remove_repeats
 from tierlake.llm.simhash import near_duplicate_groups
 from tierlake.llm.tables import read_table
 from tierlake.llm.toxicity import fit_toxicity, score_toxicity
@@ -103,13 +103,18 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document is left without the 400-byte strings that occur twice in the corpus."""
-    cut = remove_repeats(_texts(spark, data_dir))
+    """How much of each document is left without the 400-byte strings that occur twice in the corpus.
+
+    ``n_passage_bytes`` counts its bytes in repeated passages of 50 words or more, be they long enough to go or not.
+    """
+    cut = remove_repeats(_texts(spark, data_dir), mark_words=MIN_REPEAT_WORDS)
     n_bytes = or_zero(F.octet_length("text")).cast("long")
+    in_passages = F.aggregate("passages", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
     return cut.select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        in_passages.alias("n_passage_bytes"),
     )

@@ -41,6 +41,7 @@ MAX_BUCKET = 1024
 _ROLLING_BASE = 0x9E3779B5
 _ANCHOR_SYMBOL, _END_SYMBOL = 256, 257
 _PIECE_FIELDS = ["of_words", "anchor", "start", "windows", "lead"]
+_RANGES_TYPE = "array<struct<start: long, end: long>>"
 
 
 @dataclass(frozen=True)
@@ -333,22 +334,27 @@ def _with_cuts(
     max_bucket: int,
     id_col: str,
     text_col: str,
+    cut_passages: bool,
 ) -> tuple[DataFrame, str]:
-    """The rows with one more column, a struct of what is ``removed`` and what is ``kept``, and that column's name."""
+    """The rows with one more column, a struct of what is ``removed`` and what is ``kept``, and that column's name.
+
+    The struct also holds the ``passages`` of repeated words, which are removed only with ``cut_passages``.
+    """
     kinds = [_WindowKind(length)] + ([] if words is None else [_WindowKind(words, of_words=True)])
     key, ranges = unused_name(docs, "key"), unused_name(docs, "ranges")
-    schema = StructType.fromDDL("removed array<struct<start: long, end: long>>, kept binary")
+    schema = StructType.fromDDL(f"removed {_RANGES_TYPE}, kept binary, passages {_RANGES_TYPE}")
     arrow_schema = to_arrow_schema(schema)
 
     @F.arrow_udf(schema)
     def cut_out(column: pa.Array, spans: pa.Array) -> pa.Array:
-        removed, kept = [], []
+        removed, kept, marked = [], [], []
         for rows, texts in text_slices(column):
             by_kind = (_byte_ranges(texts, spans[rows], of_words) for of_words in (False, True))
             for text, strings, passages in zip(texts, *by_kind, strict=True):
-                removed.append(_merged(strings + passages))
+                removed.append(_merged(strings + passages) if cut_passages else strings)
                 kept.append(_without(text, removed[-1], whole_characters))
-        return pa.record_batch([removed, kept], arrow_schema).to_struct_array()
+                marked.append(passages)
+        return pa.record_batch([removed, kept, marked], arrow_schema).to_struct_array()
 
     keyed = docs.withColumn(key, text_key(id_col, text_col))
     spans = _repeated_spans(keyed, key, text_col, kinds, max_bucket)
@@ -364,6 +370,7 @@ def remove_repeats(
     max_bucket: int = MAX_BUCKET,
     id_col: str = "doc_id",
     text_col: str = "text",
+    mark_words: int | None = None,
 ) -> DataFrame:
     """Every row with the UTF-8 bytes of its text that no repeated string of ``length`` bytes covers.
 
@@ -372,12 +379,19 @@ def remove_repeats(
     byte ranges as (start, end), and ``kept``, the remaining bytes. With ``whole_characters``, ``kept`` also
     loses the remains of a character that a range cuts, and so is valid UTF-8.
 
+    With ``mark_words``, a third new column, ``passages``, has the byte ranges of the maximal runs of words that lie
+    in repeated sequences of that many words, however few bytes they have. Marking removes nothing. Words are parted
+    by ASCII white space of any kind and amount, and compared by 64-bit hashes.
+
     A null text is empty, and texts of any size count whole. Ids may be null or repeat; a repeated row is a
     second occurrence of its text. ``max_bucket`` changes the plan but not the result. Copies of a piece are
     recognised by two 64-bit hashes.
     """
-    rows, cuts = _with_cuts(docs, length, None, whole_characters, max_bucket, id_col, text_col)
-    return rows.withColumns({name: F.col(cuts)[name] for name in ("removed", "kept")}).drop(cuts)
+    rows, cuts = _with_cuts(
+        docs, length, mark_words, whole_characters, max_bucket, id_col, text_col, cut_passages=False
+    )
+    names = ["removed", "kept"] + ([] if mark_words is None else ["passages"])
+    return rows.withColumns({name: F.col(cuts)[name] for name in names}).drop(cuts)
 
 
 def drop_repeated_passages(
@@ -396,7 +410,7 @@ def drop_repeated_passages(
     A document of which only white space is left goes. Rows without a repeat stay as they are, even if their text
     is null or empty.
     """
-    rows, cuts = _with_cuts(docs, length, words, True, MAX_BUCKET, id_col, text_col)
+    rows, cuts = _with_cuts(docs, length, words, True, MAX_BUCKET, id_col, text_col, cut_passages=True)
     untouched, text = F.size(F.col(cuts)["removed"]) == 0, F.col(cuts)["kept"].cast("string")
     shortened = {text_col: text} | ({length_col: F.length(text)} if length_col in docs.columns else {})
     updates = {name: F.when(untouched, F.col(name)).otherwise(value) for name, value in shortened.items()}
